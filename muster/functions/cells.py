@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muster.functions.text import SPACE, Text, first_match, reveal, tidy, trim
+from muster.functions.text import SPACE, Text, empty_as_null, first_match, reveal, tidy, trim
 
 VERDICTS = ("YES", "NO", "N/A", "NA", "PARTIAL", "UNCLEAR", "TBD")
 
@@ -41,4 +41,4 @@ def links(text: Column) -> Column:
 def note(text: Text) -> Column:
     """The lines without a link, joined into one; null if there are none."""
     lines = F.transform(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_ADDRESS)), trim)
-    return F.nullif(F.array_join(F.array_remove(lines, ""), " | "), F.lit(""))
+    return empty_as_null(F.array_join(F.array_remove(lines, ""), " | "))

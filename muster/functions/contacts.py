@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muster.functions.text import SPACE, Text, cut_first, first_match, squeeze, tidy
+from muster.functions.text import SPACE, Text, cut_first, first_match, squeeze
 
 _WORD = r"\p{L}\p{N}_"
 
@@ -16,19 +16,15 @@ PHONE = rf"\+?\p{{Nd}}[\p{{Nd}}\-.(){SPACE}]{{8,}}\p{{Nd}}"
 EMAIL_LIKE = rf"{_MAILBOX}[{_WORD}.-]++"
 
 
-def noted_email(notes: Text) -> Column:
-    """The first email address in the notes."""
-    return first_match(notes, EMAIL)
+def split_email(notes: Column) -> tuple[Column, Column]:
+    """The first email address in the notes, and the notes without it."""
+    may_hold_one = notes.contains("@")
+    return F.when(may_hold_one, first_match(notes, EMAIL)), F.when(may_hold_one, cut_first(notes, EMAIL)).otherwise(notes)
 
 
-def noted_phone(notes: Text) -> Column:
-    """The first phone number once the email is cut out, so digits in an address are not taken for one."""
-    return first_match(cut_first(notes, EMAIL), PHONE)
-
-
-def leftover_notes(notes: Text) -> Column:
-    """What the notes say beyond that email and phone; a sign that a board's conventions are drifting."""
-    return tidy(cut_first(cut_first(notes, EMAIL), PHONE))
+def split_phone(notes: Text) -> tuple[Column, Column]:
+    """The first phone number, and the notes without it. Cut out the email first, as it may hold digits."""
+    return first_match(notes, PHONE), cut_first(notes, PHONE)
 
 
 def mask_name(name: Text) -> Column:

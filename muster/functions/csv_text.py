@@ -28,6 +28,11 @@ def records(document: Text) -> Column:
     return F.filter(all_matches(document, _RECORD), lambda _, position: position > 0)
 
 
+def rows(document: Text) -> Column:
+    """Every record as an array of its values, for a document that has no header."""
+    return F.transform(all_matches(document, _RECORD), lambda record: F.transform(_raw_fields(record), _unquote))
+
+
 def position(names: Text, name: Column) -> Column:
     """Where a column stands among a header's names: from 0, the last if repeated, null if absent."""
     return F.size(names) - F.nullifzero(F.array_position(F.reverse(names), name)).cast("int")

@@ -24,7 +24,7 @@ _NAMED_ENTITIES = json.dumps(
 
 def start_tag(tag: str, having: str = "") -> str:
     """Pattern for a start tag, optionally only one that holds a match of ``having``."""
-    condition = rf"""(?=(?:[^>"']|"[^"]*+"|'[^']*+')*?{having})""" if having else ""
+    condition = rf"""(?=(?:[^>"'\s]++|\s|"[^"]*+"|'[^']*+')*?{having})""" if having else ""
     return rf"<(?i:{tag})(?=[\s/>]){condition}{_ATTRIBUTES}>"
 
 

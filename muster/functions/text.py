@@ -22,7 +22,8 @@ def trim(text: Text) -> Column:
 
 def empty_as_null(text: Text) -> Column:
     """Null for empty text; anything else unchanged."""
-    return F.nullif(text, F.lit(""))
+    # In a lambda or a branch, nullif computes its argument twice, and nested calls multiply that.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def tidy(text: Text) -> Column:
@@ -42,7 +43,7 @@ def reveal(text: Text) -> Column:
 
 def first_match(text: Text, pattern: str) -> Column:
     """The first match of a pattern, null if there is none."""
-    return F.regexp_substr(text, F.lit(pattern))
+    return empty_as_null(F.regexp_extract(text, pattern, 0))
 
 
 def all_matches(text: Text, pattern: str, group: int = 0) -> Column:

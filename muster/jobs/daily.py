@@ -53,10 +53,8 @@ def _bases(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]
 
 
 def _export(inputs: Inputs, warehouse: Warehouse, run_date: date) -> tuple[Outcome, int]:
-    landed = inputs.with_frames(
-        user_snapshots=portal_landing.seeded_table(inputs, warehouse, USERS).read(),
-        shift_snapshots=portal_landing.seeded_table(inputs, warehouse, CLAIMS).read(),
-    )
+    landed = portal_landing.with_landed_snapshots(inputs, warehouse)
+    landed = volunteer_export.with_registered_targets(landed, warehouse)
     outcome = volunteer_export.export_volunteers(landed, warehouse, run_date)
     return outcome, volunteer_export.volunteer_extracts(warehouse).read().count()
 

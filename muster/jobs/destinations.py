@@ -57,10 +57,17 @@ def merge_volunteers(
     offers = merging.offered(volunteers_by_spelling(latest(claims), run_date), targets)
     plan = checkpoint(merging.classify(offers, destination))
     merged = merging.apply_plan(plan, destination)
-    table.rewrite(merged.join(broadcast_if_small(runs.select("base_key", "synced_at")), "base_key"))
+    write = table.rewrite if table.exists() else table.replace_partitions
+    write(merged.join(broadcast_if_small(runs.select("base_key", "synced_at")), "base_key"))
     return plan
 
 
+def merge_all(inputs: Inputs, warehouse: Warehouse, run_date: date = RUN_DATE) -> DataFrame:
+    """Merge into every target from the claim snapshots as they are, and return each target's counts."""
+    targets = load_targets(inputs.base_sources)
+    return merging.plan_counts(merge_volunteers(inputs.shift_snapshots, inputs.base_records, targets, warehouse, run_date))
+
+
 def rekey_destinations(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Store every target's records with normalized keys where that is safe, and return each record's keys."""
     runs = newest_runs(inputs.base_records, load_targets(inputs.base_sources))
@@ -84,8 +91,8 @@ def recently_flagged(warehouse: Warehouse, since: date) -> DataFrame:
 
 def upsert_merge(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Merge the current shift volunteers into every destination, and return its fields as stored."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    merge_volunteers(inputs.shift_snapshots, inputs.base_records, load_targets(inputs.base_sources), warehouse, run_date)
+    warehouse = Warehouse.scratch(spark)
+    merge_all(Inputs(spark, data_dir), warehouse, run_date)
     return merging.field_listing(merged_table(warehouse).read())
 
 

@@ -11,7 +11,7 @@ from muster.sources.storage import Table, Warehouse
 
 def cell_table(warehouse: Warehouse) -> Table:
     """The stored cells of every workbook and day. Workbooks are too many to get a partition each."""
-    return warehouse.table("tracker_cells", grid.CELL_SCHEMA, ["as_of_date"])
+    return warehouse.table("tracker_cells", grid.CELL_SCHEMA, ["as_of_date"], rebalance=False)
 
 
 def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:

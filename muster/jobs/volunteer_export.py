@@ -64,6 +64,15 @@ def register_default_targets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return defaults
 
 
+def with_registered_targets(inputs: Inputs, warehouse: Warehouse) -> Inputs:
+    """The inputs with the stored registry's further targets added. For a target in both, the inputs decide."""
+    table = target_table(warehouse)
+    if not table.is_seeded():
+        return inputs
+    given = inputs.or_empty("export_targets")
+    return inputs.with_frames(export_targets=given.unionByName(table.read().join(given, TARGET, "left_anti")))
+
+
 def volunteer_export_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Write all roster extracts, and return their rows as they stand in the CSV files."""
     warehouse = Warehouse.scratch(spark)

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes are the smaller ones, so composing backwards joins the full node set only once.
     labels = passes.pop()
     while passes:
-        labels = _relabel(passes.pop(), "component", labels)
+        labels = checkpoint(_relabel(passes.pop(), "component", labels))
     return labels.select("node", "component")
 
 

@@ -17,24 +17,23 @@ def sort_across(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def number_rows(
     rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = (), name: str = "row_no"
 ) -> DataFrame:
-    """Number the rows from 1 in ``order``, starting again for each value of the non-null ``within``.
+    """Number the rows from 1 in ``order``, starting again for each value of the non-null ``within``."""
+    return number_pieces(sort_across(rows, [*within, *order]), F.spark_partition_id(), within, name)
 
-    Each sorted range numbers its own rows, and is then shifted by the rows its group has in earlier
-    ranges. The ranges come from a sample, so they are checkpointed: the counts and the rows they shift
-    stay consistent even if an executor is lost in between.
+
+def number_pieces(rows: DataFrame, piece: Column, within: Sequence[str] = (), name: str = "row_no") -> DataFrame:
+    """Number rows that are in order already: in pieces that sort by ``piece``, each read by one task.
+
+    Each piece numbers its own rows, and is then shifted by the rows that its group has in earlier pieces.
+    The pieces are checkpointed, so the counts and the rows they shift stay consistent even if an executor
+    is lost in between.
     """
-    ranged = checkpoint(
-        sort_across(rows, [*within, *order]).withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+    placed = checkpoint(rows.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id()}))
+    earlier = Window.partitionBy(*within).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        placed.groupBy(*within, "_piece")
+        .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
+        .select(*within, "_piece", (F.zeroifnull(F.sum("rows").over(earlier)) - F.col("first_place")).alias("_shift"))
     )
-    pieces = ranged.groupBy(*within, "_range").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    shifts = pieces.select(*within, "_range", (rows_before(within, "_range") - F.col("_first")).alias("_shift"))
-    numbered = ranged.join(broadcast_if_small(shifts), [*within, "_range"])
+    numbered = placed.join(broadcast_if_small(shifts), [*within, "_piece"])
     return numbered.select(F.expr("_place + _shift + 1").alias(name), *rows.columns)
-
-
-def rows_before(within: Sequence[str], piece: str) -> Column:
-    """For a table of pieces and their ``_rows``, how many rows the group's earlier pieces hold."""
-    earlier = Window.partitionBy(*within).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum("_rows").over(earlier))

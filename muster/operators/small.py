@@ -18,6 +18,9 @@ MAX_ROWS_SETTING = "spark.muster.small.maxRows"
 DEFAULT_MAX_ROWS = 50_000
 MAX_PRUNING_VALUES = 1_000
 
+# Enough for one run to land ten years of daily snapshots for every state.
+MAX_COLLECTED_ROWS = 200_000
+
 
 def hold_if_small(rows: DataFrame) -> DataFrame:
     """The rows computed once and kept in the plan if they are few, else the rows as they are."""
@@ -55,9 +58,9 @@ def restrict(rows: DataFrame, wanted: DataFrame, prune_on: str) -> DataFrame:
 
 def collect_small(rows: DataFrame, what: str) -> list[dict]:
     """Rows that shape a plan, such as a registry, as dictionaries. Too many of them are an error."""
-    table = rows.limit(DEFAULT_MAX_ROWS + 1).toArrow()
-    if table.num_rows > DEFAULT_MAX_ROWS:
-        raise ValueError(f"expected at most {DEFAULT_MAX_ROWS} {what}")
+    table = rows.limit(MAX_COLLECTED_ROWS + 1).toArrow()
+    if table.num_rows > MAX_COLLECTED_ROWS:
+        raise ValueError(f"expected at most {MAX_COLLECTED_ROWS} {what}")
     return table.to_pylist()
 
 

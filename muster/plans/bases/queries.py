@@ -10,7 +10,7 @@ from muster.plans.bases.catalog import Bases
 from muster.plans.bases.categories import suggest_categories
 from muster.plans.portal.accounts import latest
 from muster.program import RUN_DATE
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 # Questions that only some states ask, and that no canonical view therefore carries.
 STATE_SPECIFIC_FIELDS = (
@@ -24,90 +24,90 @@ STATE_SPECIFIC_FIELDS = (
 TRIAGE_TIME = timedelta(days=2)
 
 
-def quiz_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def quiz_responses(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every state's quiz responses in one table, with score and whether all answers were right."""
     return canonical.canonical_view(_bases(spark, data_dir), entities.QUIZ_RESPONSES)
 
 
-def incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_reports(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every state's incident reports in one table."""
     return canonical.canonical_view(_bases(spark, data_dir), entities.INCIDENT_REPORTS)
 
 
-def checklist_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def checklist_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every state's checklists in one table, with volunteer and place taken from linked records if need be."""
     return canonical.canonical_view(_bases(spark, data_dir), entities.CHECKLIST_SUBMISSIONS)
 
 
-def polling_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def polling_places(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every state's polling places in one table."""
     return canonical.canonical_view(_bases(spark, data_dir), entities.POLLING_PLACES)
 
 
-def shifted_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
+def shifted_volunteers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The volunteer records of all bases in one table, flagged if the person is in the portal now."""
     users = latest(Inputs(spark, data_dir).user_snapshots)
     return canonical.volunteers_with_portal_flag(_bases(spark, data_dir), users)
 
 
-def canonical_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_fill_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How full each canonical column is per base, which catches fields that a state has renamed."""
     return canonical.fill_rates(_bases(spark, data_dir))
 
 
-def polling_place_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def polling_place_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Which polling places were visited or reported on, and where escalations are still open."""
     return canonical.place_coverage(_bases(spark, data_dir))
 
 
-def base_column_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_column_plan(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The table, column name and type under which each field of each base lands."""
     return catalog.column_plan(Inputs(spark, data_dir).base_sources)
 
 
-def base_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_typed_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The cells of all typed tables, whatever their columns, as one long table."""
     bases = _bases(spark, data_dir)
     landed = typed.as_landed(bases.tables, typed.count_misfits(bases, bases.tables))
     return typed.long_values(typed.typed_records(bases, landed))
 
 
-def records_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_latest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The newest verbatim payload of every record ever captured."""
     inputs = Inputs(spark, data_dir)
     return history.latest_records(inputs.base_sources, inputs.base_records)
 
 
-def record_history_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_history_deduped(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The record history with one row per record and day, however often the capture ran."""
     inputs = Inputs(spark, data_dir)
     return history.daily_records(inputs.base_sources, inputs.base_records)
 
 
 def record_field_lookup(
-    spark: SparkSession, data_dir: str, field_names: Sequence[str] = STATE_SPECIFIC_FIELDS
+    spark: SparkSession, data_dir: Source, field_names: Sequence[str] = STATE_SPECIFIC_FIELDS
 ) -> DataFrame:
     """The latest answers to any fields, asked for by the names that the bases give them."""
     return history.field_answers(records_latest(spark, data_dir), field_names)
 
 
-def record_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_field_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The fields that payloads really hold, showing those that the schema lacks or whose type varies."""
     inputs = Inputs(spark, data_dir)
     return history.field_profile(inputs.base_sources, inputs.base_records)
 
 
-def record_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_field_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """An audit trail of which field of which record changed between captures."""
     return history.field_changes(Inputs(spark, data_dir).base_records)
 
 
-def incident_category_suggestion(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def incident_category_suggestion(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """A suggested category for each new or uncategorized incident report."""
     reports = canonical.canonical_part(_bases(spark, data_dir), entities.INCIDENT_REPORTS, ["category", "description"])
     return suggest_categories(reports, run_date - TRIAGE_TIME)
 
 
-def _bases(spark: SparkSession, data_dir: str) -> Bases:
+def _bases(spark: SparkSession, data_dir: Source) -> Bases:
     inputs = Inputs(spark, data_dir)
     return Bases(inputs.base_sources, inputs.base_records)

@@ -92,16 +92,23 @@ def flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
     # A task can be on several boards, in a different section of each.
     own_memberships = F.filter("task.memberships", lambda member: member["project"]["gid"] == F.col("project_gid"))
     custom_fields = F.when(F.col("task.custom_fields").startswith("["), F.col("task.custom_fields")).otherwise("[]")
+    email, notes_without_email = contacts.split_email(F.col("task.notes"))
+    phone, leftover_notes = contacts.split_phone("notes_without_email")
     parsed = (
         raw_tasks.withColumn("task", F.from_json("payload", TASK_JSON, STRICT))
-        .withColumns({"section": F.get(own_memberships, 0)["section"], "custom_fields_json": custom_fields})
-        .withColumn("custom_fields", F.from_json("custom_fields_json", CUSTOM_FIELDS_JSON))
+        .withColumns(
+            {
+                "section": F.get(own_memberships, 0)["section"],
+                "custom_fields": F.from_json(F.nullif(custom_fields, F.lit("[]")), CUSTOM_FIELDS_JSON),
+                "notes_without_email": notes_without_email,
+            }
+        )
         .withColumns(
             {
                 "field_email": norm_email(_custom_field("email_field_name")),
                 "field_phone": norm_phone(_custom_field("phone_field_name")),
-                "noted_email": norm_email(contacts.noted_email(F.expr("if(email_from_notes, task.notes, NULL)"))),
-                "noted_phone": norm_phone(contacts.noted_phone(F.expr("if(phone_from_notes, task.notes, NULL)"))),
+                "noted_email": F.when(F.col("email_from_notes"), F.lower(email)),
+                "noted_phone": F.when(F.col("phone_from_notes"), norm_phone(phone)),
             }
         )
     )
@@ -119,7 +126,7 @@ def flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
         F.isnotnull(F.coalesce("field_email", "noted_email")).alias("notes_had_email"),
         F.coalesce("field_phone", "noted_phone").alias("parsed_phone"),
         _contact_source("field_phone", "noted_phone").alias("phone_source"),
-        contacts.leftover_notes("task.notes").alias("notes_residual"),
+        tidy(leftover_notes).alias("notes_residual"),
         F.col("task.assignee.name").alias("assignee_name"),
         norm_email("task.assignee.email").alias("assignee_email"),
         F.expr("task.completed IS TRUE").alias("completed"),
@@ -129,7 +136,7 @@ def flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
         read_integer("task.num_subtasks").alias("num_subtasks"),
         read_timestamp("task.created_at").alias("task_created_at"),
         read_timestamp("task.modified_at").alias("task_modified_at"),
-        "custom_fields_json",
+        custom_fields.alias("custom_fields_json"),
         "task.permalink_url",
     )
 

@@ -5,51 +5,51 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.plans.boards import people, reports
 from muster.plans.boards.captures import TASK, Boards, volunteer_boards
 from muster.plans.portal.accounts import latest
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def board_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The volunteer boards as they stand: one row per task, with the person's name, contact and stage."""
     return people.current_board(_volunteer(Inputs(spark, data_dir)))
 
 
-def board_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_contacts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each task's email and phone, where they were found, and what else its notes say."""
     return _enabled(Inputs(spark, data_dir)).tasks().select(*TASK, *reports.CONTACT_COLUMNS)
 
 
-def board_structure_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_structure_snapshots(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each board's own description day by day: owner, sections and custom fields."""
     return _enabled(Inputs(spark, data_dir)).structures()
 
 
-def board_structure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_structure_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Changes to a board that would quietly break its registered stage order or contact fields."""
     return reports.structure_changes(board_structure_snapshots(spark, data_dir))
 
 
-def board_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_stage_transitions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every move of a volunteer from one stage to another, and how long they had been waiting."""
     return reports.stage_transitions(_volunteer(Inputs(spark, data_dir)).tasks())
 
 
-def board_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per board and day, the tasks without an email and the stages that the registry does not list."""
     boards = _enabled(Inputs(spark, data_dir))
     return reports.coverage(boards.kept, boards.tasks())
 
 
-def board_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_value_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Value counts of stage, tags and contact sources, for checking a board's registered conventions."""
     return reports.value_profile(_enabled(Inputs(spark, data_dir)).tasks())
 
 
-def board_masked_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_masked_tasks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All tasks with names, emails and phones masked."""
     return reports.masked_tasks(_enabled(Inputs(spark, data_dir)).tasks())
 
 
-def board_portal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_portal_overlap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many of each volunteer board's people the portal already knows."""
     inputs = Inputs(spark, data_dir)
     tasks = people.current_tasks(_volunteer(inputs))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.plans.events import risk, signups
 from muster.program import RUN_DATE
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def event_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_session_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Signups, cancellations and distinct people per event session, with a total row per event."""
     return signups.session_summary(signups.roster_rows(Inputs(spark, data_dir).event_signups))
 
 
-def signup_cancellation_risk(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def signup_cancellation_risk(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The chance that each signup for an upcoming session is cancelled, learned from past sessions."""
     return risk.cancellation_risk(Inputs(spark, data_dir).event_signups, run_date)

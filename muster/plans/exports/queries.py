@@ -10,22 +10,22 @@ from muster.plans.portal.accounts import latest
 from muster.plans.roster.layer import InterfaceLayer
 from muster.plans.upserts.targets import upsert_sources
 from muster.program import RUN_DATE
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def export_roster(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def export_roster(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Everyone ever in the portal as the extracts show them, numbered in order of registration."""
     inputs = Inputs(spark, data_dir)
     return roster.numbered(roster.roster_rows(inputs.user_snapshots, latest(inputs.shift_snapshots), run_date))
 
 
-def unregistered_source_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unregistered_source_codes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Partner-sized source codes that no extract covers, largest first."""
     inputs = Inputs(spark, data_dir)
     return registry.ranked_codes(registry.uncovered_codes(latest(inputs.user_snapshots), inputs.export_targets))
 
 
-def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The states that have data beside the states that have somewhere to send it."""
     inputs = Inputs(spark, data_dir)
     return registry.state_flags(
@@ -42,12 +42,12 @@ def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_row_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_row_stability(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each state and day, whether refreshing its extract moved rows away from partners' notes."""
     return audits.row_stability(Inputs(spark, data_dir).user_snapshots)
 
 
-def export_migration_diff(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def export_migration_diff(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """What partners would see change if the extracts were made from the cleaned roster."""
     layer = InterfaceLayer(Inputs(spark, data_dir), run_date)
     exported = roster.roster_rows(layer.inputs.user_snapshots, layer.latest_claims, run_date)

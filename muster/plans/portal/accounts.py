@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from muster.functions.identity import PERSON, norm_email, phone_tail
 from muster.functions.reading import read_timestamp
 from muster.functions.text import trim
+from muster.operators.sharing import fence
 from muster.operators.small import broadcast_if_small
 from muster.operators.snapshots import latest_snapshot
 from muster.plans.portal.pulls import USERS
@@ -21,7 +22,7 @@ def latest(snapshots: DataFrame) -> DataFrame:
 
 def people(snapshots: DataFrame) -> DataFrame:
     """The distinct people (state and normal email) in account or claim rows."""
-    return snapshots.select("state", norm_email("email").alias("email")).distinct().dropna()
+    return fence(snapshots.select("state", norm_email("email").alias("email"))).dropna().distinct()
 
 
 def current_accounts(latest_users: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def current_accounts(latest_users: DataFrame) -> DataFrame:
         "shifted": "shifted",
     }
     return (
-        latest_users.withColumn("email", norm_email("email"))
+        fence(latest_users.withColumn("email", norm_email("email")).drop("regional_admin"))
         .dropna(subset="email")
         .groupBy("email", "state")
         .agg(

@@ -7,78 +7,78 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.plans.portal import accounts, claims, estimates, history, keys, pull_reports
 from muster.plans.portal.pulls import CLAIMS, USERS
 from muster.program import RUN_DATE
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def users_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One row per person registered in each state's latest snapshot."""
     return accounts.current_accounts(accounts.latest(Inputs(spark, data_dir).user_snapshots))
 
 
-def shift_volunteers_current(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def shift_volunteers_current(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Current claims rolled up per email spelling, which is what is sent to the record bases."""
     return claims.volunteers_by_spelling(accounts.latest(Inputs(spark, data_dir).shift_snapshots), run_date)
 
 
-def shift_signups(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def shift_signups(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Every current shift claim, with normalized contact details and its claim time."""
     return claims.signups(accounts.latest(Inputs(spark, data_dir).shift_snapshots), run_date)
 
 
-def pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def pull_status(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each day's pulls, which states delivered, failed, stopped reporting or never had anything."""
     inputs = Inputs(spark, data_dir)
     snapshots = {USERS.name: inputs.user_snapshots, CLAIMS.name: inputs.shift_snapshots}
     return pull_reports.statuses(inputs.portal_pulls, snapshots)
 
 
-def pull_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pull_quality_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Header drift, failed pages and bad ids in each raw pull, before they land as silent nulls."""
     return pull_reports.quality(Inputs(spark, data_dir).portal_pulls)
 
 
-def yearly_volunteer_count(spark: SparkSession, data_dir: str, year: int = RUN_DATE.year - 1) -> DataFrame:
+def yearly_volunteer_count(spark: SparkSession, data_dir: Source, year: int = RUN_DATE.year - 1) -> DataFrame:
     """How many different people had a shift in a year, per state and nationwide."""
     return pull_reports.yearly_volunteers(Inputs(spark, data_dir).portal_pulls, year)
 
 
-def shift_capacity_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_capacity_fill(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The places still open on each shift, and whether the portal's own count agrees with the claims."""
     return pull_reports.capacity_fill(Inputs(spark, data_dir).portal_pulls)
 
 
-def roster_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_daily_flow(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Recruitment and churn per state from one snapshot to the next."""
     return history.daily_flow(Inputs(spark, data_dir).user_snapshots)
 
 
-def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_attribute_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The daily account copies compacted into validity periods per person."""
     return history.attribute_periods(Inputs(spark, data_dir).user_snapshots)
 
 
-def shift_claim_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_claim_lifetimes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The life of every claim, including cancellations, which show only as a row going missing."""
     return history.claim_lifetimes(Inputs(spark, data_dir).shift_snapshots)
 
 
-def snapshot_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_row_diff(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Account rows added, removed or multiplied between each state's last two snapshots."""
     return history.last_two_days_diff(Inputs(spark, data_dir).user_snapshots)
 
 
-def snapshot_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_regressions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The days in the snapshot history on which a state's rows vanished or were doubled."""
     inputs = Inputs(spark, data_dir)
     return history.regressions({"portal_users": inputs.user_snapshots, "portal_shifts": inputs.shift_snapshots})
 
 
-def identity_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_key_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """What normalizing emails and phones changes, and how many claimants each way of joining loses."""
     inputs = Inputs(spark, data_dir)
     return keys.key_report(accounts.latest(inputs.user_snapshots), accounts.latest(inputs.shift_snapshots))
 
 
-def approx_claim_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_claim_lead_time(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Percentiles of how many days ahead volunteers claim their shifts."""
     return estimates.lead_time_percentiles(accounts.latest(Inputs(spark, data_dir).shift_snapshots))

@@ -86,7 +86,7 @@ class InterfaceLayer:
 
     @cached_property
     def tracker_cells_parsed(self) -> DataFrame:
-        return parsed_cells(grid.melt(self.inputs.tracker_rows, self.tracker_tabs))
+        return parsed_cells(self.inputs.tracker_rows, self.tracker_tabs)
 
     @cached_property
     def volunteer_roster(self) -> DataFrame:
@@ -141,7 +141,7 @@ class InterfaceLayer:
 
     @cached_property
     def tracker_tabs(self) -> DataFrame:
-        return grid.current_tabs(grid.landed_tabs(grid.tab_layouts(self.inputs.tracker_rows)))
+        return grid.current_tabs(self.inputs.tracker_rows)
 
     @cached_property
     def portal_people(self) -> DataFrame:

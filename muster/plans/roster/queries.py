@@ -10,43 +10,43 @@ from muster.plans.roster import activity, health, people, stitching
 from muster.plans.roster.layer import InterfaceLayer
 from muster.plans.trainings.queries import training_signups_current
 from muster.program import RUN_DATE
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def volunteer_roster(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def volunteer_roster(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Everyone who ever volunteered through the portal, a base or a board: one row per state and email."""
     return InterfaceLayer(Inputs(spark, data_dir), run_date).volunteer_roster
 
 
-def roster_portal_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_portal_people(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Everyone who ever had a portal account, with their newest details and a flag for bulk loads."""
     return InterfaceLayer(Inputs(spark, data_dir)).portal_people
 
 
-def roster_self_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_self_adds(spark: SparkSession, data_dir: Source) -> DataFrame:
     """People who added themselves to a base without ever having had a portal account in that state."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
     return people.unknown_to(layer.base_people, layer.inputs.user_snapshots)
 
 
-def roster_board_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_board_people(spark: SparkSession, data_dir: Source) -> DataFrame:
     """People whom only a volunteer board has ever known."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
     in_bases = canonical_part(layer.bases, entities.SHIFTED_VOLUNTEERS, ["email"])
     return people.unknown_to(layer.board_people, layer.inputs.user_snapshots, in_bases)
 
 
-def bulk_upload_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_upload_hours(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Registrations per state and hour, showing the hours in which old lists were loaded."""
     return people.join_hours(people.portal_profiles(Inputs(spark, data_dir).user_snapshots))
 
 
-def volunteer_activity(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def volunteer_activity(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Everything that each volunteer did in any system, as one long table of events."""
     return InterfaceLayer(Inputs(spark, data_dir), run_date).volunteer_activity
 
 
-def volunteer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def volunteer_funnel(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How far each state's and each partner's recruits get, from signing up to working in the field."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
     return activity.funnel(
@@ -58,18 +58,18 @@ def volunteer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def person_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_stitching(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One key for all the addresses and states under which the same person appears."""
     inputs = Inputs(spark, data_dir)
     return stitching.stitch(inputs.user_snapshots, inputs.shift_snapshots)
 
 
-def sync_health(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def sync_health(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The age and size of every source's latest snapshot, to be checked before trusting any other view."""
     return InterfaceLayer(Inputs(spark, data_dir), run_date).sync_health
 
 
-def interface_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+def interface_verification(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per state, whether the views keep their grain, agree with each other and hold well-formed contacts."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
     board = layer.board_tasks.withColumnRenamed("parsed_email", "email")

@@ -5,12 +5,15 @@ A *read* is one workbook at one ``synced_at``. A sheet is never gathered in one
 by an aggregate, and only its header travels to its rows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.functions.places import STATE_NAMES
+from muster.functions.places import STATE_NAMES, norm_state
 from muster.functions.text import tidy
 from muster.functions.times import office_date
+from muster.operators.sharing import fence
 from muster.operators.snapshots import top_row
 
 PHASE_TABS = {"general": "Infrastructure (General)", "primary": "Infrastructure (Primary)"}
@@ -33,12 +36,13 @@ BLOCK_ROWS = 5_000
 
 def state_rows(rows: DataFrame) -> DataFrame:
     """The rows of the phase tabs that name a state."""
-    return (
-        _phase_rows(rows)
-        .where(F.col("row_no") >= FIRST_STATE_ROW)
-        .withColumns({"state_name_raw": _cell(NAME_CELL), "state_abbrev_raw": _cell(ABBREVIATION_CELL)})
-        .dropna(subset="state_name_raw")
-    )
+    labels = {"state_name_raw": _cell(NAME_CELL), "state_abbrev_raw": _cell(ABBREVIATION_CELL)}
+    return _phase_rows(rows).where(F.col("row_no") >= FIRST_STATE_ROW).withColumns(labels).dropna(subset="state_name_raw")
+
+
+def resolved_state() -> Column:
+    """A state row's postal code: from its abbreviation if that is a known one, else from its name."""
+    return F.coalesce(norm_state("state_abbrev_raw"), norm_state("state_name_raw"))
 
 
 def tab_layouts(rows: DataFrame) -> DataFrame:
@@ -99,19 +103,24 @@ def landed_tabs(layouts: DataFrame) -> DataFrame:
     )
 
 
-def current_tabs(landed: DataFrame) -> DataFrame:
+def current_tabs(rows: DataFrame) -> DataFrame:
     """Of the :func:`landed_tabs`, the latest of each workbook and phase."""
-    return top_row(landed, ["workbook_id", "phase"], ["as_of_date"])
+    return top_row(landed_tabs(tab_layouts(rows)), ["workbook_id", "phase"], ["as_of_date"])
+
 
+def melt(rows: DataFrame, tabs: DataFrame, per_row: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per state row and named column of the given tabs. Blank cells stay: they are what is to do.
 
-def melt(rows: DataFrame, tabs: DataFrame) -> DataFrame:
-    """One row per state row and named column of the given tabs. Blank cells stay: they are what is to do."""
+    ``per_row`` adds columns that are computed once for a state row rather than for each of its cells.
+    """
     blocks = F.explode(F.sequence(F.lit(0), F.expr(f"last_row div {BLOCK_ROWS}")))
     headers = tabs.select(*TAB, "as_of_date", "columns", blocks.alias("block"))
     return (
         state_rows(rows)
         .withColumn("block", F.expr(f"row_no div {BLOCK_ROWS}"))
         .join(headers, [*TAB, "block"])
+        .withColumns(per_row or {})
+        .transform(fence)
         .select("*", F.inline("columns"))
         .select(
             "workbook_id",
@@ -126,15 +135,11 @@ def melt(rows: DataFrame, tabs: DataFrame) -> DataFrame:
             "col_name",
             _cell(F.col("col_index")).alias("cell_value"),
             "synced_at",
+            *(per_row or ()),
         )
     )
 
 
-def current_cells(rows: DataFrame) -> DataFrame:
-    """The melted cells of each workbook and phase as they stand. Earlier days are not melted at all."""
-    return melt(rows, current_tabs(landed_tabs(tab_layouts(rows))))
-
-
 def _phase_rows(rows: DataFrame) -> DataFrame:
     tab = F.col("tab")
     phase = F.coalesce(*(F.when(tab == name, phase) for phase, name in PHASE_TABS.items()))

@@ -3,35 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.plans.trackers import grid, reports
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def tracker_layout_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_layout_checks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every read of a tracker, whether its layout allows a complete snapshot, and why not."""
     return grid.read_checks(grid.tab_layouts(Inputs(spark, data_dir).tracker_rows))
 
 
-def tracker_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_state_codes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The hand-typed state names and abbreviations, each with the postal code it stands for."""
     return reports.state_labels(Inputs(spark, data_dir).tracker_rows)
 
 
-def tracker_cells_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_cells_parsed(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every current tracker cell, split into verdict, links and note."""
-    return reports.parsed_cells(grid.current_cells(Inputs(spark, data_dir).tracker_rows))
+    rows = Inputs(spark, data_dir).tracker_rows
+    return reports.parsed_cells(rows, grid.current_tabs(rows))
 
 
-def tracker_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_links(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The labelled links in the current tracker cells."""
-    return reports.cell_links(grid.current_cells(Inputs(spark, data_dir).tracker_rows))
+    rows = Inputs(spark, data_dir).tracker_rows
+    return reports.cell_links(rows, grid.current_tabs(rows))
 
 
-def tracker_fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_fill_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Day by day, how many states have filled in each tracker column."""
     rows = Inputs(spark, data_dir).tracker_rows
     return reports.fill_counts(rows, grid.landed_tabs(grid.tab_layouts(rows)))
 
 
-def tracker_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_header_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Tracker columns that were added, renamed or removed from one snapshot to the next."""
     return reports.header_changes(grid.landed_tabs(grid.tab_layouts(Inputs(spark, data_dir).tracker_rows)))

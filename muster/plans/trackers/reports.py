@@ -12,11 +12,6 @@ CELL = ["workbook_id", "phase", "sheet_row", "col_index"]
 LABELS = ["state_name_raw", "state_abbrev_raw"]
 
 
-def resolved_state() -> Column:
-    """A row's postal code: from its abbreviation if that is a known one, else from its name."""
-    return F.coalesce(norm_state("state_abbrev_raw"), norm_state("state_name_raw"))
-
-
 def state_labels(rows: DataFrame) -> DataFrame:
     """Every way a state was ever written, with the code it resolves to. Null codes need a new alias."""
     resolved_by = F.when(norm_state("state_abbrev_raw").isNotNull(), "abbrev").when(F.isnotnull("state"), "name")
@@ -24,20 +19,21 @@ def state_labels(rows: DataFrame) -> DataFrame:
         grid.state_rows(rows)
         .groupBy(LABELS)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("state", resolved_state())
+        .withColumn("state", grid.resolved_state())
         .select(*LABELS, "state", resolved_by.alias("resolved_by"), "row_count")
     )
 
 
-def parsed_cells(melted: DataFrame) -> DataFrame:
-    """Each cell split into its verdict, its links and its remaining note."""
+def parsed_cells(rows: DataFrame, tabs: DataFrame) -> DataFrame:
+    """Each cell of the given tabs split into its verdict, its links and its remaining note."""
     return (
-        melted.withColumn("cell_text", cells.cell_text("cell_value"))
+        grid.melt(rows, tabs, per_row={"state": grid.resolved_state()})
+        .withColumn("cell_text", cells.cell_text("cell_value"))
         .withColumn("links", cells.links(F.col("cell_text")))
         .select(
             *CELL,
             "as_of_date",
-            resolved_state().alias("state"),
+            "state",
             "col_name",
             "col_group",
             "cell_text",
@@ -50,11 +46,12 @@ def parsed_cells(melted: DataFrame) -> DataFrame:
     )
 
 
-def cell_links(melted: DataFrame) -> DataFrame:
-    """One row per link in a cell, numbered from 1."""
+def cell_links(rows: DataFrame, tabs: DataFrame) -> DataFrame:
+    """One row per link in a cell of the given tabs, numbered from 1 within the cell."""
     links = F.posexplode(cells.links(cells.cell_text("cell_value"))).alias("index", "link")
     return (
-        melted.where(F.col("cell_value").contains("://"))
+        grid.melt(rows, tabs)
+        .where(F.col("cell_value").contains("://"))
         .select(*CELL, "col_name", links)
         .selectExpr(*CELL, "index + 1 AS link_no", "col_name", "link.*")
     )

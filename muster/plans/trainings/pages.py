@@ -4,6 +4,8 @@ A page may have been fetched several times in a crawl, and only the last fetch c
 where they are read and the choice is made afterwards, so only extracted values are shuffled, never HTML.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +79,16 @@ def roster_pages(pages: DataFrame) -> DataFrame:
     ``schedule_id`` is null for a training's own roster. An attendee is a section with a control for
     cancelling the registration, which is also the only place that shows the registration's id.
     """
-    parsed = pages.where(F.col("path").rlike(ROSTER_PATH)).select(
-        *PAGE,
-        "page_id",
-        F.isnotnull("html").alias("fetched"),
-        _attendees(html.without_comments("html")).alias("attendees"),
+    parsed = (
+        pages.where(F.col("path").rlike(ROSTER_PATH))
+        .withColumn("sections", _attendee_sections(html.without_comments("html")))
+        .select(
+            *PAGE,
+            "page_id",
+            F.isnotnull("html").alias("fetched"),
+            F.array_size("sections").alias("attendee_count"),
+            F.transform("sections", _attendee).alias("attendees"),
+        )
     )
     return top_row(parsed, PAGE, ["page_id"]).select(
         "as_of_date",
@@ -89,13 +96,14 @@ def roster_pages(pages: DataFrame) -> DataFrame:
         _number_in_path(ROSTER_PATH, 1).alias("training_id"),
         _number_in_path(ROSTER_PATH, 2).alias("schedule_id"),
         "fetched",
+        "attendee_count",
         "attendees",
     )
 
 
 def roster_entries(rosters: DataFrame) -> DataFrame:
     """One typed row per attendee of :func:`roster_pages`, keeping any other columns joined to those."""
-    carried = [name for name in rosters.columns if name not in ("fetched", "attendees")]
+    carried = [name for name in rosters.columns if name not in ("fetched", "attendee_count", "attendees")]
     entries = rosters.select(*carried, F.posexplode("attendees").alias("index", "attendee"))
     return entries.select(
         *carried,
@@ -116,8 +124,9 @@ def _number_in_path(pattern: str, group: int) -> Column:
     return empty_as_null(F.regexp_extract("path", pattern, group)).try_cast("bigint")
 
 
-def _last_labelled(labels: Column, values: Column, label: str) -> Column:
-    return F.try_element_at(values, -F.nullifzero(F.array_position(F.reverse(labels), label)).cast("int"))
+def _labelled(labels: Column, values: Column, wanted: Sequence[str]) -> Column:
+    """For each wanted label, the value beside its first occurrence."""
+    return let(labels, lambda found: F.array(*(F.get(values, F.array_position(found, label) - 1) for label in wanted)))
 
 
 def _listings(page: Column) -> Column:
@@ -143,49 +152,42 @@ def _listings(page: Column) -> Column:
 
 
 def _details(page: Column) -> Column:
-    term_and_definition = rf"{html.element('dt')}(?=(?s:.*?){html.element('dd')})"
-    terms = F.struct(
-        F.transform(all_matches(page, term_and_definition, 1), lambda term: F.lower(html.text(term))).alias("labels"),
-        all_matches(page, term_and_definition, 2).alias("values"),
-    )
-    sessions = all_matches(F.array_join(all_matches(page, _HREF, 1), " "), r"/attendees/(\d+)", 1)
-    schedule_ids = F.sort_array(F.array_distinct(F.array_compact(sessions.try_cast("array<bigint>"))))
-
-    def definitions(found: Column) -> Column:
-        labels = ("role id", "host email", "quiz link")
-        return F.transform(F.array(*(_last_labelled(found["labels"], found["values"], x) for x in labels)), html.text)
+    def backwards(group: int) -> Column:
+        return F.reverse(all_matches(page, rf"{html.element('dt')}(?=(?s:.*?){html.element('dd')})", group))
 
     def details(text: Column) -> Column:
+        sessions = all_matches(F.array_join(all_matches(page, _HREF, 1), " "), r"/attendees/(\d+)", 1)
         return F.struct(
             read_integer(text[0]).alias("role_id"),
             empty_as_null(text[1]).alias("host_email"),
             empty_as_null(text[2]).alias("quiz_link"),
-            schedule_ids.alias("schedule_ids"),
+            F.sort_array(F.array_distinct(F.array_compact(sessions.try_cast("array<bigint>")))).alias("schedule_ids"),
         )
 
-    return let(let(terms, definitions), details)
+    # Terms and definitions are read backwards, because the last of a repeated term is the one that counts.
+    terms = F.transform(backwards(1), lambda term: F.lower(html.text(term)))
+    definitions = let(backwards(2), lambda found: _labelled(terms, found, ["role id", "host email", "quiz link"]))
+    return let(F.transform(definitions, html.text), details)
 
 
-def _attendees(page: Column) -> Column:
-    def parts(section: Column) -> Column:
-        lines = F.filter(F.transform(html.contents(section, "p"), html.text), lambda line: F.instr(line, ":") > 1)
-        return F.struct(first_match(section, _CANCEL_CONTROL).alias("control"), lines.alias("lines"))
+def _attendee_sections(page: Column) -> Column:
+    def with_control(section: Column) -> Column:
+        return F.struct(first_match(section, _CANCEL_CONTROL).alias("control"), section.alias("content"))
 
-    def attendee(section: Column) -> Column:
-        labels = F.transform(section["lines"], lambda line: F.lower(F.rtrim(F.substring_index(line, ":", 1))))
-        registration_id = F.regexp_extract(section["control"], html.attribute("phx-value-id") + _VALUE, 1)
+    return F.filter(F.transform(html.contents(page, "section"), with_control), lambda s: s["control"].isNotNull())
 
-        def values(known: Column) -> Column:
-            lines = F.array(*(_last_labelled(known, section["lines"], label) for label in ATTENDEE_LABELS))
-            return F.transform(lines, lambda line: F.ltrim(F.substr(line, F.instr(line, ":") + 1)))
 
-        return let(
-            let(labels, values),
-            lambda value: F.struct(
-                registration_id.alias("registration_id"),
-                *(value[i].alias(label) for i, label in enumerate(ATTENDEE_LABELS)),
-            ),
-        )
+def _attendee(section: Column) -> Column:
+    def values(lines: Column) -> Column:
+        labels = F.transform(lines, lambda line: F.lower(F.rtrim(F.substring_index(line, ":", 1))))
+        wanted = _labelled(labels, lines, ATTENDEE_LABELS)
+        return F.transform(wanted, lambda line: F.ltrim(F.substr(line, F.instr(line, ":") + 1)))
+
+    def attendee(value: Column) -> Column:
+        registration_id = F.regexp_extract(section["control"], html.attribute("phx-value-id") + _VALUE, 1)
+        labelled = (value[index].alias(label) for index, label in enumerate(ATTENDEE_LABELS))
+        return F.struct(registration_id.alias("registration_id"), *labelled)
 
-    sections = F.transform(html.contents(page, "section"), parts)
-    return F.transform(F.filter(sections, lambda section: section["control"].isNotNull()), attendee)
+    texts = F.transform(html.contents(section["content"], "p"), html.text)
+    last_line_first = F.reverse(F.filter(texts, lambda line: line.contains(":")))
+    return let(let(last_line_first, values), attendee)

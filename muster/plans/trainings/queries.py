@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.plans.trainings import pages, signups
 from muster.session import checkpoint
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def training_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_catalog(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The trainings of every crawl, with host, role, quiz and sessions."""
     return pages.catalog(Inputs(spark, data_dir).training_pages)
 
 
-def training_roster_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_roster_entries(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One typed row per attendee on any crawled roster page."""
     return pages.roster_entries(pages.roster_pages(Inputs(spark, data_dir).training_pages))
 
 
-def training_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_count_reconciliation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each training's listed total against the signups captured, which exposes missed or cut-off rosters."""
     return signups.reconcile_counts(signups.expected_rosters(Inputs(spark, data_dir).training_pages))
 
 
-def training_signups_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_signups_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each state's current training registrations, one row each."""
     rosters = signups.expected_rosters(Inputs(spark, data_dir).training_pages)
     return signups.current_signups(checkpoint(signups.signup_rows(rosters)))
 
 
-def training_date_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_date_inference(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Course signup dates as inferred from the account snapshots, and how far they lag the real ones."""
     users = Inputs(spark, data_dir).user_snapshots
     return signups.inferred_course_dates(users, training_signups_current(spark, data_dir))

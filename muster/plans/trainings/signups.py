@@ -50,7 +50,7 @@ def reconcile_counts(rosters: DataFrame) -> DataFrame:
     return (
         rosters.groupBy(*TRAINING, "training_name", "listed_total")
         .agg(
-            F.zeroifnull(F.sum(F.array_size("attendees"))).alias("captured"),
+            F.zeroifnull(F.sum("attendee_count")).alias("captured"),
             F.count_if("has_show_page").alias("rosters_expected"),
             F.count_if("fetched").alias("rosters_found"),
         )

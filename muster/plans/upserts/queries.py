@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.plans.portal.accounts import latest
 from muster.plans.upserts import duplicates, merging
 from muster.plans.upserts.targets import destination_records, load_targets, newest_runs, require_keys
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, Source
 
 
-def upsert_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_plan(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each destination, which current shift volunteers would be inserted, updated or skipped."""
     inputs = Inputs(spark, data_dir)
     targets = load_targets(inputs.base_sources)
@@ -18,7 +18,7 @@ def upsert_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.classify(merging.offered(emails, targets), destination).select(merging.PLAN_COLUMNS)
 
 
-def destination_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_duplicate_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """People with several destination records, and whether deleting one would orphan their reports."""
     inputs = Inputs(spark, data_dir)
     runs = newest_runs(inputs.base_records, load_targets(inputs.base_sources))

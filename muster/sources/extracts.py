@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from muster.functions.text import as_text
-from muster.operators.numbering import rows_before, sort_across
-from muster.operators.small import broadcast_if_small, local_rows
+from muster.operators.numbering import number_pieces, sort_across
+from muster.operators.small import local_rows
 from muster.session import tuned
 from muster.sources.paths import exists
 from muster.sources.storage import LEAST_TASK_SIZE, LISTING_TASKS
@@ -63,17 +63,8 @@ class Extracts:
 
     def read_numbered(self) -> DataFrame:
         """Like :meth:`read`, with ``row_no`` giving the place at which each row stands in its extract."""
-        rows = self.read().withColumn("_file", F.input_file_name())
-        files = rows.groupBy(*self.key, "_file").agg(F.count("*").alias("_rows"))
-        shifts = files.select("_file", rows_before(self.key, "_file").alias("_shift"))
-        # A multi-line CSV file is never split, so ids rise along it. A file is one task's share of a write.
-        along_file = Window.partitionBy(*self.key, "_shift").orderBy("_place")
-        return (
-            rows.withColumn("_place", F.monotonically_increasing_id())
-            .join(broadcast_if_small(shifts), "_file")
-            .withColumn("row_no", F.col("_shift") + F.row_number().over(along_file))
-            .select(*self.key, "row_no", *self.headers)
-        )
+        # A multi-line CSV file is never split, so one task reads it from its first row to its last.
+        return number_pieces(self.read(), F.input_file_name(), self.key).select(*self.key, "row_no", *self.headers)
 
     def _save(self, rows: DataFrame, header: bool) -> None:
         writer = rows.write.options(header=header, partitionOverwriteMode="dynamic", **CSV_OPTIONS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators.small import local_rows
 from muster.sources.paths import exists
+from muster.sources.raw_files import RAW_READERS
 
 SCHEMAS = {
     "user_snapshots": """
@@ -54,45 +55,61 @@ SCHEMAS = {
 
 
 class Inputs:
-    """The input tables of one folder, each a Parquet file or folder named ``<table>.parquet``.
+    """The input tables of one folder.
 
-    A table is an attribute, as in ``inputs.user_snapshots``, and is opened on first use. A frame passed by
-    keyword stands in for the table of that name, which is how a job's output feeds the next job.
+    Each is a Parquet file or folder named ``<table>.parquet``, or else a folder ``<table>`` of raw files as
+    described in :mod:`muster.sources.raw_files`. A table is an attribute, as in ``inputs.user_snapshots``,
+    and is opened on first use. A frame passed by keyword stands in for the table of that name, which is how
+    a job's output feeds the next job.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, source: "Source", **frames: DataFrame):
         if unknown := frames.keys() - SCHEMAS.keys():
             raise ValueError(f"not input tables: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._frames = frames
+        if isinstance(source, Inputs):
+            self.folder, self._frames = source.folder, {**source._frames, **frames}
+        else:
+            self.folder, self._frames = str(source).rstrip("/"), frames
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(table)
         if table not in self._frames:
-            self._frames[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+            self._frames[table] = self._open(table)
         return self._frames[table]
 
     def with_frames(self, **frames: DataFrame) -> "Inputs":
         """These inputs with some tables replaced."""
-        return Inputs(self.spark, self.folder, **{**self._frames, **frames})
+        return Inputs(self.spark, self, **frames)
 
     def has(self, table: str) -> bool:
         """Whether the table was given, as a frame or in the folder."""
-        return table in self._frames or exists(self.spark, self._path(table))
+        return table in self._frames or exists(self.spark, self._path(table)) or self._has_raw_files(table)
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, or no rows with its columns if it was not given."""
         return getattr(self, table) if self.has(table) else local_rows(self.spark, [], SCHEMAS[table])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it has and will get."""
+        """The table as a stream of the Parquet files that it has and will get."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path only for a folder. A glob also matches a single file.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
+    def _open(self, table: str) -> DataFrame:
+        if self._has_raw_files(table) and not exists(self.spark, self._path(table)):
+            return RAW_READERS[table](self.spark, f"{self.folder}/{table}")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+
+    def _has_raw_files(self, table: str) -> bool:
+        return table in RAW_READERS and exists(self.spark, f"{self.folder}/{table}")
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
+
+
+Source = str | Inputs
+"""What a ready-made query reads: a folder of input tables, or inputs in which some tables were replaced."""

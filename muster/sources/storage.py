@@ -22,13 +22,25 @@ LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class Table:
-    """A folder of Parquet files with a declared schema. It reads as empty until it is first written."""
+    """A folder of Parquet files with a declared schema. It reads as empty until it is first written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
+    Rows are rebalanced before a partitioned write, which gives a small partition one file and spreads a hot
+    one over many tasks. Turn ``rebalance`` off where a write has so few partitions that it gains nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.rebalance = rebalance and bool(partition_by)
 
     def exists(self) -> bool:
         return exists(self.spark, self.path)
@@ -91,10 +103,12 @@ class Table:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from rows kept elsewhere. Once that has succeeded, it never happens again."""
-        seeded = self._marker("SEEDED")
-        if not seeded.is_set():
+        if not self.is_seeded():
             self.replace_partitions(rows)
-            seeded.set()
+            self._marker("SEEDED").set()
+
+    def is_seeded(self) -> bool:
+        return self._marker("SEEDED").is_set()
 
     @property
     def _staging(self) -> str:
@@ -112,9 +126,8 @@ class Table:
         return Marker(self.spark, f"{self.path}/_{name}")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         rows = rows.select(self.schema.names)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
     def _load(self, path: str, schema: StructType | None = None) -> DataFrame:
         with tuned(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
@@ -151,7 +164,7 @@ class SnapshotTable(Table):
         if not exists(self.spark, folder):
             return
         stored = self._load(folder, StructType([field for field in self.schema if field.name != "as_of_date"]))
-        occupied = stored.where(F.col(self.scope).isin(scopes)).select(self.scope).distinct()
+        occupied = stored.where(F.coalesce(self.scope, F.lit("")).isin(scopes)).select(self.scope).distinct()
         no_rows = local_rows(self.spark, [], self.schema).drop(*self.partition_by)
         view = f"snapshots_{uuid.uuid4().hex}"
         stored.createTempView(view)
@@ -185,8 +198,10 @@ class Warehouse:
             raise ValueError(f"{name!r} is not a table name: use lower-case letters, digits and underscores")
         return f"{str(self.root).rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: str | StructType, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, partition_by)
+    def table(
+        self, name: str, schema: str | StructType, partition_by: Sequence[str] = (), rebalance: bool = True
+    ) -> Table:
+        return Table(self.spark, self.path(name), schema, partition_by, rebalance)
 
     def snapshots(self, name: str, schema: str | StructType, scope: str) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(name), schema, scope)

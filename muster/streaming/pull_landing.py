@@ -17,7 +17,7 @@ from muster.streaming.feeding import Pace, feed
 def page_table(warehouse: Warehouse) -> Table:
     """Every account page that has arrived. A replayed batch replaces its own partitions."""
     schema = f"{SCHEMAS['portal_pulls']}, as_of_date date, batch_id bigint"
-    return warehouse.table("live/user_pages", schema, ["as_of_date", "batch_id"])
+    return warehouse.table("live/user_pages", schema, ["as_of_date", "batch_id"], rebalance=False)
 
 
 def snapshot_table(warehouse: Warehouse) -> SnapshotTable:
