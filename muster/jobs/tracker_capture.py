@@ -21,7 +21,7 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     """
     report = Report(warehouse, "tracker_capture")
     layouts = checkpoint(grid.tab_layouts(inputs.tracker_rows))
-    checks = grid.read_checks(layouts)
+    checks = grid.read_checks(inputs.tracker_rows, layouts)
     report.note_each(checks.where("status <> 'ok'"), FAILURE, "read_rejected", grid.READ, ["status"])
     counts = ["general_states", "primary_states"]
     report.note_each(checks.where("count_warning"), WARNING, "unexpected_state_count", grid.READ, counts)
@@ -36,7 +36,7 @@ def preview_trackers(inputs: Inputs) -> dict[str, DataFrame]:
     """The dry run: each read's verdict and how full each column is. No cell text is shown, nothing written."""
     layouts = grid.tab_layouts(inputs.tracker_rows)
     return {
-        "reads": grid.read_checks(layouts),
+        "reads": grid.read_checks(inputs.tracker_rows, layouts),
         "columns": reports.fill_counts(inputs.tracker_rows, grid.landed_tabs(layouts)),
     }
 

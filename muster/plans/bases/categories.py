@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,11 @@ from muster.functions.times import utc_date
 from muster.operators.small import collect_small, local_rows
 from muster.session import checkpoint
 
-# The model is a table of categories by hashed words. With many categories, words share more slots, so
-# the table never has more than MODEL_CELLS entries however large the vocabulary grows.
-WORD_SLOTS = 1 << 15
+# The model is a table of categories by words. It knows the commonest words, and fewer of them if there are
+# many categories, so it never has more than MODEL_CELLS entries.
+MODEL_WORDS = 1 << 16
 MODEL_CELLS = 1 << 22
 
-# Smoothing adds this many imagined words to each category, spread evenly over the slots.
-SMOOTHING_WORDS = 2_000
-
 
 def suggest_categories(reports: DataFrame, settled_before: date) -> DataFrame:
     """Train naive Bayes on the categorized reports created before a date, and suggest for all others.
@@ -47,12 +44,11 @@ def suggest_categories(reports: DataFrame, settled_before: date) -> DataFrame:
     numbered = enumerate(sorted(row["given_category"] for row in categories))
     labels = F.broadcast(local_rows(reports.sparkSession, numbered, "label double, category string"))
 
-    slots = min(WORD_SLOTS, MODEL_CELLS // len(categories))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
-    labelled = examples.join(labels, F.expr("given_category = category"))
-    model = NaiveBayes(smoothing=SMOOTHING_WORDS / slots).fit(hasher.transform(labelled))
+    words = _commonest_words(examples, min(MODEL_WORDS, MODEL_CELLS // len(categories)))
+    counter = CountVectorizerModel.from_vocabulary(words or [""], inputCol="words", outputCol="features")
+    model = NaiveBayes().fit(counter.transform(examples.join(labels, F.expr("given_category = category"))))
     return (
-        model.transform(hasher.transform(unsettled))
+        model.transform(counter.transform(unsettled))
         .join(labels, F.expr("prediction = label"), "left")
         .select(
             *report,
@@ -60,3 +56,8 @@ def suggest_categories(reports: DataFrame, settled_before: date) -> DataFrame:
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )
     )
+
+
+def _commonest_words(examples: DataFrame, how_many: int) -> list[str]:
+    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+    return [row["word"] for row in collect_small(counts.orderBy(F.desc("count"), "word").limit(how_many), "words")]

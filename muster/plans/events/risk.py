@@ -1,10 +1,10 @@
 """Which signups are likely to be cancelled, so that hosts know whom to remind and how far to overbook."""
 
+import json
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +13,11 @@ from muster.functions.times import utc_date
 from muster.plans.events.signups import CANCELLED, form_answer
 from muster.session import checkpoint
 
-# Hashing keeps the model this size however many referring sites there are.
-FEATURE_SLOTS = 1 << 12
+# Referring sites are hashed into this many slots, which bounds the model however many sites there are.
+SITE_SLOTS = 1 << 10
+LONGEST_LEAD_DAYS = 120
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 30
-LONGEST_LEAD_DAYS = 120
 
 
 def cancellation_risk(signups: DataFrame, run_date: date) -> DataFrame:
@@ -25,35 +25,42 @@ def cancellation_risk(signups: DataFrame, run_date: date) -> DataFrame:
 
     If past sessions show only one outcome, or there are none, everybody gets the past share of cancellations.
     """
-    features = _features()
-    described = signups.withColumns(features)
+    numbers = _numeric_features()
+    site = F.pmod(F.xxhash64(F.lower(F.try_parse_url("referrer__url", F.lit("HOST")))), SITE_SLOTS)
+    described = signups.withColumns({**numbers, "site": site})
     is_past = utc_date("utc_start_date") < run_date
 
     # The features are coarse, so any number of signups reduces to few weighted cases before fitting.
     cases = checkpoint(
         described.where(is_past & F.isnotnull("status"))
-        .groupBy(*features, (F.col("status") == CANCELLED).cast("double").alias("label"))
+        .groupBy(*numbers, "site", (F.col("status") == CANCELLED).cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
     share = cases.agg(F.expr("sum(label * weight) / sum(weight)")).first()[0] or 0.0
-
-    upcoming = described.where(~is_past)
-    if share in (0.0, 1.0):
-        return upcoming.select("signup_id", "event_id", F.lit(share).alias("cancel_probability"))
-
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    learner = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-    scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(upcoming))
-    return scored.select("signup_id", "event_id", vector_to_array("probability")[1].alias("cancel_probability"))
+    probability = F.lit(share) if share in (0.0, 1.0) else _fitted_probability(cases, list(numbers))
+    return described.where(~is_past).select("signup_id", "event_id", probability.alias("cancel_probability"))
 
 
-def _features() -> dict[str, Column]:
-    """What is known at the moment of signing up."""
+def _numeric_features() -> dict[str, Column]:
+    """What is known at the moment of signing up, besides the referring site."""
     lead_days = F.datediff(utc_date("utc_start_date"), utc_date("utc_created_date"))
     return {
         "lead_days": F.least(F.greatest(lead_days, F.lit(0)), F.lit(LONGEST_LEAD_DAYS)),
         "lead_unknown": lead_days.isNull().cast("int"),
-        "referring_site": F.coalesce(F.lower(F.try_parse_url("referrer__url", F.lit("HOST"))), F.lit("")),
         "has_organization": tidy(form_answer("Organization")).isNotNull().cast("int"),
         "has_profile": F.isnotnull("user__email_address").cast("int"),
     }
+
+
+def _fitted_probability(cases: DataFrame, numbers: list[str]) -> Column:
+    """The fitted model as a plain expression, so that scoring builds no vectors and ships no model."""
+    encoded = OneHotEncoder(inputCol="site", outputCol="sites", dropLast=False).fit(cases).transform(cases)
+    examples = VectorAssembler(inputCols=[*numbers, "sites"], outputCol="features").transform(encoded)
+    model = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(examples)
+
+    weights = model.coefficients.toArray().tolist()
+    site_weights = F.from_json(F.lit(json.dumps(weights[len(numbers) :])), "array<double>")
+    log_odds = model.intercept + F.zeroifnull(F.get(site_weights, F.col("site").cast("int")))
+    for name, weight in zip(numbers, weights):
+        log_odds += weight * F.col(name)
+    return 1 / (1 + F.exp(-log_odds))

@@ -46,17 +46,20 @@ def row_stability(users: DataFrame) -> DataFrame:
     moved_from = F.when(F.expr("row_before <> row_no"), F.col("row_before"))
     refreshes = (
         numbered.withColumn("row_before", F.lag("row_no").over(timeline))
-        .where("day_no > 1")
         .groupBy("state", "day_no")
         .agg(
             F.count("row_before").alias("rows_before"),
             F.count("*").alias("rows_now"),
             F.count(moved_from).alias("moved_rows"),
             F.min(moved_from).alias("first_moved_row"),
-            (F.count(moved_from) == 0).alias("is_append_only"),
         )
     )
-    return refreshes.join(days, ["state", "day_no"]).select("state", "as_of_date", *refreshes.columns[2:])
+    return (
+        days.where("day_no > 1")
+        .join(refreshes, ["state", "day_no"], "left")
+        .fillna(0, ["rows_before", "rows_now", "moved_rows"])
+        .selectExpr("state", "as_of_date", *refreshes.columns[2:], "moved_rows = 0 AS is_append_only")
+    )
 
 
 def migration_diff(exported: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -81,13 +81,17 @@ def tab_layouts(rows: DataFrame) -> DataFrame:
     return tabs.withColumn("status", status).drop("groups", "names")
 
 
-def read_checks(layouts: DataFrame) -> DataFrame:
+def read_checks(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per read with its status, and a warning when an accepted one lacks states or has too many."""
     counts = {f"{phase}_states": F.when(F.col("phase") == phase, F.col("states")).otherwise(0) for phase in PHASE_TABS}
     unexpected = F.exists(F.array(*counts), lambda states: states != len(STATE_NAMES))
+    judged = layouts.groupBy(*READ, "status").agg(*(F.max(states).alias(name) for name, states in counts.items()))
     return (
-        layouts.groupBy(*READ, "as_of_date", "status")
-        .agg(*(F.max(states).alias(name) for name, states in counts.items()))
+        rows.select(READ)
+        .distinct()
+        .withColumn("as_of_date", office_date("synced_at"))
+        .join(judged, READ, "left")
+        .fillna({"status": "missing_tab", **dict.fromkeys(counts, 0)})
         .withColumn("count_warning", (F.col("status") == "ok") & unexpected)
     )
 

@@ -8,7 +8,8 @@ from muster.sources.inputs import Inputs, Source
 
 def tracker_layout_checks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every read of a tracker, whether its layout allows a complete snapshot, and why not."""
-    return grid.read_checks(grid.tab_layouts(Inputs(spark, data_dir).tracker_rows))
+    rows = Inputs(spark, data_dir).tracker_rows
+    return grid.read_checks(rows, grid.tab_layouts(rows))
 
 
 def tracker_state_codes(spark: SparkSession, data_dir: Source) -> DataFrame:

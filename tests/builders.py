@@ -56,7 +56,7 @@ def base(key: str, tables: Mapping[str, list], base_type: str = "field_report",
     return {**identity, "enabled": True, "upsert_enabled": False, "table_schemas": schemas, **columns}
 
 
-def destination(key: str, state: str = "PA", **overrides: str | None) -> dict:
+def destination(key: str, state: str = "PA", /, **overrides: str | None) -> dict:
     return base(key, {}, state=state, upsert_enabled=True, upsert_table="People", field_map_overrides=json.dumps(overrides))
 
 
