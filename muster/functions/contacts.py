@@ -19,7 +19,8 @@ EMAIL_LIKE = rf"{_MAILBOX}[{_WORD}.-]++"
 def split_email(notes: Column) -> tuple[Column, Column]:
     """The first email address in the notes, and the notes without it."""
     may_hold_one = notes.contains("@")
-    return F.when(may_hold_one, first_match(notes, EMAIL)), F.when(may_hold_one, cut_first(notes, EMAIL)).otherwise(notes)
+    rest = F.when(may_hold_one, cut_first(notes, EMAIL)).otherwise(notes)
+    return F.when(may_hold_one, first_match(notes, EMAIL)), rest
 
 
 def split_phone(notes: Text) -> tuple[Column, Column]:

@@ -1,6 +1,5 @@
 """Capturing the record bases twice over: as typed tables for querying, and verbatim for looking back."""
 
-import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +7,16 @@ from pyspark.sql import functions as F
 
 from muster.jobs.publish import publish_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
-from muster.operators.joins import stack
 from muster.operators.small import collect_small, hold_if_small, local_rows, restrict
+from muster.parallel import concurrently, together
 from muster.plans.bases import typed
 from muster.plans.bases.catalog import PlannedTable
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
-from muster.session import concurrently, scratch_folder
+from muster.session import scratch_folder
 from muster.sources.inputs import Inputs
 from muster.sources.paths import exists
 from muster.sources.storage import SnapshotTable, Table, Warehouse
 
-# Two underscores separate a base's key from a table's, so a key may only hold single ones.
-BASE_KEY = re.compile(r"[a-z](?:_?[a-z0-9])*_?")
-
 HISTORY_SCHEMA = """
     as_of_date date, base_id string, base_key string, base_type string, state string, table_name string,
     table_key string, record_id string, created_time timestamp, fields string, synced_at timestamp"""
@@ -46,6 +42,7 @@ class BaseCapture:
         base_keys: Collection[str] | None = None,
         table_key: str | None = None,
     ):
+        self._spark = warehouse.spark
         self._warehouse = warehouse
         self._layer = InterfaceLayer(inputs.with_frames(user_snapshots=inputs.or_empty("user_snapshots")))
         self._report = Report(warehouse, "base_capture")
@@ -60,10 +57,9 @@ class BaseCapture:
             raise ValueError(f"no captured table has the key {table_key!r}")
 
     def run(self) -> Outcome:
-        base_keys = sorted({table.base_key for table in self._tables})
-        valid_keys = [key for key in base_keys if BASE_KEY.fullmatch(key)]
-        for key in sorted(set(base_keys) - set(valid_keys)):
+        for key in sorted({table.base_key for table in self._tables if not table.has_valid_base_key}):
             self._report.note(FAILURE, "bad_base_key", key, "use a-z first, then a-z, digits and single underscores")
+        valid_keys = sorted({table.base_key for table in self._tables if table.has_valid_base_key})
         self._report.isolate(valid_keys, self._capture)
         self._report_columns()
         try:
@@ -74,32 +70,14 @@ class BaseCapture:
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """The typed tables of this capture as they are stored, by name."""
-        spark = self._warehouse.spark
-        names = [table.typed_table for table in self._typed(self._tables) if BASE_KEY.fullmatch(table.base_key)]
+        spark = self._spark
+        names = [table.typed_table for table in self._typed(self._tables) if table.has_valid_base_key]
         paths = {name: path for name in names if exists(spark, path := typed_table_path(self._warehouse, name))}
         return dict(zip(paths, concurrently(spark, lambda path: spark.read.parquet(path), paths.values())))
 
     def column_summary(self) -> DataFrame:
         """Per stored column: its type, its table's size, how many values it has, and this run's misfits."""
-        spark, stored = self._warehouse.spark, self.stored_tables()
-        columns, flags = [], [local_rows(spark, [], "typed_table string, filled map<string, boolean>")]
-        for table in self._typed(self._tables):
-            if table.columns and (rows := stored.get(table.typed_table)) is not None:
-                types = dict(rows.dtypes)
-                for name in table.fields:
-                    columns.append((table.typed_table, name, types[name], self._misfits.get((table.typed_table, name), 0)))
-                filled = ", ".join(f"'{name}', `{name}` IS NOT NULL" for name in table.fields)
-                flags.append(rows.selectExpr(f"'{table.typed_table}' AS typed_table", f"map({filled}) AS filled"))
-
-        column = ["typed_table", "column_name"]
-        counts = (
-            stack(*flags)
-            .select("typed_table", F.explode("filled").alias("column_name", "is_filled"))
-            .groupBy(column)
-            .agg(F.count("*").alias("row_count"), F.count_if("is_filled").alias("non_null"))
-        )
-        planned = local_rows(spark, columns, "typed_table string, column_name string, landed_type string, misfits bigint")
-        return planned.join(counts, column, "left").select(*column, "landed_type", "row_count", "non_null", "misfits").fillna(0)
+        return typed.column_summary(self._spark, self.stored_tables(), self._misfits)
 
     def _typed(self, tables: Sequence[PlannedTable]) -> list[PlannedTable]:
         return [table for table in tables if self._table_key in (None, table.table_key)]
@@ -107,13 +85,12 @@ class BaseCapture:
     def _capture(self, base_keys: Sequence[str]) -> None:
         tables = [table for table in self._tables if table.base_key in base_keys]
         # A base's day is replaced as a whole, so its history covers all its tables even when one is asked for.
-        self._write_history(tables)
-        self._write_typed(self._typed(tables))
+        together(self._spark, lambda: self._write_history(tables), lambda: self._write_typed(self._typed(tables)))
 
     def _write_history(self, tables: Sequence[PlannedTable]) -> None:
         records = self._layer.bases.records
         captured = local_rows(
-            self._warehouse.spark,
+            self._spark,
             [(t.base_id, t.base_key, t.base_type, t.state, t.table_name, t.table_key) for t in tables],
             "base_id string, base_key string, base_type string, state string, table_name string, table_key string",
         )
@@ -125,7 +102,7 @@ class BaseCapture:
         )
 
     def _write_typed(self, tables: Sequence[PlannedTable]) -> None:
-        spark, bases = self._warehouse.spark, self._layer.bases
+        spark, bases = self._spark, self._layer.bases
         self._misfits.update(typed.count_misfits(bases, tables))
         landed = typed.as_landed(tables, self._misfits)
 
@@ -141,6 +118,7 @@ class BaseCapture:
                 Table(spark, typed_table_path(self._warehouse, table.typed_table), rows.schema).replace(rows)
 
         concurrently(spark, lambda table: self._report.isolate([table], write, lambda t: t.typed_table), landed)
+        staging.replace(local_rows(spark, [], records.schema))
 
     def _report_columns(self) -> None:
         for table in self._typed(self._tables):

@@ -7,9 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs import board_capture, portal_landing, tracker_capture, training_sync, volunteer_export
 from muster.jobs.base_capture import BaseCapture
+from muster.jobs.board_capture import capture_boards, task_table
+from muster.jobs.portal_landing import land_shifts, snapshot_table, sync_users, with_landed_snapshots
 from muster.jobs.report import Outcome
+from muster.jobs.tracker_capture import capture_trackers, cell_table
+from muster.jobs.training_sync import signup_table, sync_trainings
+from muster.jobs.volunteer_export import export_volunteers, volunteer_extracts, with_registered_targets
 from muster.operators.joins import stack
 from muster.operators.small import collect_small, local_rows
 from muster.plans.portal.pulls import CLAIMS, USERS
@@ -26,37 +30,37 @@ Step = Callable[[Inputs, Warehouse, date], tuple[Outcome, int]]
 
 
 def _boards(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]:
-    return board_capture.capture_boards(inputs, warehouse), board_capture.task_table(warehouse).read().count()
+    return capture_boards(inputs, warehouse), task_table(warehouse).read().count()
 
 
 def _trackers(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]:
-    return tracker_capture.capture_trackers(inputs, warehouse), tracker_capture.cell_table(warehouse).read().count()
+    return capture_trackers(inputs, warehouse), cell_table(warehouse).read().count()
 
 
 def _trainings(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]:
-    return training_sync.sync_trainings(inputs, warehouse), training_sync.signup_table(warehouse).read().count()
+    return sync_trainings(inputs, warehouse), signup_table(warehouse).read().count()
 
 
 def _shifts(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]:
-    return portal_landing.land_shifts(inputs, warehouse), portal_landing.snapshot_table(warehouse, CLAIMS).read().count()
+    return land_shifts(inputs, warehouse), snapshot_table(warehouse, CLAIMS).read().count()
 
 
 def _users(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]:
-    return portal_landing.sync_users(inputs, warehouse), portal_landing.snapshot_table(warehouse, USERS).read().count()
+    return sync_users(inputs, warehouse), snapshot_table(warehouse, USERS).read().count()
 
 
 def _bases(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]:
-    capture = BaseCapture(inputs, warehouse)
+    capture = BaseCapture(with_landed_snapshots(inputs, warehouse), warehouse)
     outcome = capture.run()
     record_ids = [rows.select("_record_id") for rows in capture.stored_tables().values()]
     return outcome, stack(*record_ids).count() if record_ids else 0
 
 
 def _export(inputs: Inputs, warehouse: Warehouse, run_date: date) -> tuple[Outcome, int]:
-    landed = portal_landing.with_landed_snapshots(inputs, warehouse)
-    landed = volunteer_export.with_registered_targets(landed, warehouse)
-    outcome = volunteer_export.export_volunteers(landed, warehouse, run_date)
-    return outcome, volunteer_export.volunteer_extracts(warehouse).read().count()
+    landed = with_landed_snapshots(inputs, warehouse)
+    landed = with_registered_targets(landed, warehouse)
+    outcome = export_volunteers(landed, warehouse, run_date)
+    return outcome, volunteer_extracts(warehouse).read().count()
 
 
 STEPS: dict[str, Step] = {

@@ -2,7 +2,8 @@ WITH unanswered AS (
     SELECT feed FROM judged_pulls GROUP BY feed, state, as_of_date HAVING NOT bool_or(is_good)
 ), exported AS (
     SELECT target_key
-    FROM (SELECT state, list(lower(source_code)) AS codes FROM landed_users WHERE email <> '' GROUP BY state, lower(email))
+    FROM (SELECT state, list(lower(source_code)) AS codes
+          FROM landed_users WHERE email <> '' GROUP BY state, lower(email))
     JOIN export_targets
       ON if(target_type = 'state', state = target_key,
             list_has_any(codes, list_transform(source_codes, lambda code: lower(code))))

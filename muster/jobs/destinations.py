@@ -30,12 +30,13 @@ _RECORD = "base_key string, synced_at timestamp, record_id string, fields string
 
 def merged_table(warehouse: Warehouse) -> Table:
     """Each target's records after the latest merge. ``synced_at`` is the capture that they started from."""
-    return warehouse.table("destinations", f"{_RECORD}, outcome string", ["base_key"])
+    return warehouse.table("destinations", f"{_RECORD}, outcome string, merged_at timestamp", ["base_key"])
 
 
 def rekeyed_table(warehouse: Warehouse) -> Table:
     """Each target's records with normalized keys, and what was done to each."""
-    return warehouse.table("rekeyed_destinations", f"{_RECORD}, key_field string, old_key string, action string", ["base_key"])
+    schema = f"{_RECORD}, key_field string, old_key string, action string"
+    return warehouse.table("rekeyed_destinations", schema, ["base_key"])
 
 
 def flagged_key_log(warehouse: Warehouse) -> Table:
@@ -56,16 +57,20 @@ def merge_volunteers(
     claims = claims.where(F.col("state").isin(sorted({target.state for target in targets})))
     offers = merging.offered(volunteers_by_spelling(latest(claims), run_date), targets)
     plan = checkpoint(merging.classify(offers, destination))
-    merged = merging.apply_plan(plan, destination)
-    write = table.rewrite if table.exists() else table.replace_partitions
-    write(merged.join(broadcast_if_small(runs.select("base_key", "synced_at")), "base_key"))
+
+    now = datetime.now(timezone.utc)
+    origins = broadcast_if_small(runs.select("base_key", "synced_at", F.lit(now).alias("merged_at")))
+    table.rewrite(merging.apply_plan(plan, destination).join(origins, "base_key"))
+    is_served = F.col("base_key").isin([target.base_key for target in targets])
+    table.empty_partitions(is_served & (F.col("merged_at") != now))
     return plan
 
 
 def merge_all(inputs: Inputs, warehouse: Warehouse, run_date: date = RUN_DATE) -> DataFrame:
     """Merge into every target from the claim snapshots as they are, and return each target's counts."""
     targets = load_targets(inputs.base_sources)
-    return merging.plan_counts(merge_volunteers(inputs.shift_snapshots, inputs.base_records, targets, warehouse, run_date))
+    plan = merge_volunteers(inputs.shift_snapshots, inputs.base_records, targets, warehouse, run_date)
+    return merging.plan_counts(plan)
 
 
 def rekey_destinations(inputs: Inputs, warehouse: Warehouse) -> DataFrame:

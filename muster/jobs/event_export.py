@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.parallel import concurrently
 from muster.plans.events import signups
-from muster.session import concurrently
 from muster.sources.extracts import Extracts
 from muster.sources.inputs import Inputs
 from muster.sources.storage import Warehouse

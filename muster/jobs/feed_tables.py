@@ -10,10 +10,10 @@ from muster.functions.reading import read_timestamp
 from muster.functions.text import slug
 from muster.operators.joins import stack
 from muster.operators.small import hold_if_small
+from muster.parallel import concurrently
 from muster.plans.portal import pulls
 from muster.plans.portal.pulls import CLAIMS, OFFERS, USERS, Feed
 from muster.plans.upserts.targets import upsert_sources
-from muster.session import concurrently
 from muster.sources.inputs import Inputs
 from muster.sources.storage import Table, Warehouse
 

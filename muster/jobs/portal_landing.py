@@ -92,6 +92,8 @@ def shift_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_table(warehouse, CLAIMS).read()
 
 
-def _land_feed(inputs: Inputs, warehouse: Warehouse, feed: Feed, states: Collection[str] | None, report: Report) -> Outcome:
+def _land_feed(
+    inputs: Inputs, warehouse: Warehouse, feed: Feed, states: Collection[str] | None, report: Report
+) -> Outcome:
     land_pulls(in_states(inputs.portal_pulls, states), feed, seeded_table(inputs, warehouse, feed), report)
     return report.close()

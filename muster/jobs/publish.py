@@ -4,10 +4,10 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from muster.functions.sql import register_functions
-from muster.operators.joins import stack
+from muster.operators.small import local_rows
+from muster.parallel import concurrently
 from muster.plans.roster.layer import VIEWS, InterfaceLayer
 from muster.program import RUN_DATE
 from muster.sources.inputs import Inputs
@@ -17,9 +17,10 @@ def publish_views(layer: InterfaceLayer, names: Collection[str] = VIEWS) -> None
     """Create or replace the named views, in dependency order. No rows are copied."""
     if unknown := set(names) - set(VIEWS):
         raise ValueError(f"not views of the interface layer: {', '.join(sorted(unknown))}")
-    for name in VIEWS:
-        if name in names:
-            getattr(layer, name).createOrReplaceTempView(name)
+    ordered = [name for name in VIEWS if name in names]
+    # All are built before any is replaced, so a view that cannot be built leaves the earlier set whole.
+    for name, view in zip(ordered, concurrently(layer.inputs.spark, lambda name: getattr(layer, name), ordered)):
+        view.createOrReplaceTempView(name)
 
 
 def publish(inputs: Inputs, run_date: date = RUN_DATE, names: Collection[str] = VIEWS) -> None:
@@ -31,15 +32,12 @@ def publish(inputs: Inputs, run_date: date = RUN_DATE, names: Collection[str] =
 def view_sizes(spark: SparkSession, names: Collection[str] = VIEWS) -> DataFrame:
     """The number of columns and rows that a consumer finds under each published name."""
 
-    def size(name: str) -> DataFrame:
+    def size(name: str) -> tuple[str, int, int]:
         view = spark.table(name)
-        return view.agg(
-            F.lit(name).alias("view_name"),
-            F.lit(len(view.columns)).cast("bigint").alias("column_count"),
-            F.count("*").alias("row_count"),
-        )
+        return name, len(view.columns), view.count()
 
-    return stack(*map(size, names))
+    sizes = concurrently(spark, size, names)
+    return local_rows(spark, sizes, "view_name string, column_count bigint, row_count bigint")
 
 
 def publish_interface_layer(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

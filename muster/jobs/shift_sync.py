@@ -98,7 +98,8 @@ class ShiftSync:
 
     def _send(self, claims: DataFrame, landed_states: Collection[str]) -> None:
         def merge(targets: Sequence[Target]) -> None:
-            self._plans.append(merge_volunteers(claims, self._inputs.base_records, targets, self._warehouse, self._run_date))
+            plan = merge_volunteers(claims, self._inputs.base_records, targets, self._warehouse, self._run_date)
+            self._plans.append(plan)
 
         targets = load_targets(self._inputs.base_sources)
         wanted = [target for target in targets if self._states is None or target.state in self._states]

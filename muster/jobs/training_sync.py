@@ -34,7 +34,8 @@ def sync_trainings(inputs: Inputs, warehouse: Warehouse, states: Collection[str]
     mismatched = signups.reconcile_counts(rosters).where("status = 'mismatch'")
     report.note_each(mismatched, WARNING, "total_differs", pages.TRAINING, ["listed_total", "captured"])
     report.note_each(pages.failed_lists(crawl), WARNING, "missing_list_page", pages.PAGE, ["page_id"])
-    report.note_each(rosters.where("NOT has_show_page"), WARNING, "missing_show_page", pages.TRAINING, ["training_name"])
+    unopened = rosters.where("NOT has_show_page")
+    report.note_each(unopened, WARNING, "missing_show_page", pages.TRAINING, ["training_name"])
     unfetched = rosters.where("has_show_page AND fetched IS NOT TRUE")
     report.note_each(unfetched, WARNING, "missing_roster_page", pages.TRAINING, ["training_name", "schedule_id"])
     return report.close()

@@ -1,7 +1,7 @@
 """Size checks for data that is expected to be small: registries, and one row per state, base or day.
 
-These are the only functions that broadcast rows or bring them to the application. Each looks at the
-real size first, so a table that has outgrown expectations is joined by shuffle, not held in memory.
+Whatever the library broadcasts or brings to the application has come through one of these functions. Each
+looks at the real size first, so a table that has outgrown expectations is joined by shuffle instead.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,6 +16,7 @@ from muster.operators.joins import lookup
 
 MAX_ROWS_SETTING = "spark.muster.small.maxRows"
 DEFAULT_MAX_ROWS = 50_000
+MAX_BYTES = 32 << 20
 MAX_PRUNING_VALUES = 1_000
 
 # Enough for one run to land ten years of daily snapshots for every state.
@@ -41,9 +42,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def restrict(rows: DataFrame, wanted: DataFrame, prune_on: str) -> DataFrame:
     """The ``rows`` that agree with a row of ``wanted`` in the columns they share, plus its other columns.
 
-    ``wanted`` has one row per value of the shared columns. When it is small, its values of ``prune_on``
-    also become a literal filter. That one reaches the scan, which then skips the partitions and row groups
-    of all other dates or runs.
+    When ``wanted`` is small it is broadcast, and its values of ``prune_on`` also become a literal filter.
+    That one reaches the scan, which then skips the partitions and row groups of all other dates or runs.
     """
     shared = [name for name in wanted.columns if name in rows.columns]
     columns = list(dict.fromkeys([*rows.columns, *wanted.columns]))
@@ -74,7 +74,7 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | Stru
 def _fetch(rows: DataFrame) -> pa.Table | None:
     max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
+    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BYTES else None
 
 
 def _held(table: pa.Table, like: DataFrame) -> DataFrame:

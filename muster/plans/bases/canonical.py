@@ -12,6 +12,7 @@ from muster.functions.identity import PERSON
 from muster.operators.joins import lookup, stack
 from muster.operators.small import local_rows
 from muster.operators.snapshots import without_copies
+from muster.parallel import concurrently
 from muster.plans.bases import entities
 from muster.plans.bases.catalog import Bases, PlannedTable, field_values, name_overrides
 from muster.plans.bases.entities import Entity, Link, Source
@@ -62,7 +63,7 @@ def fill_rates(bases: Bases) -> DataFrame:
             .unpivot(["view_name", "base_key", "row_count"], names, "column_name", "non_null")
         )
 
-    return stack(*map(counts, entities.ENTITIES)).selectExpr(
+    return stack(*concurrently(bases.records.sparkSession, counts, entities.ENTITIES)).selectExpr(
         "view_name", "base_key", "column_name", "row_count", "non_null", "try_divide(non_null, row_count) AS fill_rate"
     )
 
@@ -127,7 +128,7 @@ def _own_texts(bases: Bases, entity: Entity, layouts: Sequence[Layout]) -> DataF
             "state string, base_key string, field_names array<string>, constants array<string>",
         )
         .withColumn("values", field_values("field_names"))
-        .withColumn("texts", F.zip_with("values", "constants", lambda value, fixed: F.coalesce(fixed, json.text(value))))
+        .withColumn("texts", F.zip_with("constants", F.transform("values", json.text), F.ifnull))
         .withColumns({link.name: first_id(len(entity.attributes) + i) for i, link in enumerate(entity.links)})
         .selectExpr("*", "created_time AS created_at", *_named_texts(a.name for a in entity.attributes))
     )

@@ -1,13 +1,6 @@
-WITH entities(view_name, base_type, table_key) AS (VALUES
-    ('quiz_responses', 'quiz', 'quiz_responses'),
-    ('incident_reports', 'field_report', 'incident_reports'),
-    ('checklist_submissions', 'field_report', 'checklist_submissions'),
-    ('checklist_submissions', 'field_report', 'poll_monitoring_checklist'),
-    ('polling_places', 'field_report', 'polling_places'),
-    ('shifted_volunteers', 'field_report', 'shifted_volunteers')
-), feeders AS (
+WITH feeders AS (
     SELECT DISTINCT view_name, base_key AS feeder
-    FROM base_column_plan JOIN base_sources USING (base_id) JOIN entities USING (base_type, table_key)
+    FROM base_column_plan JOIN base_sources USING (base_id) JOIN entity_tables USING (base_type, table_key)
 ), fed AS (
     SELECT to_json(t) AS doc FROM (FROM feeders LEFT JOIN quiz_responses ON base_key = feeder) AS t
     WHERE view_name = 'quiz_responses'

@@ -5,6 +5,7 @@ that a column's type does not depend on what happened to be filled in.
 """
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +18,7 @@ from muster.functions.binding import let
 from muster.functions.text import identifier
 from muster.operators.small import collect_small, local_rows
 from muster.operators.snapshots import latest_snapshot, top_row
+from muster.parallel import shared_property
 
 # The field types that land as something other than text.
 FIELD_TYPES = {
@@ -92,6 +94,11 @@ class PlannedTable:
     typed_table: str
     columns: Sequence[PlannedColumn]
 
+    @property
+    def has_valid_base_key(self) -> bool:
+        """Two underscores separate a base's key from a table's, so a key may only hold single ones."""
+        return re.fullmatch(r"[a-z](?:_?[a-z0-9])*_?", self.base_key) is not None
+
     @cached_property
     def fields(self) -> dict[str, str | None]:
         """The source field behind each column name."""
@@ -109,13 +116,13 @@ class Bases:
         self.registry = registry
         self.records = records
 
-    @cached_property
+    @shared_property
     def tables(self) -> list[PlannedTable]:
         rows = collect_small(table_plan(self.registry), "captured tables")
         tables = [PlannedTable(**{**row, "columns": [PlannedColumn(**c) for c in row["columns"]]}) for row in rows]
         return sorted(tables, key=lambda table: table.typed_table)
 
-    @cached_property
+    @shared_property
     def newest_run(self) -> DataFrame:
         """The rows of each base's newest run, possibly with exact copies."""
         return latest_snapshot(self.records, ["base_id"], "synced_at")

@@ -1,14 +1,19 @@
 SELECT r.state, r.base_key, r.base_id, r.record_id, r.created_at, r.synced_at,
        norm_email(coalesce(r.forced['checklist_submissions.volunteer_email'],
-           [if(map_contains(r.own, 'volunteer_email'), r.own['volunteer_email'], v.own['email'])])[1]) AS volunteer_email,
+           [if(map_contains(r.own, 'volunteer_email'), r.own['volunteer_email'], v.own['email'])])[1])
+           AS volunteer_email,
        coalesce(r.forced['checklist_submissions.volunteer_email_raw'],
-           [if(map_contains(r.own, 'volunteer_email'), r.own['volunteer_email'], v.own['email'])])[1] AS volunteer_email_raw,
+           [if(map_contains(r.own, 'volunteer_email'), r.own['volunteer_email'], v.own['email'])])[1]
+           AS volunteer_email_raw,
        coalesce(r.forced['checklist_submissions.volunteer_name'],
-           [if(map_contains(r.own, 'volunteer_name'), r.own['volunteer_name'], v.own['full_name'])])[1] AS volunteer_name,
+           [if(map_contains(r.own, 'volunteer_name'), r.own['volunteer_name'], v.own['full_name'])])[1]
+           AS volunteer_name,
        norm_phone(coalesce(r.forced['checklist_submissions.volunteer_phone'],
-           [if(map_contains(r.own, 'volunteer_phone'), r.own['volunteer_phone'], v.own['phone_number'])])[1]) AS volunteer_phone,
+           [if(map_contains(r.own, 'volunteer_phone'), r.own['volunteer_phone'], v.own['phone_number'])])[1])
+           AS volunteer_phone,
        coalesce(r.forced['checklist_submissions.polling_place'],
-           [if(map_contains(r.own, 'polling_place'), r.own['polling_place'], p.own['polling_place'])])[1] AS polling_place,
+           [if(map_contains(r.own, 'polling_place'), r.own['polling_place'], p.own['polling_place'])])[1]
+           AS polling_place,
        coalesce(r.forced['checklist_submissions.county'],
            [if(map_contains(r.own, 'county'), r.own['county'], p.own['county'])])[1] AS county,
        coalesce(r.forced['checklist_submissions.checklist_name'],

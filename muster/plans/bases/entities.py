@@ -81,7 +81,9 @@ def _with_pass_mark(responses: DataFrame) -> DataFrame:
     return responses.select(*responses.columns[:place], passed, *responses.columns[place:])
 
 
-VOLUNTEER_LINK = Link("volunteer_id", "shifted_volunteers", ["volunteer", "shifted_volunteers", "shifted_volunteers_copy"])
+VOLUNTEER_LINK = Link(
+    "volunteer_id", "shifted_volunteers", ["volunteer", "shifted_volunteers", "shifted_volunteers_copy"]
+)
 VISITED_PLACE_LINK = Link("place_id", "polling_places", ["polling_places"])
 REPORTED_PLACE_LINK = Link("place_id", "polling_places", ["polling_place"])
 

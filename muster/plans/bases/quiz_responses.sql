@@ -8,7 +8,8 @@ SELECT r.state, r.base_key, r.base_id, r.record_id, r.created_at, r.synced_at,
        read_rounded(coalesce(r.forced['quiz_responses.role_id'], [r.own['role_id']])[1]) AS role_id,
        read_rounded(coalesce(r.forced['quiz_responses.role_id_2'], [r.own['role_id_2']])[1]) AS role_id_2,
        coalesce(r.forced['quiz_responses.shift_type'],
-           [if(map_contains(r.own, 'shift'), r.own['shift'], r.own['what_type_of_poll_shift_do_you_want'])])[1] AS shift_type
+           [if(map_contains(r.own, 'shift'), r.own['shift'], r.own['what_type_of_poll_shift_do_you_want'])])[1]
+           AS shift_type
 FROM (
     SELECT *, list_min(list_filter(map_keys(own), lambda name: name SIMILAR TO 'correct_answers_out_of_\d+')) AS grade
     FROM current_records

@@ -8,17 +8,20 @@ timestamp only becomes null.
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions import json_text as json
 from muster.functions.reading import read_timestamp
-from muster.operators.small import collect_small
+from muster.operators.joins import stack
+from muster.operators.small import collect_small, local_rows
 from muster.operators.snapshots import without_copies
 from muster.plans.bases.catalog import Bases, PlannedColumn, PlannedTable, field_values
 
 Misfits = Mapping[tuple[str, str], int]
 
+RECORD_COLUMNS = ("_record_id", "_created_time", "_synced_at")
+
 _ROUTE = "typed_table string, field_names array<string>, column_names array<string>, types array<string>"
 
 
@@ -80,6 +83,30 @@ def long_values(records: DataFrame) -> DataFrame:
     )
 
 
+def column_summary(spark: SparkSession, wide_tables: Mapping[str, DataFrame], misfits: Misfits) -> DataFrame:
+    """Per column of the named :func:`wide_table` frames: its type, rows, values and misfits."""
+    columns, flags = [], [local_rows(spark, [], "typed_table string, filled map<string, boolean>")]
+    for table, rows in wide_tables.items():
+        types = {name: landed for name, landed in rows.dtypes if name not in RECORD_COLUMNS}
+        columns += [(table, name, landed, misfits.get((table, name), 0)) for name, landed in types.items()]
+        filled = ", ".join(f"'{name}', `{name}` IS NOT NULL" for name in types)
+        flags.append(rows.select(F.lit(table).alias("typed_table"), F.expr(f"map({filled}) AS filled")))
+
+    column = ["typed_table", "column_name"]
+    counts = (
+        stack(*flags)
+        .select("typed_table", F.explode("filled").alias("column_name", "is_filled"))
+        .groupBy(column)
+        .agg(F.count("*").alias("row_count"), F.count_if("is_filled").alias("non_null"))
+    )
+    return (
+        local_rows(spark, columns, "typed_table string, column_name string, landed_type string, misfits bigint")
+        .join(counts, column, "left")
+        .select(*column, "landed_type", "row_count", "non_null", "misfits")
+        .fillna(0)
+    )
+
+
 def _values(bases: Bases, tables: Sequence[PlannedTable]) -> DataFrame:
     routes = (
         (

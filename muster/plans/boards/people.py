@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.identity import PERSON, family_name, given_name, norm_email
-from muster.functions.text import empty_as_null, squeeze, tidy
+from muster.functions.text import Text, empty_as_null, squeeze, tidy
 from muster.operators.joins import lookup, stack
 from muster.operators.sharing import fence
 from muster.operators.snapshots import top_row
@@ -89,21 +89,17 @@ def portal_overlap(tasks: DataFrame, latest_users: DataFrame, latest_claims: Dat
 
         return F.inline(F.array(*(probe(test, value) for test, value in values.items())))
 
-    def comparable(name: Column) -> Column:
-        return F.lower(squeeze(name))
-
     probe_key = ["value", "test", "area"]
     email, task_email = norm_email("email"), F.col("parsed_email")
-    portal_name = comparable(F.concat(tidy("first_name"), F.lit(" "), tidy("last_name")))
     known = stack(
-        latest_users.select(probes(email_in_state=email, email_in_any_state=email, name_in_state=portal_name)),
+        latest_users.select(probes(email_in_state=email, email_in_any_state=email, name_in_state=_portal_name())),
         latest_claims.select(probes(with_claim=email)),
     )
     asked = probes(
         email_in_state=task_email,
         email_in_any_state=task_email,
         with_claim=task_email,
-        name_in_state=comparable(F.col("task_name")),
+        name_in_state=_comparable("task_name"),
     )
     answered = (
         tasks.select("project_gid", "state", asked)
@@ -126,5 +122,32 @@ def portal_overlap(tasks: DataFrame, latest_users: DataFrame, latest_claims: Dat
     )
 
 
+def email_suggestions(tasks: DataFrame, latest_users: DataFrame) -> DataFrame:
+    """For each task without an email, the address of the one portal person of that name in its state.
+
+    It is a hint for staff and never a key. Where there are several ``namesakes``, none is suggested.
+    """
+    people = fence(latest_users.select("state", _portal_name().alias("name"), norm_email("email").alias("email")))
+    names = people.dropna().distinct().groupBy("name", "state")
+    names = names.agg(F.count("*").alias("namesakes"), F.min("email").alias("email"))
+    unreachable = tasks.where("parsed_email IS NULL").withColumn("name", _comparable("task_name"))
+    return lookup(unreachable, names, ["name", "state"]).selectExpr(
+        "project_gid",
+        "task_gid",
+        "state",
+        "task_name AS full_name",
+        "zeroifnull(namesakes) AS namesakes",
+        "if(namesakes = 1, email, NULL) AS suggested_email",
+    )
+
+
+def _comparable(name: Text) -> Column:
+    return F.lower(squeeze(name))
+
+
+def _portal_name() -> Column:
+    return _comparable(F.concat(tidy("first_name"), F.lit(" "), tidy("last_name")))
+
+
 def _once_per_day(tasks: DataFrame) -> DataFrame:
     return top_row(tasks, ["as_of_date", "task_gid"], ["task_modified_at", "project_gid"])

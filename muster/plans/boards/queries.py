@@ -56,6 +56,12 @@ def board_portal_overlap(spark: SparkSession, data_dir: Source) -> DataFrame:
     return people.portal_overlap(tasks, latest(inputs.user_snapshots), latest(inputs.shift_snapshots))
 
 
+def board_email_suggestions(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The tasks that the roster cannot see for lack of an email, with a likely address from the portal."""
+    inputs = Inputs(spark, data_dir)
+    return people.email_suggestions(people.current_tasks(_volunteer(inputs)), latest(inputs.user_snapshots))
+
+
 def _enabled(inputs: Inputs) -> Boards:
     return Boards.of(inputs.board_sources.where("enabled"), inputs.board_captures)
 

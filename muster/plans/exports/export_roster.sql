@@ -5,7 +5,8 @@ WITH ever AS (
     WHERE email <> ''
     GROUP BY state, lower(email)
 ), shifts AS (
-    SELECT state, lower(email) AS email_key, count(*) AS claims, count(*) FILTER (date >= DATE '2026-10-20') AS upcoming,
+    SELECT state, lower(email) AS email_key, count(*) AS claims,
+           count(*) FILTER (date >= DATE '2026-10-20') AS upcoming,
            min(date) AS first_shift_date, max(date) AS latest_shift_date
     FROM latest_claims
     GROUP BY ALL

@@ -49,7 +49,7 @@ def uncovered_codes(
     )
     code = F.col("code")
     is_own = code.isin(*own_codes) | code.startswith(MAILING_PREFIX) | code.contains(OWN_MARK)
-    covered = targets.where("enabled").select(F.explode("source_codes").alias("code")).select(F.lower(code).alias("code"))
+    covered = targets.where("enabled").select(F.explode(F.transform("source_codes", F.lower)).alias("code"))
     return fence(sizes).where(~is_own & (F.col("active_volunteers") >= partner_size)).join(covered, "code", "left_anti")
 
 
@@ -76,7 +76,9 @@ def default_targets(latest_users: DataFrame, archive: DataFrame, targets: DataFr
         .join(external.where(~F.col("code").isin(*NO_PARTNER_CODES)), "code", "left_semi")
         .select(F.lit("source_code").alias("target_type"), slug("code", "-").alias("target_key"), "*")
     )
-    states = standard_states(targets.sparkSession).selectExpr("'state' AS target_type", "state AS target_key", "state AS label")
+    states = standard_states(targets.sparkSession).selectExpr(
+        "'state' AS target_type", "state AS target_key", "state AS label"
+    )
     registered = targets.select(*TARGET, F.lit(False).alias("is_new")).distinct()
     return stack(partners, states).join(registered, TARGET, "left").fillna(True, "is_new")
 

@@ -59,8 +59,8 @@ def roster_rows(users: DataFrame, latest_claims: DataFrame, run_date: date) -> D
             }
         )
     )
-    with_shifts = claims.with_shift_totals(people, "email_key", latest_claims, F.lower("email"), run_date)
-    return with_shifts.select(*HEADINGS, "codes_ever", "email_key")
+    totals = claims.shift_totals(latest_claims, F.lower("email").alias("email_key"), run_date)
+    return claims.with_shift_totals(people, totals).select(*HEADINGS, "codes_ever", "email_key")
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def routed(rows: DataFrame, targets: DataFrame) -> DataFrame:
     def addresses(kind: str, values: Column) -> Column:
         return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
 
-    listed_codes = F.array_distinct(F.transform(F.array_compact("source_codes"), lambda code: F.lower(code)))
+    listed_codes = F.array_distinct(F.transform(F.array_compact("source_codes"), F.lower))
     accepted = F.when(F.col("target_type") == "state", addresses("state", F.array("target_key"))).otherwise(
         addresses("code", listed_codes)
     )

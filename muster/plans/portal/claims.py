@@ -60,16 +60,16 @@ def volunteers_by_spelling(latest_claims: DataFrame, run_date: date) -> DataFram
     )
 
 
-def with_shift_totals(
-    people: DataFrame, key: str, latest_claims: DataFrame, claim_key: Column, run_date: date
-) -> DataFrame:
-    """Add :data:`SHIFT_TOTALS` over the claims whose state and ``claim_key`` equal a person's state and ``key``."""
-    totals = (
-        latest_claims.distinct()
-        .groupBy(claim_key.alias(key), "state")
-        .agg(*(total.alias(name) for name, total in _totals(run_date).items()))
-    )
-    return people.join(totals, [key, "state"], "left").fillna(0, SHIFT_COUNTS)
+def shift_totals(latest_claims: DataFrame, email_key: Column, run_date: date) -> DataFrame:
+    """The :data:`SHIFT_TOTALS` per state and value of the named expression ``email_key``."""
+    totals = (total.alias(name) for name, total in _totals(run_date).items())
+    return latest_claims.distinct().groupBy(email_key, "state").agg(*totals)
+
+
+def with_shift_totals(people: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add each person's :func:`shift_totals`, with counts of zero for those who have no claim."""
+    key = [name for name in totals.columns if name not in SHIFT_TOTALS]
+    return people.join(totals, key, "left").fillna(0, SHIFT_COUNTS)
 
 
 def _is_upcoming(run_date: date) -> Column:

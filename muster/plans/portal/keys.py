@@ -1,12 +1,15 @@
-"""How much the choice of email key matters when claims are joined to accounts."""
+"""Joining claims to accounts: how much the choice of key matters, and who is lost under any key."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.functions.identity import norm_email, norm_phone, phone_tail
+from muster.functions.identity import PERSON, norm_email, norm_phone, phone_tail
 from muster.functions.text import trim
 from muster.operators.joins import stack
 from muster.operators.sharing import fence
+from muster.plans.portal import accounts, claims
 
 MEASURES = [
     "raw_emails",
@@ -52,3 +55,19 @@ def key_report(latest_users: DataFrame, latest_claims: DataFrame) -> DataFrame:
         F.count_distinct(F.when(phone_changes, F.struct(*latest_users.columns))).alias("phones_changed")
     )
     return phones.join(emails, "state", "left").select("state", *MEASURES).fillna(0)
+
+
+def claimants_without_account(latest_claims: DataFrame, users: DataFrame, run_date: date) -> DataFrame:
+    """People who hold a shift in a state where they have no account now, each with the likely ``reason``."""
+    strangers = (
+        claims.shift_totals(latest_claims, norm_email("email").alias("email"), run_date)
+        .dropna(subset="email")
+        .join(accounts.people(accounts.latest(users)), PERSON, "left_anti")
+    )
+    ever = accounts.people(users).groupBy("email").agg(F.collect_list("state").alias("states"))
+    reason = (
+        F.when(F.isnull("states"), "never_registered")
+        .when(F.array_contains("states", F.col("state")), "left_portal")
+        .otherwise("other_state")
+    )
+    return strangers.join(ever, "email", "left").select(*PERSON, *claims.SHIFT_COUNTS, reason.alias("reason"))

@@ -79,6 +79,12 @@ def identity_key_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     return keys.key_report(accounts.latest(inputs.user_snapshots), accounts.latest(inputs.shift_snapshots))
 
 
+def unregistered_claimants(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """People with a shift but no account in its state, whom the extracts therefore miss or show as inactive."""
+    inputs = Inputs(spark, data_dir)
+    return keys.claimants_without_account(accounts.latest(inputs.shift_snapshots), inputs.user_snapshots, run_date)
+
+
 def approx_claim_lead_time(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Percentiles of how many days ahead volunteers claim their shifts."""
     return estimates.lead_time_percentiles(accounts.latest(Inputs(spark, data_dir).shift_snapshots))

@@ -30,11 +30,15 @@ def activity_events(
         ref="task_gid",
         detail="board_name || ': ' || stage",
     )
+    claims = _events(
+        signups, "shift_claimed", "portal", at="claimed_at", ref="shift_id", detail="location", else_on="shift_date"
+    )
+    grade = "base_key || nvl2(score, concat(': ', score, '/', score_max), '')"
     return stack(
         _joinings(roster),
         stages,
-        _events(signups, "shift_claimed", "portal", at="claimed_at", ref="shift_id", detail="location", else_on="shift_date"),
-        _events(quizzes, "quiz_submitted", "base", detail="base_key || nvl2(score, concat(': ', score, '/', score_max), '')"),
+        claims,
+        _events(quizzes, "quiz_submitted", "base", detail=grade),
         _events(checklists, "checklist_submitted", "base", email="volunteer_email", detail="polling_place"),
         _events(incidents, "incident_reported", "base", email="volunteer_email", detail="category"),
     )

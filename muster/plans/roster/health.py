@@ -1,5 +1,6 @@
 """Whether the published views can be trusted today: fresh sources, and invariants that hold."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +45,7 @@ def base_sizes(registry: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def freshness(run_date: date, **sizes: DataFrame) -> DataFrame:
+def freshness(sizes: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """The sizes of the named sources in one table, each with its age on ``run_date``."""
     staleness = F.datediff(F.lit(run_date), "latest_as_of").cast("bigint")
     return stack(*(rows.withColumn("source", F.lit(source)) for source, rows in sizes.items())).select(

@@ -1,10 +1,11 @@
 """The interface layer: the cleaned views that consumers query instead of the raw tables."""
 
+from collections.abc import Callable
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from muster.parallel import shared_property, together
 from muster.plans.bases import canonical, entities, history
 from muster.plans.bases.catalog import Bases
 from muster.plans.boards import people as board_people
@@ -44,114 +45,122 @@ class InterfaceLayer:
         self.inputs = inputs
         self.run_date = run_date
 
-    @cached_property
+    @shared_property
     def users_current(self) -> DataFrame:
         return accounts.current_accounts(self.latest_users)
 
-    @cached_property
+    @shared_property
     def shift_volunteers_current(self) -> DataFrame:
         return claims.volunteers_by_spelling(self.latest_claims, self.run_date)
 
-    @cached_property
+    @shared_property
     def shift_signups(self) -> DataFrame:
         return claims.signups(self.latest_claims, self.run_date)
 
-    @cached_property
+    @shared_property
     def records_latest(self) -> DataFrame:
         return history.latest_records(self.inputs.base_sources, self.inputs.base_records)
 
-    @cached_property
+    @shared_property
     def quiz_responses(self) -> DataFrame:
         return canonical.canonical_view(self.bases, entities.QUIZ_RESPONSES)
 
-    @cached_property
+    @shared_property
     def incident_reports(self) -> DataFrame:
         return canonical.canonical_view(self.bases, entities.INCIDENT_REPORTS)
 
-    @cached_property
+    @shared_property
     def checklist_submissions(self) -> DataFrame:
         return canonical.canonical_view(self.bases, entities.CHECKLIST_SUBMISSIONS)
 
-    @cached_property
+    @shared_property
     def polling_places(self) -> DataFrame:
         return canonical.canonical_view(self.bases, entities.POLLING_PLACES)
 
-    @cached_property
+    @shared_property
     def shifted_volunteers(self) -> DataFrame:
         return canonical.volunteers_with_portal_flag(self.bases, self.latest_users)
 
-    @cached_property
+    @shared_property
     def board_current(self) -> DataFrame:
         return board_people.current_board(self.volunteer_boards)
 
-    @cached_property
+    @shared_property
     def tracker_cells_parsed(self) -> DataFrame:
         return parsed_cells(self.inputs.tracker_rows, self.tracker_tabs)
 
-    @cached_property
+    @shared_property
     def volunteer_roster(self) -> DataFrame:
-        return people.merged_roster(
-            self.portal_people, self.base_people, self.board_people, self.latest_claims, self.run_date
+        parts = self._together(
+            lambda: self.portal_people, lambda: self.base_people, lambda: self.board_people, lambda: self.latest_claims
         )
+        return people.merged_roster(*parts, self.run_date)
 
-    @cached_property
+    @shared_property
     def volunteer_activity(self) -> DataFrame:
-        return activity.activity_events(
-            self.volunteer_roster,
-            self.board_tasks,
-            self.shift_signups,
-            canonical.canonical_part(self.bases, entities.QUIZ_RESPONSES, ["email", "score", "score_max"]),
-            canonical.canonical_part(self.bases, entities.CHECKLIST_SUBMISSIONS, ["volunteer_email", "polling_place"]),
-            canonical.canonical_part(self.bases, entities.INCIDENT_REPORTS, ["volunteer_email", "category"]),
+        parts = self._together(
+            lambda: self.volunteer_roster,
+            lambda: self.board_tasks,
+            lambda: self.shift_signups,
+            lambda: self.records_of(entities.QUIZ_RESPONSES, "email", "score", "score_max"),
+            lambda: self.records_of(entities.CHECKLIST_SUBMISSIONS, "volunteer_email", "polling_place"),
+            lambda: self.records_of(entities.INCIDENT_REPORTS, "volunteer_email", "category"),
         )
+        return activity.activity_events(*parts)
 
-    @cached_property
+    @shared_property
     def sync_health(self) -> DataFrame:
         inputs = self.inputs
-        return health.freshness(
-            self.run_date,
-            portal_users=health.snapshot_sizes(self.latest_users),
-            portal_shifts=health.snapshot_sizes(self.latest_claims),
-            board=health.board_sizes(Boards.of(inputs.board_sources, inputs.board_captures)),
-            tracker=health.tracker_sizes(self.tracker_tabs),
-            base=health.base_sizes(inputs.base_sources, inputs.base_records),
-        )
+        sizes = {
+            "portal_users": lambda: health.snapshot_sizes(self.latest_users),
+            "portal_shifts": lambda: health.snapshot_sizes(self.latest_claims),
+            "board": lambda: health.board_sizes(Boards.of(inputs.board_sources, inputs.board_captures)),
+            "tracker": lambda: health.tracker_sizes(self.tracker_tabs),
+            "base": lambda: health.base_sizes(inputs.base_sources, inputs.base_records),
+        }
+        return health.freshness(dict(zip(sizes, self._together(*sizes.values()))), self.run_date)
 
     # The parts below are shared by several views and are not published themselves.
 
-    @cached_property
+    @shared_property
     def latest_users(self) -> DataFrame:
         return accounts.latest(self.inputs.user_snapshots)
 
-    @cached_property
+    @shared_property
     def latest_claims(self) -> DataFrame:
         return accounts.latest(self.inputs.shift_snapshots)
 
-    @cached_property
+    @shared_property
     def bases(self) -> Bases:
         return Bases(self.inputs.base_sources, self.inputs.base_records)
 
-    @cached_property
+    @shared_property
     def volunteer_boards(self) -> Boards:
         return Boards.of(volunteer_boards(self.inputs.board_sources), self.inputs.board_captures)
 
-    @cached_property
+    @shared_property
     def board_tasks(self) -> DataFrame:
         return board_people.current_tasks(self.volunteer_boards)
 
-    @cached_property
+    @shared_property
     def tracker_tabs(self) -> DataFrame:
         return grid.current_tabs(self.inputs.tracker_rows)
 
-    @cached_property
+    @shared_property
     def portal_people(self) -> DataFrame:
         return people.flag_bulk_uploads(people.portal_profiles(self.inputs.user_snapshots))
 
-    @cached_property
+    @shared_property
     def base_people(self) -> DataFrame:
-        wanted = ["email", *people.SELF_ADD_DETAILS]
-        return people.base_people(canonical.canonical_part(self.bases, entities.SHIFTED_VOLUNTEERS, wanted))
+        return people.base_people(self.records_of(entities.SHIFTED_VOLUNTEERS, "email", *people.SELF_ADD_DETAILS))
 
-    @cached_property
+    @shared_property
     def board_people(self) -> DataFrame:
         return board_people.ever_tracked(self.volunteer_boards)
+
+    def records_of(self, entity: entities.Entity, *attributes: str) -> DataFrame:
+        """A canonical view with only some of its attributes."""
+        return canonical.canonical_part(self.bases, entity, attributes)
+
+    def _together(self, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+        return together(self.inputs.spark, *builders)

@@ -125,7 +125,8 @@ def merged_roster(
     candidates = stack(
         *(rows.withColumn("source_system", F.lit(name)) for name, rows in zip(PRECEDENCE, (portal, base, board)))
     )
-    richest_first = Window.partitionBy("email", "state").orderBy(F.array_position(F.lit(PRECEDENCE), F.col("source_system")))
+    precedence = F.array_position(F.lit(PRECEDENCE), F.col("source_system"))
+    richest_first = Window.partitionBy("email", "state").orderBy(precedence)
     people = (
         candidates.withColumn("choice", F.row_number().over(richest_first))
         .where("choice = 1")
@@ -139,4 +140,5 @@ def merged_roster(
             }
         )
     )
-    return claims.with_shift_totals(people, "email", latest_claims, norm_email("email"), run_date).select(ROSTER_COLUMNS)
+    totals = claims.shift_totals(latest_claims, norm_email("email").alias("email"), run_date)
+    return claims.with_shift_totals(people, totals).select(ROSTER_COLUMNS)

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from muster.parallel import together
 from muster.plans.bases import entities
-from muster.plans.bases.canonical import canonical_part
 from muster.plans.roster import activity, health, people, stitching
 from muster.plans.roster.layer import InterfaceLayer
 from muster.plans.trainings.queries import training_signups_current
@@ -32,8 +32,10 @@ def roster_self_adds(spark: SparkSession, data_dir: Source) -> DataFrame:
 def roster_board_people(spark: SparkSession, data_dir: Source) -> DataFrame:
     """People whom only a volunteer board has ever known."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
-    in_bases = canonical_part(layer.bases, entities.SHIFTED_VOLUNTEERS, ["email"])
-    return people.unknown_to(layer.board_people, layer.inputs.user_snapshots, in_bases)
+    tracked, in_bases = together(
+        spark, lambda: layer.board_people, lambda: layer.records_of(entities.SHIFTED_VOLUNTEERS, "email")
+    )
+    return people.unknown_to(tracked, layer.inputs.user_snapshots, in_bases)
 
 
 def bulk_upload_hours(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -49,13 +51,15 @@ def volunteer_activity(spark: SparkSession, data_dir: Source, run_date: date = R
 def volunteer_funnel(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How far each state's and each partner's recruits get, from signing up to working in the field."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
-    return activity.funnel(
-        layer.volunteer_roster,
-        training_signups_current(spark, data_dir),
-        layer.quiz_responses,
-        canonical_part(layer.bases, entities.CHECKLIST_SUBMISSIONS, ["volunteer_email"]),
-        canonical_part(layer.bases, entities.INCIDENT_REPORTS, ["volunteer_email"]),
+    parts = together(
+        spark,
+        lambda: layer.volunteer_roster,
+        lambda: training_signups_current(spark, data_dir),
+        lambda: layer.quiz_responses,
+        lambda: layer.records_of(entities.CHECKLIST_SUBMISSIONS, "volunteer_email"),
+        lambda: layer.records_of(entities.INCIDENT_REPORTS, "volunteer_email"),
     )
+    return activity.funnel(*parts)
 
 
 def person_stitching(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -72,5 +76,11 @@ def sync_health(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE
 def interface_verification(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per state, whether the views keep their grain, agree with each other and hold well-formed contacts."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
-    board = layer.board_tasks.withColumnRenamed("parsed_email", "email")
-    return health.verify(layer.volunteer_roster, layer.users_current, layer.shift_signups, board)
+    views = together(
+        spark,
+        lambda: layer.volunteer_roster,
+        lambda: layer.users_current,
+        lambda: layer.shift_signups,
+        lambda: layer.board_tasks.withColumnRenamed("parsed_email", "email"),
+    )
+    return health.verify(*views)

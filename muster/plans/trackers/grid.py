@@ -37,7 +37,8 @@ BLOCK_ROWS = 5_000
 def state_rows(rows: DataFrame) -> DataFrame:
     """The rows of the phase tabs that name a state."""
     labels = {"state_name_raw": _cell(NAME_CELL), "state_abbrev_raw": _cell(ABBREVIATION_CELL)}
-    return _phase_rows(rows).where(F.col("row_no") >= FIRST_STATE_ROW).withColumns(labels).dropna(subset="state_name_raw")
+    below_header = _phase_rows(rows).where(F.col("row_no") >= FIRST_STATE_ROW)
+    return below_header.withColumns(labels).dropna(subset="state_name_raw")
 
 
 def resolved_state() -> Column:
@@ -98,13 +99,9 @@ def read_checks(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def landed_tabs(layouts: DataFrame) -> DataFrame:
     """The tabs that give cells, of each workbook's newest accepted read of each day."""
-    newest_of_day = F.max("synced_at").over(Window.partitionBy("workbook_id", "as_of_date"))
-    return (
-        layouts.where("status = 'ok'")
-        .withColumn("is_newest", F.col("synced_at") == newest_of_day)
-        .where("is_newest AND cell_count > 0")
-        .drop("is_newest")
-    )
+    newest_first = Window.partitionBy("workbook_id", "as_of_date").orderBy(F.desc("synced_at"))
+    accepted = layouts.where("status = 'ok'").withColumn("age", F.dense_rank().over(newest_first))
+    return accepted.where("age = 1 AND cell_count > 0").drop("age")
 
 
 def current_tabs(rows: DataFrame) -> DataFrame:

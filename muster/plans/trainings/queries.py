@@ -22,6 +22,12 @@ def training_count_reconciliation(spark: SparkSession, data_dir: Source) -> Data
     return signups.reconcile_counts(signups.expected_rosters(Inputs(spark, data_dir).training_pages))
 
 
+def training_capture_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Per crawl and state, how many signups were captured and how complete they are."""
+    rosters = signups.expected_rosters(Inputs(spark, data_dir).training_pages)
+    return signups.capture_summary(signups.signup_rows(rosters))
+
+
 def training_signups_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each state's current training registrations, one row each."""
     rosters = signups.expected_rosters(Inputs(spark, data_dir).training_pages)

@@ -58,6 +58,20 @@ def reconcile_counts(rosters: DataFrame) -> DataFrame:
     )
 
 
+def capture_summary(signups: DataFrame) -> DataFrame:
+    """Per crawl and state, the figures that drop or go null when the pages change shape."""
+    return signups.groupBy("as_of_date", "state").agg(
+        F.count("*").alias("signups"),
+        F.count_distinct("training_id").alias("trainings"),
+        F.count_distinct("registration_id").alias("registrations"),
+        F.count_if(F.isnull("schedule_id")).alias("on_demand"),
+        F.count_if(F.isnull("email")).alias("without_email"),
+        F.count_if(F.isnull("signup_date")).alias("without_signup_date"),
+        F.min("signup_date").alias("first_signup"),
+        F.max("signup_date").alias("last_signup"),
+    )
+
+
 def current_signups(signups: DataFrame) -> DataFrame:
     """One row per registration in each state's latest snapshot of stored signups.
 
@@ -80,15 +94,13 @@ def inferred_course_dates(users: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy(*PERSON, "training")
         .agg(earliest)
     )
-    pieces = lists.withColumn("course", F.explode(F.split("training", ",")))
-    courses = (
-        fence(pieces.select("state", norm_email("email").alias("email"), tidy("course").alias("course"), "first_listed"))
-        .dropna()
+    pieces = lists.select(*PERSON, F.explode(F.split("training", ",")).alias("course"), "first_listed")
+    cleaned = fence(pieces.withColumns({"email": norm_email("email"), "course": tidy("course")}))
+    courses = cleaned.dropna().groupBy(*PERSON, "course").agg(earliest)
+    signed_up = (
+        current.withColumns({"email": norm_email("email"), "course": F.col("training_name")})
         .groupBy(*PERSON, "course")
-        .agg(earliest)
-    )
-    signed_up = current.groupBy("state", norm_email("email").alias("email"), F.col("training_name").alias("course")).agg(
-        F.min("signup_date").alias("signup_date")
+        .agg(F.min("signup_date").alias("signup_date"))
     )
     first_days = users.groupBy("state").agg(F.min("as_of_date").alias("first_day"))
     return (

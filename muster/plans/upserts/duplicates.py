@@ -18,7 +18,11 @@ LINK_FIELDS = ("Field Reports", "Checklist Submissions")
 def duplicate_groups(destination: DataFrame) -> DataFrame:
     """Per target and email with several records: the records, their spellings and what is linked to them."""
     records = with_keys(destination).select(
-        "base_key", "record_id", norm_email("key").alias("email"), trim("key").alias("spelling"), _links().alias("links")
+        "base_key",
+        "record_id",
+        norm_email("key").alias("email"),
+        trim("key").alias("spelling"),
+        _links().alias("links"),
     )
     spellings = F.size(F.collect_set("spelling")).cast("bigint")
     return (

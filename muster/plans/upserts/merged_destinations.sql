@@ -1,9 +1,4 @@
-WITH field_maps AS (
-    SELECT base_key, state, m.key AS column_name, m.value ->> '$' AS field_name
-    FROM upsert_targets, json_each(json_merge_patch(
-        '{"email": "Email", "first_name": "First Name", "last_name": "Last Name", "phone_number": "Phone Number",
-          "county": "County", "state": "State"}', if(json_type(overrides) = 'OBJECT', overrides, '{}'))) AS m
-), writes AS (
+WITH writes AS (
     SELECT base_key, coalesce(record_id, 'new:' || upsert_key) AS record_ref,
            if(action = 'insert', 'inserted', 'updated') AS outcome, min(email) AS email
     FROM upsert_plan

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from muster.functions import json_text as json
 from muster.functions.text import empty_as_null, trim
 from muster.operators.sharing import fence
-from muster.operators.small import broadcast_if_small, hold_if_small
+from muster.operators.small import hold_if_small, restrict
 from muster.operators.snapshots import greatest_so_far
 from muster.plans.upserts.targets import Target, destination_records, target_rows, with_keys
 
@@ -26,9 +26,9 @@ NEW_RECORD = "new:"
 
 def offered(volunteers: DataFrame, targets: Sequence[Target]) -> DataFrame:
     """Each volunteer once per target of their state, with the ``values`` of that target's mapped fields."""
-    as_text = F.map_from_arrays(F.lit(volunteers.columns), F.array(*(F.col(c).cast("string") for c in volunteers.columns)))
+    texts = F.array(*(F.col(name).cast("string") for name in volunteers.columns))
     return (
-        volunteers.select("state", "email", as_text.alias("columns"))
+        volunteers.select("state", "email", F.map_from_arrays(F.lit(volunteers.columns), texts).alias("columns"))
         .join(F.broadcast(target_rows(volunteers.sparkSession, targets)), "state")
         .withColumn("values", F.transform_values("column_by_field", lambda _, name: F.try_element_at("columns", name)))
         .select("base_key", "email", "values")
@@ -86,14 +86,15 @@ def apply_plan(plan: DataFrame, destination: DataFrame) -> DataFrame:
     writes = writing.groupBy("record_id", "base_key").agg(
         F.min_by("values", "email").alias("values"), F.min("action").alias("action")
     )
-    before = json.members(json.parse("fields"))
     changes = F.transform_values("values", lambda _, text: json.from_string(empty_as_null(text)))
     action = F.col("action")
+    outcome = F.when(action == "insert", "inserted").when(action == "update", "updated").otherwise("untouched")
+    written = json.updated(json.members(json.parse("fields")), F.col("changes"))
     return destination.join(writes.withColumn("changes", changes), ["record_id", "base_key"], "full").select(
         "base_key",
         "record_id",
-        F.when(action == "insert", "inserted").when(action == "update", "updated").otherwise("untouched").alias("outcome"),
-        F.when(action.isNull(), F.col("fields")).otherwise(json.updated(before, F.col("changes"))).alias("fields"),
+        outcome.alias("outcome"),
+        F.when(action.isNull(), F.col("fields")).otherwise(written).alias("fields"),
     )
 
 
@@ -135,7 +136,7 @@ def past_plans(claims: DataFrame, records: DataFrame, targets: Sequence[Target],
     runs = hold_if_small(greatest_so_far(days, records, ["base_id"], "synced_at"))
 
     emails = claims.where("email <> ''").select("state", "as_of_date", "email").distinct()
-    offers = emails.join(broadcast_if_small(runs.select("state", "as_of_date", "base_key", "synced_at")), ["state", "as_of_date"])
+    offers = restrict(emails, runs.select("state", "as_of_date", "base_key", "synced_at"), prune_on="state")
     return classify(offers, destination_records(records, runs), ["base_key", "synced_at"])
 
 

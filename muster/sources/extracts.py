@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 from muster.functions.text import as_text
 from muster.operators.numbering import number_pieces, sort_across
 from muster.operators.small import local_rows
-from muster.session import tuned
 from muster.sources.paths import exists
-from muster.sources.storage import LEAST_TASK_SIZE, LISTING_TASKS
+from muster.sources.storage import listing_per_core, writing_per_core
 
 # Values survive the round trip exactly, padding, quotes and line breaks included.
 CSV_OPTIONS = {
@@ -58,7 +57,7 @@ class Extracts:
         schema = ", ".join([*(f"`{column}` string" for column in self.headers), self.key_schema])
         if not exists(self.spark, self.path):
             return local_rows(self.spark, [], schema)
-        with tuned(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+        with listing_per_core(self.spark):
             return self.spark.read.options(header=True, **CSV_OPTIONS).csv(self.path, schema).fillna("")
 
     def read_numbered(self) -> DataFrame:
@@ -68,5 +67,5 @@ class Extracts:
 
     def _save(self, rows: DataFrame, header: bool) -> None:
         writer = rows.write.options(header=header, partitionOverwriteMode="dynamic", **CSV_OPTIONS)
-        with tuned(self.spark, LEAST_TASK_SIZE, "16k"):
+        with writing_per_core(self.spark):
             writer.partitionBy(*self.key).csv(self.path, "overwrite")

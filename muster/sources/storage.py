@@ -3,10 +3,11 @@
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +16,16 @@ from muster.operators.small import collect_small, local_rows, restrict
 from muster.session import checkpoint, scratch_folder, tuned
 from muster.sources.paths import Marker, exists
 
-# Spark starts one listing task per folder, and merges a small write into one task however many folders
-# it has to create. Both are better served by about one task per core.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, list a table's folders with one task per core instead of one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def writing_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, do not merge a write of few bytes into one task: it may have many folders to create."""
+    return tuned(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
 
 
 class Table:
@@ -62,6 +69,26 @@ class Table:
         """Replace the partitions that ``rows`` fall into, once all of them are written. Others stay."""
         self._save(self._laid_out(rows), self.path, "overwrite", partitionOverwriteMode="dynamic")
 
+    def empty_partitions(self, condition: Column) -> None:
+        """Empty those partitions, of a table with one partition column, in which a row meets the condition.
+
+        A write replaces only the partitions that it has rows for, so this cannot be left to one.
+        """
+        if not self.exists():
+            return
+        (column,) = self.partition_by
+        stored = self._load(self.path)
+        no_rows = local_rows(self.spark, [], self.schema).drop(column)
+        view = f"emptying_{uuid.uuid4().hex}"
+        stored.createTempView(view)
+        try:
+            for partition in collect_small(stored.where(condition).select(column).distinct(), "partitions to empty"):
+                statement = f"INSERT OVERWRITE {view} PARTITION ({column} = :value) TABLE {{no_rows}}"
+                with listing_per_core(self.spark):
+                    self.spark.sql(statement, args={"value": partition[column]}, no_rows=no_rows)
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def read_settled(self) -> DataFrame:
         """Read the table in order to change it, first finishing a :meth:`rewrite` that was stopped."""
         if self._marker("REWRITING").is_set():
@@ -74,6 +101,9 @@ class Table:
         Swapping a partition is not atomic, and rows carried over from it could not be derived again. So the
         new rows are staged in full first, and a marker tells the next run to finish a swap that was stopped.
         """
+        if not self.exists():
+            self.replace_partitions(rows)
+            return
         self._save(self._laid_out(rows), self._staging, "overwrite", partitionOverwriteMode="static")
         self._marker("REWRITING").set()
         self._apply_staged()
@@ -83,8 +113,8 @@ class Table:
 
         ``groups`` holds the distinct keys, partition columns included, and every one of them has rows.
         """
-        carried = lookup(self._partitions_of(groups), groups, groups.columns, "left_anti") if self.exists() else None
-        if carried is None or carried.isEmpty():
+        carried = lookup(self._partitions_of(groups), groups, groups.columns, "left_anti")
+        if carried.isEmpty():
             self.replace_partitions(rows)
         else:
             self.rewrite(carried.unionByName(rows))
@@ -130,11 +160,11 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
     def _load(self, path: str, schema: StructType | None = None) -> DataFrame:
-        with tuned(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+        with listing_per_core(self.spark):
             return self.spark.read.schema(schema or self.schema).parquet(path)
 
     def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
-        with tuned(self.spark, LEAST_TASK_SIZE, "16k"):
+        with writing_per_core(self.spark):
             rows.write.options(**options).parquet(path, mode, self.partition_by)
 
 
@@ -157,24 +187,13 @@ class SnapshotTable(Table):
         self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
         unfilled = set(snapshots) - {tuple(snapshot) for snapshot in seen.get["filled"]}
         for day in sorted({day for day, _ in unfilled}):
-            self._empty(day, [scope for other_day, scope in unfilled if other_day == day])
+            scopes = [scope for other_day, scope in unfilled if other_day == day]
+            self._day(day).empty_partitions(F.coalesce(self.scope, F.lit("")).isin(scopes))
 
-    def _empty(self, day: date, scopes: list[str]) -> None:
-        folder = f"{self.path}/as_of_date={day.isoformat()}"
-        if not exists(self.spark, folder):
-            return
-        stored = self._load(folder, StructType([field for field in self.schema if field.name != "as_of_date"]))
-        occupied = stored.where(F.coalesce(self.scope, F.lit("")).isin(scopes)).select(self.scope).distinct()
-        no_rows = local_rows(self.spark, [], self.schema).drop(*self.partition_by)
-        view = f"snapshots_{uuid.uuid4().hex}"
-        stored.createTempView(view)
-        try:
-            for row in collect_small(occupied, "emptied snapshots"):
-                statement = f"INSERT OVERWRITE {view} PARTITION ({self.scope} = :scope) TABLE {{no_rows}}"
-                with tuned(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-                    self.spark.sql(statement, args={"scope": row[self.scope]}, no_rows=no_rows)
-        finally:
-            self.spark.catalog.dropTempView(view)
+    def _day(self, day: date) -> Table:
+        """One day as a table of its own, which can be opened without listing all the others."""
+        schema = StructType([field for field in self.schema if field.name != "as_of_date"])
+        return Table(self.spark, f"{self.path}/as_of_date={day.isoformat()}", schema, [self.scope])
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,10 @@ def hourly_counts(registry: DataFrame, records: DataFrame) -> DataFrame:
     table_key = F.col("table_key")
     kind = F.coalesce(*(F.when(table_key.isin(sorted(entity.table_keys)), name) for name, entity in KINDS.items()))
     keyed = records.dropna(subset="created_time").select(
-        "base_id", "record_id", identifier("table_name").alias("table_key"), utc_hour("created_time").alias("hour_start")
+        "base_id",
+        "record_id",
+        identifier("table_name").alias("table_key"),
+        utc_hour("created_time").alias("hour_start"),
     )
     return (
         fence(keyed)

@@ -49,7 +49,10 @@ def admin_page(path: str, html: str | None, on: int = 20, state: str = "PA") ->
 def base(key: str, tables: Mapping[str, list], base_type: str = "field_report", state: str = "PA", **columns) -> dict:
     """A registry row whose id is its key. A field is a name, or a name and a type."""
     schemas = [
-        {"name": name, "fields": [dict(zip(("name", "type"), f if isinstance(f, tuple) else (f, "text"))) for f in fields]}
+        {
+            "name": name,
+            "fields": [dict(zip(("name", "type"), f if isinstance(f, tuple) else (f, "text"))) for f in fields],
+        }
         for name, fields in tables.items()
     ]
     identity = {"base_id": key, "base_key": key, "name": key, "state": state, "base_type": base_type}
@@ -57,7 +60,9 @@ def base(key: str, tables: Mapping[str, list], base_type: str = "field_report",
 
 
 def destination(key: str, state: str = "PA", /, **overrides: str | None) -> dict:
-    return base(key, {}, state=state, upsert_enabled=True, upsert_table="People", field_map_overrides=json.dumps(overrides))
+    return base(
+        key, {}, state=state, upsert_enabled=True, upsert_table="People", field_map_overrides=json.dumps(overrides)
+    )
 
 
 def record(base_id: str, table: str, record_id: str, fields: dict | str | None, synced_at=at(20), **columns) -> dict:
@@ -127,7 +132,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def rows(frame: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values if one column is asked for. Null sorts first."""
     found = [tuple(row.values()) for row in frame.select(*(columns or frame.columns)).toArrow().to_pylist()]
-    found.sort(key=lambda row: [(value is not None, repr(value) if isinstance(value, list) else value) for value in row])
+    found.sort(
+        key=lambda row: [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]
+    )
     return [row[0] for row in found] if len(columns) == 1 else found
 
 

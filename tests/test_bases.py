@@ -34,7 +34,12 @@ def test_quiz_scores_follow_each_bases_own_layout(spark, given):
     inputs = given(
         base_sources=[
             base("plain", {QUIZ: ["Correct answers (out of 9)", "Correct answers (out of 12)"]}, "quiz"),
-            base("forced", {QUIZ: ["Total"]}, "quiz", canonical_overrides='{"quiz_responses": {"score": "total", "passed": "total"}}'),
+            base(
+                "forced",
+                {QUIZ: ["Total"]},
+                "quiz",
+                canonical_overrides='{"quiz_responses": {"score": "total", "passed": "total"}}',
+            ),
             base("renamed", {QUIZ: ["Grade"]}, "quiz"),
             base("empty", {QUIZ: ["Email"]}, "quiz"),
         ],
@@ -52,7 +57,9 @@ def test_quiz_scores_follow_each_bases_own_layout(spark, given):
         ("r3", 3, None, None),
         ("r4", None, None, None),
     ]
-    assert rows(queries.canonical_fill_rates(spark, inputs).where("column_name = 'score'"), "base_key", "fill_rate") == [
+    assert rows(
+        queries.canonical_fill_rates(spark, inputs).where("column_name = 'score'"), "base_key", "fill_rate"
+    ) == [
         ("empty", None),
         ("forced", 1.0),
         ("plain", 0.5),
@@ -62,7 +69,13 @@ def test_quiz_scores_follow_each_bases_own_layout(spark, given):
 
 def test_overrides_redirect_blank_out_and_warn(spark, given, caplog):
     overrides = json.dumps({"incident_reports": {"description": "story", "caller": None, "source": "channel"}})
-    fields = {"Story": "Long line", "Caller": "Ada", "Source": "Phone", "Requires escalation": "Yes", "Escalation resolved": True}
+    fields = {
+        "Story": "Long line",
+        "Caller": "Ada",
+        "Source": "Phone",
+        "Requires escalation": "Yes",
+        "Escalation resolved": True,
+    }
     inputs = given(
         base_sources=[base("pa", {INCIDENTS: list(fields)}, canonical_overrides=overrides)],
         base_records=[record("pa", INCIDENTS, "r1", fields)] * 2,
@@ -91,7 +104,9 @@ def linked_base(given):
             record("other", PEOPLE, "cy", {"Email": "ada@x.example"}),
             record("pa", PLACES, "hall", {"Polling Place": "Town Hall"}),
             record("pa", PLACES, "school", {"Polling Place": "School"}),
-            record("pa", "Checklist Submissions", "c1", {"Volunteer": ["ada", "bo"], "Polling Places": ["hall", "school"]}),
+            record(
+                "pa", "Checklist Submissions", "c1", {"Volunteer": ["ada", "bo"], "Polling Places": ["hall", "school"]}
+            ),
             record("pa", "Checklist Submissions", "c2", {"Volunteer": ["cy"], "Polling Places": '["hall"]'}),
             record("pa", "Poll Monitoring Checklist", "c3", {"Volunteer": ["ada"]}),
             record("pa", INCIDENTS, "i1", {"Polling Place": ["hall"], "Requires Escalation": True}),
@@ -111,7 +126,10 @@ def test_a_link_fills_only_the_columns_that_a_table_lacks(spark, linked_base):
 
 def test_only_the_first_id_of_a_real_list_covers_a_place(spark, linked_base):
     coverage = queries.polling_place_coverage(spark, linked_base)
-    assert rows(coverage, "name", "checklists", "incidents", "open_escalations") == [("School", 0, 0, 0), ("Town Hall", 1, 1, 1)]
+    assert rows(coverage, "name", "checklists", "incidents", "open_escalations") == [
+        ("School", 0, 0, 0),
+        ("Town Hall", 1, 1, 1),
+    ]
 
 
 def test_in_portal_means_now_and_in_this_state(spark, linked_base):
@@ -130,7 +148,10 @@ def test_history_keeps_deleted_records_and_shows_each_edit(spark, given):
             record("pa", "T", "r1", '{"Same": "7", "List": [1], "A.b": 1.5, "Gone": null, "New": true}'),
         ],
     )
-    assert rows(queries.records_latest(spark, inputs), "record_id", "is_in_latest_run") == [("deleted", False), ("r1", True)]
+    assert rows(queries.records_latest(spark, inputs), "record_id", "is_in_latest_run") == [
+        ("deleted", False),
+        ("r1", True),
+    ]
     assert rows(queries.record_history_deduped(spark, inputs), "copies") == [1, 1, 2]
     assert rows(queries.record_field_changes(spark, inputs), "field_name", "old_value", "new_value", "change") == [
         ("A.b", "1.50", "1.5", "edited"),
@@ -149,9 +170,19 @@ def test_history_keeps_deleted_records_and_shows_each_edit(spark, given):
 
 @pytest.fixture
 def typed_bases(given):
-    fields = [("Cost", "currency"), ("Booths", "count"), ("Score", "number"), ("Seen", "dateTime"), ("Open", "checkbox")]
+    fields = [
+        ("Cost", "currency"),
+        ("Booths", "count"),
+        ("Score", "number"),
+        ("Seen", "dateTime"),
+        ("Open", "checkbox"),
+    ]
     return given(
-        base_sources=[base("pa", {"Sites": fields, "Empty": fields}), base("oh", {"Sites": fields}), base("Bad__key", {"T": ["A"]})],
+        base_sources=[
+            base("pa", {"Sites": fields, "Empty": fields}),
+            base("oh", {"Sites": fields}),
+            base("Bad__key", {"T": ["A"]}),
+        ],
         base_records=[
             record("pa", "Sites", "r1", {"Cost": 9}, at(20, 9)),
             record("pa", "Sites", "r1", {"Cost": 1.5, "Booths": 3.0, "Score": 4, "Seen": "2026-10-20", "Extra": 1}),
@@ -175,7 +206,11 @@ def test_one_misfit_turns_its_column_into_text(spark, typed_bases, warehouse):
         ("pa__sites", "score", "string", 2, 2, 1),
         ("pa__sites", "seen", "timestamp", 2, 1, 1),
     ]
-    assert rows(findings_table(warehouse, "base_capture").read(), "kind") == ["bad_base_key", "failed_cast", "failed_cast"]
+    assert rows(findings_table(warehouse, "base_capture").read(), "kind") == [
+        "bad_base_key",
+        "failed_cast",
+        "failed_cast",
+    ]
     assert only(queries.base_typed_values(spark, typed_bases).where("column_name = 'booths'"))["bigint_value"] == 3
     assert spark.table("polling_places").isEmpty()
 
@@ -196,7 +231,11 @@ def test_a_table_that_cannot_be_written_costs_only_itself(typed_bases, warehouse
 
     assert not BaseCapture(typed_bases, warehouse, ["pa"], "sites").run().failed
     assert capture.stored_tables()["pa__sites"].count() == 2
-    assert rows(history_table(warehouse).read(), "record_id", "synced_at") == [("r1", at(20)), ("r2", at(20)), ("r3", at(19))]
+    assert rows(history_table(warehouse).read(), "record_id", "synced_at") == [
+        ("r1", at(20)),
+        ("r2", at(20)),
+        ("r3", at(19)),
+    ]
 
 
 def test_capturing_an_unknown_base_is_an_error(typed_bases, warehouse):

@@ -8,9 +8,15 @@ from tests.builders import account, at, board, claim, day, project, rows, task
 
 def test_a_custom_field_wins_over_the_notes(spark, given):
     notes = "call 1005550100@x.example or +1 (100) 555-0142 today"
-    field = [{"name": " EMAIL", "display_value": "Ada@x.example"}, {"name": "Email", "display_value": "second@x.example"}]
+    field = [
+        {"name": " EMAIL", "display_value": "Ada@x.example"},
+        {"name": "Email", "display_value": "second@x.example"},
+    ]
     inputs = given(
-        board_sources=[board(email_field_name="email "), board("strict", email_from_notes=False, phone_from_notes=False)],
+        board_sources=[
+            board(email_field_name="email "),
+            board("strict", email_from_notes=False, phone_from_notes=False),
+        ],
         board_captures=[
             task(at(20), "t1", notes=notes, custom_fields=field),
             task(at(20), "t2", notes="Bo@x.example.", custom_fields=[{"name": "Email", "display_value": " "}]),
@@ -47,7 +53,9 @@ def test_the_current_board_is_its_last_capture_with_tasks(spark, given):
 
 def test_stage_moves_are_ranked_by_the_registered_order(spark, given):
     stages = {9: "New", 10: "New", 14: "Placed", 15: "Trained", 17: None, 18: None, 20: "Parked"}
-    inputs = given(board_sources=[board()], board_captures=[task(at(n), "t1", stage=stage) for n, stage in stages.items()])
+    inputs = given(
+        board_sources=[board()], board_captures=[task(at(n), "t1", stage=stage) for n, stage in stages.items()]
+    )
     assert [move[2:] for move in rows(queries.board_stage_transitions(spark, inputs))] == [
         (day(14), day(10), "New", "Placed", 5, "forward"),
         (day(15), day(14), "Placed", "Trained", 1, "backward"),
@@ -115,3 +123,24 @@ def test_a_later_capture_without_tasks_empties_that_board_day(spark, given, ware
     assert rows(structure_table(warehouse).read(), "archived") == [True]
     assert rows(findings_table(warehouse, "board_capture").read(), "kind") == ["board_archived"]
     assert rows(queries.board_coverage(spark, evening), "tasks", "unranked_stages") == [(0, [])]
+
+
+def test_an_email_is_suggested_only_for_an_unambiguous_name(spark, given):
+    accounts = [("a@x.example", "Ada", "PA"), ("A@x.example", "ada", "PA"), ("far@x.example", "Ada", "OH")]
+    accounts += [("b1@x.example", "Bo", "PA"), ("b2@x.example", "Bo", "PA")]
+    inputs = given(
+        board_sources=[board()],
+        board_captures=[
+            task(at(20), "t1", name="Ada Lee"),
+            task(at(20), "t2", name="Bo Lee"),
+            task(at(20), "t3"),
+            task(at(20), "reachable", name="Ada Lee", notes="own@x.example"),
+        ],
+        user_snapshots=[account(20, email, state, first_name=name, last_name="Lee") for email, name, state in accounts],
+    )
+    suggestions = queries.board_email_suggestions(spark, inputs)
+    assert rows(suggestions, "task_gid", "namesakes", "suggested_email") == [
+        ("t1", 1, "a@x.example"),
+        ("t2", 2, None),
+        ("t3", 0, None),
+    ]

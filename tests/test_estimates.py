@@ -32,7 +32,9 @@ def test_reach_is_close_to_the_exact_count_at_every_level(spark, sample_dir):
 
 def test_reach_adds_a_day_without_the_earlier_snapshots(given, warehouse):
     update_reach(given(user_snapshots=[account(19, "a"), account(19, "b"), account(19, " ", "OH")]), warehouse)
-    reach = update_reach(given(user_snapshots=[account(19, "ignored"), account(20, "B"), account(20, "c")]), warehouse, day(20))
+    reach = update_reach(
+        given(user_snapshots=[account(19, "ignored"), account(20, "B"), account(20, "c")]), warehouse, day(20)
+    )
     assert rows(reach.where("as_of_date IS NULL")) == [("all", None, None, 3), ("state", "PA", None, 3)]
 
 
@@ -75,7 +77,9 @@ def test_cancellation_scores_rank_upcoming_signups_without_seeing_their_status(s
 
 @pytest.mark.parametrize("past, share", [([], 0.0), (["CONFIRMED", None], 0.0), (["CANCELLED"], 1.0)])
 def test_with_one_outcome_everyone_gets_its_share(spark, given, past, share):
-    history = [{"signup_id": n, "event_id": 1, "status": status, "utc_start_date": at(19)} for n, status in enumerate(past)]
+    history = [
+        {"signup_id": n, "event_id": 1, "status": status, "utc_start_date": at(19)} for n, status in enumerate(past)
+    ]
     upcoming = [{"signup_id": 8, "event_id": 1, "utc_start_date": at(20, 0)}, {"signup_id": 9, "event_id": 1}]
     assert rows(signup_cancellation_risk(spark, given(event_signups=[*history, *upcoming]))) == [(8, 1, share)]
 
@@ -98,7 +102,11 @@ def test_suggestions_ignore_case_and_the_reports_own_category(spark, given):
 
     settled = at(18, 0) - timedelta(seconds=1)
     unsettled = [(at(18, 0), "Access", "SCANNER JAMMED"), (None, "Access", "Scanner jammed"), (settled, " ", "no ramp")]
-    training = [(settled, "Equipment ", "the scanner jammed"), (settled, "Access", "there is no ramp"), (settled, "Other", " ")]
+    training = [
+        (settled, "Equipment ", "the scanner jammed"),
+        (settled, "Access", "there is no ramp"),
+        (settled, "Other", " "),
+    ]
     assert suggest(*unsettled, *training) == [("r0", "Equipment"), ("r1", "Equipment"), ("r2", "Access")]
     assert suggest(*unsettled, training[0]) == [("r0", "Equipment"), ("r1", "Equipment"), ("r2", "Equipment")]
     assert suggest(*unsettled) == [("r0", None), ("r1", None), ("r2", None)]

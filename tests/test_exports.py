@@ -31,7 +31,11 @@ def partners(given):
             account(19, "bo@x.example", id=1),
             account(20, "cy@x.example", id=None, source_code="ALPHA"),
         ],
-        shift_snapshots=[claim(20, "Ada@x.example"), claim(20, "ada@x.example", shift_id=2), claim(20, " ada@x.example")],
+        shift_snapshots=[
+            claim(20, "Ada@x.example"),
+            claim(20, "ada@x.example", shift_id=2),
+            claim(20, " ada@x.example"),
+        ],
         export_targets=[
             export_target("PA"),
             export_target("VT"),
@@ -90,17 +94,24 @@ def test_only_large_outside_codes_without_a_target_are_reported(spark, given):
     sizes = {" Big ": PARTNER_SIZE + 1, "off": PARTNER_SIZE, "small": PARTNER_SIZE - 1}
     sizes |= dict.fromkeys(["covered", "quiz", "email-fall", "tx-homeorg", " "], PARTNER_SIZE)
     inputs = given(
-        user_snapshots=[account(20, f"{code}{n}", source_code=code) for code, size in sizes.items() for n in range(size)] * 2,
+        user_snapshots=[
+            account(20, f"{code}{n}", source_code=code) for code, size in sizes.items() for n in range(size)
+        ] * 2,
         export_targets=[export_target("a", "COVERED"), export_target("b", "off", enabled=False)],
     )
-    assert rows(queries.unregistered_source_codes(spark, inputs)) == [("big", PARTNER_SIZE + 1, 1), ("off", PARTNER_SIZE, 2)]
+    assert rows(queries.unregistered_source_codes(spark, inputs)) == [
+        ("big", PARTNER_SIZE + 1, 1),
+        ("off", PARTNER_SIZE, 2),
+    ]
 
 
 def test_default_targets_are_added_once_and_leave_registered_ones_alone(given, warehouse):
     spellings = ["Vote Net", "Vote Net", "VOTE NET", "vote_net", "inside", "Quiz"]
     inputs = given(
         user_snapshots=[account(20, f"p{n}@x.example", source_code=code) for n, code in enumerate(spellings)],
-        code_archive=[{"source_code": code, "external_flag": "Y"} for code in ("vote net", "VOTE_NET", "quiz", "unused")],
+        code_archive=[
+            {"source_code": code, "external_flag": "Y"} for code in ("vote net", "VOTE_NET", "quiz", "unused")
+        ],
         export_targets=[export_target("PA", enabled=False)],
     )
     first = volunteer_export.register_default_targets(inputs, warehouse)
@@ -154,7 +165,12 @@ def test_an_event_gets_its_roster_and_a_summary_in_time_order(given, warehouse):
 
     inputs = given(
         event_signups=[
-            signup(1, at(5, 17), [("organization", "No"), ("Organization", "First"), ("Organization", "Second")], email_at_signup="A@x"),
+            signup(
+                1,
+                at(5, 17),
+                [("organization", "No"), ("Organization", "First"), ("Organization", "Second")],
+                email_at_signup="A@x",
+            ),
             signup(2, at(5, 14), [("Organization", ["list"])], user__email_address=" a@x", status="CANCELLED"),
             signup(3, None, [("Organization", 7)], user__email_address="", email_at_signup="b@x"),
             {"signup_id": 4, "event_id": 2},
@@ -162,7 +178,11 @@ def test_an_event_gets_its_roster_and_a_summary_in_time_order(given, warehouse):
     )
     for _ in range(2):
         roster = export_events(inputs, warehouse, event_id=1)
-    assert rows(roster, "row_no", "signup_id", "email", "organization") == [(1, 3, "", "7"), (2, 2, "a@x", None), (3, 1, "a@x", "First")]
+    assert rows(roster, "row_no", "signup_id", "email", "organization") == [
+        (1, 3, "", "7"),
+        (2, 2, "a@x", None),
+        (3, 1, "a@x", "First"),
+    ]
 
     rosters = Path(warehouse.path("extracts/event_rosters"))
     assert [folder.name for folder in rosters.glob("event_id=*")] == ["event_id=1"]

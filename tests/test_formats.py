@@ -21,7 +21,9 @@ json_values = strategies.recursive(
     lambda inner: strategies.lists(inner, max_size=3) | strategies.dictionaries(awkward_text, inner, max_size=3),
     max_leaves=6,
 )
-json_objects = strategies.lists(strategies.dictionaries(awkward_text, json_values, max_size=4), min_size=10, max_size=20)
+json_objects = strategies.lists(
+    strategies.dictionaries(awkward_text, json_values, max_size=4), min_size=10, max_size=20
+)
 
 
 def members(document):
@@ -76,7 +78,9 @@ def test_field_text_is_a_strings_content_or_compact_json(spark, objects, ensure_
         return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
     def listing(document):
-        return F.transform(json_text.entries(members(document)), lambda e: F.array(e["name"], json_text.text(e["value"])))
+        return F.transform(
+            json_text.entries(members(document)), lambda e: F.array(e["name"], json_text.text(e["value"]))
+        )
 
     documents = [json.dumps(found, ensure_ascii=ensure_ascii, indent=indent) for found in objects]
     assert evaluate(spark, listing, documents) == [[[k, field_text(v)] for k, v in found.items()] for found in objects]

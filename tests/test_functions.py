@@ -69,12 +69,16 @@ def test_sql_functions_agree_with_the_column_functions(spark, function):
 
 def test_integers_and_booleans_are_read_strictly(spark):
     check(spark, reading.read_integer, {" +7\t": 7, "-007": -7, "7.0": None, "1e3": None, str(2**63): None, "": None})
-    check(spark, reading.read_rounded, {"7.0": 7, "2.5": 3, "-2.5": -3, "0.49": 0, "1e2": 100, "1e30": None, "NaN": None})
+    check(
+        spark, reading.read_rounded, {"7.0": 7, "2.5": 3, "-2.5": -3, "0.49": 0, "1e2": 100, "1e30": None, "NaN": None}
+    )
     check(spark, reading.read_boolean, {"TRUE": True, "false": False, "Yes": None, "1": None, "t": None, None: None})
 
 
 def test_dates_and_times_must_be_real(spark):
-    check(spark, reading.read_date, {" 2024-02-29": date(2024, 2, 29), "2026-02-29": None, "2026": None, "2026-1-5": None})
+    check(
+        spark, reading.read_date, {" 2024-02-29": date(2024, 2, 29), "2026-02-29": None, "2026": None, "2026-1-5": None}
+    )
     check(spark, reading.read_time, {"07:30:00 ": "07:30:00", "24:00:00": None, "7:30:00": None, "07:30": None})
 
 
@@ -99,7 +103,12 @@ def test_wall_clock_ignores_the_offset(spark):
 
 
 def test_dates_and_hours_of_instants(spark):
-    check(spark, times.utc_date, {at(20, 23, 59): date(2026, 10, 20), utc(1969, 12, 31, 23): date(1969, 12, 31)}, "timestamp")
+    check(
+        spark,
+        times.utc_date,
+        {at(20, 23, 59): date(2026, 10, 20), utc(1969, 12, 31, 23): date(1969, 12, 31)},
+        "timestamp",
+    )
     check(spark, times.utc_hour, {at(20, 23, 59): at(20, 23), None: None}, "timestamp")
     check(spark, times.office_date, {at(20, 3, 59): date(2026, 10, 19), at(20, 4): date(2026, 10, 20)}, "timestamp")
 

@@ -16,7 +16,10 @@ from tests.builders import account, at, board, day, destination, export_target,
 @pytest.fixture
 def morning(given):
     return given(
-        user_snapshots=[account(19, "yesterday"), *(account(20, f"stored {state}", state) for state in ("PA", "OH", "WI"))],
+        user_snapshots=[
+            account(19, "yesterday"),
+            *(account(20, f"stored {state}", state) for state in ("PA", "OH", "WI")),
+        ],
         portal_pulls=[
             pull_page(at(20, 8), "id,email\n1,superseded"),
             pull_page(at(20, 9), 'extra,email,id\nx,"a,b", 7\nx,,seven'),
@@ -62,7 +65,9 @@ def test_a_state_that_cannot_be_written_does_not_block_the_others(morning, wareh
 def test_claims_land_typed_on_the_utc_date_of_their_pull(given, warehouse):
     body = "shift_id,date,start_time,inserted_at\n5,2026-11-03, 07:00:00,\nx,11/03/2026,7am,soon"
     assert not land_shifts(given(portal_pulls=[pull_page(at(19, 23, 59), body, feed=CLAIMS.name)]), warehouse).failed
-    assert rows(snapshot_table(warehouse, CLAIMS).read(), "as_of_date", "shift_id", "date", "start_time", "inserted_at") == [
+    assert rows(
+        snapshot_table(warehouse, CLAIMS).read(), "as_of_date", "shift_id", "date", "start_time", "inserted_at"
+    ) == [
         (day(19), None, None, None, "soon"),
         (day(19), 5, day(3).replace(month=11), "07:00:00", ""),
     ]
@@ -110,7 +115,12 @@ def test_a_restart_repeats_only_the_jobs_that_did_not_finish(given, warehouse, m
     assert daily.run_day(inputs, warehouse).failures == 1
     assert not daily.run_day(inputs, warehouse, jobs=["d"]).failed
     assert calls == ["a", "b", "c", "b", "c", "d", "d"]
-    assert rows(daily.day_summary(warehouse, day(20)), "step_no", "status") == [(1, "partial"), (2, "ok"), (3, "ok"), (4, "ok")]
+    assert rows(daily.day_summary(warehouse, day(20)), "step_no", "status") == [
+        (1, "partial"),
+        (2, "ok"),
+        (3, "ok"),
+        (4, "ok"),
+    ]
 
 
 def test_commands_build_on_what_earlier_ones_landed(spark, morning, warehouse, capsys):

@@ -16,7 +16,9 @@ def test_a_state_that_missed_a_day_keeps_its_last_snapshot(spark, given):
             account(18, "bo@x.example", "OH"),
         ]
     )
-    assert rows(queries.users_current(spark, inputs), "state", "email", "portal_id", "phone_number", "last_synced_at") == [
+    assert rows(
+        queries.users_current(spark, inputs), "state", "email", "portal_id", "phone_number", "last_synced_at"
+    ) == [
         ("OH", "bo@x.example", None, None, day(18)),
         ("PA", "ada@x.example", 2, ") 555-0100", day(20)),
     ]
@@ -25,7 +27,9 @@ def test_a_state_that_missed_a_day_keeps_its_last_snapshot(spark, given):
 def test_claims_count_once_however_often_a_rerun_landed_them(spark, given):
     upcoming = claim(20, "ada@x.example", date=day(20))
     past = claim(20, "ada@x.example", shift_id=2, date=day(19))
-    inputs = given(shift_snapshots=[upcoming, upcoming, past, claim(20, "Ada@x.example"), claim(20, " "), claim(20, None)])
+    inputs = given(
+        shift_snapshots=[upcoming, upcoming, past, claim(20, "Ada@x.example"), claim(20, " "), claim(20, None)]
+    )
 
     volunteers = queries.shift_volunteers_current(spark, inputs)
     assert rows(volunteers, "email", "shift_count", "upcoming_shift_count") == [
@@ -66,7 +70,9 @@ def test_pull_quality_ignores_the_body_of_a_failed_page(spark, given):
             pull_page(at(20), "id\n1", feed="unknown"),
         ]
     )
-    assert rows(queries.pull_quality_report(spark, inputs)) == [(OFFERS, "PA", at(20), 2, 1, 3, ["filled"], ["Filled"], 1, 1)]
+    assert rows(queries.pull_quality_report(spark, inputs)) == [
+        (OFFERS, "PA", at(20), 2, 1, 3, ["filled"], ["Filled"], 1, 1)
+    ]
 
 
 def test_someone_in_two_states_counts_once_nationwide(spark, given):
@@ -89,7 +95,9 @@ def test_open_places_are_unknown_without_a_claims_pull(spark, given):
             pull_page(at(20), offers, "OH", OFFERS),
         ]
     )
-    assert rows(queries.shift_capacity_fill(spark, inputs), "state", "shift_id", "claimed", "open_places", "counts_agree") == [
+    assert rows(
+        queries.shift_capacity_fill(spark, inputs), "state", "shift_id", "claimed", "open_places", "counts_agree"
+    ) == [
         ("OH", 1, None, None, None),
         ("OH", 2, None, None, None),
         ("PA", 1, 2, 0, True),
@@ -160,7 +168,13 @@ def test_a_regression_is_reported_on_its_first_day_only(spark, given):
 def test_raw_keys_lose_claimants_that_normal_keys_keep(spark, given):
     doubled = account(20, "Ada@x.example", phone_number="100-555-0100")
     inputs = given(
-        user_snapshots=[doubled, doubled, account(20, "ADA@x.example"), account(20, " ada@x.example"), account(20, " ")],
+        user_snapshots=[
+            doubled,
+            doubled,
+            account(20, "ADA@x.example"),
+            account(20, " ada@x.example"),
+            account(20, " "),
+        ],
         shift_snapshots=[claim(20, "ada@x.example"), claim(20, "bo@x.example"), claim(20, "cy@x.example", "OH")],
     )
     assert only(queries.identity_key_report(spark, inputs)) == {
@@ -173,3 +187,19 @@ def test_raw_keys_lose_claimants_that_normal_keys_keep(spark, given):
         "unmatched_normal": 1,
         "unmatched_raw": 2,
     }
+
+
+def test_a_claimant_without_an_account_gets_a_reason(spark, given):
+    inputs = given(
+        user_snapshots=[
+            account(19, "left@x.example"),
+            account(20, "here@x.example"),
+            account(9, "far@x.example", "OH"),
+        ],
+        shift_snapshots=[claim(20, f"{name}@X.example") for name in ("left", "here", "far", "new")],
+    )
+    assert rows(queries.unregistered_claimants(spark, inputs), "email", "reason") == [
+        ("far@x.example", "other_state"),
+        ("left@x.example", "left_portal"),
+        ("new@x.example", "never_registered"),
+    ]

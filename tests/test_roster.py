@@ -20,7 +20,10 @@ def systems(given):
             account(20, None),
             account(20, "bo@x.example", "OH", phone_number="555"),
         ],
-        base_sources=[base("pa", {PEOPLE: ["Email", "First Name"]}), base("quiz", {"Quiz Responses": ["Email"]}, "quiz")],
+        base_sources=[
+            base("pa", {PEOPLE: ["Email", "First Name"]}),
+            base("quiz", {"Quiz Responses": ["Email"]}, "quiz"),
+        ],
         base_records=[
             record("pa", PEOPLE, "r1", {"Email": "ada@x.example"}),
             record("pa", PEOPLE, "r2", {"Email": "Bo@x.example", "First Name": "Newer"}, created_time=at(5)),
@@ -72,7 +75,9 @@ def test_verification_returns_failures_instead_of_raising(spark, systems):
 
 def test_a_source_is_stale_after_more_than_a_day(spark, systems):
     health = queries.sync_health(spark, systems, run_date=day(21))
-    assert rows(health.where("NOT is_fresh"), "source", "scope", "staleness_days") == [("base", "quiz__quiz_responses", 3)]
+    assert rows(health.where("NOT is_fresh"), "source", "scope", "staleness_days") == [
+        ("base", "quiz__quiz_responses", 3)
+    ]
 
 
 def test_bulk_hours_count_people_per_state(spark, given):
@@ -117,7 +122,9 @@ def test_published_views_and_functions_are_replaced_and_usable_from_sql(spark, g
     publish(given(), names=["users_current"])
     assert rows(view_sizes(spark, ["users_current"])) == [("users_current", 14, 0)]
     publish(systems, names=["users_current"])
-    found = spark.sql("SELECT email FROM users_current WHERE state = norm_state('Ohio') AND email = norm_email(' BO@x.example')")
+    found = spark.sql(
+        "SELECT email FROM users_current WHERE state = norm_state('Ohio') AND email = norm_email(' BO@x.example')"
+    )
     assert rows(found, "email") == ["bo@x.example"]
     with pytest.raises(ValueError, match="latest_users"):
         publish(systems, names=["latest_users"])

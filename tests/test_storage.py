@@ -109,7 +109,9 @@ def test_raw_files_read_as_the_input_tables(spark, tmp_path):
         f"base_records/base_id=007/synced_at={run}/table_name=Polling Places/1.jsonl": (
             '{"id": "r1", "createdTime": "2026-10-01T10:00:00.000Z", "fields": {"Turnout": 0.50}}\n'
         ),
-        f"board_captures/project_gid=042/captured_at={run}/resource_type=task/1.jsonl": json.dumps({"gid": "t1"}) + "\n\n",
+        f"board_captures/project_gid=042/captured_at={run}/resource_type=task/1.jsonl": json.dumps(
+            {"gid": "t1"}
+        ) + "\n\n",
         f"tracker_rows/workbook_id=3/synced_at={run}/tab=Plan (General)/sheet.csv": ',\nOhio,"a\nb"\n',
     }
     for name, content in files.items():
@@ -119,7 +121,10 @@ def test_raw_files_read_as_the_input_tables(spark, tmp_path):
 
     for table in RAW_READERS:
         assert getattr(inputs, table).schema.simpleString() == StructType.fromDDL(SCHEMAS[table]).simpleString()
-    assert rows(inputs.portal_pulls, "pulled_at", "error", "body") == [(at(20), None, "id\r\n1\r\n"), (at(20), "timeout", None)]
+    assert rows(inputs.portal_pulls, "pulled_at", "error", "body") == [
+        (at(20), None, "id\r\n1\r\n"),
+        (at(20), "timeout", None),
+    ]
     assert rows(inputs.training_pages) == [(17, day(20), "PA", "/trainings?page=2", "<p>\n</p>")]
     assert rows(inputs.base_records) == [(day(20), at(20), "007", "Polling Places", "r1", at(1), '{"Turnout": 0.50}')]
     assert rows(inputs.board_captures) == [(day(20), at(20), "042", "task", "t1", '{"gid": "t1"}')]

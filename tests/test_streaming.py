@@ -49,7 +49,14 @@ def test_a_snapshot_without_a_person_makes_them_inactive(inputs, warehouse):
     def after(*accounts: dict) -> list:
         deliver(inputs, "user_snapshots", *accounts)
         portal_roster.start_roster(inputs, warehouse).awaitTermination()
-        return rows(portal_roster.live_roster(warehouse), "state", "source_code", "first_seen_date", "source_codes_ever", "is_active")
+        return rows(
+            portal_roster.live_roster(warehouse),
+            "state",
+            "source_code",
+            "first_seen_date",
+            "source_codes_ever",
+            "is_active",
+        )
 
     ohio = ("OH", None, day(9), [], True)
     assert after(account(19, "ada@x.example", source_code="New"), account(9, "ada@x.example", "OH")) == [
@@ -73,7 +80,12 @@ def test_a_record_counts_once_across_captures_and_a_replayed_batch(inputs, wareh
 
     upsert = Table.upsert
     deliver(inputs, "base_sources", base("pa", {}), base("off", {}, enabled=False))
-    deliver(inputs, "base_records", record("pa", "Incident Reports", "r1", {}, at(19)), record("off", "Quiz Responses", "q", {}))
+    deliver(
+        inputs,
+        "base_records",
+        record("pa", "Incident Reports", "r1", {}, at(19)),
+        record("off", "Quiz Responses", "q", {}),
+    )
     assert run() == [("PA", "incident", at(1), 1)]
 
     long_ago = at(1).replace(year=2024)

@@ -53,7 +53,9 @@ def test_melt_fills_groups_rightward_and_keeps_blank_cells(spark, given):
 
 def test_a_sheet_of_many_blocks_is_melted_whole(spark, given, monkeypatch):
     monkeypatch.setattr(grid, "BLOCK_ROWS", 7)
-    inputs = given(tracker_rows=workbook(at(20), [*SOUND[:2], *[["Ohio", "OH", f"https://x.example/{n}"] for n in range(53)]]))
+    inputs = given(
+        tracker_rows=workbook(at(20), [*SOUND[:2], *[["Ohio", "OH", f"https://x.example/{n}"] for n in range(53)]])
+    )
     assert rows(queries.tracker_links(spark, inputs), "sheet_row") == list(range(4, 57))
 
 
@@ -70,7 +72,9 @@ def test_an_inserted_column_renames_those_to_its_right(spark, given):
 
 
 def test_capture_replaces_one_workbooks_day_and_never_by_a_rejected_read(given, warehouse):
-    assert not capture_trackers(given(tracker_rows=[*workbook(at(20)), *workbook(at(20), workbook_id=2)]), warehouse).failed
+    assert not capture_trackers(
+        given(tracker_rows=[*workbook(at(20)), *workbook(at(20), workbook_id=2)]), warehouse
+    ).failed
 
     # Two in the morning UTC is still the 20th in the office.
     edited = workbook(at(21, 2), [*SOUND[:2], ["Ohio", "OH", "NO"]], [[], ["State"], ["Ohio"]])

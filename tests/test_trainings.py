@@ -11,30 +11,38 @@ from tests.builders import account, admin_page, day, only, rows
 
 
 def listing(*trainings: tuple) -> str:
-    body = "".join(
-        f"<tr><td><a class='n' href='/trainings/{number}'>{name}</a></td>{'<td></td>' * 3}<td>Open</td><td>{total}</td></tr>"
-        for number, name, total in trainings
-    )
-    return f"<table><thead><tr><td><a href='/trainings/99'>No</a></td></tr></thead><tbody>{body}</tbody></table>"
+    def row(number, name: str, total: int) -> str:
+        cells = [f"<a class='name' href='/trainings/{number}'>{name}</a>", "", "", "", "Open", total]
+        return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
+
+    body = "".join(row(*training) for training in trainings)
+    return f"<table><thead>{row(99, 'In the head', 0)}</thead><tbody>{body}</tbody></table>"
 
 
 def roster(*registrations: tuple) -> str:
-    return "<section><p>email: summary@x.example</p></section>" + "".join(
-        f'<section>{"".join(f"<p>{line}</p>" for line in lines)}<a phx-value-id="{number}" phx-click="cancel_registration">'
-        for number, *lines in registrations
-    )
+    def section(number, *lines: str) -> str:
+        control = f'<a phx-value-id="{number}" phx-click="cancel_registration">Remove</a>'
+        return "<section>" + "".join(f"<p>{line}</p>" for line in lines) + control
+
+    return "<section><p>email: summary@x.example</p></section>" + "".join(section(*each) for each in registrations)
 
 
 @pytest.fixture
 def crawl() -> list[dict]:
     return [
-        admin_page("/trainings", listing((1, "Basics", 2), (2, "Self &amp; paced", 1), (3, "Lost", 0), ("new", "New", 0))),
+        admin_page(
+            "/trainings", listing((1, "Basics", 2), (2, "Self &amp; paced", 1), (3, "Lost", 0), ("new", "New", 0))
+        ),
         admin_page("/trainings/1", '<a href="/trainings/1/attendees/11"></a><a href="/trainings/1/attendees/9"></a>'),
         admin_page("/trainings/1/attendees", roster((100, "email: ignored@x.example"))),
         admin_page("/trainings/1/attendees/9", roster((101, "email: stale@x.example"))),
-        admin_page("/trainings/1/attendees/9", roster((102, "Email: Ada@x.example", "sign up date: 2026-10-10T08:00:00"))),
+        admin_page(
+            "/trainings/1/attendees/9", roster((102, "Email: Ada@x.example", "sign up date: 2026-10-10T08:00:00"))
+        ),
         admin_page("/trainings/1/attendees/11", None),
-        admin_page("/trainings/2", "<dt>Role ID</dt><dd>1</dd><dt>role <b>id</b></dt><dd> 7 </dd><dt>Host email</dt><dd>"),
+        admin_page(
+            "/trainings/2", "<dt>Role ID</dt><dd>1</dd><dt>role <b>id</b></dt><dd> 7 </dd><dt>Host email</dt><dd>"
+        ),
         admin_page("/trainings/2/attendees", roster((103, "email: bo@x.example"))),
         admin_page("/trainings/3/attendees", roster((104, "email: orphan@x.example"))),
     ]
@@ -63,7 +71,22 @@ def test_an_attendees_lines_are_split_at_the_first_colon(spark, given):
     ]
     inputs = given(training_pages=[admin_page("/trainings/5/attendees", roster(("", *lines)))])
     assert rows(queries.training_roster_entries(spark, inputs)) == [
-        (day(20), "PA", 5, None, 1, None, None, None, "CANCELLED", None, day(12), "09:00:00", None, datetime(2026, 10, 1, 23))
+        (
+            day(20),
+            "PA",
+            5,
+            None,
+            1,
+            None,
+            None,
+            None,
+            "CANCELLED",
+            None,
+            day(12),
+            "09:00:00",
+            None,
+            datetime(2026, 10, 1, 23),
+        )
     ]
 
 
@@ -94,7 +117,9 @@ def test_inferred_course_date_lags_the_real_signup(spark, given, crawl):
 
 
 def test_sync_reports_gaps_and_empties_a_state_day_that_lost_its_signups(given, warehouse, crawl):
-    inputs = given(training_pages=[*crawl, *({**page, "state": "OH", "page_id": page["page_id"] + 10**6} for page in crawl)])
+    inputs = given(
+        training_pages=[*crawl, *({**page, "state": "OH", "page_id": page["page_id"] + 10**6} for page in crawl)]
+    )
     assert not sync_trainings(inputs, warehouse, states=["PA"]).failed
     assert rows(signup_table(warehouse).read(), "state", "registration_id") == [("PA", 102), ("PA", 103)]
     assert rows(findings_table(warehouse, "training_sync").read(), "kind") == [

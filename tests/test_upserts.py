@@ -33,7 +33,10 @@ def test_keys_match_exactly_and_ambiguous_ones_are_skipped(spark, given):
             person("r5", "new@x.example", at(19)),
             person("r6", 7),
         ],
-        shift_snapshots=[claim(20, email) for email in (" one@x.example", "two@x.example", "Two@x.example", "new@x.example", "7", " ")],
+        shift_snapshots=[
+            claim(20, email)
+            for email in (" one@x.example", "two@x.example", "Two@x.example", "new@x.example", "7", " ")
+        ],
     )
     assert rows(queries.upsert_plan(spark, inputs), "upsert_key", "action", "record_id", "is_case_variant") == [
         ("", "skip_blank", None, False),
@@ -57,9 +60,16 @@ def test_merging_keeps_others_fields_and_inserts_nobody_twice(given, warehouse):
     theirs = {"County": "Kept", "Rating": 4.5, "Field Reports": ["rep1"]}
     tables = dict(
         base_sources=[destination("pa", county=None, state=None, shift_count="Shifts", unknown="Mystery")],
-        base_records=[person("r1", "ada@x.example", **theirs, **{"Last Name": "Cleared", "Mystery": "x"}), person("r2", None)],
+        base_records=[
+            person("r1", "ada@x.example", **theirs, **{"Last Name": "Cleared", "Mystery": "x"}),
+            person("r2", None),
+        ],
     )
-    claims = [claim(20, "ada@x.example", first_name="Ada", last_name=""), claim(20, "bo@x.example"), claim(20, " bo@x.example")]
+    claims = [
+        claim(20, "ada@x.example", first_name="Ada", last_name=""),
+        claim(20, "bo@x.example"),
+        claim(20, " bo@x.example"),
+    ]
     expected = {
         "r1": {**theirs, "Email": "ada@x.example", "First Name": "Ada", "Shifts": "1"},
         "r2": {"Email": None},
@@ -123,7 +133,12 @@ def test_the_backfill_judges_each_day_against_the_destination_of_that_day(given,
 def shift_day(given):
     feed = "shift_volunteers"
     return given(
-        base_sources=[destination("pa"), destination("oh", "OH"), destination("wi", "WI"), destination("keyless", email=None)],
+        base_sources=[
+            destination("pa"),
+            destination("oh", "OH"),
+            destination("wi", "WI"),
+            destination("keyless", email=None),
+        ],
         base_records=[person("r1", "ADA@x.example")],
         shift_snapshots=[claim(19, "bo@x.example", "OH"), claim(19, "cy@x.example", "WI")],
         portal_pulls=[
@@ -149,7 +164,9 @@ def test_the_sync_serves_every_target_that_it_can(shift_day, warehouse):
         ]
         assert list(stored_fields(warehouse)) == ["new:ada@x.example", "new:bo@x.example", "r1"]
     assert len(set(rows(log_table(warehouse).read(), "run_at"))) == 2
-    assert rows(destinations.recently_flagged(warehouse, day(13))) == [(day(20), "pa", "ada@x.example", "case_variant", 1)]
+    assert rows(destinations.recently_flagged(warehouse, day(13))) == [
+        (day(20), "pa", "ada@x.example", "case_variant", 1)
+    ]
 
 
 def test_a_state_list_skips_other_targets_and_a_broken_log_fails_nothing(shift_day, warehouse, monkeypatch):
