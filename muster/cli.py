@@ -23,6 +23,7 @@ from muster.jobs import (
     volunteer_export,
 )
 from muster.jobs.base_capture import BaseCapture
+from muster.jobs.landed import landed_inputs, with_landed_users
 from muster.jobs.report import Outcome
 from muster.jobs.shift_sync import ShiftSync
 from muster.plans.catalog import QUERIES
@@ -65,24 +66,23 @@ class Call:
     @property
     def landed(self) -> Inputs:
         """The inputs as the jobs have left them, if a warehouse is given."""
-        if self.args.warehouse is None:
-            return self.inputs
-        inputs = portal_landing.with_landed_snapshots(self.inputs, self.warehouse)
-        return volunteer_export.with_registered_targets(inputs, self.warehouse)
+        return self.inputs if self.args.warehouse is None else landed_inputs(self.inputs, self.warehouse)
 
 
 _COMMANDS: dict[str, tuple[Callable[[Call], Result], Mapping[str, dict]]] = {}
 
 
-def _command(name: str, arguments: Mapping[str, dict] | None = None) -> Callable:
+def _command(name: str, *arguments: Mapping[str, dict]) -> Callable:
     def register(run: Callable[[Call], Result]) -> Callable[[Call], Result]:
-        _COMMANDS[name] = (run, arguments or {})
+        _COMMANDS[name] = (run, {flag: settings for group in arguments for flag, settings in group.items()})
         return run
 
     return register
 
 
 _STATES = {"--states": dict(nargs="+", type=str.upper, metavar="STATE", help="only these states")}
+_RUN_DATE = {"--run-date": dict(type=date.fromisoformat, required=True, help="today, or the day to backfill")}
+_AS_OF = {"--run-date": dict(type=date.fromisoformat, default=RUN_DATE, help="what counts as today: %(default)s")}
 _DRY_RUN = {"--dry-run": dict(action="store_true", help="show what would be landed and write nothing")}
 
 
@@ -98,7 +98,7 @@ def _land_shifts(call: Call) -> Result:
     return portal_landing.land_shifts(call.inputs, call.warehouse, call.args.states)
 
 
-@_command("sync-shifts", {**_STATES, "--landing-only": dict(action="store_true", help="send nothing to the bases")})
+@_command("sync-shifts", _RUN_DATE, _STATES, {"--landing-only": dict(action="store_true", help="send nothing on")})
 def _sync_shifts(call: Call) -> Result:
     """Land the claim pulls, send the volunteers to their bases and log the run."""
     return ShiftSync(call.inputs, call.warehouse, call.args.run_date, call.args.states).run(call.args.landing_only)
@@ -119,7 +119,8 @@ def _sync_trainings(call: Call) -> Result:
 )
 def _capture_bases(call: Call) -> Result:
     """Write the bases' typed tables and their verbatim history."""
-    return BaseCapture(call.inputs, call.warehouse, call.args.bases, call.args.table).run()
+    inputs = with_landed_users(call.inputs, call.warehouse)
+    return BaseCapture(inputs, call.warehouse, call.args.bases, call.args.table).run()
 
 
 @_command("capture-boards", _DRY_RUN)
@@ -138,13 +139,17 @@ def _capture_trackers(call: Call) -> Result:
     return tracker_capture.capture_trackers(call.inputs, call.warehouse)
 
 
-@_command("export-volunteers", {"--targets": dict(nargs="+", metavar="TARGET_KEY", help="only these targets")})
+@_command(
+    "export-volunteers", _RUN_DATE, {"--targets": dict(nargs="+", metavar="TARGET_KEY", help="only these targets")}
+)
 def _export_volunteers(call: Call) -> Result:
     """Write each state's and partner's roster extract."""
     return volunteer_export.export_volunteers(call.landed, call.warehouse, call.args.run_date, call.args.targets)
 
 
-@_command("daily", {"--jobs": dict(nargs="+", choices=daily.STEPS, help="exactly these jobs, even if already run")})
+@_command(
+    "daily", _RUN_DATE, {"--jobs": dict(nargs="+", choices=daily.STEPS, help="exactly these jobs, even if already run")}
+)
 def _daily(call: Call) -> Result:
     """Run all captures and the export, or what a stopped run left of them."""
     return daily.run_day(call.inputs, call.warehouse, call.args.run_date, call.args.jobs)
@@ -162,7 +167,7 @@ def _export_events(call: Call) -> Result:
     event_export.export_events(call.inputs, call.warehouse, call.args.event)
 
 
-@_command("merge-volunteers")
+@_command("merge-volunteers", _RUN_DATE)
 def _merge_volunteers(call: Call) -> Result:
     """Send the current shift volunteers to their bases, without landing anything first."""
     return destinations.merge_all(call.landed, call.warehouse, call.args.run_date)
@@ -174,7 +179,9 @@ def _rekey_destinations(call: Call) -> Result:
     return destinations.rekey_destinations(call.inputs, call.warehouse).groupBy("base_key", "action").count()
 
 
-@_command("flagged-keys", {"--backfill": dict(action="store_true", help="first derive the log from the snapshots")})
+@_command(
+    "flagged-keys", _RUN_DATE, {"--backfill": dict(action="store_true", help="first derive the log from the snapshots")}
+)
 def _flagged_keys(call: Call) -> Result:
     """List the keys that the last week's syncs skipped or flagged."""
     since = call.args.run_date - destinations.MONITORED_TIME
@@ -209,6 +216,7 @@ def _update_reach(call: Call) -> Result:
 
 @_command(
     "publish",
+    _AS_OF,
     {
         "--views": dict(nargs="+", choices=VIEWS, default=VIEWS, metavar="VIEW", help="only these views"),
         "--sql": dict(help="a query to run on them; by default their sizes are shown"),
@@ -222,6 +230,7 @@ def _publish(call: Call) -> Result:
 
 @_command(
     "query",
+    _AS_OF,
     {
         "name": dict(choices=QUERIES, metavar="NAME", help=", ".join(QUERIES)),
         "--save": dict(action="store_true", help="store all rows as reports/NAME in the warehouse"),
@@ -255,7 +264,6 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--inputs", required=True, metavar="FOLDER", help="where the input tables are")
     common.add_argument("--warehouse", metavar="FOLDER", help="where the jobs keep their tables and extracts")
-    common.add_argument("--run-date", type=date.fromisoformat, default=RUN_DATE, help="default: %(default)s")
     common.add_argument("--show", type=int, default=60, metavar="ROWS", help="how many rows of a result to print")
 
     parser = argparse.ArgumentParser(prog="muster", description=__doc__)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from muster.jobs.report import WARNING, Outcome, Report
 from muster.operators.small import collect_small
 from muster.plans.boards import reports
-from muster.plans.boards.captures import BOARD_DAY, Boards, with_project_names
+from muster.plans.boards.captures import BOARD_DAY, Boards, CapturedBoards, with_project_names
 from muster.sources.inputs import Inputs
 from muster.sources.storage import SnapshotTable, Warehouse
 
@@ -81,4 +81,4 @@ def board_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enabled_boards(inputs: Inputs) -> Boards:
-    return Boards.of(inputs.board_sources.where("enabled"), inputs.board_captures)
+    return CapturedBoards.of(inputs.board_sources.where("enabled"), inputs.board_captures)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from muster.jobs.base_capture import BaseCapture
 from muster.jobs.board_capture import capture_boards, task_table
-from muster.jobs.portal_landing import land_shifts, snapshot_table, sync_users, with_landed_snapshots
+from muster.jobs.landed import landed_inputs, with_landed_users
+from muster.jobs.portal_landing import land_shifts, snapshot_table, sync_users
 from muster.jobs.report import Outcome
 from muster.jobs.tracker_capture import capture_trackers, cell_table
 from muster.jobs.training_sync import signup_table, sync_trainings
-from muster.jobs.volunteer_export import export_volunteers, volunteer_extracts, with_registered_targets
+from muster.jobs.volunteer_export import export_volunteers, volunteer_extracts
 from muster.operators.joins import stack
 from muster.operators.small import collect_small, local_rows
 from muster.plans.portal.pulls import CLAIMS, USERS
@@ -50,16 +51,14 @@ def _users(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]
 
 
 def _bases(inputs: Inputs, warehouse: Warehouse, _: date) -> tuple[Outcome, int]:
-    capture = BaseCapture(with_landed_snapshots(inputs, warehouse), warehouse)
+    capture = BaseCapture(with_landed_users(inputs, warehouse), warehouse)
     outcome = capture.run()
     record_ids = [rows.select("_record_id") for rows in capture.stored_tables().values()]
     return outcome, stack(*record_ids).count() if record_ids else 0
 
 
 def _export(inputs: Inputs, warehouse: Warehouse, run_date: date) -> tuple[Outcome, int]:
-    landed = with_landed_snapshots(inputs, warehouse)
-    landed = with_registered_targets(landed, warehouse)
-    outcome = export_volunteers(landed, warehouse, run_date)
+    outcome = export_volunteers(landed_inputs(inputs, warehouse), warehouse, run_date)
     return outcome, volunteer_extracts(warehouse).read().count()
 
 

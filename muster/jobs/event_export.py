@@ -14,12 +14,12 @@ SUMMARY_COLUMNS = ["session_et", "signups", "cancelled", "active", "people"]
 
 def roster_extracts(warehouse: Warehouse) -> Extracts:
     """The signups, in a folder per event."""
-    return _per_event(warehouse, "extracts/event_rosters", signups.ROSTER_COLUMNS)
+    return _per_event(warehouse, "roster", signups.ROSTER_COLUMNS)
 
 
 def summary_extracts(warehouse: Warehouse) -> Extracts:
     """The counts per session with the total last, in a folder per event."""
-    return _per_event(warehouse, "extracts/event_summaries", SUMMARY_COLUMNS)
+    return _per_event(warehouse, "summary", SUMMARY_COLUMNS)
 
 
 def export_events(inputs: Inputs, warehouse: Warehouse, event_id: int | None = None) -> DataFrame:
@@ -46,4 +46,5 @@ def event_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_event(warehouse: Warehouse, name: str, columns: list[str]) -> Extracts:
-    return Extracts(warehouse.spark, warehouse.path(name), "event_id bigint", {column: column for column in columns})
+    headers = {column: column for column in columns}
+    return Extracts(warehouse.spark, warehouse.path("extracts/events"), "event_id bigint", name, headers)

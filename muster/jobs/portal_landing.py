@@ -29,12 +29,6 @@ def seeded_table(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> SnapshotTa
     return table
 
 
-def with_landed_snapshots(inputs: Inputs, warehouse: Warehouse) -> Inputs:
-    """The inputs with each snapshot table replaced by the warehouse's, once that has been landed."""
-    tables = {SNAPSHOTS_OF[feed.name]: snapshot_table(warehouse, feed) for feed in (USERS, CLAIMS)}
-    return inputs.with_frames(**{name: table.read() for name, table in tables.items() if table.is_seeded()})
-
-
 def in_states(rows: DataFrame, states: Collection[str] | None) -> DataFrame:
     """The rows of the given states, or all rows if no list is given."""
     return rows if states is None else rows.where(F.col("state").isin(list(states)))

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.jobs.report import WARNING, Outcome, Report
-from muster.operators.small import collect_small, local_rows
+from muster.operators.small import collect_small, hold_if_small, local_rows
+from muster.parallel import together
 from muster.plans.exports import registry, roster
 from muster.plans.exports.roster import TARGET
 from muster.plans.portal.accounts import latest
@@ -21,7 +22,7 @@ TARGET_SCHEMA = "target_type string, target_key string"
 
 def volunteer_extracts(warehouse: Warehouse) -> Extracts:
     """The extracts, in a folder per target within a folder per target type."""
-    return Extracts(warehouse.spark, warehouse.path("extracts/volunteers"), TARGET_SCHEMA, roster.HEADINGS)
+    return Extracts(warehouse.spark, warehouse.path("extracts/volunteers"), TARGET_SCHEMA, "roster", roster.HEADINGS)
 
 
 def target_table(warehouse: Warehouse) -> Table:
@@ -39,7 +40,13 @@ def export_volunteers(
     if unknown := set(keys or ()) - {key for _, key in targets}:
         raise ValueError(f"not enabled export targets: {', '.join(sorted(unknown))}")
 
-    rows = checkpoint(roster.roster_rows(inputs.user_snapshots, latest(inputs.shift_snapshots), run_date))
+    # Codes are checked against all enabled targets, or a run for one target would report all the others.
+    rows, uncovered = together(
+        warehouse.spark,
+        lambda: checkpoint(roster.roster_rows(inputs.user_snapshots, latest(inputs.shift_snapshots), run_date)),
+        lambda: hold_if_small(registry.uncovered_codes(latest(inputs.user_snapshots), enabled)),
+    )
+    report.note_each(uncovered, WARNING, "code_without_target", ["code"], ["active_volunteers"])
 
     def write(chosen: Sequence[tuple[str, str]]) -> None:
         routed = roster.routed(rows, enabled.join(local_rows(warehouse.spark, chosen, TARGET_SCHEMA), TARGET))
@@ -48,10 +55,6 @@ def export_volunteers(
         extracts.write_empty([target for target in chosen if target not in served])
 
     report.isolate([target for target in targets if keys is None or target[1] in keys], write, "/".join)
-
-    # Codes are checked against all enabled targets, or a run for one target would report all the others.
-    uncovered = registry.uncovered_codes(latest(inputs.user_snapshots), enabled)
-    report.note_each(uncovered, WARNING, "code_without_target", ["code"], ["active_volunteers"])
     return report.close()
 
 
@@ -64,15 +67,6 @@ def register_default_targets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return defaults
 
 
-def with_registered_targets(inputs: Inputs, warehouse: Warehouse) -> Inputs:
-    """The inputs with the stored registry's further targets added. For a target in both, the inputs decide."""
-    table = target_table(warehouse)
-    if not table.is_seeded():
-        return inputs
-    given = inputs.or_empty("export_targets")
-    return inputs.with_frames(export_targets=given.unionByName(table.read().join(given, TARGET, "left_anti")))
-
-
 def volunteer_export_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Write all roster extracts, and return their rows as they stand in the CSV files."""
     warehouse = Warehouse.scratch(spark)

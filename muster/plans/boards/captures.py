@@ -1,6 +1,7 @@
 """Flattening the raw JSON of captured boards into dated task and structure rows."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from muster.functions.identity import norm_email, norm_phone
 from muster.functions.json_text import STRICT
 from muster.functions.reading import read_date, read_integer, read_timestamp
 from muster.functions.text import empty_as_null, tidy, trim
+from muster.operators.joins import stack
 from muster.operators.small import broadcast_if_small, hold_if_small, restrict
 from muster.operators.snapshots import top_row, without_copies
+from muster.sources.inputs import Inputs
 
 BOARD_DAY = ["as_of_date", "project_gid"]
 TASK = [*BOARD_DAY, "task_gid"]
@@ -37,49 +40,88 @@ def volunteer_boards(registry: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Boards:
-    """Captured board objects, seen through the captures that count.
+class Boards(ABC):
+    """Some boards on some days. ``kept`` has one row for each, with the board's registry columns."""
 
-    ``kept`` has one row per board and day, for that day's last capture, with the board's registry columns.
-    """
+    kept: DataFrame
+
+    @abstractmethod
+    def task_copies(self) -> DataFrame:
+        """The flat tasks, of which a retried request may have delivered some twice."""
+
+    @abstractmethod
+    def structures(self) -> DataFrame:
+        """One row per board and day with the board's own description, where that was captured."""
+
+    def tasks(self) -> DataFrame:
+        """One flat row per task, board and day."""
+        return without_copies(self.task_copies(), TASK)
+
+    def held(self) -> "Boards":
+        """The same boards with ``kept`` computed once, for use in several results."""
+        return replace(self, kept=hold_if_small(self.kept))
+
+    def where(self, condition: Column) -> "Boards":
+        return replace(self, kept=self.kept.where(condition))
+
+    def current(self) -> "Boards":
+        """Only each board's latest day that has tasks."""
+        return replace(self, kept=top_row(self.kept.where("has_tasks"), ["project_gid"], ["as_of_date"]))
+
+
+@dataclass(frozen=True)
+class CapturedBoards(Boards):
+    """Boards parsed from raw objects. Of each day's captures only the last one counts."""
 
     objects: DataFrame
-    kept: DataFrame
 
     @classmethod
-    def of(cls, registry: DataFrame, objects: DataFrame) -> "Boards":
-        """All kept captures of the boards in ``registry``."""
+    def of(cls, registry: DataFrame, objects: DataFrame) -> Boards:
         last_capture = F.max("captured_at")
         last_with_tasks = F.max(F.when(F.col("resource_type") == "task", F.col("captured_at")))
         days = objects.groupBy(BOARD_DAY).agg(
             last_capture.alias("captured_at"), last_capture.eqNullSafe(last_with_tasks).alias("has_tasks")
         )
-        return cls(objects, days.join(registry.withColumnRenamed("name", "board_name"), "project_gid"))
+        return cls(days.join(registry.withColumnRenamed("name", "board_name"), "project_gid"), objects)
 
-    def held(self) -> "Boards":
-        """The same boards with ``kept`` computed once, for use in several results."""
-        return Boards(self.objects, hold_if_small(self.kept))
+    def task_copies(self) -> DataFrame:
+        tasks = self.objects.where("resource_type = 'task'").withColumnRenamed("gid", "task_gid")
+        return _flatten_tasks(restrict(tasks, self.kept, prune_on="as_of_date"))
 
-    def where(self, condition: Column) -> "Boards":
-        return Boards(self.objects, self.kept.where(condition))
+    def structures(self) -> DataFrame:
+        projects = self.objects.where("resource_type = 'project' AND gid = project_gid")
+        return without_copies(_flatten_projects(restrict(projects, self.kept, prune_on="as_of_date")), BOARD_DAY)
 
-    def current(self) -> "Boards":
-        """Only each board's latest capture that has tasks."""
-        return Boards(self.objects, top_row(self.kept.where("has_tasks"), ["project_gid"], ["as_of_date"]))
 
-    def raw_tasks(self) -> DataFrame:
-        """The unparsed task objects. A retried request may have delivered some of them twice."""
-        tasks = self.objects.where("resource_type = 'task'").withColumnRenamed("gid", "task_gid")
-        return restrict(tasks, self.kept, prune_on="as_of_date")
+@dataclass(frozen=True)
+class LandedBoards(Boards):
+    """Boards read from the tables that the capture job stored, which hold no copies."""
+
+    stored_tasks: DataFrame
+    stored_structures: DataFrame
+
+    @classmethod
+    def of(cls, registry: DataFrame, tasks: DataFrame, structures: DataFrame) -> Boards:
+        sightings = stack(tasks.select(*BOARD_DAY, F.lit(1).alias("task")), structures.select(BOARD_DAY))
+        days = sightings.groupBy(BOARD_DAY).agg((F.count("task") > 0).alias("has_tasks"))
+        boards = registry.selectExpr("project_gid", "state", "name AS board_name")
+        return cls(days.join(boards, "project_gid"), tasks, structures)
+
+    def task_copies(self) -> DataFrame:
+        return restrict(self.stored_tasks.drop("state", "project_name"), self.kept, prune_on="as_of_date")
 
     def tasks(self) -> DataFrame:
-        """One flat row per task, board and day."""
-        return without_copies(flatten_tasks(self.raw_tasks()), TASK)
+        return self.task_copies()
 
     def structures(self) -> DataFrame:
-        """One row per board and day with the board's own description, where that was captured."""
-        projects = self.objects.where("resource_type = 'project' AND gid = project_gid")
-        return without_copies(_flatten_projects(restrict(projects, self.kept, prune_on="as_of_date")), BOARD_DAY)
+        return restrict(self.stored_structures, self.kept.select(BOARD_DAY), prune_on="as_of_date")
+
+
+def open_boards(inputs: Inputs, registry: DataFrame) -> Boards:
+    """The boards in ``registry``, as landed if the inputs have them that way and otherwise as captured."""
+    if inputs.has("board_tasks") and inputs.has("board_structures"):
+        return LandedBoards.of(registry, inputs.board_tasks, inputs.board_structures)
+    return CapturedBoards.of(registry, inputs.board_captures)
 
 
 def with_project_names(tasks: DataFrame, structures: DataFrame) -> DataFrame:
@@ -87,7 +129,7 @@ def with_project_names(tasks: DataFrame, structures: DataFrame) -> DataFrame:
     return tasks.join(broadcast_if_small(structures.select(*BOARD_DAY, "project_name")), BOARD_DAY, "left")
 
 
-def flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
+def _flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
     """Parse task objects, reading stage and contact details by their board's registered conventions."""
     # A task can be on several boards, in a different section of each.
     own_memberships = F.filter("task.memberships", lambda member: member["project"]["gid"] == F.col("project_gid"))

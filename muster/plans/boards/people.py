@@ -8,18 +8,18 @@ from muster.functions.text import Text, empty_as_null, squeeze, tidy
 from muster.operators.joins import lookup, stack
 from muster.operators.sharing import fence
 from muster.operators.snapshots import top_row
-from muster.plans.boards.captures import Boards, flatten_tasks, with_project_names
+from muster.plans.boards.captures import Boards, with_project_names
 
 
 def current_tasks(boards: Boards) -> DataFrame:
     """The flat tasks of each board's latest capture that has any, a task on several boards only once."""
-    return _once_per_day(flatten_tasks(boards.current().raw_tasks()))
+    return _once_per_day(boards.current().task_copies())
 
 
 def current_board(boards: Boards) -> DataFrame:
     """The :func:`current_tasks` in the roster's terms: a task's name is a person's, and so on."""
     boards = boards.current().held()
-    return with_project_names(current_tasks(boards), boards.structures()).select(
+    return with_project_names(_once_per_day(boards.task_copies()), boards.structures()).select(
         "state",
         F.col("parsed_email").alias("email"),
         F.col("parsed_email").alias("email_raw"),
@@ -51,7 +51,7 @@ def ever_tracked(boards: Boards) -> DataFrame:
     """One row per person who ever had a task with an email. Deleting the task only makes them inactive."""
     newest_by = ["as_of_date", "task_modified_at", "task_gid"]
     details = ["project_gid", "task_name", "parsed_phone", "source_tags", "task_created_at"]
-    tasks = flatten_tasks(boards.raw_tasks()).withColumn("source_tags", empty_as_null(F.lower("source_tags")))
+    tasks = boards.task_copies().withColumn("source_tags", empty_as_null(F.lower("source_tags")))
     tasks = fence(tasks.select("state", F.col("parsed_email").alias("email"), *newest_by, *details))
     sightings = fence(_once_per_day(tasks.dropna(subset="email")))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.plans.boards import people, reports
-from muster.plans.boards.captures import TASK, Boards, volunteer_boards
+from muster.plans.boards.captures import TASK, Boards, open_boards, volunteer_boards
 from muster.plans.portal.accounts import latest
 from muster.sources.inputs import Inputs, Source
 
@@ -63,8 +63,8 @@ def board_email_suggestions(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def _enabled(inputs: Inputs) -> Boards:
-    return Boards.of(inputs.board_sources.where("enabled"), inputs.board_captures)
+    return open_boards(inputs, inputs.board_sources.where("enabled"))
 
 
 def _volunteer(inputs: Inputs) -> Boards:
-    return Boards.of(volunteer_boards(inputs.board_sources), inputs.board_captures)
+    return open_boards(inputs, volunteer_boards(inputs.board_sources))

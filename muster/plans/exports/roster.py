@@ -90,5 +90,5 @@ def routed(rows: DataFrame, targets: DataFrame) -> DataFrame:
         .join(broadcast_if_small(subscriptions), "address")
         # Of several shared codes only the least delivers the row, which spares a shuffle to remove repeats.
         .where(F.col("address") == F.array_min(F.array_intersect("own", "accepted")))
-        .select(*TARGET, *rows.columns)
+        .select(*TARGET, *HEADINGS, "email_key")
     )

@@ -26,12 +26,12 @@ def snapshot_sizes(latest_rows: DataFrame) -> DataFrame:
 
 def board_sizes(boards: Boards) -> DataFrame:
     """Date and size of each board's latest capture with tasks."""
-    return _sizes(boards.current().raw_tasks(), ["state", "project_gid"], F.count_distinct("task_gid"))
+    return _sizes(boards.current().task_copies(), ["state", "project_gid"], F.count_distinct("task_gid"))
 
 
-def tracker_sizes(current_tabs: DataFrame) -> DataFrame:
-    """Date and size of each tracker tab's latest snapshot, from its layout alone."""
-    return _sizes(current_tabs, ["workbook_id", "phase"], F.sum("cell_count"), F.max("synced_at").alias("latest_sync"))
+def tracker_sizes(current: DataFrame) -> DataFrame:
+    """Date and size of each tracker tab's latest snapshot, from rows that stand for ``cell_count`` cells each."""
+    return _sizes(current, ["workbook_id", "phase"], F.sum("cell_count"), F.max("synced_at").alias("latest_sync"))
 
 
 def base_sizes(registry: DataFrame, records: DataFrame) -> DataFrame:

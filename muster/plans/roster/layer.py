@@ -9,7 +9,7 @@ from muster.parallel import shared_property, together
 from muster.plans.bases import canonical, entities, history
 from muster.plans.bases.catalog import Bases
 from muster.plans.boards import people as board_people
-from muster.plans.boards.captures import Boards, volunteer_boards
+from muster.plans.boards.captures import Boards, open_boards, volunteer_boards
 from muster.plans.portal import accounts, claims
 from muster.plans.roster import activity, health, people
 from muster.plans.trackers import grid
@@ -87,7 +87,7 @@ class InterfaceLayer:
 
     @shared_property
     def tracker_cells_parsed(self) -> DataFrame:
-        return parsed_cells(self.inputs.tracker_rows, self.tracker_tabs)
+        return parsed_cells(grid.current_cells(self.inputs, with_state=True))
 
     @shared_property
     def volunteer_roster(self) -> DataFrame:
@@ -114,8 +114,8 @@ class InterfaceLayer:
         sizes = {
             "portal_users": lambda: health.snapshot_sizes(self.latest_users),
             "portal_shifts": lambda: health.snapshot_sizes(self.latest_claims),
-            "board": lambda: health.board_sizes(Boards.of(inputs.board_sources, inputs.board_captures)),
-            "tracker": lambda: health.tracker_sizes(self.tracker_tabs),
+            "board": lambda: health.board_sizes(open_boards(inputs, inputs.board_sources)),
+            "tracker": lambda: health.tracker_sizes(grid.current_cell_counts(inputs)),
             "base": lambda: health.base_sizes(inputs.base_sources, inputs.base_records),
         }
         return health.freshness(dict(zip(sizes, self._together(*sizes.values()))), self.run_date)
@@ -136,16 +136,12 @@ class InterfaceLayer:
 
     @shared_property
     def volunteer_boards(self) -> Boards:
-        return Boards.of(volunteer_boards(self.inputs.board_sources), self.inputs.board_captures)
+        return open_boards(self.inputs, volunteer_boards(self.inputs.board_sources))
 
     @shared_property
     def board_tasks(self) -> DataFrame:
         return board_people.current_tasks(self.volunteer_boards)
 
-    @shared_property
-    def tracker_tabs(self) -> DataFrame:
-        return grid.current_tabs(self.inputs.tracker_rows)
-
     @shared_property
     def portal_people(self) -> DataFrame:
         return people.flag_bulk_uploads(people.portal_profiles(self.inputs.user_snapshots))

@@ -14,7 +14,8 @@ from muster.functions.places import STATE_NAMES, norm_state
 from muster.functions.text import tidy
 from muster.functions.times import office_date
 from muster.operators.sharing import fence
-from muster.operators.snapshots import top_row
+from muster.operators.snapshots import latest_snapshot, top_row
+from muster.sources.inputs import Inputs
 
 PHASE_TABS = {"general": "Infrastructure (General)", "primary": "Infrastructure (Primary)"}
 
@@ -141,6 +142,21 @@ def melt(rows: DataFrame, tabs: DataFrame, per_row: Mapping[str, Column] | None
     )
 
 
+def current_cells(inputs: Inputs, with_state: bool = False) -> DataFrame:
+    """The cells of each workbook and phase on its latest day: as landed, or else melted for that day alone."""
+    per_row = {"state": resolved_state()} if with_state else {}
+    if inputs.has("tracker_cells"):
+        return latest_snapshot(inputs.tracker_cells, ["workbook_id", "phase"]).withColumns(per_row)
+    return melt(inputs.tracker_rows, current_tabs(inputs.tracker_rows), per_row)
+
+
+def current_cell_counts(inputs: Inputs) -> DataFrame:
+    """Rows whose ``cell_count`` adds up to each tab's :func:`current_cells`, without melting anything."""
+    if inputs.has("tracker_cells"):
+        return current_cells(inputs).withColumn("cell_count", F.lit(1))
+    return current_tabs(inputs.tracker_rows)
+
+
 def _phase_rows(rows: DataFrame) -> DataFrame:
     tab = F.col("tab")
     phase = F.coalesce(*(F.when(tab == name, phase) for phase, name in PHASE_TABS.items()))

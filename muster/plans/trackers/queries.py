@@ -19,14 +19,12 @@ def tracker_state_codes(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def tracker_cells_parsed(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every current tracker cell, split into verdict, links and note."""
-    rows = Inputs(spark, data_dir).tracker_rows
-    return reports.parsed_cells(rows, grid.current_tabs(rows))
+    return reports.parsed_cells(grid.current_cells(Inputs(spark, data_dir), with_state=True))
 
 
 def tracker_links(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The labelled links in the current tracker cells."""
-    rows = Inputs(spark, data_dir).tracker_rows
-    return reports.cell_links(rows, grid.current_tabs(rows))
+    return reports.cell_links(grid.current_cells(Inputs(spark, data_dir)))
 
 
 def tracker_fill_counts(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -24,11 +24,10 @@ def state_labels(rows: DataFrame) -> DataFrame:
     )
 
 
-def parsed_cells(rows: DataFrame, tabs: DataFrame) -> DataFrame:
-    """Each cell of the given tabs split into its verdict, its links and its remaining note."""
+def parsed_cells(melted: DataFrame) -> DataFrame:
+    """Each melted cell, which has its row's ``state``, split into verdict, links and remaining note."""
     return (
-        grid.melt(rows, tabs, per_row={"state": grid.resolved_state()})
-        .withColumn("cell_text", cells.cell_text("cell_value"))
+        melted.withColumn("cell_text", cells.cell_text("cell_value"))
         .withColumn("links", cells.links(F.col("cell_text")))
         .select(
             *CELL,
@@ -46,12 +45,11 @@ def parsed_cells(rows: DataFrame, tabs: DataFrame) -> DataFrame:
     )
 
 
-def cell_links(rows: DataFrame, tabs: DataFrame) -> DataFrame:
-    """One row per link in a cell of the given tabs, numbered from 1 within the cell."""
+def cell_links(melted: DataFrame) -> DataFrame:
+    """One row per link in a melted cell, numbered from 1 within the cell."""
     links = F.posexplode(cells.links(cells.cell_text("cell_value"))).alias("index", "link")
     return (
-        grid.melt(rows, tabs)
-        .where(F.col("cell_value").contains("://"))
+        melted.where(F.col("cell_value").contains("://"))
         .select(*CELL, "col_name", links)
         .selectExpr(*CELL, "index + 1 AS link_no", "col_name", "link.*")
     )

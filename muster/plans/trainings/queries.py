@@ -24,17 +24,22 @@ def training_count_reconciliation(spark: SparkSession, data_dir: Source) -> Data
 
 def training_capture_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per crawl and state, how many signups were captured and how complete they are."""
-    rosters = signups.expected_rosters(Inputs(spark, data_dir).training_pages)
-    return signups.capture_summary(signups.signup_rows(rosters))
+    return signups.capture_summary(_all_signups(Inputs(spark, data_dir)))
 
 
 def training_signups_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each state's current training registrations, one row each."""
-    rosters = signups.expected_rosters(Inputs(spark, data_dir).training_pages)
-    return signups.current_signups(checkpoint(signups.signup_rows(rosters)))
+    return signups.current_signups(_all_signups(Inputs(spark, data_dir)))
 
 
 def training_date_inference(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Course signup dates as inferred from the account snapshots, and how far they lag the real ones."""
     users = Inputs(spark, data_dir).user_snapshots
     return signups.inferred_course_dates(users, training_signups_current(spark, data_dir))
+
+
+def _all_signups(inputs: Inputs) -> DataFrame:
+    """The landed signups, or else the pages parsed once into a checkpoint that stands in for them."""
+    if inputs.has("training_signups"):
+        return inputs.training_signups
+    return checkpoint(signups.signup_rows(signups.expected_rosters(inputs.training_pages)))

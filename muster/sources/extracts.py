@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from muster.functions.text import as_text
 from muster.operators.numbering import number_pieces, sort_across
+from muster.operators.sharing import fence
 from muster.operators.small import local_rows
-from muster.sources.paths import exists
+from muster.sources.paths import any_match
 from muster.sources.storage import listing_per_core, writing_per_core
 
 # Values survive the round trip exactly, padding, quotes and line breaks included.
@@ -26,15 +27,18 @@ CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class Extracts:
-    """A family of extracts with the same columns, told apart by the columns declared in ``key_schema``.
+    """One extract of the same columns for each recipient, who is named by the columns of ``key_schema``.
 
-    ``headers`` maps each column to its heading. A large extract is written by many tasks, as part files
-    that each have the header and follow one another in the order of their names.
+    The extract is the subfolder ``extract=<name>`` of the recipient's folder. Only that is ever replaced, so
+    whatever they keep beside it is safe. A large extract is written by many tasks, as part files that each
+    have the header and follow one another in the order of their names. ``headers`` maps each column to its
+    heading.
     """
 
     spark: SparkSession
     path: str
     key_schema: str
+    name: str
     headers: Mapping[str, str]
 
     @property
@@ -44,28 +48,40 @@ class Extracts:
     def write(self, rows: DataFrame, order: Sequence[str | Column]) -> None:
         """Replace the extracts that have ``rows``, null being written as empty text. All else stays."""
         shown = (as_text(F.col(column)).alias(heading) for column, heading in self.headers.items())
-        self._save(sort_across(rows, [*self.key, *order]).select(*self.key, *shown), header=True)
+        # Sorting by the folder columns first tells the writer that it need not sort, and undo the order.
+        ordered = sort_across(self._named(rows), [*self._folders, *order])
+        self._save(ordered.select(*self._folders, *shown), header=True)
 
     def write_empty(self, keys: Sequence[tuple]) -> None:
         """Replace these extracts by a header alone, so a recipient can tell "nobody" from "not run"."""
         if keys:
             headings = {column: F.lit(heading) for column, heading in self.headers.items()}
-            self._save(local_rows(self.spark, keys, self.key_schema).withColumns(headings), header=False)
+            self._save(self._named(local_rows(self.spark, keys, self.key_schema)).withColumns(headings), header=False)
 
     def read(self) -> DataFrame:
         """The rows of all extracts under their column names, all of them text."""
         schema = ", ".join([*(f"`{column}` string" for column in self.headers), self.key_schema])
-        if not exists(self.spark, self.path):
+        folders = "/".join([self.path, *(f"{column}=*" for column in self.key), f"extract={self.name}"])
+        if not any_match(self.spark, folders):
             return local_rows(self.spark, [], schema)
         with listing_per_core(self.spark):
-            return self.spark.read.options(header=True, **CSV_OPTIONS).csv(self.path, schema).fillna("")
+            rows = self.spark.read.options(header=True, basePath=self.path, **CSV_OPTIONS).csv(folders, schema)
+        return rows.drop("extract").fillna("")
 
     def read_numbered(self) -> DataFrame:
         """Like :meth:`read`, with ``row_no`` giving the place at which each row stands in its extract."""
         # A multi-line CSV file is never split, so one task reads it from its first row to its last.
         return number_pieces(self.read(), F.input_file_name(), self.key).select(*self.key, "row_no", *self.headers)
 
+    @property
+    def _folders(self) -> list[str]:
+        return [*self.key, "extract"]
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        # Behind the fence the name is an ordinary column, which the optimizer will not drop from a sort.
+        return fence(rows.withColumn("extract", F.lit(self.name)))
+
     def _save(self, rows: DataFrame, header: bool) -> None:
-        writer = rows.write.options(header=header, partitionOverwriteMode="dynamic", **CSV_OPTIONS)
+        writer = rows.write.partitionBy(self._folders)
         with writing_per_core(self.spark):
-            writer.partitionBy(*self.key).csv(self.path, "overwrite")
+            writer.options(header=header, partitionOverwriteMode="dynamic", **CSV_OPTIONS).csv(self.path, "overwrite")

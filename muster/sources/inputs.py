@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators.small import local_rows
@@ -53,18 +55,23 @@ SCHEMAS = {
         source_code string, external_flag string""",
 }
 
+# What the capture jobs make of the raw tables. Where one is given, queries use it instead of parsing again.
+PARSED_TABLES = ("board_tasks", "board_structures", "tracker_cells", "training_signups")
+
+Frame = DataFrame | Callable[[], DataFrame]
+
 
 class Inputs:
     """The input tables of one folder.
 
     Each is a Parquet file or folder named ``<table>.parquet``, or else a folder ``<table>`` of raw files as
     described in :mod:`muster.sources.raw_files`. A table is an attribute, as in ``inputs.user_snapshots``,
-    and is opened on first use. A frame passed by keyword stands in for the table of that name, which is how
-    a job's output feeds the next job.
+    and is opened on first use. A frame passed by keyword, or a function that opens one, stands in for the
+    table of that name, which is how a job's output feeds the next job.
     """
 
-    def __init__(self, spark: SparkSession, source: "Source", **frames: DataFrame):
-        if unknown := frames.keys() - SCHEMAS.keys():
+    def __init__(self, spark: SparkSession, source: "Source", **frames: Frame):
+        if unknown := frames.keys() - {*SCHEMAS, *PARSED_TABLES}:
             raise ValueError(f"not input tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         if isinstance(source, Inputs):
@@ -73,19 +80,22 @@ class Inputs:
             self.folder, self._frames = str(source).rstrip("/"), frames
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table not in SCHEMAS:
+        if table not in SCHEMAS and not (table in PARSED_TABLES and self.has(table)):
             raise AttributeError(table)
-        if table not in self._frames:
-            self._frames[table] = self._open(table)
-        return self._frames[table]
+        frame = self._frames.get(table)
+        if not isinstance(frame, DataFrame):
+            frame = self._frames[table] = self._open(table) if frame is None else frame()
+        return frame
 
-    def with_frames(self, **frames: DataFrame) -> "Inputs":
+    def with_frames(self, **frames: Frame) -> "Inputs":
         """These inputs with some tables replaced."""
         return Inputs(self.spark, self, **frames)
 
     def has(self, table: str) -> bool:
         """Whether the table was given, as a frame or in the folder."""
-        return table in self._frames or exists(self.spark, self._path(table)) or self._has_raw_files(table)
+        if table in self._frames:
+            return True
+        return table in SCHEMAS and (exists(self.spark, self._path(table)) or self._has_raw_files(table))
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, or no rows with its columns if it was not given."""

@@ -159,9 +159,9 @@ class Table:
         rows = rows.select(self.schema.names)
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
-    def _load(self, path: str, schema: StructType | None = None) -> DataFrame:
+    def _load(self, path: str) -> DataFrame:
         with listing_per_core(self.spark):
-            return self.spark.read.schema(schema or self.schema).parquet(path)
+            return self.spark.read.schema(self.schema).parquet(path)
 
     def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
         with writing_per_core(self.spark):

@@ -8,6 +8,7 @@ import pytest
 
 from muster.jobs import volunteer_export
 from muster.jobs.event_export import export_events
+from muster.jobs.landed import landed_inputs
 from muster.jobs.report import findings_table
 from muster.plans.exports import queries
 from muster.plans.exports.registry import PARTNER_SIZE
@@ -16,8 +17,8 @@ from muster.sources.extracts import Extracts
 from tests.builders import account, at, claim, day, export_target, rows
 
 
-def read_extract(folder: Path) -> list[list[str]]:
-    (file,) = folder.glob("part-*.csv")
+def read_extract(folder: Path, name: str = "roster") -> list[list[str]]:
+    (file,) = folder.glob(f"extract={name}/*.csv")
     with file.open(newline="") as lines:
         return list(csv.reader(lines))
 
@@ -55,8 +56,9 @@ def test_spellings_of_a_claimant_do_not_multiply_their_row(spark, partners):
 
 def test_each_target_gets_its_rows_once_and_in_order(partners, warehouse):
     root = Path(warehouse.path("extracts/volunteers"))
-    root.mkdir(parents=True)
-    (root / "_notes.txt").write_text("not the job's")
+    notes = root / "target_type=state/target_key=PA/notes.csv"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("the partner's\nown file")
     for _ in range(2):
         assert not volunteer_export.export_volunteers(partners, warehouse).failed
 
@@ -68,7 +70,8 @@ def test_each_target_gets_its_rows_once_and_in_order(partners, warehouse):
     assert emails("target_type=state/target_key=PA") == ["bo@x.example", "ADA@x.example", "cy@x.example"]
     assert emails("target_type=source_code/target_key=allies") == ["ADA@x.example", "cy@x.example"]
     assert emails("target_type=state/target_key=VT") == []
-    assert not (root / "target_type=source_code/target_key=off").exists() and (root / "_notes.txt").exists()
+    assert not (root / "target_type=source_code/target_key=off").exists()
+    assert notes.exists() and volunteer_export.volunteer_extracts(warehouse).read().count() == 5
 
 
 def test_unknown_target_keys_are_an_error(partners, warehouse):
@@ -121,7 +124,7 @@ def test_default_targets_are_added_once_and_leave_registered_ones_alone(given, w
     ]
     assert rows(volunteer_export.register_default_targets(inputs, warehouse).where("is_new")) == []
 
-    registry = volunteer_export.with_registered_targets(inputs, warehouse).export_targets
+    registry = landed_inputs(inputs, warehouse).export_targets
     assert registry.count() == 52
     assert rows(registry.where("target_key IN ('PA', 'vote-net')"), "enabled", "source_codes") == [
         (False, []),
@@ -184,10 +187,10 @@ def test_an_event_gets_its_roster_and_a_summary_in_time_order(given, warehouse):
         (3, 1, "a@x", "First"),
     ]
 
-    rosters = Path(warehouse.path("extracts/event_rosters"))
-    assert [folder.name for folder in rosters.glob("event_id=*")] == ["event_id=1"]
-    assert [line[8] for line in read_extract(rosters / "event_id=1")] == ["organization", "7", "", "First"]
-    assert read_extract(Path(warehouse.path("extracts/event_summaries")) / "event_id=1") == [
+    events = Path(warehouse.path("extracts/events"))
+    assert [folder.name for folder in events.glob("event_id=*")] == ["event_id=1"]
+    assert [line[8] for line in read_extract(events / "event_id=1")] == ["organization", "7", "", "First"]
+    assert read_extract(events / "event_id=1", "summary") == [
         ["session_et", "signups", "cancelled", "active", "people"],
         ["", "1", "0", "1", "0"],
         ["2026-10-05 10:00 AM", "1", "1", "0", "1"],

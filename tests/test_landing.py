@@ -129,7 +129,7 @@ def test_commands_build_on_what_earlier_ones_landed(spark, morning, warehouse, c
 
     assert run("sync-users", "--states", "pa") == 0
     assert run("sync-users") == 1
-    assert run("daily", "--jobs", "volunteer_export_job") == 0
+    assert run("daily", "--run-date", "2026-10-20", "--jobs", "volunteer_export_job") == 0
     assert rows(daily.day_summary(warehouse, day(20)), "row_count") == [3]
 
     assert run("query", "users_current", "--save") == 0
@@ -137,7 +137,8 @@ def test_commands_build_on_what_earlier_ones_landed(spark, morning, warehouse, c
     assert run("publish", "--views", "users_current", "--sql", "SELECT upper(email) FROM users_current") == 0
     assert "STORED WI" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="2"):
-        run("export-volunteers", "--targets", "nobody")
+        run("export-volunteers", "--run-date", "2026-10-20", "--targets", "nobody")
+    assert "not enabled export targets: nobody" in capsys.readouterr().err
 
 
 def test_a_dry_run_writes_nothing_and_shows_no_contact_details(spark, given, warehouse, capsys):

@@ -85,14 +85,14 @@ def test_a_table_cannot_lie_outside_its_own_folder(warehouse, name):
 def test_extracts_keep_order_and_every_character_across_part_files(spark, tmp_path):
     texts = [" padded\t", 'say "hi", ok', "two\nlines", "cr\r\nlf\r", "#hash", "back\\slash\\", "", None, "é😀", '""']
     data = [("big" if n % 4 else "small/one", n, texts[n % len(texts)]) for n in range(400)]
-    extracts = Extracts(spark, str(tmp_path), "who string", {"n": "Number", "text": "Free Text"})
+    extracts = Extracts(spark, str(tmp_path), "who string", "notes", {"n": "Number", "text": "Free Text"})
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         extracts.write(local_rows(spark, data, "who string, n int, text string"), [F.desc("n")])
 
     def expected(who: str) -> list[list[str]]:
         return [[str(n), text or ""] for key, n, text in reversed(data) if key == who]
 
-    parts = [list(csv.reader(part.open(newline=""))) for part in sorted((tmp_path / "who=big").glob("*.csv"))]
+    parts = [list(csv.reader(part.open(newline=""))) for part in sorted(tmp_path.glob("who=big/extract=notes/*.csv"))]
     assert len(parts) > 1 and all(part[0] == ["Number", "Free Text"] for part in parts)
     assert [line for part in parts for line in part[1:]] == expected("big")
     assert rows(extracts.read_numbered()) == [
