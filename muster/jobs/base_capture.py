@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from muster.jobs.publish import publish_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
 from muster.operators.small import collect_small, hold_if_small, local_rows, restrict
-from muster.parallel import concurrently, together
+from muster.parallel import concurrently
 from muster.plans.bases import typed
-from muster.plans.bases.catalog import PlannedTable
+from muster.plans.bases.catalog import Bases, PlannedTable
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
 from muster.session import scratch_folder
 from muster.sources.inputs import Inputs
@@ -27,6 +27,14 @@ def history_table(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshots("record_history", HISTORY_SCHEMA, scope="base_key")
 
 
+def records_with_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The given records, and the stored history of the base-days that they do not cover."""
+    base_day = ["base_id", "as_of_date"]
+    given, history = inputs.or_empty("base_records"), history_table(warehouse).read()
+    uncovered = history.select(base_day).distinct().join(given.select(base_day).distinct(), base_day, "left_anti")
+    return given.unionByName(restrict(history, uncovered, prune_on="as_of_date").select(given.columns))
+
+
 def typed_table_path(warehouse: Warehouse, typed_table: str) -> str:
     """Where a typed table is stored. Its files carry its schema, which changes with the base."""
     return warehouse.path(f"bases/{typed_table}")
@@ -43,13 +51,13 @@ class BaseCapture:
         table_key: str | None = None,
     ):
         self._spark = warehouse.spark
+        self._inputs = inputs
         self._warehouse = warehouse
-        self._layer = InterfaceLayer(inputs.with_frames(user_snapshots=inputs.or_empty("user_snapshots")))
+        self._table_key = table_key
         self._report = Report(warehouse, "base_capture")
         self._misfits: dict[tuple[str, str], int] = {}
-        self._table_key = table_key
 
-        tables = self._layer.bases.tables
+        tables = Bases(inputs.base_sources, inputs.base_records).tables
         if unknown := set(base_keys or ()) - {table.base_key for table in tables}:
             raise ValueError(f"no captured tables in bases: {', '.join(sorted(unknown))}")
         self._tables = [table for table in tables if base_keys is None or table.base_key in base_keys]
@@ -60,10 +68,19 @@ class BaseCapture:
         for key in sorted({table.base_key for table in self._tables if not table.has_valid_base_key}):
             self._report.note(FAILURE, "bad_base_key", key, "use a-z first, then a-z, digits and single underscores")
         valid_keys = sorted({table.base_key for table in self._tables if table.has_valid_base_key})
-        self._report.isolate(valid_keys, self._capture)
+        recorded = self._report.isolate(valid_keys, self._write_history)
+
+        # Going on from the history means that a base which was not delivered today keeps its last records.
+        layer = InterfaceLayer(
+            self._inputs.with_frames(
+                base_records=records_with_history(self._inputs, self._warehouse),
+                user_snapshots=lambda: self._inputs.or_empty("user_snapshots"),
+            )
+        )
+        self._report.isolate(recorded, lambda keys: self._write_typed(layer.bases, keys))
         self._report_columns()
         try:
-            publish_views(self._layer, CANONICAL_VIEWS)
+            publish_views(layer, CANONICAL_VIEWS)
         except Exception as error:
             self._report.note(FAILURE, "views_not_refreshed", "canonical views", describe(error))
         return self._report.close()
@@ -71,7 +88,7 @@ class BaseCapture:
     def stored_tables(self) -> dict[str, DataFrame]:
         """The typed tables of this capture as they are stored, by name."""
         spark = self._spark
-        names = [table.typed_table for table in self._typed(self._tables) if table.has_valid_base_key]
+        names = [table.typed_table for table in self._typed_tables]
         paths = {name: path for name in names if exists(spark, path := typed_table_path(self._warehouse, name))}
         return dict(zip(paths, concurrently(spark, lambda path: spark.read.parquet(path), paths.values())))
 
@@ -79,16 +96,13 @@ class BaseCapture:
         """Per stored column: its type, its table's size, how many values it has, and this run's misfits."""
         return typed.column_summary(self._spark, self.stored_tables(), self._misfits)
 
-    def _typed(self, tables: Sequence[PlannedTable]) -> list[PlannedTable]:
-        return [table for table in tables if self._table_key in (None, table.table_key)]
+    @property
+    def _typed_tables(self) -> list[PlannedTable]:
+        return [t for t in self._tables if t.has_valid_base_key and self._table_key in (None, t.table_key)]
 
-    def _capture(self, base_keys: Sequence[str]) -> None:
-        tables = [table for table in self._tables if table.base_key in base_keys]
+    def _write_history(self, base_keys: Sequence[str]) -> None:
         # A base's day is replaced as a whole, so its history covers all its tables even when one is asked for.
-        together(self._spark, lambda: self._write_history(tables), lambda: self._write_typed(self._typed(tables)))
-
-    def _write_history(self, tables: Sequence[PlannedTable]) -> None:
-        records = self._layer.bases.records
+        records, tables = self._inputs.base_records, [table for table in self._tables if table.base_key in base_keys]
         captured = local_rows(
             self._spark,
             [(t.base_id, t.base_key, t.base_type, t.state, t.table_name, t.table_key) for t in tables],
@@ -101,8 +115,8 @@ class BaseCapture:
             restrict(records, wanted, prune_on="as_of_date").distinct(), [tuple(day.values()) for day in days]
         )
 
-    def _write_typed(self, tables: Sequence[PlannedTable]) -> None:
-        spark, bases = self._spark, self._layer.bases
+    def _write_typed(self, bases: Bases, base_keys: Sequence[str]) -> None:
+        spark, tables = self._spark, [table for table in self._typed_tables if table.base_key in base_keys]
         self._misfits.update(typed.count_misfits(bases, tables))
         landed = typed.as_landed(tables, self._misfits)
 
@@ -121,7 +135,7 @@ class BaseCapture:
         staging.replace(local_rows(spark, [], records.schema))
 
     def _report_columns(self) -> None:
-        for table in self._typed(self._tables):
+        for table in self._typed_tables:
             for column in table.columns:
                 where = f"{table.typed_table}.{column.column_name}"
                 if column.collided:

@@ -1,18 +1,14 @@
 """Reading the warehouse back as inputs, so that views see all history while the input folder has only today's."""
 
-from pyspark.sql import DataFrame
-
-from muster.jobs.base_capture import history_table
+from muster.jobs.base_capture import history_table, records_with_history
 from muster.jobs.board_capture import structure_table, task_table
 from muster.jobs.portal_landing import snapshot_table
 from muster.jobs.tracker_capture import cell_table
 from muster.jobs.training_sync import signup_table
-from muster.jobs.volunteer_export import target_table
-from muster.operators.small import broadcast_if_small
-from muster.plans.exports.roster import TARGET
+from muster.jobs.volunteer_export import target_table, targets_with_defaults
 from muster.plans.portal.pulls import CLAIMS, USERS
 from muster.sources.inputs import Inputs
-from muster.sources.storage import Table, Warehouse
+from muster.sources.storage import Warehouse
 
 
 def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
@@ -21,12 +17,6 @@ def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     Snapshots and parsed captures are read from the warehouse, which also spares parsing them again. Stored
     records and export targets only fill in what the inputs lack, since the inputs can hold more than a job keeps.
     """
-
-    def completed(name: str, table: Table, key: list[str]) -> DataFrame:
-        given = inputs.or_empty(name)
-        further = table.read().join(broadcast_if_small(given.select(key).distinct()), key, "left_anti")
-        return given.unionByName(further.select(given.columns))
-
     snapshots = {
         "user_snapshots": snapshot_table(warehouse, USERS),
         "shift_snapshots": snapshot_table(warehouse, CLAIMS),
@@ -39,10 +29,10 @@ def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     }
     openers = {name: table.read for name, table in snapshots.items() if table.is_seeded()}
     openers |= {name: table.read for name, table in parsed.items() if table.exists()}
-    if (records := history_table(warehouse)).exists():
-        openers["base_records"] = lambda: completed("base_records", records, ["base_id", "as_of_date"])
-    if (targets := target_table(warehouse)).is_seeded():
-        openers["export_targets"] = lambda: completed("export_targets", targets, TARGET)
+    if history_table(warehouse).exists():
+        openers["base_records"] = lambda: records_with_history(inputs, warehouse)
+    if target_table(warehouse).is_seeded():
+        openers["export_targets"] = lambda: targets_with_defaults(inputs, warehouse)
     return inputs.with_frames(**openers)
 
 

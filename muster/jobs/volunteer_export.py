@@ -67,6 +67,12 @@ def register_default_targets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return defaults
 
 
+def targets_with_defaults(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The given targets and the stored registry's further ones. For a target in both, the given row decides."""
+    given = inputs.or_empty("export_targets")
+    return given.unionByName(target_table(warehouse).read().join(given, TARGET, "left_anti"))
+
+
 def volunteer_export_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Write all roster extracts, and return their rows as they stand in the CSV files."""
     warehouse = Warehouse.scratch(spark)

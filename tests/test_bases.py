@@ -238,6 +238,16 @@ def test_a_table_that_cannot_be_written_costs_only_itself(typed_bases, warehouse
     ]
 
 
+def test_a_base_that_was_not_delivered_keeps_its_tables_but_an_emptied_table_does_not(given, warehouse):
+    registry = [base("pa", {"Sites": ["Name"], "Notes": ["Text"]}), base("oh", {"Sites": ["Name"]})]
+    yesterday = [record("pa", "Sites", "r1", {}, at(19)), record("oh", "Sites", "r2", {}, at(19))]
+    for delivered in (yesterday, [record("pa", "Notes", "r3", {})]):
+        capture = BaseCapture(given(base_sources=registry, base_records=delivered), warehouse)
+        assert not capture.run().failed
+    stored = {name: rows(table, "_record_id") for name, table in capture.stored_tables().items()}
+    assert stored == {"oh__sites": ["r2"], "pa__notes": ["r3"], "pa__sites": []}
+
+
 def test_capturing_an_unknown_base_is_an_error(typed_bases, warehouse):
     with pytest.raises(ValueError, match="nowhere"):
         BaseCapture(typed_bases, warehouse, ["nowhere"])
