@@ -72,9 +72,12 @@ STEPS: dict[str, Step] = {
     "volunteer_export_job": _export,
 }
 
+# The jobs whose output is out of date once a given job has run again.
+DEPENDENTS = {"shift_landing_job": ["volunteer_export_job"], "user_sync_job": ["volunteer_export_job"]}
+
 
 def ledger_table(warehouse: Warehouse) -> Table:
-    """How each job of each day ended: ``ok``, ``partial`` if some scopes failed, or ``failed`` outright."""
+    """Each job of each day: ``ok``, ``partial`` if some scopes failed, ``failed`` outright, or ``outdated``."""
     return warehouse.table("daily_runs", LEDGER_SCHEMA, ["run_date", "job"])
 
 
@@ -101,16 +104,21 @@ def run_day(
     wanted = [job for job in STEPS if jobs is None or job in jobs]
     statuses = {row["job"]: row["status"] for row in collect_small(day_summary(warehouse, run_date), "daily jobs")}
 
+    def enter(job: str, status: str, row_count: int | None = None, failed_scopes: int | None = None) -> None:
+        entry = (run_date, list(STEPS).index(job) + 1, job, status, row_count, failed_scopes)
+        ledger_table(warehouse).replace_partitions(local_rows(warehouse.spark, [entry], LEDGER_SCHEMA))
+        statuses[job] = status
+
     for job in wanted:
         if jobs is None and statuses.get(job) in ("ok", "partial"):
             log.info("%s has already run for %s", job, run_date)
             continue
-        status, row_count, failed_scopes = _attempt(job, inputs, warehouse, run_date)
+        for dependent in statuses.keys() & DEPENDENTS.get(job, ()):
+            enter(dependent, "outdated")
+        result = _attempt(job, inputs, warehouse, run_date)
         if job == stop_after:
             break
-        entry = (run_date, list(STEPS).index(job) + 1, job, status, row_count, failed_scopes)
-        ledger_table(warehouse).replace_partitions(local_rows(warehouse.spark, [entry], LEDGER_SCHEMA))
-        statuses[job] = status
+        enter(job, *result)
     return Outcome("daily_run", failures=sum(statuses.get(job) != "ok" for job in wanted))
 
 

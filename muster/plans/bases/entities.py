@@ -17,7 +17,7 @@ from muster.functions.reading import read_boolean, read_rounded
 
 @dataclass(frozen=True)
 class Link:
-    """A reference to a record of another table in the same base, held by the first of ``columns`` that exists."""
+    """A pointer to a record of another table in the same base, held by the first of ``columns`` that exists."""
 
     name: str
     table_key: str

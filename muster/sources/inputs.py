@@ -55,6 +55,30 @@ SCHEMAS = {
         source_code string, external_flag string""",
 }
 
+# The only columns that are relied on to have a value. Any other may be null, repeated or malformed.
+NEVER_NULL = {
+    "user_snapshots": ["as_of_date", "state"],
+    "shift_snapshots": ["as_of_date", "state"],
+    "portal_pulls": ["page_id", "feed", "state", "pulled_at"],
+    "training_pages": ["page_id", "as_of_date", "state", "path"],
+    "base_sources": ["base_id", "name", "state", "base_type", "base_key", "enabled", "upsert_enabled"],
+    "base_records": ["as_of_date", "synced_at", "base_id", "table_name", "record_id"],
+    "board_sources": [
+        "project_gid",
+        "name",
+        "state",
+        "project_kind",
+        "email_from_notes",
+        "phone_from_notes",
+        "enabled",
+    ],
+    "board_captures": ["as_of_date", "captured_at", "project_gid", "resource_type", "gid", "payload"],
+    "tracker_rows": ["workbook_id", "synced_at", "tab", "row_no", "cells"],
+    "event_signups": ["signup_id", "event_id"],
+    "export_targets": ["target_key", "target_type", "sheet_title", "enabled"],
+    "code_archive": [],
+}
+
 # What the capture jobs make of the raw tables. Where one is given, queries use it instead of parsing again.
 PARSED_TABLES = ("board_tasks", "board_structures", "tracker_cells", "training_signups")
 

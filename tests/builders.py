@@ -1,6 +1,7 @@
 """Building small input rows and reading results. All people, addresses and numbers in the tests are made up."""
 
 import json
+import random
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from muster.operators.small import local_rows
-from muster.sources.inputs import SCHEMAS
+from muster.sources.inputs import NEVER_NULL, SCHEMAS
 
 NBSP, ZERO_WIDTH = "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH SPACE}"
 
@@ -129,6 +130,21 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def roughened(source: str, folder: Path) -> str:
+    """A shuffled copy of a folder of tables, with nulls and repeated rows wherever the library allows them."""
+    chance, tables = random.Random(0), {}
+    for table in SCHEMAS:
+        content = pq.read_table(f"{source}/{table}.parquet").to_pylist()
+        for row in content if not table.endswith("_sources") else ():
+            # Seeding by the row keeps its copies equal to it.
+            own_chance = random.Random(repr(row))
+            row.update({name: None for name in row if name not in NEVER_NULL[table] and own_chance.random() < 0.04})
+        if table in ("user_snapshots", "shift_snapshots", "base_records", "board_captures", "code_archive"):
+            content += chance.sample(content, len(content) // 10)
+        tables[table] = chance.sample(content, len(content))
+    return write_tables(folder, **tables)
+
+
 def rows(frame: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values if one column is asked for. Null sorts first."""
     found = [tuple(row.values()) for row in frame.select(*(columns or frame.columns)).toArrow().to_pylist()]

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run many tiny jobs, for which the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -29,9 +31,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """A folder with a full set of realistic, dirty input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root() -> Path:
+    """The folder with full sets of realistic input tables, in several sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture

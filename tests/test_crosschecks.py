@@ -27,7 +27,7 @@ from muster.jobs import (
 from muster.plans.catalog import QUERIES
 from muster.sources.inputs import SCHEMAS
 from muster.streaming import latest_records, portal_roster, pull_landing, submission_counts
-from tests.builders import write_tables
+from tests.builders import roughened, write_tables
 
 ESTIMATES = {"approx_claim_lead_time", "incident_category_suggestion", "signup_cancellation_risk"}
 
@@ -62,7 +62,10 @@ DOES_NOT_SCALE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, tmp_path_factory, spark) -> dict[str, str]:
-    return {"sample": sample_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    return {
+        "sample": roughened(sample_dir, tmp_path_factory.mktemp("sample")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")

@@ -84,8 +84,8 @@ def test_with_one_outcome_everyone_gets_its_share(spark, given, past, share):
     assert rows(signup_cancellation_risk(spark, given(event_signups=[*history, *upcoming]))) == [(8, 1, share)]
 
 
-def test_most_held_out_reports_get_their_own_category(spark, sample_dir):
-    suggested = incident_category_suggestion(spark, sample_dir.replace("sf0.01", "sf0.1"))
+def test_most_held_out_reports_get_their_own_category(spark, data_root):
+    suggested = incident_category_suggestion(spark, str(data_root / "sf0.1"))
     hits = rows(suggested.dropna().selectExpr("given_category = suggested_category AS hit"), "hit")
     assert len(hits) >= 50 and sum(hits) / len(hits) >= 0.75
 

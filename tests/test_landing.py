@@ -94,7 +94,7 @@ def test_reloading_claims_keeps_the_old_table_when_nothing_came(given, warehouse
     assert [reload("shift_id\n1\n1"), reload("shift_id\n2"), reload("shift_id\n")] == [[1, 1], [2], [2]]
 
 
-def test_a_restart_repeats_only_the_jobs_that_did_not_finish(given, warehouse, monkeypatch):
+def test_a_restart_repeats_only_the_jobs_that_are_unfinished_or_outdated(given, warehouse, monkeypatch):
     calls = []
 
     def step(name: str, failures: int = 0, crashes_once: bool = False):
@@ -108,6 +108,7 @@ def test_a_restart_repeats_only_the_jobs_that_did_not_finish(given, warehouse, m
 
     steps = {"a": step("a", failures=2), "b": step("b", crashes_once=True), "c": step("c"), "d": step("d")}
     monkeypatch.setattr(daily, "STEPS", steps)
+    monkeypatch.setattr(daily, "DEPENDENTS", {"b": ["d"]})
     inputs = given()
 
     assert daily.run_day(inputs, warehouse, stop_after="c").failed
@@ -122,6 +123,12 @@ def test_a_restart_repeats_only_the_jobs_that_did_not_finish(given, warehouse, m
         (4, "ok"),
     ]
 
+    calls.clear()
+    steps["b"] = step("b")
+    daily.run_day(inputs, warehouse, jobs=["b"])
+    daily.run_day(inputs, warehouse)
+    assert calls == ["b", "d"]
+
 
 def test_commands_build_on_what_earlier_ones_landed(spark, morning, warehouse, capsys):
     def run(*arguments: str) -> int:
