@@ -14,7 +14,7 @@ from muster.operators.small import local_rows
 from muster.sources.paths import any_match
 from muster.sources.storage import listing_per_core, writing_per_core
 
-# Values survive the round trip exactly, padding, quotes and line breaks included.
+# Values are read back exactly as written, padding, quotes and line breaks included.
 CSV_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
@@ -31,7 +31,7 @@ class Extracts:
 
     The extract is the subfolder ``extract=<name>`` of the recipient's folder. Only that is ever replaced, so
     whatever they keep beside it is safe. A large extract is written by many tasks, as part files that each
-    have the header and follow one another in the order of their names. ``headers`` maps each column to its
+    have the header and follow one another in the order of their numbers. ``headers`` maps each column to its
     heading.
     """
 
@@ -71,7 +71,9 @@ class Extracts:
     def read_numbered(self) -> DataFrame:
         """Like :meth:`read`, with ``row_no`` giving the place at which each row stands in its extract."""
         # A multi-line CSV file is never split, so one task reads it from its first row to its last.
-        return number_pieces(self.read(), F.input_file_name(), self.key).select(*self.key, "row_no", *self.headers)
+        name = F.substring_index(F.input_file_name(), "/", -1)
+        by_number = F.struct(F.length(name).alias("digits"), name.alias("name"))
+        return number_pieces(self.read(), by_number, self.key).select(*self.key, "row_no", *self.headers)
 
     @property
     def _folders(self) -> list[str]:

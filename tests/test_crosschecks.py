@@ -77,7 +77,7 @@ def runs(spark, folders, request):
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         started: dict[tuple[str, str], Future] = {(c["name"], c["tables"]): pool.submit(run, **c) for c in cases}
         yield started
         pool.shutdown(cancel_futures=True)
