@@ -53,7 +53,7 @@ def all_matches(text: Text, pattern: str, group: int = 0) -> Column:
 
 def cut_first(text: Text, pattern: str) -> Column:
     """The text without the first match of a pattern; later matches stay."""
-    return F.array_join(F.split(text, pattern, 2), "")
+    return F.regexp_replace(text, f"(?:{pattern})(?<rest>(?s:.*+))", "${rest}")
 
 
 def slug(text: Text, separator: str) -> Column:

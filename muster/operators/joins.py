@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has one row per key, splitting hot keys over tasks.
@@ -20,6 +22,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop("_key")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """A left :func:`lookup` in a ``table`` whose every key stands for many rows, such as one of bulk loads.
+
+    Each key is spread over :data:`SALTS` partitions by the hash of the rows' ``spread_by``. The table is copied
+    that often, which is cheap exactly because its keys are so much fewer than the rows.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return lookup(salted, copies, [*on, "_salt"]).drop("_salt")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

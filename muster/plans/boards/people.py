@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.identity import PERSON, family_name, given_name, norm_email
 from muster.functions.text import Text, empty_as_null, squeeze, tidy
-from muster.operators.joins import lookup, stack
+from muster.operators.joins import lookup, salted_lookup, stack
 from muster.operators.sharing import fence
 from muster.operators.snapshots import top_row
 from muster.plans.boards.captures import Boards, with_project_names
@@ -61,7 +61,8 @@ def ever_tracked(boards: Boards) -> DataFrame:
         F.sort_array(F.collect_set("source_tags")).alias("source_codes_ever"),
     )
     board_dates = sightings.groupBy("project_gid").agg(F.max("as_of_date").alias("board_date"))
-    return lookup(people.select("*", "newest.*").drop("newest"), board_dates, ["project_gid"]).select(
+    people = people.select("*", "newest.*").drop("newest")
+    return salted_lookup(people, board_dates, ["project_gid"], spread_by="email").select(
         *PERSON,
         given_name("task_name").alias("first_name"),
         family_name("task_name").alias("last_name"),

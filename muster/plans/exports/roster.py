@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from muster.functions.reading import read_timestamp
 from muster.functions.times import utc_date
 from muster.operators.numbering import number_rows
+from muster.operators.sharing import fence
 from muster.operators.small import broadcast_if_small
 from muster.plans.portal import accounts, claims
 
@@ -47,7 +48,7 @@ def sheet_order() -> list[Column]:
 
 def roster_rows(users: DataFrame, latest_claims: DataFrame, run_date: date) -> DataFrame:
     """One row per state and ``email_key``, the lower-cased email, that was ever in the portal."""
-    histories = accounts.account_histories(users.where("email <> ''"), F.lower("email"))
+    histories = fence(accounts.account_histories(users, F.lower("email"))).where("email_key <> ''")
     people = (
         accounts.with_activity(histories, users)
         .select("state", "email_key", "newest.*", "is_active", F.col("codes").alias("codes_ever"))

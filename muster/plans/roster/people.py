@@ -9,7 +9,7 @@ from muster.functions.identity import PERSON, norm_email, norm_phone
 from muster.functions.reading import read_timestamp
 from muster.functions.text import tidy
 from muster.functions.times import utc_date, utc_hour
-from muster.operators.joins import lookup, stack
+from muster.operators.joins import salted_lookup, stack
 from muster.operators.sharing import fence
 from muster.operators.snapshots import top_row
 from muster.plans.portal import accounts, claims
@@ -91,7 +91,8 @@ def flag_bulk_uploads(portal: DataFrame, bulk_people: int = BULK_HOUR_PEOPLE) ->
     bulk_hours = join_hours(portal, bulk_people).where("is_bulk_hour").select("state", "join_hour", "is_bulk_hour")
     is_bulk = F.isnotnull("is_bulk_hour") | F.lower("source_code").eqNullSafe(BULK_CODE)
     place = portal.columns.index("joined_at") + 1
-    return lookup(portal.withColumn("join_hour", utc_hour("joined_at")), bulk_hours, ["state", "join_hour"]).select(
+    by_hour = portal.withColumn("join_hour", utc_hour("joined_at"))
+    return salted_lookup(by_hour, bulk_hours, ["state", "join_hour"], spread_by="email").select(
         *portal.columns[:place], is_bulk.alias("is_bulk_upload"), *portal.columns[place:]
     )
 

@@ -14,7 +14,7 @@ from muster.plans.exports import queries
 from muster.plans.exports.registry import PARTNER_SIZE
 from muster.plans.exports.roster import HEADINGS
 from muster.sources.extracts import Extracts
-from tests.builders import account, at, claim, day, export_target, rows
+from tests.builders import account, at, claim, day, export_target, final_plan, rows
 
 
 def read_extract(folder: Path, name: str = "roster") -> list[list[str]]:
@@ -161,6 +161,11 @@ def test_a_padded_email_matches_nothing_in_the_migration_diff(spark, given):
     }
 
 
+def test_both_rosters_of_the_migration_diff_share_one_pass_over_the_history(spark, sample_dir):
+    plan = final_plan(queries.export_migration_diff(spark, sample_dir))
+    assert sum("FileScan" in line and "regional_admin" in line for line in plan.splitlines()) == 1
+
+
 def test_an_event_gets_its_roster_and_a_summary_in_time_order(given, warehouse):
     def signup(number: int, start, answers, **columns) -> dict:
         form = json.dumps([{"custom_field_name": name, "text_value": value} for name, value in answers])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from muster.operators import small
 from muster.operators.comparison import count_differences
 from muster.operators.components import connected_components
-from muster.operators.joins import lookup
+from muster.operators.joins import lookup, salted_lookup
 from muster.operators.numbering import number_rows, sort_across
 from muster.operators.sharing import fence
 from muster.operators.small import MAX_ROWS_SETTING, broadcast_if_small, collect_small, local_rows
@@ -80,6 +80,14 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates(spark, hot):
         assert rows(joined)[0] == (0, 15_000, 29_998)
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", **NO_AUTOMATIC_BROADCAST}):
+        joined = salted_lookup(hot, hot.groupBy("key").count().where("count > 1"), ["key"], spread_by="id")
+        per_task = rows(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("count")))
+    _, sizes, matches = zip(*per_task)
+    assert (sum(sizes), sum(matches)) == (30_000, 15_000) and max(sizes) < 30_000 / 4
+
+
 def test_a_fenced_aggregate_is_shuffled_once_for_two_consumers(hot):
     totals = fence(hot.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")))
     assert "ReusedExchange" in final_plan(totals.select("low").union(totals.where("key > 5").select("high")))
