@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with clock changes of its own, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
