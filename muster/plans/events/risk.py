@@ -15,7 +15,10 @@ from muster.session import checkpoint
 
 # Referring sites are hashed into this many slots, which bounds the model however many sites there are.
 SITE_SLOTS = 1 << 10
-LONGEST_LEAD_DAYS = 120
+
+# A signup dated after its session, or longer before it than this, has a wrong date and its lead is unknown.
+LONGEST_LEAD_DAYS = 180
+
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 30
 
@@ -44,8 +47,9 @@ def cancellation_risk(signups: DataFrame, run_date: date) -> DataFrame:
 def _numeric_features() -> dict[str, Column]:
     """What is known at the moment of signing up, besides the referring site."""
     lead_days = F.datediff(utc_date("utc_start_date"), utc_date("utc_created_date"))
+    lead_days = F.when(lead_days.between(0, LONGEST_LEAD_DAYS), lead_days)
     return {
-        "lead_days": F.least(F.greatest(lead_days, F.lit(0)), F.lit(LONGEST_LEAD_DAYS)),
+        "lead_days": F.zeroifnull(lead_days),
         "lead_unknown": lead_days.isNull().cast("int"),
         "has_organization": tidy(form_answer("Organization")).isNotNull().cast("int"),
         "has_profile": F.isnotnull("user__email_address").cast("int"),
