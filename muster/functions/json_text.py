@@ -25,6 +25,16 @@ _SCALAR = rf'"({_IN_STRING})"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _TAGGED_SCALAR = rf'"([^|"]++)\|"|(")\|({_IN_STRING}")'
 
 
+def declared(document: Text, schema: str) -> Column:
+    """An object whose members *are* known, as a struct. A member of the wrong type is null and costs no other.
+
+    Spark also hands back the start of a document that was cut off. So a document that did not fit entirely is
+    looked at again, and gives null unless it is well-formed.
+    """
+    parsed = F.from_json(document, f"{schema}, unfit string", {**STRICT, "columnNameOfCorruptRecord": "unfit"})
+    return let(parsed, lambda found: F.when(found["unfit"].isNull() | _is_object(found["unfit"]), found))
+
+
 def parse(document: Text) -> Column:
     """The value of a JSON document that is an object or a list."""
     return F.regexp_replace(F.ltrim(document, F.lit(" \t\r\n")), _SCALAR, '"$2|$1"')
@@ -115,6 +125,10 @@ def _entry_json(entry: Column) -> Column:
     return F.concat(_quote(entry["name"]), F.lit(":"), F.coalesce(encoded, F.lit("null")))
 
 
+def _is_object(document: Column) -> Column:
+    return F.json_object_keys(document).isNotNull()
+
+
 def _is_nested(value: Column) -> Column:
     return value.startswith("[") | value.startswith("{")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from muster.functions import contacts
 from muster.functions.identity import norm_email, norm_phone
-from muster.functions.json_text import STRICT
+from muster.functions.json_text import declared
 from muster.functions.reading import read_date, read_integer, read_timestamp
 from muster.functions.text import empty_as_null, tidy, trim
 from muster.operators.joins import stack
@@ -137,7 +137,7 @@ def _flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
     email, notes_without_email = contacts.split_email(F.col("task.notes"))
     phone, leftover_notes = contacts.split_phone("notes_without_email")
     parsed = (
-        raw_tasks.withColumn("task", F.from_json("payload", TASK_JSON, STRICT))
+        raw_tasks.withColumn("task", declared("payload", TASK_JSON))
         .withColumns(
             {
                 "section": F.get(own_memberships, 0)["section"],
@@ -187,7 +187,7 @@ def _flatten_projects(raw_projects: DataFrame) -> DataFrame:
     def listed(member: str) -> Column:
         return F.coalesce(f"project.{member}", F.array())
 
-    return raw_projects.withColumn("project", F.from_json("payload", PROJECT_JSON, STRICT)).select(
+    return raw_projects.withColumn("project", declared("payload", PROJECT_JSON)).select(
         *BOARD_DAY,
         F.col("project.name").alias("project_name"),
         "state",

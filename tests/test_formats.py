@@ -112,6 +112,17 @@ def test_broken_json_has_no_members(spark):
     assert evaluate(spark, lambda document: json_text.names(members(document)), broken) == [[]] * len(broken)
 
 
+def test_a_document_cut_off_anywhere_has_no_members(spark):
+    whole = '{"a": "x", "b": {"c": [{"d": null}, {"d": "y"}], "e": true}, "f": [1.5, false], "g": null, "h": 7}'
+    schema = "a string, b struct<c: array<struct<d: string>>, e: boolean>, f string, g string, h boolean"
+    cuts = [whole[:length] for length in range(len(whole))]
+
+    check(spark, lambda document: json_text.declared(document, schema)["a"], {**dict.fromkeys(cuts), whole: "x"})
+    check(spark, lambda document: F.size(json_text.names(members(document))), {**dict.fromkeys(cuts, 0), whole: 5})
+    lists = {**dict.fromkeys(f"[{whole}, {cut}" for cut in [*cuts, whole]), f"[{whole}]": 1}
+    check(spark, lambda document: F.array_size(json_text.items(json_text.parse(document))), lists)
+
+
 def test_html_text_decodes_entities_once(spark):
     fragments = ["Q&amp;A", "&amp;lt;", "Zo&euml;&#39;s &#x1F600;", "a &unknown; b & c", "1 &lt; 2", "&apos;x&quot;"]
     assert evaluate(spark, html_text.text, fragments) == [html.unescape(fragment) for fragment in fragments]
