@@ -18,6 +18,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark's file listings spell it: absolute, with its scheme, and without a final slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 class Marker:
     """A yes or no that outlives the application: a file that has content, or does not."""
 
