@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.llm.bpe import encode, load_vocabulary
+from muster.llm.class_model import score, train
 from muster.llm.credentials import STRONG_KINDS, find_credentials, span_list
 from muster.llm.line_spread import remove_widespread_lines
 from muster.llm.main_text import extract_main_text
 from muster.llm.mixing import interleave, tempered_mixture
+from muster.llm.near_duplicates import group_near_duplicates
 from muster.llm.quality import LINE_RULES, apply_quality_rules
 from muster.llm.tables import read_table
 
@@ -58,6 +60,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", *losses)
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of them. The rest, and null ids, are ``held_out``."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    docs = read_table(spark, data_dir, "documents")
+    scores = score(docs, train(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many tokens it has, and digests of their little-endian ids and of the text they decode to."""
     vocabulary = load_vocabulary()
@@ -66,9 +76,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digested(id_lists: pa.Array) -> pa.Array:
         of_ids = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
-        of_texts = [hashlib.sha256(text.encode()).hexdigest() for text in vocabulary.value.decode(id_lists)]
+        of_texts = [hashlib.sha256(text.encode()).hexdigest() for text in vocabulary.decode(id_lists)]
         columns = [id_lists.value_lengths().cast(pa.int64()), pa.array(of_ids, "string"), pa.array(of_texts, "string")]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", digested(encode("text", vocabulary)).alias("digests")).select("doc_id", "digests.*")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, and whether it is the one that stands for the group."""
+    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept", "component_size")
