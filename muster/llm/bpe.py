@@ -70,7 +70,7 @@ class Vocabulary:
         """The text of each non-null list. Unknown ids are skipped, and malformed UTF-8 becomes U+FFFD."""
         unknown = len(self.spellings) - 1
         for id_list in id_lists:
-            ids = id_list.values.fill_null(unknown).to_numpy()
+            ids = id_list.values.drop_null().to_numpy()
             spelled = self.spellings.take(np.minimum(ids.view(np.uint32), unknown))
             yield _concatenated(spelled).tobytes().decode(errors="replace")
 
@@ -138,6 +138,7 @@ class _PairIndex:
         self.gaps = starts + np.arange(len(starts))
         self.after = np.arange(1, len(self.tokens) + 1, dtype=np.int32)
         self.before = self.after - 2
+        self.rank_type = np.min_scalar_type(len(vocabulary.merges))
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
         self._index(np.arange(len(self.tokens) - 1, dtype=np.int32))
@@ -175,7 +176,8 @@ class _PairIndex:
         mergeable = np.flatnonzero(ranks >= 0)
         if not len(mergeable):
             return
-        by_rank = mergeable[ranks[mergeable].argsort()]
+        # A stable sort of narrow numbers is a radix sort, and leaves each rank's positions in the order of memory.
+        by_rank = mergeable[ranks[mergeable].astype(self.rank_type).argsort(kind="stable")]
         at, ranks = at[by_rank], ranks[by_rank]
         for start, stop in pairwise([0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(at)]):
             rank = ranks.item(start)
