@@ -29,6 +29,8 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns that were :func:`packed`, with the ``added`` ones following or replacing them."""
-    own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
-    columns = {name: column for name, column in own.items() if name in added or name.lower() not in added}
-    return rows.select(*(column.alias(name) for name, column in {**columns, **added}.items()))
+    # Added first, since within one select a name inside a lambda would resolve to an unpacked column before it.
+    finished = rows.select("row", *(column.alias(name) for name, column in added.items()))
+    names = [name for name in rows.schema["row"].dataType.names if name in added or name.lower() not in added]
+    columns = {name: F.col("row")[name] for name in names} | {name: F.col(name) for name in added}
+    return finished.select(*(column.alias(name) for name, column in columns.items()))
