@@ -30,6 +30,7 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Libraries disagree on whether the newest characters are letters, so texts with any are cut by the format's own.
 _NEW_CHARACTER = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}\p{Co}]"
 _NO_TOKEN = -1
+_INDEXED_AT_A_TIME = 1 << 17
 
 
 class Vocabulary:
@@ -62,22 +63,10 @@ class Vocabulary:
         return np.where(self._keys[found] == keys, self._ranks[found], -1)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of non-null texts."""
-        parts = [self._encode_together(texts[part]) for part in slices(texts)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    def decode(self, id_lists: pa.ListArray) -> Iterator[str]:
-        """The text of each non-null list. Unknown ids are skipped, and malformed UTF-8 becomes U+FFFD."""
-        unknown = len(self.spellings) - 1
-        for id_list in id_lists:
-            ids = id_list.values.drop_null().to_numpy()
-            spelled = self.spellings.take(np.minimum(ids.view(np.uint32), unknown))
-            yield _concatenated(spelled).tobytes().decode(errors="replace")
-
-    def _encode_together(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of non-null texts, whose words are all merged in one index."""
         has_new = pc.match_substring_regex(texts, _NEW_CHARACTER).to_pylist()
         cut = [pa.array(self._words(text.as_py(), new), pa.string()) for text, new in zip(texts, has_new, strict=True)]
-        words = pa.concat_arrays(cut).dictionary_encode()
+        words = pa.chunked_array(cut, pa.string()).combine_chunks().dictionary_encode()
         encoded = _PairIndex(self, words.dictionary).merge_all()
 
         added_as = pc.index_in(words.dictionary, pa.array(self.added, pa.string())).fill_null(-1).to_numpy()
@@ -86,6 +75,14 @@ class Vocabulary:
         by_word = entries.take(entry[words.indices.to_numpy()])
         return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of([len(own) for own in cut])), by_word.values)
 
+    def decode(self, id_lists: pa.ListArray) -> Iterator[str]:
+        """The text of each non-null list. Unknown ids are skipped, and malformed UTF-8 becomes U+FFFD."""
+        unknown = len(self.spellings) - 1
+        for id_list in id_lists:
+            ids = id_list.values.drop_null().to_numpy()
+            spelled = self.spellings.take(np.minimum(ids.view(np.uint32), unknown))
+            yield _concatenated(spelled).tobytes().decode(errors="replace")
+
     def _words(self, text: str, has_new_character: bool) -> list[str]:
         """The text cut into words. An added token is a word of its own, wherever it stands."""
         cut = _cut_by_library if has_new_character else _cut_by_pattern
@@ -109,8 +106,10 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts):
+                yield vocabulary.encode(texts[part])
 
     return encoded(whole_text(text))
 
@@ -141,7 +140,8 @@ class _PairIndex:
         self.rank_type = np.min_scalar_type(len(vocabulary.merges))
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._index(np.arange(len(self.tokens) - 1, dtype=np.int32))
+        for start in range(0, len(self.tokens) - 1, _INDEXED_AT_A_TIME):
+            self._index(self.before[start + 1 : start + 1 + _INDEXED_AT_A_TIME])
 
     def merge_all(self) -> pa.ListArray:
         """The tokens of each word once no pair is left to merge."""

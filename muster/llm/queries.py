@@ -1,6 +1,7 @@
 """Each operator on the whole ``documents`` or ``pages`` table of a folder, with its default parameters."""
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,11 +75,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Applied straight to the encoder's column, this runs in the same worker, so the ids never travel.
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digested(id_lists: pa.Array) -> pa.Array:
-        of_ids = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
-        of_texts = [hashlib.sha256(text.encode()).hexdigest() for text in vocabulary.decode(id_lists)]
-        columns = [id_lists.value_lengths().cast(pa.int64()), pa.array(of_ids, "string"), pa.array(of_texts, "string")]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+    def digested(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            of_ids = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
+            of_texts = [hashlib.sha256(text.encode()).hexdigest() for text in vocabulary.decode(id_lists)]
+            columns = [id_lists.value_lengths().cast(pa.int64()), pa.array(of_ids), pa.array(of_texts)]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", digested(encode("text", vocabulary)).alias("digests")).select("doc_id", "digests.*")
