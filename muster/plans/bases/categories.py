@@ -1,63 +1,82 @@
-"""Suggesting a category for an incident report from its narrative, to speed up triage on a busy day."""
+"""Suggesting a category for an incident report from its narrative, to speed up triage on a busy day.
+
+The model is naive Bayes, held as a table of the words that each category was seen with. A category's word
+frequencies are smoothed towards those of all reports. A word that it never had then costs every category the same,
+so a report is compared only with the categories that it shares a word with, however many words and categories exist.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.text import all_matches, tidy
 from muster.functions.times import utc_date
-from muster.operators.small import collect_small, local_rows
+from muster.operators.joins import lookup
 from muster.session import checkpoint
 
-# The model is a table of categories by words. It knows the commonest words, and fewer of them if there are
-# many categories, so it never has more than MODEL_CELLS entries.
-MODEL_WORDS = 1 << 16
-MODEL_CELLS = 1 << 22
+# How much a category's own word frequencies count against those of all reports.
+OWN_ODDS = 2.0
 
 
 def suggest_categories(reports: DataFrame, settled_before: date) -> DataFrame:
-    """Train naive Bayes on the categorized reports created before a date, and suggest for all others.
+    """Train on the categorized reports created before a date, and suggest a category for all others.
 
     Newer reports are not trained on, because their categories are still being corrected. Reports without a
     narrative are left out. If nothing can be trained on, suggestion and confidence are null.
     """
     described = checkpoint(
         reports.where(tidy("description").isNotNull()).select(
+            F.monotonically_increasing_id().alias("report"),
             "base_id",
             "record_id",
-            tidy("category").alias("given_category"),
+            tidy("category").alias("category"),
             # A word counts once per report, so one very long narrative cannot outweigh a whole category.
             F.array_distinct(all_matches(F.lower(F.upper("description")), r"[\p{L}\p{N}]+")).alias("words"),
             (tidy("category").isNotNull() & (utc_date("created_at") < settled_before)).alias("trains"),
         )
     )
     examples, unsettled = described.where("trains"), described.where("trains IS NOT TRUE")
-    report = ["base_id", "record_id", "given_category"]
-
-    categories = collect_small(examples.select("given_category").distinct(), "categories")
-    if not categories:
-        return unsettled.selectExpr(*report, "string(NULL) AS suggested_category", "double(NULL) AS confidence")
-    numbered = enumerate(sorted(row["given_category"] for row in categories))
-    labels = F.broadcast(local_rows(reports.sparkSession, numbered, "label double, category string"))
+    categories = checkpoint(
+        examples.groupBy("category").agg(F.count("*").alias("reports"), F.sum(F.size("words")).alias("size"))
+    )
+    totals = categories.selectExpr("sum(reports)", "sum(size)", "max(struct(reports, category))")
+    n_reports, n_words, commonest = totals.first()
+    given = ["base_id", "record_id", "category AS given_category"]
+    if commonest is None:
+        return unsettled.selectExpr(*given, "string(NULL) AS suggested_category", "double(NULL) AS confidence")
 
-    words = _commonest_words(examples, min(MODEL_WORDS, MODEL_CELLS // len(categories)))
-    counter = CountVectorizerModel.from_vocabulary(words or [""], inputCol="words", outputCol="features")
-    model = NaiveBayes().fit(counter.transform(examples.join(labels, F.expr("given_category = category"))))
+    asked = unsettled.select("report", F.explode("words").alias("word"))
+    scores = (
+        lookup(asked, _evidence(examples, categories, n_words), ["word"], "inner")
+        .groupBy("report", "category", "reports")
+        .agg((F.log("reports") + F.sum("evidence")).alias("score"))
+    )
+    by_report = scores.groupBy("report").agg(
+        F.max(F.struct("score", "category")).alias("best"),
+        F.sort_array(F.collect_list("score")).alias("scores"),
+        F.sum("reports").alias("compared"),
+    )
+    # Without any evidence, the commonest category is the likeliest.
+    default = F.struct(F.log(F.lit(commonest.reports)).alias("score"), F.lit(commonest.category).alias("category"))
+    best = F.col("best.score")
+    unseen_odds = (n_reports - F.zeroifnull("compared")) * F.exp(-best)
+    odds = F.aggregate(F.coalesce("scores", F.array()), unseen_odds, lambda total, score: total + F.exp(score - best))
     return (
-        model.transform(counter.transform(unsettled))
-        .join(labels, F.expr("prediction = label"), "left")
-        .select(
-            *report,
-            F.col("category").alias("suggested_category"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
+        unsettled.join(by_report, "report", "left")
+        .withColumn("best", F.greatest("best", default))
+        .withColumn("confidence", F.least(1 / odds, F.lit(1.0)))
+        .selectExpr(*given, "best.category AS suggested_category", "confidence")
     )
 
 
-def _commonest_words(examples: DataFrame, how_many: int) -> list[str]:
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    return [row["word"] for row in collect_small(counts.orderBy(F.desc("count"), "word").limit(how_many), "words")]
+def _evidence(examples: DataFrame, categories: DataFrame, n_words: int) -> DataFrame:
+    """Per ``word`` and ``category`` that had it, the log of how much likelier it is there than where it never was.
+
+    That is a decimal, so that its sums do not depend on the order of the rows.
+    """
+    counts = examples.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
+    overall = counts.groupBy("word").agg((F.sum("count") / n_words).alias("share"))
+    evidence = F.log1p(OWN_ODDS * F.col("count") / F.col("size") / F.col("share")).cast("decimal(18, 12)")
+    described = lookup(lookup(counts, overall, ["word"]), categories, ["category"])
+    return described.select("word", "category", "reports", evidence.alias("evidence"))

@@ -1,37 +1,37 @@
 """Which signups are likely to be cancelled, so that hosts know whom to remind and how far to overbook."""
 
-import json
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.text import tidy
 from muster.functions.times import utc_date
+from muster.operators.joins import lookup
+from muster.operators.small import broadcast_if_small
 from muster.plans.events.signups import CANCELLED, form_answer
 from muster.session import checkpoint
 
-# Referring sites are hashed into this many slots, which bounds the model however many sites there are.
-SITE_SLOTS = 1 << 10
-
-# A signup dated after its session, or longer before it than this, has a wrong date and its lead is unknown.
-LONGEST_LEAD_DAYS = 180
-
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 30
 
+# Pulls a referring site's effect towards none, about as hard as twenty signups that went as expected.
+SITE_SHRINKAGE = 4.0
+
 
 def cancellation_risk(signups: DataFrame, run_date: date) -> DataFrame:
     """Fit a logistic regression on the sessions before ``run_date`` and score the signups from then on.
 
+    Each referring site then shifts the odds by how its own signups departed from that fit.
     If past sessions show only one outcome, or there are none, everybody gets the past share of cancellations.
     """
     numbers = _numeric_features()
-    site = F.pmod(F.xxhash64(F.lower(F.try_parse_url("referrer__url", F.lit("HOST")))), SITE_SLOTS)
+    site = F.coalesce(F.lower(F.try_parse_url("referrer__url", F.lit("HOST"))), F.lit(""))
     described = signups.withColumns({**numbers, "site": site})
     is_past = utc_date("utc_start_date") < run_date
+    upcoming = described.where(~is_past)
 
     # The features are coarse, so any number of signups reduces to few weighted cases before fitting.
     cases = checkpoint(
@@ -40,31 +40,43 @@ def cancellation_risk(signups: DataFrame, run_date: date) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     share = cases.agg(F.expr("sum(label * weight) / sum(weight)")).first()[0] or 0.0
-    probability = F.lit(share) if share in (0.0, 1.0) else _fitted_probability(cases, list(numbers))
-    return described.where(~is_past).select("signup_id", "event_id", probability.alias("cancel_probability"))
+    if share in (0.0, 1.0):
+        return upcoming.select("signup_id", "event_id", F.lit(share).alias("cancel_probability"))
+
+    log_odds = _fitted_log_odds(cases, list(numbers))
+    return lookup(upcoming, broadcast_if_small(_site_effects(cases, _logistic(log_odds))), ["site"]).select(
+        "signup_id", "event_id", _logistic(log_odds + F.zeroifnull("site_effect")).alias("cancel_probability")
+    )
 
 
 def _numeric_features() -> dict[str, Column]:
-    """What is known at the moment of signing up, besides the referring site."""
+    """What is known at the moment of signing up, besides the referring site.
+
+    The lead is on a logarithmic scale, on which a wrong date is not far enough out to bend the fit.
+    """
     lead_days = F.datediff(utc_date("utc_start_date"), utc_date("utc_created_date"))
-    lead_days = F.when(lead_days.between(0, LONGEST_LEAD_DAYS), lead_days)
     return {
-        "lead_days": F.zeroifnull(lead_days),
+        "lead": F.zeroifnull(F.signum(lead_days) * F.log1p(F.abs(lead_days))),
         "lead_unknown": lead_days.isNull().cast("int"),
         "has_organization": tidy(form_answer("Organization")).isNotNull().cast("int"),
-        "has_profile": F.isnotnull("user__email_address").cast("int"),
+        "gave_phone": tidy("phone_number_at_signup").isNotNull().cast("int"),
     }
 
 
-def _fitted_probability(cases: DataFrame, numbers: list[str]) -> Column:
+def _fitted_log_odds(cases: DataFrame, numbers: list[str]) -> Column:
     """The fitted model as a plain expression, so that scoring builds no vectors and ships no model."""
-    encoded = OneHotEncoder(inputCol="site", outputCol="sites", dropLast=False).fit(cases).transform(cases)
-    examples = VectorAssembler(inputCols=[*numbers, "sites"], outputCol="features").transform(encoded)
+    examples = VectorAssembler(inputCols=numbers, outputCol="features").transform(cases)
     model = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(examples)
-
     weights = model.coefficients.toArray().tolist()
-    site_weights = F.from_json(F.lit(json.dumps(weights[len(numbers) :])), "array<double>")
-    log_odds = model.intercept + F.zeroifnull(F.get(site_weights, F.col("site").cast("int")))
-    for name, weight in zip(numbers, weights):
-        log_odds += weight * F.col(name)
+    return sum((weight * F.col(name) for name, weight in zip(numbers, weights)), F.lit(model.intercept))
+
+
+def _site_effects(cases: DataFrame, expected: Column) -> DataFrame:
+    """Per site, its surplus of cancellations over their variance: one Newton step for an intercept of its own."""
+    surplus = F.sum(F.col("weight") * (F.col("label") - expected))
+    variance = F.sum(F.col("weight") * expected * (1 - expected))
+    return cases.groupBy("site").agg((surplus / (variance + SITE_SHRINKAGE)).alias("site_effect"))
+
+
+def _logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

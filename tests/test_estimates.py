@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster.jobs.reach import approx_people_reach, update_reach
+from muster.operators.small import local_rows
+from muster.plans.bases.categories import suggest_categories
 from muster.plans.bases.queries import incident_category_suggestion
 from muster.plans.events.queries import signup_cancellation_risk
 from muster.plans.portal.queries import approx_claim_lead_time
@@ -110,3 +112,31 @@ def test_suggestions_ignore_case_and_the_reports_own_category(spark, given):
     assert suggest(*unsettled, *training) == [("r0", "Equipment"), ("r1", "Equipment"), ("r2", "Access")]
     assert suggest(*unsettled, training[0]) == [("r0", "Equipment"), ("r1", "Equipment"), ("r2", "Equipment")]
     assert suggest(*unsettled) == [("r0", None), ("r1", None), ("r2", None)]
+
+
+def test_a_rare_word_counts_beside_any_number_of_commoner_ones(spark):
+    filler = " ".join(f"word{n}" for n in range(70_000))
+    reports = [*[("Access", filler, at(1))] * 2, ("Equipment", "scanner jammed", at(1))]
+    reports += [(None, "scanner jammed", at(19)), (None, "unheard of", at(19))]
+    schema = "base_id string, record_id int, category string, description string, created_at timestamp"
+    frame = local_rows(spark, [("pa", n, *report) for n, report in enumerate(reports)], schema)
+    assert rows(suggest_categories(frame, day(18)), "record_id", "suggested_category", "confidence") == [
+        (3, "Equipment", pytest.approx(1)),
+        (4, "Access", pytest.approx(2 / 3)),
+    ]
+
+
+def test_risk_rises_smoothly_with_the_lead_and_no_site_answers_for_another(spark, given):
+    def signup(number: int, start, lead: int, site: str, status: str | None = None) -> dict:
+        times = {"utc_start_date": start, "utc_created_date": start - timedelta(days=lead)}
+        return {"signup_id": number, "event_id": 1, "status": status, "referrer__url": f"https://{site}/", **times}
+
+    past = [signup(-n, at(1), n, "usual.example", "CANCELLED" if n > 120 else "CONFIRMED") for n in range(1, 180)]
+    past += [signup(-200 - n, at(1), 30, "flaky.example", "CANCELLED") for n in range(30)]
+    upcoming = [signup(lead, at(25), lead, "usual.example") for lead in (180, 181, 900)]
+    upcoming += [signup(1, at(25), 30, "flaky.example")]
+    upcoming += [signup(1_000 + n, at(25), 30, f"new{n}.example") for n in range(5_000)]
+    scored = signup_cancellation_risk(spark, given(event_signups=past + upcoming))
+    risk = dict(rows(scored, "signup_id", "cancel_probability"))
+    assert risk[180] < risk[181] < min(risk[180] + 0.01, risk[900])
+    assert {risk[1_000 + n] for n in range(5_000)} == {risk[1_000]} and risk[1] > risk[1_000] + 0.2
