@@ -4,7 +4,8 @@ Whatever the library broadcasts or brings to the application has come through on
 looks at the real size first, so a table that has outgrown expectations is joined by shuffle instead.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,8 @@ MAX_ROWS_SETTING = "spark.muster.small.maxRows"
 DEFAULT_MAX_ROWS = 50_000
 MAX_BYTES = 32 << 20
 MAX_PRUNING_VALUES = 1_000
-
-# Enough for one run to land ten years of daily snapshots for every state.
 MAX_COLLECTED_ROWS = 200_000
+BATCH_ROWS = 20_000
 
 
 def hold_if_small(rows: DataFrame) -> DataFrame:
@@ -44,6 +44,7 @@ def restrict(rows: DataFrame, wanted: DataFrame, prune_on: str) -> DataFrame:
 
     When ``wanted`` is small it is broadcast, and its values of ``prune_on`` also become a literal filter.
     That one reaches the scan, which then skips the partitions and row groups of all other dates or runs.
+    Too many values to list are given as their range.
     """
     shared = [name for name in wanted.columns if name in rows.columns]
     columns = list(dict.fromkeys([*rows.columns, *wanted.columns]))
@@ -53,17 +54,30 @@ def restrict(rows: DataFrame, wanted: DataFrame, prune_on: str) -> DataFrame:
     values = table[prune_on].drop_null().unique().to_pylist()
     if len(values) <= MAX_PRUNING_VALUES:
         rows = rows.where(F.col(prune_on).isin(sorted(values)))
+    else:
+        rows = rows.where(F.col(prune_on).between(min(values), max(values)))
     return rows.join(F.broadcast(_held(table, wanted)), shared).select(columns)
 
 
 def collect_small(rows: DataFrame, what: str) -> list[dict]:
     """Rows that shape a plan, such as a registry, as dictionaries. Too many of them are an error."""
-    table = rows.limit(MAX_COLLECTED_ROWS + 1).toArrow()
-    if table.num_rows > MAX_COLLECTED_ROWS:
-        raise ValueError(f"expected at most {MAX_COLLECTED_ROWS} {what}")
+    table = _fetch_within(rows, MAX_COLLECTED_ROWS)
+    if table is None:
+        raise ValueError(f"expected at most {MAX_COLLECTED_ROWS} {what}, of {MAX_BYTES >> 20} MB in all")
     return table.to_pylist()
 
 
+def collect_in_batches(rows: DataFrame, key: Sequence[str]) -> Iterator[list[dict]]:
+    """Any number of rows, such as days to work off, in batches that are ordered by their unique, non-null ``key``."""
+    size, remaining = min(BATCH_ROWS, MAX_COLLECTED_ROWS), rows
+    while batch := collect_small(remaining.orderBy(*key).limit(size), "rows in a batch"):
+        last = F.struct(*(F.lit(batch[-1][name]).alias(name) for name in key))
+        yield batch
+        if len(batch) < size:
+            return
+        remaining = rows.where(F.struct(*key) > last)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Rows that the application already holds, as a frame that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -72,9 +86,24 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | Stru
 
 
 def _fetch(rows: DataFrame) -> pa.Table | None:
-    max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BYTES else None
+    return _fetch_within(rows, int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS))))
+
+
+def _fetch_within(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """The rows, or None if there are too many or they are too large. Neither is found out by fetching them all.
+
+    The n-th row is sent only if it has at most 1/n of an allowance, and these shares sum to less than
+    :data:`MAX_BYTES`. Of a larger row only its size is sent. So nearly always one job both measures and fetches.
+    """
+    allowance = int(MAX_BYTES / (1 + math.log(max_rows + 1)))
+    limited = rows.limit(max_rows + 1)
+    sized = limited.selectExpr("struct(*) AS row", "octet_length(to_json(struct(*))) AS bytes")
+    sent = f"if(bytes * (monotonically_increasing_id() + 1) <= {allowance}, array(row), array())"
+    sizes, content = sized.selectExpr("bytes", sent).toArrow().columns
+    if len(sizes) > max_rows or sizes.to_numpy().sum(dtype="int64") > MAX_BYTES:
+        return None
+    fetched = content.combine_chunks().flatten()
+    return pa.Table.from_struct_array(fetched) if len(fetched) == len(sizes) else limited.toArrow()
 
 
 def _held(table: pa.Table, like: DataFrame) -> DataFrame:

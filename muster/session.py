@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_tuning = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library works in any session; these are only good defaults."""
@@ -56,12 +61,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def tuned(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a SQL setting a value within the block, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+    """Give a SQL setting a value within the block, unless the user has chosen one.
+
+    Blocks on several threads share the setting: the first to enter sets it, and the last to leave unsets it.
+    """
+    with _tuning:
+        is_ours = (spark, key) in _open_blocks or spark.conf.get(key, None) is None
+        if is_ours:
+            if (spark, key) not in _open_blocks:
+                spark.conf.set(key, str(value))
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if is_ours:
+            with _tuning:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

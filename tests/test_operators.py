@@ -46,6 +46,20 @@ def test_collecting_refuses_a_large_table(spark):
         collect_small(spark.range(small.MAX_COLLECTED_ROWS + 1), "things")
 
 
+def test_collecting_goes_by_the_bytes_of_all_rows_together(spark, monkeypatch):
+    monkeypatch.setattr(small, "MAX_BYTES", 1_000)
+    uneven = spark.range(3).selectExpr("repeat('x', id * id * 100) AS text")
+    assert sorted(len(row["text"]) for row in collect_small(uneven, "texts")) == [0, 100, 400]
+    with pytest.raises(ValueError, match="texts"):
+        collect_small(uneven.union(uneven), "texts")
+
+
+def test_too_many_dates_to_list_still_prune_by_their_range(spark, hot, monkeypatch):
+    monkeypatch.setattr(small, "MAX_PRUNING_VALUES", 1)
+    found = small.restrict(hot, spark.range(5, 9, 3), prune_on="id")
+    assert rows(found, "id") == [5, 8] and ">= 5" in final_plan(found)
+
+
 def test_top_row_takes_null_as_lowest_and_as_a_key(spark):
     frame = local_rows(spark, [("a", None, 9), ("a", 1, 1), ("a", 1, 2), (None, None, None)], "k string, x int, y int")
     assert rows(top_row(frame, ["k"], ["x", "y"])) == [(None, None, None), ("a", 1, 2)]

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -154,3 +155,12 @@ def test_tuning_is_temporary_and_yields_to_the_user(spark):
     assert spark.conf.get(key, None) is None
     with settings(spark, {key: 7}), tuned(spark, key, 5):
         assert spark.conf.get(key) == "7"
+
+
+def test_tuning_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as longer:
+        with tuned(spark, key, 5):
+            longer.enter_context(tuned(spark, key, 5))
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
