@@ -16,6 +16,7 @@ from muster.functions.text import Text, all_matches, first_match
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ROW = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n)?+"
 
 
 def header(document: Text) -> Column:
@@ -29,8 +30,8 @@ def records(document: Text) -> Column:
 
 
 def rows(document: Text) -> Column:
-    """Every record as an array of its values, for a document that has no header."""
-    return F.transform(all_matches(document, _RECORD), lambda record: F.transform(_raw_fields(record), _unquote))
+    """Every row of a sheet as an array of its values. An empty line is a row too, so each keeps its number."""
+    return F.transform(all_matches(document, _ROW, 1), lambda row: F.transform(_raw_fields(row), _unquote))
 
 
 def position(names: Text, name: Column) -> Column:

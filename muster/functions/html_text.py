@@ -1,25 +1,25 @@
 """Elements, attributes and text of captured HTML pages.
 
-This covers machine-written admin pages, where an element never contains another of its own name. An
-element ends at its end tag, at the next element of that name, or where the page was cut off.
+An element ends at its end tag, at the next element of that name, or where the page was cut off. That is right for
+paragraphs, cells and links, which hold no other of their kind. Those that can are read by :func:`nested_contents`.
 """
 
 import json
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from muster.functions.binding import let
 from muster.functions.text import Text, all_matches, squeeze
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
 _NOT_CONTENT = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
-_ENTITY_OR_TEXT = r"&#?\w++;|[^&]++|&"
+_ENTITY_OR_TEXT = r"&#?\w++;?+|[^&]++|&"
 
-_NAMED_ENTITIES = json.dumps(
-    {f"&{name};": chr(code) for name, code in sorted({**name2codepoint, "apos": 39}.items(), key=lambda e: e[1])}
-)
+# A map is searched from its start, and the entities in common use are those of the lowest characters.
+_NAMED_ENTITIES = json.dumps({f"&{name}": html5[name] for name in sorted(html5, key=html5.get)})
 
 
 def start_tag(tag: str, having: str = "") -> str:
@@ -48,6 +48,20 @@ def contents(fragment: Text, tag: str) -> Column:
     return all_matches(fragment, element(tag), 1)
 
 
+def nested_contents(fragment: Column, tag: str) -> Column:
+    """Like :func:`contents`, for a tag whose elements may lie within each other. They come in the order they start.
+
+    An element that is never closed ends where the next such one starts, or at the cut.
+    """
+    nests = rf"<(?i:{tag})[\s/>](?:[^<]++|<(?!/?(?i:{tag})[\s/>]))*+<(?i:{tag})[\s/>]"
+
+    def read(page: Column) -> Column:
+        pieces = all_matches(page, rf"</?(?i:{tag})[\s/>](?:[^<]++|<(?!/?(?i:{tag})[\s/>]))*+")
+        return F.when(page.rlike(nests), let(pieces, _paired_contents)).otherwise(contents(page, tag))
+
+    return let(fragment, read)
+
+
 def text(fragment: Column) -> Column:
     """What a reader sees: tags removed, entities decoded, white space collapsed and trimmed."""
     bare = F.regexp_replace(fragment, _ANY_TAG, "")
@@ -55,6 +69,38 @@ def text(fragment: Column) -> Column:
     return squeeze(F.when(fragment.contains("&"), decoded).when(fragment.contains("<"), bare).otherwise(fragment))
 
 
+def _paired_contents(pieces: Column) -> Column:
+    """The contents of the elements in ``pieces``, each of which is one start or end tag and what follows it."""
+
+    def tags(closing: bool) -> Column:
+        # The n-th start tag has n start tags before it, and the rest are end tags. That gives its depth.
+        def tag(at: Column, nth: Column) -> Column:
+            depth = at - 2 * nth if closing else 2 * nth + 1 - at
+            return F.struct(depth.alias("depth"), at.alias("at"), F.lit(closing).alias("closing"))
+
+        own = F.transform(pieces, lambda piece, at: F.when(piece.startswith("</") == closing, at))
+        return F.transform(F.array_compact(own), tag)
+
+    def spans(by_depth: Column) -> Column:
+        def span(tag: Column, index: Column) -> Column:
+            following = F.get(by_depth, index + 1)
+            stop = F.when(following.depth == tag.depth, following.at)
+            found = F.struct(stop.isNull().alias("open"), tag.at.alias("start"), stop.alias("stop"))
+            return F.when(~tag.closing, found)
+
+        return F.sort_array(F.array_compact(F.transform(by_depth, span)))
+
+    def texts(open_last: Column) -> Column:
+        def content(span: Column, index: Column) -> Column:
+            stop = F.coalesce(span.stop, F.get(open_last, index + 1).start, F.size(pieces))
+            whole = F.array_join(F.transform(F.sequence(span.start, stop - 1), lambda at: pieces[at]), "")
+            return F.struct(span.start, F.regexp_replace(whole, f"^{_ANY_TAG}", "").alias("content"))
+
+        return F.sort_array(F.transform(open_last, content))["content"]
+
+    return let(let(F.sort_array(F.concat(tags(False), tags(True))), spans), texts)
+
+
 def _decode(piece: Column) -> Column:
     digits = F.btrim(piece, F.lit("&#xX;"))
     code_point = (

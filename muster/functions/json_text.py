@@ -26,18 +26,13 @@ _TAGGED_SCALAR = rf'"([^|"]++)\|"|(")\|({_IN_STRING}")'
 
 
 def declared(document: Text, schema: str) -> Column:
-    """An object whose members *are* known, as a struct. A member of the wrong type is null and costs no other.
-
-    Spark also hands back the start of a document that was cut off. So a document that did not fit entirely is
-    looked at again, and gives null unless it is well-formed.
-    """
-    parsed = F.from_json(document, f"{schema}, unfit string", {**STRICT, "columnNameOfCorruptRecord": "unfit"})
-    return let(parsed, lambda found: F.when(found["unfit"].isNull() | _is_object(found["unfit"]), found))
+    """An object whose members *are* known, as a struct. A member of the wrong type is null and costs no other."""
+    return F.from_json(_well_formed(document), schema, STRICT)
 
 
 def parse(document: Text) -> Column:
     """The value of a JSON document that is an object or a list."""
-    return F.regexp_replace(F.ltrim(document, F.lit(" \t\r\n")), _SCALAR, '"$2|$1"')
+    return F.regexp_replace(F.ltrim(_well_formed(document), F.lit(" \t\r\n")), _SCALAR, '"$2|$1"')
 
 
 def members(value: Text) -> Column:
@@ -125,8 +120,16 @@ def _entry_json(entry: Column) -> Column:
     return F.concat(_quote(entry["name"]), F.lit(":"), F.coalesce(encoded, F.lit("null")))
 
 
-def _is_object(document: Column) -> Column:
-    return F.json_object_keys(document).isNotNull()
+def _well_formed(document: Text) -> Column:
+    """The document if it is one JSON value and nothing more, else null.
+
+    Spark's readers stop after the first value and ignore whatever follows. So the document is made the first item of a
+    list. A second item that it could not have forged, its own hash, is then reached only if nothing is amiss before it.
+    """
+    document = F.col(document) if isinstance(document, str) else document
+    seal = F.xxhash64(document).cast("string")
+    listed = F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]"))
+    return F.when(F.get_json_object(listed, "$[1]") == seal, document)
 
 
 def _is_nested(value: Column) -> Column:

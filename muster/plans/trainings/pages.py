@@ -174,7 +174,8 @@ def _attendee_sections(page: Column) -> Column:
     def with_control(section: Column) -> Column:
         return F.struct(first_match(section, _CANCEL_CONTROL).alias("control"), section.alias("content"))
 
-    return F.filter(F.transform(html.contents(page, "section"), with_control), lambda s: s["control"].isNotNull())
+    sections = F.transform(html.nested_contents(page, "section"), with_control)
+    return F.filter(sections, lambda section: section["control"].isNotNull())
 
 
 def _attendee(section: Column) -> Column:

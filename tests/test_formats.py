@@ -139,3 +139,31 @@ def test_elements_end_at_their_end_tag_the_next_one_or_the_cut(spark):
 
     page = "<pre>no</pre><P class='x'>a</P><!-- <p>no</p> --><script>'<p>no'</script><p>b<p><i>c</i> cut o"
     check(spark, paragraphs, {page: ["a", "b", "<i>c</i> cut o"]})
+
+
+def test_a_document_with_anything_after_its_value_or_a_bare_name_has_no_members(spark):
+    # These documents are corrupted on purpose.
+    broken = ['{"x": 1} oops', '{"x": 1}{"x": 2}', '{"x": 1}, 2]', '{"x": 1}]', '{"x": 1},', "{12: 3}"]
+    sound = ' {"x": 1}\n'
+    check(spark, lambda document: json_text.names(members(document)), {**dict.fromkeys(broken, []), sound: ["x"]})
+    check(spark, lambda document: json_text.declared(document, "x int")["x"], {**dict.fromkeys(broken), sound: 1})
+    check(spark, lambda document: F.array_size(json_text.items(json_text.parse(document))), {"[1] x": None, "[1]": 1})
+
+
+def test_an_empty_line_of_a_sheet_keeps_its_place(spark):
+    check(spark, csv_text.rows, {"Title\n\r\nState,Quiz\n": [["Title"], [""], ["State", "Quiz"]], "\n": [[""]], "": []})
+
+
+def test_all_named_entities_are_decoded(spark):
+    check(spark, html_text.text, {"a&commat;b&period;org": "a@b.org", "&copy 2026 &NotEqualTilde;": "© 2026 ≂̸"})
+
+
+def test_an_element_holds_those_of_its_own_name_that_are_closed(spark):
+    cases = {
+        "<s>a</s>x<s id=1>b</s>": ["a", "b"],
+        "</s><s>a<S>b<s>c</s></S>d</s>x<s>e</s>": ["a<S>b<s>c</s></S>d", "b<s>c</s>", "c", "e"],
+        "<s>a<s>b</s>c<s>d cut o": ["a<s>b</s>c", "b", "d cut o"],
+        "<span>none</span>": [],
+        None: None,
+    }
+    check(spark, lambda page: html_text.nested_contents(page, "s"), cases)

@@ -132,3 +132,17 @@ def test_sync_reports_gaps_and_empties_a_state_day_that_lost_its_signups(given,
     assert rows(signup_table(warehouse).read(), "state") == ["OH", "OH", "PA", "PA"]
     sync_trainings(given(training_pages=[admin_page("/trainings", listing())]), warehouse)
     assert rows(signup_table(warehouse).read(), "state") == ["OH", "OH"]
+
+
+def test_a_section_within_an_attendee_hides_nothing(spark, given):
+    page = """<section><p>email: a&commat;x.example</p><section><p>role: Captain</p></section>
+        <a phx-click="cancel_registration" phx-value-id="7">Remove</a></section>"""
+    entries = queries.training_roster_entries(spark, given(training_pages=[admin_page("/trainings/5/attendees", page)]))
+    assert rows(entries, "registration_id", "email", "role") == [(7, "a@x.example", "Captain")]
+
+
+def test_the_capture_summary_counts_what_is_missing(spark, given, crawl):
+    signed_up = datetime(2026, 10, 10, 8)
+    assert rows(queries.training_capture_summary(spark, given(training_pages=crawl))) == [
+        (day(20), "PA", 2, 2, 2, 1, 0, 1, signed_up, signed_up)
+    ]
