@@ -1,15 +1,22 @@
 """Keeping the optimizer from repeating expensive work."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fence(rows: DataFrame) -> DataFrame:
+def fence(rows: DataFrame, passing: Collection[str] = ()) -> DataFrame:
     """The same rows, behind a step through which Spark pushes no filter and prunes no column.
 
     Both rewrites usually help, but they have two costs. A filter on a parsed column is pushed down as a
     second copy of the parsing. And two consumers of one aggregate are each given their own trimmed copy
     of it, scan and shuffle included. Behind a fence the copies are identical, so the shuffle is written
     once and read twice.
+
+    The columns in ``passing`` go around the fence, so that a reader's filter on them still reaches the scan.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    if not passing:
+        return rows.select(F.inline(F.array(F.struct("*"))))
+    fenced = [name for name in rows.columns if name not in passing]
+    return rows.select(*passing, F.inline(F.array(F.struct(*fenced)))).select(rows.columns)

@@ -1,7 +1,7 @@
 """One schema over all bases' differently laid out tables."""
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from muster.functions import json_text as json
 from muster.functions.identity import PERSON
 from muster.operators.joins import lookup, stack
+from muster.operators.sharing import fence
 from muster.operators.small import local_rows
 from muster.operators.snapshots import without_copies
 from muster.parallel import concurrently
@@ -22,8 +23,6 @@ log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = ["state", "base_key", "base_id", "record_id", "created_at", "synced_at"]
 
-Layout = tuple[PlannedTable, dict[str, Source]]
-
 
 def feeding_tables(bases: Bases, entity: Entity) -> list[PlannedTable]:
     """The captured tables whose records are this entity."""
@@ -32,14 +31,23 @@ def feeding_tables(bases: Bases, entity: Entity) -> list[PlannedTable]:
 
 def canonical_view(bases: Bases, entity: Entity) -> DataFrame:
     """All current records of an entity under its one schema, which is whole even if no base feeds it."""
-    view = _records(bases, entity).drop(*(link.name for link in entity.links))
+    view = _read_alone(bases, entity).drop(*(link.name for link in entity.links))
     return entity.finish(view) if entity.finish else view
 
 
 def canonical_part(bases: Bases, entity: Entity, names: Collection[str], links: Sequence[Link] = ()) -> DataFrame:
     """Only some attributes of an entity, which spares reading the rest, and the ids that its links hold."""
-    attributes = [attribute for attribute in entity.attributes if attribute.name in names]
-    return _records(bases, replace(entity, attributes=attributes, links=links or entity.links))
+    return _read_alone(bases, replace(entity.only(*names), links=links or entity.links))
+
+
+def canonical_parts(bases: Bases, *parts: Entity) -> list[DataFrame]:
+    """The records of several entities for use in one plan, which then scans and shuffles the captures only once."""
+    routes = [_routes(bases, entity) for entity in parts]
+    shared = fence(_values(bases, [route for own in routes for group in own.values() for route in group]))
+    return [
+        _records(entity, {part: shared.where(F.col("part") == part) for part in own})
+        for entity, own in zip(parts, routes)
+    ]
 
 
 def volunteers_with_portal_flag(bases: Bases, latest_users: DataFrame) -> DataFrame:
@@ -102,67 +110,77 @@ def _sources(entity: Entity, table: PlannedTable) -> dict[str, Source]:
     return sources
 
 
-def _records(bases: Bases, entity: Entity) -> DataFrame:
+def _routes(bases: Bases, entity: Entity) -> dict[str, list[tuple]]:
+    """What to read of which tables, by *part*: the entity's own records, and those of each link that fills them in."""
     layouts = [(table, _sources(entity, table)) for table in feeding_tables(bases, entity)]
-    records = _own_texts(bases, entity, layouts)
-    for link in entity.links:
-        records = _fill_from_link(bases, records, link, layouts)
-    readers = {a.name: a.read(F.col(a.name)) for a in entity.attributes if a.read}
-    names = [item.name for item in (*entity.attributes, *entity.links)]
-    return records.withColumns(readers).select(*RECORD_COLUMNS, *names)
+    routes = {entity.name: []}
 
+    def add(part: str, owner: PlannedTable, table: PlannedTable, columns: list, constants: list | None) -> None:
+        fields = [table.fields.get(name) for name in columns]
+        route = (table, part, owner.table_name, owner.state, owner.base_key, fields, constants)
+        routes.setdefault(part, []).append(route)
 
-def _own_texts(bases: Bases, entity: Entity, layouts: Sequence[Layout]) -> DataFrame:
-    def route(table: PlannedTable, sources: dict[str, Source]) -> tuple:
+    by_key = {(table.base_id, table.table_key): table for table in bases.tables}
+    for table, sources in layouts:
         columns = [None if source.link else source.column for source in sources.values()]
         columns += [entities.column(*link.columns)(table.fields).column for link in entity.links]
-        constants = [source.constant for source in sources.values()]
-        return table, table.state, table.base_key, [table.fields.get(name) for name in columns], constants
+        add(entity.name, table, table, columns, [source.constant for source in sources.values()])
+        for link in entity.links:
+            columns = [source.column if source.link == link else None for source in sources.values()]
+            if any(columns) and (target := by_key.get((table.base_id, link.table_key))):
+                add(_linked_part(entity, link), table, target, columns, None)
+    return routes
+
+
+def _linked_part(entity: Entity, link: Link) -> str:
+    return f"{entity.name}.{link.name}"
+
+
+def _values(bases: Bases, routes: Iterable[tuple]) -> DataFrame:
+    """For each of the :func:`_routes`, the ``values`` of its fields in each current record of its table."""
+    schema = """part string, owner string, state string, base_key string, field_names array<string>,
+        constants array<string>"""
+    records = bases.routed(routes, schema).withColumn("values", field_values("field_names"))
+    narrow = records.drop("fields", "field_names", "table_name", "as_of_date")
+    return without_copies(narrow, ["record_id", "base_id", "part", "owner"])
+
+
+def _read_alone(bases: Bases, entity: Entity) -> DataFrame:
+    return _records(entity, {part: _values(bases, routes) for part, routes in _routes(bases, entity).items()})
+
+
+def _records(entity: Entity, values: Mapping[str, DataFrame]) -> DataFrame:
+    """The entity's records, from the :func:`_values` of each of its parts."""
 
     def first_id(index: int) -> Column:
         return json.string(F.get(json.items(F.col("values")[index]), 0))
 
+    names = [attribute.name for attribute in entity.attributes]
     records = (
-        bases.routed(
-            (route(*layout) for layout in layouts),
-            "state string, base_key string, field_names array<string>, constants array<string>",
-        )
-        .withColumn("values", field_values("field_names"))
+        values[entity.name]
         .withColumn("texts", F.zip_with("constants", F.transform("values", json.text), F.ifnull))
-        .withColumns({link.name: first_id(len(entity.attributes) + i) for i, link in enumerate(entity.links)})
-        .selectExpr("*", "created_time AS created_at", *_named_texts(a.name for a in entity.attributes))
+        .withColumns({link.name: first_id(len(names) + index) for index, link in enumerate(entity.links)})
+        .selectExpr("*", "created_time AS created_at", *_named_texts(names))
     )
-    return without_copies(records, ["base_id", "table_name", "record_id"])
-
-
-def _fill_from_link(bases: Bases, records: DataFrame, link: Link, layouts: Sequence[Layout]) -> DataFrame:
-    """Give ``records`` the attributes that their tables leave to the linked record."""
-    names = sorted({name for _, sources in layouts for name, source in sources.items() if source.link == link})
-    if not names:
-        return records
-    targets = {table.base_id: table for table in bases.tables if table.table_key == link.table_key}
-
-    def route(table: PlannedTable, sources: dict[str, Source]) -> tuple:
-        target = targets[table.base_id]
-        columns = [sources[name].column if sources[name].link == link else None for name in names]
-        return target, table.table_name, [target.fields.get(column) for column in columns]
-
-    key = ["base_id", "table_name", link.name]
-    linked = (
-        bases.routed(
-            (route(table, sources) for table, sources in layouts if table.base_id in targets),
-            "linking_table string, field_names array<string>",
-        )
-        .withColumn("texts", F.transform(field_values("field_names"), json.text))
-        .selectExpr(
-            "base_id",
-            "linking_table AS table_name",
-            f"record_id AS {link.name}",
-            *_named_texts(f"linked_{name}" for name in names),
-        )
+    for link in entity.links:
+        if (part := _linked_part(entity, link)) in values:
+            records = _fill_from_link(records, names, link, values[part])
+    readers = {a.name: a.read(F.col(a.name)) for a in entity.attributes if a.read}
+    return records.withColumns(readers).select(*RECORD_COLUMNS, *names, *(link.name for link in entity.links))
+
+
+def _fill_from_link(records: DataFrame, names: Sequence[str], link: Link, targets: DataFrame) -> DataFrame:
+    """Give ``records`` the attributes that their tables leave to the linked record.
+
+    A record without a link looks for itself among no targets, so that all such records do not meet in one task.
+    """
+    key = ["base_id", "owner", "target", "is_linked"]
+    asking = records.withColumns({"target": F.coalesce(link.name, "record_id"), "is_linked": F.isnotnull(link.name)})
+    linked = targets.withColumns(
+        {"target": F.col("record_id"), "is_linked": F.lit(True), "linked": F.transform("values", json.text)}
     )
-    filled = {name: F.coalesce(name, f"linked_{name}") for name in names}
-    return lookup(records, without_copies(linked, key), key).withColumns(filled)
+    filled = {name: F.coalesce(name, F.col("linked")[index]) for index, name in enumerate(names)}
+    return lookup(asking, linked.select(*key, "linked"), key).withColumns(filled).drop("linked")
 
 
 def _named_texts(names: Iterable[str]) -> list[str]:

@@ -6,7 +6,7 @@ override in the registry rather than with a change here.
 
 import re
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +59,10 @@ class Entity:
     links: Sequence[Link] = ()
     finish: Callable[[DataFrame], DataFrame] | None = None
 
+    def only(self, *names: str) -> "Entity":
+        """The entity with no attributes but these."""
+        return replace(self, attributes=[attribute for attribute in self.attributes if attribute.name in names])
+
 
 def column(*candidates: str, otherwise: Source = Source()) -> Finder:
     """The first of the candidates that the table has, even if it is empty in a record."""

@@ -10,6 +10,9 @@ from muster.operators.sharing import fence
 from muster.operators.snapshots import top_row
 from muster.plans.boards.captures import Boards, with_project_names
 
+_NEWEST_BY = ["as_of_date", "task_modified_at", "task_gid"]
+_DETAILS = ["project_gid", "task_name", "parsed_phone", "source_tags", "task_created_at"]
+
 
 def current_tasks(boards: Boards) -> DataFrame:
     """The flat tasks of each board's latest capture that has any, a task on several boards only once."""
@@ -49,33 +52,20 @@ def current_board(boards: Boards) -> DataFrame:
 
 def ever_tracked(boards: Boards) -> DataFrame:
     """One row per person who ever had a task with an email. Deleting the task only makes them inactive."""
-    newest_by = ["as_of_date", "task_modified_at", "task_gid"]
-    details = ["project_gid", "task_name", "parsed_phone", "source_tags", "task_created_at"]
-    tasks = boards.task_copies().withColumn("source_tags", empty_as_null(F.lower("source_tags")))
-    tasks = fence(tasks.select("state", F.col("parsed_email").alias("email"), *newest_by, *details))
-    sightings = fence(_once_per_day(tasks.dropna(subset="email")))
-
-    people = sightings.groupBy("email", "state").agg(
-        F.max(F.struct(*newest_by, *details)).alias("newest"),
-        F.min("as_of_date").alias("first_seen_date"),
-        F.sort_array(F.collect_set("source_tags")).alias("source_codes_ever"),
-    )
+    sightings = fence(_sightings(boards))
     board_dates = sightings.groupBy("project_gid").agg(F.max("as_of_date").alias("board_date"))
-    people = people.select("*", "newest.*").drop("newest")
+    people = _newest_sightings(sightings)
+    *details, first_seen, last_seen = people.drop("project_gid").columns
     return salted_lookup(people, board_dates, ["project_gid"], spread_by="email").select(
-        *PERSON,
-        given_name("task_name").alias("first_name"),
-        family_name("task_name").alias("last_name"),
-        F.col("parsed_phone").alias("phone"),
-        F.col("source_tags").alias("source_code"),
-        "source_codes_ever",
-        F.col("task_created_at").alias("joined_at"),
-        F.expr("as_of_date = board_date").alias("is_active"),
-        "first_seen_date",
-        F.col("as_of_date").alias("last_seen_date"),
+        *details, F.expr("last_seen_date = board_date").alias("is_active"), first_seen, last_seen
     )
 
 
+def ever_seen(boards: Boards) -> DataFrame:
+    """The people :func:`ever_tracked`, without the join that tells who of them is active."""
+    return _newest_sightings(_sightings(boards))
+
+
 def portal_overlap(tasks: DataFrame, latest_users: DataFrame, latest_claims: DataFrame) -> DataFrame:
     """Per board, how many of its current ``tasks`` the portal already knows, by email and by name.
 
@@ -142,6 +132,32 @@ def email_suggestions(tasks: DataFrame, latest_users: DataFrame) -> DataFrame:
     )
 
 
+def _sightings(boards: Boards) -> DataFrame:
+    tasks = boards.task_copies().withColumn("source_tags", empty_as_null(F.lower("source_tags")))
+    tasks = fence(tasks.select("state", F.col("parsed_email").alias("email"), *_NEWEST_BY, *_DETAILS))
+    return _once_per_day(tasks.dropna(subset="email"))
+
+
+def _newest_sightings(sightings: DataFrame) -> DataFrame:
+    people = sightings.groupBy("email", "state").agg(
+        F.max(F.struct(*_NEWEST_BY, *_DETAILS)).alias("newest"),
+        F.min("as_of_date").alias("first_seen_date"),
+        F.sort_array(F.collect_set("source_tags")).alias("source_codes_ever"),
+    )
+    return people.select(
+        *PERSON,
+        "newest.project_gid",
+        given_name("newest.task_name").alias("first_name"),
+        family_name("newest.task_name").alias("last_name"),
+        F.col("newest.parsed_phone").alias("phone"),
+        F.col("newest.source_tags").alias("source_code"),
+        "source_codes_ever",
+        F.col("newest.task_created_at").alias("joined_at"),
+        "first_seen_date",
+        F.col("newest.as_of_date").alias("last_seen_date"),
+    )
+
+
 def _comparable(name: Text) -> Column:
     return F.lower(squeeze(name))
 

@@ -22,7 +22,7 @@ def latest(snapshots: DataFrame) -> DataFrame:
 
 def people(snapshots: DataFrame) -> DataFrame:
     """The distinct people (state and normal email) in account or claim rows."""
-    return fence(snapshots.select("state", norm_email("email").alias("email"))).dropna().distinct()
+    return fence(snapshots.select("state", norm_email("email").alias("email")), passing=["state"]).dropna().distinct()
 
 
 def current_accounts(latest_users: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def current_accounts(latest_users: DataFrame) -> DataFrame:
         "shifted": "shifted",
     }
     return (
-        fence(latest_users.withColumn("email", norm_email("email")).drop("regional_admin"))
+        fence(latest_users.withColumn("email", norm_email("email")).drop("regional_admin"), passing=["state"])
         .dropna(subset="email")
         .groupBy("email", "state")
         .agg(

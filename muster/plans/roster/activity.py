@@ -56,7 +56,7 @@ def funnel(
     progress = (
         stack(
             reached("in_training", trainings.where(F.col("status") == ATTENDING), norm_email("email")),
-            reached("quiz_passed", quizzes.where("passed"), F.col("email")),
+            reached("quiz_passed", quizzes.where("score = score_max"), F.col("email")),
             reached("in_field", checklists, F.col("volunteer_email")),
             reached("in_field", incidents, F.col("volunteer_email")),
         )

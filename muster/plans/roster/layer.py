@@ -33,6 +33,16 @@ VIEWS = (
 )
 """The published views, each after those it builds on."""
 
+_ACROSS_SYSTEMS = ("volunteer_roster", "volunteer_activity", "sync_health")
+READERS = {
+    "user_snapshots": ("users_current", "shifted_volunteers", *_ACROSS_SYSTEMS),
+    "shift_snapshots": ("shift_volunteers_current", "shift_signups", *_ACROSS_SYSTEMS),
+    "base_records": ("records_latest", *CANONICAL_VIEWS, *_ACROSS_SYSTEMS),
+    "board_captures": ("board_current", *_ACROSS_SYSTEMS),
+    "tracker_rows": ("tracker_cells_parsed", "sync_health"),
+}
+"""The views that read each of the tables which jobs land."""
+
 
 class InterfaceLayer:
     """Every name in :data:`VIEWS` as a lazy DataFrame over the same inputs and run date.
@@ -98,15 +108,15 @@ class InterfaceLayer:
 
     @shared_property
     def volunteer_activity(self) -> DataFrame:
-        parts = self._together(
-            lambda: self.volunteer_roster,
+        (in_bases, *submissions), portal, on_boards, tasks, signups = self._together(
+            lambda: self.people_and_submissions,
+            lambda: people.portal_profiles(self.inputs.user_snapshots),
+            lambda: board_people.ever_seen(self.volunteer_boards),
             lambda: self.board_tasks,
             lambda: self.shift_signups,
-            lambda: self.records_of(entities.QUIZ_RESPONSES, "email", "score", "score_max"),
-            lambda: self.records_of(entities.CHECKLIST_SUBMISSIONS, "volunteer_email", "polling_place"),
-            lambda: self.records_of(entities.INCIDENT_REPORTS, "volunteer_email", "category"),
         )
-        return activity.activity_events(*parts)
+        joined = people.from_richest_system(portal, in_bases, on_boards)
+        return activity.activity_events(joined, tasks, signups, *submissions)
 
     @shared_property
     def sync_health(self) -> DataFrame:
@@ -150,6 +160,18 @@ class InterfaceLayer:
     def base_people(self) -> DataFrame:
         return people.base_people(self.records_of(entities.SHIFTED_VOLUNTEERS, "email", *people.SELF_ADD_DETAILS))
 
+    @shared_property
+    def people_and_submissions(self) -> list[DataFrame]:
+        """From one scan: the bases' people, and who handed in which quizzes, checklists and incident reports."""
+        volunteers, *submissions = canonical.canonical_parts(
+            self.bases,
+            entities.SHIFTED_VOLUNTEERS.only("email", *people.SELF_ADD_DETAILS),
+            entities.QUIZ_RESPONSES.only("email", "score", "score_max"),
+            entities.CHECKLIST_SUBMISSIONS.only("volunteer_email", "polling_place"),
+            entities.INCIDENT_REPORTS.only("volunteer_email", "category"),
+        )
+        return [people.base_people(volunteers), *submissions]
+
     @shared_property
     def board_people(self) -> DataFrame:
         return board_people.ever_tracked(self.volunteer_boards)

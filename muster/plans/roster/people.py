@@ -69,7 +69,7 @@ def profiles(histories: DataFrame) -> DataFrame:
 
 def portal_profiles(users: DataFrame) -> DataFrame:
     """The :func:`profiles` of everyone in any account snapshot."""
-    histories = fence(accounts.account_histories(users, norm_email("email")))
+    histories = fence(accounts.account_histories(users, norm_email("email")), passing=["state"])
     return profiles(accounts.with_activity(histories, users))
 
 
@@ -115,10 +115,8 @@ def unknown_to(candidates: DataFrame, *others: DataFrame) -> DataFrame:
     return candidates.join(known, PERSON, "left_anti")
 
 
-def merged_roster(
-    portal: DataFrame, base: DataFrame, board: DataFrame, latest_claims: DataFrame, run_date: date
-) -> DataFrame:
-    """One row per person, taken from the richest system that has them, with their current shift totals.
+def from_richest_system(portal: DataFrame, base: DataFrame, board: DataFrame) -> DataFrame:
+    """One row per person, taken from the richest ``source_system`` that has them.
 
     Each system gives at most one row per person. Ranking those few replaces an anti-join per pair of
     systems, each of which would read all account snapshots again.
@@ -128,9 +126,15 @@ def merged_roster(
     )
     precedence = F.array_position(F.lit(PRECEDENCE), F.col("source_system"))
     richest_first = Window.partitionBy("email", "state").orderBy(precedence)
+    return candidates.withColumn("choice", F.row_number().over(richest_first)).where("choice = 1")
+
+
+def merged_roster(
+    portal: DataFrame, base: DataFrame, board: DataFrame, latest_claims: DataFrame, run_date: date
+) -> DataFrame:
+    """The people :func:`from_richest_system` in the roster's columns, with their current shift totals."""
     people = (
-        candidates.withColumn("choice", F.row_number().over(richest_first))
-        .where("choice = 1")
+        from_richest_system(portal, base, board)
         .fillna({"is_active": True, "is_bulk_upload": False})
         .withColumns(
             {

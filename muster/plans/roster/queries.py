@@ -51,15 +51,16 @@ def volunteer_activity(spark: SparkSession, data_dir: Source, run_date: date = R
 def volunteer_funnel(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How far each state's and each partner's recruits get, from signing up to working in the field."""
     layer = InterfaceLayer(Inputs(spark, data_dir))
-    parts = together(
+    (in_bases, *submissions), portal, on_boards, claims, trainings = together(
         spark,
-        lambda: layer.volunteer_roster,
+        lambda: layer.people_and_submissions,
+        lambda: layer.portal_people,
+        lambda: layer.board_people,
+        lambda: layer.latest_claims,
         lambda: training_signups_current(spark, data_dir),
-        lambda: layer.quiz_responses,
-        lambda: layer.records_of(entities.CHECKLIST_SUBMISSIONS, "volunteer_email"),
-        lambda: layer.records_of(entities.INCIDENT_REPORTS, "volunteer_email"),
     )
-    return activity.funnel(*parts)
+    roster = people.merged_roster(portal, in_bases, on_boards, claims, layer.run_date)
+    return activity.funnel(roster, trainings, *submissions)
 
 
 def person_stitching(spark: SparkSession, data_dir: Source) -> DataFrame:

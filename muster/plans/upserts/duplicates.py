@@ -16,7 +16,11 @@ LINK_FIELDS = ("Field Reports", "Checklist Submissions")
 
 
 def duplicate_groups(destination: DataFrame) -> DataFrame:
-    """Per target and email with several records: the records, their spellings and what is linked to them."""
+    """Per target and email with several records: the records, their spellings and what is linked to them.
+
+    Ids, spellings and links are first made distinct as rows, which spreads a placeholder address over all tasks.
+    Only the two lists of the result are ever gathered.
+    """
     records = with_keys(destination).select(
         "base_key",
         "record_id",
@@ -24,17 +28,29 @@ def duplicate_groups(destination: DataFrame) -> DataFrame:
         trim("key").alias("spelling"),
         _links().alias("links"),
     )
-    spellings = F.size(F.collect_set("spelling")).cast("bigint")
-    return (
+    lists = F.expr("map('record', array(record_id), 'spelling', array(spelling), 'link', links)")
+    facts = (
         fence(records)
         .dropna(subset="email")
-        .groupBy("base_key", "email")
+        .select("*", F.sha2(F.to_json("links"), 256).alias("link_set"))
+        .select("base_key", "email", "link_set", F.explode(lists).alias("kind", "items"))
+        .withColumn("item", F.explode("items"))
+        .groupBy("base_key", "email", "kind", "item")
+        .agg(F.count("*").alias("times"), F.min("link_set").alias("low"), F.max("link_set").alias("high"))
+    )
+
+    def gathered(kind: str, value: Column) -> Column:
+        return F.collect_list(F.when(F.col("kind") == kind, value))
+
+    each_time = F.array_repeat("item", F.col("times").cast("int"))
+    return (
+        facts.groupBy("base_key", "email")
         .agg(
-            F.sort_array(F.collect_list("record_id")).alias("record_ids"),
-            spellings.alias("spellings"),
-            (F.count("*") > spellings).alias("has_exact_duplicate"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("links")))).alias("merged_links"),
-            (F.min("links") != F.max("links")).alias("links_differ"),
+            F.sort_array(F.flatten(gathered("record", each_time))).alias("record_ids"),
+            F.count_if(F.col("kind") == "spelling").alias("spellings"),
+            F.bool_or(F.expr("kind = 'spelling' AND times > 1")).alias("has_exact_duplicate"),
+            F.sort_array(gathered("link", F.col("item"))).alias("merged_links"),
+            (F.min("low") != F.max("high")).alias("links_differ"),
         )
         .where("size(record_ids) > 1")
     )

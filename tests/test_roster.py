@@ -5,7 +5,7 @@ import pytest
 from muster.jobs.publish import publish, view_sizes
 from muster.plans.roster import people, queries
 from muster.plans.roster.stitching import MAX_EMAILS_PER_PHONE
-from tests.builders import account, at, base, board, claim, day, final_plan, record, rows, task
+from tests.builders import account, admin_page, at, base, board, claim, day, final_plan, record, rows, settings, task
 
 PEOPLE = "Shifted Volunteers"
 
@@ -128,3 +128,49 @@ def test_published_views_and_functions_are_replaced_and_usable_from_sql(spark, g
     assert rows(found, "email") == ["bo@x.example"]
     with pytest.raises(ValueError, match="latest_users"):
         publish(systems, names=["latest_users"])
+
+
+def test_the_funnel_counts_each_person_once_per_step(spark, given):
+    quiz, reports = ["Email", "Correct Answers out of 2"], ["Volunteer Email"]
+    attendee = '<section><p>email: ADA@x.example</p><p>status: attending</p><a phx-click="cancel_registration">'
+    inputs = given(
+        user_snapshots=[
+            account(20, "ada@x.example", source_code="Ally"),
+            account(19, "bo@x.example", source_code="ally"),
+            account(20, "cy@x.example", source_code="previous_years"),
+        ],
+        shift_snapshots=[claim(20, "ada@x.example"), claim(20, "ada@x.example", shift_id=2)],
+        base_sources=[base("quiz", {"Quiz Responses": quiz}, "quiz"), base("pa", {"Incident Reports": reports})],
+        base_records=[
+            record("quiz", "Quiz Responses", "q1", dict(zip(quiz, ["ada@x.example", 2]))),
+            record("quiz", "Quiz Responses", "q2", dict(zip(quiz, ["bo@x.example", 1]))),
+            *(
+                record("pa", "Incident Reports", f"r{n}", {"Volunteer Email": f"{name}@x.example"})
+                for n, name in enumerate(["ada", "ada", "bo"])
+            ),
+        ],
+        training_pages=[
+            admin_page("/trainings", '<tr><td><a href="/trainings/1">Basics</a></td></tr>'),
+            admin_page("/trainings/1", ""),
+            admin_page("/trainings/1/attendees", attendee),
+        ],
+    )
+    assert rows(queries.volunteer_funnel(spark, inputs)) == [
+        ("PA", "portal", "ally", 2, 1, 0, 1, 1, 1, 2, 1),
+        ("PA", "portal", "previous_years", 1, 1, 1, 0, 0, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("view", ["users_current", "volunteer_roster", "volunteer_activity"])
+def test_a_filter_on_the_state_reaches_the_scan_of_the_accounts(spark, systems, view):
+    publish(systems, names=[view])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        plan = final_plan(spark.sql(f"SELECT * FROM {view} WHERE state = 'PA'"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "user_snapshots" in line]
+    assert scans and all("EqualTo(state,PA)" in scan for scan in scans)
+
+
+def test_activity_scans_the_records_once_and_salts_nothing(spark, sample_dir):
+    plan = final_plan(queries.volunteer_activity(spark, sample_dir))
+    assert sum("FileScan" in line and "record_id" in line for line in plan.splitlines()) == 1
+    assert "_salt" not in plan
