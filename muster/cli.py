@@ -101,7 +101,7 @@ def _land_shifts(call: Call) -> Result:
 @_command("sync-shifts", _RUN_DATE, _STATES, {"--landing-only": dict(action="store_true", help="send nothing on")})
 def _sync_shifts(call: Call) -> Result:
     """Land the claim pulls, send the volunteers to their bases and log the run."""
-    return ShiftSync(call.inputs, call.warehouse, call.args.run_date, call.args.states).run(call.args.landing_only)
+    return ShiftSync(call.landed, call.warehouse, call.args.run_date, call.args.states).run(call.args.landing_only)
 
 
 @_command("sync-trainings", _STATES)
@@ -176,7 +176,7 @@ def _merge_volunteers(call: Call) -> Result:
 @_command("rekey-destinations")
 def _rekey_destinations(call: Call) -> Result:
     """Store the destinations with their keys normalized where that is safe."""
-    return destinations.rekey_destinations(call.inputs, call.warehouse).groupBy("base_key", "action").count()
+    return destinations.rekey_destinations(call.landed, call.warehouse).groupBy("base_key", "action").count()
 
 
 @_command(

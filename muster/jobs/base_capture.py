@@ -5,16 +5,20 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.publish import publish_views
+from muster.jobs.landing import Snapshots, land_due
+from muster.jobs.publish import publish_views, refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
-from muster.operators.small import collect_small, hold_if_small, local_rows, restrict
+from muster.operators.joins import lookup
+from muster.operators.small import broadcast_if_small, local_rows, restrict
+from muster.operators.snapshots import top_row
 from muster.parallel import concurrently
 from muster.plans.bases import typed
 from muster.plans.bases.catalog import Bases, PlannedTable
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
 from muster.session import scratch_folder
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, StoredInputs
 from muster.sources.paths import exists
+from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Table, Warehouse
 
 HISTORY_SCHEMA = """
@@ -27,12 +31,22 @@ def history_table(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshots("record_history", HISTORY_SCHEMA, scope="base_key")
 
 
+def history_stamps(warehouse: Warehouse) -> Stamps:
+    """Which run each base-day of the history holds, also where that run had no record to keep."""
+    return Stamps(warehouse, "record_history", "base_id")
+
+
 def records_with_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The given records, and the stored history of the base-days that they do not cover."""
+    """Each base-day's given records, or its stored history where that is of a later run or none were given."""
     base_day = ["base_id", "as_of_date"]
-    given, history = inputs.or_empty("base_records"), history_table(warehouse).read()
-    uncovered = history.select(base_day).distinct().join(given.select(base_day).distinct(), base_day, "left_anti")
-    return given.unionByName(restrict(history, uncovered, prune_on="as_of_date").select(given.columns))
+    given = inputs.or_empty("base_records")
+    delivered = given.groupBy(base_day).agg(F.unix_micros(F.max("synced_at")).alias("delivered"))
+    stored = history_stamps(warehouse).standing().join(delivered, base_day, "left")
+    outdone = broadcast_if_small(stored.where("delivered IS NULL OR delivered < stamp").select(base_day))
+    if outdone.isEmpty():
+        return given
+    history = restrict(history_table(warehouse).read(), outdone, prune_on="as_of_date").select(given.columns)
+    return history.unionByName(lookup(given, outdone, base_day, "left_anti"))
 
 
 def typed_table_path(warehouse: Warehouse, typed_table: str) -> str:
@@ -67,18 +81,14 @@ class BaseCapture:
     def run(self) -> Outcome:
         for key in sorted({table.base_key for table in self._tables if not table.has_valid_base_key}):
             self._report.note(FAILURE, "bad_base_key", key, "use a-z first, then a-z, digits and single underscores")
-        valid_keys = sorted({table.base_key for table in self._tables if table.has_valid_base_key})
-        recorded = self._report.isolate(valid_keys, self._write_history)
-
-        # Going on from the history means that a base which was not delivered today keeps its last records.
-        layer = InterfaceLayer(
-            self._inputs.with_frames(
-                base_records=records_with_history(self._inputs, self._warehouse),
-                user_snapshots=lambda: self._inputs.or_empty("user_snapshots"),
-            )
-        )
+        tables = [table for table in self._tables if table.has_valid_base_key]
+        unwritten = self._write_history(tables)
+        recorded = sorted({table.base_key for table in tables if table.base_id not in unwritten})
+
+        layer = InterfaceLayer(StoredInputs(self._warehouse.root, self._with_history))
         self._report.isolate(recorded, lambda keys: self._write_typed(layer.bases, keys))
         self._report_columns()
+        refresh_views(self._warehouse, "base_records", self._report)
         try:
             publish_views(layer, CANONICAL_VIEWS)
         except Exception as error:
@@ -100,21 +110,42 @@ class BaseCapture:
     def _typed_tables(self) -> list[PlannedTable]:
         return [t for t in self._tables if t.has_valid_base_key and self._table_key in (None, t.table_key)]
 
-    def _write_history(self, base_keys: Sequence[str]) -> None:
-        # A base's day is replaced as a whole, so its history covers all its tables even when one is asked for.
-        records, tables = self._inputs.base_records, [table for table in self._tables if table.base_key in base_keys]
+    def _with_history(self) -> Inputs:
+        """Going on from the history means that a base which was not delivered today keeps its last records."""
+        inputs = self._inputs.reopened()
+        return inputs.with_frames(
+            base_records=lambda: records_with_history(inputs, self._warehouse),
+            user_snapshots=lambda: inputs.or_empty("user_snapshots"),
+        )
+
+    def _write_history(self, tables: Sequence[PlannedTable]) -> set[str]:
+        """Store each base's last run of each day, if it is new, and return the ids of the bases for which that failed.
+
+        A base's day is replaced as a whole, so its history covers all its tables even when one is asked for.
+        """
+        records, base_keys = self._inputs.base_records, {table.base_id: table.base_key for table in tables}
         captured = local_rows(
             self._spark,
             [(t.base_id, t.base_key, t.base_type, t.state, t.table_name, t.table_key) for t in tables],
             "base_id string, base_key string, base_type string, state string, table_name string, table_key string",
         )
-        last_runs = records.groupBy("base_id", "as_of_date").agg(F.max("synced_at").alias("synced_at"))
-        wanted = hold_if_small(last_runs.join(captured, "base_id"))
-        days = collect_small(wanted.select("as_of_date", "base_key").distinct(), "captured base-days")
-        history_table(self._warehouse).replace_snapshots(
-            restrict(records, wanted, prune_on="as_of_date").distinct(), [tuple(day.values()) for day in days]
+        settings = F.xxhash64(F.sort_array(F.collect_list(F.struct(*captured.columns)))).alias("settings")
+        runs = records.groupBy("base_id", "as_of_date", "synced_at").agg(F.count("*").alias("parts"))
+        last_runs = (
+            top_row(runs, ["base_id", "as_of_date"], ["synced_at"])
+            .withColumn("stamp", F.unix_micros("synced_at"))
+            .join(captured.groupBy("base_id").agg(settings), "base_id")
         )
 
+        def write(chosen: DataFrame, days: Snapshots) -> None:
+            wanted = chosen.select("base_id", "as_of_date", "synced_at").join(captured, "base_id")
+            history_table(self._warehouse).replace_snapshots(
+                restrict(records, wanted, prune_on="as_of_date").distinct(),
+                [(day, base_keys[base_id]) for day, base_id in days],
+            )
+
+        return land_due(last_runs, history_stamps(self._warehouse), self._report, write)
+
     def _write_typed(self, bases: Bases, base_keys: Sequence[str]) -> None:
         spark, tables = self._spark, [table for table in self._typed_tables if table.base_key in base_keys]
         self._misfits.update(typed.count_misfits(bases, tables))

@@ -1,15 +1,18 @@
 """Landing captured boards as dated snapshots of their tasks and of their own structure."""
 
-from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.jobs.landing import Snapshots, land_due
+from muster.jobs.publish import refresh_views
 from muster.jobs.report import WARNING, Outcome, Report
-from muster.operators.small import collect_small
 from muster.plans.boards import reports
 from muster.plans.boards.captures import BOARD_DAY, Boards, CapturedBoards, with_project_names
 from muster.sources.inputs import Inputs
+from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
 
 TASK_SCHEMA = """
@@ -23,7 +26,8 @@ STRUCTURE_SCHEMA = """
     as_of_date date, project_gid string, project_name string, state string, workspace_gid string,
     team_name string, owner_name string, archived boolean, project_created_at timestamp,
     project_modified_at timestamp, project_notes string, sections array<struct<gid: string, name: string>>,
-    section_names array<string>, custom_field_names array<string>, n_custom_fields bigint"""
+    section_names array<string>, custom_field_names array<string>, n_custom_fields bigint,
+    custom_field_settings_json string"""
 
 
 def task_table(warehouse: Warehouse) -> SnapshotTable:
@@ -32,32 +36,37 @@ def task_table(warehouse: Warehouse) -> SnapshotTable:
 
 
 def structure_table(warehouse: Warehouse) -> SnapshotTable:
-    """The stored description of every board and day."""
+    """The stored description of every board and day, with its custom fields' definitions as they were delivered."""
     return warehouse.snapshots("board_structures", STRUCTURE_SCHEMA, scope="project_gid")
 
 
 def capture_boards(inputs: Inputs, warehouse: Warehouse) -> Outcome:
-    """Replace each enabled board's captured days in both tables, and warn where a board has drifted."""
+    """Replace each enabled board's newly captured days in both tables, and warn where a board has drifted.
+
+    A board's days are also landed again when its registry row has changed, since that says how to read them.
+    """
     report = Report(warehouse, "board_capture")
     tasks, structures = task_table(warehouse), structure_table(warehouse)
-    boards = _enabled_boards(inputs).held()
-    captured = [tuple(day.values()) for day in collect_small(boards.kept.select(BOARD_DAY), "captured board-days")]
-    is_captured_day = F.col("as_of_date").isin(sorted({day for day, _ in captured}))
+    boards = _enabled_boards(inputs)
+    conventions = F.to_json(F.struct(*(name for name in inputs.board_sources.columns if name != "name")))
+    captured = boards.kept.withColumns({"stamp": F.unix_micros("captured_at"), "settings": F.xxhash64(conventions)})
+    landed_dates: set[date] = set()
 
-    def land(gids: Sequence[str]) -> None:
-        chosen = boards.where(F.col("project_gid").isin(gids))
-        days = [(day, gid) for day, gid in captured if gid in gids]
-        structures.replace_snapshots(chosen.structures(), days)
-        tasks.replace_snapshots(with_project_names(chosen.tasks(), structures.read().where(is_captured_day)), days)
+    def write(chosen: DataFrame, days: Snapshots) -> None:
+        due, dates = replace(boards, kept=chosen), {day for day, _ in days}
+        structures.replace_snapshots(due.structures(), days)
+        tasks.replace_snapshots(with_project_names(due.tasks(), structures.read_days(dates)), days)
+        landed_dates.update(dates)
 
-    report.isolate(sorted({gid for _, gid in captured}), land)
+    land_due(captured, Stamps(warehouse, "board_tasks", "project_gid"), report, write)
+    refresh_views(warehouse, "board_captures", report)
 
-    landed = tasks.read().where(is_captured_day)
+    landed = tasks.read_days(landed_dates)
     unlisted = landed.where("stage IS NOT NULL AND stage_order IS NULL").groupBy(*BOARD_DAY, "stage").count()
     report.note_each(unlisted, WARNING, "unlisted_stage", BOARD_DAY, ["stage", "count"])
     leftover = landed.dropna(subset="notes_residual").groupBy(BOARD_DAY).count()
     report.note_each(leftover, WARNING, "leftover_notes", BOARD_DAY, ["count"])
-    archived = structures.read().where(is_captured_day & F.col("archived"))
+    archived = structures.read_days(landed_dates).where("archived")
     report.note_each(archived, WARNING, "board_archived", BOARD_DAY, ["project_name"])
     return report.close()
 

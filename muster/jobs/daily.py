@@ -24,7 +24,8 @@ from muster.sources.storage import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = "run_date date, step_no int, job string, status string, row_count bigint, failed_scopes bigint"
+LEDGER_SCHEMA = """
+    run_date date, step_no int, job string, status string, row_count bigint, failed_scopes bigint, failures bigint"""
 
 Step = Callable[[Inputs, Warehouse, date], tuple[Outcome, int]]
 """Runs a job, and returns its outcome and the number of rows that it now has in store."""
@@ -77,13 +78,17 @@ DEPENDENTS = {"shift_landing_job": ["volunteer_export_job"], "user_sync_job": ["
 
 
 def ledger_table(warehouse: Warehouse) -> Table:
-    """Each job of each day: ``ok``, ``partial`` if some scopes failed, ``failed`` outright, or ``outdated``."""
+    """Each job of each day, with its status and all its ``failures``.
+
+    A job is ``partial`` if it rejected the deliveries of some ``failed_scopes``, which running it again would not
+    change. It is to be run again if it ``failed`` to do some of its work, or is ``outdated``. Otherwise it is ``ok``.
+    """
     return warehouse.table("daily_runs", LEDGER_SCHEMA, ["run_date", "job"])
 
 
 def day_summary(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """The ledger of one day."""
-    return ledger_table(warehouse).read().where(F.col("run_date") == run_date).drop("run_date")
+    """Each job's status and counts on one day."""
+    return _entries(warehouse, run_date).drop("run_date", "failures")
 
 
 def run_day(
@@ -102,12 +107,15 @@ def run_day(
     if unknown := set(jobs or ()) - STEPS.keys():
         raise ValueError(f"not daily jobs: {', '.join(sorted(unknown))}")
     wanted = [job for job in STEPS if jobs is None or job in jobs]
-    statuses = {row["job"]: row["status"] for row in collect_small(day_summary(warehouse, run_date), "daily jobs")}
-
-    def enter(job: str, status: str, row_count: int | None = None, failed_scopes: int | None = None) -> None:
-        entry = (run_date, list(STEPS).index(job) + 1, job, status, row_count, failed_scopes)
+    entries = collect_small(_entries(warehouse, run_date), "daily jobs")
+    statuses = {row["job"]: row["status"] for row in entries}
+    failures = {row["job"]: row["failures"] for row in entries}
+
+    def enter(job: str, status: str, row_count: int | None = None, outcome: Outcome | None = None) -> None:
+        statuses[job], failures[job] = status, outcome and outcome.failures
+        counts = (row_count, outcome and outcome.rejections, failures[job])
+        entry = (run_date, list(STEPS).index(job) + 1, job, status, *counts)
         ledger_table(warehouse).replace_partitions(local_rows(warehouse.spark, [entry], LEDGER_SCHEMA))
-        statuses[job] = status
 
     for job in wanted:
         if jobs is None and statuses.get(job) in ("ok", "partial"):
@@ -119,7 +127,7 @@ def run_day(
         if job == stop_after:
             break
         enter(job, *result)
-    return Outcome("daily_run", failures=sum(statuses.get(job) != "ok" for job in wanted))
+    return Outcome("daily_run", failures=sum(statuses.get(job) != "ok" or bool(failures[job]) for job in wanted))
 
 
 def daily_run_with_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -130,10 +138,14 @@ def daily_run_with_restart(spark: SparkSession, data_dir: str, run_date: date =
     return day_summary(warehouse, run_date)
 
 
-def _attempt(job: str, inputs: Inputs, warehouse: Warehouse, run_date: date) -> tuple[str, int | None, int | None]:
+def _entries(warehouse: Warehouse, run_date: date) -> DataFrame:
+    return ledger_table(warehouse).read().where(F.col("run_date") == run_date)
+
+
+def _attempt(job: str, inputs: Inputs, warehouse: Warehouse, run_date: date) -> tuple[str, int | None, Outcome | None]:
     try:
         outcome, row_count = STEPS[job](inputs, warehouse, run_date)
     except Exception:
         log.exception("%s failed; going on with the other jobs", job)
         return "failed", None, None
-    return "partial" if outcome.failed else "ok", row_count, outcome.failures
+    return "failed" if outcome.errors else "partial" if outcome.rejections else "ok", row_count, outcome

@@ -51,7 +51,7 @@ def merge_volunteers(
     """Merge the current volunteers in ``claims`` into the targets' stored tables, and return the plan."""
     require_keys(targets)
     table = merged_table(warehouse)
-    runs = hold_if_small(newest_runs(records, targets).drop("column_by_field"))
+    runs = hold_if_small(_standing_runs(newest_runs(records, targets).drop("column_by_field"), table))
     destination = _standing_records(records, runs, table)
 
     claims = claims.where(F.col("state").isin(sorted({target.state for target in targets})))
@@ -113,6 +113,15 @@ def skipped_keys_monitor(spark: SparkSession, data_dir: str, run_date: date = RU
     return recently_flagged(warehouse, since)
 
 
+def _standing_runs(delivered: DataFrame, table: Table) -> DataFrame:
+    """Each target's newest capture, which is the one that its stored records grew from unless a later one came."""
+    if not table.exists():
+        return delivered
+    origins = table.read_settled().groupBy("base_key").agg(F.max("synced_at").alias("origin"))
+    runs = delivered.join(origins, "base_key", "left")
+    return runs.withColumn("synced_at", F.greatest("synced_at", "origin")).drop("origin")
+
+
 def _standing_records(records: DataFrame, runs: DataFrame, table: Table) -> DataFrame:
     """Each target's stored records if they grew from its newest capture, and otherwise that capture.
 

@@ -36,7 +36,8 @@ def export_events(inputs: Inputs, warehouse: Warehouse, event_id: int | None = N
         for extracts, _, _ in outputs:
             extracts.write_empty([(event_id,)])
     else:
-        concurrently(warehouse.spark, lambda output: Extracts.write(*output), outputs)
+        write = Extracts.replace_all if event_id is None else Extracts.write
+        concurrently(warehouse.spark, lambda output: write(*output), outputs)
     return rosters
 
 
@@ -47,4 +48,4 @@ def event_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_event(warehouse: Warehouse, name: str, columns: list[str]) -> Extracts:
     headers = {column: column for column in columns}
-    return Extracts(warehouse.spark, warehouse.path("extracts/events"), "event_id bigint", name, headers)
+    return Extracts(warehouse.spark, warehouse.path(f"extracts/events/{name}"), "event_id bigint", None, headers)

@@ -7,7 +7,7 @@ from muster.jobs.tracker_capture import cell_table
 from muster.jobs.training_sync import signup_table
 from muster.jobs.volunteer_export import target_table, targets_with_defaults
 from muster.plans.portal.pulls import CLAIMS, USERS
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, StoredInputs
 from muster.sources.storage import Warehouse
 
 
@@ -17,6 +17,15 @@ def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     Snapshots and parsed captures are read from the warehouse, which also spares parsing them again. Stored
     records and export targets only fill in what the inputs lack, since the inputs can hold more than a job keeps.
     """
+    return StoredInputs(warehouse.root, lambda: _gather(inputs.reopened(), warehouse))
+
+
+def with_landed_users(inputs: Inputs, warehouse: Warehouse) -> Inputs:
+    """The inputs with only the account snapshots as landed, for a capture that looks people up in them."""
+    return inputs.with_frames(user_snapshots=lambda: landed_inputs(inputs, warehouse).or_empty("user_snapshots"))
+
+
+def _gather(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     snapshots = {
         "user_snapshots": snapshot_table(warehouse, USERS),
         "shift_snapshots": snapshot_table(warehouse, CLAIMS),
@@ -34,8 +43,3 @@ def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     if target_table(warehouse).is_seeded():
         openers["export_targets"] = lambda: targets_with_defaults(inputs, warehouse)
     return inputs.with_frames(**openers)
-
-
-def with_landed_users(inputs: Inputs, warehouse: Warehouse) -> Inputs:
-    """The inputs with only the account snapshots as landed, for a capture that looks people up in them."""
-    return inputs.with_frames(user_snapshots=lambda: landed_inputs(inputs, warehouse).or_empty("user_snapshots"))

@@ -1,16 +1,17 @@
 """Landing the portal's CSV pulls as dated snapshots, one per state and day."""
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.report import FAILURE, Outcome, Report
-from muster.operators.small import collect_small, local_rows
+from muster.jobs.landing import Snapshots, land_due
+from muster.jobs.publish import refresh_views
+from muster.jobs.report import Outcome, Report
 from muster.plans.portal import pulls
 from muster.plans.portal.pulls import CLAIMS, USERS, Feed
 from muster.sources.inputs import SCHEMAS, Inputs
+from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
 
 SNAPSHOTS_OF = {USERS.name: "user_snapshots", CLAIMS.name: "shift_snapshots"}
@@ -31,35 +32,25 @@ def seeded_table(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> SnapshotTa
 
 def in_states(rows: DataFrame, states: Collection[str] | None) -> DataFrame:
     """The rows of the given states, or all rows if no list is given."""
-    return rows if states is None else rows.where(F.col("state").isin(list(states)))
+    return rows if states is None else rows.where(F.col("state").isin(sorted(states)))
 
 
-def land_pulls(pages: DataFrame, feed: Feed, table: SnapshotTable, report: Report) -> set[tuple[date, str]]:
-    """Replace each state-day by its newest good pull, and return the (date, state) pairs replaced.
+def land_pulls(pages: DataFrame, feed: Feed, warehouse: Warehouse, report: Report) -> set[str]:
+    """Replace each state-day by its newest good pull, unless it holds that or a newer one already.
 
     A pull without rows empties its state-day: the portal said that nobody is there. Without a good pull
     the portal said nothing, so the stored rows stay and the state-day is reported as failed.
+    Returns the states that could not be written.
     """
-    pages = pulls.feed_pages(pages, feed)
-    daily = pulls.daily_pulls(pages)
-    good = []
-    for day in sorted(collect_small(daily, "pulled state-days"), key=lambda day: (day["as_of_date"], day["state"])):
-        if day["pulled_at"] is None:
-            report.note(FAILURE, "no_good_pull", f"{day['state']} {day['as_of_date']}", "every pull had a failed page")
-        else:
-            good.append(day)
+    pages, name = pulls.feed_pages(pages, feed), SNAPSHOTS_OF[feed.name]
 
-    def days_of(states: Collection[str]) -> list[dict]:
-        return [day for day in good if day["state"] in states]
+    def write(chosen: DataFrame, days: Snapshots) -> None:
+        rows = pulls.snapshot_rows(in_states(pages, {state for _, state in days}), chosen, feed)
+        snapshot_table(warehouse, feed).replace_snapshots(rows, days)
 
-    def snapshots_of(states: Collection[str]) -> set[tuple[date, str]]:
-        return {(day["as_of_date"], day["state"]) for day in days_of(states)}
-
-    def land(states: Sequence[str]) -> None:
-        chosen = local_rows(pages.sparkSession, [day.values() for day in days_of(states)], daily.schema)
-        table.replace_snapshots(pulls.snapshot_rows(in_states(pages, states), chosen, feed), snapshots_of(states))
-
-    return snapshots_of(report.isolate(sorted({day["state"] for day in good}), land))
+    unwritten = land_due(pulls.daily_captures(pages), Stamps(warehouse, name, "state"), report, write)
+    refresh_views(warehouse, name, report)
+    return unwritten
 
 
 def sync_users(inputs: Inputs, warehouse: Warehouse, states: Collection[str] | None = None) -> Outcome:
@@ -89,5 +80,6 @@ def shift_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_feed(
     inputs: Inputs, warehouse: Warehouse, feed: Feed, states: Collection[str] | None, report: Report
 ) -> Outcome:
-    land_pulls(in_states(inputs.portal_pulls, states), feed, seeded_table(inputs, warehouse, feed), report)
+    seeded_table(inputs, warehouse, feed)
+    land_pulls(in_states(inputs.portal_pulls, states), feed, warehouse, report)
     return report.close()

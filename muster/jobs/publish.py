@@ -1,26 +1,51 @@
-"""Publishing the interface layer in a session, so that consumers can query it by name in SQL."""
+"""Publishing the interface layer, so that consumers can query it by name in SQL, and keeping it current.
 
+A view has its plain name in the session that published it, and is ``global_temp.<name>`` to all sessions of the
+application. Its plan names the latest dates and the files of the moment, which is what lets it skip all others. So
+views over a warehouse are remembered, and each job that lands into it publishes anew those that read its tables.
+"""
+
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.functions.sql import register_functions
+from muster.jobs.report import FAILURE, Report, describe
 from muster.operators.small import local_rows
 from muster.parallel import concurrently
-from muster.plans.roster.layer import VIEWS, InterfaceLayer
+from muster.plans.roster.layer import READERS, VIEWS, InterfaceLayer
 from muster.program import RUN_DATE
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Inputs, StoredInputs
+from muster.sources.paths import qualified
+from muster.sources.storage import Warehouse
+
+# The layer behind each view, by the view's name and its session, which is None for the whole application.
+_published: dict[tuple[str, SparkSession | None], InterfaceLayer] = {}
 
 
 def publish_views(layer: InterfaceLayer, names: Collection[str] = VIEWS) -> None:
     """Create or replace the named views, in dependency order. No rows are copied."""
     if unknown := set(names) - set(VIEWS):
         raise ValueError(f"not views of the interface layer: {', '.join(sorted(unknown))}")
-    ordered = [name for name in VIEWS if name in names]
-    # All are built before any is replaced, so a view that cannot be built leaves the earlier set whole.
-    for name, view in zip(ordered, concurrently(layer.inputs.spark, lambda name: getattr(layer, name), ordered)):
-        view.createOrReplaceTempView(name)
+    _replace_views(layer, {(name, session) for name in names for session in (layer.inputs.spark, None)})
+
+
+def refresh_views(warehouse: Warehouse, table: str, report: Report) -> None:
+    """Publish anew the views that read this input table from the warehouse, each for the run date that it had."""
+    spark, root = warehouse.spark, qualified(warehouse.spark, str(warehouse.root))
+    stale = defaultdict(set)
+    for (name, session), layer in _published.copy().items():
+        inputs = layer.inputs
+        if name in READERS[table] and isinstance(inputs, StoredInputs):
+            if inputs.spark.sparkContext is spark.sparkContext and qualified(spark, str(inputs.root)) == root:
+                stale[layer].add((name, session))
+    for layer, places in stale.items():
+        try:
+            _replace_views(InterfaceLayer(layer.inputs.reopened(), layer.run_date), places)
+        except Exception as error:
+            report.note(FAILURE, "views_not_refreshed", table, describe(error))
 
 
 def publish(inputs: Inputs, run_date: date = RUN_DATE, names: Collection[str] = VIEWS) -> None:
@@ -44,3 +69,15 @@ def publish_interface_layer(spark: SparkSession, data_dir: str, run_date: date =
     """Publish the functions and views in this session, and return each view's size."""
     publish(Inputs(spark, data_dir), run_date)
     return view_sizes(spark)
+
+
+def _replace_views(layer: InterfaceLayer, places: Collection[tuple[str, SparkSession | None]]) -> None:
+    spark = layer.inputs.spark
+    names = [name for name in VIEWS if (name, spark) in places or (name, None) in places]
+    # All are built before any is replaced, so a view that cannot be built leaves the earlier set whole.
+    for name, view in zip(names, concurrently(spark, lambda name: getattr(layer, name), names)):
+        if (name, spark) in places:
+            view.createOrReplaceTempView(name)
+        if (name, None) in places:
+            view.createOrReplaceGlobalTempView(name)
+    _published.update(dict.fromkeys(places, layer))

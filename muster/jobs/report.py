@@ -18,16 +18,28 @@ log = logging.getLogger(__name__)
 Scope = TypeVar("Scope")
 
 FAILURE, WARNING = "failure", "warning"
+# Failures of the run itself, which a restart may mend, and of a registry, which somebody has to correct.
+ERRORS = ("write_failed", "views_not_refreshed")
+MISCONFIGURATIONS = ("bad_base_key", "no_email_key")
 FINDING_SCHEMA = "severity string, kind string, scope string, detail string"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a job ended. It has failed if any scope did, although all the other scopes were written."""
+    """How a job ended. It has failed if any scope did, although all the other scopes were written.
+
+    ``failures`` includes the ``errors`` and ``misconfigurations``. The rest are deliveries that were rejected.
+    """
 
     job: str
     failures: int = 0
     warnings: int = 0
+    errors: int = 0
+    misconfigurations: int = 0
+
+    @property
+    def rejections(self) -> int:
+        return self.failures - self.errors - self.misconfigurations
 
     @property
     def failed(self) -> bool:
@@ -59,6 +71,11 @@ class Report:
         found = rows.select(F.lit(severity), F.lit(kind), where, F.to_json(F.struct(*detail)))
         self._found.append(found.toDF("severity", "kind", "scope", "detail"))
 
+    def reason(self, *scopes: str) -> str | None:
+        """The failures that were noted for any of these scopes, as text."""
+        failures = [(kind, scope, detail) for severity, kind, scope, detail in self._noted if severity == FAILURE]
+        return "; ".join(f"{kind}: {detail}" for kind, scope, detail in failures if scope in scopes) or None
+
     def isolate(
         self, scopes: Sequence[Scope], write: Callable[[Sequence[Scope]], None], name: Callable[[Scope], str] = str
     ) -> list[Scope]:
@@ -96,7 +113,10 @@ class Report:
         for (severity, kind), count in sorted(kinds.items()):
             log.log(_level(severity), "%s: %d x %s, listed in %s", self._job, count, kind, table.path)
             totals[severity] += count
-        return Outcome(self._job, totals[FAILURE], totals[WARNING])
+        errors, misconfigurations = (
+            sum(kinds.get((FAILURE, kind), 0) for kind in group) for group in (ERRORS, MISCONFIGURATIONS)
+        )
+        return Outcome(self._job, totals[FAILURE], totals[WARNING], errors, misconfigurations)
 
 
 def describe(error: Exception) -> str:

@@ -24,14 +24,14 @@ from muster.sources.storage import SnapshotTable, Table, Warehouse
 LOG_SCHEMA = """
     as_of_date date, stage string, scope string, state string, status string, rows_in bigint,
     rows_written bigint, prior_rows bigint, skipped_blank bigint, skipped_dupe_exact bigint,
-    case_variants bigint"""
+    case_variants bigint, reason string"""
 
 _NOBODY_OFFERED = dict(rows_in=0, rows_written=0, skipped_blank=0, skipped_dupe_exact=0, case_variants=0)
 
 
 @dataclass(frozen=True)
 class LogEntry:
-    """What happened to one state's pull, or to one target's upsert."""
+    """What happened to one state's pull, or to one target's upsert, and the ``reason`` if it failed."""
 
     stage: str
     scope: str
@@ -43,6 +43,7 @@ class LogEntry:
     skipped_blank: int | None = None
     skipped_dupe_exact: int | None = None
     case_variants: int | None = None
+    reason: str | None = None
 
 
 def log_table(warehouse: Warehouse) -> Table:
@@ -86,20 +87,24 @@ class ShiftSync:
         pages = in_states(self._inputs.portal_pulls, self._states)
         todays_pages = pages.where(utc_date("pulled_at") == self._run_date)
         pulled = collect_small(statuses(todays_pages, {CLAIMS.name: table.read()}), "pulled states")
-        landed = {state for day, state in land_pulls(pages, CLAIMS, table, self._report) if day == self._run_date}
+        unwritten = land_pulls(pages, CLAIMS, self._warehouse, self._report)
+        landed = {pull["state"] for pull in pulled if pull["status"] != "failed"} - unwritten
 
         for pull in sorted(pulled, key=lambda pull: pull["state"]):
             state, rows = pull["state"], pull["rows_in"]
             entry = LogEntry("pull", state, state, pull["status"], rows, rows, pull["prior_rows"])
-            self._entries.append(entry if state in landed else replace(entry, status="failed", rows_written=None))
             if entry.status == "regressed":
                 self._report.note(WARNING, "regressed", state, f"no claims, after {entry.prior_rows} before")
+            if state not in landed:
+                reason = self._report.reason(state, f"{state} {self._run_date}")
+                entry = replace(entry, status="failed", rows_written=None, reason=reason)
+            self._entries.append(entry)
         return landed
 
     def _send(self, claims: DataFrame, landed_states: Collection[str]) -> None:
         def merge(targets: Sequence[Target]) -> None:
-            plan = merge_volunteers(claims, self._inputs.base_records, targets, self._warehouse, self._run_date)
-            self._plans.append(plan)
+            records = self._inputs.or_empty("base_records")
+            self._plans.append(merge_volunteers(claims, records, targets, self._warehouse, self._run_date))
 
         targets = load_targets(self._inputs.base_sources)
         wanted = [target for target in targets if self._states is None or target.state in self._states]
@@ -112,7 +117,7 @@ class ShiftSync:
             entry = LogEntry("upsert", target.base_key, target.state, "failed" if target in wanted else "skipped")
             if target in merged:
                 entry = replace(entry, status="ok", **counts.get(target.base_key, _NOBODY_OFFERED))
-            self._entries.append(entry)
+            self._entries.append(replace(entry, reason=self._report.reason(target.base_key)))
 
     def _is_ready(self, target: Target, landed_states: Collection[str]) -> bool:
         if not target.sends_key:
@@ -133,4 +138,4 @@ def shift_sync_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     """Run the whole shift sync and return its log: a row per state pulled and per target served."""
     sync = ShiftSync(Inputs(spark, data_dir), Warehouse.scratch(spark), run_date)
     sync.run()
-    return sync.log()
+    return sync.log().drop("reason")

@@ -1,21 +1,29 @@
 """Landing tracker reads as a dated table of cells."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from muster.jobs.publish import refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report
 from muster.plans.trackers import grid, reports
 from muster.session import checkpoint
 from muster.sources.inputs import Inputs
+from muster.sources.stamps import Stamps
 from muster.sources.storage import Table, Warehouse
 
+# Workbooks are too many for a partition each. Runs of consecutive ids are dealt into buckets, so that a small program
+# has few folders, and in a large one a workbook's read rewrites a thousandth of its day.
+WORKBOOKS_PER_RUN = 16
+BUCKETS = 1024
+
 
 def cell_table(warehouse: Warehouse) -> Table:
-    """The stored cells of every workbook and day. Workbooks are too many to get a partition each."""
-    return warehouse.table("tracker_cells", grid.CELL_SCHEMA, ["as_of_date"], rebalance=False)
+    """The stored cells of every workbook and day."""
+    return warehouse.table("tracker_cells", f"{grid.CELL_SCHEMA}, bucket bigint", ["as_of_date", "bucket"])
 
 
 def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
-    """Replace each workbook's day, both phases at once, by its newest read with a sound layout.
+    """Replace each workbook's day, both phases at once, by its newest read with a sound layout, if that is new.
 
     A rejected read writes nothing: a stale snapshot is better than one with its columns shifted.
     """
@@ -26,9 +34,15 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     counts = ["general_states", "primary_states"]
     report.note_each(checks.where("count_warning"), WARNING, "unexpected_state_count", grid.READ, counts)
 
-    landed = grid.landed_tabs(layouts)
-    workbook_days = landed.select("as_of_date", "workbook_id").distinct()
-    cell_table(warehouse).replace_groups(grid.melt(inputs.tracker_rows, landed), workbook_days)
+    stamps, accepted = Stamps(warehouse, "tracker_cells", "workbook_id", "bigint"), grid.landed_tabs(layouts)
+    stamp, parts = F.unix_micros(F.max("synced_at")), F.sum("cell_count")
+    due = checkpoint(stamps.due(accepted.groupBy(stamps.key).agg(stamp.alias("stamp"), parts.alias("parts"))))
+    if not due.isEmpty():
+        bucket = F.expr(f"pmod(workbook_id div {WORKBOOKS_PER_RUN}, {BUCKETS})").alias("bucket")
+        cells = grid.melt(inputs.tracker_rows, accepted.join(due, stamps.key, "left_semi"))
+        cell_table(warehouse).replace_groups(cells.select("*", bucket), due.select(*stamps.key, bucket))
+        stamps.record(due)
+    refresh_views(warehouse, "tracker_rows", report)
     return report.close()
 
 
@@ -45,4 +59,4 @@ def tracker_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and melt all tracker reads, and return the stored cells."""
     warehouse = Warehouse.scratch(spark)
     capture_trackers(Inputs(spark, data_dir), warehouse)
-    return cell_table(warehouse).read()
+    return cell_table(warehouse).read().drop("bucket")

@@ -1,15 +1,18 @@
 """Landing crawled training pages as dated snapshots of signups."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from muster.jobs.landing import Snapshots, land_due
 from muster.jobs.portal_landing import in_states
 from muster.jobs.report import WARNING, Outcome, Report
-from muster.operators.small import collect_small
+from muster.operators.small import restrict
 from muster.plans.trainings import pages, signups
 from muster.session import checkpoint
 from muster.sources.inputs import Inputs
+from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
 
 
@@ -19,18 +22,29 @@ def signup_table(warehouse: Warehouse) -> SnapshotTable:
 
 
 def sync_trainings(inputs: Inputs, warehouse: Warehouse, states: Collection[str] | None = None) -> Outcome:
-    """Replace each crawled state-day by its signups. A missing page costs only its own rows, and is reported."""
-    report, table = Report(warehouse, "training_sync"), signup_table(warehouse)
-    crawl = in_states(inputs.training_pages, states)
-    crawled = collect_small(crawl.select("as_of_date", "state").distinct(), "crawled state-days")
-    rosters = checkpoint(signups.expected_rosters(crawl))
+    """Replace each newly crawled state-day by its signups. A missing page costs only its own rows, and is reported."""
+    report, crawl = Report(warehouse, "training_sync"), in_states(inputs.training_pages, states)
+    # Page ids rise with the time of fetching.
+    crawled = crawl.groupBy("as_of_date", "state").agg(F.max("page_id").alias("stamp"), F.count("*").alias("parts"))
+
+    def write(chosen: DataFrame, days: Snapshots) -> None:
+        due = restrict(crawl, chosen.select("as_of_date", "state"), prune_on="as_of_date")
+        rosters = checkpoint(signups.expected_rosters(due))
+        signup_table(warehouse).replace_snapshots(signups.signup_rows(rosters), days)
+        _report_gaps(due, rosters, report)
+
+    land_due(crawled, Stamps(warehouse, "training_signups", "state"), report, write)
+    return report.close()
+
 
-    def land(chosen: Sequence[str]) -> None:
-        days = [(day["as_of_date"], day["state"]) for day in crawled if day["state"] in chosen]
-        table.replace_snapshots(signups.signup_rows(in_states(rosters, chosen)), days)
+def training_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the training signups of every crawl, and return the stored table."""
+    warehouse = Warehouse.scratch(spark)
+    sync_trainings(Inputs(spark, data_dir), warehouse)
+    return signup_table(warehouse).read()
 
-    report.isolate(sorted({day["state"] for day in crawled}), land)
 
+def _report_gaps(crawl: DataFrame, rosters: DataFrame, report: Report) -> None:
     mismatched = signups.reconcile_counts(rosters).where("status = 'mismatch'")
     report.note_each(mismatched, WARNING, "total_differs", pages.TRAINING, ["listed_total", "captured"])
     report.note_each(pages.failed_lists(crawl), WARNING, "missing_list_page", pages.PAGE, ["page_id"])
@@ -38,11 +52,3 @@ def sync_trainings(inputs: Inputs, warehouse: Warehouse, states: Collection[str]
     report.note_each(unopened, WARNING, "missing_show_page", pages.TRAINING, ["training_name"])
     unfetched = rosters.where("has_show_page AND fetched IS NOT TRUE")
     report.note_each(unfetched, WARNING, "missing_roster_page", pages.TRAINING, ["training_name", "schedule_id"])
-    return report.close()
-
-
-def training_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the training signups of every crawl, and return the stored table."""
-    warehouse = Warehouse.scratch(spark)
-    sync_trainings(Inputs(spark, data_dir), warehouse)
-    return signup_table(warehouse).read()

@@ -50,8 +50,7 @@ def export_volunteers(
 
     def write(chosen: Sequence[tuple[str, str]]) -> None:
         routed = roster.routed(rows, enabled.join(local_rows(warehouse.spark, chosen, TARGET_SCHEMA), TARGET))
-        served = {tuple(target.values()) for target in collect_small(routed.select(TARGET).distinct(), "targets")}
-        extracts.write(routed, roster.sheet_order())
+        served = extracts.write(routed, roster.sheet_order())
         extracts.write_empty([target for target in chosen if target not in served])
 
     report.isolate([target for target in targets if keys is None or target[1] in keys], write, "/".join)

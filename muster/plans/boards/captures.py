@@ -77,11 +77,10 @@ class CapturedBoards(Boards):
 
     @classmethod
     def of(cls, registry: DataFrame, objects: DataFrame) -> Boards:
-        last_capture = F.max("captured_at")
-        last_with_tasks = F.max(F.when(F.col("resource_type") == "task", F.col("captured_at")))
-        days = objects.groupBy(BOARD_DAY).agg(
-            last_capture.alias("captured_at"), last_capture.eqNullSafe(last_with_tasks).alias("has_tasks")
+        captures = objects.groupBy(*BOARD_DAY, "captured_at").agg(
+            F.bool_or(F.col("resource_type") == "task").alias("has_tasks"), F.count("*").alias("parts")
         )
+        days = top_row(captures, BOARD_DAY, ["captured_at"])
         return cls(days.join(registry.withColumnRenamed("name", "board_name"), "project_gid"), objects)
 
     def task_copies(self) -> DataFrame:
@@ -202,6 +201,7 @@ def _flatten_projects(raw_projects: DataFrame) -> DataFrame:
         F.filter(listed("sections.name"), lambda name: name != "").alias("section_names"),
         F.array_compact(listed("custom_field_settings.custom_field.name")).alias("custom_field_names"),
         F.size(listed("custom_field_settings")).cast("bigint").alias("n_custom_fields"),
+        declared("payload", "custom_field_settings string").custom_field_settings.alias("custom_field_settings_json"),
     )
 
 

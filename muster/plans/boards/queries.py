@@ -20,7 +20,7 @@ def board_contacts(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def board_structure_snapshots(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each board's own description day by day: owner, sections and custom fields."""
-    return _enabled(Inputs(spark, data_dir)).structures()
+    return _enabled(Inputs(spark, data_dir)).structures().drop("custom_field_settings_json")
 
 
 def board_structure_drift(spark: SparkSession, data_dir: Source) -> DataFrame:

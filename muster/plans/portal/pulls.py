@@ -68,6 +68,18 @@ def daily_pulls(pages: DataFrame) -> DataFrame:
     return _pulls(pages).groupBy("feed", "state", utc_date("pulled_at").alias("as_of_date")).agg(_newest_good())
 
 
+def daily_captures(pages: DataFrame) -> DataFrame:
+    """The :func:`daily_pulls` of one feed with their ``stamp``, their pages as ``parts``, and the ``withdrawn`` ones."""
+    stamp = F.unix_micros("pulled_at")
+    good = F.when(F.col("is_good"), F.struct(stamp.alias("stamp"), F.col("pages").alias("parts"), "pulled_at"))
+    return (
+        _pulls(pages)
+        .groupBy("feed", "state", utc_date("pulled_at").alias("as_of_date"))
+        .agg(F.max(good).alias("newest"), F.collect_list(F.when(~F.col("is_good"), stamp)).alias("withdrawn"))
+        .select("feed", "state", "as_of_date", "newest.*", "withdrawn")
+    )
+
+
 def newest_pulls(pages: DataFrame) -> DataFrame:
     """Per feed and state that ever had a good pull, the ``pulled_at`` of the newest one."""
     return _pulls(pages).where("is_good").groupBy("feed", "state").agg(_newest_good())
@@ -111,7 +123,7 @@ def snapshot_rows(pages: DataFrame, pulls: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _pulls(pages: DataFrame) -> DataFrame:
-    return pages.groupBy(PULL).agg((F.count("error") == 0).alias("is_good"))
+    return pages.groupBy(PULL).agg((F.count("error") == 0).alias("is_good"), F.count("*").alias("pages"))
 
 
 def _newest_good() -> Column:

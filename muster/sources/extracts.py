@@ -1,14 +1,14 @@
 """Ordered CSV extracts for people outside the warehouse: one folder per recipient."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from muster.functions.text import as_text
-from muster.operators.numbering import number_pieces, sort_across
+from muster.operators.numbering import number_pieces
 from muster.operators.sharing import fence
 from muster.operators.small import local_rows
 from muster.sources.paths import any_match
@@ -30,27 +30,37 @@ class Extracts:
     """One extract of the same columns for each recipient, who is named by the columns of ``key_schema``.
 
     The extract is the subfolder ``extract=<name>`` of the recipient's folder. Only that is ever replaced, so
-    whatever they keep beside it is safe. A large extract is written by many tasks, as part files that each
-    have the header and follow one another in the order of their numbers. ``headers`` maps each column to its
-    heading.
+    whatever they keep beside it is safe. Without a name, the recipient's whole folder is the extract.
+    A large extract is written by many tasks, as part files that each have the header and follow one another
+    in the order of their numbers. ``headers`` maps each column to its heading.
     """
 
     spark: SparkSession
     path: str
     key_schema: str
-    name: str
+    name: str | None
     headers: Mapping[str, str]
 
     @property
     def key(self) -> list[str]:
         return StructType.fromDDL(self.key_schema).names
 
-    def write(self, rows: DataFrame, order: Sequence[str | Column]) -> None:
-        """Replace the extracts that have ``rows``, null being written as empty text. All else stays."""
-        shown = (as_text(F.col(column)).alias(heading) for column, heading in self.headers.items())
-        # Sorting by the folder columns first tells the writer that it need not sort, and undo the order.
-        ordered = sort_across(self._named(rows), [*self._folders, *order])
-        self._save(ordered.select(*self._folders, *shown), header=True)
+    def write(self, rows: DataFrame, order: Sequence[str | Column]) -> set[tuple]:
+        """Replace the extracts that have ``rows``, null being written as empty text, and return their keys.
+
+        All else stays. The keys come to the application, so this is for recipients that a registry lists.
+        """
+        seen = Observation()
+        keys = F.collect_set(F.struct(*self.key)).alias("keys")
+        self._save(self._in_order(rows, order, lambda dealt: dealt.observe(seen, keys)), header=True)
+        return {tuple(key) for key in seen.get["keys"]}
+
+    def replace_all(self, rows: DataFrame, order: Sequence[str | Column]) -> None:
+        """Make the extracts of ``rows`` the only content of the path, for any number of recipients.
+
+        Unlike :meth:`write`, this does not have the application swap every recipient's folder in turn.
+        """
+        self._save(self._in_order(rows, order), header=True, overwrite="static")
 
     def write_empty(self, keys: Sequence[tuple]) -> None:
         """Replace these extracts by a header alone, so a recipient can tell "nobody" from "not run"."""
@@ -61,7 +71,8 @@ class Extracts:
     def read(self) -> DataFrame:
         """The rows of all extracts under their column names, all of them text."""
         schema = ", ".join([*(f"`{column}` string" for column in self.headers), self.key_schema])
-        folders = "/".join([self.path, *(f"{column}=*" for column in self.key), f"extract={self.name}"])
+        own = [f"extract={self.name}"] if self.name else []
+        folders = "/".join([self.path, *(f"{column}=*" for column in self.key), *own])
         if not any_match(self.spark, folders):
             return local_rows(self.spark, [], schema)
         with listing_per_core(self.spark):
@@ -77,13 +88,22 @@ class Extracts:
 
     @property
     def _folders(self) -> list[str]:
-        return [*self.key, "extract"]
+        return [*self.key, "extract"] if self.name else self.key
 
     def _named(self, rows: DataFrame) -> DataFrame:
-        # Behind the fence the name is an ordinary column, which the optimizer will not drop from a sort.
-        return fence(rows.withColumn("extract", F.lit(self.name)))
+        # Behind the fence a folder's name is an ordinary column, which the optimizer will not drop from a sort.
+        return fence(rows.withColumn("extract", F.lit(self.name)) if self.name else rows)
+
+    def _in_order(
+        self, rows: DataFrame, order: Sequence[str | Column], watch: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        shown = (as_text(F.col(column)).alias(heading) for column, heading in self.headers.items())
+        # Sorting by the folder columns first tells the writer that it need not sort, and undo the order.
+        dealt = self._named(rows).repartitionByRange(*self._folders, *order)
+        watched = watch(dealt) if watch else dealt
+        return watched.sortWithinPartitions(*self._folders, *order).select(*self._folders, *shown)
 
-    def _save(self, rows: DataFrame, header: bool) -> None:
+    def _save(self, rows: DataFrame, header: bool, overwrite: str = "dynamic") -> None:
         writer = rows.write.partitionBy(self._folders)
         with writing_per_core(self.spark):
-            writer.options(header=header, partitionOverwriteMode="dynamic", **CSV_OPTIONS).csv(self.path, "overwrite")
+            writer.options(header=header, partitionOverwriteMode=overwrite, **CSV_OPTIONS).csv(self.path, "overwrite")

@@ -100,21 +100,26 @@ class Inputs:
         self.spark = spark
         if isinstance(source, Inputs):
             self.folder, self._frames = source.folder, {**source._frames, **frames}
+            self._opened = {table: rows for table, rows in source._opened.copy().items() if table not in frames}
         else:
-            self.folder, self._frames = str(source).rstrip("/"), frames
+            self.folder, self._frames, self._opened = str(source).rstrip("/"), frames, {}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS and not (table in PARSED_TABLES and self.has(table)):
             raise AttributeError(table)
-        frame = self._frames.get(table)
-        if not isinstance(frame, DataFrame):
-            frame = self._frames[table] = self._open(table) if frame is None else frame()
-        return frame
+        if table not in self._opened:
+            frame = self._frames.get(table, lambda: self._open(table))
+            self._opened[table] = frame if isinstance(frame, DataFrame) else frame()
+        return self._opened[table]
 
     def with_frames(self, **frames: Frame) -> "Inputs":
         """These inputs with some tables replaced."""
         return Inputs(self.spark, self, **frames)
 
+    def reopened(self) -> "Inputs":
+        """These inputs as they stand now. A table that has been opened keeps the files that it had then."""
+        return Inputs(self.spark, self.folder, **self._frames)
+
     def has(self, table: str) -> bool:
         """Whether the table was given, as a frame or in the folder."""
         if table in self._frames:
@@ -126,18 +131,23 @@ class Inputs:
         return getattr(self, table) if self.has(table) else local_rows(self.spark, [], SCHEMAS[table])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the Parquet files that it has and will get."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        """The table as a stream of the Parquet or raw files that it has and will get."""
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._is_raw(table):
+            return RAW_READERS[table](reader, f"{self.folder}/{table}")
         # A file stream takes a plain path only for a folder. A glob also matches a single file.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.schema(SCHEMAS[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
 
     def _open(self, table: str) -> DataFrame:
-        if self._has_raw_files(table) and not exists(self.spark, self._path(table)):
-            return RAW_READERS[table](self.spark, f"{self.folder}/{table}")
+        if self._is_raw(table):
+            return RAW_READERS[table](self.spark.read, f"{self.folder}/{table}")
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
+    def _is_raw(self, table: str) -> bool:
+        return self._has_raw_files(table) and not exists(self.spark, self._path(table))
+
     def _has_raw_files(self, table: str) -> bool:
         return table in RAW_READERS and exists(self.spark, f"{self.folder}/{table}")
 
@@ -145,5 +155,18 @@ class Inputs:
         return f"{self.folder}/{table}.parquet"
 
 
+class StoredInputs(Inputs):
+    """Inputs of which some tables are those of the warehouse at ``root``. ``gather`` puts them together anew."""
+
+    def __init__(self, root: str, gather: Callable[[], Inputs]):
+        current = gather()
+        super().__init__(current.spark, current)
+        self.root = root
+        self._gather = gather
+
+    def reopened(self) -> "StoredInputs":
+        return StoredInputs(self.root, self._gather)
+
+
 Source = str | Inputs
 """What a ready-made query reads: a folder of input tables, or inputs in which some tables were replaced."""

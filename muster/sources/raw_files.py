@@ -13,19 +13,22 @@ Spark skips files of length zero, so an answer without rows must be saved with i
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from muster.functions import csv_text
 from muster.functions.times import utc_date
 
+Reader = DataFrameReader | DataStreamReader
+
 _PAGE_FILE = r"^(\d+)_(.*)\.html$"
 
 
-def read_pulls(spark: SparkSession, folder: str) -> DataFrame:
+def read_pulls(reader: Reader, folder: str) -> DataFrame:
     """One row per saved portal page."""
     failed = F.col("file_name").endswith(".error")
-    return _whole_files(spark, folder, "feed string, state string, pulled_at string").select(
+    return _whole_files(reader, folder, "feed string, state string, pulled_at string").select(
         F.xxhash64("feed", "state", "pulled_at", "file_name").alias("page_id"),
         "feed",
         "state",
@@ -35,9 +38,9 @@ def read_pulls(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_pages(reader: Reader, folder: str) -> DataFrame:
     """One row per saved admin page."""
-    return _whole_files(spark, folder, "as_of_date date, state string").select(
+    return _whole_files(reader, folder, "as_of_date date, state string").select(
         F.regexp_extract("file_name", _PAGE_FILE, 1).cast("bigint").alias("page_id"),
         "as_of_date",
         "state",
@@ -46,10 +49,10 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(reader: Reader, folder: str) -> DataFrame:
     """One row per line of saved records. ``fields`` is declared as text, which keeps it verbatim."""
     schema = "id string, createdTime timestamp, fields string, base_id string, synced_at string, table_name string"
-    return spark.read.options(mode="FAILFAST", timeZone="UTC").json(folder, schema).select(
+    return reader.options(mode="FAILFAST", timeZone="UTC").json(folder, schema).select(
         utc_date(_instant("synced_at")).alias("as_of_date"),
         _instant("synced_at"),
         "base_id",
@@ -60,10 +63,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_board_objects(spark: SparkSession, folder: str) -> DataFrame:
+def read_board_objects(reader: Reader, folder: str) -> DataFrame:
     """One row per line of saved tasks and projects."""
     schema = "value string, project_gid string, captured_at string, resource_type string"
-    return spark.read.schema(schema).text(folder).where("value <> ''").select(
+    return reader.schema(schema).text(folder).where("value <> ''").select(
         utc_date(_instant("captured_at")).alias("as_of_date"),
         _instant("captured_at"),
         "project_gid",
@@ -73,16 +76,16 @@ def read_board_objects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+def read_sheets(reader: Reader, folder: str) -> DataFrame:
     """One row per row of each saved tab."""
     return (
-        _whole_files(spark, folder, "workbook_id bigint, synced_at string, tab string")
+        _whole_files(reader, folder, "workbook_id bigint, synced_at string, tab string")
         .select("workbook_id", _instant("synced_at"), "tab", F.posexplode(csv_text.rows("value")))
         .selectExpr("workbook_id", "synced_at", "tab", "pos + 1 AS row_no", "col AS cells")
     )
 
 
-RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+RAW_READERS: dict[str, Callable[[Reader, str], DataFrame]] = {
     "portal_pulls": read_pulls,
     "training_pages": read_pages,
     "base_records": read_records,
@@ -91,8 +94,8 @@ RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def _whole_files(spark: SparkSession, folder: str, folder_columns: str) -> DataFrame:
-    files = spark.read.schema(f"value string, {folder_columns}").text(folder, wholetext=True)
+def _whole_files(reader: Reader, folder: str, folder_columns: str) -> DataFrame:
+    files = reader.schema(f"value string, {folder_columns}").text(folder, wholetext=True)
     return files.withColumn("file_name", F.url_decode("_metadata.file_name"))
 
 

@@ -58,6 +58,15 @@ class Table:
         # A folder name cannot tell empty text from null, and partition columns are never null.
         return self._load(self.path).select(self.schema.names).fillna("", self.partition_by)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of these dates, of a table partitioned first by ``as_of_date``. No other date's folder is listed."""
+        folders = [folder for day in sorted(days) if exists(self.spark, folder := f"{self.path}/as_of_date={day}")]
+        if not folders:
+            return local_rows(self.spark, [], self.schema)
+        with listing_per_core(self.spark):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(self.schema.names).fillna("", self.partition_by)
+
     def append(self, rows: DataFrame) -> None:
         self._save(self._laid_out(rows), self.path, "append")
 

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from muster.plans.bases.history import RECORD
 from muster.sources.inputs import Inputs
-from muster.sources.storage import Table, Warehouse
+from muster.sources.merge_log import MergeLog
+from muster.sources.storage import Warehouse
 from muster.streaming.feeding import Pace, feed
 
 LATEST_SCHEMA = """
@@ -14,16 +15,16 @@ LATEST_SCHEMA = """
     created_time timestamp, fields string, first_synced_at timestamp"""
 
 
-def latest_table(warehouse: Warehouse) -> Table:
-    """One row per record. Captures come base by base, so a batch rewrites only its own bases."""
-    return warehouse.table("live/latest_records", LATEST_SCHEMA, ["base_id"])
+def latest_table(warehouse: Warehouse) -> MergeLog:
+    """One row per record."""
+    return MergeLog(warehouse, "live/latest_records", LATEST_SCHEMA, _newest)
 
 
 def start_latest_records(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert each batch. A late capture never overwrites a newer one, but may move ``first_synced_at`` back."""
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        latest_table(warehouse).upsert(_newest(batch.withColumn("first_synced_at", F.col("synced_at"))), _newest)
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        latest_table(warehouse).add(_newest(batch.withColumn("first_synced_at", F.col("synced_at"))), batch_no)
 
     return feed(inputs.stream("base_records", pace.files_per_batch), upsert, warehouse, "latest_records", pace)
 

@@ -8,7 +8,8 @@ from muster.operators.small import local_rows
 from muster.plans.portal import accounts
 from muster.plans.roster.people import profiles
 from muster.sources.inputs import SCHEMAS, Inputs
-from muster.sources.storage import Table, Warehouse
+from muster.sources.merge_log import MergeLog
+from muster.sources.storage import Warehouse
 from muster.streaming.feeding import Pace, feed
 
 LIVE_COLUMNS = [
@@ -25,17 +26,17 @@ LIVE_COLUMNS = [
 ]
 
 
-def history_table(warehouse: Warehouse) -> Table:
+def history_table(warehouse: Warehouse) -> MergeLog:
     """One account history per person, and one per state for rows without an email, which date it too."""
     schema = _histories(local_rows(warehouse.spark, [], SCHEMAS["user_snapshots"])).schema
-    return warehouse.table("live/account_histories", schema, ["state"])
+    return MergeLog(warehouse, "live/account_histories", schema, accounts.merge_histories)
 
 
 def start_roster(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
-    """Merge each batch of snapshots into the histories of the states that it has rows for."""
+    """Add what each batch of snapshots says about its people to their histories."""
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        history_table(warehouse).upsert(_histories(batch), accounts.merge_histories)
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        history_table(warehouse).add(_histories(batch), batch_no)
 
     return feed(inputs.stream("user_snapshots", pace.files_per_batch), upsert, warehouse, "account_histories", pace)
 

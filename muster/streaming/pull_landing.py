@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from muster.functions.times import utc_date
-from muster.operators.small import collect_small, local_rows, restrict
+from muster.operators.small import collect_in_batches, local_rows, restrict
 from muster.plans.portal import pulls
 from muster.plans.portal.pulls import USERS
 from muster.sources.inputs import SCHEMAS, Inputs
@@ -36,12 +36,14 @@ def start_landing(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) ->
     pages, snapshots = page_table(warehouse), snapshot_table(warehouse)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        pages.replace_partitions(batch.withColumns({"as_of_date": utc_date("pulled_at"), "batch_id": F.lit(batch_id)}))
-        stored = pages.read()
-        touched = stored.where(F.col("batch_id") == batch_id).select("as_of_date", "state").distinct()
-        days = [tuple(day.values()) for day in collect_small(touched, "state-days in a batch")]
-        their_pages = restrict(stored, local_rows(warehouse.spark, days, touched.schema), prune_on="as_of_date")
-        snapshots.replace_snapshots(pulls.snapshot_rows(their_pages, pulls.daily_pulls(their_pages), USERS), days)
+        dated = batch.withColumn("as_of_date", utc_date("pulled_at"))
+        pages.replace_partitions(dated.withColumn("batch_id", F.lit(batch_id)))
+        touched = dated.select("as_of_date", "state").distinct()
+        for some in collect_in_batches(touched, touched.columns):
+            days = [tuple(day.values()) for day in some]
+            stored = pages.read_days({day for day, _ in days})
+            theirs = restrict(stored, local_rows(warehouse.spark, days, touched.schema), prune_on="as_of_date")
+            snapshots.replace_snapshots(pulls.snapshot_rows(theirs, pulls.daily_pulls(theirs), USERS), days)
 
     arriving = pulls.feed_pages(inputs.stream("portal_pulls", pace.files_per_batch), USERS)
     return feed(arriving, land, warehouse, "user_pages", pace)

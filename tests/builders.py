@@ -154,6 +154,13 @@ def rows(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def data_files(folder: Path, below: str) -> set[Path]:
+    """The Parquet files in the subfolders that match a pattern. Every write gives its files new names."""
+    files = set(folder.glob(f"{below}/**/*.parquet"))
+    assert files
+    return files
+
+
 def only(frame: DataFrame) -> dict:
     (row,) = frame.toArrow().to_pylist()
     return row

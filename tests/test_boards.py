@@ -1,9 +1,11 @@
 """Task boards: contacts, stages, drift and capture."""
 
+import json
+
 from muster.jobs.board_capture import capture_boards, structure_table, task_table
 from muster.jobs.report import findings_table
 from muster.plans.boards import queries
-from tests.builders import account, at, board, claim, day, project, rows, task
+from tests.builders import account, at, board, claim, day, only, project, rows, task
 
 
 def test_a_custom_field_wins_over_the_notes(spark, given):
@@ -144,3 +146,48 @@ def test_an_email_is_suggested_only_for_an_unambiguous_name(spark, given):
         ("t2", 2, None),
         ("t3", 0, None),
     ]
+
+
+def test_the_profile_tells_null_from_empty_and_counts_each_task_once(spark, given):
+    tagged = task(at(20), "t1", stage="Trained", notes="ada@x.example", tags=[{"name": "b"}, {"name": "a"}])
+    inputs = given(board_sources=[board()], board_captures=[tagged, tagged, task(at(20), "t2")])
+    assert rows(queries.board_value_profile(spark, inputs), "column_name", "value", "tasks") == [
+        ("email_source", None, 1),
+        ("email_source", "notes", 1),
+        ("notes_had_email", "false", 1),
+        ("notes_had_email", "true", 1),
+        ("phone_source", None, 2),
+        ("source_tags", "", 1),
+        ("source_tags", "a, b", 1),
+        ("stage", None, 1),
+        ("stage", "Trained", 1),
+        ("stage_order", None, 1),
+        ("stage_order", "1", 1),
+    ]
+
+
+def test_a_boards_description_is_flattened_and_stored_with_its_field_definitions(spark, given, warehouse):
+    settings = [{"custom_field": {"name": "Size", "type": "enum"}}, {"custom_field": {"type": "text"}}]
+    sections = [{"gid": "2", "name": "New"}, {"gid": "1", "name": ""}]
+    details = dict(name=" Intake", notes=" Ask Bo ", team={"name": "Field"}, created_at="2026-10-01T10:00:00Z")
+    described = project(at(20), **details, modified_at="soon", sections=sections, custom_field_settings=settings)
+    inputs = given(board_sources=[board(workspace_gid="w1")], board_captures=[project(at(20, 9)), described])
+    assert only(queries.board_structure_snapshots(spark, inputs)) == {
+        "as_of_date": day(20),
+        "project_gid": "b1",
+        "project_name": " Intake",
+        "state": "PA",
+        "workspace_gid": "w1",
+        "team_name": "Field",
+        "owner_name": None,
+        "archived": False,
+        "project_created_at": at(1),
+        "project_modified_at": None,
+        "project_notes": "Ask Bo",
+        "sections": sections,
+        "section_names": ["New"],
+        "custom_field_names": ["Size"],
+        "n_custom_fields": 2,
+    }
+    capture_boards(inputs, warehouse)
+    assert json.loads(only(structure_table(warehouse).read())["custom_field_settings_json"]) == settings

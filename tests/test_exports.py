@@ -7,18 +7,18 @@ from pathlib import Path
 import pytest
 
 from muster.jobs import volunteer_export
-from muster.jobs.event_export import export_events
+from muster.jobs.event_export import export_events, roster_extracts
 from muster.jobs.landed import landed_inputs
 from muster.jobs.report import findings_table
 from muster.plans.exports import queries
 from muster.plans.exports.registry import PARTNER_SIZE
 from muster.plans.exports.roster import HEADINGS
 from muster.sources.extracts import Extracts
-from tests.builders import account, at, claim, day, export_target, final_plan, rows
+from tests.builders import account, at, board, claim, day, destination, export_target, final_plan, rows
 
 
-def read_extract(folder: Path, name: str = "roster") -> list[list[str]]:
-    (file,) = folder.glob(f"extract={name}/*.csv")
+def read_extract(folder: Path, files: str = "extract=roster/*.csv") -> list[list[str]]:
+    (file,) = folder.glob(files)
     with file.open(newline="") as lines:
         return list(csv.reader(lines))
 
@@ -82,10 +82,10 @@ def test_unknown_target_keys_are_an_error(partners, warehouse):
 def test_one_failing_target_does_not_block_the_others(partners, warehouse, monkeypatch):
     write = Extracts.write
 
-    def fail_for_allies(extracts: Extracts, content, order) -> None:
+    def fail_for_allies(extracts: Extracts, content, order) -> set:
         if "allies" in rows(content, "target_key"):
             raise OSError("permission denied")
-        write(extracts, content, order)
+        return write(extracts, content, order)
 
     monkeypatch.setattr(Extracts, "write", fail_for_allies)
     assert volunteer_export.export_volunteers(partners, warehouse).failures == 1
@@ -193,12 +193,39 @@ def test_an_event_gets_its_roster_and_a_summary_in_time_order(given, warehouse):
     ]
 
     events = Path(warehouse.path("extracts/events"))
-    assert [folder.name for folder in events.glob("event_id=*")] == ["event_id=1"]
-    assert [line[8] for line in read_extract(events / "event_id=1")] == ["organization", "7", "", "First"]
-    assert read_extract(events / "event_id=1", "summary") == [
+    assert [folder.name for folder in events.glob("*/event_id=*")] == ["event_id=1"] * 2
+    assert [line[8] for line in read_extract(events, "roster/event_id=1/*.csv")] == ["organization", "7", "", "First"]
+    assert read_extract(events, "summary/event_id=1/*.csv") == [
         ["session_et", "signups", "cancelled", "active", "people"],
         ["", "1", "0", "1", "0"],
         ["2026-10-05 10:00 AM", "1", "1", "0", "1"],
         ["2026-10-05 01:00 PM", "1", "0", "1", "1"],
         ["TOTAL", "3", "1", "2", "1"],
     ]
+
+
+def test_exporting_all_events_replaces_all_and_exporting_one_leaves_the_others(given, warehouse):
+    def after(signups: list[tuple], event_id: int | None = None) -> list:
+        content = [dict(zip(["signup_id", "event_id", "family_name_at_signup"], signup)) for signup in signups]
+        export_events(given(event_signups=content), warehouse, event_id)
+        return rows(roster_extracts(warehouse).read_numbered(), "event_id", "row_no", "last_name")
+
+    after([(1, 9, "Gone")])
+    assert after([(1, 1, "Lee"), (2, 1, "Abe"), (3, 2, "Ng")]) == [(1, 1, "Abe"), (1, 2, "Lee"), (2, 1, "Ng")]
+    assert after([(1, 1, "Lee")], event_id=1) == [(1, 1, "Lee"), (2, 1, "Ng")]
+
+
+def test_coverage_sets_each_states_data_beside_its_destinations(spark, given):
+    inputs = given(
+        user_snapshots=[account(9, None), account(20, None, "pa")],
+        shift_snapshots=[claim(9, None)],
+        base_sources=[destination("pa"), destination("oh", "OH")],
+        board_sources=[board(state="OH"), board("off", "TX", enabled=False)],
+        export_targets=[export_target("PA"), export_target("TX", enabled=False), export_target("OH", "code")],
+    )
+    coverage = {state: flags for state, *flags in rows(queries.state_coverage(spark, inputs))}
+    assert len(coverage) == 52
+    assert coverage["PA"] == [True, True, True, True, False, True, False, False]
+    assert coverage["OH"] == [True, False, False, True, True, False, False, True]
+    assert coverage["TX"] == [True, False, False, False, False, False, False, False]
+    assert coverage["pa"] == [False, True, False, False, False, False, True, False]

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from muster.operators.small import local_rows
+from muster.sources import merge_log
 from muster.sources.inputs import Inputs
 from muster.sources.storage import Table
 from muster.streaming import latest_records, portal_roster, pull_landing, submission_counts
 from muster.streaming.feeding import Pace
-from tests.builders import account, at, base, day, pull_page, record, rows, write_table
+from tests.builders import account, at, base, data_files, day, pull_page, record, rows, write_table
 
 
 @pytest.fixture
@@ -101,3 +103,29 @@ def test_a_record_counts_once_across_captures_and_a_replayed_batch(inputs, wareh
         patch.setattr(Table, "upsert", stop_after_writing)
         run()
     assert run() == [("PA", "checklist", long_ago, 1), ("PA", "incident", at(1), 2)]
+
+
+def test_a_batch_rewrites_nothing_that_earlier_ones_stored(inputs, warehouse):
+    def after(record_id: str) -> set:
+        deliver(inputs, "base_records", record("pa", "T", record_id, {}))
+        latest_records.start_latest_records(inputs, warehouse).awaitTermination()
+        return data_files(Path(warehouse.root), "live/latest_records")
+
+    assert after("r1") < after("r2")
+
+
+def test_a_merge_log_loses_nothing_to_compaction_and_replays(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge_log, "SLOTS", 2)
+    log = merge_log.MergeLog(warehouse, "seen", "id int", lambda ids: ids.distinct())
+    for batch_no in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        log.add(local_rows(spark, [(batch_no,)], "id int"), batch_no)
+    assert rows(log.read(), "id") == list(range(7))
+    assert len(list(Path(warehouse.path("seen")).glob("*/slot=*"))) == 5
+
+
+def test_raw_files_are_streamed_too(inputs, warehouse):
+    page = Path(inputs.folder, "portal_pulls/feed=users/state=PA/pulled_at=20261020T100000Z/1.csv")
+    page.parent.mkdir(parents=True)
+    page.write_text("id\n1\n2\n")
+    pull_landing.start_landing(inputs, warehouse).awaitTermination()
+    assert rows(pull_landing.snapshot_table(warehouse).read(), "pulled_at", "id") == [(at(20), 1), (at(20), 2)]

@@ -88,3 +88,13 @@ def test_capture_replaces_one_workbooks_day_and_never_by_a_rejected_read(given,
         ]
     rejected = findings_table(warehouse, "tracker_capture").read().where("severity = 'failure'")
     assert rows(rejected, "detail") == ['{"status":"missing_tab"}'] * 2
+
+
+def test_a_state_is_resolved_by_its_abbreviation_then_its_name_and_never_guessed(spark, given):
+    labels = [["Ohio", "p.a."], [" Ohio ", "p.a."], [f"Washington,{ZERO_WIDTH}D.C.", "??"], ["Ohioo"], ["", "TX"]]
+    inputs = given(tracker_rows=sheet(at(20), "general", [*SOUND[:2], *labels]))
+    assert rows(queries.tracker_state_codes(spark, inputs)) == [
+        ("Ohio", "p.a.", "PA", "abbrev", 2),
+        ("Ohioo", None, None, None, 1),
+        (f"Washington,{ZERO_WIDTH}D.C.", "??", "DC", "name", 1),
+    ]

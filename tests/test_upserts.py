@@ -184,3 +184,12 @@ def test_landing_only_sends_nothing(shift_day, warehouse):
     sync = ShiftSync(shift_day, warehouse, states=["PA"])
     assert not sync.run(landing_only=True).failed
     assert rows(sync.log(), "stage") == ["pull"] and not destinations.merged_table(warehouse).exists()
+
+
+def test_the_log_keeps_the_reason_for_a_failure_after_later_runs(shift_day, warehouse):
+    ShiftSync(shift_day, warehouse, states=["WI"]).run()
+    ShiftSync(shift_day, warehouse, states=["PA"]).run(landing_only=True)
+    assert rows(log_table(warehouse).read().dropna(subset="reason"), "scope", "reason") == [
+        ("WI", "no_good_pull: every pull had a failed page"),
+        ("wi", "state_not_landed: WI has no good pull today"),
+    ]
