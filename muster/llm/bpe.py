@@ -107,13 +107,24 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield vocabulary.encode(texts[part])
+        return (vocabulary.encode(batch[part]) for batch in batches for part in slices(batch))
 
     return encoded(whole_text(text))
 
 
+def encode_verified(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``token_ids`` as by :func:`encode`, and whether they are ``lossless``: decode to the text."""
+
+    @F.arrow_udf("token_ids array<int>, lossless boolean")
+    def verified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (batch[part] for batch in batches for part in slices(batch)):
+            ids = vocabulary.encode(texts)
+            lossless = pc.equal(pa.array(vocabulary.decode(ids), texts.type, size=len(ids)), texts)
+            yield pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
+
+    return verified(whole_text(text))
+
+
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of an array of token ids, empty if it is null."""
 

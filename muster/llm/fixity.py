@@ -63,15 +63,15 @@ def fixity_tree(spark: SparkSession, folder: str, ranges: tuple[int, ...] = RANG
     return stack(lower, stored(stack(files, shelves, _parents(shelves, no_file, zero)), "roots"))
 
 
-def audit(reference: DataFrame, replica: DataFrame) -> DataFrame:
-    """Where the ``replica`` departs from the ``reference``, given their :func:`fixity_tree` with the same ranges.
+def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """Where the ``replica`` departs from the ``original``, given their :func:`fixity_tree` with the same ranges.
 
     One row per ``file`` and ``offset``, with the ``record_id`` and ``target_uri`` where known, the length and SHA-256
     on each side, and a ``finding``: the record is ``altered``, ``missing``, or intact but ``moved`` to ``moved_to``,
     or the replica has an ``unexpected`` one. Damage to the first bytes of a record joins it to the one before, so that
     one is altered and this one missing. Equal trees, also empty ones, give no rows. Other columns are ignored.
     """
-    leaves = stored(_differing_leaves(reference, replica), "differences")
+    leaves = stored(_differing_leaves(original, replica), "differences")
     expected, found = F.col("expected"), F.col("found")
 
     def where_else(side: Column, name: str) -> DataFrame:
@@ -103,11 +103,11 @@ def audit(reference: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
-def _differing_leaves(reference: DataFrame, replica: DataFrame) -> DataFrame:
+def _differing_leaves(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Compare the roots, and then at each level only the children of the nodes that differed."""
     place = ["level", "file", "start", "parent_file", "parent_start"]
     content = F.struct("digest", "length", "record_id", "target_uri")
-    nodes = stack(reference.select(*place, content.alias("expected")), replica.select(*place, content.alias("found")))
+    nodes = stack(original.select(*place, content.alias("expected")), replica.select(*place, content.alias("found")))
 
     def differing(compared: DataFrame) -> DataFrame:
         paired = compared.groupBy("file", "start").agg(*(F.max(side).alias(side) for side in ("expected", "found")))

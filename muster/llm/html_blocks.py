@@ -137,7 +137,7 @@ class _BlockReader(HTMLParser):
 def _opened(tag: str, attrs: dict, parent: _Element) -> _Element:
     is_block = tag in _BLOCKS
     is_furniture = tag in _FURNITURE_TAGS or (tag == "header" and not parent.in_article)
-    is_article = tag in ("article", "main")
+    in_article = parent.in_article or tag in ("article", "main")
     unseen = parent.unseen or tag in _UNSEEN
     if attrs and tag not in ("html", "body"):
         unseen = unseen or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
@@ -145,10 +145,10 @@ def _opened(tag: str, attrs: dict, parent: _Element) -> _Element:
             names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
             said = {word.lower() for name in names if not _DESCRIPTIVE.match(name) for word in _NAME_WORD.findall(name)}
             is_furniture |= bool(said & _FURNITURE_WORDS) or ("header" in said and not parent.in_article)
-            is_article |= attrs.get("role") == "main" or any(map(_ARTICLE_NAME.fullmatch, names))
+            in_article |= attrs.get("role") == "main" or any(map(_ARTICLE_NAME.fullmatch, names))
 
     furniture = Furniture() if is_furniture else parent.furniture
     if furniture and tag in ("h1", "main"):
         furniture.has_title = True
     link = parent.link or (tag == "a" and "href" in attrs)
-    return _Element(tag, tag if is_block else parent.block_tag, unseen, link, furniture, is_article or parent.in_article)
+    return _Element(tag, tag if is_block else parent.block_tag, unseen, link, furniture, in_article)

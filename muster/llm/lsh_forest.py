@@ -2,7 +2,7 @@
 
 After Bawa, Condie and Ganesan, "LSH Forest: self-tuning indexes for similarity search" (WWW 2005). Each tree gives
 every text a path of MinHash labels, and is nothing more than the texts sorted by their paths: the longer the prefix
-that two have in common, the nearer they lie. The trees are range-partitioned, so no part of one is too large for a task.
+that two have in common, the nearer they lie. The trees are range-partitioned, so even a crowd spans many tasks.
 
 A *region* is the texts that share the first :data:`REGION_DEPTH` labels in a tree. Two texts of similarity 0.75 meet
 in no region with probability ``(1 - 0.75 ** 4) ** 32``, which is 5 in a million, and at 0.8 it is 5 in 100 million.

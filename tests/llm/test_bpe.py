@@ -19,8 +19,8 @@ from tests.builders import rows
 from tests.llm.corpus import ODD_ROWS, cluttered, collected, documents
 
 examples = settings(max_examples=40, deadline=None, derandomize=True, database=None)
-fragments = strategies.sampled_from(["a", "aa", " ", "\n", "'s", "'LL", "0", "=", "\x85", "\x1c", "<|endoftext|>", "<|"])
-awkward_texts = strategies.lists(fragments | strategies.text(max_size=3), max_size=30).map("".join)
+pieces = strategies.sampled_from(["a", "aa", " ", "\n", "'s", "'LL", "0", "=", "\x85", "\x1c", "<|endoftext|>", "<|"])
+awkward_texts = strategies.lists(pieces | strategies.text(max_size=3), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")

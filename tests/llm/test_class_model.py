@@ -47,7 +47,8 @@ def test_the_gains_are_the_differences_in_likelihood():
         return sum(n * math.log(n) for n in table().flat if n) - 2 * sum(n * math.log(n) for n in table().sum(1) if n)
 
     before, after = np.roll(text, 1)[text == 5], np.roll(text, -1)[text == 5]
-    profile = Profile(*(np.bincount(classes[side[side != 5]], minlength=4) for side in (before, after)), sum(after == 5))
+    by_class = [np.bincount(classes[side[side != 5]], minlength=4) for side in (before, after)]
+    profile = Profile(*by_class, doubled=sum(after == 5))
     rest = table()
     profile.add_to(rest, classes[5], -1)
     assert np.diff(profile.gains(rest)) == pytest.approx(np.diff([likelihood(c) for c in range(4)]))

@@ -35,7 +35,7 @@ def strong_by_brute_force(text: str) -> list[tuple]:
         (f"{ACCESS_ID}\n\n{RANDOM_KEY}", [("access", ACCESS_ID)]),
         ("[one]\r\nuser = ada\r\n[two]\r\npwd = hunter2", []),
         ("user: ada\npwd: hunter2", [("login", "ada"), ("password", "hunter2")]),
-        ("postgres://ada:s3c@db.example:5432/x", [("login", "ada"), ("password", "s3c"), ("endpoint", "db.example:5432")]),
+        ("ftp://ada:s3c@db.example:21/x", [("login", "ada"), ("password", "s3c"), ("endpoint", "db.example:21")]),
         ("token=abcdefgh for 192.0.2.1:443", [("assign", "abcdefgh"), ("endpoint", "192.0.2.1:443")]),
     ],
 )

@@ -53,8 +53,8 @@ ARCHIVE = {
 
 
 @pytest.fixture(scope="module")
-def reference(spark, tmp_path_factory):
-    return tree_of(spark, tmp_path_factory.mktemp("reference"), ARCHIVE)
+def original(spark, tmp_path_factory):
+    return tree_of(spark, tmp_path_factory.mktemp("original"), ARCHIVE)
 
 
 @pytest.mark.parametrize("parts, compressed", [(PACKED, True), ([b"junk", *PLAIN], False)], ids=["gzip", "plain"])
@@ -67,7 +67,7 @@ def test_however_a_file_is_split_each_record_is_hashed_once(parts, compressed, w
     assert found[-1].record_id.startswith("<urn:test:") and found[-1].target_uri is None
 
 
-def test_every_kind_of_damage_is_located(spark, reference, tmp_path):
+def test_every_kind_of_damage_is_located(spark, original, tmp_path):
     damaged = {
         "a.warc.gz": [*PACKED[:7], flipped(PACKED[7], 150), *PACKED[8:60], flipped(PACKED[60], 0), *PACKED[61:]],
         "crawl 1/100%.warc": [*PLAIN[:2], flipped(PLAIN[2], 500_000), *PLAIN[3:], PLAIN[0]],
@@ -77,7 +77,7 @@ def test_every_kind_of_damage_is_located(spark, reference, tmp_path):
         "lost.warc.gz": [],
         "notes.txt": [b"no archive"],
     }
-    findings = audit(cluttered(reference, "finding", "expected"), tree_of(spark, tmp_path, damaged))
+    findings = audit(cluttered(original, "finding", "expected"), tree_of(spark, tmp_path, damaged))
     at = offsets(PACKED)
     assert rows(findings, "file", "offset", "finding", "record_id", "moved_to") == [
         ("a.warc.gz", at[7], "altered", "<urn:test:7>", None),
@@ -93,14 +93,14 @@ def test_every_kind_of_damage_is_located(spark, reference, tmp_path):
     ]
 
 
-def test_nothing_below_equal_digests_is_looked_at(spark, reference, tmp_path):
+def test_nothing_below_equal_digests_is_looked_at(spark, original, tmp_path):
     copy = tree_of(spark, tmp_path, ARCHIVE)
-    assert rows(copy) == rows(reference)
+    assert rows(copy) == rows(original)
     blanked = copy.withColumn("digest", F.when(F.col("level") > 0, F.col("digest")))
-    assert rows(audit(reference, blanked)) == []
+    assert rows(audit(original, blanked)) == []
 
 
-def test_an_empty_replica_misses_every_record(spark, reference, tmp_path):
+def test_an_empty_replica_misses_every_record(spark, original, tmp_path):
     nothing = tree_of(spark, tmp_path, {})
-    assert rows(audit(reference, nothing), "finding") == ["missing"] * sum(map(len, ARCHIVE.values()))
+    assert rows(audit(original, nothing), "finding") == ["missing"] * sum(map(len, ARCHIVE.values()))
     assert rows(audit(nothing, nothing)) == []

@@ -24,6 +24,7 @@ def test_every_stages_decisions_reach_the_tokens(spark, tmp_path):
     texts = dict(rows(tokens.select("doc_id", decode("token_ids", load_vocabulary()).alias("text"))))
     expected = {**clean, 0: f"{clean[0]}\nThanks for reading.", 30: prose(30, 60)}
     assert {doc_id: text for doc_id, text in texts.items() if doc_id < 100} == expected
+    assert all(rows(tokens, "lossless"))
     # Of 43 blocks the large source has 36, and its square root earns it 21.
     assert sum(doc_id >= 100 for doc_id in texts) == 21 * 4
 

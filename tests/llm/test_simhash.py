@@ -43,7 +43,7 @@ def test_each_bit_is_the_sign_of_its_weighted_votes(spark):
 def test_the_tables_find_exactly_the_pairs_within_the_radius(spark, radius, bucket_size):
     chance = random.Random(radius)
     centres = [chance.getrandbits(64) for _ in range(20)]
-    blurred = [centre ^ sum(1 << bit for bit in chance.sample(range(64), n % 5)) for centre in centres for n in range(8)]
+    blurred = [one ^ sum(1 << bit for bit in chance.sample(range(64), n % 5)) for one in centres for n in range(8)]
     crowd = [centres[0] ^ sum(1 << bit for bit in chance.sample(range(64), 2)) for _ in range(120)]
     values = sorted(set(map(signed, blurred + crowd)))
 
