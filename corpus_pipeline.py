@@ -9,7 +9,7 @@ the third stage keeps one of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.llm.bpe import encode, load_vocabulary
+from muster.llm.bpe import encode_verified, load_vocabulary
 from muster.llm.line_spread import remove_widespread_lines
 from muster.llm.mixing import interleave, tempered_mixture
 from muster.llm.near_duplicates import drop_near_duplicates
@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number."""
-    encoded = docs.select("doc_id", "lang", "source", encode("text", load_vocabulary()).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids`` and ``n_tokens``, and tell whether decoding them is ``lossless``."""
+    encoded = docs.withColumn("coded", encode_verified("text", load_vocabulary()))
+    return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(coded.token_ids)) AS n_tokens", "coded.*")
 
 
 STAGES = [
