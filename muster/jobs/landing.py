@@ -35,8 +35,7 @@ def land_due(
 
     failed = set()
     for batch in collect_in_batches(due, stamps.key):
-        for day in batch:
-            if day["stamp"] is None:
-                report.note(FAILURE, "no_good_pull", f"{day[scope]} {day['as_of_date']}", "every pull had a failed page")
+        for day in (day for day in batch if day["stamp"] is None):
+            report.note(FAILURE, "no_good_pull", f"{day[scope]} {day['as_of_date']}", "every pull had a failed page")
         failed |= land_batch([day for day in batch if day["stamp"] is not None])
     return failed

@@ -69,7 +69,7 @@ def daily_pulls(pages: DataFrame) -> DataFrame:
 
 
 def daily_captures(pages: DataFrame) -> DataFrame:
-    """The :func:`daily_pulls` of one feed with their ``stamp``, their pages as ``parts``, and the ``withdrawn`` ones."""
+    """The :func:`daily_pulls` of one feed with ``stamp`` and pages as ``parts``, and the stamps ``withdrawn``."""
     stamp = F.unix_micros("pulled_at")
     good = F.when(F.col("is_good"), F.struct(stamp.alias("stamp"), F.col("pages").alias("parts"), "pulled_at"))
     return (

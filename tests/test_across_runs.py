@@ -60,7 +60,9 @@ SOURCES = {
     ),
     "bases": (
         lambda inputs, warehouse: BaseCapture(inputs, warehouse).run(),
-        lambda when, value: dict(base_sources=[base("pa", {"T": []})], base_records=[record("pa", "T", value, {}, when)]),
+        lambda when, value: dict(
+            base_sources=[base("pa", {"T": []})], base_records=[record("pa", "T", value, {}, when)]
+        ),
         lambda warehouse: rows(history_table(warehouse).read(), "record_id"),
     ),
 }

@@ -170,10 +170,13 @@ def test_the_sync_serves_every_target_that_it_can(shift_day, warehouse):
 
 
 def test_a_state_list_skips_other_targets_and_a_broken_log_fails_nothing(shift_day, warehouse, monkeypatch):
-    def refuse(*_) -> None:
-        raise OSError("log storage is down")
+    def refuse_the_log(table: Table, content) -> None:
+        if table.path.startswith(log_table(warehouse).path):
+            raise OSError("log storage is down")
+        append(table, content)
 
-    monkeypatch.setattr(Table, "append", refuse)
+    append = Table.append
+    monkeypatch.setattr(Table, "append", refuse_the_log)
     sync = ShiftSync(shift_day, warehouse, states=["OH"])
     assert not sync.run().failed
     assert rows(sync.log(), "status") == ["ok", "regressed", "skipped", "skipped", "skipped"]
