@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.jobs import (
     board_capture,
     daily,
+    delivery,
     destinations,
     event_export,
     feed_tables,
@@ -155,6 +156,20 @@ def _daily(call: Call) -> Result:
     return daily.run_day(call.inputs, call.warehouse, call.args.run_date, call.args.jobs)
 
 
+@_command("land-delivery")
+def _land_delivery(call: Call) -> Result:
+    """Land whatever captures the inputs hold, and show what became of each."""
+    outcome, account = delivery.land_delivery(call.inputs, call.warehouse)
+    account.orderBy("source", "scope", "as_of_date").show(call.args.show, truncate=60)
+    return outcome
+
+
+@_command("board-fields")
+def _board_fields(call: Call) -> Result:
+    """List the landed boards' custom fields with their changes of type and how far they are filled in."""
+    return board_capture.stored_field_catalog(call.warehouse)
+
+
 @_command("register-targets")
 def _register_targets(call: Call) -> Result:
     """Register an export target for every state and outside code that lacks one."""

@@ -1,6 +1,6 @@
 """Capturing the record bases twice over: as typed tables for querying, and verbatim for looking back."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from muster.jobs.landing import Snapshots, land_due
 from muster.jobs.publish import publish_views, refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
 from muster.operators.joins import lookup
-from muster.operators.small import broadcast_if_small, local_rows, restrict
+from muster.operators.small import broadcast_if_small, collect_small, local_rows, restrict
 from muster.operators.snapshots import top_row
 from muster.parallel import concurrently
 from muster.plans.bases import typed
-from muster.plans.bases.catalog import Bases, PlannedTable
+from muster.plans.bases.catalog import Bases, PlannedTable, is_valid_base_key
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
 from muster.session import scratch_folder
 from muster.sources.inputs import Inputs, StoredInputs
@@ -74,21 +74,26 @@ class BaseCapture:
         tables = Bases(inputs.base_sources, inputs.base_records).tables
         if unknown := set(base_keys or ()) - {table.base_key for table in tables}:
             raise ValueError(f"no captured tables in bases: {', '.join(sorted(unknown))}")
-        self._tables = [table for table in tables if base_keys is None or table.base_key in base_keys]
+        enabled = collect_small(inputs.base_sources.where("enabled").select("base_id", "base_key"), "bases")
+        wanted = [base for base in enabled if base_keys is None or base["base_key"] in base_keys]
+        self._base_keys = {base["base_id"]: base["base_key"] for base in wanted}
+        self._tables = [table for table in tables if table.base_id in self._base_keys]
         if table_key is not None and all(table.table_key != table_key for table in self._tables):
             raise ValueError(f"no captured table has the key {table_key!r}")
 
-    def run(self) -> Outcome:
-        for key in sorted({table.base_key for table in self._tables if not table.has_valid_base_key}):
+    def run(self, history_only: bool = False) -> Outcome:
+        for key in sorted(key for key in self._base_keys.values() if not is_valid_base_key(key)):
             self._report.note(FAILURE, "bad_base_key", key, "use a-z first, then a-z, digits and single underscores")
-        tables = [table for table in self._tables if table.has_valid_base_key]
-        unwritten = self._write_history(tables)
-        recorded = sorted({table.base_key for table in tables if table.base_id not in unwritten})
+        valid = {base_id: key for base_id, key in self._base_keys.items() if is_valid_base_key(key)}
+        unwritten = self._write_history(valid)
+        refresh_views(self._warehouse, self._report, "base_records")
+        if history_only:
+            return self._report.close()
 
         layer = InterfaceLayer(StoredInputs(self._warehouse.root, self._with_history))
+        recorded = sorted(key for base_id, key in valid.items() if base_id not in unwritten)
         self._report.isolate(recorded, lambda keys: self._write_typed(layer.bases, keys))
         self._report_columns()
-        refresh_views(self._warehouse, "base_records", self._report)
         try:
             publish_views(layer, CANONICAL_VIEWS)
         except Exception as error:
@@ -108,7 +113,7 @@ class BaseCapture:
 
     @property
     def _typed_tables(self) -> list[PlannedTable]:
-        return [t for t in self._tables if t.has_valid_base_key and self._table_key in (None, t.table_key)]
+        return [t for t in self._tables if is_valid_base_key(t.base_key) and self._table_key in (None, t.table_key)]
 
     def _with_history(self) -> Inputs:
         """Going on from the history means that a base which was not delivered today keeps its last records."""
@@ -118,12 +123,12 @@ class BaseCapture:
             user_snapshots=lambda: inputs.or_empty("user_snapshots"),
         )
 
-    def _write_history(self, tables: Sequence[PlannedTable]) -> set[str]:
+    def _write_history(self, base_keys: Mapping[str, str]) -> set[str]:
         """Store each base's last run of each day, if it is new, and return the ids of the bases for which that failed.
 
         A base's day is replaced as a whole, so its history covers all its tables even when one is asked for.
         """
-        records, base_keys = self._inputs.base_records, {table.base_id: table.base_key for table in tables}
+        records, tables = self._inputs.base_records, [table for table in self._tables if table.base_id in base_keys]
         captured = local_rows(
             self._spark,
             [(t.base_id, t.base_key, t.base_type, t.state, t.table_name, t.table_key) for t in tables],
@@ -132,9 +137,9 @@ class BaseCapture:
         settings = F.xxhash64(F.sort_array(F.collect_list(F.struct(*captured.columns)))).alias("settings")
         runs = records.groupBy("base_id", "as_of_date", "synced_at").agg(F.count("*").alias("parts"))
         last_runs = (
-            top_row(runs, ["base_id", "as_of_date"], ["synced_at"])
+            top_row(runs.where(F.col("base_id").isin(sorted(base_keys))), ["base_id", "as_of_date"], ["synced_at"])
             .withColumn("stamp", F.unix_micros("synced_at"))
-            .join(captured.groupBy("base_id").agg(settings), "base_id")
+            .join(captured.groupBy("base_id").agg(settings), "base_id", "left")
         )
 
         def write(chosen: DataFrame, days: Snapshots) -> None:

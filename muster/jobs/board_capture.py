@@ -11,6 +11,7 @@ from muster.jobs.publish import refresh_views
 from muster.jobs.report import WARNING, Outcome, Report
 from muster.plans.boards import reports
 from muster.plans.boards.captures import BOARD_DAY, Boards, CapturedBoards, with_project_names
+from muster.plans.boards.fields import field_catalog
 from muster.sources.inputs import Inputs
 from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
@@ -40,6 +41,11 @@ def structure_table(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshots("board_structures", STRUCTURE_SCHEMA, scope="project_gid")
 
 
+def capture_stamps(warehouse: Warehouse) -> Stamps:
+    """Which capture each board-day holds."""
+    return Stamps(warehouse, "board_tasks", "project_gid")
+
+
 def capture_boards(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     """Replace each enabled board's newly captured days in both tables, and warn where a board has drifted.
 
@@ -58,8 +64,8 @@ def capture_boards(inputs: Inputs, warehouse: Warehouse) -> Outcome:
         tasks.replace_snapshots(with_project_names(due.tasks(), structures.read_days(dates)), days)
         landed_dates.update(dates)
 
-    land_due(captured, Stamps(warehouse, "board_tasks", "project_gid"), report, write)
-    refresh_views(warehouse, "board_captures", report)
+    land_due(captured, capture_stamps(warehouse), report, write)
+    refresh_views(warehouse, report, "board_captures")
 
     landed = tasks.read_days(landed_dates)
     unlisted = landed.where("stage IS NOT NULL AND stage_order IS NULL").groupBy(*BOARD_DAY, "stage").count()
@@ -71,6 +77,11 @@ def capture_boards(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     return report.close()
 
 
+def stored_field_catalog(warehouse: Warehouse) -> DataFrame:
+    """Each landed board's custom fields day by day, with changes of type and how far they are filled in."""
+    return field_catalog(structure_table(warehouse).read(), task_table(warehouse).read())
+
+
 def preview_boards(inputs: Inputs) -> dict[str, DataFrame]:
     """The dry run: what a capture would make of the boards, as counts and masked rows. Nothing is written."""
     boards = _enabled_boards(inputs)
@@ -89,5 +100,12 @@ def board_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_table(warehouse).read()
 
 
+def board_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all captures of the enabled boards, and return the catalog of their stored custom fields."""
+    warehouse = Warehouse.scratch(spark)
+    capture_boards(Inputs(spark, data_dir), warehouse)
+    return stored_field_catalog(warehouse)
+
+
 def _enabled_boards(inputs: Inputs) -> Boards:
     return CapturedBoards.of(inputs.board_sources.where("enabled"), inputs.board_captures)

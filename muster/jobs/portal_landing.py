@@ -23,6 +23,11 @@ def snapshot_table(warehouse: Warehouse, feed: Feed) -> SnapshotTable:
     return warehouse.snapshots(name, SCHEMAS[name], scope="state")
 
 
+def pull_stamps(warehouse: Warehouse, feed: Feed) -> Stamps:
+    """Which pull each state-day of a feed's snapshots holds."""
+    return Stamps(warehouse, SNAPSHOTS_OF[feed.name], "state")
+
+
 def seeded_table(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> SnapshotTable:
     """The :func:`snapshot_table`, which on the first run takes over the history that the inputs have."""
     table, name = snapshot_table(warehouse, feed), SNAPSHOTS_OF[feed.name]
@@ -42,14 +47,14 @@ def land_pulls(pages: DataFrame, feed: Feed, warehouse: Warehouse, report: Repor
     the portal said nothing, so the stored rows stay and the state-day is reported as failed.
     Returns the states that could not be written.
     """
-    pages, name = pulls.feed_pages(pages, feed), SNAPSHOTS_OF[feed.name]
+    pages = pulls.feed_pages(pages, feed)
 
     def write(chosen: DataFrame, days: Snapshots) -> None:
         rows = pulls.snapshot_rows(in_states(pages, {state for _, state in days}), chosen, feed)
         snapshot_table(warehouse, feed).replace_snapshots(rows, days)
 
-    unwritten = land_due(pulls.daily_captures(pages), Stamps(warehouse, name, "state"), report, write)
-    refresh_views(warehouse, name, report)
+    unwritten = land_due(pulls.daily_captures(pages), pull_stamps(warehouse, feed), report, write)
+    refresh_views(warehouse, report, SNAPSHOTS_OF[feed.name])
     return unwritten
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.functions.sql import register_functions
 from muster.jobs.report import FAILURE, Report, describe
+from muster.operators.joins import stack
 from muster.operators.small import local_rows
 from muster.parallel import concurrently
 from muster.plans.roster.layer import READERS, VIEWS, InterfaceLayer
 from muster.program import RUN_DATE
+from muster.session import checkpoint
 from muster.sources.inputs import Inputs, StoredInputs
 from muster.sources.paths import qualified
 from muster.sources.storage import Warehouse
@@ -32,20 +34,20 @@ def publish_views(layer: InterfaceLayer, names: Collection[str] = VIEWS) -> None
     _replace_views(layer, {(name, session) for name in names for session in (layer.inputs.spark, None)})
 
 
-def refresh_views(warehouse: Warehouse, table: str, report: Report) -> None:
-    """Publish anew the views that read this input table from the warehouse, each for the run date that it had."""
+def refresh_views(warehouse: Warehouse, report: Report, *tables: str) -> None:
+    """Publish anew the views that read these input tables from the warehouse, each for the run date it had."""
     spark, root = warehouse.spark, qualified(warehouse.spark, str(warehouse.root))
     stale = defaultdict(set)
     for (name, session), layer in _published.copy().items():
         inputs = layer.inputs
-        if name in READERS[table] and isinstance(inputs, StoredInputs):
+        if any(name in READERS[table] for table in tables) and isinstance(inputs, StoredInputs):
             if inputs.spark.sparkContext is spark.sparkContext and qualified(spark, str(inputs.root)) == root:
                 stale[layer].add((name, session))
     for layer, places in stale.items():
         try:
             _replace_views(InterfaceLayer(layer.inputs.reopened(), layer.run_date), places)
         except Exception as error:
-            report.note(FAILURE, "views_not_refreshed", table, describe(error))
+            report.note(FAILURE, "views_not_refreshed", " ".join(tables), describe(error))
 
 
 def publish(inputs: Inputs, run_date: date = RUN_DATE, names: Collection[str] = VIEWS) -> None:
@@ -65,6 +67,17 @@ def view_sizes(spark: SparkSession, names: Collection[str] = VIEWS) -> DataFrame
     return local_rows(spark, sizes, "view_name string, column_count bigint, row_count bigint")
 
 
+def rows_by_state(spark: SparkSession, names: Collection[str] = VIEWS) -> DataFrame:
+    """What any session of the application counts now in each view and ``state``. Sources' health has no state."""
+
+    def counted(name: str) -> DataFrame:
+        state = "string(NULL)" if name == "sync_health" else "state"
+        counts = f"SELECT '{name}' AS view_name, {state} AS state, count(*) AS row_count FROM global_temp.{name}"
+        return checkpoint(spark.sql(f"{counts} GROUP BY 2"))
+
+    return stack(*concurrently(spark, counted, [name for name in VIEWS if name in names]))
+
+
 def publish_interface_layer(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the functions and views in this session, and return each view's size."""
     publish(Inputs(spark, data_dir), run_date)

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ Scope = TypeVar("Scope")
 FAILURE, WARNING = "failure", "warning"
 # Failures of the run itself, which a restart may mend, and of a registry, which somebody has to correct.
 ERRORS = ("write_failed", "views_not_refreshed")
-MISCONFIGURATIONS = ("bad_base_key", "no_email_key")
+MISCONFIGURATIONS = ("bad_base_key",)
 FINDING_SCHEMA = "severity string, kind string, scope string, detail string"
 
 
@@ -37,6 +37,11 @@ class Outcome:
     errors: int = 0
     misconfigurations: int = 0
 
+    @classmethod
+    def of_all(cls, job: str, outcomes: Sequence["Outcome"]) -> "Outcome":
+        """The outcome of a job that consists of others."""
+        return cls(job, *map(sum, zip(*(astuple(outcome)[1:] for outcome in outcomes))))
+
     @property
     def rejections(self) -> int:
         return self.failures - self.errors - self.misconfigurations

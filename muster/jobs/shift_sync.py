@@ -16,7 +16,7 @@ from muster.operators.small import collect_small, local_rows
 from muster.plans.portal.pull_reports import statuses
 from muster.plans.portal.pulls import CLAIMS
 from muster.plans.upserts import merging
-from muster.plans.upserts.targets import Target, load_targets
+from muster.plans.upserts.targets import Target, load_targets, require_keys
 from muster.program import RUN_DATE
 from muster.sources.inputs import Inputs
 from muster.sources.storage import SnapshotTable, Table, Warehouse
@@ -66,11 +66,13 @@ class ShiftSync:
         self._plans: list[DataFrame] = []
 
     def run(self, landing_only: bool = False) -> Outcome:
-        started = datetime.now(timezone.utc)
+        """Raises before anything is written if a target's field map lacks the email key."""
+        started, targets = datetime.now(timezone.utc), load_targets(self._inputs.base_sources)
+        require_keys(targets)
         table = seeded_table(self._inputs, self._warehouse, CLAIMS)
         landed_states = self._land(table)
         if not landing_only:
-            self._send(table.read(), landed_states)
+            self._send(table.read(), targets, landed_states)
         try:
             self._store_log(started)
         except Exception as error:
@@ -101,12 +103,11 @@ class ShiftSync:
             self._entries.append(entry)
         return landed
 
-    def _send(self, claims: DataFrame, landed_states: Collection[str]) -> None:
-        def merge(targets: Sequence[Target]) -> None:
+    def _send(self, claims: DataFrame, targets: Sequence[Target], landed_states: Collection[str]) -> None:
+        def merge(chosen: Sequence[Target]) -> None:
             records = self._inputs.or_empty("base_records")
-            self._plans.append(merge_volunteers(claims, records, targets, self._warehouse, self._run_date))
+            self._plans.append(merge_volunteers(claims, records, chosen, self._warehouse, self._run_date))
 
-        targets = load_targets(self._inputs.base_sources)
         wanted = [target for target in targets if self._states is None or target.state in self._states]
         ready = [target for target in wanted if self._is_ready(target, landed_states)]
         merged = self._report.isolate(ready, merge, lambda target: target.base_key)
@@ -120,11 +121,9 @@ class ShiftSync:
             self._entries.append(replace(entry, reason=self._report.reason(target.base_key)))
 
     def _is_ready(self, target: Target, landed_states: Collection[str]) -> bool:
-        if not target.sends_key:
-            self._report.note(FAILURE, "no_email_key", target.base_key, "the field map must keep the email key")
-        elif target.state not in landed_states:
+        if target.state not in landed_states:
             self._report.note(FAILURE, "state_not_landed", target.base_key, f"{target.state} has no good pull today")
-        return target.sends_key and target.state in landed_states
+        return target.state in landed_states
 
     def _store_log(self, started: datetime) -> None:
         stamps = {"run_at": F.lit(started), "as_of_date": F.lit(self._run_date)}

@@ -22,6 +22,11 @@ def cell_table(warehouse: Warehouse) -> Table:
     return warehouse.table("tracker_cells", f"{grid.CELL_SCHEMA}, bucket bigint", ["as_of_date", "bucket"])
 
 
+def read_stamps(warehouse: Warehouse) -> Stamps:
+    """Which read each workbook-day holds."""
+    return Stamps(warehouse, "tracker_cells", "workbook_id", "bigint")
+
+
 def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     """Replace each workbook's day, both phases at once, by its newest read with a sound layout, if that is new.
 
@@ -34,7 +39,7 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     counts = ["general_states", "primary_states"]
     report.note_each(checks.where("count_warning"), WARNING, "unexpected_state_count", grid.READ, counts)
 
-    stamps, accepted = Stamps(warehouse, "tracker_cells", "workbook_id", "bigint"), grid.landed_tabs(layouts)
+    stamps, accepted = read_stamps(warehouse), grid.landed_tabs(layouts)
     stamp, parts = F.unix_micros(F.max("synced_at")), F.sum("cell_count")
     due = checkpoint(stamps.due(accepted.groupBy(stamps.key).agg(stamp.alias("stamp"), parts.alias("parts"))))
     if not due.isEmpty():
@@ -42,7 +47,7 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
         cells = grid.melt(inputs.tracker_rows, accepted.join(due, stamps.key, "left_semi"))
         cell_table(warehouse).replace_groups(cells.select("*", bucket), due.select(*stamps.key, bucket))
         stamps.record(due)
-    refresh_views(warehouse, "tracker_rows", report)
+    refresh_views(warehouse, report, "tracker_rows")
     return report.close()
 
 

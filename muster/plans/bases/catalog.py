@@ -94,11 +94,6 @@ class PlannedTable:
     typed_table: str
     columns: Sequence[PlannedColumn]
 
-    @property
-    def has_valid_base_key(self) -> bool:
-        """Two underscores separate a base's key from a table's, so a key may only hold single ones."""
-        return re.fullmatch(r"[a-z](?:_?[a-z0-9])*_?", self.base_key) is not None
-
     @cached_property
     def fields(self) -> dict[str, str | None]:
         """The source field behind each column name."""
@@ -140,6 +135,11 @@ class Bases:
         return records.join(F.broadcast(frame), ["base_id", "table_name"])
 
 
+def is_valid_base_key(key: str) -> bool:
+    """Two underscores separate a base's key from a table's, so a key may only hold single ones."""
+    return re.fullmatch(r"[a-z](?:_?[a-z0-9])*_?", key) is not None
+
+
 def field_values(field_names: str) -> Column:
     """The JSON values that a record's payload has for the fields named in an array column."""
     return let(

@@ -68,7 +68,7 @@ def base_column_plan(spark: SparkSession, data_dir: Source) -> DataFrame:
 def base_typed_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The cells of all typed tables, whatever their columns, as one long table."""
     bases = _bases(spark, data_dir)
-    tables = [table for table in bases.tables if table.has_valid_base_key]
+    tables = [table for table in bases.tables if catalog.is_valid_base_key(table.base_key)]
     landed = typed.as_landed(tables, typed.count_misfits(bases, tables))
     return typed.long_values(typed.typed_records(bases, landed))
 

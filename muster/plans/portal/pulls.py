@@ -80,9 +80,14 @@ def daily_captures(pages: DataFrame) -> DataFrame:
     )
 
 
+def good_pulls(pages: DataFrame) -> DataFrame:
+    """The pulls of which no page failed."""
+    return _pulls(pages).where("is_good")
+
+
 def newest_pulls(pages: DataFrame) -> DataFrame:
     """Per feed and state that ever had a good pull, the ``pulled_at`` of the newest one."""
-    return _pulls(pages).where("is_good").groupBy("feed", "state").agg(_newest_good())
+    return good_pulls(pages).groupBy("feed", "state").agg(_newest_good())
 
 
 def pages_of(pages: DataFrame, pulls: DataFrame) -> DataFrame:

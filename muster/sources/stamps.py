@@ -37,7 +37,7 @@ class Stamps:
         standing = self.standing().select(*self.key, F.struct("stamp", "parts", "settings", "version").alias("old"))
         reasons = [
             "old IS NULL OR stamp IS NULL OR stamp > old.stamp",
-            "stamp = old.stamp AND (parts > old.parts OR parts = old.parts AND settings <> old.settings)",
+            "stamp = old.stamp AND (parts > old.parts OR parts = old.parts AND settings IS DISTINCT FROM old.settings)",
             "array_contains(withdrawn, old.stamp)" if "withdrawn" in captures.columns else "false",
         ]
         return (

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from muster.cli import main
-from muster.jobs import daily, destinations
+from muster.jobs import daily, delivery, destinations
 from muster.jobs.base_capture import BaseCapture, history_table
 from muster.jobs.board_capture import capture_boards, task_table
 from muster.jobs.landed import landed_inputs
@@ -14,6 +14,7 @@ from muster.jobs.publish import publish
 from muster.jobs.tracker_capture import capture_trackers, cell_table
 from muster.operators import small
 from muster.plans.portal.pulls import CLAIMS, USERS
+from muster.sources.inputs import Inputs
 from muster.sources.storage import SnapshotTable
 from tests.builders import (
     at,
@@ -28,6 +29,7 @@ from tests.builders import (
     rows,
     sheet,
     task,
+    write_table,
 )
 
 
@@ -70,8 +72,8 @@ SOURCES = {
 
 @pytest.mark.parametrize("source", SOURCES)
 def test_neither_an_older_capture_nor_the_same_one_is_written_over_a_newer(given, warehouse, source):
-    job, delivery, stored = SOURCES[source]
-    older, newer = given(**delivery(at(20, 9), "older")), given(**delivery(at(20, 15), "newer"))
+    job, captured, stored = SOURCES[source]
+    older, newer = given(**captured(at(20, 9), "older")), given(**captured(at(20, 15), "newer"))
     job(older, warehouse)
     job(newer, warehouse)
     files = data_files(Path(warehouse.root), "*/as_of_date=*")
@@ -161,3 +163,20 @@ def test_published_views_follow_each_landing_in_every_session(spark, given, ware
     assert after(at(19), "first") == [["first"]] * 2
     assert after(at(20), "next day") == [["next day"]] * 2
     assert after(at(20, 18), "same day") == [["same day"]] * 2
+
+
+def test_a_delivery_is_accounted_for_and_its_failures_outlast_the_next_one(spark, tmp_path, warehouse):
+    def deliver(name: str, *pages: dict) -> list:
+        write_table(tmp_path / name / "portal_pulls.parquet", "portal_pulls", list(pages))
+        _, account = delivery.land_delivery(Inputs(spark, str(tmp_path / name)), warehouse)
+        return rows(account, "scope", "action", "stored_at", "row_count")
+
+    first = [pull_page(at(20), "id\n1\n1", state) for state in ("OH", "PA", "WI")]
+    failed = pull_page(at(20, 11), None, error="timeout")
+    assert deliver("one", *first, failed) == [(state, "landed", at(20), 2) for state in ("OH", "PA", "WI")]
+    assert deliver("two", first[0], pull_page(at(20, 12), "id\n"), pull_page(at(20, 8), "id\n7", "WI")) == [
+        ("OH", "unchanged", at(20), 2),
+        ("PA", "replaced", at(20, 12), 0),
+        ("WI", "stale", at(20), 2),
+    ]
+    assert rows(delivery.log_table(warehouse).read(), "kind", "detail") == [("pull_failed", "timeout")]

@@ -2,7 +2,7 @@
 
 import json
 
-from muster.jobs.board_capture import capture_boards, structure_table, task_table
+from muster.jobs.board_capture import board_field_catalog, capture_boards, structure_table, task_table
 from muster.jobs.report import findings_table
 from muster.plans.boards import queries
 from tests.builders import account, at, board, claim, day, only, project, rows, task
@@ -191,3 +191,24 @@ def test_a_boards_description_is_flattened_and_stored_with_its_field_definitions
     }
     capture_boards(inputs, warehouse)
     assert json.loads(only(structure_table(warehouse).read())["custom_field_settings_json"]) == settings
+
+
+def test_the_catalog_follows_a_fields_type_and_counts_only_each_tasks_first_value(spark, given):
+    def defined(when, *fields) -> dict:
+        return project(when, custom_field_settings=[{"custom_field": field} for field in fields])
+
+    def filled(gid: str, *values: tuple) -> dict:
+        return task(at(20), gid, custom_fields=[{"name": name, "display_value": value} for name, value in values])
+
+    text, enum = {"name": "Size", "type": "text"}, {"name": "Size", "type": "enum", "options": [1.5]}
+    captures = [defined(at(9), {"name": " "}), defined(at(12), text, enum), defined(at(20), enum, {"name": " "}, None)]
+    captures += [filled("t1", (" SIZE", "L"), (" ", "x")), filled("t2", ("Size", " "), ("size", "M")), filled("t3")]
+    catalog = board_field_catalog(spark, given(board_sources=[board()], board_captures=captures * 2))
+    assert rows(catalog.drop("project_gid")) == [
+        (day(9), 1, " ", None, '{"name":" "}', None, False, 0, 0),
+        (day(12), 1, "Size", "text", '{"name":"Size","type":"text"}', None, False, 0, 0),
+        (day(12), 2, "Size", "enum", '{"name":"Size","type":"enum","options":[1.5]}', None, False, 0, 0),
+        (day(20), 1, "Size", "enum", '{"name":"Size","type":"enum","options":[1.5]}', "text", True, 3, 1),
+        (day(20), 2, " ", None, '{"name":" "}', None, False, 3, 0),
+        (day(20), 3, None, None, "{}", None, False, 3, 0),
+    ]

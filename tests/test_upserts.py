@@ -1,6 +1,7 @@
 """Sending volunteers to their destinations: plan, merge, audits and the whole shift sync."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -54,6 +55,9 @@ def test_a_field_map_without_the_key_is_rejected(spark, given, warehouse):
         queries.upsert_plan(spark, inputs)
     with pytest.raises(ValueError, match="keyless"):
         destinations.merge_all(inputs, warehouse)
+    with pytest.raises(ValueError, match="keyless"):
+        ShiftSync(inputs, warehouse, states=["OH"]).run()
+    assert not Path(warehouse.root).exists()
 
 
 def test_merging_keeps_others_fields_and_inserts_nobody_twice(given, warehouse):
@@ -133,12 +137,7 @@ def test_the_backfill_judges_each_day_against_the_destination_of_that_day(given,
 def shift_day(given):
     feed = "shift_volunteers"
     return given(
-        base_sources=[
-            destination("pa"),
-            destination("oh", "OH"),
-            destination("wi", "WI"),
-            destination("keyless", email=None),
-        ],
+        base_sources=[destination("pa"), destination("oh", "OH"), destination("wi", "WI")],
         base_records=[person("r1", "ADA@x.example")],
         shift_snapshots=[claim(19, "bo@x.example", "OH"), claim(19, "cy@x.example", "WI")],
         portal_pulls=[
@@ -152,12 +151,11 @@ def shift_day(given):
 def test_the_sync_serves_every_target_that_it_can(shift_day, warehouse):
     for _ in range(2):
         sync = ShiftSync(shift_day, warehouse)
-        assert sync.run().failures == 3
+        assert sync.run().failures == 2
         assert rows(sync.log(), "stage", "scope", "status", "rows_written") == [
             ("pull", "OH", "regressed", 0),
             ("pull", "PA", "ok", 1),
             ("pull", "WI", "failed", None),
-            ("upsert", "keyless", "failed", None),
             ("upsert", "oh", "ok", 1),
             ("upsert", "pa", "ok", 1),
             ("upsert", "wi", "failed", None),
@@ -179,7 +177,7 @@ def test_a_state_list_skips_other_targets_and_a_broken_log_fails_nothing(shift_d
     monkeypatch.setattr(Table, "append", refuse_the_log)
     sync = ShiftSync(shift_day, warehouse, states=["OH"])
     assert not sync.run().failed
-    assert rows(sync.log(), "status") == ["ok", "regressed", "skipped", "skipped", "skipped"]
+    assert rows(sync.log(), "status") == ["ok", "regressed", "skipped", "skipped"]
     assert rows(findings_table(warehouse, "shift_sync").read(), "kind") == ["log_not_written", "regressed"]
 
 
