@@ -48,7 +48,7 @@ def sheet_order() -> list[Column]:
 
 def roster_rows(users: DataFrame, latest_claims: DataFrame, run_date: date) -> DataFrame:
     """One row per state and ``email_key``, the lower-cased email, that was ever in the portal."""
-    histories = fence(accounts.account_histories(users, F.lower("email"))).where("email_key <> ''")
+    histories = fence(accounts.account_histories(users, F.lower("email")), passing=["state"]).where("email_key <> ''")
     people = (
         accounts.with_activity(histories, users)
         .select("state", "email_key", "newest.*", "is_active", F.col("codes").alias("codes_ever"))
