@@ -17,6 +17,7 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _ROW = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n)?+"
+ENDED_ROW = rf"{_FIELD}(?:,{_FIELD})*+\r?\n"
 
 
 def header(document: Text) -> Column:

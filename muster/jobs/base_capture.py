@@ -153,14 +153,14 @@ class BaseCapture:
 
     def _write_typed(self, bases: Bases, base_keys: Sequence[str]) -> None:
         spark, tables = self._spark, [table for table in self._typed_tables if table.base_key in base_keys]
-        self._misfits.update(typed.count_misfits(bases, tables))
-        landed = typed.as_landed(tables, self._misfits)
 
         # All payloads are parsed in one pass and staged by table, so each table's write reads only its own.
-        records = typed.typed_records(bases, landed).drop("column_names")
+        records = typed.undecided_records(bases, tables)
         staging = Table(spark, scratch_folder(spark, "typed"), records.schema, ["typed_table"])
         staging.replace(records)
         staged = staging.read()
+        self._misfits.update(typed.tally_misfits(staged))
+        landed = typed.as_landed(tables, self._misfits)
 
         def write(chosen: Sequence[PlannedTable]) -> None:
             for table in chosen:

@@ -17,10 +17,10 @@ from muster.llm.crowds import remaining_links
 from muster.llm.lsh_forest import candidate_pairs, neighbourhoods, paths
 from muster.llm.minhash import shingle_sets
 from muster.llm.tables import packed, stored, unpacked
-from muster.llm.words import whole_text
+from muster.llm.words import has_word, whole_text
 from muster.operators.joins import lookup
 from muster.operators.small import broadcast_if_small
-from muster.operators.snapshots import top_row, without_copies
+from muster.operators.snapshots import without_copies
 
 SIMILARITY_PERCENT = 75
 
@@ -51,25 +51,37 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Exactly one row of each component of :func:`group_near_duplicates`, also where ids repeat or are null.
 
-    It is the one with the smallest id, and among several of those the one whose text has the greatest digest.
+    It is the one with the smallest id, and among several of those the one whose text has the greatest digest. Rows
+    without a word all stay. The others are shuffled once, by id and text, so a crowd of copies spreads over all tasks.
     """
-    rows = _with_components(docs, percent)
-    alone = rows.where("rows IS NULL OR rows = 1")
-    chosen = top_row(rows.where("rows > 1 AND doc_id <=> least_id"), ["component"], ["key"])
-    return unpacked(alone.unionByName(chosen), {})
+    texts, labels = _texts_and_labels(docs, percent)
+    # Inverting the id makes the smallest one the greatest, and leaves null below all others.
+    precedence = F.struct(F.bitwise_not("doc_id"), "key")
+    survivors = (
+        texts.join(labels, "node", "left")
+        .groupBy(F.coalesce("component", "node"))
+        .agg(F.max_by(_identity(F.col("key")), precedence).alias("identity"))
+    )
+    distinct = without_copies(packed(docs, identity=_identity(_key(whole_text()))), ["identity"])
+    chosen = distinct.join(stored(survivors.select("identity"), "survivors"), "identity")
+    return unpacked(chosen, {}).union(docs.where(~has_word(whole_text())))
 
 
-def _with_components(docs: DataFrame, percent: int) -> DataFrame:
-    """The packed documents, and for those with words their ``component``, its ``least_id`` and its ``rows``."""
+def _texts_and_labels(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The :func:`_distinct_texts` that have words, and their :func:`_linked_nodes`."""
     keyed = docs.select("doc_id", whole_text().alias("text")).withColumn("key", _key(F.col("text")))
     texts = stored(_distinct_texts(keyed), "texts").where("n_shingles > 0")
-    labels = _linked_nodes(keyed, texts, percent)
+    return texts, _linked_nodes(keyed, texts, percent)
+
+
+def _with_components(docs: DataFrame, percent: int) -> DataFrame:
+    """The packed documents, and for those with words the ``least_id`` and the ``rows`` of their component."""
+    texts, labels = _texts_and_labels(docs, percent)
     linked = texts.join(labels, "node").groupBy("component")
     totals = linked.agg(F.min("doc_id").alias("id"), F.sum("rows").alias("all"))
     verdicts = texts.join(lookup(labels, totals, ["component"]), "node", "left").select(
         "key",
         "n_shingles",
-        F.coalesce("component", "node").alias("component"),
         F.coalesce("id", "doc_id").alias("least_id"),
         F.coalesce("all", "rows").alias("rows"),
     )
@@ -94,6 +106,10 @@ def _key(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def _identity(key: Column) -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), key.alias("key"))
+
+
 def _distinct_texts(keyed: DataFrame) -> DataFrame:
     """A numbered ``node`` for each distinct text, with its smallest ``doc_id``, its ``rows`` and its paths."""
 

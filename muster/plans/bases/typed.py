@@ -5,7 +5,7 @@ land as text, so no value is lost and nobody sums a column that is silently inco
 timestamp only becomes null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,16 +28,18 @@ _ROUTE = "typed_table string, field_names array<string>, column_names array<stri
 def count_misfits(bases: Bases, tables: Sequence[PlannedTable]) -> Misfits:
     """By (typed table, column name), how many current values do not suit the planned type."""
     not_text = [replace(table, columns=[c for c in table.columns if c.planned_type != "string"]) for table in tables]
-    value, planned_type = F.col("values"), F.col("types")
-    suits = F.coalesce(*(F.when(planned_type == name, read(value).isNotNull()) for name, read in _READERS.items()))
+    return tally_misfits(_values(bases, not_text).withColumn("misfits", _misfit_columns()))
+
+
+def tally_misfits(records: DataFrame) -> Misfits:
+    """As :func:`count_misfits`, from records that already name their ``misfits``."""
     counts = (
-        _values(bases, not_text)
-        .select("typed_table", "record_id", F.inline(F.arrays_zip("column_names", "types", "values")))
-        .where(value.isNotNull() & ~suits)
-        .groupBy("typed_table", "column_names")
+        records.select("typed_table", "record_id", F.explode_outer("misfits").alias("column_name"))
+        .dropna(subset="column_name")
+        .groupBy("typed_table", "column_name")
         .agg(F.count_distinct("record_id").alias("misfits"))
     )
-    return {(row["typed_table"], row["column_names"]): row["misfits"] for row in collect_small(counts, "columns")}
+    return {(row["typed_table"], row["column_name"]): row["misfits"] for row in collect_small(counts, "columns")}
 
 
 def as_landed(tables: Sequence[PlannedTable], misfits: Misfits) -> list[PlannedTable]:
@@ -55,18 +57,22 @@ def typed_records(bases: Bases, tables: Sequence[PlannedTable]) -> DataFrame:
 
     A cell has a slot for every type, of which it fills the one that is its column's.
     """
+    cells = _cells(lambda slot, column_type: column_type == slot)
+    return _records(bases, tables, F.col("column_names"), cells)
 
-    def cell(value: Column, column_type: Column) -> Column:
-        slots = (F.when(column_type == name, read(value)).alias(f"{name}_value") for name, read in _READERS.items())
-        return F.when(value.isNotNull(), F.struct(*slots))
 
-    records = without_copies(_values(bases, tables), ["typed_table", "record_id"])
-    cells = F.zip_with("values", "types", cell).alias("cells")
-    return records.select("typed_table", "record_id", "created_time", "synced_at", "column_names", cells)
+def undecided_records(bases: Bases, tables: Sequence[PlannedTable]) -> DataFrame:
+    """As :func:`typed_records`, before it is known which columns fall back to text.
+
+    Every cell fills its text slot as well, and ``misfits`` names the record's columns whose value does not suit the
+    planned type. So one reading of the payloads serves both to settle the types and to fill the tables.
+    """
+    cells = _cells(lambda slot, column_type: F.lit(True) if slot == "string" else column_type == slot)
+    return _records(bases, tables, cells, _misfit_columns().alias("misfits"))
 
 
 def wide_table(records: DataFrame, table: PlannedTable) -> DataFrame:
-    """One table's share of the :func:`typed_records`, with a real column for each cell."""
+    """One table's share of the :func:`undecided_records`, with a real column for each cell."""
     cells = (f"cells[{i}].{c.planned_type}_value AS `{c.column_name}`" for i, c in enumerate(table.columns))
     return records.where(F.col("typed_table") == table.typed_table).selectExpr(
         "record_id AS _record_id", "created_time AS _created_time", *cells, "synced_at AS _synced_at"
@@ -107,6 +113,28 @@ def column_summary(spark: SparkSession, wide_tables: Mapping[str, DataFrame], mi
     )
 
 
+def _records(bases: Bases, tables: Sequence[PlannedTable], *columns: Column) -> DataFrame:
+    records = without_copies(_values(bases, tables), ["typed_table", "record_id"])
+    return records.select("typed_table", "record_id", "created_time", "synced_at", *columns)
+
+
+def _cells(fills: Callable[[str, Column], Column]) -> Column:
+    def cell(value: Column, column_type: Column) -> Column:
+        slots = {name: F.when(fills(name, column_type), read(value)) for name, read in _READERS.items()}
+        return F.when(value.isNotNull(), F.struct(*(slot.alias(f"{name}_value") for name, slot in slots.items())))
+
+    return F.zip_with("values", "types", cell).alias("cells")
+
+
+def _misfit_columns() -> Column:
+    def is_misfit(_: Column, at: Column) -> Column:
+        value, planned_type = F.get("values", at), F.get("types", at)
+        unread = (F.when(planned_type == name, read(value).isNull()) for name, read in _READERS.items())
+        return value.isNotNull() & (planned_type != "string") & F.coalesce(*unread)
+
+    return F.filter("column_names", is_misfit)
+
+
 def _values(bases: Bases, tables: Sequence[PlannedTable]) -> DataFrame:
     routes = (
         (

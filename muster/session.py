@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A day's jobs generate far more than the hundred classes that Spark keeps by default, and share many of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # No session adds classes of its own, so compiling need not go through a class loader for each session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _tuning = Lock()

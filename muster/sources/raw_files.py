@@ -19,17 +19,28 @@ from pyspark.sql.streaming import DataStreamReader
 
 from muster.functions import csv_text
 from muster.functions.times import utc_date
+from muster.operators.joins import stack
+from muster.sources.csv_pages import paged
 
 Reader = DataFrameReader | DataStreamReader
 
+PAGE_BYTES = 8 << 20
+
 _PAGE_FILE = r"^(\d+)_(.*)\.html$"
 
 
-def read_pulls(reader: Reader, folder: str) -> DataFrame:
-    """One row per saved portal page."""
+def read_pulls(reader: Reader, folder: str, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """One row per saved portal page.
+
+    A file of more than ``page_bytes`` is never held whole. It is cut between its records and counts as several pages.
+    The executors open such a file with ``pyarrow.fs``, so it has to lie in a store that Arrow can reach.
+    """
+    folder_columns = "feed string, state string, pulled_at string"
+    small = _whole_files(reader, folder, folder_columns).where(F.col("_metadata.file_size") <= page_bytes)
+    large = paged(_unopened_files(reader, folder, folder_columns).where(F.col("length") > page_bytes), page_bytes)
     failed = F.col("file_name").endswith(".error")
-    return _whole_files(reader, folder, "feed string, state string, pulled_at string").select(
-        F.xxhash64("feed", "state", "pulled_at", "file_name").alias("page_id"),
+    return stack(small, large).select(
+        F.xxhash64("feed", "state", "pulled_at", "file_name", "page_no").alias("page_id"),
         "feed",
         "state",
         _instant("pulled_at"),
@@ -99,5 +110,12 @@ def _whole_files(reader: Reader, folder: str, folder_columns: str) -> DataFrame:
     return files.withColumn("file_name", F.url_decode("_metadata.file_name"))
 
 
+def _unopened_files(reader: Reader, folder: str, folder_columns: str) -> DataFrame:
+    schema = f"path string, modificationTime timestamp, length bigint, content binary, {folder_columns}"
+    files = reader.load(folder, "binaryFile", schema)
+    located = files.withColumns({"file_name": F.url_decode("_metadata.file_name"), "uri": F.col("_metadata.file_path")})
+    return located.drop("path", "modificationTime", "content")
+
+
 def _instant(name: str) -> Column:
     return F.to_timestamp_ltz(name, F.lit("yyyyMMdd'T'HHmmssX")).alias(name)

@@ -12,7 +12,7 @@ from muster.llm import lsh_forest
 from muster.llm.components import label_components, roots
 from muster.llm.crowds import remaining_links
 from muster.llm.minhash import shingle_sets, signatures
-from muster.llm.near_duplicates import group_near_duplicates
+from muster.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from muster.operators.small import local_rows
 from tests.builders import rows
 from tests.llm.corpus import ODD_ROWS, cluttered, collected, documents, lowered_words, prose
@@ -66,6 +66,16 @@ def test_components_equal_brute_force_on_crowds_chains_ties_and_odd_rows(spark):
         assert row["kept"] == (least is not None and row["doc_id"] == least)
 
 
+def test_dropping_keeps_the_smallest_id_of_each_component_and_shuffles_the_texts_once(spark):
+    one, other, nameless = prose(1, 80), prose(2, 80), prose(3, 80)
+    content = [(7, one), (-3, f"{one} more"), (-3, f"{one} more"), (None, one), (5, other), (5, other.upper())]
+    content += [(None, nameless), (None, nameless), (8, " "), (8, " "), (9, None)]
+
+    kept = drop_near_duplicates(cluttered(documents(spark, content), "identity", "key"))
+    assert rows(kept, "doc_id") == [None, -3, 5, 8, 8, 9]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_the_exact_search_alone_finds_every_link_across_tiles(spark):
     chance = random.Random(1)
     sets = [{*chance.sample(range(40), chance.randrange(22, 36)), 100 + n} for n in range(90)]
