@@ -5,6 +5,7 @@ every node merges into the neighbour that a hash ranks first. The graph shrinks
 expectation whatever its shape, so a chain of a million nodes takes about twenty passes, not a million.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,18 +14,28 @@ from pyspark.sql import functions as F
 from muster.operators.joins import lookup
 from muster.session import checkpoint
 
+Merge = Callable[[DataFrame, int], DataFrame]
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def _first_neighbour(links: DataFrame, seed: int) -> DataFrame:
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    return links.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ranked))["node"].alias("component"))
+
+
+def connected_components(edges: DataFrame, merge: Merge = _first_neighbour) -> DataFrame:
     """Label the nodes of an undirected graph given as two columns of non-null nodes.
 
     Returns ``node`` and ``component``, which is one of the component's nodes. Nodes that are only linked
     to themselves are left out.
+
+    ``merge`` makes one pass. Given the links ``a``, ``b`` in both directions and a seed, it names for each ``node``
+    a ``component``: the node ranked first among itself, its neighbours and any others that it is known to reach.
     """
     edges = edges.toDF("a", "b").where("a <> b")
     links = checkpoint(edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))"))
     passes = []
     for seed in count():
-        merged_into = checkpoint(_first_neighbour(links, seed))
+        merged_into = checkpoint(merge(links, seed))
         passes.append(merged_into)
         contracted = _relabel(_relabel(links, "a", merged_into), "b", merged_into)
         links = checkpoint(contracted.where("a <> b").distinct())
@@ -38,11 +49,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
-def _first_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    return links.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ranked))["node"].alias("component"))
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
