@@ -31,6 +31,14 @@ def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns that were :func:`packed`, with the ``added`` ones following or replacing them."""
     # Added first, since within one select a name inside a lambda would resolve to an unpacked column before it.
     finished = rows.select("row", *(column.alias(name) for name, column in added.items()))
-    names = [name for name in rows.schema["row"].dataType.names if name in added or name.lower() not in added]
-    columns = {name: F.col("row")[name] for name in names} | {name: F.col(name) for name in added}
-    return finished.select(*(column.alias(name) for name, column in columns.items()))
+    # The packed columns are taken by position, since several of them may have one name.
+    own = {f"_{at}": name for at, name in enumerate(rows.schema["row"].dataType.names)}
+    columns = {}
+    for place, name in own.items():
+        if name.lower() not in added:
+            columns[place] = name
+        elif name in added:
+            columns[name] = name
+    columns |= {name: name for name in added}
+    flat = finished.select("row.*", *added).toDF(*own, *added)
+    return flat.select(*(F.col(place).alias(name) for place, name in columns.items()))
