@@ -5,26 +5,31 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from muster.llm.minhash import scramble
 from muster.operators.components import connected_components
 
-MAX_TASK_LINKS = 1_000_000
+LINKS_AT_A_TIME = 1_000_000
 
 
-def label_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """Each ``node`` of the stored links between different nodes ``a`` and ``b``, with one node of its ``component``.
+def label_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIME) -> DataFrame:
+    """Each ``node`` of the links between different nodes ``a`` and ``b``, with one node of its ``component``.
 
-    The links are counted first. As many as make a small task are joined up in one; more are contracted in passes.
+    The graph is contracted in passes. In each, a task joins up whichever links it happens to hold, a bounded number at
+    a time, and every node merges into the first-ranked node that any task saw it reach. So a pass covers more than one
+    step of a chain, and a hub's links are never brought together.
     """
-    if links.count() > max_task_links:
-        return connected_components(links)
 
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if gathered := list(batches):
-            ends = pa.Table.from_batches(gathered)
-            yield pa.record_batch(list(roots(ends["a"].to_numpy(), ends["b"].to_numpy())), ["node", "component"])
+    def merge(current: DataFrame, seed: int) -> DataFrame:
+        def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ends in _regrouped(batches, links_at_a_time):
+                yield _first_reached(ends["a"].to_numpy(), ends["b"].to_numpy(), seed)
 
-    return links.repartition(1).mapInArrow(join_up, "node long, component long")
+        reached = current.mapInArrow(join_up, "node long, first long, rank long")
+        return reached.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
+
+    return connected_components(links, merge)
 
 
 def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,3 +44,26 @@ def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     return nodes, nodes[root]
+
+
+def _first_reached(a: np.ndarray, b: np.ndarray, seed: int) -> pa.RecordBatch:
+    """For each ``node`` of the links, the ``first`` that it reaches in the seed's order, and that one's ``rank``."""
+    nodes, root = roots(a, b)
+    rank = scramble(scramble(nodes.astype(np.uint64)) + np.uint64(seed)).view(np.int64)
+    order = np.lexsort((rank, root))
+    first = order[np.searchsorted(root[order], root)]
+    return pa.record_batch([nodes, nodes[first], rank[first]], ["node", "first", "rank"])
+
+
+def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``size``, and then the rest."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        while count >= size:
+            table = pa.Table.from_batches(held)
+            yield table[:size]
+            held, count = table[size:].to_batches(), count - size
+    if count:
+        yield pa.Table.from_batches(held)

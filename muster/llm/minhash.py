@@ -26,7 +26,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> pa.ListArray:
     windows = np.zeros(len(padded) - width + 1, np.uint64)
     for step in range(width):
         windows += padded[step : step + len(windows)]
-        _scramble(windows)
+        scramble(windows)
 
     lengths = np.diff(words.offsets)
     starts = words.offsets[:-1] + width * np.arange(len(texts))
@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> pa.ListArray:
 
 def signatures(sets: pa.ListArray, length: int) -> np.ndarray:
     """One row of ``length`` 64-bit labels per set. Two sets agree in a label as often as their Jaccard similarity."""
-    factors = _scramble(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    factors = scramble(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32) | 1
     members = sets.values.to_numpy().astype(np.uint32) | 1
     owners = pc.list_parent_indices(sets).to_numpy()
     least = np.full((len(sets), length), np.iinfo(np.uint32).max, np.uint32)
@@ -47,7 +47,7 @@ def signatures(sets: pa.ListArray, length: int) -> np.ndarray:
         permuted = np.empty_like(stride)
         minima = [np.minimum.reduceat(np.multiply(stride, factor, out=permuted), firsts) for factor in factors]
         least[own[firsts]] = np.minimum(least[own[firsts]], np.stack(minima, axis=1))
-    return _scramble(least.astype(np.uint64))
+    return scramble(least.astype(np.uint64))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer, in place: a bijection in which every bit depends on all others."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> np.uint64(shift)

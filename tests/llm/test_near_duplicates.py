@@ -108,11 +108,14 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert np.mean(one == other) == pytest.approx(0.75, abs=0.05)
 
 
-@pytest.mark.parametrize("max_task_links", [0, 100], ids=["in passes", "in one task"])
-def test_links_give_the_same_components_however_many_they_are(spark, max_task_links):
-    links = local_rows(spark, [(5, 3), (3, 4), (1, 2), (4, 5)], "a long, b long")
-    label = dict(rows(label_components(links, max_task_links)))
-    assert label[1] == label[2] != label[3] == label[4] == label[5]
+@pytest.mark.parametrize("links_at_a_time", [1, 100])
+def test_links_give_the_same_components_however_many_a_task_holds(spark, links_at_a_time):
+    chain, hub = [(n, n + 1) for n in range(10, 22)], [(-7, n) for n in range(100, 400)]
+    links = local_rows(spark, [(5, 3), (3, 4), (1, 2), (4, 5), *chain, *hub], "a long, b long")
+    label = dict(rows(label_components(links.repartition(3), links_at_a_time)))
+    members = [sorted(node for node in label if label[node] == component) for component in set(label.values())]
+    assert sorted(members) == [[-7, *range(100, 400)], [1, 2], [3, 4, 5], list(range(10, 23))]
+    assert all(label[component] == component for component in label.values())
 
 
 def test_roots_are_the_smallest_reachable_nodes():
