@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame, merge: Merge = _first_neighbour) -> D
     Returns ``node`` and ``component``, which is one of the component's nodes. Nodes that are only linked
     to themselves are left out.
 
-    ``merge`` makes one pass. Given the links ``a``, ``b`` in both directions and a seed, it names for each ``node``
-    a ``component``: the node ranked first among itself, its neighbours and any others that it is known to reach.
+    ``merge`` makes one pass. Given the links ``a``, ``b`` in both directions and the pass's number from 0, it names for
+    each ``node`` a ``component``: the first-ranked among itself, its neighbours and any others it is known to reach.
     """
     edges = edges.toDF("a", "b").where("a <> b")
     links = checkpoint(edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))"))
