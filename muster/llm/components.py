@@ -18,14 +18,17 @@ def label_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIME) -
 
     The graph is contracted in passes. In each, a task joins up whichever links it happens to hold, a bounded number at
     a time, and every node merges into the first-ranked node that any task saw it reach. So a pass covers more than one
-    step of a chain, and a hub's links are never brought together.
+    step of a chain, and a hub's links are never grouped. The first pass takes the links where they lie. What it leaves
+    is packed into fewer tasks as it shrinks, since a task that holds few links can join up little.
     """
 
-    def merge(current: DataFrame, seed: int) -> DataFrame:
+    def merge(current: DataFrame, pass_no: int) -> DataFrame:
         def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ends in _regrouped(batches, links_at_a_time):
-                yield _first_reached(ends["a"].to_numpy(), ends["b"].to_numpy(), seed)
+                yield _first_reached(ends["a"].to_numpy(), ends["b"].to_numpy(), seed=pass_no)
 
+        if pass_no:
+            current = current.coalesce(1 + current.count() // links_at_a_time)
         reached = current.mapInArrow(join_up, "node long, first long, rank long")
         return reached.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
 
