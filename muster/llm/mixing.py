@@ -1,4 +1,4 @@
-"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling, in built-in functions alone.
+"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling. Tasks run built-ins alone.
 
 After Baruah, Cohen, Plaxton and Varvel, "Proportionate progress" (Algorithmica, 1996). Each source is shuffled and
 cut into blocks, and the mix has one slot per block. Block ``j`` of a source with share ``w`` is released at slot
@@ -6,45 +6,50 @@ cut into blocks, and the mix has one slot per block. Block ``j`` of a source wit
 first. Every prefix of ``t`` slots then holds ``w * t`` blocks of the source, give or take less than one.
 
 Sorting by deadline alone would not do, as heavy sources would run ahead. But with whole-number weights the schedule
-repeats after as many slots as they sum to, so one period is worked out and every block finds its slot by arithmetic.
+repeats after as many slots as they sum to, so one period is worked out and every block looks its slot up there.
+Sources of equal weight have the same releases and deadlines, so they form a *tier* whose members are served in turn.
+The application walks through the period holding only the tiers, of which ``n`` slots have fewer than ``sqrt(2 * n)``.
 
 A *mixture* has one row per ``source``, with its ``weight`` and the ``quota`` of blocks to take from it. The row of
 the null source stands for all documents whose source is null or has no row of its own.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from heapq import heappop, heappush
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from muster.functions.binding import let
 from muster.llm.tables import packed, stored, unpacked
 from muster.llm.words import indices
+from muster.operators.joins import lookup
+from muster.operators.numbering import number_rows
+from muster.operators.small import local_rows
+from muster.session import scratch_folder
 
 BLOCK_ROWS = 4
-MAX_SOURCES = 1_000
-MAX_PERIOD = 10_000
+PERIOD_BLOCKS = 9_000
 RANK_BUCKET_BITS = 12
+RUNS_PER_WRITE = 100_000
+
+_RUNS = "weight long, turn long, slot long, length long"
 
 
 def tempered_mixture(docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The mixture in which shares follow ``size ** exponent``, as far as that takes no document twice.
 
-    Large sources are thinned and small ones are taken whole, up to the rounding of their weights. Sources with no
-    more than one in :data:`MAX_SOURCES` of the rows are pooled under null, which bounds the mixture's size.
+    Every source has a row of its own, however many there are. Large ones are thinned and small ones are taken whole.
     """
-    everything = Window.partitionBy()
-    sizes = docs.groupBy("source").agg(F.count("*").alias("rows"))
-    named = F.when(F.col("rows") * MAX_SOURCES > docs.count(), F.col("source"))
-    pooled = sizes.groupBy(named.alias("source")).agg(_divide_up(F.sum("rows"), F.lit(block_rows)).alias("blocks"))
-
+    sizes = docs.groupBy("source").agg(_divide_up(F.count("*"), F.lit(block_rows)).alias("blocks"))
     pull = F.pow("blocks", exponent)
-    fair = F.round(F.sum("blocks").over(everything) * pull / F.sum(pull).over(everything)).cast("long")
-    wanted = pooled.withColumn("wanted", F.least("blocks", fair))
-    periods = _divide_up(F.sum("wanted").over(everything), F.lit(MAX_PERIOD - MAX_SOURCES))
-    weight = F.greatest(_divide(F.col("wanted"), periods), F.lit(1))
-    return wanted.select("source", weight.alias("weight"), (weight * periods).alias("quota"))
+    totals = sizes.agg(F.sum("blocks").alias("all_blocks"), F.sum(pull).alias("all_pull"))
+    fair = F.round(F.col("all_blocks") * pull / F.col("all_pull")).cast("long")
+    wanted = F.greatest(F.least("blocks", fair), F.lit(1))
+    periods = sizes.crossJoin(totals).agg(_divide_up(F.sum(wanted), F.lit(PERIOD_BLOCKS))).scalar()
+    weight = F.greatest(_divide(wanted, periods), F.lit(1))
+    return sizes.crossJoin(totals).select("source", weight.alias("weight"), (weight * periods).alias("quota"))
 
 
 def weighted_mixture(docs: DataFrame, weights: Mapping[str | None, int], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -76,15 +81,20 @@ def interleave(docs: DataFrame, mixture: DataFrame, block_rows: int = BLOCK_ROWS
     rows get a position each. Ids and texts, null or not and of any length, only seed the order within their source.
     """
     plan = _plan(mixture)
-    own_lane = F.broadcast(plan.select("source", "lane"))
     shared_lane = plan.where("source IS NULL").select("lane").scalar()
     drawn = packed(docs, source=F.col("source"), draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
-    laned = drawn.join(own_lane, "source", "left").select("row", "draw", F.coalesce("lane", shared_lane).alias("lane"))
-    ranked = _rank_in_lanes(laned.fillna(-1, "lane")).join(F.broadcast(plan), "lane", "left")
+    laned = lookup(drawn, plan.select("source", "lane"), ["source"]).select(
+        "row", "draw", F.coalesce("lane", shared_lane, F.lit(-1)).alias("lane")
+    )
+    tiers = _tiers(plan.join(laned.groupBy("lane").count(), "lane", "left"), block_rows)
+    length = sum(weight * members for weight, members, _ in tiers)
+    slots = _slots(docs.sparkSession, _earliest_deadline_first(tiers, length))
 
-    weight, period = F.nullif(F.col("weight"), F.lit(0)), F.col("period")
+    weight, period = F.nullif(F.col("weight"), F.lit(0)), F.lit(length).cast("long")
     block = _divide(F.col("rank"), F.lit(block_rows))
-    slot = _divide(block, weight) * period + F.get("slots", (block % weight).cast("int"))
+    turn = block % weight * F.col("members") + F.col("member") - 1
+    ranked = lookup(lookup(_rank_in_lanes(laned), plan, ["lane"]).withColumn("turn", turn), slots, ["weight", "turn"])
+    slot = _divide(block, weight) * period + F.col("first_slot")
     return unpacked(
         ranked,
         {
@@ -100,38 +110,59 @@ def interleave(docs: DataFrame, mixture: DataFrame, block_rows: int = BLOCK_ROWS
 
 
 def _plan(mixture: DataFrame) -> DataFrame:
-    """The size-checked mixture, each source with a ``lane`` number and the ``slots`` it has in the first ``period``."""
-    mixture = stored(mixture, "mixture")
-    sources, period = mixture.agg(F.count("*"), F.zeroifnull(F.sum("weight"))).first()
-    if sources > MAX_SOURCES or period > MAX_PERIOD:
-        raise ValueError(f"a mixture has at most {MAX_SOURCES} sources, whose weights sum to at most {MAX_PERIOD}")
-
-    gathered = mixture.agg(F.sort_array(F.collect_list(F.struct("source", "weight", "quota"))).alias("lanes"))
-    turns = gathered.select(F.posexplode(_earliest_deadline_first(F.col("lanes.weight"), period)).alias("slot", "lane"))
-    slots = turns.groupBy("lane").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    lanes = gathered.select(F.posexplode("lanes").alias("lane", "own")).select("lane", "own.*")
-    return stored(lanes.join(slots, "lane", "left").withColumn("period", F.lit(period)), "mix-plan")
-
-
-def _earliest_deadline_first(weights: Column, period: int) -> Column:
-    """For each slot of one period, the index of the weight that it goes to. The lower index wins a tie."""
-    length = F.lit(period).cast("long")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(block: Column, lane: Column) -> Column:
-            weight = F.when(weights[lane] > 0, weights[lane])
-            due = F.struct(_deadline(block, weight, length).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(block, weight, length) <= slot, due)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state.served, lambda blocks, lane: blocks + (lane == winner).cast("int"))
-            return F.struct(served.alias("served"), F.concat(state.turns, F.array(winner)).alias("turns"))
-
-        return let(F.array_min(F.transform(state.served, bid))["lane"], serve)
-
-    nothing = F.array_repeat(F.lit(0), F.size(weights))
-    start = F.struct(nothing.alias("served"), F.array().cast("array<int>").alias("turns"))
-    return F.aggregate(indices(F.lit(period)), start, fill)["turns"]
+    """The mixture, each source with a ``lane`` number and which ``member``, from 1, of its tier's ``members`` it is."""
+    mixture = stored(mixture.select("source", F.zeroifnull("weight").cast("long").alias("weight"), "quota"), "mixture")
+    sizes = mixture.groupBy("weight").agg(F.count("*").alias("members"))
+    members = lookup(number_rows(mixture, ["source"], ["weight"], "member"), sizes, ["weight"])
+    return stored(members.withColumn("lane", F.monotonically_increasing_id()), "mix-plan")
+
+
+def _tiers(counted: DataFrame, block_rows: int) -> list[tuple[int, int, int]]:
+    """Each tier's weight, its members, and the most blocks that one has for a period, in order of first sources."""
+    blocks = F.least("weight", _divide_up(F.zeroifnull(F.max("count")), F.lit(block_rows)))
+    first = F.min(F.struct("source")).alias("first")
+    tiers = counted.where("weight > 0").groupBy("weight", "members").agg(blocks, first)
+    return [tuple(tier) for tier in tiers.orderBy("first").drop("first").collect()]
+
+
+def _earliest_deadline_first(tiers: list[tuple[int, int, int]], period: int) -> Iterator[tuple[int, int, int, int]]:
+    """One period as runs of slots that go to one tier: its weight, the run's first turn and slot, and its length.
+
+    Turn ``k`` of a tier is block ``k // members`` of its member ``k % members``. The earlier tier wins a tie.
+    """
+    waiting = [(0, tier) for tier, (_, _, blocks) in enumerate(tiers) if blocks]
+    released, turns, slot = [], [0] * len(tiers), 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, tier = heappop(waiting)
+            weight, members, _ = tiers[tier]
+            heappush(released, (((turns[tier] // members + 1) * period + weight - 1) // weight, tier))
+
+        _, tier = released[0]
+        weight, members, blocks = tiers[tier]
+        length = min(members - turns[tier] % members, waiting[0][0] - slot if waiting else members)
+        yield weight, turns[tier], slot, length
+        slot += length
+        turns[tier] += length
+        block, member = divmod(turns[tier], members)
+        if member == 0:
+            heappop(released)
+            if block < blocks:
+                heappush(waiting, (block * period // weight, tier))
+
+
+def _slots(spark: SparkSession, runs: Iterator[tuple[int, int, int, int]]) -> DataFrame:
+    """The ``first_slot`` of each ``turn`` of each ``weight``. The runs are written as they come, never all held."""
+    path = scratch_folder(spark, "mix-runs")
+    while True:
+        batch = list(islice(runs, RUNS_PER_WRITE))
+        local_rows(spark, batch, _RUNS).write.mode("append").parquet(path)
+        if len(batch) < RUNS_PER_WRITE:
+            break
+    steps = spark.read.schema(_RUNS).parquet(path).withColumn("step", F.explode(indices(F.col("length"))))
+    return stored(steps.selectExpr("weight", "turn + step AS turn", "slot + step AS first_slot"), "mix-slots")
 
 
 def _rank_in_lanes(rows: DataFrame) -> DataFrame:

@@ -53,15 +53,43 @@ def test_odd_rows_each_get_a_position_that_does_not_depend_on_partitioning(spark
     assert {row["source"] for row in once if not row["in_mix"]} == {"a"}
 
 
-def test_tempering_thins_large_sources_and_pools_the_tiny_ones(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 50)
-    docs = documents(spark, of_sizes(large=81, medium=16, x=2, y=1, z=1))
-    assert rows(tempered_mixture(docs, block_rows=1)) == [(None, 4, 4), ("large", 61, 61), ("medium", 16, 16)]
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 80)
-    assert rows(tempered_mixture(docs, block_rows=1)) == [(None, 1, 3), ("large", 20, 60), ("medium", 5, 15)]
-
-
-@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}, {"a": mixing.MAX_PERIOD, "b": 1}])
+def assert_proportionate(mix: list[dict], quotas: dict[str | None, int]) -> None:
+    """The slots are filled without gaps, and each source has its quota, every block inside its own window."""
+    total = sum(quotas.values())
+    taken = [row for row in mix if row["in_mix"]]
+    blocks = {(row["slot"], row["source"], row["block"]) for row in taken}
+    assert sorted(slot for slot, *_ in blocks) == list(range(total))
+    assert Counter(source for _, source, _ in blocks) == quotas
+    assert len({row["position"] for row in mix}) == len(mix)
+    for row in mix:
+        share = Fraction(quotas[row["source"]], total)
+        assert row["target_share"] == float(share)
+        assert math.floor(row["block"] / share) == row["release"] <= row["slot"]
+        assert row["slot"] < row["deadline"] == math.ceil((row["block"] + 1) / share)
+
+
+def test_tempering_thins_large_sources_and_takes_the_tiny_ones_whole(spark):
+    mixture = tempered_mixture(documents(spark, of_sizes(large=81, medium=16, x=2, y=1, z=1)), block_rows=1)
+    assert rows(mixture) == [("large", 55, 55), ("medium", 16, 16), ("x", 2, 2), ("y", 1, 1), ("z", 1, 1)]
+
+
+def test_thousands_of_sources_each_have_their_own_share_and_deadlines(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RUNS_PER_WRITE", 100)
+    tail = {f"site{n}": 1 + n % 3 for n in range(3_000)}
+    docs = documents(spark, [*of_sizes(large=2_500, **tail), (-1, "text", None)])
+    mix = interleave(docs, tempered_mixture(docs, block_rows=1), block_rows=1).toArrow().to_pylist()
+    thinned = round(8_501 * 50 / (50 + 1 + sum(map(math.sqrt, tail.values()))))
+    assert_proportionate(mix, {"large": thinned, None: 1, **tail})
+
+
+def test_weights_of_any_size_are_scheduled(spark):
+    docs = documents(spark, of_sizes(a=9, b=2))
+    mix = interleave(docs, weighted_mixture(docs, {"a": 10**12, "b": 1})).toArrow().to_pylist()
+    assert len({row["position"] for row in mix if row["in_mix"]}) == 11
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in mix)
+
+
+@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}])
 def test_unusable_weights_are_refused(spark, weights):
     docs = documents(spark, of_sizes(a=1, b=1))
     with pytest.raises(ValueError, match="weights"):
