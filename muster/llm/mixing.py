@@ -30,7 +30,6 @@ from muster.operators.small import local_rows
 from muster.session import scratch_folder
 
 BLOCK_ROWS = 4
-PERIOD_BLOCKS = 9_000
 RANK_BUCKET_BITS = 12
 RUNS_PER_WRITE = 100_000
 
@@ -41,15 +40,14 @@ def tempered_mixture(docs: DataFrame, exponent: float = 0.5, block_rows: int = B
     """The mixture in which shares follow ``size ** exponent``, as far as that takes no document twice.
 
     Every source has a row of its own, however many there are. Large ones are thinned and small ones are taken whole.
+    The weights are the quotas themselves, so the mix is one period and the shares are exact at every size.
     """
     sizes = docs.groupBy("source").agg(_divide_up(F.count("*"), F.lit(block_rows)).alias("blocks"))
     pull = F.pow("blocks", exponent)
     totals = sizes.agg(F.sum("blocks").alias("all_blocks"), F.sum(pull).alias("all_pull"))
     fair = F.round(F.col("all_blocks") * pull / F.col("all_pull")).cast("long")
     wanted = F.greatest(F.least("blocks", fair), F.lit(1))
-    periods = sizes.crossJoin(totals).agg(_divide_up(F.sum(wanted), F.lit(PERIOD_BLOCKS))).scalar()
-    weight = F.greatest(_divide(wanted, periods), F.lit(1))
-    return sizes.crossJoin(totals).select("source", weight.alias("weight"), (weight * periods).alias("quota"))
+    return sizes.crossJoin(totals).select("source", wanted.alias("weight"), wanted.alias("quota"))
 
 
 def weighted_mixture(docs: DataFrame, weights: Mapping[str | None, int], block_rows: int = BLOCK_ROWS) -> DataFrame:

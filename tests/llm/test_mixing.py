@@ -82,6 +82,14 @@ def test_thousands_of_sources_each_have_their_own_share_and_deadlines(spark, mon
     assert_proportionate(mix, {"large": thinned, None: 1, **tail})
 
 
+def test_equal_sources_are_kept_whole_in_a_long_mix(spark):
+    sizes = {f"site{n}": 44 for n in range(900)}
+    docs = documents(spark, of_sizes(**sizes))
+    mix = interleave(docs, tempered_mixture(docs)).toArrow().to_pylist()
+    assert sum(row["in_mix"] for row in mix) == 39_600
+    assert_proportionate(mix, dict.fromkeys(sizes, 11))
+
+
 def test_weights_of_any_size_are_scheduled(spark):
     docs = documents(spark, of_sizes(a=9, b=2))
     mix = interleave(docs, weighted_mixture(docs, {"a": 10**12, "b": 1})).toArrow().to_pylist()
