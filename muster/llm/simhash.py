@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from muster.functions.binding import let
 from muster.llm.tables import packed, stored, unpacked
-from muster.llm.words import SHINGLE_WORDS, indices, shingle_at, whole_text, words
+from muster.llm.words import indices, shingle_at, whole_text, words
 from muster.operators.joins import lookup, stack
 
 BITS = 64
-RADIUS = 3
+# Chosen together, to reach texts with 75% of their five-word shingles in common. An edit spoils fewer pairs of words
+# than longer terms, while single words would make all texts of one language alike.
+TERM_WORDS = 2
+RADIUS = 12
 BUCKET_SIZE = 128
 
 # Votes are counted for eight bits at once, one in each byte of a long, which holds this many without overflow.
@@ -21,7 +24,7 @@ _RUN = 127
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 
 
-def simhash(text: Column | str, width: int = SHINGLE_WORDS) -> Column:
+def simhash(text: Column | str, width: int = TERM_WORDS) -> Column:
     """The 64-bit fingerprint of the whole text, which depends on nothing else and needs no shuffle.
 
     The terms are the lower-cased runs of ``width`` words, or all words as one term if there are fewer, and a term
@@ -64,6 +67,9 @@ def link_fingerprints(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     That is the number of other rows whose fingerprint is within ``radius`` bits. Copies are counted and never paired.
     Every row comes back, and no rows give no rows. Repeated rows link to each other, a null id is skipped for the
     class id, and a null fingerprint has no class and no links.
+
+    A link is an estimate of likeness. At the default radius partial copies may link too, and so does one in four
+    million pairs of random fingerprints.
     """
     rows = packed(docs, fingerprint=F.col("fingerprint"), doc_id=F.col("doc_id"))
     known = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")

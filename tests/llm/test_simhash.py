@@ -22,12 +22,12 @@ def bits_apart(one: int, other: int) -> int:
 
 
 def test_each_bit_is_the_sign_of_its_weighted_votes(spark):
-    texts = [*(prose(n, n) for n in (1, 4, 5, 6, 130, 131, 132, 259)), "Again " * 700 + prose(0, 30)]
-    texts += [text for _, text, _ in ODD_ROWS]
+    texts = [prose(n, n) for n in (1, 2, 3, 4, 5, 6, 127, 128, 129, 130, 131, 132, 256, 259)]
+    texts += ["Again " * 700 + prose(0, 30), *(text for _, text, _ in ODD_ROWS)]
     terms = []
     for number, text in enumerate(texts):
         words = words_of(text and text.lower())
-        terms += [(number, words[start : start + 5]) for start in range(min(len(words), max(len(words) - 4, 1)))]
+        terms += [(number, words[start : start + 2]) for start in range(min(len(words), max(len(words) - 1, 1)))]
     hashed = local_rows(spark, terms, "number int, term array<string>").select("number", F.xxhash64("term").alias("x"))
     hashes = defaultdict(list)
     for number, value in rows(hashed):
@@ -63,9 +63,20 @@ def test_copies_near_copies_and_odd_rows_are_counted(spark):
     assert len(found) == len(content) and max(row["n_links"] for row in found) > 3
     for row in known:
         apart = [(bits_apart(row["fingerprint"], other["fingerprint"]), other["doc_id"]) for other in known]
-        assert row["n_links"] == sum(bits <= 3 for bits, _ in apart) - 1
+        assert row["n_links"] == sum(bits <= 12 for bits, _ in apart) - 1
         assert row["class_id"] == min((id_ for bits, id_ in apart if bits == 0 and id_ is not None), default=None)
 
 
+def test_near_copies_are_linked_and_unrelated_texts_are_not(spark):
+    content = []
+    for n in range(20):
+        words = words_of(prose(n, 400))
+        # Every 40th word is changed, which leaves just over three quarters of all five-word shingles in common.
+        edited = [f"edit{at}" if at % 40 == 20 else word for at, word in enumerate(words)]
+        content += [(n, " ".join(words)), (100 + n, " ".join(edited))]
+    found = link_fingerprints(documents(spark, content).withColumn("fingerprint", simhash("text")))
+    assert rows(found.select("n_links")) == [(1,)] * 40
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(link_fingerprints(documents(spark, []).withColumn("fingerprint", simhash("text")))) == []
