@@ -34,15 +34,14 @@ MAX_LISTED_BYTES = 64
 
 @dataclass(frozen=True)
 class Training:
-    """A word is a unit if it has ``min_count`` tokens and ``min_share`` of all, which bounds the number of units.
+    """A word is a unit if it has ``min_count`` tokens, however long it is and however large the corpus.
 
-    Up to ``max_listed`` of the commonest words are sent to the tasks, and the others' counts are fetched by a join.
-    That number changes the cost, and never the scores.
+    All units are sent to the tasks, and the next commonest words up to ``max_listed`` in all. The others' counts are
+    fetched by a join. That number changes the cost, and never the scores.
     """
 
     n_classes: int = 64
     sweeps: int = 3
-    min_share: float = 2e-5
     min_count: int = 20
     max_listed: int = 400_000
 
@@ -147,17 +146,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _commonest(vocabulary: DataFrame, training: Training) -> tuple[Lexicon, Column]:
     """The lexicon, and the test for the words that are units. A histogram of the counts sizes it before it is read."""
     count = F.col("count")
-    bins = vocabulary.groupBy(F.floor(8 * F.log2(count))).agg(F.min(count), F.count("*"), F.sum(count)).collect()
-    frequent_from = max(training.min_count, training.min_share * sum(tokens for *_, tokens in bins))
-    listed_from, listed = frequent_from, 0
-    for _, least, words, _ in sorted(bins, reverse=True):
+    bins = vocabulary.groupBy(F.floor(8 * F.log2(count))).agg(F.min(count), F.count("*")).collect()
+    listed_from, listed = training.min_count, 0
+    for _, least, words in sorted(bins, reverse=True):
         if (listed := listed + words) <= training.max_listed:
             listed_from = min(listed_from, least)
 
     is_short = F.octet_length("word") <= MAX_LISTED_BYTES
     is_end = F.col("word") == END
-    is_frequent = is_short & (count >= frequent_from) & ~is_end
-    rows = vocabulary.where(is_short & (count >= listed_from) | is_end).withColumn("frequent", is_frequent).toArrow()
+    is_frequent = (count >= training.min_count) & ~is_end
+    is_listed = is_frequent | is_short & (count >= listed_from) | is_end
+    rows = vocabulary.where(is_listed).withColumn("frequent", is_frequent).toArrow()
     rows = rows.sort_by([("frequent", "descending"), ("count", "descending"), ("word", "ascending")])
     n_frequent = np.count_nonzero(rows["frequent"].to_numpy())
     return Lexicon(rows["word"].combine_chunks(), rows["count"].to_numpy(), n_frequent), is_frequent

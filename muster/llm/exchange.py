@@ -5,7 +5,7 @@ The words are dealt into shards. A task goes through a shard, moves each word to
 copy of the class bigram counts up to date. Then all moves are made and the counts are taken anew. Only a part of the
 shards moves at a time, so that no task's copy is ever far out.
 
-What is clustered are *units*, numbered from 0, of which there is a bounded number. Unit 0 is the boundary between
+What is clustered are *units*, numbered from 0, whose classes every task holds. Unit 0 is the boundary between
 texts, and has class 0 to itself.
 """
 

@@ -59,6 +59,15 @@ def test_no_class_mixes_parts_of_speech(model):
     assert len(set.union(*found)) == sum(map(len, found))
 
 
+def test_words_with_the_least_count_are_not_tied_to_their_ending_in_a_large_corpus(spark):
+    noun, verb = "oddly", "long" * 20 + "ly"
+    content = [*((n, sentences(n, 1_000)) for n in range(60)), (60, f"deta {noun} verba detb nounb {verb} " * 3)]
+    large = train(documents(spark, content), Training(n_classes=6, sweeps=2, min_count=3))
+    units, _ = large.lexicon.look_up(pa.array([noun, verb, "unknownly"]))
+    assert large.lexicon.n_frequent == 3 * 7 + 2 and len(set(units)) == 3
+    assert len(set(classes_of(large, [noun, verb]))) == 2
+
+
 def test_held_out_grammar_beats_word_counts_and_scrambled_words(spark, model):
     fresh = sentences(1_000, 50)
     scores = rows(score(documents(spark, [(1, fresh), (2, " ".join(fresh.split()[::-1]))]), model))
