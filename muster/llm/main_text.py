@@ -3,7 +3,7 @@
 After Pomikálek, "Removing boilerplate and duplicate content from web corpora" (2011). Running prose is long, has
 few links and is full of stop words, so the first pass can decide many blocks by themselves. Headings and short
 paragraphs look like menu entries, but content and furniture both come in runs, so in the second pass each undecided
-block takes the label of its nearest decided neighbours.
+block takes the label of its nearest decided neighbours. Article markup is a hint in both passes, and never decides alone.
 """
 
 import re
@@ -28,6 +28,7 @@ STOP_WORDS = frozenset(
     "al como con del el las lo los más no para por se su una y".split()
 )
 
+_RUNNING_TEXT = ("p", "pre", "blockquote")
 _NOTICE = re.compile(
     r"©|all rights reserved|\buses? cookies|accept (?:all )?cookies|cookie policy|privacy policy|our newsletter"
     r"|^(?:advertisement|sponsored)\b",
@@ -81,26 +82,34 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def _classify(blocks: list[Block], rules: BlockRules) -> list[bool | None]:
     """The first pass: whether each block is content, or None where it cannot tell by itself."""
     ruled_out = _ruled_out_by_markup(blocks)
-    return [False if out else _judge(block, rules) for block, out in zip(blocks, ruled_out, strict=True)]
+    is_marked = _has_marked_article([block for block, out in zip(blocks, ruled_out, strict=True) if not out])
+    return [False if out else _judge(block, rules, is_marked) for block, out in zip(blocks, ruled_out, strict=True)]
 
 
-def _judge(block: Block, rules: BlockRules) -> bool | None:
+def _judge(block: Block, rules: BlockRules, is_marked: bool) -> bool | None:
     length = len(block.text)
+    in_story, in_teaser = block.in_article and is_marked, block.in_article and not is_marked
+    is_running = block.tag in _RUNNING_TEXT
     if block.link_chars > rules.max_link_density * length:
         return False
-    if not block.in_article and length <= rules.max_notice_chars and _NOTICE.search(block.text):
-        return False
+    if in_story and block.tag == "h1":
+        return True
+    if length <= rules.max_notice_chars and _NOTICE.search(block.text):
+        # A story may itself speak of cookies or rights.
+        return None if in_story else False
     if length < rules.min_chars:
         return None
     words = block.text.lower().split(" ")
     if sum(map(rules.stop_words.__contains__, words)) >= rules.min_stop_word_density * len(words):
-        return True
+        return None if in_teaser else True
     # Long and without stop words: a list of keywords, unless the page itself presents it as running text.
-    return None if block.in_article or block.tag in ("p", "pre", "blockquote") else False
+    if in_story and is_running:
+        return True
+    return None if in_story or is_running else False
 
 
 def _ruled_out_by_markup(blocks: list[Block]) -> list[bool]:
-    """Whether each block is in furniture, under a heading of reader comments, or outside a marked article.
+    """Whether each block is in furniture or under a heading of reader comments.
 
     An element that holds the title and most of the text wraps the page, even if it is a form or is called a sidebar.
     """
@@ -117,13 +126,14 @@ def _ruled_out_by_markup(blocks: list[Block]) -> list[bool]:
             comments_depth = blocks[at + 1].shared_depth if at + 1 < len(blocks) else 0
         in_furniture = block.furniture and not (block.furniture.has_title and chars[block.furniture] > half)
         out.append(bool(in_furniture) or comments_depth is not None)
+    return out
+
 
-    left = [block for block, is_out in zip(blocks, out, strict=True) if not is_out]
-    inside = sum(len(block.text) - block.link_chars for block in left if block.in_article)
-    outside = sum(len(block.text) - block.link_chars for block in left if not block.in_article)
-    # Teasers are marked as articles too. The real one has the title or a good part of the text.
-    is_marked = 4 * inside > outside or any(block.in_article and block.tag == "h1" for block in left)
-    return [is_out or block.in_article != is_marked for block, is_out in zip(blocks, out, strict=True)]
+def _has_marked_article(blocks: list[Block]) -> bool:
+    """Teasers are marked as articles too. The real one has the title or a good part of the text."""
+    inside = sum(len(block.text) - block.link_chars for block in blocks if block.in_article)
+    outside = sum(len(block.text) - block.link_chars for block in blocks if not block.in_article)
+    return 4 * inside > outside or any(block.in_article and block.tag == "h1" for block in blocks)
 
 
 def _inherit(blocks: list[Block], labels: list[bool | None]) -> Iterator[bool]:
@@ -131,15 +141,18 @@ def _inherit(blocks: list[Block], labels: list[bool | None]) -> Iterator[bool]:
     depths = [block.shared_depth for block in blocks]
     earlier = _last_decided(zip(blocks, labels, depths, strict=True))
     later = _last_decided(zip(blocks[::-1], labels[::-1], [0, *depths[::-1]], strict=False))[::-1]
-    has_prose = any(labels)
+    has_prose = any(label and block.tag != "h1" for block, label in zip(blocks, labels, strict=True))
+    has_article = any(block.in_article and label is not False for block, label in zip(blocks, labels, strict=True))
     for block, label, before, after in zip(blocks, labels, earlier, later, strict=True):
         if label is not None:
             yield label
         elif before.is_content != after.is_content:
-            yield block.in_article or _sides_with_content(block, before, after)
+            yield _sides_with_content(block, before, after)
+        elif before.is_content or has_prose:
+            yield before.is_content
         else:
-            # Between two pieces of furniture only the markup can speak for a block, as on a page with a brief article.
-            yield before.is_content or block.in_article or (not has_prose and block.tag in ("h1", "p"))
+            # On a page without prose only the markup can speak for a block between two pieces of furniture.
+            yield block.in_article if has_article else block.tag in ("h1", "p")
 
 
 def _last_decided(run: Iterable[tuple[Block, bool | None, int]]) -> list[_Neighbour]:
@@ -161,4 +174,6 @@ def _sides_with_content(block: Block, before: _Neighbour, after: _Neighbour) ->
         return after.is_content and (block.tag == "h1" or content.shared_depth >= furniture.shared_depth)
     if content.shared_depth != furniture.shared_depth and furniture.tag:
         return content.shared_depth > furniture.shared_depth
+    if block.in_article and block.tag in (*_RUNNING_TEXT, "li") and not _NOTICE.search(block.text):
+        return True
     return block.tag == content.tag and (block.tag == "p" or block.text.endswith((".", "!", "?")))

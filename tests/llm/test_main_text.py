@@ -11,6 +11,7 @@ FIRST = "The river rose in the night, and by the morning it had covered the road
 SECOND = "It was not until the end of the week that the water fell and the people of the valley were able to go home."
 ASIDE = "This is the kind of long and wordy text that is found in the margins of a page and that is not a part of it."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
+TEASER = '<article><h3><a href="/bridge">Bridge</a></h3><p>Also today: a new bridge.</p></article>'
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Nobody slept.</p><h2>After</h2><p>{SECOND}</p><p>The end.</p>"
 TEXT = f"Flood\n{FIRST}\nNobody slept.\nAfter\n{SECOND}\nThe end."
 
@@ -25,6 +26,9 @@ LAYOUTS = {
     "comments": f"<div>{STORY}</div><div><h3>2 comments</h3><div><p>{ASIDE}</p></div><div><p>Me too.</p></div></div>",
     "wrapped in a form": f"<form>{MENU}<div>{STORY}</div><select><option>One</select><button>Go</button></form>",
     "teasers": f"<div>{STORY}</div><div>{MENU}<article><p>Also today.</p></article></div>",
+    "many teasers": f"<div>{STORY}</div><div>{TEASER * 5}</div>",
+    "notices in main": f"""<main><div>{MENU}<div>Welcome back</div>{MENU}</div><div>{STORY}</div>
+        <div><p>We use cookies. {ASIDE}</p>{MENU}</div></main>""",
     "hidden": f"""<title>Site</title><script>"<p>{ASIDE}"</script><!-- {ASIDE} --><![if x]><p hidden>{ASIDE}</p>{STORY}
         <div style="display: none">{ASIDE}</div><form><label>{ASIDE}</label></form><a href="/cut""",
 }
@@ -40,6 +44,11 @@ def test_one_short_block_follows_whichever_neighbours_it_has():
     assert main_text(f"{MENU}<div>Note</div>{MENU}<div>{SECOND}</div>") == SECOND
 
 
+def test_prose_that_goes_on_after_the_marked_article_is_kept():
+    page = f"<article><h1>Flood</h1><p>{FIRST}</p></article><div><p>{SECOND}</p></div>{MENU}"
+    assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
 def test_references_white_space_and_broken_markup():
     page = "<article><p>\n Zo&euml;&nbsp; <b>&amp;lt;<i>b</b>o&#x1F600;<br>c<br> <br>d</span><p>1 < 2 <a href=x>e</a> f"
     assert main_text(page) == "Zoë &lt;bo😀 c\nd\n1 < 2 e f"
