@@ -14,17 +14,20 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-HEADER_BYTES = 4096
+_PIECE_BYTES = 4096
 _READ_AHEAD_BYTES = 1 << 18
+# Longer than a start marker or the name of a wanted field, so that neither is lost between two reads.
+_OVERLAP_BYTES = 32
 
 # A gzip member header: magic, deflate, flags, time, compression hint and operating system.
 _MEMBER_START = re.compile(rb"\x1f\x8b\x08(?=[\x00-\x1f].{4}[\x00\x02\x04][\x00-\x0d\x13\xff])", re.DOTALL)
 _PLAIN_START = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
-_FIELD = re.compile(rb"\r\n(WARC-Record-ID|WARC-Target-URI):[ \t]*([^\r\n]*)(?=\r\n)", re.IGNORECASE)
+_FIELD_NAME = re.compile(rb"\r\n(WARC-Record-ID|WARC-Target-URI):", re.IGNORECASE)
+_FIELD = re.compile(_FIELD_NAME.pattern + rb"[ \t]*([^\r\n]*)(?=\r\n)", re.IGNORECASE)
 
 
 class Record(NamedTuple):
-    """The id and URI are None unless the first :data:`HEADER_BYTES` of the record show them."""
+    """The id and URI are None unless the record's header, of whatever length, shows them."""
 
     start: int
     length: int
@@ -36,7 +39,7 @@ class Record(NamedTuple):
 def records(file: pa.NativeFile, start: int, stop: int, compressed: bool) -> Iterator[Record]:
     """The records that start in this range of offsets. Only the range is held in memory, however far the last goes."""
     marker = _MEMBER_START if compressed else _PLAIN_START
-    content = file.read_at(stop - start + HEADER_BYTES, start)
+    content = file.read_at(stop - start + _OVERLAP_BYTES, start)
     starts = [found.start() for found in marker.finditer(content) if found.start() < stop - start]
     if start == 0 and starts[:1] != [0]:
         starts.insert(0, 0)
@@ -48,13 +51,14 @@ def records(file: pa.NativeFile, start: int, stop: int, compressed: bool) -> Ite
             for piece in _up_to_next(file, stop, marker):
                 digest.update(piece)
                 length += len(piece)
-        fields = _header_fields(content[begin : begin + min(length, HEADER_BYTES)], compressed)
+        pieces = _pieces(file, stored, start + begin, length)
+        fields = _header_fields(_inflated(pieces) if compressed else pieces)
         yield Record(start + begin, length, digest.digest(), *map(fields.get, [b"warc-record-id", b"warc-target-uri"]))
 
 
 def _up_to_next(file: pa.NativeFile, offset: int, marker: re.Pattern) -> Iterator[bytes]:
     for at in range(offset, file.size(), _READ_AHEAD_BYTES):
-        piece = file.read_at(_READ_AHEAD_BYTES + HEADER_BYTES, at)
+        piece = file.read_at(_READ_AHEAD_BYTES + _OVERLAP_BYTES, at)
         found = marker.search(piece)
         if found and found.start() < _READ_AHEAD_BYTES:
             yield piece[: found.start()]
@@ -62,11 +66,36 @@ def _up_to_next(file: pa.NativeFile, offset: int, marker: re.Pattern) -> Iterato
         yield piece[:_READ_AHEAD_BYTES]
 
 
-def _header_fields(head: bytes, compressed: bool) -> dict[bytes, str]:
-    if compressed:
-        try:
-            head = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(head, HEADER_BYTES)
-        except zlib.error:
-            return {}
-    header, blank_line, _ = head.partition(b"\r\n\r\n")
-    return {name.lower(): value.decode(errors="replace") for name, value in _FIELD.findall(header + blank_line)}
+def _pieces(file: pa.NativeFile, held: bytes, start: int, length: int) -> Iterator[bytes]:
+    """A record's bytes, a few at a time: first those that are ``held`` already, then the rest from the file."""
+    for at in range(0, len(held), _PIECE_BYTES):
+        yield held[at : at + _PIECE_BYTES]
+    for at in range(len(held), length, _PIECE_BYTES):
+        yield file.read_at(min(_PIECE_BYTES, length - at), start + at)
+
+
+def _inflated(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of a gzip member, a few bytes at a time, until it ends or is found to be damaged."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    try:
+        for piece in pieces:
+            while plain := inflater.decompress(piece, _PIECE_BYTES):
+                yield plain
+                piece = inflater.unconsumed_tail
+            if inflater.eof:
+                return
+    except zlib.error:
+        return
+
+
+def _header_fields(pieces: Iterator[bytes]) -> dict[bytes, str]:
+    """The wanted fields before the first blank line. Other lines are not held, as damage can make them endless."""
+    fields, unfinished = {}, b""
+    for piece in pieces:
+        header, blank_line, _ = (unfinished + piece).partition(b"\r\n\r\n")
+        fields |= {name.lower(): value.decode(errors="replace") for name, value in _FIELD.findall(header + blank_line)}
+        if blank_line:
+            break
+        last_line = header[max(header.rfind(b"\r\n"), 0) :]
+        unfinished = last_line if _FIELD_NAME.match(last_line) else last_line[-_OVERLAP_BYTES:]
+    return fields

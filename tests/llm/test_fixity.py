@@ -104,3 +104,15 @@ def test_an_empty_replica_misses_every_record(spark, original, tmp_path):
     nothing = tree_of(spark, tmp_path, {})
     assert rows(audit(original, nothing), "finding") == ["missing"] * sum(map(len, ARCHIVE.values()))
     assert rows(audit(nothing, nothing)) == []
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_header_of_any_length_is_read_up_to_its_blank_line(compressed):
+    for size in [*range(3_990, 4_060), 300_000]:
+        uri = "https://example.com/" + random.Random(size).randbytes(size).hex()[:size]
+        header = f"WARC/1.1\r\nWARC-Target-URI: {uri}\r\nWARC-Record-ID: <urn:test:long>\r\n\r\n"
+        plain = f"{header}body\r\nWARC-Target-URI: quoted\r\n\r\n".encode()
+        content = (gzip.compress(plain, mtime=0) if compressed else plain) + record(1, compressed=compressed)
+        for stop in (10, len(content)):
+            first = next(records(pa.BufferReader(content), 0, stop, compressed))
+            assert (first.record_id, first.target_uri) == ("<urn:test:long>", uri)
