@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from muster.llm.bpe import encode, load_vocabulary
 from muster.llm.class_model import score, train
 from muster.llm.credentials import STRONG_KINDS, find_credentials, span_list
+from muster.llm.hamming_groups import group_by_fingerprint
 from muster.llm.line_spread import remove_widespread_lines
 from muster.llm.main_text import extract_main_text
 from muster.llm.mixing import interleave, tempered_mixture
 from muster.llm.near_duplicates import group_near_duplicates
 from muster.llm.quality import LINE_RULES, apply_quality_rules
+from muster.llm.search import search
+from muster.llm.simhash import as_hex
 from muster.llm.tables import read_table
 
 
@@ -90,3 +93,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates, and whether it is the one that stands for the group."""
     grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept", "component_size")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best match each item of ``benchmark``, which are the first to suspect of leaking it."""
+    hits = search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return hits.select("item_id", "rank", "doc_id", "score")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shingle fingerprint, and the group that chains of nearly equal fingerprints put it in."""
+    grouped = group_by_fingerprint(read_table(spark, data_dir, "documents"))
+    return grouped.withColumn("fingerprint", as_hex("fingerprint"))
