@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.binding import let
+from muster.llm.block_tables import BITS, TILE_SIZE, neighbourhoods
 from muster.llm.tables import packed, stored, unpacked
 from muster.llm.words import indices, shingle_at, whole_text, words
-from muster.operators.joins import lookup, stack
+from muster.operators.joins import lookup
 
-BITS = 64
-# Chosen together, to reach texts with 75% of their five-word shingles in common. An edit spoils fewer pairs of words
-# than longer terms, while single words would make all texts of one language alike.
+# An edit spoils fewer pairs of words than longer terms, while single words would make all texts of one language alike.
 TERM_WORDS = 2
-RADIUS = 12
-BUCKET_SIZE = 128
+# Reaches most texts with 75% of their five-word shingles in common. For billions of texts, 3 is far cheaper.
+RADIUS = 8
 
 # Votes are counted for eight bits at once, one in each byte of a long, which holds this many without overflow.
 _RUN = 127
@@ -61,55 +60,69 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
 
 
-def link_fingerprints(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
+def link_fingerprints(docs: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """Add ``class_id``, the smallest ``doc_id`` with the same ``fingerprint``, and ``n_links``.
 
-    That is the number of other rows whose fingerprint is within ``radius`` bits. Copies are counted and never paired.
+    That is the number of other rows whose fingerprint is within ``radius`` bits. They are counted and never paired.
     Every row comes back, and no rows give no rows. Repeated rows link to each other, a null id is skipped for the
-    class id, and a null fingerprint has no class and no links.
+    class id, and a null fingerprint has no class and no links. A column with an added one's name is replaced.
 
     A link is an estimate of likeness. At the default radius partial copies may link too, and so does one in four
-    million pairs of random fingerprints.
+    billion pairs of random fingerprints.
     """
     rows = packed(docs, fingerprint=F.col("fingerprint"), doc_id=F.col("doc_id"))
     known = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     classes = stored(known.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "fingerprints")
-    ends = near_pairs(classes, radius).selectExpr("stack(2, a, b, b, a) AS (fingerprint, other)")
-    near = (
-        lookup(ends, classes.select(F.col("fingerprint").alias("other"), "copies"), ["other"])
-        .groupBy("fingerprint")
-        .agg(F.sum("copies").alias("near"))
-    )
+
+    def all_copies(others: Column) -> Column:
+        return F.aggregate(others, F.lit(0).cast("long"), lambda total, other: total + other.copies)
+
+    found = neighbourhoods(classes.select("fingerprint", "copies"), radius, all_copies, tile_size)
+    near = found.groupBy("fingerprint").agg(F.sum("near").alias("near"))
     linked = lookup(rows, classes.join(near, "fingerprint", "left"), ["fingerprint"])
     links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("near")
     return unpacked(linked, {"class_id": F.col("class_id"), "n_links": links})
 
 
-def near_pairs(distinct: DataFrame, radius: int = RADIUS, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def near_pairs(distinct: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """All pairs ``a < b`` within ``radius`` bits among the distinct, non-null values of ``fingerprint``.
 
-    Cut into ``radius + 1`` blocks, two such fingerprints agree in one. So each block gets a table that is keyed by it,
-    as if permuted to the front, and only fingerprints with equal keys are compared. A bucket that is still larger than
-    ``bucket_size`` has its remaining bits cut likewise, so keys lengthen wherever fingerprints are dense.
+    A crowd of near copies has very many. Where their number is enough, use :func:`link_fingerprints`.
+    """
+    found = neighbourhoods(distinct.select("fingerprint"), radius, lambda others: others.fingerprint, tile_size)
+    return found.selectExpr("fingerprint AS a", "explode(filter(near, other -> other > fingerprint)) AS b")
+
+
+def compare_revisions(texts: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """How far an edit moves each document's fingerprint, beside how far away another document's lies.
+
+    ``texts`` has ``doc_id``, ``text``, its ``edited_text``, and as ``next_text`` the ``text`` of some row. Each row gives
+    one, with ``n_chars``, ``edited_sha256``, both fingerprints in hex, the :func:`likeness` ``near_edited`` and
+    ``near_next``, and the columns of :func:`link_fingerprints`. Null texts are empty and other columns are ignored.
     """
-    if not 0 <= radius < BITS:
-        raise ValueError(f"the radius must be from 0 to {BITS - 1}")
-    bucket = ["mask", "key"]
-    first_masks = distinct.sparkSession.range(1).select(_longer_masks(F.col("id"), radius)).first()[0]
-    entries = distinct.select("fingerprint", F.explode(F.lit(first_masks).cast("array<long>")).alias("mask"))
-    pairs = []
-    while True:
-        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        # A bucket of no more than 2 ** radius may have too few free bits left to be cut.
-        too_large = entries.groupBy(bucket).count().where(F.col("count") > max(bucket_size, 2**radius))
-        crowded = stored(too_large.select(*bucket, _longer_masks(F.col("mask"), radius).alias("masks")), "buckets")
-        small = lookup(entries, crowded, bucket, "left_anti")
-        compared = small.withColumnRenamed("fingerprint", "a").join(small.withColumnRenamed("fingerprint", "b"), bucket)
-        pairs.append(compared.where((F.col("a") < F.col("b")) & (distance("a", "b") <= radius)).select("a", "b"))
-        if crowded.isEmpty():
-            return stack(*pairs).distinct()
-        finer = lookup(entries, crowded, bucket, "inner").select("fingerprint", F.explode("masks").alias("mask"))
-        entries = stored(finer.distinct(), "block-tables")
+    own, edited, following = map(whole_text, ["text", "edited_text", "next_text"])
+    prints = texts.select(
+        "doc_id",
+        F.length(own).cast("long").alias("n_chars"),
+        F.sha2(own, 256).alias("sha256"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        F.sha2(following, 256).alias("next_sha256"),
+        simhash("text").alias("fingerprint"),
+        simhash("edited_text").alias("edited_fingerprint"),
+    )
+    prints = stored(prints, "fingerprints")
+    by_text = prints.selectExpr("sha256 AS next_sha256", "fingerprint AS next_fingerprint").distinct()
+    return lookup(link_fingerprints(prints.drop("sha256"), radius), by_text, ["next_sha256"]).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_hex("fingerprint").alias("fingerprint"),
+        as_hex("edited_fingerprint").alias("edited_fingerprint"),
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        "class_id",
+        "n_links",
+    )
 
 
 def _byte_counters(hashes: Column) -> Column:
@@ -135,16 +148,3 @@ def _with_bits(bits: Column) -> Column:
     """The long in which the bits of these numbers are set. Nulls are skipped."""
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     return F.aggregate(F.array_compact(bits), zero, lambda x, bit: x.bitwiseOR(F.call_function("shiftleft", one, bit)))
-
-
-def _longer_masks(mask: Column, radius: int) -> Column:
-    """The mask widened by each of ``radius + 1`` blocks of the bits that it leaves free."""
-
-    def blocks(free: Column) -> Column:
-        def widened(block: Column) -> Column:
-            own = F.filter(free, lambda _, at: F.floor(at * (radius + 1) / F.size(free)) == block)
-            return mask.bitwiseOR(_with_bits(own))
-
-        return F.transform(indices(F.lit(radius + 1)), widened)
-
-    return let(F.filter(indices(F.lit(BITS)), lambda bit: F.bit_get(mask, bit) == 0), blocks)

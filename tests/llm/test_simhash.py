@@ -1,5 +1,6 @@
 """Fingerprints against a plain tally of votes, and the block tables against comparing all pairs."""
 
+import hashlib
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -7,7 +8,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from muster.llm.simhash import link_fingerprints, near_pairs, simhash
+from muster.llm import block_tables
+from muster.llm.simhash import RADIUS, compare_revisions, link_fingerprints, near_pairs, simhash
 from muster.operators.small import local_rows
 from tests.builders import evaluate, rows
 from tests.llm.corpus import ODD_ROWS, cluttered, collected, documents, prose, words_of
@@ -39,18 +41,51 @@ def test_each_bit_is_the_sign_of_its_weighted_votes(spark):
     assert evaluate(spark, simhash, texts) == [tallied(hashes[number]) for number in range(len(texts))]
 
 
-@pytest.mark.parametrize("radius, bucket_size", [(3, 40), (5, 1_000)])
-def test_the_tables_find_exactly_the_pairs_within_the_radius(spark, radius, bucket_size):
+@pytest.mark.parametrize("radius, tile_size", [(0, 1), (3, 40), (5, 1_000)])
+def test_the_tables_find_exactly_the_pairs_within_the_radius(spark, radius, tile_size):
     chance = random.Random(radius)
     centres = [chance.getrandbits(64) for _ in range(20)]
     blurred = [one ^ sum(1 << bit for bit in chance.sample(range(64), n % 5)) for one in centres for n in range(8)]
     crowd = [centres[0] ^ sum(1 << bit for bit in chance.sample(range(64), 2)) for _ in range(120)]
     values = sorted(set(map(signed, blurred + crowd)))
 
-    found = near_pairs(local_rows(spark, [(value,) for value in values], "fingerprint long"), radius, bucket_size)
+    found = near_pairs(local_rows(spark, [(value,) for value in values], "fingerprint long"), radius, tile_size)
     assert rows(found) == [pair for pair in combinations(values, 2) if bits_apart(*pair) <= radius]
 
 
+@pytest.mark.parametrize("key_blocks", [1, 2, 3])
+def test_links_in_and_around_a_crowd_equal_comparing_all_pairs_with_keys_of_any_length(spark, monkeypatch, key_blocks):
+    chance = random.Random(key_blocks)
+
+    def blurred(value: int, bits: int) -> int:
+        return signed(value ^ sum(1 << bit for bit in chance.sample(range(64), bits)))
+
+    centres = [chance.getrandbits(64) for _ in range(200)]
+    couples = [blurred(centre, bits) for n, centre in enumerate(centres) for bits in (0, RADIUS + n % 2)]
+    values = couples + [blurred(centres[0], n % 7) for n in range(700)]
+    monkeypatch.setattr(block_tables, "key_blocks_for", lambda *_: key_blocks)
+    found = link_fingerprints(local_rows(spark, enumerate(values), "doc_id long, fingerprint long"), tile_size=50)
+    links = [sum(bits_apart(value, other) <= RADIUS for other in values) - 1 for value in values]
+    assert rows(found, "doc_id", "n_links") == list(enumerate(links))
+
+
+def test_keys_lengthen_with_the_number_of_fingerprints():
+    assert [block_tables.key_blocks_for(count, 3) for count in (0, 10**6, 10**9, 10**11)] == [1, 1, 2, 3]
+    assert len(block_tables.block_tables(3, 3)) == 20
+
+
+def test_a_revision_is_compared_with_its_original_and_another_text(spark):
+    texts = [prose(1, 300), prose(2, 300), None, ""]
+    edited = [f"{texts[0]} More.", texts[0], "word", None]
+    content = zip([1, 2, None, 4], texts, edited, texts[1:] + texts[:1])
+    given = local_rows(spark, content, "doc_id long, text string, edited_text string, next_text string")
+    found = {row.doc_id: row for row in compare_revisions(cluttered(given, "fingerprint")).collect()}
+    assert found[1].near_edited > 0.9 > 0.7 > found[1].near_next == found[2].near_edited
+    assert found[2].edited_fingerprint == found[1].fingerprint and found[1].n_chars == len(texts[0])
+    assert (found[None].near_next, found[None].class_id, found[None].n_links) == (1, 4, 1)
+    assert (found[4].fingerprint, found[4].edited_sha256) == ("0" * 16, hashlib.sha256().hexdigest())
+
+
 def test_copies_near_copies_and_odd_rows_are_counted(spark):
     long = prose(1, 3_000)
     content = [(3, long), (2, long.upper()), *((10 + n, f"{long} {prose(n, 8)}") for n in range(6)), *ODD_ROWS]
@@ -63,7 +98,7 @@ def test_copies_near_copies_and_odd_rows_are_counted(spark):
     assert len(found) == len(content) and max(row["n_links"] for row in found) > 3
     for row in known:
         apart = [(bits_apart(row["fingerprint"], other["fingerprint"]), other["doc_id"]) for other in known]
-        assert row["n_links"] == sum(bits <= 12 for bits, _ in apart) - 1
+        assert row["n_links"] == sum(bits <= RADIUS for bits, _ in apart) - 1
         assert row["class_id"] == min((id_ for bits, id_ in apart if bits == 0 and id_ is not None), default=None)
 
 
@@ -74,7 +109,7 @@ def test_near_copies_are_linked_and_unrelated_texts_are_not(spark):
         # Every 40th word is changed, which leaves just over three quarters of all five-word shingles in common.
         edited = [f"edit{at}" if at % 40 == 20 else word for at, word in enumerate(words)]
         content += [(n, " ".join(words)), (100 + n, " ".join(edited))]
-    found = link_fingerprints(documents(spark, content).withColumn("fingerprint", simhash("text")))
+    found = link_fingerprints(documents(spark, content).withColumn("fingerprint", simhash("text")), radius=12)
     assert rows(found.select("n_links")) == [(1,)] * 40
 
 
