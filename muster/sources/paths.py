@@ -3,6 +3,9 @@
 There is deliberately no way to delete here. Stored rows only ever go when Spark overwrites them.
 """
 
+import re
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_store(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path through which a task opens a file that Spark has listed."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Marker:
     """A yes or no that outlives the application: a file that has content, or does not."""
 
