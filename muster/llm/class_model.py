@@ -5,72 +5,87 @@ After Brown, Della Pietra, deSouza, Lai and Mercer, "Class-based n-gram models o
 
 Tokens are the words of a text with A-Z lower-cased, and then its end. Every word of the corpus is counted and has its
 own emission probability. A frequent word is a unit of the clustering. A rare one has too few neighbours to be placed
-by itself, so it shares a unit with the words that end like it, which also gives unseen words a class.
+by itself, so it shares a unit with the words that end like it, which also gives unseen words a class. Endings that are
+rare themselves share one last unit.
 """
 
-import zlib
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.batches import Words, offsets_of, sliced, split_words
-from muster.llm.exchange import cluster
+from muster.llm.exchange import MAX_UNITS, Classes, Shards, cluster
 from muster.llm.tables import stored
+from muster.llm.tallies import PACKED
 from muster.llm.words import whole_text
-from muster.operators.joins import lookup
+from muster.operators.joins import lookup, stack
+from muster.operators.numbering import number_rows
+from muster.operators.small import local_rows
 
-# No word is spelled like this once A-Z are lower-cased.
-END = "END"
+# No word is spelled like these once A-Z are lower-cased.
+END, OTHER, ENDING = "END", "OTHER", "ENDING "
 ADDED_COUNT = 0.1
 ENDING_CHARS = 2
-ENDING_UNITS = 4096
-MAX_LISTED_BYTES = 64
+# A longer word goes by its digest and its ending, which bounds the size of the lists that tasks hold.
+MAX_SPELLED_BYTES = 64
+
+_FIRST_UNITS = [END, OTHER]
+_FOUND = "array<struct<name: string, value: bigint>>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """A word is a unit if it has ``min_count`` tokens, however long it is and however large the corpus.
+    """A word or ending is a unit if it has ``min_count`` tokens, however long it is and however large the corpus.
 
-    All units are sent to the tasks, and the next commonest words up to ``max_listed`` in all. The others' counts are
-    fetched by a join. That number changes the cost, and never the scores.
+    The application and the tasks hold the counts of the ``max_listed`` commonest words at most, and the classes of as
+    many units. All others stay in tables and are joined. That number changes the cost, and never the scores.
+    There is one shard of the clustering for every ``shard_tokens`` tokens.
     """
 
     n_classes: int = 64
     sweeps: int = 3
     min_count: int = 20
     max_listed: int = 400_000
+    shard_tokens: int = 1_000_000
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """The commonest ``words`` in falling order of their ``counts``. The first ``n_frequent`` are units."""
+class Listing:
+    """Some ``names`` with a number each, few enough to be held by every task."""
+
+    names: pa.Array
+    values: np.ndarray
 
-    words: pa.Array
-    counts: np.ndarray
-    n_frequent: int
+    def of_words(self, words: pa.Array) -> np.ndarray:
+        """Each word's number, which is 0 if it is not listed."""
+        return np.append(self.values, 0)[pc.index_in(words, self.names).fill_null(len(self.names)).to_numpy()]
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count, which is 0 if it is not listed."""
-        place = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
-        hashes = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()])
-        units = 1 + np.where(place < self.n_frequent, ENDING_UNITS + place, hashes[endings.indices] % ENDING_UNITS)
-        units[pc.equal(words, END).to_numpy(zero_copy_only=False)] = 0
-        return units, np.append(self.counts, 0)[place]
+    def of_units(self, words: pa.Array, found: pa.ListArray) -> np.ndarray:
+        """In a listing of units, together with those ``found`` for a batch: the number of each word's unit."""
+        names, values = found.flatten().flatten()
+        places = pc.index_in(pa.concat_arrays([words, _endings(words)]), pa.concat_arrays([self.names, names]))
+        places = pc.coalesce(places[: len(words)], places[len(words) :]).fill_null(_FIRST_UNITS.index(OTHER))
+        return np.append(self.values, values.to_numpy())[places.to_numpy()]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has every ``word`` with its ``count``; ``class_words`` is how many of them each class has."""
+    """``vocabulary`` has every ``word`` with its ``count``, and ``counts`` lists the commonest.
+
+    ``classes`` lists the classes of the commonest units, and ``unlisted_classes`` has the ``name`` and ``value`` of the
+    others if there are any. ``class_words`` is how many words each class has.
+    """
 
     vocabulary: DataFrame
-    lexicon: Lexicon
-    classes: np.ndarray
+    counts: Listing
+    classes: Listing
+    unlisted_classes: DataFrame | None
     class_bigrams: np.ndarray
     class_words: np.ndarray
 
@@ -85,22 +100,43 @@ class ClassModel:
         events = np.append(1, self.class_words[1:] + 1)
         return np.log10(self.class_bigrams.sum(axis=1) + ADDED_COUNT * events)
 
+    def unit_classes(self) -> DataFrame:
+        """The ``class`` of every unit. Its ``name`` is a word, :data:`ENDING` and an ending, or :data:`OTHER`."""
+        listed = pa.table({"name": self.classes.names, "value": self.classes.values})
+        unlisted = [] if self.unlisted_classes is None else [self.unlisted_classes]
+        return stack(self.vocabulary.sparkSession.createDataFrame(listed), *unlisted).toDF("name", "class")
+
 
 def train(docs: DataFrame, training: Training = Training()) -> ClassModel:
     """Fit a model to the whole ``text`` of every row. A null text is empty and a repeated row counts again.
 
-    Without rows the model knows no word, and still gives finite scores.
+    Without rows the model knows no word, and still gives finite scores. Other columns are ignored.
     """
     texts = docs.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    lexicon, is_frequent = _commonest(vocabulary, training)
 
-    unit_words = np.ones(1 + ENDING_UNITS + lexicon.n_frequent, np.int64)
-    unit_words[: 1 + ENDING_UNITS] = _words_by_shared_unit(vocabulary.where(~is_frequent))
-    start = np.append(0, 1 + np.arange(len(unit_words) - 1) % (training.n_classes - 1))
-    classes, class_bigrams = cluster(_unit_bigrams(texts, lexicon), start, training.n_classes, training.sweeps)
-    return ClassModel(vocabulary, lexicon, classes, class_bigrams, np.bincount(classes, unit_words, training.n_classes))
+    units = _units(vocabulary, training)
+    n_units, tokens = units.agg(F.count("*"), F.sum("count")).first()
+    if n_units > MAX_UNITS:
+        raise ValueError(f"more than {MAX_UNITS} words have min_count tokens")
+    is_listed = F.col("unit") < max(training.max_listed, len(_FIRST_UNITS))
+    listed = units.where(is_listed).toArrow().sort_by("unit")
+    names, rest = listed["name"].combine_chunks(), units.where(~is_listed) if n_units > len(listed) else None
+
+    shards = Shards.sized(tokens, listed["count"].to_numpy(), training.shard_tokens)
+    bigrams = _unit_bigrams(texts, Listing(names, listed["unit"].to_numpy()), rest, shards)
+    start = Classes(listed["class"].to_numpy(), None if rest is None else rest.select("unit", "class"))
+    classes, class_bigrams = cluster(bigrams, shards, start, training.n_classes, training.sweeps)
+
+    class_words = np.bincount(classes.held, listed["words"].to_numpy(), training.n_classes)
+    if rest is not None:
+        rest = rest.drop("class").join(classes.rest, "unit")
+        for word_class, words in rest.groupBy("class").sum("words").collect():
+            class_words[word_class] += words
+        rest = stored(rest.selectExpr("name", "class AS value"), "unlisted-classes")
+    counts = _commonest(vocabulary, training.max_listed)
+    return ClassModel(vocabulary, counts, Listing(names, classes.held), rest, class_bigrams, class_words)
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -133,8 +169,22 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def unit_name(word: str) -> str:
+    """The name that a lower-cased word has in the model."""
+    if len(word.encode()) <= MAX_SPELLED_BYTES:
+        return word
+    return f"DIGEST {hashlib.sha256(word.encode()).hexdigest()[:32]} {word[-ENDING_CHARS:]}"
+
+
 def _tokens(texts: pa.Array) -> Words:
-    return split_words(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), END, " "))
+    tokens = split_words(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), END, " "))
+    is_long = pc.greater(pc.binary_length(tokens.distinct), MAX_SPELLED_BYTES)
+    names = pa.array(map(unit_name, tokens.distinct.filter(is_long).to_pylist()), pa.string())
+    return tokens._replace(distinct=pc.replace_with_mask(tokens.distinct, is_long, names))
+
+
+def _endings(words: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(ENDING, pc.utf8_slice_codeunits(words, -ENDING_CHARS), "")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,55 +193,75 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([tokens.distinct, np.bincount(tokens.ids)], ["word", "count"])
 
 
-def _commonest(vocabulary: DataFrame, training: Training) -> tuple[Lexicon, Column]:
-    """The lexicon, and the test for the words that are units. A histogram of the counts sizes it before it is read."""
+def _units(vocabulary: DataFrame, training: Training) -> DataFrame:
+    """Each ``unit`` with its ``name``, its ``count`` of tokens and of ``words``, and the ``class`` it starts in."""
+    name, unit = F.col("name"), F.col("unit")
+    own_name = F.when((F.col("count") >= training.min_count) | (name == END), name)
+    totals = [F.sum(total).alias(total) for total in ("count", "words")]
+    words = vocabulary.selectExpr("word AS name", "count", "1L AS words")
+    by_ending = words.groupBy(own_name.otherwise(F.concat(F.lit(ENDING), F.right(name, F.lit(ENDING_CHARS)))))
+    fixed = local_rows(vocabulary.sparkSession, [(first, 0, 0) for first in _FIRST_UNITS], words.schema)
+    pooled = fixed.union(by_ending.agg(*totals)).groupBy(own_name.otherwise(OTHER).alias("name")).agg(*totals)
+
+    order = [*(name != first for first in _FIRST_UNITS), F.desc("count"), name]
+    numbered = number_rows(stored(pooled, "unit-counts"), order, name="unit").withColumn("unit", unit - 1)
+    return stored(numbered.withColumn("class", F.least(unit, 1 + (unit - 1) % (training.n_classes - 1))), "units")
+
+
+def _commonest(vocabulary: DataFrame, at_most: int) -> Listing:
+    """The counts of the commonest words. A histogram of the counts sizes the list before it is read."""
     count = F.col("count")
     bins = vocabulary.groupBy(F.floor(8 * F.log2(count))).agg(F.min(count), F.count("*")).collect()
-    listed_from, listed = training.min_count, 0
+    is_listed, listed = F.lit(False), 0
     for _, least, words in sorted(bins, reverse=True):
-        if (listed := listed + words) <= training.max_listed:
-            listed_from = min(listed_from, least)
+        if (listed := listed + words) <= at_most:
+            is_listed = count >= least
+    rows = vocabulary.where(is_listed).toArrow()
+    return Listing(rows["word"].combine_chunks(), rows["count"].to_numpy())
 
-    is_short = F.octet_length("word") <= MAX_LISTED_BYTES
-    is_end = F.col("word") == END
-    is_frequent = (count >= training.min_count) & ~is_end
-    is_listed = is_frequent | is_short & (count >= listed_from) | is_end
-    rows = vocabulary.where(is_listed).withColumn("frequent", is_frequent).toArrow()
-    rows = rows.sort_by([("frequent", "descending"), ("count", "descending"), ("word", "ascending")])
-    n_frequent = np.count_nonzero(rows["frequent"].to_numpy())
-    return Lexicon(rows["word"].combine_chunks(), rows["count"].to_numpy(), n_frequent), is_frequent
 
+def _with_unlisted_units(texts: DataFrame, listed: pa.Array, unlisted: DataFrame | None) -> DataFrame:
+    """Add ``found``: the ``name`` and ``value`` of the unlisted units that the text's words or their endings name."""
+    if unlisted is None:
+        return texts.withColumn("found", F.lit(None).cast(_FOUND))
 
-def _words_by_shared_unit(rare: DataFrame) -> np.ndarray:
-    by_ending = 1 + F.crc32(F.right("word", F.lit(ENDING_CHARS))) % ENDING_UNITS
-    units, words = rare.groupBy(F.when(F.col("word") == END, 0).otherwise(by_ending)).count().toArrow().columns
-    return np.bincount(units.to_numpy(), words.to_numpy(), 1 + ENDING_UNITS)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            tokens, is_open = _tokens(batch["text"]), True
+            uses = np.repeat(np.arange(len(batch)), np.diff(tokens.offsets)) * len(tokens.distinct) + tokens.ids
+            for names in (tokens.distinct, _endings(tokens.distinct)):
+                is_open = is_open & ~pc.is_in(names, listed).to_numpy(zero_copy_only=False)
+                rows, ids = np.divmod(np.unique(uses[is_open[tokens.ids]]), len(names))
+                yield pa.record_batch([batch["text_hash"].take(rows), names.take(ids)], ["text_hash", "name"])
 
+    keyed = texts.withColumn("text_hash", F.xxhash64("text"))
+    asked = keyed.select("text_hash", "text").mapInArrow(ask, "text_hash long, name string")
+    answers = lookup(asked, unlisted, ["name"], "inner").groupBy("text_hash")
+    return lookup(keyed, answers.agg(F.collect_set(F.struct("name", "value")).alias("found")), ["text_hash"])
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    own_units = np.arange(lexicon.n_frequent)
-    frequent = Lexicon(lexicon.words.take(own_units), lexicon.counts[own_units], lexicon.n_frequent)
 
+def _unit_bigrams(texts: DataFrame, listed: Listing, rest: DataFrame | None, shards: Shards) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             tokens = _tokens(batch["text"])
-            units = frequent.look_up(tokens.distinct)[0][tokens.ids]
+            units = listed.of_units(tokens.distinct, batch["found"])[tokens.ids]
             # Each text closes with the boundary, so the token before any text's first is the boundary too.
-            yield pa.record_batch(list(np.unique(np.roll(units, 1) << 32 | units, return_counts=True)), ["pair", "n"])
+            yield from shards.contexts(np.roll(units, 1), units)
 
-    totals = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("count"))
-    return totals.selectExpr("int(shiftright(pair, 32)) AS first", "int(pair & 4294967295) AS second", "count")
+    unlisted = None if rest is None else rest.selectExpr("name", "unit AS value")
+    return _with_unlisted_units(texts, listed.names, unlisted).mapInArrow(count, PACKED)
 
 
 def _score_listed_words(docs: DataFrame, model: ClassModel) -> DataFrame:
-    lexicon, classes = model.lexicon, model.classes
+    listed_counts, listed_classes = model.counts, model.classes
     log_steps = model.log_transitions() - model.log_class_masses()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             tokens = _tokens(batch["text"])
-            units, counts = lexicon.look_up(tokens.distinct)
-            path, is_unlisted = classes[units][tokens.ids], (counts == 0)[tokens.ids]
+            classes = listed_classes.of_units(tokens.distinct, batch["found"])
+            counts = listed_counts.of_words(tokens.distinct)
+            path, is_unlisted = classes[tokens.ids], (counts == 0)[tokens.ids]
             unlisted_at, starts = offsets_of(is_unlisted)[tokens.offsets], tokens.offsets[:-1]
             yield pa.record_batch(
                 {
@@ -205,4 +275,5 @@ def _score_listed_words(docs: DataFrame, model: ClassModel) -> DataFrame:
             )
 
     sums = "n_tokens long, n_listed long, log_counts double, log_classes double"
-    return docs.mapInArrow(scored, f"doc_id long, {sums}, unlisted array<string>")
+    asking = _with_unlisted_units(docs, listed_classes.names, model.unlisted_classes)
+    return asking.mapInArrow(scored, f"doc_id long, {sums}, unlisted array<string>")

@@ -5,40 +5,100 @@ The words are dealt into shards. A task goes through a shard, moves each word to
 copy of the class bigram counts up to date. Then all moves are made and the counts are taken anew. Only a part of the
 shards moves at a time, so that no task's copy is ever far out.
 
-What is clustered are *units*, numbered from 0, whose classes every task holds. Unit 0 is the boundary between
-texts, and has class 0 to itself.
+What is clustered are *units*, numbered from 0 with the commonest early. Unit 0 is the boundary between texts, and has
+class 0 to itself. The bigrams are shuffled once, as the packed *contexts* of each unit. From then on only *profiles*
+travel, in which a unit's neighbours outside its own shard are counted by class. So a very common unit's contexts can
+lie in many pieces, and are never brought together.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.tables import stored
+from muster.llm.tallies import PACKED, Tally, merged, run_starts, unpack
+from muster.operators.joins import lookup
 
-SHARDS = 24
 PARTS = 3
+MAX_UNITS = 1 << 30
 
+# A key is a unit, which of these three things is said about it, and a value: a neighbour or a class.
+_BEFORE, _AFTER, _OWN_CLASS = range(3)
+_UNIT_SHIFT, _KIND_SHIFT = 33, 31
+_VALUE_MASK = (1 << _KIND_SHIFT) - 1
+_PIECES_PER_SHARD = 8
+_SCATTER = 2_654_435_761
 
-def cluster(bigrams: DataFrame, start: np.ndarray, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+
+@dataclass(frozen=True)
+class Shards:
+    """How the units are dealt into ``count`` shards, and into how many ``pieces`` the first few are cut."""
+
+    count: int
+    pieces: np.ndarray
+
+    @classmethod
+    def sized(cls, tokens: int, first_counts: np.ndarray, shard_tokens: int) -> "Shards":
+        """Shards of about ``shard_tokens``, given how many tokens there are in all and in each of the first units."""
+        pieces = 1 + np.trim_zeros(first_counts * _PIECES_PER_SHARD // shard_tokens, "b")
+        return cls(PARTS * max(1, math.ceil(tokens / shard_tokens / PARTS)), np.append(pieces, 1))
+
+    def of(self, units: np.ndarray, piece: np.ndarray | int = 0) -> np.ndarray:
+        """Each unit's shard, or that of a piece of its contexts. All lie in the part ``unit % PARTS``."""
+        return (units // PARTS * _SCATTER + piece) % (self.count // PARTS) * PARTS + units % PARTS
+
+    def contexts(self, first: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """These bigrams of units as the rows that :func:`cluster` takes."""
+        for side, units, others in [(_BEFORE, second, first), (_AFTER, first, second)]:
+            tally = Tally(*np.unique(_key(units, side, others), return_counts=True))
+            units, others = tally.keys >> _UNIT_SHIFT, tally.keys & _VALUE_MASK
+            yield tally.packed(2 * self.of(units, others % self.pieces.take(units, mode="clip")) + side)
+
+
+@dataclass(frozen=True)
+class Classes:
+    """The classes of the first units, which are ``held`` by every task, and a table of the ``rest`` if there is any."""
+
+    held: np.ndarray
+    rest: DataFrame | None
+
+    def after(self, moves: DataFrame) -> "Classes":
+        """The classes once each ``unit`` of the moves has its new ``class``."""
+        rest = self.rest
+        if rest is not None:
+            moves = stored(moves, "moves")
+            moved = rest.join(moves.toDF("unit", "new"), "unit", "left")
+            rest = stored(moved.select("unit", F.coalesce("new", "class").alias("class")), "classes")
+        units, classes = moves.where(F.col("unit") < len(self.held)).toArrow().columns
+        held = self.held.copy()
+        held[units.to_numpy()] = classes.to_numpy()
+        return Classes(held, rest)
+
+
+def cluster(
+    bigrams: DataFrame, shards: Shards, start: Classes, n_classes: int, sweeps: int
+) -> tuple[Classes, np.ndarray]:
     """The class of each unit after each was tried ``sweeps`` times, and the matrix of class bigram counts.
 
-    ``bigrams`` has the ``count`` of each pair of units ``first`` and ``second``, and ``start`` their first classes.
-    A tie leaves a unit where it is.
+    ``bigrams`` has the :meth:`Shards.contexts` of the whole corpus. How many classes are held changes no result.
     """
-    contexts = stored(_contexts(bigrams), "contexts")
-    classes = start.copy()
-    table = _class_bigrams(contexts, classes, n_classes)
+
+    def moves_of(profiles: pa.Table) -> pa.Table:
+        return pa.table(list(exchanged(merged(profiles), table.astype(np.float64))), ["unit", "class"])
+
+    contexts, classes = _Contexts(bigrams, shards, start, n_classes), start
+    table = contexts.class_bigrams(classes)
     for turn in range(sweeps * PARTS):
-        movable = contexts.where((F.col("unit") > 0) & (F.col("shard") % PARTS == turn % PARTS))
-        moves = _best_moves(movable, classes, table)
-        if moves.num_rows:
-            classes[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-            table = _class_bigrams(contexts, classes, n_classes)
+        by_shard = contexts.profiles(classes, turn % PARTS).repartition(shards.count // PARTS, "group").groupBy("group")
+        classes = classes.after(by_shard.applyInArrow(moves_of, "unit long, class long"))
+        table = contexts.class_bigrams(classes)
     return classes, table
 
 
@@ -57,81 +117,153 @@ class Profile(NamedTuple):
     def gains(self, rest: np.ndarray) -> np.ndarray:
         """The log-likelihood with the unit in each class, up to a constant, given the class bigrams without it."""
         before, after, doubled = self
-        without, diagonal = _x_log_x(rest), rest.diagonal()
-        as_first = (_x_log_x(rest + after) - without).sum(axis=1) - _x_log_x(diagonal + after)
-        as_second = (_x_log_x(rest + before[:, None]) - without).sum(axis=0) - _x_log_x(diagonal + before)
-        as_both = _x_log_x(diagonal + before + after + doubled) + without.diagonal()
-        sizes = rest.sum(axis=1) + before
-        return as_first + as_second + as_both - 2 * (_x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes))
+        (earlier,), (later,) = before.nonzero(), after.nonzero()
+        diagonal, sizes = rest.diagonal(), rest.sum(axis=1) + before
+        # One row for each class that the unit has neighbours in, and four that put the diagonal and the sizes right.
+        counts = np.concatenate([rest[earlier], rest.T[later], [diagonal, diagonal + after, sizes, sizes]])
+        grown = counts.copy()
+        grown[:-4] += np.concatenate([before[earlier], after[later]])[:, None]
+        grown[-4:-2] += before
+        grown[-3:] += doubled
+        grown[-2:] += after.sum()
+        growth = _x_log_x(grown) - _x_log_x(counts)
+        return growth[:-4].sum(axis=0) + (-1, 1, -1, -1) @ growth[-4:]
 
+    def best_class(self, rest: np.ndarray, current: int) -> int:
+        """The class, other than the boundary's, with the greatest gain. A tie leaves the unit where it is."""
+        gains = self.gains(rest)
+        best = gains[1:].argmax() + 1
+        return best if gains[best] > gains[current] else current
 
-def _contexts(bigrams: DataFrame) -> DataFrame:
-    """One row per ``unit``, with the units ``before`` and ``after`` it and their counts.
 
-    No list is longer than there are units. A shard's rows lie together, the commonest unit first.
-    """
-    sides = bigrams.selectExpr("stack(2, first, second, true, second, first, false) AS (unit, other, leads)", "count")
-    lists = [
-        F.collect_list(F.when(F.col("leads") == leads, F.struct("other", "count"))).alias(side)
-        for side, leads in (("before", False), ("after", True))
+def exchanged(profiles: Tally, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The units of one shard that move, the commonest tried first, and their new classes."""
+    n_classes, (keys, counts) = len(table), profiles
+    kinds, values, starts = keys >> _KIND_SHIFT & 3, keys & _VALUE_MASK, run_starts(keys >> _UNIT_SHIFT)
+    units, first_classes = keys[starts] >> _UNIT_SHIFT, values[kinds == _OWN_CLASS]
+    # A neighbour is given by its class, or else is a unit of this shard, whose class may change on the way.
+    class_at = np.append(np.arange(n_classes), first_classes)
+    is_mate = values >= n_classes
+    values[is_mate] = n_classes + np.searchsorted(units, values[is_mate] - n_classes)
+
+    for place, (start, stop) in enumerate(pairwise([*starts, len(keys)]), n_classes):
+        if current := class_at[place]:
+            others, sides, times = (column[start : stop - 1] for column in (values, kinds, counts))
+            is_self = others == place
+            by_class = np.bincount(sides * n_classes + class_at[others], times * ~is_self, 2 * n_classes)
+            profile = Profile(by_class[:n_classes], by_class[n_classes:], times[is_self].sum() // 2)
+            profile.add_to(table, current, -1)
+            class_at[place] = profile.best_class(table, current)
+            profile.add_to(table, class_at[place])
+    moved = class_at[n_classes:] != first_classes
+    return units[moved], class_at[n_classes:][moved]
+
+
+class _Neighbours(NamedTuple):
+    """Ascending ``units``, each with one of the ``others`` on one ``side``, how often it is there, and both classes."""
+
+    side: int
+    units: np.ndarray
+    others: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+    other_classes: np.ndarray
+
+
+class _Contexts:
+    """The stored bigrams. Those with a unit whose class is not held are also single rows, to be joined to that."""
+
+    def __init__(self, bigrams: DataFrame, shards: Shards, classes: Classes, n_classes: int):
+        self._shards, self._n_classes, n_held = shards, n_classes, len(classes.held)
+
+        def merge(rows: pa.Table) -> pa.Table:
+            tally = merged(rows)
+            return pa.table(tally.packed(np.full(len(tally.keys), rows["group"][0].as_py())))
+
+        def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, (keys, counts) in unpack(batches):
+                units, others = keys >> _UNIT_SHIFT, keys & _VALUE_MASK
+                columns = {"group": np.full(len(keys), group), "unit": units, "other": others, "count": counts}
+                yield pa.record_batch(columns).filter(np.maximum(units, others) >= n_held)
+
+        by_group = bigrams.repartition(shards.count, "group").groupBy("group")
+        self._packed = stored(by_group.applyInArrow(merge, PACKED), "contexts")
+        if classes.rest is not None:
+            rows = self._packed.mapInArrow(single, "group long, unit long, other long, count long")
+            self._single = stored(rows, "unheld-contexts")
+
+    def class_bigrams(self, classes: Classes) -> np.ndarray:
+        n_classes = self._n_classes
+
+        def count(lists: Iterator[_Neighbours]) -> Iterator[pa.RecordBatch]:
+            cells = np.zeros(n_classes**2)
+            for own in lists:
+                cells += np.bincount(own.classes * n_classes + own.other_classes, own.counts, len(cells))
+            yield pa.record_batch([np.flatnonzero(cells), cells[cells > 0].astype(np.int64)], ["cell", "count"])
+
+        counted = self._over(F.col("group") % 2 == _AFTER, classes, count, "cell long, count long")
+        cells, counts = counted.groupBy("cell").sum("count").toArrow().columns
+        table = np.zeros((n_classes, n_classes), np.int64)
+        table.flat[cells.to_numpy()] = counts.to_numpy()
+        return table
+
+    def profiles(self, classes: Classes, part: int) -> DataFrame:
+        """Packed pieces of the profiles of one part's units, with each unit's shard as their ``group``."""
+        shards, n_classes = self._shards, self._n_classes
+
+        def condense(lists: Iterator[_Neighbours]) -> Iterator[pa.RecordBatch]:
+            for own in lists:
+                tally = _profile_pieces(own, shards, n_classes)
+                yield tally.packed(shards.of(tally.keys >> _UNIT_SHIFT))
+
+        return self._over(F.shiftright("group", 1) % PARTS == part, classes, condense, PACKED)
+
+    def _over(self, wanted: Column, classes: Classes, work: Callable, schema: str) -> DataFrame:
+        """What ``work`` makes of each task's share of the ``wanted`` contexts, given with their classes."""
+        held, has_rest = classes.held, classes.rest is not None
+
+        def from_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[_Neighbours]:
+            for group, (keys, counts) in unpack(batches):
+                units, others = keys >> _UNIT_SHIFT, keys & _VALUE_MASK
+                if has_rest:
+                    is_held = np.maximum(units, others) < len(held)
+                    units, others, counts = units[is_held], others[is_held], counts[is_held]
+                yield _Neighbours(group % 2, units, others, counts, held[units], held[others])
+
+        def from_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[_Neighbours]:
+            for batch in batches:
+                sides, *columns = (column.fill_null(-1).to_numpy() for column in batch.sort_by("unit").columns)
+                for side in (_BEFORE, _AFTER):
+                    units, others, counts, *found = (column[sides == side] for column in columns)
+                    both = (np.where(own < 0, held.take(at, mode="clip"), own) for at, own in zip([units, others], found))
+                    yield _Neighbours(side, units, others, counts, *both)
+
+        results = self._packed.where(wanted).mapInArrow(lambda batches: work(from_packed(batches)), schema)
+        if not has_rest:
+            return results
+        joined = lookup(self._single.where(wanted), classes.rest, ["unit"])
+        joined = lookup(joined, classes.rest.toDF("other", "other_class"), ["other"])
+        joined = joined.selectExpr("group % 2", "unit", "other", "count", "class", "other_class")
+        return results.union(joined.mapInArrow(lambda batches: work(from_joined(batches)), schema))
+
+
+def _profile_pieces(own: _Neighbours, shards: Shards, n_classes: int) -> Tally:
+    starts = run_starts(own.units)
+    units, sizes = own.units[starts], np.diff(starts, append=len(own.units))
+    is_mate = shards.of(own.others) == np.repeat(shards.of(units), sizes)
+    cells = np.repeat(np.arange(len(units)) * n_classes, sizes) + own.other_classes
+    by_class = np.bincount(cells, own.counts * ~is_mate).astype(np.int64)
+    (filled,) = by_class.nonzero()
+    pieces = [
+        (_key(units[filled // n_classes], own.side, filled % n_classes), by_class[filled]),
+        (_key(own.units[is_mate], own.side, n_classes + own.others[is_mate]), own.counts[is_mate]),
+        (_key(units, _OWN_CLASS, own.classes[starts]), np.ones_like(units)),
     ]
-    return (
-        sides.repartition("unit")
-        .groupBy("unit")
-        .agg(F.sum("count").alias("count"), *lists)
-        .withColumns({f"{side}_counts": F.col(side)["count"] for side in ("before", "after")})
-        .withColumns({"before": F.col("before.other"), "after": F.col("after.other"), "shard": F.col("unit") % SHARDS})
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.desc("count"), "unit")
-    )
-
-
-def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((n_classes, n_classes))
-        for unit, after, counts in _rows(batches):
-            table[classes[unit]] += np.bincount(classes[after], counts, n_classes)
-        cells = np.flatnonzero(table)
-        yield pa.record_batch([cells, table.flat[cells].astype(np.int64)], ["cell", "count"])
-
-    counted = contexts.select("unit", "after", "after_counts").mapInArrow(count, "cell long, count long")
-    cells, counts = counted.groupBy("cell").sum("count").toArrow().columns
-    table = np.zeros((n_classes, n_classes), np.int64)
-    table.flat[cells.to_numpy()] = counts.to_numpy()
-    return table
-
-
-def _best_moves(contexts: DataFrame, classes: np.ndarray, table: np.ndarray) -> pa.Table:
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shard in groupby(_rows(batches), lambda row: row[0] % SHARDS):
-            chosen = _exchanged(shard, classes.copy(), table.astype(np.float64))
-            moved = np.flatnonzero(chosen != classes)
-            yield pa.record_batch([moved, chosen[moved]], ["unit", "class"])
-
-    lists = contexts.select("unit", "before", "before_counts", "after", "after_counts")
-    return lists.mapInArrow(choose, "unit long, class long").toArrow()
-
-
-def _exchanged(shard: Iterable[tuple], classes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    for unit, before, before_counts, after, after_counts in shard:
-        profile = Profile(
-            np.bincount(classes[before], before_counts * (before != unit), len(table)),
-            np.bincount(classes[after], after_counts * (after != unit), len(table)),
-            after_counts[after == unit].sum(),
-        )
-        profile.add_to(table, classes[unit], -1)
-        gains = profile.gains(table)
-        if gains[1:].max() > gains[classes[unit]]:
-            classes[unit] = gains[1:].argmax() + 1
-        profile.add_to(table, classes[unit])
-    return classes
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each row's unit, followed by its lists as arrays."""
-    for batch in batches:
-        for unit, *lists in zip(*batch.columns, strict=True):
-            yield unit.as_py(), *(own.values.to_numpy() for own in lists)
+    return Tally(*map(np.concatenate, zip(*pieces, strict=True))).summed()
+
+
+def _key(units: np.ndarray, kind: int, values: np.ndarray) -> np.ndarray:
+    return units << _UNIT_SHIFT | kind << _KIND_SHIFT | values
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

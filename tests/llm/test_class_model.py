@@ -3,14 +3,15 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from muster.llm.class_model import END, Training, score, train
-from muster.llm.exchange import Profile
+from muster.llm.class_model import END, ENDING, OTHER, Training, score, train, unit_name
+from muster.llm.exchange import PARTS, Profile
+from muster.llm.tallies import Tally, unpack
 from tests.builders import rows
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, lowered_words
 
@@ -31,8 +32,13 @@ def model(spark):
     return train(cluttered(documents(spark, TRAINING)), SMALL)
 
 
+def units_of(names, words: list[str]) -> list[str]:
+    return [next(name for name in (unit_name(word), ENDING + word[-2:], OTHER) if name in names) for word in words]
+
+
 def classes_of(model, words: list[str]) -> list[int]:
-    return model.classes[model.lexicon.look_up(pa.array(words))[0]].tolist()
+    classes = dict(rows(model.unit_classes()))
+    return [classes[name] for name in units_of(classes, words)]
 
 
 def test_the_gains_are_the_differences_in_likelihood():
@@ -54,6 +60,49 @@ def test_the_gains_are_the_differences_in_likelihood():
     assert np.diff(profile.gains(rest)) == pytest.approx(np.diff([likelihood(c) for c in range(4)]))
 
 
+def test_a_tie_leaves_a_unit_where_it_is():
+    only_at_the_boundary = np.array([2.0, 0, 0, 0])
+    profile = Profile(only_at_the_boundary, only_at_the_boundary, doubled=0)
+    assert [profile.best_class(np.zeros((4, 4)), current) for current in (1, 2, 3)] == [1, 2, 3]
+
+
+def test_the_sweeps_equal_trying_every_class_on_the_whole_text(spark):
+    chance = random.Random(5)
+    words = [f"w{n}" for n in range(25)]
+    texts = [chance.choices(words[n % 4 :: 2], range(1, 1 + len(words[n % 4 :: 2])), k=40) for n in range(30)]
+    tokens = [token for text in texts for token in [*text, END]]
+    counts = Counter(tokens)
+    units = [END, OTHER, *sorted(set(tokens) - {END}, key=lambda word: (-counts[word], word))]
+    classes = {name: number and 1 + (number - 1) % 4 for number, name in enumerate(units)}
+
+    def likelihood(name: str, word_class: int) -> float:
+        path = [word_class if token == name else classes[token] for token in tokens]
+        steps, sizes = Counter(pairwise([0, *path])).values(), Counter(path).values()
+        return round(sum(n * math.log(n) for n in steps) - 2 * sum(n * math.log(n) for n in sizes), 8)
+
+    for turn in range(2 * PARTS):
+        for name in (name for name in units[turn % PARTS :: PARTS] if name != END):
+            classes[name] = max([classes[name], 1, 2, 3, 4], key=lambda word_class: likelihood(name, word_class))
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    assert dict(rows(train(docs, Training(n_classes=5, sweeps=2, min_count=1)).unit_classes())) == classes
+
+
+def test_scores_are_the_same_whether_classes_are_listed_or_joined(spark):
+    rare_words = [(70 + n, f"deta rare{n}{'xyz'[n % 3] * 2} verbb") for n in range(45)]
+    docs, training = documents(spark, [*TRAINING[:60], *rare_words]), replace(SMALL, sweeps=1, shard_tokens=400)
+    listed, joined = (train(docs, replace(training, max_listed=most)) for most in (1_000, 9))
+    assert listed.unlisted_classes is None and len(joined.classes.names) == 9 >= len(joined.counts.names)
+    assert f"{ENDING}zz" in rows(joined.unlisted_classes, "name")
+    assert rows(joined.unit_classes()) == rows(listed.unit_classes())
+    assert np.allclose(rows(score(docs, joined)), rows(score(docs, listed)))
+
+
+def test_tallies_survive_packing():
+    tally = Tally(np.array([0, 1, 300, 2**40, 2**63 - 1]), np.array([1, 2**50, 0, 255, 256]))
+    found = {group: np.array(own).tolist() for group, own in unpack([tally.packed(np.array([7, 0, 70_000, 0, 0]))])}
+    assert found == {7: [[0], [1]], 0: [[1, 2**40, 2**63 - 1], [2**50, 255, 256]], 70_000: [[300], [0]]}
+
+
 def test_no_class_mixes_parts_of_speech(model):
     found = [set(classes_of(model, words)) for words in PARTS_OF_SPEECH]
     assert len(set.union(*found)) == sum(map(len, found))
@@ -63,8 +112,8 @@ def test_words_with_the_least_count_are_not_tied_to_their_ending_in_a_large_corp
     noun, verb = "oddly", "long" * 20 + "ly"
     content = [*((n, sentences(n, 1_000)) for n in range(60)), (60, f"deta {noun} verba detb nounb {verb} " * 3)]
     large = train(documents(spark, content), Training(n_classes=6, sweeps=2, min_count=3))
-    units, _ = large.lexicon.look_up(pa.array([noun, verb, "unknownly"]))
-    assert large.lexicon.n_frequent == 3 * 7 + 2 and len(set(units)) == 3
+    names = set(rows(large.unit_classes(), "name"))
+    assert len(names - {END, OTHER}) == 3 * 7 + 2 and len(set(units_of(names, [noun, verb, "unknownly"]))) == 3
     assert len(set(classes_of(large, [noun, verb]))) == 2
 
 
