@@ -1,4 +1,4 @@
-"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling. Tasks run built-ins alone.
+"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling, in built-in functions alone.
 
 After Baruah, Cohen, Plaxton and Varvel, "Proportionate progress" (Algorithmica, 1996). Each source is shuffled and
 cut into blocks, and the mix has one slot per block. Block ``j`` of a source with share ``w`` is released at slot
@@ -6,34 +6,26 @@ cut into blocks, and the mix has one slot per block. Block ``j`` of a source wit
 first. Every prefix of ``t`` slots then holds ``w * t`` blocks of the source, give or take less than one.
 
 Sorting by deadline alone would not do, as heavy sources would run ahead. But with whole-number weights the schedule
-repeats after as many slots as they sum to, so one period is worked out and every block looks its slot up there.
-Sources of equal weight have the same releases and deadlines, so they form a *tier* whose members are served in turn.
-The application walks through the period holding only the tiers, of which ``n`` slots have fewer than ``sqrt(2 * n)``.
+repeats after as many slots as they sum to, so :mod:`muster.llm.pfair` works out one period and every block looks its
+slot up there. The application holds only the distinct weights.
 
 A *mixture* has one row per ``source``, with its ``weight`` and the ``quota`` of blocks to take from it. The row of
 the null source stands for all documents whose source is null or has no row of its own.
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
-from itertools import islice
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.llm.tables import packed, stored, unpacked
-from muster.llm.words import indices
+from muster.llm.pfair import Schedule, Tier
+from muster.llm.tables import stored, unpacked
 from muster.operators.joins import lookup
 from muster.operators.numbering import number_rows
-from muster.operators.small import local_rows
-from muster.session import scratch_folder
 
 BLOCK_ROWS = 4
 RANK_BUCKET_BITS = 12
-RUNS_PER_WRITE = 100_000
-
-_RUNS = "weight long, turn long, slot long, length long"
 
 
 def tempered_mixture(docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -77,29 +69,30 @@ def interleave(docs: DataFrame, mixture: DataFrame, block_rows: int = BLOCK_ROWS
 
     Every row comes back, and no rows give no rows. A source without weight has nulls and is not in the mix. Repeated
     rows get a position each. Ids and texts, null or not and of any length, only seed the order within their source.
+    A column with an added one's name is replaced, and only the columns that are read afterwards are shuffled.
     """
     plan = _plan(mixture)
     shared_lane = plan.where("source IS NULL").select("lane").scalar()
-    drawn = packed(docs, source=F.col("source"), draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
+    own = {f"_{at}": name for at, name in enumerate(docs.columns)}
+    drawn = docs.select("*", "source", F.xxhash64(F.lit(seed), "doc_id", "text")).toDF(*own, "source", "draw")
     laned = lookup(drawn, plan.select("source", "lane"), ["source"]).select(
-        "row", "draw", F.coalesce("lane", shared_lane, F.lit(-1)).alias("lane")
+        *own, "draw", F.coalesce("lane", shared_lane, F.lit(-1)).alias("lane")
     )
-    tiers = _tiers(plan.join(laned.groupBy("lane").count(), "lane", "left"), block_rows)
-    length = sum(weight * members for weight, members, _ in tiers)
-    slots = _slots(docs.sparkSession, _earliest_deadline_first(tiers, length))
+    schedule = Schedule(docs.sparkSession, _tiers(plan.join(laned.groupBy("lane").count(), "lane", "left"), block_rows))
+    slots = stored(schedule.slots().withColumnRenamed("slot", "first_slot"), "mix-slots")
 
-    weight, period = F.nullif(F.col("weight"), F.lit(0)), F.lit(length).cast("long")
+    weight = F.nullif(F.col("weight"), F.lit(0))
     block = _divide(F.col("rank"), F.lit(block_rows))
     turn = block % weight * F.col("members") + F.col("member") - 1
     ranked = lookup(lookup(_rank_in_lanes(laned), plan, ["lane"]).withColumn("turn", turn), slots, ["weight", "turn"])
-    slot = _divide(block, weight) * period + F.col("first_slot")
+    slot = _divide(block, weight) * schedule.period + F.col("first_slot")
     return unpacked(
-        ranked,
+        ranked.withColumn("row", F.struct(*(F.col(place).alias(name) for place, name in own.items()))),
         {
-            "target_share": weight / period,
+            "target_share": weight / schedule.period,
             "block": block,
-            "release": _release(block, weight, period),
-            "deadline": _deadline(block, weight, period),
+            "release": schedule.release(block, weight),
+            "deadline": schedule.deadline(block, weight),
             "slot": slot,
             "position": slot * block_rows + F.col("rank") % block_rows,
             "in_mix": F.coalesce(block < F.col("quota"), F.lit(False)),
@@ -115,52 +108,12 @@ def _plan(mixture: DataFrame) -> DataFrame:
     return stored(members.withColumn("lane", F.monotonically_increasing_id()), "mix-plan")
 
 
-def _tiers(counted: DataFrame, block_rows: int) -> list[tuple[int, int, int]]:
-    """Each tier's weight, its members, and the most blocks that one has for a period, in order of first sources."""
+def _tiers(counted: DataFrame, block_rows: int) -> list[Tier]:
+    """The tiers in the order of their first sources."""
     blocks = F.least("weight", _divide_up(F.zeroifnull(F.max("count")), F.lit(block_rows)))
     first = F.min(F.struct("source")).alias("first")
     tiers = counted.where("weight > 0").groupBy("weight", "members").agg(blocks, first)
-    return [tuple(tier) for tier in tiers.orderBy("first").drop("first").collect()]
-
-
-def _earliest_deadline_first(tiers: list[tuple[int, int, int]], period: int) -> Iterator[tuple[int, int, int, int]]:
-    """One period as runs of slots that go to one tier: its weight, the run's first turn and slot, and its length.
-
-    Turn ``k`` of a tier is block ``k // members`` of its member ``k % members``. The earlier tier wins a tie.
-    """
-    waiting = [(0, tier) for tier, (_, _, blocks) in enumerate(tiers) if blocks]
-    released, turns, slot = [], [0] * len(tiers), 0
-    while waiting or released:
-        if not released:
-            slot = max(slot, waiting[0][0])
-        while waiting and waiting[0][0] <= slot:
-            _, tier = heappop(waiting)
-            weight, members, _ = tiers[tier]
-            heappush(released, (((turns[tier] // members + 1) * period + weight - 1) // weight, tier))
-
-        _, tier = released[0]
-        weight, members, blocks = tiers[tier]
-        length = min(members - turns[tier] % members, waiting[0][0] - slot if waiting else members)
-        yield weight, turns[tier], slot, length
-        slot += length
-        turns[tier] += length
-        block, member = divmod(turns[tier], members)
-        if member == 0:
-            heappop(released)
-            if block < blocks:
-                heappush(waiting, (block * period // weight, tier))
-
-
-def _slots(spark: SparkSession, runs: Iterator[tuple[int, int, int, int]]) -> DataFrame:
-    """The ``first_slot`` of each ``turn`` of each ``weight``. The runs are written as they come, never all held."""
-    path = scratch_folder(spark, "mix-runs")
-    while True:
-        batch = list(islice(runs, RUNS_PER_WRITE))
-        local_rows(spark, batch, _RUNS).write.mode("append").parquet(path)
-        if len(batch) < RUNS_PER_WRITE:
-            break
-    steps = spark.read.schema(_RUNS).parquet(path).withColumn("step", F.explode(indices(F.col("length"))))
-    return stored(steps.selectExpr("weight", "turn + step AS turn", "slot + step AS first_slot"), "mix-slots")
+    return [Tier(*tier) for tier in tiers.orderBy("first").drop("first").collect()]
 
 
 def _rank_in_lanes(rows: DataFrame) -> DataFrame:
@@ -176,14 +129,6 @@ def _rank_in_lanes(rows: DataFrame) -> DataFrame:
     return bucketed.join(shifts.hint("merge"), ["lane", "bucket"]).withColumn("rank", F.col("before") + place - 1)
 
 
-def _release(block: Column, weight: Column, period: Column) -> Column:
-    return _divide(block * period, weight)
-
-
-def _deadline(block: Column, weight: Column, period: Column) -> Column:
-    return _divide_up((block + 1) * period, weight)
-
-
 def _divide(number: Column, by: Column) -> Column:
     return F.call_function("div", number, by)
 

@@ -1,13 +1,16 @@
 """The mix against a schedule worked out slot by slot."""
 
 import math
+import random
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from muster.llm import mixing
 from muster.llm.mixing import interleave, tempered_mixture, weighted_mixture
+from muster.llm.pfair import Schedule, Tier
 from tests.builders import rows
 from tests.llm.corpus import ODD_ROWS, cluttered, collected, documents
 
@@ -73,8 +76,7 @@ def test_tempering_thins_large_sources_and_takes_the_tiny_ones_whole(spark):
     assert rows(mixture) == [("large", 55, 55), ("medium", 16, 16), ("x", 2, 2), ("y", 1, 1), ("z", 1, 1)]
 
 
-def test_thousands_of_sources_each_have_their_own_share_and_deadlines(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "RUNS_PER_WRITE", 100)
+def test_thousands_of_sources_each_have_their_own_share_and_deadlines(spark):
     tail = {f"site{n}": 1 + n % 3 for n in range(3_000)}
     docs = documents(spark, [*of_sizes(large=2_500, **tail), (-1, "text", None)])
     mix = interleave(docs, tempered_mixture(docs, block_rows=1), block_rows=1).toArrow().to_pylist()
@@ -97,6 +99,40 @@ def test_weights_of_any_size_are_scheduled(spark):
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in mix)
 
 
+def test_a_period_of_ten_billion_slots_does_not_overflow(spark):
+    weight = 7 * 10**9 + 1
+    schedule = Schedule(spark, [Tier(weight, 1, 1), Tier(3 * 10**9, 1, 1)])
+    last = spark.range(weight - 2, weight - 1)
+    window = last.select(*(bound(last.id, F.lit(weight)) for bound in (schedule.release, schedule.deadline)))
+    assert rows(window.toDF("release", "deadline")) == [(10**10 - 2, 10**10)]
+
+
+@pytest.mark.parametrize("seed, frame_slots", [(0, 1), (1, 2), (2, 7), (3, 7), (4, 64), (5, 1)])
+def test_frames_give_the_schedule_of_one_walk_through_the_period(spark, seed, frame_slots):
+    chance = random.Random(seed)
+    weights = [*chance.sample(range(1, 12), 7), *chance.sample(range(12, 150), 5)]
+    chance.shuffle(weights)
+    # With an odd seed some sources run out, and slots stay empty.
+    tiers = [Tier(w, chance.choice([1, 1, 2, 9]), chance.randint(0, w) if seed % 2 else w) for w in weights]
+
+    period, turns, expected = sum(tier.weight * tier.members for tier in tiers), Counter(), []
+    for slot in range(period):
+        blocks = {tier: turns[tier] // tier.members for tier in tiers if turns[tier] < tier.members * tier.blocks}
+        if released := [tier for tier, block in blocks.items() if block * period // tier.weight <= slot]:
+            due = min(released, key=lambda tier: math.ceil(Fraction((blocks[tier] + 1) * period, tier.weight)))
+            expected.append((due.weight, turns[due], slot))
+            turns[due] += 1
+    assert rows(Schedule(spark, tiers, frame_slots).slots()) == sorted(expected)
+
+
+def test_texts_that_nobody_reads_are_not_shuffled(spark, tmp_path, capsys):
+    documents(spark, of_sizes(a=9, b=2)).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    interleave(docs, tempered_mixture(docs)).select("doc_id", "position").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("_0#" in columns for columns in shuffled) and not re.search(r"\b(_1|text)#", " ".join(shuffled))
+
+
 @pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}])
 def test_unusable_weights_are_refused(spark, weights):
     docs = documents(spark, of_sizes(a=1, b=1))
