@@ -16,6 +16,7 @@ from muster.jobs import (
     destinations,
     event_export,
     feed_tables,
+    page_delivery,
     portal_landing,
     publish,
     reach,
@@ -164,6 +165,18 @@ def _land_delivery(call: Call) -> Result:
     return outcome
 
 
+@_command("land-pages")
+def _land_pages(call: Call) -> Result:
+    """Land account, claim and training pages, which may complete the pulls and crawls of earlier deliveries."""
+    return page_delivery.land_pages(call.inputs, call.warehouse)
+
+
+@_command("page-inventory")
+def _page_inventory(call: Call) -> Result:
+    """Show how many pages have come for each source, state and day, and the rows and people stored from them."""
+    return page_delivery.page_inventory(call.warehouse).orderBy("as_of_date", "source", "state", ascending=[0, 1, 1])
+
+
 @_command("board-fields")
 def _board_fields(call: Call) -> Result:
     """List the landed boards' custom fields with their changes of type and how far they are filled in."""

@@ -1,26 +1,40 @@
 """What the landing jobs have in common: working off the scope-days that are due."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from muster.jobs.report import FAILURE, Report
+from muster.jobs.report import FAILURE, WARNING, Report
+from muster.operators.joins import stack
 from muster.operators.small import collect_in_batches, local_rows
+from muster.operators.snapshots import without_copies
+from muster.sources.page_archive import STATE_DAY, STATE_DAY_SCHEMA, PageArchive, StateDays
 from muster.sources.stamps import Stamps
 
 Snapshots = list[tuple[date, str]]
+Write = Callable[[DataFrame, Snapshots], None]
+
+
+def in_states(rows: DataFrame, states: Collection[str] | None) -> DataFrame:
+    """The rows of the given states, or all rows if no list is given."""
+    return rows if states is None else rows.where(F.col("state").isin(sorted(states)))
 
 
 def land_due(
-    captures: DataFrame, stamps: Stamps, report: Report, write: Callable[[DataFrame, Snapshots], None]
+    captures: DataFrame, stamps: Stamps, report: Report, write: Write, unfinished: StateDays = ()
 ) -> set[str]:
     """Have ``write`` store the captures that are due, and return the scopes for which that failed.
 
     It gets some rows of ``captures`` and their (date, scope) pairs, oldest dates first and never more than the
-    application may hold. A scope-day without a stamp had no capture that could be used, and is reported.
+    application may hold. A scope-day without a stamp has no capture that can be used, and is reported. It is written
+    only to take back what it holds of one. The ``unfinished`` scope-days are written whatever their stamps say.
     """
-    due, (_, scope) = stamps.due(captures), stamps.key
+    due, (_, scope) = stamps.due(captures, unfinished), stamps.key
+
+    def needs_writing(day: dict) -> bool:
+        return day["stamp"] is not None or day["replaces"] is not None or (day["as_of_date"], day[scope]) in unfinished
 
     def land_batch(days: list[dict]) -> set[str]:
         def land(scopes: Sequence[str]) -> None:
@@ -35,7 +49,65 @@ def land_due(
 
     failed = set()
     for batch in collect_in_batches(due, stamps.key):
-        for day in (day for day in batch if day["stamp"] is None):
-            report.note(FAILURE, "no_good_pull", f"{day[scope]} {day['as_of_date']}", "every pull had a failed page")
-        failed |= land_batch([day for day in batch if day["stamp"] is not None])
+        for day in batch:
+            where = f"{day[scope]} {day['as_of_date']}"
+            if day["stamp"] is None:
+                report.note(FAILURE, "no_good_pull", where, "every pull had a failed page")
+            elif day["replaces"] in day.get("withdrawn", ()):
+                report.note(WARNING, "pull_withdrawn", where, "a late page failed, so another pull stands")
+        failed |= land_batch(list(filter(needs_writing, batch)))
     return failed
+
+
+class PagedLanding:
+    """Lands a table whose captures consist of pages, which may come in any split and order and any number of times.
+
+    New pages go into the ``archive`` first, and each state-day that they touch is then decided from all of its pages.
+    The state-days under way are written down beforehand, so that after a stop the next run finishes them whatever it is
+    delivered. A subclass says what a state-day's pages amount to.
+    """
+
+    def __init__(self, archive: PageArchive, stamps: Stamps, report: Report):
+        self.archive = archive
+        self.stamps = stamps
+        self.report = report
+
+    def captures(self, pages: DataFrame) -> DataFrame:
+        """For each state-day of the pages, the capture that should stand, as :class:`Stamps` describes one."""
+        raise NotImplementedError
+
+    def write(self, chosen: DataFrame, days: Snapshots) -> None:
+        """Store the ``chosen`` of the :meth:`captures`, which are those of these state-days."""
+        raise NotImplementedError
+
+    def prepare(self, days: StateDays) -> None:
+        """Called before any more pages of these state-days are kept."""
+
+    def land(self, delivered: DataFrame, states: Collection[str] | None = None) -> set[str]:
+        """Land the delivered pages of all states or of some, and return the states that could not be written."""
+        pages = delivered.select(*STATE_DAY, F.struct(*self.archive.key).alias("page"))
+        left_over = local_rows(delivered.sparkSession, self.archive.unfinished(), STATE_DAY_SCHEMA)
+        has_copies = (F.count("page") > F.count_distinct("page")).alias("has_copies")
+        touched = in_states(stack(pages, left_over), states).groupBy(STATE_DAY).agg(has_copies)
+
+        failed = set()
+        for batch in collect_in_batches(touched, STATE_DAY):
+            once = without_copies(delivered, self.archive.key) if any(day["has_copies"] for day in batch) else delivered
+            failed |= self._land_days(once, {(day["as_of_date"], day["state"]) for day in batch})
+        return failed
+
+    def _land_days(self, delivered: DataFrame, days: set[tuple[date, str]]) -> set[str]:
+        def of_states(states: Collection[str]) -> set[tuple[date, str]]:
+            return {(day, state) for day, state in days if state in states}
+
+        def keep(states: Sequence[str]) -> None:
+            self.prepare(of_states(states))
+            self.archive.table.append(self.archive.unseen(delivered, of_states(states)))
+
+        unfinished, states = self.archive.unfinished(), {state for _, state in days}
+        self.archive.set_unfinished(unfinished | days)
+        kept = set(self.report.isolate(sorted(states), keep))
+        captures = self.captures(self.archive.pages(of_states(kept)))
+        landed = kept - land_due(captures, self.stamps, self.report, self.write, unfinished & days)
+        self.archive.set_unfinished((unfinished | days) - of_states(landed))
+        return states - landed

@@ -1,16 +1,21 @@
 """Landing the portal's CSV pulls as dated snapshots, one per state and day."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.landing import Snapshots, land_due
+from muster.functions.times import utc_date
+from muster.jobs.landing import PagedLanding, Snapshots
 from muster.jobs.publish import refresh_views
 from muster.jobs.report import Outcome, Report
+from muster.operators.joins import stack
+from muster.operators.small import collect_small
 from muster.plans.portal import pulls
 from muster.plans.portal.pulls import CLAIMS, USERS, Feed
 from muster.sources.inputs import SCHEMAS, Inputs
+from muster.sources.page_archive import STATE_DAY, PageArchive, StateDays
 from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
 
@@ -28,6 +33,12 @@ def pull_stamps(warehouse: Warehouse, feed: Feed) -> Stamps:
     return Stamps(warehouse, SNAPSHOTS_OF[feed.name], "state")
 
 
+def pull_archive(warehouse: Warehouse, feed: Feed) -> PageArchive:
+    """Every page of a feed that has been delivered."""
+    schema = f"{SCHEMAS['portal_pulls']}, as_of_date date"
+    return PageArchive(warehouse, SNAPSHOTS_OF[feed.name], schema, ["pulled_at", "page_id"])
+
+
 def seeded_table(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> SnapshotTable:
     """The :func:`snapshot_table`, which on the first run takes over the history that the inputs have."""
     table, name = snapshot_table(warehouse, feed), SNAPSHOTS_OF[feed.name]
@@ -35,29 +46,57 @@ def seeded_table(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> SnapshotTa
     return table
 
 
-def in_states(rows: DataFrame, states: Collection[str] | None) -> DataFrame:
-    """The rows of the given states, or all rows if no list is given."""
-    return rows if states is None else rows.where(F.col("state").isin(sorted(states)))
+class PullLanding(PagedLanding):
+    """Gives each state-day the rows of its newest good pull, or without one those that it was seeded with."""
+
+    def __init__(self, feed: Feed, warehouse: Warehouse, report: Report):
+        super().__init__(pull_archive(warehouse, feed), pull_stamps(warehouse, feed), report)
+        self._feed = feed
+        self._table = snapshot_table(warehouse, feed)
+        self._displaced = warehouse.snapshots(f"displaced/{SNAPSHOTS_OF[feed.name]}", self._table.schema, "state")
+
+    def prepare(self, days: StateDays) -> None:
+        """Set seeded rows aside before their state-day's first page, since the pull that replaces them may yet fail."""
+        seeded = self._table.snapshots({day for day, _ in days}).intersection(days)
+        if seeded and not self.archive.is_blank(seeded):
+            pulled = collect_small(self.archive.manifest(seeded).select(STATE_DAY).distinct(), "state-days")
+            seeded -= {tuple(day.values()) for day in pulled}
+        if seeded:
+            self._displaced.replace_partitions(self._table.read_snapshots(seeded))
+
+    def captures(self, pages: DataFrame) -> DataFrame:
+        return pulls.daily_captures(pages)
+
+    def write(self, chosen: DataFrame, days: Snapshots) -> None:
+        rows = pulls.snapshot_rows(self.archive.pages(days), chosen, self._feed)
+        if withdrawn := set(map(tuple, chosen.where("stamp IS NULL").select(STATE_DAY).collect())):
+            rows = stack(rows, self._displaced.read_snapshots(withdrawn))
+        self._table.replace_snapshots(rows, days)
 
 
-def land_pulls(pages: DataFrame, feed: Feed, warehouse: Warehouse, report: Report) -> set[str]:
-    """Replace each state-day by its newest good pull, unless it holds that or a newer one already.
+def land_pulls(
+    pages: DataFrame, feed: Feed, warehouse: Warehouse, report: Report, states: Collection[str] | None = None
+) -> set[str]:
+    """Replace each state-day by its newest good pull, counting the pages of all deliveries so far.
 
     A pull without rows empties its state-day: the portal said that nobody is there. Without a good pull
-    the portal said nothing, so the stored rows stay and the state-day is reported as failed.
+    the portal said nothing, so the rows from before any pull stand and the state-day is reported as failed.
     Returns the states that could not be written.
     """
-    pages = pulls.feed_pages(pages, feed)
-
-    def write(chosen: DataFrame, days: Snapshots) -> None:
-        rows = pulls.snapshot_rows(in_states(pages, {state for _, state in days}), chosen, feed)
-        snapshot_table(warehouse, feed).replace_snapshots(rows, days)
-
-    unwritten = land_due(pulls.daily_captures(pages), pull_stamps(warehouse, feed), report, write)
+    unwritten = PullLanding(feed, warehouse, report).land(_dated(pages, feed), states)
     refresh_views(warehouse, report, SNAPSHOTS_OF[feed.name])
     return unwritten
 
 
+def whole_pulls(pages: DataFrame, feed: Feed, warehouse: Warehouse, day: date) -> DataFrame:
+    """The delivered pages of one date, together with those that earlier deliveries brought for the same states."""
+    delivered, archive = _dated(pages, feed).where(F.col("as_of_date") == day), pull_archive(warehouse, feed)
+    if not archive.table.day_folders([day]):
+        return delivered
+    days = {(day, row["state"]) for row in collect_small(delivered.select("state").distinct(), "pulled states")}
+    return stack(archive.pages(days), archive.unseen(delivered, days))
+
+
 def sync_users(inputs: Inputs, warehouse: Warehouse, states: Collection[str] | None = None) -> Outcome:
     """Land the account pulls of all states, or of some."""
     return _land_feed(inputs, warehouse, USERS, states, Report(warehouse, "user_sync"))
@@ -82,9 +121,13 @@ def shift_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_table(warehouse, CLAIMS).read()
 
 
+def _dated(pages: DataFrame, feed: Feed) -> DataFrame:
+    return pulls.feed_pages(pages, feed).withColumn("as_of_date", utc_date("pulled_at"))
+
+
 def _land_feed(
     inputs: Inputs, warehouse: Warehouse, feed: Feed, states: Collection[str] | None, report: Report
 ) -> Outcome:
     seeded_table(inputs, warehouse, feed)
-    land_pulls(in_states(inputs.portal_pulls, states), feed, warehouse, report)
+    land_pulls(inputs.portal_pulls, feed, warehouse, report, states)
     return report.close()

@@ -7,9 +7,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.functions.times import utc_date
 from muster.jobs.destinations import flagged_key_log, merge_volunteers
-from muster.jobs.portal_landing import in_states, land_pulls, seeded_table
+from muster.jobs.landing import in_states
+from muster.jobs.portal_landing import land_pulls, seeded_table, whole_pulls
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
 from muster.operators.joins import stack
 from muster.operators.small import collect_small, local_rows
@@ -87,9 +87,9 @@ class ShiftSync:
 
     def _land(self, table: SnapshotTable) -> set[str]:
         pages = in_states(self._inputs.portal_pulls, self._states)
-        todays_pages = pages.where(utc_date("pulled_at") == self._run_date)
+        todays_pages = whole_pulls(pages, CLAIMS, self._warehouse, self._run_date)
         pulled = collect_small(statuses(todays_pages, {CLAIMS.name: table.read()}), "pulled states")
-        unwritten = land_pulls(pages, CLAIMS, self._warehouse, self._report)
+        unwritten = land_pulls(pages, CLAIMS, self._warehouse, self._report, self._states)
         landed = {pull["state"] for pull in pulled if pull["status"] != "failed"} - unwritten
 
         for pull in sorted(pulled, key=lambda pull: pull["state"]):

@@ -5,13 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.landing import Snapshots, land_due
-from muster.jobs.portal_landing import in_states
+from muster.jobs.landing import PagedLanding, Snapshots
 from muster.jobs.report import WARNING, Outcome, Report
-from muster.operators.small import restrict
 from muster.plans.trainings import pages, signups
 from muster.session import checkpoint
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import SCHEMAS, Inputs
+from muster.sources.page_archive import STATE_DAY, PageArchive
 from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
 
@@ -21,19 +20,33 @@ def signup_table(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshots("training_signups", signups.SIGNUP_SCHEMA, scope="state")
 
 
+def crawl_archive(warehouse: Warehouse) -> PageArchive:
+    """Every crawled page that has been delivered."""
+    return PageArchive(warehouse, "training_signups", SCHEMAS["training_pages"], ["path", "page_id"])
+
+
+class CrawlLanding(PagedLanding):
+    """Gives each state-day the signups of all its pages, in which a refetched page stands for its own path alone."""
+
+    def __init__(self, warehouse: Warehouse, report: Report):
+        super().__init__(crawl_archive(warehouse), Stamps(warehouse, "training_signups", "state"), report)
+        self._table = signup_table(warehouse)
+
+    def captures(self, pages: DataFrame) -> DataFrame:
+        # Page ids rise with the time of fetching.
+        return pages.groupBy(STATE_DAY).agg(F.max("page_id").alias("stamp"), F.count("*").alias("parts"))
+
+    def write(self, chosen: DataFrame, days: Snapshots) -> None:
+        crawl = self.archive.pages(days)
+        rosters = checkpoint(signups.expected_rosters(crawl))
+        self._table.replace_snapshots(signups.signup_rows(rosters), days)
+        _report_gaps(crawl, rosters, self.report)
+
+
 def sync_trainings(inputs: Inputs, warehouse: Warehouse, states: Collection[str] | None = None) -> Outcome:
-    """Replace each newly crawled state-day by its signups. A missing page costs only its own rows, and is reported."""
-    report, crawl = Report(warehouse, "training_sync"), in_states(inputs.training_pages, states)
-    # Page ids rise with the time of fetching.
-    crawled = crawl.groupBy("as_of_date", "state").agg(F.max("page_id").alias("stamp"), F.count("*").alias("parts"))
-
-    def write(chosen: DataFrame, days: Snapshots) -> None:
-        due = restrict(crawl, chosen.select("as_of_date", "state"), prune_on="as_of_date")
-        rosters = checkpoint(signups.expected_rosters(due))
-        signup_table(warehouse).replace_snapshots(signups.signup_rows(rosters), days)
-        _report_gaps(due, rosters, report)
-
-    land_due(crawled, Stamps(warehouse, "training_signups", "state"), report, write)
+    """Replace each state-day that has new pages by its signups. A missing page costs its own rows, and is reported."""
+    report = Report(warehouse, "training_sync")
+    CrawlLanding(warehouse, report).land(inputs.training_pages, states)
     return report.close()
 
 

@@ -1,9 +1,11 @@
-"""Looking at paths and keeping small marker files, on whatever file system Spark is configured for.
+"""Looking at paths and keeping small markers and notes, on whatever file system Spark is configured for.
 
 There is deliberately no way to delete here. Stored rows only ever go when Spark overwrites them.
 """
 
+import json
 import re
+from contextlib import closing, suppress
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -21,6 +23,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below the folder that match a glob pattern, relative to it. No file is opened."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    paths = (match.getPath().toString() for match in file_system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark's file listings spell it: absolute, with its scheme, and without a final slash."""
     file_system, location = _locate(spark, path)
@@ -45,17 +54,45 @@ class Marker:
         )
 
     def set(self) -> None:
-        self._write(b"set\n")
+        _write(self._file_system, self._location, b"set\n")
 
     def clear(self) -> None:
-        self._write(b"")
-
-    def _write(self, content: bytes) -> None:
-        stream = self._file_system.create(self._location, True)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        _write(self._file_system, self._location, b"")
+
+
+class Note:
+    """A small JSON value that outlives the application, and that a stop in mid-write leaves as it was.
+
+    It is written to two files by turns, each time with the next number, and the whole one with the greater number
+    counts. That takes no rename, so it holds on object stores too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def read(self):
+        """The value, or None if none was ever written."""
+        return self._newest()["value"]
+
+    def write(self, value) -> None:
+        number = self._newest()["number"] + 1
+        content = json.dumps({"number": number, "value": value}).encode()
+        _write(*_locate(self._spark, f"{self._path}.{number % 2}"), content)
+
+    def _newest(self) -> dict:
+        versions = [{"number": 0, "value": None}]
+        for turn in (0, 1):
+            file_system, location = _locate(self._spark, f"{self._path}.{turn}")
+            if file_system.exists(location):
+                with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+                    versions.append(json.loads(stream.readAllBytes()))
+        return max(versions, key=lambda version: version["number"])
+
+
+def _write(file_system, location, content: bytes) -> None:
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
 
 
 def _locate(spark: SparkSession, path: str):

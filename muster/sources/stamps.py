@@ -1,49 +1,58 @@
 """Which capture each stored snapshot came from, so that landing can go by capture time and not by order of arrival."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muster.operators.small import local_rows
 from muster.operators.snapshots import top_row
 from muster.sources.storage import Warehouse
 
+_OPTIONAL = {"settings": "0L", "filled": "cast(NULL AS array<string>)"}
+
 
 class Stamps:
     """A log of what has been landed into one table: an entry for every scope-day that was replaced, even by no rows.
 
-    A capture is described by its ``as_of_date``, its scope, the ``stamp`` at which it was taken, how many ``parts``
-    (pages or rows) of it were delivered, and a hash of the ``settings`` by which it is read. Rows that a table was
-    seeded with have no entry, and so yield to any capture.
+    A capture is described by its ``as_of_date``, its scope, the ``stamp`` at which it was taken, and how many ``parts``
+    (kept pages, or rows) it has. It may add a hash of the ``settings`` by which it is read, and which of its tables or
+    tabs are ``filled``. Rows that a table was seeded with have no entry or one without a stamp, and yield to any capture.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, scope: str, scope_type: str = "string"):
         self.key = ["as_of_date", scope]
-        schema = f"as_of_date date, {scope} {scope_type}, stamp bigint, parts bigint, settings bigint, version int"
-        self.table = warehouse.table(f"stamps/{name}", schema)
+        self._key_schema = f"as_of_date date, {scope} {scope_type}"
+        entry = "stamp bigint, parts bigint, settings bigint, filled array<string>, version int"
+        self.table = warehouse.table(f"stamps/{name}", f"{self._key_schema}, {entry}")
 
     def standing(self) -> DataFrame:
         """The capture that each scope-day holds now."""
         return top_row(self.table.read(), self.key, ["version"])
 
-    def due(self, captures: DataFrame) -> DataFrame:
-        """Of one capture per scope-day, those that would change what is stored, each with its next ``version``.
+    def due(self, captures: DataFrame, regardless: Collection[tuple] = ()) -> DataFrame:
+        """Of one capture per scope-day, those to be stored, each with its ``version`` and the stamp that it ``replaces``.
 
         A capture is due if it is newer than the standing one, or is that one with more parts or other settings. It is
-        also due if the standing one is in its optional list of ``withdrawn`` stamps. Rows without a stamp pass through.
+        also due if the standing one is in its optional list of ``withdrawn`` stamps. Rows without a stamp pass through,
+        and so do those of the scope-days that are due ``regardless``.
         """
-        if "settings" not in captures.columns:
-            captures = captures.withColumn("settings", F.lit(0).cast("bigint"))
+        absent = {name: F.expr(value) for name, value in _OPTIONAL.items() if name not in captures.columns}
+        captures = captures.withColumns(absent)
         if not self.table.exists():
-            return captures.withColumn("version", F.lit(1))
+            return captures.selectExpr("*", "1 AS version", "bigint(NULL) AS replaces")
         standing = self.standing().select(*self.key, F.struct("stamp", "parts", "settings", "version").alias("old"))
+        forced = local_rows(captures.sparkSession, regardless, self._key_schema).withColumn("is_forced", F.lit(True))
         reasons = [
-            "old IS NULL OR stamp IS NULL OR stamp > old.stamp",
+            "is_forced OR old.stamp IS NULL OR stamp IS NULL OR stamp > old.stamp",
             "stamp = old.stamp AND (parts > old.parts OR parts = old.parts AND settings IS DISTINCT FROM old.settings)",
             "array_contains(withdrawn, old.stamp)" if "withdrawn" in captures.columns else "false",
         ]
         return (
             captures.join(standing, self.key, "left")
+            .join(forced, self.key, "left")
             .where(" OR ".join(reasons))
-            .select(*captures.columns, (F.zeroifnull("old.version") + 1).alias("version"))
+            .selectExpr(*captures.columns, "zeroifnull(old.version) + 1 AS version", "old.stamp AS replaces")
         )
 
     def record(self, landed: DataFrame) -> None:

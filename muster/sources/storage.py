@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from pyspark.sql.types import StructType
 from muster.operators.joins import lookup
 from muster.operators.small import collect_small, local_rows, restrict
 from muster.session import checkpoint, scratch_folder, tuned
-from muster.sources.paths import Marker, exists
+from muster.sources.paths import Marker, exists, subfolders
+
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager:
@@ -60,12 +63,11 @@ class Table:
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of these dates, of a table partitioned first by ``as_of_date``. No other date's folder is listed."""
-        folders = [folder for day in sorted(days) if exists(self.spark, folder := f"{self.path}/as_of_date={day}")]
-        if not folders:
-            return local_rows(self.spark, [], self.schema)
-        with listing_per_core(self.spark):
-            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(self.schema.names).fillna("", self.partition_by)
+        return self._read_folders(self.day_folders(days))
+
+    def day_folders(self, days: Collection[date]) -> list[str]:
+        """The folders that there are for these dates."""
+        return [folder for day in sorted(days) if exists(self.spark, folder := f"{self.path}/as_of_date={day}")]
 
     def append(self, rows: DataFrame) -> None:
         self._save(self._laid_out(rows), self.path, "append")
@@ -168,6 +170,13 @@ class Table:
         rows = rows.select(self.schema.names)
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_rows(self.spark, [], self.schema)
+        with listing_per_core(self.spark):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(self.schema.names).fillna("", self.partition_by)
+
     def _load(self, path: str) -> DataFrame:
         with listing_per_core(self.spark):
             return self.spark.read.schema(self.schema).parquet(path)
@@ -184,6 +193,16 @@ class SnapshotTable(Table):
         super().__init__(spark, path, schema, ["as_of_date", scope])
         self.scope = scope
 
+    def snapshots(self, days: Collection[date] | None = None) -> set[tuple[date, str]]:
+        """The (date, scope) pairs that have rows, on all dates or on some. They are read off the folders' names."""
+        return set(self._snapshot_folders(days))
+
+    def read_snapshots(self, snapshots: Collection[tuple[date, str]]) -> DataFrame:
+        """The rows of these (date, scope) pairs. No other snapshot's files are listed."""
+        folders = self._snapshot_folders({day for day, _ in snapshots})
+        literal = (re.sub(r"[\[\]{}]", r"\\\g<0>", folders[found]) for found in folders.keys() & snapshots)
+        return self._read_folders([f"{self.path}/{folder}" for folder in literal])
+
     def replace_snapshots(self, rows: DataFrame, snapshots: Collection[tuple[date, str]]) -> None:
         """Make ``rows`` the content of the given (date, scope) snapshots, emptying those that get none.
 
@@ -199,6 +218,14 @@ class SnapshotTable(Table):
             scopes = [scope for other_day, scope in unfilled if other_day == day]
             self._day(day).empty_partitions(F.coalesce(self.scope, F.lit("")).isin(scopes))
 
+    def _snapshot_folders(self, days: Collection[date] | None) -> dict[tuple[date, str], str]:
+        folders = {}
+        for wanted in ["*"] if days is None else days:
+            for folder in subfolders(self.spark, self.path, f"as_of_date={wanted}/{self.scope}=*"):
+                day, scope = (unquote(name.partition("=")[2]) for name in folder.split("/"))
+                folders[date.fromisoformat(day), "" if scope == _EMPTY_PARTITION else scope] = folder
+        return folders
+
     def _day(self, day: date) -> Table:
         """One day as a table of its own, which can be opened without listing all the others."""
         schema = StructType([field for field in self.schema if field.name != "as_of_date"])

@@ -47,6 +47,27 @@ def admin_page(path: str, html: str | None, on: int = 20, state: str = "PA") ->
     return {"page_id": next(_ids), "as_of_date": day(on), "state": state, "path": path, "html": html}
 
 
+def listing(*trainings: tuple) -> str:
+    """A list page, from each training's id, name and total."""
+
+    def row(number, name: str, total: int) -> str:
+        cells = [f"<a class='name' href='/trainings/{number}'>{name}</a>", "", "", "", "Open", total]
+        return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
+
+    body = "".join(row(*training) for training in trainings)
+    return f"<table><thead>{row(99, 'In the head', 0)}</thead><tbody>{body}</tbody></table>"
+
+
+def roster(*registrations: tuple) -> str:
+    """A roster page, from each registration's id and labelled lines."""
+
+    def section(number, *lines: str) -> str:
+        control = f'<a phx-value-id="{number}" phx-click="cancel_registration">Remove</a>'
+        return "<section>" + "".join(f"<p>{line}</p>" for line in lines) + control
+
+    return "<section><p>email: summary@x.example</p></section>" + "".join(section(*each) for each in registrations)
+
+
 def base(key: str, tables: Mapping[str, list], base_type: str = "field_report", state: str = "PA", **columns) -> dict:
     """A registry row whose id is its key. A field is a name, or a name and a type."""
     schemas = [

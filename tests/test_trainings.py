@@ -7,24 +7,7 @@ import pytest
 from muster.jobs.report import findings_table
 from muster.jobs.training_sync import signup_table, sync_trainings
 from muster.plans.trainings import queries
-from tests.builders import account, admin_page, day, only, rows
-
-
-def listing(*trainings: tuple) -> str:
-    def row(number, name: str, total: int) -> str:
-        cells = [f"<a class='name' href='/trainings/{number}'>{name}</a>", "", "", "", "Open", total]
-        return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
-
-    body = "".join(row(*training) for training in trainings)
-    return f"<table><thead>{row(99, 'In the head', 0)}</thead><tbody>{body}</tbody></table>"
-
-
-def roster(*registrations: tuple) -> str:
-    def section(number, *lines: str) -> str:
-        control = f'<a phx-value-id="{number}" phx-click="cancel_registration">Remove</a>'
-        return "<section>" + "".join(f"<p>{line}</p>" for line in lines) + control
-
-    return "<section><p>email: summary@x.example</p></section>" + "".join(section(*each) for each in registrations)
+from tests.builders import account, admin_page, day, listing, only, roster, rows
 
 
 @pytest.fixture
