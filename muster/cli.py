@@ -63,7 +63,7 @@ class Call:
     def warehouse(self) -> Warehouse:
         if self.args.warehouse is None:
             raise ValueError(f"{self.args.command} needs --warehouse")
-        return Warehouse(self.spark, self.args.warehouse)
+        return Warehouse(self.spark, self.args.warehouse, self.args.database)
 
     @property
     def landed(self) -> Inputs:
@@ -120,9 +120,12 @@ def _sync_trainings(call: Call) -> Result:
     },
 )
 def _capture_bases(call: Call) -> Result:
-    """Write the bases' typed tables and their verbatim history."""
+    """Land the bases' verbatim history, refresh the typed tables that are outdated, and show what became of each."""
     inputs = with_landed_users(call.inputs, call.warehouse)
-    return BaseCapture(inputs, call.warehouse, call.args.bases, call.args.table).run()
+    capture = BaseCapture(inputs, call.warehouse, call.args.bases, call.args.table)
+    outcome = capture.run()
+    capture.table_summary().drop("column_types").orderBy("typed_table").show(call.args.show, truncate=60)
+    return outcome
 
 
 @_command("capture-boards", _DRY_RUN)
@@ -271,7 +274,7 @@ def _query(call: Call) -> Result:
     rows = query(call.spark, call.landed, **dated)
     if not call.args.save:
         return rows
-    call.warehouse.table(f"reports/{call.args.name}", rows.schema).replace(rows)
+    print("saved in", call.warehouse.versioned(f"reports/{call.args.name}").replace(rows).path)
 
 
 @_command(
@@ -292,6 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--inputs", required=True, metavar="FOLDER", help="where the input tables are")
     common.add_argument("--warehouse", metavar="FOLDER", help="where the jobs keep their tables and extracts")
+    common.add_argument("--database", default=Warehouse.database, help="where tables get their names: %(default)s")
     common.add_argument("--show", type=int, default=60, metavar="ROWS", help="how many rows of a result to print")
 
     parser = argparse.ArgumentParser(prog="muster", description=__doc__)

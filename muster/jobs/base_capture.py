@@ -1,6 +1,6 @@
 """Capturing the record bases twice over: as typed tables for querying, and verbatim for looking back."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from muster.jobs.landing import Snapshots, land_due
 from muster.jobs.publish import publish_views, refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
+from muster.jobs.typed_tables import Run, TypedRefresh, describe_by_name, typed_table
 from muster.operators.joins import lookup
 from muster.operators.small import broadcast_if_small, collect_small, local_rows, restrict
 from muster.operators.snapshots import top_row
@@ -15,11 +16,9 @@ from muster.parallel import concurrently
 from muster.plans.bases import typed
 from muster.plans.bases.catalog import Bases, PlannedTable, is_valid_base_key
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
-from muster.session import scratch_folder
 from muster.sources.inputs import Inputs, StoredInputs
-from muster.sources.paths import exists
 from muster.sources.stamps import Stamps
-from muster.sources.storage import SnapshotTable, Table, Warehouse
+from muster.sources.storage import SnapshotTable, Warehouse
 
 HISTORY_SCHEMA = """
     as_of_date date, base_id string, base_key string, base_type string, state string, table_name string,
@@ -49,9 +48,10 @@ def records_with_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return history.unionByName(lookup(given, outdone, base_day, "left_anti"))
 
 
-def typed_table_path(warehouse: Warehouse, typed_table: str) -> str:
-    """Where a typed table is stored. Its files carry its schema, which changes with the base."""
-    return warehouse.path(f"bases/{typed_table}")
+def newest_runs(warehouse: Warehouse) -> dict[str, Run]:
+    """The newest run that the history has of each base, by base id."""
+    newest = top_row(history_stamps(warehouse).table.read(), ["base_id"], ["stamp", "parts"])
+    return {run["base_id"]: (run["stamp"], run["parts"]) for run in collect_small(newest, "bases")}
 
 
 class BaseCapture:
@@ -69,7 +69,7 @@ class BaseCapture:
         self._warehouse = warehouse
         self._table_key = table_key
         self._report = Report(warehouse, "base_capture")
-        self._misfits: dict[tuple[str, str], int] = {}
+        self._refresh = TypedRefresh(warehouse, self._report)
 
         tables = Bases(inputs.base_sources, inputs.base_records).tables
         if unknown := set(base_keys or ()) - {table.base_key for table in tables}:
@@ -81,7 +81,8 @@ class BaseCapture:
         if table_key is not None and all(table.table_key != table_key for table in self._tables):
             raise ValueError(f"no captured table has the key {table_key!r}")
 
-    def run(self, history_only: bool = False) -> Outcome:
+    def run(self, history_only: bool = False, with_views: bool = True) -> Outcome:
+        """Land the new runs in the history, refresh the typed tables from it, and publish the canonical views."""
         for key in sorted(key for key in self._base_keys.values() if not is_valid_base_key(key)):
             self._report.note(FAILURE, "bad_base_key", key, "use a-z first, then a-z, digits and single underscores")
         valid = {base_id: key for base_id, key in self._base_keys.items() if is_valid_base_key(key)}
@@ -91,25 +92,32 @@ class BaseCapture:
             return self._report.close()
 
         layer = InterfaceLayer(StoredInputs(self._warehouse.root, self._with_history))
-        recorded = sorted(key for base_id, key in valid.items() if base_id not in unwritten)
-        self._report.isolate(recorded, lambda keys: self._write_typed(layer.bases, keys))
+        recorded = [table for table in self._typed_tables if table.base_id not in unwritten]
+        self._refresh.run(layer.bases, recorded, newest_runs(self._warehouse))
         self._report_columns()
         try:
-            publish_views(layer, CANONICAL_VIEWS)
+            publish_views(layer, CANONICAL_VIEWS if with_views else ())
         except Exception as error:
             self._report.note(FAILURE, "views_not_refreshed", "canonical views", describe(error))
         return self._report.close()
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """The typed tables of this capture as they are stored, by name."""
-        spark = self._spark
-        names = [table.typed_table for table in self._typed_tables]
-        paths = {name: path for name in names if exists(spark, path := typed_table_path(self._warehouse, name))}
-        return dict(zip(paths, concurrently(spark, lambda path: spark.read.parquet(path), paths.values())))
+        names = self._stored_names()
+        return dict(zip(names, concurrently(self._spark, lambda name: typed_table(self._warehouse, name).read(), names)))
+
+    def table_summary(self, session: SparkSession | None = None) -> DataFrame:
+        """Per typed table: this run's ``action``, and what a session, by default this one, finds under its name."""
+        session = session or self._spark
+        actions = local_rows(session, self._refresh.actions.items(), "typed_table string, action string")
+        return actions.join(describe_by_name(session, self._warehouse, self._stored_names()), "typed_table", "left")
 
     def column_summary(self) -> DataFrame:
-        """Per stored column: its type, its table's size, how many values it has, and this run's misfits."""
-        return typed.column_summary(self._spark, self.stored_tables(), self._misfits)
+        """Per stored column: its type, its table's size, how many values it has, and how many did not fit."""
+        return typed.column_summary(self._spark, self.stored_tables(), self._refresh.misfits)
+
+    def _stored_names(self) -> list[str]:
+        return [t.typed_table for t in self._typed_tables if typed_table(self._warehouse, t.typed_table).standing()]
 
     @property
     def _typed_tables(self) -> list[PlannedTable]:
@@ -151,32 +159,13 @@ class BaseCapture:
 
         return land_due(last_runs, history_stamps(self._warehouse), self._report, write)
 
-    def _write_typed(self, bases: Bases, base_keys: Sequence[str]) -> None:
-        spark, tables = self._spark, [table for table in self._typed_tables if table.base_key in base_keys]
-
-        # All payloads are parsed in one pass and staged by table, so each table's write reads only its own.
-        records = typed.undecided_records(bases, tables)
-        staging = Table(spark, scratch_folder(spark, "typed"), records.schema, ["typed_table"])
-        staging.replace(records)
-        staged = staging.read()
-        self._misfits.update(typed.tally_misfits(staged))
-        landed = typed.as_landed(tables, self._misfits)
-
-        def write(chosen: Sequence[PlannedTable]) -> None:
-            for table in chosen:
-                rows = typed.wide_table(staged, table)
-                Table(spark, typed_table_path(self._warehouse, table.typed_table), rows.schema).replace(rows)
-
-        concurrently(spark, lambda table: self._report.isolate([table], write, lambda t: t.typed_table), landed)
-        staging.replace(local_rows(spark, [], records.schema))
-
     def _report_columns(self) -> None:
         for table in self._typed_tables:
             for column in table.columns:
                 where = f"{table.typed_table}.{column.column_name}"
                 if column.collided:
                     self._report.note(WARNING, "name_collision", where, f"holds the field {column.field_name!r}")
-                if misfits := self._misfits.get((table.typed_table, column.column_name)):
+                if misfits := self._refresh.misfits.get((table.typed_table, column.column_name)):
                     self._report.note(WARNING, "failed_cast", where, f"{misfits} values are not {column.planned_type}")
 
 

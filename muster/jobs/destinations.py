@@ -22,6 +22,7 @@ from muster.program import RUN_DATE
 from muster.session import checkpoint
 from muster.sources.inputs import Inputs
 from muster.sources.storage import Table, Warehouse
+from muster.sources.versioned import VersionedTable
 
 MONITORED_TIME = timedelta(days=7)
 
@@ -33,10 +34,10 @@ def merged_table(warehouse: Warehouse) -> Table:
     return warehouse.table("destinations", f"{_RECORD}, outcome string, merged_at timestamp", ["base_key"])
 
 
-def rekeyed_table(warehouse: Warehouse) -> Table:
+def rekeyed_table(warehouse: Warehouse) -> VersionedTable:
     """Each target's records with normalized keys, and what was done to each."""
     schema = f"{_RECORD}, key_field string, old_key string, action string"
-    return warehouse.table("rekeyed_destinations", schema, ["base_key"])
+    return warehouse.versioned("rekeyed_destinations", schema)
 
 
 def flagged_key_log(warehouse: Warehouse) -> Table:

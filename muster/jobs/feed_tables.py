@@ -15,7 +15,8 @@ from muster.plans.portal import pulls
 from muster.plans.portal.pulls import CLAIMS, OFFERS, USERS, Feed
 from muster.plans.upserts.targets import upsert_sources
 from muster.sources.inputs import Inputs
-from muster.sources.storage import Table, Warehouse
+from muster.sources.storage import Warehouse
+from muster.sources.versioned import VersionedTable
 
 CURRENT_CLAIMS = "current_claims"
 
@@ -60,7 +61,7 @@ def fan_out_feeds(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def reload_claims(inputs: Inputs, warehouse: Warehouse, destination: str = CURRENT_CLAIMS) -> Table:
+def reload_claims(inputs: Inputs, warehouse: Warehouse, destination: str = CURRENT_CLAIMS) -> VersionedTable:
     """Replace the warehouse's ``destination`` table by the claims of all states that have an upsert target.
 
     If not one of them has a claim, the portal is more likely down than deserted, and the old table stays.
@@ -68,7 +69,7 @@ def reload_claims(inputs: Inputs, warehouse: Warehouse, destination: str = CURRE
     pages = pulls.feed_pages(inputs.portal_pulls, CLAIMS)
     newest = pulls.newest_pulls(pages).join(upsert_sources(inputs.base_sources), "state", "left_semi")
     claims = pulls.typed_records(pulls.pages_of(pages, newest), CLAIMS).select(*CLAIMS.columns, "state")
-    table = warehouse.table(destination, claims.schema)
+    table = warehouse.versioned(destination, claims.schema)
     if not claims.isEmpty():
         table.replace(claims)
     return table

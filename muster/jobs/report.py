@@ -107,7 +107,7 @@ class Report:
         """Store the findings, log how many there are of each kind, and give the outcome."""
         table = findings_table(self._warehouse, self._job)
         noted = local_rows(self._warehouse.spark, self._noted, FINDING_SCHEMA).coalesce(1)
-        table.replace(stack(noted, *self._found))
+        table.overwrite(stack(noted, *self._found))
         if self._found:
             counted = collect_small(table.read().groupBy("severity", "kind").count(), "kinds of finding")
             kinds = {(row["severity"], row["kind"]): row["count"] for row in counted}

@@ -34,7 +34,7 @@ class MergeLog:
         level = 0
         while True:
             batch_no, slot = divmod(batch_no, SLOTS)
-            self._part(f"level={level}/slot={slot}").replace(changes)
+            self._part(f"level={level}/slot={slot}").overwrite(changes)
             if slot < SLOTS - 1:
                 return
             changes = self._merge(self._part(f"level={level}").read())

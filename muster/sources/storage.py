@@ -16,6 +16,7 @@ from muster.operators.joins import lookup
 from muster.operators.small import collect_small, local_rows, restrict
 from muster.session import checkpoint, scratch_folder, tuned
 from muster.sources.paths import Marker, exists, subfolders
+from muster.sources.versioned import VersionedTable
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -72,8 +73,8 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._save(self._laid_out(rows), self.path, "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Empty the table and then write it. Where the old rows must survive a failure, use a versioned table."""
         self._save(self._laid_out(rows), self.path, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -234,7 +235,7 @@ class SnapshotTable(Table):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The folder below which jobs keep their tables and extracts.
+    """The folder below which jobs keep their tables and extracts, and the ``database`` in which they name some.
 
     Everything is written to a plainly named subfolder, so no write can replace the folder itself or
     anything beside it.
@@ -242,11 +243,12 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    database: str = "default"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in the cluster's shared folder, with a database of its own."""
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
         if not re.fullmatch(r"[a-z][a-z0-9_]*(/[a-z][a-z0-9_]*)*", name):
@@ -258,5 +260,8 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by, rebalance)
 
+    def versioned(self, name: str, schema: str | StructType | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), schema)
+
     def snapshots(self, name: str, schema: str | StructType, scope: str) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(name), schema, scope)

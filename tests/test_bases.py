@@ -7,7 +7,7 @@ import pytest
 from muster.jobs.base_capture import BaseCapture, history_table
 from muster.jobs.report import findings_table
 from muster.plans.bases import queries
-from muster.sources.storage import Table
+from muster.sources.versioned import VersionedTable
 from tests.builders import account, at, base, day, only, record, rows
 
 QUIZ, INCIDENTS, PEOPLE, PLACES = "Quiz Responses", "Incident Reports", "Shifted Volunteers", "Polling Places"
@@ -216,15 +216,15 @@ def test_one_misfit_turns_its_column_into_text(spark, typed_bases, warehouse):
 
 
 def test_a_table_that_cannot_be_written_costs_only_itself(typed_bases, warehouse, monkeypatch):
-    replace = Table.replace
+    replace = VersionedTable.replace
 
-    def fail_for_one(table: Table, content) -> None:
+    def fail_for_one(table: VersionedTable, *content):
         if table.path.endswith("pa__sites"):
             raise OSError("disk full")
-        replace(table, content)
+        return replace(table, *content)
 
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "replace", fail_for_one)
+        patch.setattr(VersionedTable, "replace", fail_for_one)
         capture = BaseCapture(typed_bases, warehouse, ["pa", "oh"])
         assert capture.run().failures == 1
     assert sorted(capture.stored_tables()) == ["oh__sites", "pa__empty"]

@@ -140,7 +140,7 @@ def test_commands_build_on_what_earlier_ones_landed(spark, morning, warehouse, c
     assert rows(daily.day_summary(warehouse, day(20)), "row_count") == [3]
 
     assert run("query", "users_current", "--save") == 0
-    assert rows(spark.read.parquet(warehouse.path("reports/users_current")), "email") == ["a,b", "pad", "stored wi"]
+    assert rows(warehouse.versioned("reports/users_current").read(), "email") == ["a,b", "pad", "stored wi"]
     assert run("publish", "--views", "users_current", "--sql", "SELECT upper(email) FROM users_current") == 0
     assert "STORED WI" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="2"):
