@@ -13,9 +13,8 @@ from muster.llm.bpe import encode_verified, load_vocabulary
 from muster.llm.line_spread import remove_widespread_lines
 from muster.llm.mixing import interleave, tempered_mixture
 from muster.llm.near_duplicates import drop_near_duplicates
-from muster.llm.quality import apply_quality_rules
+from muster.llm.quality import apply_quality_rules, enough_is_left
 from muster.llm.tables import read_table, stored
-from muster.llm.words import has_word
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -26,9 +25,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave each line that many sources share only in its first document, and drop the documents this empties."""
+    """Leave each line that many sources share only in its first document, and drop the documents this hollows out.
+
+    What would be left of such a mirror is too little for the next stage to know it for a copy.
+    """
     cleaned = remove_widespread_lines(docs, keep_first=True)
-    return _with_clean_text(cleaned.where((F.col("n_removed") == 0) | has_word(F.col("clean_text"))))
+    return _with_clean_text(cleaned.where((F.col("n_removed") == 0) | enough_is_left(F.col("text"), F.col("clean_text"))))
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,14 +39,20 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin the large sources to shares that follow the square roots of their sizes, and interleave them all."""
-    return interleave(docs, tempered_mixture(docs)).where("in_mix").orderBy("position").select(DOCUMENT_COLUMNS)
+    """Keep the blocks that get a slot in a mix whose shares follow the square roots of the sources' sizes."""
+    return interleave(docs, tempered_mixture(docs)).where("in_mix").select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``, and tell whether decoding them is ``lossless``."""
-    encoded = docs.withColumn("coded", encode_verified("text", load_vocabulary()))
-    return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(coded.token_ids)) AS n_tokens", "coded.*")
+    """The mix in the order of its ``position``, each text as ``token_ids`` with whether decoding them is ``lossless``.
+
+    Stored documents keep neither an order nor a position. But each source's weight is the number of blocks that it
+    kept, so scheduling the kept documents at their own shares puts every one back into the very slot that it was given.
+    """
+    mix = interleave(docs, tempered_mixture(docs, exponent=1)).orderBy("position")
+    return mix.withColumn("coded", encode_verified("text", load_vocabulary())).selectExpr(
+        "doc_id", "position", "lang", "source", "bigint(size(coded.token_ids)) AS n_tokens", "coded.*"
+    )
 
 
 STAGES = [

@@ -32,6 +32,7 @@ def remove_widespread_lines(
 
     Every row comes back, also if repeated or emptied, and no rows give no rows. A null site counts as no site, though
     its documents lose lines like any other. A null text stays null and has no lines. A null id is never the first.
+    A column with an added one's name is replaced.
     """
     occurrences = stored(line_occurrences(docs, site), "lines")
     doomed = lookup(occurrences, stored(widespread_lines(occurrences, min_sites), "widespread"), ["line"], "inner")

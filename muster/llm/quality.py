@@ -55,7 +55,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     - ``lost_chars`` is the part of ``word_chars`` that went with them.
 
     Each row is judged whole and by itself: repeated rows repeat, no rows give no rows, and other columns pass
-    through, null or not. A null text is empty, and so has counts of zero and is rejected. Blank lines stay.
+    through, null or not, unless an added one has their name and replaces them. A null text is empty, and so has counts
+    of zero and is rejected. Blank lines stay.
     """
     text = F.col("text")
     judged = packed(docs, text=whole_text()).withColumns(
@@ -85,6 +86,12 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return unpacked(measured, {name: F.col(name) for name in [*measures, "clean_text"]} | verdicts)
 
 
+def enough_is_left(text: Column, clean_text: Column, rules: QualityRules = QualityRules()) -> Column:
+    """Whether a text from which another step has removed lines is still long enough, and has not lost too much."""
+    before, left = (_word_chars(version).cast("long") for version in (text, clean_text))
+    return (F.size(words(clean_text)) >= rules.min_words) & (100 * left >= (100 - rules.max_lost_percent) * before)
+
+
 def _fault(line: Column, rules: QualityRules) -> Column:
     """The first of :data:`LINE_RULES` that the line fails, or null."""
 

@@ -1,10 +1,14 @@
 """The stages, one after another and each on odd rows."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from muster.llm.bpe import decode, load_vocabulary
-from tests.builders import rows
+from muster.llm.mixing import BLOCK_ROWS
+from muster.llm.queries import source_mix
+from tests.builders import rows, settings
 from tests.llm.corpus import COLUMNS, ODD_ROWS, cluttered, documents, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -29,6 +33,27 @@ def test_every_stages_decisions_reach_the_tokens(spark, tmp_path):
     assert sum(doc_id >= 100 for doc_id in texts) == 21 * 4
 
 
+def test_the_result_is_the_scheduled_mix_over_several_files(spark, tmp_path):
+    sizes = {"large": 400, "medium": 90, "small": 21, None: 6}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    content = [(n, prose(n, 12), source) for n, source in enumerate(sources)]
+    documents(spark, content).repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tokens = corpus_pipeline.run(spark, str(tmp_path))
+
+    scheduled = source_mix(spark, str(tmp_path)).where("in_mix")
+    assert len(tokens.inputFiles()) > 1 and rows(tokens, "position", "doc_id") == rows(scheduled, "position", "doc_id")
+    order = list({position // BLOCK_ROWS: source for position, source in rows(tokens, "position", "source")}.values())
+    for source, blocks in Counter(order).items():
+        assert all(abs(order[:slots].count(source) - blocks * slots / len(order)) < 1 for slots in range(len(order)))
+
+
+def test_mirrors_that_differ_in_one_line_leave_one_document_and_no_stubs(spark):
+    story = "\n".join(prose(n, 40) for n in range(10))
+    mirrors = documents(spark, [(n, f"{story}\nSeen at {source}.", source) for n, source in enumerate("abcdef")])
+    assert rows(STAGES["line_dedup"](spark, mirrors, ""), "doc_id", "text") == [(0, f"{story}\nSeen at a.")]
+
+
 @pytest.mark.parametrize(
     "name, kept",
     [
