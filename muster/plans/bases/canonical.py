@@ -11,6 +11,7 @@ from muster.functions import json_text as json
 from muster.functions.identity import PERSON
 from muster.operators.joins import lookup, stack
 from muster.operators.sharing import fence
+from muster.operators.sieve import may_be_among
 from muster.operators.small import local_rows
 from muster.operators.snapshots import without_copies
 from muster.parallel import concurrently
@@ -136,30 +137,40 @@ def _linked_part(entity: Entity, link: Link) -> str:
     return f"{entity.name}.{link.name}"
 
 
-def _values(bases: Bases, routes: Iterable[tuple]) -> DataFrame:
-    """For each of the :func:`_routes`, the ``values`` of its fields in each current record of its table."""
+def _values(bases: Bases, routes: Iterable[tuple], wanted: Column | str = "true") -> DataFrame:
+    """For each of the :func:`_routes`, the ``values`` of its fields in each current, ``wanted`` record of its table."""
     schema = """part string, owner string, state string, base_key string, field_names array<string>,
         constants array<string>"""
-    records = bases.routed(routes, schema).withColumn("values", field_values("field_names"))
+    records = bases.routed(routes, schema).where(wanted).withColumn("values", field_values("field_names"))
     narrow = records.drop("fields", "field_names", "table_name", "as_of_date")
     return without_copies(narrow, ["record_id", "base_id", "part", "owner"])
 
 
 def _read_alone(bases: Bases, entity: Entity) -> DataFrame:
-    return _records(entity, {part: _values(bases, routes) for part, routes in _routes(bases, entity).items()})
+    """The entity's records. Of the tables that fill them in, the records that none of them links to are not parsed."""
+    routes = _routes(bases, entity)
+    links = [link for link in entity.links if _linked_part(entity, link) in routes]
+    own = _values(bases, routes[entity.name])
+    values = {entity.name: fence(own) if links else own}
+    for link in links:
+        part, ids = _linked_part(entity, link), values[entity.name].select("base_id", _linked_id(entity, link))
+        values[part] = _values(bases, routes[part], may_be_among(["base_id", "record_id"], ids))
+    return _records(entity, values)
 
 
-def _records(entity: Entity, values: Mapping[str, DataFrame]) -> DataFrame:
-    """The entity's records, from the :func:`_values` of each of its parts."""
+def _linked_id(entity: Entity, link: Link) -> Column:
+    """The first record id that a link holds, from the ``values`` of the entity's own records."""
+    value = F.col("values")[len(entity.attributes) + list(entity.links).index(link)]
+    return json.string(F.get(json.items(value), 0)).alias(link.name)
 
-    def first_id(index: int) -> Column:
-        return json.string(F.get(json.items(F.col("values")[index]), 0))
 
+def _records(entity: Entity, values: Mapping[str, DataFrame]) -> DataFrame:
+    """The entity's records, from the :func:`_values` of each of its parts."""
     names = [attribute.name for attribute in entity.attributes]
     records = (
         values[entity.name]
         .withColumn("texts", F.zip_with("constants", F.transform("values", json.text), F.ifnull))
-        .withColumns({link.name: first_id(len(names) + index) for index, link in enumerate(entity.links)})
+        .withColumns({link.name: _linked_id(entity, link) for link in entity.links})
         .selectExpr("*", "created_time AS created_at", *_named_texts(names))
     )
     for link in entity.links:

@@ -3,10 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from muster.jobs.base_capture import BaseCapture, history_table
 from muster.jobs.report import findings_table
-from muster.plans.bases import queries
+from muster.plans.bases import canonical, catalog, queries
 from muster.sources.versioned import VersionedTable
 from tests.builders import account, at, base, day, only, record, rows
 
@@ -124,6 +125,21 @@ def test_a_link_fills_only_the_columns_that_a_table_lacks(spark, linked_base):
     ]
 
 
+def test_a_record_that_nothing_links_to_is_never_parsed(spark, given, monkeypatch):
+    def refusing_the_unlinked(field_names: str):
+        return F.when(F.assert_true(~F.contains("fields", F.lit("unlinked"))).isNull(), catalog.field_values(field_names))
+
+    inputs = given(
+        base_sources=[base("pa", {"Checklist Submissions": ["Volunteer"], PEOPLE: ["Email"]})],
+        base_records=[
+            record("pa", "Checklist Submissions", "c1", {"Volunteer": ["v0"]}),
+            *(record("pa", PEOPLE, f"v{n}", {"Email": "unlinked" if n else "ada@x.example"}) for n in range(300)),
+        ],
+    )
+    monkeypatch.setattr(canonical, "field_values", refusing_the_unlinked)
+    assert rows(queries.checklist_submissions(spark, inputs), "volunteer_email") == ["ada@x.example"]
+
+
 def test_only_the_first_id_of_a_real_list_covers_a_place(spark, linked_base):
     coverage = queries.polling_place_coverage(spark, linked_base)
     assert rows(coverage, "name", "checklists", "incidents", "open_escalations") == [

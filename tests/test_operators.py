@@ -11,6 +11,7 @@ from muster.operators.components import connected_components
 from muster.operators.joins import lookup, salted_lookup
 from muster.operators.numbering import number_rows, sort_across
 from muster.operators.sharing import fence
+from muster.operators.sieve import BITS_SETTING, may_be_among
 from muster.operators.small import MAX_ROWS_SETTING, broadcast_if_small, collect_small, local_rows
 from muster.operators.snapshots import calendar, greatest_so_far, latest_snapshot, top_row
 from tests.builders import day, final_plan, rows, settings
@@ -25,6 +26,15 @@ def hot(spark):
     return spark.range(0, 30_000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
 
 
+@pytest.mark.parametrize("bits, others_at_most", [(1 << 20, 10), (8 * 3_000, 1_200), (1, 27_000)])
+def test_a_sieve_of_any_size_lets_every_wanted_key_pass_and_a_roomy_one_few_others(spark, bits, others_at_most):
+    keys = spark.range(30_000).selectExpr("id", "if(id = 0, NULL, string(id)) AS key")
+    with settings(spark, {BITS_SETTING: bits}):
+        passed = set(rows(keys.where(may_be_among(["key"], keys.where("id % 10 = 0").select("key"))), "id"))
+        assert rows(keys.where(may_be_among(["key"], keys.select("key").limit(0)))) == []
+    assert passed >= set(range(0, 30_000, 10)) and len(passed) <= 3_000 + others_at_most
+
+
 @pytest.mark.parametrize("max_rows", [0, 100], ids=["shuffled", "broadcast"])
 def test_each_scope_has_its_own_latest_snapshot(spark, max_rows):
     snapshots = [(day(19), "PA", 1), (day(20), "PA", 2), (day(20), "PA", 2), (day(19), "OH", 3), (day(9), "OH", 4)]
