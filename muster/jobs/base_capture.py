@@ -10,13 +10,13 @@ from muster.jobs.publish import publish_views, refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
 from muster.jobs.typed_tables import Run, TypedRefresh, describe_by_name, typed_table
 from muster.operators.joins import lookup
-from muster.operators.small import broadcast_if_small, collect_small, local_rows, restrict
+from muster.operators.small import broadcast_if_small, collect_small, hold_if_small, local_rows, restrict
 from muster.operators.snapshots import top_row
 from muster.parallel import concurrently
 from muster.plans.bases import typed
 from muster.plans.bases.catalog import Bases, PlannedTable, is_valid_base_key
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
-from muster.sources.inputs import Inputs, StoredInputs
+from muster.sources.inputs import Indexed, Inputs, StoredInputs
 from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
 
@@ -35,17 +35,23 @@ def history_stamps(warehouse: Warehouse) -> Stamps:
     return Stamps(warehouse, "record_history", "base_id")
 
 
-def records_with_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Each base-day's given records, or its stored history where that is of a later run or none were given."""
+def records_with_history(inputs: Inputs, warehouse: Warehouse) -> Indexed:
+    """Each base-day's given records, or its stored history where that is of a later run or none were given.
+
+    The index has the given records' keys, and for the history each run's tables from the stamps.
+    """
     base_day = ["base_id", "as_of_date"]
     given = inputs.or_empty("base_records")
     delivered = given.groupBy(base_day).agg(F.unix_micros(F.max("synced_at")).alias("delivered"))
     stored = history_stamps(warehouse).standing().join(delivered, base_day, "left")
-    outdone = broadcast_if_small(stored.where("delivered IS NULL OR delivered < stamp").select(base_day))
-    if outdone.isEmpty():
-        return given
+    runs = hold_if_small(stored.where("delivered IS NULL OR delivered < stamp").select(*base_day, "stamp", "filled"))
+    if runs.isEmpty():
+        return Indexed(given, given)
+    outdone = broadcast_if_small(runs.select(base_day))
     history = restrict(history_table(warehouse).read(), outdone, prune_on="as_of_date").select(given.columns)
-    return history.unionByName(lookup(given, outdone, base_day, "left_anti"))
+    given = lookup(given, outdone, base_day, "left_anti")
+    index = runs.selectExpr(*base_day, "timestamp_micros(stamp) AS synced_at", "explode_outer(filled) AS table_name")
+    return Indexed(index.unionByName(given.select(index.columns).distinct()), history.unionByName(given))
 
 
 def newest_runs(warehouse: Warehouse) -> dict[str, Run]:
@@ -126,10 +132,9 @@ class BaseCapture:
     def _with_history(self) -> Inputs:
         """Going on from the history means that a base which was not delivered today keeps its last records."""
         inputs = self._inputs.reopened()
-        return inputs.with_frames(
-            base_records=lambda: records_with_history(inputs, self._warehouse),
-            user_snapshots=lambda: inputs.or_empty("user_snapshots"),
-        )
+        if not inputs.has("user_snapshots"):
+            inputs = inputs.with_frames(user_snapshots=inputs.or_empty("user_snapshots"))
+        return inputs.with_frames(base_records=lambda: records_with_history(inputs, self._warehouse))
 
     def _write_history(self, base_keys: Mapping[str, str]) -> set[str]:
         """Store each base's last run of each day, if it is new, and return the ids of the bases for which that failed.
@@ -143,11 +148,14 @@ class BaseCapture:
             "base_id string, base_key string, base_type string, state string, table_name string, table_key string",
         )
         settings = F.xxhash64(F.sort_array(F.collect_list(F.struct(*captured.columns)))).alias("settings")
-        runs = records.groupBy("base_id", "as_of_date", "synced_at").agg(F.count("*").alias("parts"))
+        runs = records.groupBy("base_id", "as_of_date", "synced_at").agg(
+            F.count("*").alias("parts"), F.collect_set("table_name").alias("filled")
+        )
         last_runs = (
             top_row(runs.where(F.col("base_id").isin(sorted(base_keys))), ["base_id", "as_of_date"], ["synced_at"])
             .withColumn("stamp", F.unix_micros("synced_at"))
-            .join(captured.groupBy("base_id").agg(settings), "base_id", "left")
+            .join(captured.groupBy("base_id").agg(settings, F.collect_set("table_name").alias("kept")), "base_id", "left")
+            .withColumn("filled", F.array_intersect("filled", "kept"))
         )
 
         def write(chosen: DataFrame, days: Snapshots) -> None:

@@ -1,14 +1,17 @@
 """Reading the warehouse back as inputs, so that views see all history while the input folder has only today's."""
 
+from functools import partial
+
 from muster.jobs.base_capture import history_table, records_with_history
 from muster.jobs.board_capture import structure_table, task_table
 from muster.jobs.portal_landing import snapshot_table
-from muster.jobs.tracker_capture import cell_table
+from muster.jobs.tracker_capture import cell_table, indexed_cells
 from muster.jobs.training_sync import signup_table
 from muster.jobs.volunteer_export import target_table, targets_with_defaults
+from muster.operators.small import local_rows
 from muster.plans.portal.pulls import CLAIMS, USERS
-from muster.sources.inputs import Inputs, StoredInputs
-from muster.sources.storage import Warehouse
+from muster.sources.inputs import Indexed, Inputs, StoredInputs
+from muster.sources.storage import SnapshotTable, Warehouse
 
 
 def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
@@ -16,13 +19,17 @@ def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
 
     Snapshots and parsed captures are read from the warehouse, which also spares parsing them again. Stored
     records and export targets only fill in what the inputs lack, since the inputs can hold more than a job keeps.
+    Each dated table comes with an index from its folders' names or its stamps, in which views look up the latest dates.
     """
     return StoredInputs(warehouse.root, lambda: _gather(inputs.reopened(), warehouse))
 
 
 def with_landed_users(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     """The inputs with only the account snapshots as landed, for a capture that looks people up in them."""
-    return inputs.with_frames(user_snapshots=lambda: landed_inputs(inputs, warehouse).or_empty("user_snapshots"))
+    table = snapshot_table(warehouse, USERS)
+    return inputs.with_frames(
+        user_snapshots=lambda: _indexed(table) if table.is_seeded() else inputs.reopened().or_empty("user_snapshots")
+    )
 
 
 def _gather(inputs: Inputs, warehouse: Warehouse) -> Inputs:
@@ -33,13 +40,18 @@ def _gather(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     parsed = {
         "board_tasks": task_table(warehouse),
         "board_structures": structure_table(warehouse),
-        "tracker_cells": cell_table(warehouse),
         "training_signups": signup_table(warehouse),
     }
-    openers = {name: table.read for name, table in snapshots.items() if table.is_seeded()}
-    openers |= {name: table.read for name, table in parsed.items() if table.exists()}
+    openers = {name: partial(_indexed, table) for name, table in snapshots.items() if table.is_seeded()}
+    openers |= {name: partial(_indexed, table) for name, table in parsed.items() if table.exists()}
+    if cell_table(warehouse).exists():
+        openers["tracker_cells"] = lambda: indexed_cells(warehouse)
     if history_table(warehouse).exists():
         openers["base_records"] = lambda: records_with_history(inputs, warehouse)
     if target_table(warehouse).is_seeded():
         openers["export_targets"] = lambda: targets_with_defaults(inputs, warehouse)
     return inputs.with_frames(**openers)
+
+
+def _indexed(table: SnapshotTable) -> Indexed:
+    return Indexed(local_rows(table.spark, table.snapshots(), f"as_of_date date, {table.scope} string"), table.read())

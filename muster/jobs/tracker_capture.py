@@ -7,7 +7,7 @@ from muster.jobs.publish import refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report
 from muster.plans.trackers import grid, reports
 from muster.session import checkpoint
-from muster.sources.inputs import Inputs
+from muster.sources.inputs import Indexed, Inputs
 from muster.sources.stamps import Stamps
 from muster.sources.storage import Table, Warehouse
 
@@ -27,6 +27,12 @@ def read_stamps(warehouse: Warehouse) -> Stamps:
     return Stamps(warehouse, "tracker_cells", "workbook_id", "bigint")
 
 
+def indexed_cells(warehouse: Warehouse) -> Indexed:
+    """The stored cells, with an index of each workbook's days and phases from the stamps."""
+    stamps = read_stamps(warehouse)
+    return Indexed(stamps.standing().select(*stamps.key, F.explode("filled").alias("phase")), cell_table(warehouse).read())
+
+
 def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     """Replace each workbook's day, both phases at once, by its newest read with a sound layout, if that is new.
 
@@ -40,8 +46,12 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     report.note_each(checks.where("count_warning"), WARNING, "unexpected_state_count", grid.READ, counts)
 
     stamps, accepted = read_stamps(warehouse), grid.landed_tabs(layouts)
-    stamp, parts = F.unix_micros(F.max("synced_at")), F.sum("cell_count")
-    due = checkpoint(stamps.due(accepted.groupBy(stamps.key).agg(stamp.alias("stamp"), parts.alias("parts"))))
+    reads = accepted.groupBy(stamps.key).agg(
+        F.unix_micros(F.max("synced_at")).alias("stamp"),
+        F.sum("cell_count").alias("parts"),
+        F.collect_set(F.when(F.col("cell_count") > 0, F.col("phase"))).alias("filled"),
+    )
+    due = checkpoint(stamps.due(reads))
     if not due.isEmpty():
         bucket = F.expr(f"pmod(workbook_id div {WORKBOOKS_PER_RUN}, {BUCKETS})").alias("bucket")
         cells = grid.melt(inputs.tracker_rows, accepted.join(due, stamps.key, "left_semi"))

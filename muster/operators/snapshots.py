@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from muster.operators.small import restrict
 
 
-def latest_snapshot(rows: DataFrame, scope: Sequence[str], stamp: str = "as_of_date") -> DataFrame:
-    """Each scope's rows at its own greatest ``stamp``, so a scope that missed a run keeps its last one."""
-    return restrict(rows, rows.groupBy(*scope).agg(F.max(stamp).alias(stamp)), prune_on=stamp)
+def latest_snapshot(
+    rows: DataFrame, scope: Sequence[str], stamp: str = "as_of_date", index: DataFrame | None = None
+) -> DataFrame:
+    """Each scope's rows at its own greatest ``stamp``, so a scope that missed a run keeps its last one.
+
+    An ``index`` has the same scopes, stamps and dates as the rows. Given one, no row is read to find the latest.
+    """
+    if index is None or index is rows:
+        return restrict(rows, rows.groupBy(*scope).agg(F.max(stamp).alias(stamp)), prune_on=stamp)
+    latest = index.withColumn("_latest", F.max(stamp).over(Window.partitionBy(*scope))).where(f"{stamp} = _latest")
+    return restrict(rows, latest.select(*dict.fromkeys([*scope, stamp, "as_of_date"])).distinct(), "as_of_date")
 
 
 def top_row(rows: DataFrame, key: Sequence[str], greatest: Sequence[str | Column]) -> DataFrame:

@@ -19,6 +19,7 @@ from muster.functions.text import identifier
 from muster.operators.small import collect_small, local_rows
 from muster.operators.snapshots import latest_snapshot, top_row
 from muster.parallel import shared_property
+from muster.sources.inputs import Inputs
 
 # The field types that land as something other than text.
 FIELD_TYPES = {
@@ -104,12 +105,18 @@ class Bases:
     """The registry of bases together with their captured records.
 
     The registry decides the shape of every plan over the records, so its size-checked table plan is
-    brought to the application. The records themselves are only ever touched by Spark.
+    brought to the application. The records themselves are only ever touched by Spark, and their runs are looked
+    up in the ``index`` where there is one.
     """
 
-    def __init__(self, registry: DataFrame, records: DataFrame):
+    def __init__(self, registry: DataFrame, records: DataFrame, index: DataFrame | None = None):
         self.registry = registry
         self.records = records
+        self._index = index
+
+    @classmethod
+    def of(cls, inputs: Inputs) -> "Bases":
+        return cls(inputs.base_sources, inputs.base_records, inputs.index_of("base_records"))
 
     @shared_property
     def tables(self) -> list[PlannedTable]:
@@ -120,7 +127,7 @@ class Bases:
     @shared_property
     def newest_run(self) -> DataFrame:
         """The rows of each base's newest run, possibly with exact copies."""
-        return latest_snapshot(self.records, ["base_id"], "synced_at")
+        return latest_snapshot(self.records, ["base_id"], "synced_at", self._index)
 
     def routed(self, routes: Iterable[tuple], schema: str) -> DataFrame:
         """The current records of some tables, each with its table's reading instructions beside it.

@@ -21,7 +21,8 @@ def table_dates(registry: DataFrame, records: DataFrame) -> DataFrame:
     """Every table name under which a registered base had records, with its key's ``latest_date``."""
     same_key = Window.partitionBy("base_id", "table_key")
     return (
-        records.groupBy("base_id", "table_name")
+        records.dropna(subset="table_name")
+        .groupBy("base_id", "table_name")
         .agg(F.max("as_of_date").alias("latest_date"))
         .withColumn("table_key", identifier("table_name"))
         .withColumn("latest_date", F.max("latest_date").over(same_key))
@@ -29,11 +30,10 @@ def table_dates(registry: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(registry: DataFrame, records: DataFrame) -> DataFrame:
+def latest_records(registry: DataFrame, records: DataFrame, index: DataFrame) -> DataFrame:
     """The newest payload of every record ever captured. A deleted one stays, not ``is_in_latest_run``."""
-    newest = top_row(
-        _keyed(registry, records), ["base_id", "table_key", "record_id"], ["as_of_date", "synced_at", "table_name"]
-    )
+    keyed = _keyed(registry, records, index)
+    newest = top_row(keyed, ["base_id", "table_key", "record_id"], ["as_of_date", "synced_at", "table_name"])
     return newest.selectExpr(
         "state",
         "base_type",
@@ -55,7 +55,7 @@ def daily_records(registry: DataFrame, records: DataFrame) -> DataFrame:
     """One row per record and day, from its newest copy, with the number of ``copies`` that reruns left."""
     key = ["as_of_date", "base_key", "table_key", "record_id"]
     return (
-        _keyed(registry, records)
+        _keyed(registry, records, records)
         .groupBy(key[::-1])
         .agg(
             F.max(F.struct("synced_at", "table_name", "state", "created_time", "fields")).alias("newest"),
@@ -133,5 +133,5 @@ def field_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(registry: DataFrame, records: DataFrame) -> DataFrame:
-    return records.join(broadcast_if_small(table_dates(registry, records)), ["base_id", "table_name"])
+def _keyed(registry: DataFrame, records: DataFrame, index: DataFrame) -> DataFrame:
+    return records.join(broadcast_if_small(table_dates(registry, index)), ["base_id", "table_name"])

@@ -76,7 +76,7 @@ def base_typed_values(spark: SparkSession, data_dir: Source) -> DataFrame:
 def records_latest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The newest verbatim payload of every record ever captured."""
     inputs = Inputs(spark, data_dir)
-    return history.latest_records(inputs.base_sources, inputs.base_records)
+    return history.latest_records(inputs.base_sources, inputs.base_records, inputs.index_of("base_records"))
 
 
 def record_history_deduped(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -110,5 +110,4 @@ def incident_category_suggestion(spark: SparkSession, data_dir: Source, run_date
 
 
 def _bases(spark: SparkSession, data_dir: Source) -> Bases:
-    inputs = Inputs(spark, data_dir)
-    return Bases(inputs.base_sources, inputs.base_records)
+    return Bases.of(Inputs(spark, data_dir))

@@ -100,11 +100,12 @@ class LandedBoards(Boards):
     stored_structures: DataFrame
 
     @classmethod
-    def of(cls, registry: DataFrame, tasks: DataFrame, structures: DataFrame) -> Boards:
+    def of(cls, registry: DataFrame, inputs: Inputs) -> Boards:
+        tasks, structures = inputs.index_of("board_tasks"), inputs.index_of("board_structures")
         sightings = stack(tasks.select(*BOARD_DAY, F.lit(1).alias("task")), structures.select(BOARD_DAY))
         days = sightings.groupBy(BOARD_DAY).agg((F.count("task") > 0).alias("has_tasks"))
         boards = registry.selectExpr("project_gid", "state", "name AS board_name")
-        return cls(days.join(boards, "project_gid"), tasks, structures)
+        return cls(days.join(boards, "project_gid"), inputs.board_tasks, inputs.board_structures)
 
     def task_copies(self) -> DataFrame:
         return restrict(self.stored_tasks.drop("state", "project_name"), self.kept, prune_on="as_of_date")
@@ -119,7 +120,7 @@ class LandedBoards(Boards):
 def open_boards(inputs: Inputs, registry: DataFrame) -> Boards:
     """The boards in ``registry``, as landed if the inputs have them that way and otherwise as captured."""
     if inputs.has("board_tasks") and inputs.has("board_structures"):
-        return LandedBoards.of(registry, inputs.board_tasks, inputs.board_structures)
+        return LandedBoards.of(registry, inputs)
     return CapturedBoards.of(registry, inputs.board_captures)
 
 

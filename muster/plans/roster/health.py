@@ -34,9 +34,9 @@ def tracker_sizes(current: DataFrame) -> DataFrame:
     return _sizes(current, ["workbook_id", "phase"], F.sum("cell_count"), F.max("synced_at").alias("latest_sync"))
 
 
-def base_sizes(registry: DataFrame, records: DataFrame) -> DataFrame:
+def base_sizes(registry: DataFrame, records: DataFrame, index: DataFrame) -> DataFrame:
     """Date and size of each base table on the last day that it had records."""
-    last_days = table_dates(registry, records).withColumnRenamed("latest_date", "as_of_date")
+    last_days = table_dates(registry, index).withColumnRenamed("latest_date", "as_of_date")
     return _sizes(
         restrict(records, last_days, prune_on="as_of_date"),
         ["base_key", "table_key"],

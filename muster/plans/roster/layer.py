@@ -19,18 +19,23 @@ from muster.sources.inputs import Inputs
 
 CANONICAL_VIEWS = tuple(entity.name for entity in entities.ENTITIES)
 
-VIEWS = (
-    "users_current",
-    "shift_volunteers_current",
-    "shift_signups",
-    "records_latest",
-    *CANONICAL_VIEWS,
-    "board_current",
-    "tracker_cells_parsed",
-    "volunteer_roster",
-    "volunteer_activity",
-    "sync_health",
-)
+DESCRIPTIONS = {
+    "users_current": "One row per person with an account in each state's latest snapshot",
+    "shift_volunteers_current": "Each state's current shift claims, rolled up per spelling of an email",
+    "shift_signups": "Every current shift claim, with normalized contact details",
+    "records_latest": "The newest verbatim payload of every base record ever captured",
+    "quiz_responses": "All bases' current quiz responses under one schema, with score and pass mark",
+    "incident_reports": "All bases' current incident reports under one schema",
+    "checklist_submissions": "All bases' current checklists, with their volunteer and polling place",
+    "polling_places": "All bases' current polling places under one schema",
+    "shifted_volunteers": "All bases' current volunteer records, marked if the person has a portal account",
+    "board_current": "The tasks of the volunteer boards as they stand, one per volunteer",
+    "tracker_cells_parsed": "The current tracker cells, split into verdict, links and note",
+    "volunteer_roster": "Everybody ever seen in the portal, a base or a board, one row per state and email",
+    "volunteer_activity": "Everything that each volunteer did in any system, one row per event",
+    "sync_health": "How fresh and how large each source is",
+}
+VIEWS = tuple(DESCRIPTIONS)
 """The published views, each after those it builds on."""
 
 _ACROSS_SYSTEMS = ("volunteer_roster", "volunteer_activity", "sync_health")
@@ -69,7 +74,8 @@ class InterfaceLayer:
 
     @shared_property
     def records_latest(self) -> DataFrame:
-        return history.latest_records(self.inputs.base_sources, self.inputs.base_records)
+        inputs = self.inputs
+        return history.latest_records(inputs.base_sources, inputs.base_records, inputs.index_of("base_records"))
 
     @shared_property
     def quiz_responses(self) -> DataFrame:
@@ -110,7 +116,7 @@ class InterfaceLayer:
     def volunteer_activity(self) -> DataFrame:
         (in_bases, *submissions), portal, on_boards, tasks, signups = self._together(
             lambda: self.people_and_submissions,
-            lambda: people.portal_profiles(self.inputs.user_snapshots),
+            lambda: self.portal_profiles,
             lambda: board_people.ever_seen(self.volunteer_boards),
             lambda: self.board_tasks,
             lambda: self.shift_signups,
@@ -126,7 +132,7 @@ class InterfaceLayer:
             "portal_shifts": lambda: health.snapshot_sizes(self.latest_claims),
             "board": lambda: health.board_sizes(open_boards(inputs, inputs.board_sources)),
             "tracker": lambda: health.tracker_sizes(grid.current_cell_counts(inputs)),
-            "base": lambda: health.base_sizes(inputs.base_sources, inputs.base_records),
+            "base": lambda: health.base_sizes(inputs.base_sources, inputs.base_records, inputs.index_of("base_records")),
         }
         return health.freshness(dict(zip(sizes, self._together(*sizes.values()))), self.run_date)
 
@@ -134,15 +140,15 @@ class InterfaceLayer:
 
     @shared_property
     def latest_users(self) -> DataFrame:
-        return accounts.latest(self.inputs.user_snapshots)
+        return self.inputs.latest_by_state("user_snapshots")
 
     @shared_property
     def latest_claims(self) -> DataFrame:
-        return accounts.latest(self.inputs.shift_snapshots)
+        return self.inputs.latest_by_state("shift_snapshots")
 
     @shared_property
     def bases(self) -> Bases:
-        return Bases(self.inputs.base_sources, self.inputs.base_records)
+        return Bases.of(self.inputs)
 
     @shared_property
     def volunteer_boards(self) -> Boards:
@@ -152,9 +158,13 @@ class InterfaceLayer:
     def board_tasks(self) -> DataFrame:
         return board_people.current_tasks(self.volunteer_boards)
 
+    @shared_property
+    def portal_profiles(self) -> DataFrame:
+        return people.portal_profiles(self.inputs.user_snapshots, self.inputs.index_of("user_snapshots"))
+
     @shared_property
     def portal_people(self) -> DataFrame:
-        return people.flag_bulk_uploads(people.portal_profiles(self.inputs.user_snapshots))
+        return people.flag_bulk_uploads(self.portal_profiles)
 
     @shared_property
     def base_people(self) -> DataFrame:

@@ -67,10 +67,10 @@ def profiles(histories: DataFrame) -> DataFrame:
     )
 
 
-def portal_profiles(users: DataFrame) -> DataFrame:
-    """The :func:`profiles` of everyone in any account snapshot."""
+def portal_profiles(users: DataFrame, index: DataFrame) -> DataFrame:
+    """The :func:`profiles` of everyone in any account snapshot. The ``index`` has the same states and dates."""
     histories = fence(accounts.account_histories(users, norm_email("email")), passing=["state"])
-    return profiles(accounts.with_activity(histories, users))
+    return profiles(accounts.with_activity(histories, index))
 
 
 def join_hours(portal: DataFrame, bulk_people: int = BULK_HOUR_PEOPLE) -> DataFrame:

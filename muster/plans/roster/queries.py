@@ -40,7 +40,7 @@ def roster_board_people(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def bulk_upload_hours(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Registrations per state and hour, showing the hours in which old lists were loaded."""
-    return people.join_hours(people.portal_profiles(Inputs(spark, data_dir).user_snapshots))
+    return people.join_hours(InterfaceLayer(Inputs(spark, data_dir)).portal_profiles)
 
 
 def volunteer_activity(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:

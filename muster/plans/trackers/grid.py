@@ -146,7 +146,8 @@ def current_cells(inputs: Inputs, with_state: bool = False) -> DataFrame:
     """The cells of each workbook and phase on its latest day: as landed, or else melted for that day alone."""
     per_row = {"state": resolved_state()} if with_state else {}
     if inputs.has("tracker_cells"):
-        return latest_snapshot(inputs.tracker_cells, ["workbook_id", "phase"]).withColumns(per_row)
+        index = inputs.index_of("tracker_cells")
+        return latest_snapshot(inputs.tracker_cells, ["workbook_id", "phase"], index=index).withColumns(per_row)
     return melt(inputs.tracker_rows, current_tabs(inputs.tracker_rows), per_row)
 
 

@@ -24,12 +24,12 @@ def training_count_reconciliation(spark: SparkSession, data_dir: Source) -> Data
 
 def training_capture_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per crawl and state, how many signups were captured and how complete they are."""
-    return signups.capture_summary(_all_signups(Inputs(spark, data_dir)))
+    return signups.capture_summary(_with_signups(Inputs(spark, data_dir)).training_signups)
 
 
 def training_signups_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each state's current training registrations, one row each."""
-    return signups.current_signups(_all_signups(Inputs(spark, data_dir)))
+    return signups.current_signups(_with_signups(Inputs(spark, data_dir)).latest_by_state("training_signups"))
 
 
 def training_date_inference(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -38,8 +38,9 @@ def training_date_inference(spark: SparkSession, data_dir: Source) -> DataFrame:
     return signups.inferred_course_dates(users, training_signups_current(spark, data_dir))
 
 
-def _all_signups(inputs: Inputs) -> DataFrame:
-    """The landed signups, or else the pages parsed once into a checkpoint that stands in for them."""
+def _with_signups(inputs: Inputs) -> Inputs:
+    """The inputs with the landed signups, or else with the pages parsed once into a checkpoint that stands in."""
     if inputs.has("training_signups"):
-        return inputs.training_signups
-    return checkpoint(signups.signup_rows(signups.expected_rosters(inputs.training_pages)))
+        return inputs
+    parsed = signups.signup_rows(signups.expected_rosters(inputs.training_pages))
+    return inputs.with_frames(training_signups=checkpoint(parsed))

@@ -7,7 +7,7 @@ from muster.functions.identity import PERSON, norm_email
 from muster.functions.text import tidy
 from muster.operators.sharing import fence
 from muster.operators.small import broadcast_if_small
-from muster.operators.snapshots import latest_snapshot, top_row
+from muster.operators.snapshots import top_row
 from muster.plans.trainings.pages import TRAINING, catalog, roster_entries, roster_pages
 
 SIGNUP_SCHEMA = """
@@ -72,13 +72,13 @@ def capture_summary(signups: DataFrame) -> DataFrame:
     )
 
 
-def current_signups(signups: DataFrame) -> DataFrame:
-    """One row per registration in each state's latest snapshot of stored signups.
+def current_signups(latest: DataFrame) -> DataFrame:
+    """One row per registration, from each state's latest snapshot of stored signups.
 
     Rows without a registration id cannot be told to be the same unless they are equal throughout.
     """
     whole_row_if_no_id = F.when(F.isnull("registration_id"), F.struct(*SIGNUP_COLUMNS))
-    latest = latest_snapshot(signups, ["state"]).withColumn("anonymous", whole_row_if_no_id)
+    latest = latest.withColumn("anonymous", whole_row_if_no_id)
     return top_row(latest, ["state", "registration_id", "anonymous"], SIGNUP_COLUMNS).select(SIGNUP_COLUMNS)
 
 

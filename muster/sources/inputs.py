@@ -1,10 +1,12 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators.small import local_rows
+from muster.operators.snapshots import latest_snapshot
 from muster.sources.paths import exists
 from muster.sources.raw_files import RAW_READERS
 
@@ -82,7 +84,15 @@ NEVER_NULL = {
 # What the capture jobs make of the raw tables. Where one is given, queries use it instead of parsing again.
 PARSED_TABLES = ("board_tasks", "board_structures", "tracker_cells", "training_signups")
 
-Frame = DataFrame | Callable[[], DataFrame]
+
+class Indexed(NamedTuple):
+    """A dated table's ``rows``, and an ``index``: far fewer rows that have the same dates, scopes and runs."""
+
+    index: DataFrame
+    rows: DataFrame
+
+
+Frame = DataFrame | Callable[[], DataFrame | Indexed]
 
 
 class Inputs:
@@ -107,10 +117,15 @@ class Inputs:
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS and not (table in PARSED_TABLES and self.has(table)):
             raise AttributeError(table)
-        if table not in self._opened:
-            frame = self._frames.get(table, lambda: self._open(table))
-            self._opened[table] = frame if isinstance(frame, DataFrame) else frame()
-        return self._opened[table]
+        return self._indexed(table).rows
+
+    def index_of(self, table: str) -> DataFrame:
+        """The cheapest frame in which to look up a table's dates and scopes: its index if it has one, else itself."""
+        return self._indexed(table).index
+
+    def latest_by_state(self, table: str) -> DataFrame:
+        """Each state's rows at its own latest date. Of a landed table, no file of an older snapshot is opened."""
+        return latest_snapshot(getattr(self, table), ["state"], index=self.index_of(table))
 
     def with_frames(self, **frames: Frame) -> "Inputs":
         """These inputs with some tables replaced."""
@@ -140,6 +155,13 @@ class Inputs:
         # A file stream takes a plain path only for a folder. A glob also matches a single file.
         return reader.schema(SCHEMAS[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
 
+    def _indexed(self, table: str) -> Indexed:
+        if table not in self._opened:
+            frame = self._frames.get(table, lambda: self._open(table))
+            opened = frame if isinstance(frame, DataFrame) else frame()
+            self._opened.setdefault(table, opened if isinstance(opened, Indexed) else Indexed(opened, opened))
+        return self._opened[table]
+
     def _open(self, table: str) -> DataFrame:
         if self._is_raw(table):
             return RAW_READERS[table](self.spark.read, f"{self.folder}/{table}")
