@@ -17,6 +17,7 @@ from muster.jobs import (
     event_export,
     feed_tables,
     page_delivery,
+    person_store,
     portal_landing,
     publish,
     reach,
@@ -28,12 +29,15 @@ from muster.jobs.base_capture import BaseCapture
 from muster.jobs.landed import landed_inputs, with_landed_users
 from muster.jobs.report import Outcome
 from muster.jobs.shift_sync import ShiftSync
+from muster.jobs.stored_layer import DEFINITIONS, StoredLayer
+from muster.operators.small import local_rows
 from muster.plans.catalog import QUERIES
 from muster.plans.portal.pull_reports import yearly_volunteers
 from muster.plans.roster.layer import VIEWS
 from muster.program import RUN_DATE
 from muster.session import build_session
 from muster.sources.inputs import Inputs
+from muster.sources.names import full_name
 from muster.sources.storage import Warehouse
 from muster.streaming import latest_records, portal_roster, pull_landing, submission_counts
 from muster.streaming.feeding import Pace
@@ -57,6 +61,8 @@ class Call:
 
     @property
     def inputs(self) -> Inputs:
+        if self.args.inputs is None:
+            raise ValueError(f"{self.args.command} needs --inputs")
         return Inputs(self.spark, self.args.inputs)
 
     @property
@@ -85,6 +91,9 @@ def _command(name: str, *arguments: Mapping[str, dict]) -> Callable:
 _STATES = {"--states": dict(nargs="+", type=str.upper, metavar="STATE", help="only these states")}
 _RUN_DATE = {"--run-date": dict(type=date.fromisoformat, required=True, help="today, or the day to backfill")}
 _AS_OF = {"--run-date": dict(type=date.fromisoformat, default=RUN_DATE, help="what counts as today: %(default)s")}
+_VIEWS = {"--views": dict(nargs="+", choices=VIEWS, default=VIEWS, metavar="VIEW", help="only these views")}
+_SQL = {"--sql": dict(help="a query to run on the published names")}
+_SINCE = {"--since": dict(type=date.fromisoformat, help="only the days from this one on")}
 _DRY_RUN = {"--dry-run": dict(action="store_true", help="show what would be landed and write nothing")}
 
 
@@ -239,26 +248,65 @@ def _count_volunteers(call: Call) -> Result:
     return yearly_volunteers(call.inputs.portal_pulls, call.args.year).orderBy("state")
 
 
-@_command("update-reach", {"--since": dict(type=date.fromisoformat, help="only the days from this one on")})
+@_command("update-reach", _SINCE)
 def _update_reach(call: Call) -> Result:
     """Update the stored sketches of distinct people."""
     return reach.update_reach(call.landed, call.warehouse, call.args.since).where("state IS NULL").orderBy("as_of_date")
 
 
+@_command("store-by-person", _SINCE, {"--buckets": dict(type=int, help="for a new table; by default one per core")})
+def _store_by_person(call: Call) -> Result:
+    """Store the account, claim, training and board tables so that one person's history is quick to find."""
+    return person_store.store_by_person(call.landed, call.warehouse, since=call.args.since, buckets=call.args.buckets)
+
+
 @_command(
-    "publish",
+    "look-up",
     _AS_OF,
     {
-        "--views": dict(nargs="+", choices=VIEWS, default=VIEWS, metavar="VIEW", help="only these views"),
-        "--sql": dict(help="a query to run on them; by default their sizes are shown"),
+        "--person": dict(nargs=2, action="append", default=[], metavar=("STATE", "EMAIL"), help="may be repeated"),
+        "--people": dict(metavar="CSV", help="a list with the headings state and email"),
+        "--standing": dict(action="store_true", help="show their accounts and shift totals instead of every day"),
     },
 )
+def _look_up(call: Call) -> Result:
+    """Find people in the tables that were stored by person."""
+    if not (call.args.person or call.args.people):
+        raise ValueError("look-up needs --person or --people")
+    people = local_rows(call.spark, call.args.person, "state string, email string")
+    if call.args.people:
+        people = people.union(call.spark.read.csv(call.args.people, header=True).select(people.columns))
+    if call.args.standing:
+        return person_store.portal_standing(call.warehouse, people, call.args.run_date).orderBy(people.columns)
+    return person_store.look_up(call.warehouse, people).orderBy(*people.columns, "source", "as_of_date")
+
+
+@_command("publish", _AS_OF, _VIEWS, _SQL)
 def _publish(call: Call) -> Result:
-    """Publish the interface layer and query it."""
-    publish.publish(call.landed, call.args.run_date, call.args.views)
+    """Publish the interface layer, store its definitions if a warehouse is given, and query it or show its sizes."""
+    if call.args.warehouse is None:
+        publish.publish(call.inputs, call.args.run_date, call.args.views)
+    else:
+        StoredLayer(call.warehouse).publish(call.inputs.folder, call.args.run_date, call.args.views)
     return call.spark.sql(call.args.sql) if call.args.sql else publish.view_sizes(call.spark, call.args.views)
 
 
+@_command("attach", _SQL, {"--run-date": dict(type=date.fromisoformat, help="by default the one it was published for")})
+def _attach(call: Call) -> Result:
+    """Attach the layer and the named tables that the warehouse has stored, and query them or show the definitions."""
+    StoredLayer(call.warehouse).attach(call.args.run_date)
+    return call.spark.sql(call.args.sql or f"SELECT name, kind, description FROM {full_name(call.warehouse, DEFINITIONS)}")
+
+
+@_command("check-layer", _VIEWS)
+def _check_layer(call: Call) -> Result:
+    """Attach the stored layer, and fail if any of its views or functions is missing or has been altered."""
+    layer = StoredLayer(call.warehouse)
+    if layer.definitions():
+        layer.attach()
+    return layer.check(call.args.views)
+
+
 @_command(
     "query",
     _AS_OF,
@@ -293,7 +341,7 @@ def _stream(call: Call) -> Result:
 
 def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--inputs", required=True, metavar="FOLDER", help="where the input tables are")
+    common.add_argument("--inputs", metavar="FOLDER", help="where the input tables are")
     common.add_argument("--warehouse", metavar="FOLDER", help="where the jobs keep their tables and extracts")
     common.add_argument("--database", default=Warehouse.database, help="where tables get their names: %(default)s")
     common.add_argument("--show", type=int, default=60, metavar="ROWS", help="how many rows of a result to print")

@@ -1,21 +1,70 @@
 """The normalizers as SQL functions, so consumers can key their own tables the way the roster is keyed."""
 
+from collections.abc import Mapping
+from threading import Lock
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from muster.functions.identity import PHONE_DIGITS
 from muster.functions.places import STATE_LABELS
 from muster.functions.text import INVISIBLE, SPACE, WHITE_SPACE
 
+
+class SqlFunction(NamedTuple):
+    """A function from the text ``raw`` to text."""
+
+    description: str
+    body: str
+
+
 SQL_FUNCTIONS = {
-    "norm_email": f"nullif(lower(btrim(raw, '{WHITE_SPACE}')), '')",
-    "norm_phone": f"nullif(right(regexp_replace(raw, '[^0-9]+', ''), {PHONE_DIGITS}), '')",
-    "norm_state": f"""try_element_at(
+    "norm_email": SqlFunction(
+        "An email as the roster keys it: trimmed and lower-cased, or null if blank",
+        f"nullif(lower(btrim(raw, '{WHITE_SPACE}')), '')",
+    ),
+    "norm_phone": SqlFunction(
+        f"The last {PHONE_DIGITS} digits of a phone number, or null if it has none",
+        f"nullif(right(regexp_replace(raw, '[^0-9]+', ''), {PHONE_DIGITS}), '')",
+    ),
+    "norm_state": SqlFunction(
+        "The postal code for a state's name or abbreviation, or null if it is neither",
+        f"""try_element_at(
         str_to_map('{STATE_LABELS}'),
         trim(regexp_replace(translate(upper(raw), '.,', ''), r'[{INVISIBLE}{SPACE}]+', ' ')))""",
+    ),
 }
 
+# Made-up values that between them meet every rule of the three functions.
+_PROBES = ["\t Ada@Example.ORG\N{NO-BREAK SPACE}", "+1 (555) 010-2030", "555", " new  york.", "d.c.", "oh", " ", None]
+_registering = Lock()
+
+
+def register_functions(spark: SparkSession, functions: Mapping[str, SqlFunction] = SQL_FUNCTIONS) -> None:
+    """Create or replace ``norm_email``, ``norm_phone`` and ``norm_state`` in the catalog, for every session."""
+    with _registering:
+        for name, (description, body) in functions.items():
+            signature = f"{function_name(name)}(raw STRING) RETURNS STRING COMMENT {quoted_text(description)}"
+            spark.sql(f"CREATE OR REPLACE FUNCTION {signature} RETURN {body}")
+
+
+def function_name(name: str) -> str:
+    """A function's full name. It lies in the database that sessions start in, so they can call it by its own."""
+    return f"default.{name}"
+
+
+def acts_as_defined(spark: SparkSession, name: str, body: str) -> bool:
+    """Whether the catalog's function gives what this body gives, on values that meet all the normalizers' rules."""
+    probes = spark.range(1).select(F.explode(F.lit(_PROBES)).alias("raw"))
+    return probes.where(f"{function_name(name)}(raw) IS DISTINCT FROM {body}").isEmpty()
+
+
+def quoted_name(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
 
-def register_functions(spark: SparkSession) -> None:
-    """Create or replace ``norm_email``, ``norm_phone`` and ``norm_state`` in the session."""
-    for name, body in SQL_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(raw STRING) RETURNS STRING RETURN {body}")
+def quoted_text(text: str) -> str:
+    """Any text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

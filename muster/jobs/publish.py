@@ -56,6 +56,13 @@ def publish(inputs: Inputs, run_date: date = RUN_DATE, names: Collection[str] =
     publish_views(InterfaceLayer(inputs, run_date), names)
 
 
+def is_as_published(name: str, found: DataFrame, input_folder: str, run_date: date) -> bool:
+    """Whether what was ``found`` under a view's name is what this application published, from this folder and date."""
+    layer = _published.get((name, None))
+    is_ours = layer is not None and (layer.inputs.folder, layer.run_date) == (input_folder, run_date)
+    return is_ours and found.sameSemantics(getattr(layer, name))
+
+
 def view_sizes(spark: SparkSession, names: Collection[str] = VIEWS) -> DataFrame:
     """The number of columns and rows that a consumer finds under each published name."""
 

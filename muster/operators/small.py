@@ -39,18 +39,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows if table is None else F.broadcast(_held(table, rows))
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, prune_on: str) -> DataFrame:
+def restrict(rows: DataFrame, wanted: DataFrame, prune_on: str, is_bucketed: bool = False) -> DataFrame:
     """The ``rows`` that agree with a row of ``wanted`` in the columns they share, plus its other columns.
 
     When ``wanted`` is small it is broadcast, and its values of ``prune_on`` also become a literal filter.
     That one reaches the scan, which then skips the partitions and row groups of all other dates or runs.
-    Too many values to list are given as their range.
+    Too many values to list are given as their range. Rows that are bucketed by the shared columns are never shuffled.
     """
     shared = [name for name in wanted.columns if name in rows.columns]
     columns = list(dict.fromkeys([*rows.columns, *wanted.columns]))
     table = _fetch(wanted)
     if table is None:
-        return lookup(rows, wanted, shared, "inner").select(columns)
+        return (rows.join(wanted, shared) if is_bucketed else lookup(rows, wanted, shared, "inner")).select(columns)
     values = table[prune_on].drop_null().unique().to_pylist()
     if len(values) <= MAX_PRUNING_VALUES:
         rows = rows.where(F.col(prune_on).isin(sorted(values)))

@@ -5,11 +5,12 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from muster.functions.csv_text import ENDED_ROW
-from muster.sources.paths import arrow_store
+from muster.sources.paths import arrow_uri
 
 _HEADER = re.compile(rf"(?:\r?\n)*+{ENDED_ROW}".encode())
 _ENDED_ROWS = re.compile(f"(?:{ENDED_ROW})*+".encode())
@@ -24,14 +25,14 @@ def paged(files: DataFrame, page_bytes: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            store, path = arrow_store(file["uri"][0].as_py())
+            store, path = FileSystem.from_uri(file["uri"][0].as_py())
             with store.open_input_stream(path) as stream:
                 for page_no, page in enumerate(pages(stream, page_bytes)):
                     numbered = file.append_column("page_no", pa.array([page_no], pa.int64()))
                     yield numbered.append_column("value", pa.array([page], pa.binary()))
 
     schema = StructType([*files.schema, *StructType.fromDDL("page_no bigint, value binary")])
-    dealt = files.mapInArrow(cut, schema).repartition("uri", "page_no")
+    dealt = files.withColumn("uri", arrow_uri("uri")).mapInArrow(cut, schema).repartition("uri", "page_no")
     return dealt.withColumn("value", dealt["value"].cast("string"))
 
 

@@ -1,5 +1,6 @@
 """Giving stored tables names in Spark's catalog, which all sessions of an application share without any server."""
 
+from muster.functions.sql import quoted_name, quoted_text
 from muster.sources.paths import qualified
 from muster.sources.storage import Warehouse
 from muster.sources.versioned import Version
@@ -17,21 +18,18 @@ def create_database(warehouse: Warehouse) -> None:
 
 
 def point_name_at(warehouse: Warehouse, name: str, version: Version, description: str) -> None:
-    """Let ``name`` stand for this version of a table from now on, in every session and without a moment's gap.
+    """Let ``name`` stand for this version of a table from now on.
 
     It is a view and not a table, since each session would keep a table's files and columns until told to refresh it.
     """
+    folder = quoted_name(qualified(warehouse.spark, version.path))
+    point_name_at_query(warehouse, name, f"SELECT * FROM parquet.{folder}", description)
+
+
+def point_name_at_query(warehouse: Warehouse, name: str, query: str, description: str) -> None:
+    """Let ``name`` stand for this query from now on, in every session and without a moment's gap."""
     spark, view = warehouse.spark, full_name(warehouse, name)
-    rows = f"SELECT * FROM parquet.{quoted_name(qualified(spark, version.path))}"
     if spark.catalog.tableExists(view):
-        spark.sql(f"ALTER VIEW {view} AS {rows}")
+        spark.sql(f"ALTER VIEW {view} AS {query}")
     else:
-        spark.sql(f"CREATE VIEW {view} COMMENT {quoted_text(description)} AS {rows}")
-
-
-def quoted_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quoted_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"CREATE VIEW {view} COMMENT {quoted_text(description)} AS {query}")

@@ -4,11 +4,10 @@ There is deliberately no way to delete here. Stored rows only ever go when Spark
 """
 
 import json
-import re
 from contextlib import closing, suppress
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,9 +35,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def arrow_store(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path through which a task opens a file that Spark has listed."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+def arrow_uri(uri: Column | str) -> Column:
+    """The URI of a file that Spark has listed, spelled as a task needs it to open the file with ``pyarrow.fs``."""
+    return F.regexp_replace(uri, "^s3[an]:", "s3:")
 
 
 class Marker:

@@ -17,6 +17,7 @@ from muster.jobs import (
     destinations,
     event_export,
     feed_tables,
+    person_store,
     portal_landing,
     publish,
     shift_sync,
@@ -36,6 +37,8 @@ STATED = {
     "daily_ledger": daily.daily_run_with_restart,
     "published_view_sizes": publish.publish_interface_layer,
     "landed_columns": base_capture.base_capture_job,
+    "reporter_histories": person_store.person_lookup_job,
+    "base_volunteer_standing": person_store.base_volunteer_standing_job,
     "shift_sync_log": shift_sync.shift_sync_job,
     "landed_users": portal_landing.user_sync_job,
     "landed_claims": portal_landing.shift_landing_job,

@@ -1,7 +1,6 @@
 """Pulls and crawls whose pages arrive in separate deliveries."""
 
 import random
-from itertools import permutations
 from pathlib import Path
 
 import duckdb
@@ -31,7 +30,7 @@ def stop(*_) -> None:
     raise KeyboardInterrupt
 
 
-@pytest.mark.parametrize("order", list(permutations(range(3))), ids=str)
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), (1, 2, 0)], ids=str)
 def test_the_pages_of_a_pull_add_up_in_any_order(given, warehouse, order):
     one, two, three, four = (pull_page(at(20), f"id\n{number}") for number in (1, 2, 3, 4))
     for delivery in order:

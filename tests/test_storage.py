@@ -14,9 +14,10 @@ from muster.operators.small import local_rows
 from muster.session import checkpoint, shared_folder, tuned
 from muster.sources.extracts import Extracts
 from muster.sources.inputs import SCHEMAS, Inputs
+from muster.sources.paths import arrow_uri
 from muster.sources.raw_files import RAW_READERS
 from muster.sources.storage import Table
-from tests.builders import at, day, rows, settings
+from tests.builders import at, check, day, rows, settings
 
 SCHEMA = "as_of_date date, state string, id int"
 
@@ -135,6 +136,10 @@ def test_raw_files_read_as_the_input_tables(spark, tmp_path):
     ]
 
 
+def test_hadoops_names_for_an_object_store_become_arrows(spark):
+    check(spark, arrow_uri, {"s3a://b/k": "s3://b/k", "s3n://b/k": "s3://b/k", "hdfs:///s3a:": "hdfs:///s3a:"})
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
