@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from muster.llm.page_marks import Mark, statement_of
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements: those that start a block, those without an end tag, and those whose content is not read as text.
@@ -13,6 +15,7 @@ _BLOCKS = HEADINGS | frozenset(
     "footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
+_CONTAINERS = _BLOCKS - HEADINGS - {"body"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template "
@@ -22,29 +25,9 @@ _UNSEEN = frozenset(
 _ENDS = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
 _ENDS["tr"] = ["td", "th", "tr"]
 
-# Elements, and words in classes, ids and roles, by which pages mark their furniture and their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr "
-    "login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-_ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
-# Classes such as has-sidebar or tag-cookies describe an element; they do not say what it is.
-_DESCRIPTIVE = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
-class Furniture:
-    """An element that is marked as a menu, notice, advert or the like, and whether the page's title lies in it."""
-
-    has_title: bool = False
-
-
 @dataclass
 class Block:
     """``shared_depth`` is how many elements enclose both this block and the one before it."""
@@ -53,7 +36,7 @@ class Block:
     tag: str
     link_chars: int
     shared_depth: int
-    furniture: Furniture | None
+    mark: Mark | None
     in_article: bool
 
 
@@ -63,24 +46,28 @@ class _Element:
     block_tag: str = "body"
     unseen: bool = False
     link: bool = False
-    furniture: Furniture | None = None
+    mark: Mark | None = None
     in_article: bool = False
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space reduced to single spaces."""
+def text_blocks(html: str) -> tuple[list[Block], list[Mark]]:
+    """The non-empty blocks in page order, and all marks, each after those around it.
+
+    References are decoded, and white space is reduced to single spaces.
+    """
     reader = _BlockReader()
     # Browsers read a marked section as a comment, while some versions of the parser raise on it.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader.blocks, list(reader.marks.values())
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.marks: dict[tuple, Mark] = {}
         self.open = [_Element("")]
         self.open_counts = Counter()
         self.pieces: list[str] = []
@@ -102,7 +89,7 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
             self.after_break = True
         if tag not in _VOID:
-            self.open.append(_opened(tag, dict(attrs), self.open[-1]))
+            self.open.append(self.opened(tag, dict(attrs)))
             self.open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -128,27 +115,24 @@ class _BlockReader(HTMLParser):
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             within = self.open[-1]
             self.blocks.append(
-                Block(text, within.block_tag, self.link_chars, self.shared_depth, within.furniture, within.in_article)
+                Block(text, within.block_tag, self.link_chars, self.shared_depth, within.mark, within.in_article)
             )
             self.shared_depth = len(self.open)
         self.pieces, self.link_chars = [], 0
 
-
-def _opened(tag: str, attrs: dict, parent: _Element) -> _Element:
-    is_block = tag in _BLOCKS
-    is_furniture = tag in _FURNITURE_TAGS or (tag == "header" and not parent.in_article)
-    in_article = parent.in_article or tag in ("article", "main")
-    unseen = parent.unseen or tag in _UNSEEN
-    if attrs and tag not in ("html", "body"):
-        unseen = unseen or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-        if is_block and tag not in HEADINGS:
-            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
-            said = {word.lower() for name in names if not _DESCRIPTIVE.match(name) for word in _NAME_WORD.findall(name)}
-            is_furniture |= bool(said & _FURNITURE_WORDS) or ("header" in said and not parent.in_article)
-            in_article |= attrs.get("role") == "main" or any(map(_ARTICLE_NAME.fullmatch, names))
-
-    furniture = Furniture() if is_furniture else parent.furniture
-    if furniture and tag in ("h1", "main"):
-        furniture.has_title = True
-    link = parent.link or (tag == "a" and "href" in attrs)
-    return _Element(tag, tag if is_block else parent.block_tag, unseen, link, furniture, in_article)
+    def opened(self, tag: str, attrs: dict) -> _Element:
+        parent = self.open[-1]
+        mark, in_article, unseen = parent.mark, parent.in_article, parent.unseen or tag in _UNSEEN
+        if attrs and tag not in ("html", "body"):
+            unseen = unseen or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+        if tag in _CONTAINERS and (attrs or tag not in ("p", "li")):
+            classes = f"{attrs.get('class') or ''} {attrs.get('itemprop') or ''}"
+            spelling = (tag, classes, attrs.get("id") or "", attrs.get("role") or "")
+            statement = statement_of(*spelling, in_article)
+            in_article |= statement.is_article
+            if statement.suspicion:
+                mark = self.marks.setdefault((mark, *spelling), Mark(statement, mark))
+        if mark and tag in ("h1", "main"):
+            mark.has_title = True
+        link = parent.link or (tag == "a" and "href" in attrs)
+        return _Element(tag, tag if tag in _BLOCKS else parent.block_tag, unseen, link, mark, in_article)

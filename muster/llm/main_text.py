@@ -3,13 +3,18 @@
 After Pomikálek, "Removing boilerplate and duplicate content from web corpora" (2011). Running prose is long, has
 few links and is full of stop words, so the first pass can decide many blocks by themselves. Headings and short
 paragraphs look like menu entries, but content and furniture both come in runs, so in the second pass each undecided
-block takes the label of its nearest decided neighbours. Article markup is a hint in both passes, and never decides alone.
+block takes the label of its nearest decided neighbours.
+
+Tags and class names are evidence in the first pass, without which adverts and comments could not be told from the
+story. Prose overrules them where the story turns out to lie under a mark, and neighbours do where a mark is only a
+hint.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from enum import Enum, auto
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.html_blocks import HEADINGS, Block, text_blocks
+from muster.llm.page_marks import Mark, Suspicion
 from muster.llm.words import whole_text
 
 # The commonest function words of English, German, French and Spanish.
@@ -29,6 +35,7 @@ STOP_WORDS = frozenset(
 )
 
 _RUNNING_TEXT = ("p", "pre", "blockquote")
+_SENTENCE_END = re.compile(r"""[.!?…؟।]["'”’»)]*(?: |$)|[。！？]""")
 _NOTICE = re.compile(
     r"©|all rights reserved|\buses? cookies|accept (?:all )?cookies|cookie policy|privacy policy|our newsletter"
     r"|^(?:advertisement|sponsored)\b",
@@ -52,6 +59,19 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
+class Label(Enum):
+    """What the first pass makes of a block."""
+
+    CONTENT = auto()
+    FURNITURE = auto()
+    # Follows the nearer of its neighbours.
+    AMBIGUOUS = auto()
+    # Stays only if both of its neighbours do.
+    DOUBTFUL = auto()
+    # Furniture that is set into the article, and which its neighbours look past.
+    INSERT = auto()
+
+
 class _Neighbour(NamedTuple):
     is_content: bool
     shared_depth: int
@@ -63,7 +83,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Each page is read whole and by itself, without a shuffle: repeated rows repeat, no rows give no rows, and other
     columns pass through, null or not. A page that is null, empty or all furniture has the empty text. Unclosed, stray
-    and cut-off tags are tolerated.
+    and cut-off tags are tolerated. A column with an added one's name is replaced.
     """
 
     @F.arrow_udf("string")
@@ -74,59 +94,142 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks = text_blocks(html)
-    labels = _inherit(blocks, _classify(blocks, rules))
-    return "\n".join(block.text for block, is_content in zip(blocks, labels, strict=True) if is_content)
+    blocks, marks = text_blocks(html)
+    kept = _inherit(blocks, _classify(blocks, marks, rules))
+    return "\n".join(block.text for block, is_content in zip(blocks, kept, strict=True) if is_content)
+
+
+def _classify(blocks: list[Block], marks: list[Mark], rules: BlockRules) -> list[Label]:
+    """The first pass: each block by its own text and by the markup around it."""
+    is_prose = _prose(blocks, rules)
+    suspicions, lead = _weigh_marks(blocks, marks, is_prose, rules)
+    is_marked = _has_marked_article([block for block, doubt in zip(blocks, suspicions, strict=True) if not doubt])
+    if is_marked and lead is not None and blocks[lead].in_article:
+        suspicions = list(map(max, suspicions, _beside_the_article(blocks, lead)))
+
+    def weighed(block: Block, prose: bool, suspicion: Suspicion) -> Label:
+        if not suspicion:
+            return _judge(block, prose, is_marked, rules)
+        if suspicion == Suspicion.HINTED and (prose or block.tag in HEADINGS):
+            return Label.DOUBTFUL
+        return Label.INSERT if block.in_article and block.mark else Label.FURNITURE
+
+    return list(map(weighed, blocks, is_prose, suspicions))
+
+
+def _prose(blocks: list[Block], rules: BlockRules) -> list[bool]:
+    """Which blocks are long, little linked and rich in stop words. In other languages sentence ends have to do."""
 
+    def has_stop_words(block: Block) -> bool:
+        words = block.text.lower().split(" ")
+        return sum(map(rules.stop_words.__contains__, words)) >= rules.min_stop_word_density * len(words)
 
-def _classify(blocks: list[Block], rules: BlockRules) -> list[bool | None]:
-    """The first pass: whether each block is content, or None where it cannot tell by itself."""
-    ruled_out = _ruled_out_by_markup(blocks)
-    is_marked = _has_marked_article([block for block, out in zip(blocks, ruled_out, strict=True) if not out])
-    return [False if out else _judge(block, rules, is_marked) for block, out in zip(blocks, ruled_out, strict=True)]
+    long = {at: b for at, b in enumerate(blocks) if len(b.text) >= rules.min_chars and _is_plain(b, rules)}
+    prose = {at for at, block in long.items() if has_stop_words(block)}
+    if 2 * sum(len(long[at].text) for at in prose) < sum(len(block.text) for block in long.values()):
+        prose |= {at for at, block in long.items() if _SENTENCE_END.search(block.text)}
+    return [at in prose for at in range(len(blocks))]
 
 
-def _judge(block: Block, rules: BlockRules, is_marked: bool) -> bool | None:
-    length = len(block.text)
+def _judge(block: Block, is_prose: bool, is_marked: bool, rules: BlockRules) -> Label:
     in_story, in_teaser = block.in_article and is_marked, block.in_article and not is_marked
     is_running = block.tag in _RUNNING_TEXT
-    if block.link_chars > rules.max_link_density * length:
-        return False
+    if is_prose:
+        return Label.AMBIGUOUS if in_teaser else Label.CONTENT
+    if _is_linked(block, rules):
+        return Label.DOUBTFUL if block.tag != "li" and _SENTENCE_END.search(block.text) else Label.FURNITURE
     if in_story and block.tag == "h1":
-        return True
-    if length <= rules.max_notice_chars and _NOTICE.search(block.text):
+        return Label.CONTENT
+    if _is_notice(block, rules):
         # A story may itself speak of cookies or rights.
-        return None if in_story else False
-    if length < rules.min_chars:
-        return None
-    words = block.text.lower().split(" ")
-    if sum(map(rules.stop_words.__contains__, words)) >= rules.min_stop_word_density * len(words):
-        return None if in_teaser else True
-    # Long and without stop words: a list of keywords, unless the page itself presents it as running text.
+        return Label.AMBIGUOUS if in_story else Label.FURNITURE
+    if len(block.text) < rules.min_chars:
+        return Label.AMBIGUOUS
+    # Long and no prose: a list of keywords, unless the page itself presents it as running text.
     if in_story and is_running:
-        return True
-    return None if in_story or is_running else False
+        return Label.CONTENT
+    return Label.AMBIGUOUS if in_story or is_running else Label.FURNITURE
+
+
+def _is_linked(block: Block, rules: BlockRules) -> bool:
+    return block.link_chars > rules.max_link_density * len(block.text)
+
 
+def _is_notice(block: Block, rules: BlockRules) -> bool:
+    return len(block.text) <= rules.max_notice_chars and bool(_NOTICE.search(block.text))
 
-def _ruled_out_by_markup(blocks: list[Block]) -> list[bool]:
-    """Whether each block is in furniture or under a heading of reader comments.
 
-    An element that holds the title and most of the text wraps the page, even if it is a form or is called a sidebar.
+def _is_plain(block: Block, rules: BlockRules) -> bool:
+    return not _is_linked(block, rules) and not _is_notice(block, rules)
+
+
+def _weigh_marks(
+    blocks: list[Block], marks: list[Mark], is_prose: list[bool], rules: BlockRules
+) -> tuple[list[Suspicion], int | None]:
+    """How suspect each block remains once the story has overruled the marks around it, and where the story begins.
+
+    Any mark falls that holds the title and most of the page. One that is not firm falls on two of three signs: it holds
+    most of the running text, it holds the title or the first paragraph after that, and it also hints at an article.
     """
-    chars = Counter()
-    for block in blocks:
-        chars[block.furniture] += len(block.text)
-    half = chars.total() / 2
 
-    out, comments_depth = [], None
+    def held(amounts: Iterable[tuple[Mark | None, int]]) -> Counter:
+        totals = Counter()
+        for mark, amount in amounts:
+            totals[mark] += amount
+        for mark in reversed(marks):
+            totals[mark.outer] += totals[mark]
+        return totals
+
+    def suspicions(falls: Callable[[Mark], bool]) -> list[Suspicion]:
+        of_mark = {None: Suspicion.NONE}
+        for mark in marks:
+            of_mark[mark] = of_mark[mark.outer] if falls(mark) else max(of_mark[mark.outer], mark.statement.suspicion)
+        return [Suspicion.FIRM if at in comments else of_mark[block.mark] for at, block in enumerate(blocks)]
+
+    def wraps_page(mark: Mark) -> bool:
+        return titles[mark] > 0 and 2 * chars[mark] > chars[None]
+
+    def holds_story(mark: Mark) -> bool:
+        signs = [2 * story[mark] > story[None], opening[mark] > 0, mark.statement.hints_article]
+        return wraps_page(mark) or (mark.statement.suspicion < Suspicion.FIRM and sum(signs) >= 2)
+
+    def is_paragraph(block: Block) -> bool:
+        return block.tag in _RUNNING_TEXT and _is_plain(block, rules) and bool(_SENTENCE_END.search(block.text))
+
+    comments = set(_under_comments_heading(blocks))
+    titles, chars = held((m, m.has_title) for m in marks), held((b.mark, len(b.text)) for b in blocks)
+    eligible = [at for at, suspicion in enumerate(suspicions(wraps_page)) if suspicion < Suspicion.FIRM]
+    _, title = min(((blocks[at].tag, at) for at in eligible if blocks[at].tag in HEADINGS), default=("", -1))
+    running = [at for at in eligible if is_prose[at] or is_paragraph(blocks[at])]
+    lead = next((at for at in running if at > title), running[0] if running else None)
+    story = held((blocks[at].mark, len(blocks[at].text)) for at in running)
+    opening = held((blocks[at].mark, 1) for at in eligible if at in (title, lead))
+    return suspicions(holds_story), lead
+
+
+def _under_comments_heading(blocks: list[Block]) -> Iterator[int]:
+    """The places of the headings that announce reader comments, and of what follows them in the same element."""
+    depth = None
+    for at, block in enumerate(blocks):
+        if depth is not None and block.shared_depth < depth:
+            depth = None
+        if block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            following = blocks[min(at + 1, len(blocks) - 1)]
+            # A heading that is alone in its mark is a counter or a button, and announces nothing.
+            if block.mark is None or block.mark in (following.mark, following.mark and following.mark.outer):
+                depth = following.shared_depth
+        if depth is not None:
+            yield at
+
+
+def _beside_the_article(blocks: list[Block], lead: int) -> Iterator[Suspicion]:
+    """Outside a marked article, a heading after it opens something else, and one before its own names the site."""
+    has_own_title = any(block.in_article and block.tag in HEADINGS for block in blocks[:lead])
+    is_other = False
     for at, block in enumerate(blocks):
-        if comments_depth is not None and block.shared_depth < comments_depth:
-            comments_depth = None
-        if block.tag in HEADINGS and not block.furniture and _COMMENTS_HEADING.fullmatch(block.text):
-            comments_depth = blocks[at + 1].shared_depth if at + 1 < len(blocks) else 0
-        in_furniture = block.furniture and not (block.furniture.has_title and chars[block.furniture] > half)
-        out.append(bool(in_furniture) or comments_depth is not None)
-    return out
+        opens_other = block.tag in HEADINGS and (at > lead or has_own_title)
+        is_other = not block.in_article and (opens_other or (is_other and at > lead))
+        yield Suspicion.HINTED if is_other else Suspicion.NONE
 
 
 def _has_marked_article(blocks: list[Block]) -> bool:
@@ -136,16 +239,19 @@ def _has_marked_article(blocks: list[Block]) -> bool:
     return 4 * inside > outside or any(block.in_article and block.tag == "h1" for block in blocks)
 
 
-def _inherit(blocks: list[Block], labels: list[bool | None]) -> Iterator[bool]:
+def _inherit(blocks: list[Block], labels: list[Label]) -> Iterator[bool]:
     """The second pass: undecided blocks follow the nearest decided block on either side."""
     depths = [block.shared_depth for block in blocks]
     earlier = _last_decided(zip(blocks, labels, depths, strict=True))
     later = _last_decided(zip(blocks[::-1], labels[::-1], [0, *depths[::-1]], strict=False))[::-1]
-    has_prose = any(label and block.tag != "h1" for block, label in zip(blocks, labels, strict=True))
-    has_article = any(block.in_article and label is not False for block, label in zip(blocks, labels, strict=True))
-    for block, label, before, after in zip(blocks, labels, earlier, later, strict=True):
-        if label is not None:
-            yield label
+    labelled = list(zip(blocks, labels, strict=True))
+    has_prose = any(label is Label.CONTENT and block.tag != "h1" for block, label in labelled)
+    has_article = any(block.in_article and label in (Label.CONTENT, Label.AMBIGUOUS) for block, label in labelled)
+    for (block, label), before, after in zip(labelled, earlier, later, strict=True):
+        if label is Label.DOUBTFUL:
+            yield before.is_content and after.is_content
+        elif label is not Label.AMBIGUOUS:
+            yield label is Label.CONTENT
         elif before.is_content != after.is_content:
             yield _sides_with_content(block, before, after)
         elif before.is_content or has_prose:
@@ -155,15 +261,15 @@ def _inherit(blocks: list[Block], labels: list[bool | None]) -> Iterator[bool]:
             yield block.in_article if has_article else block.tag in ("h1", "p")
 
 
-def _last_decided(run: Iterable[tuple[Block, bool | None, int]]) -> list[_Neighbour]:
+def _last_decided(run: Iterable[tuple[Block, Label, int]]) -> list[_Neighbour]:
     """For each block the decided one met last, and how many elements enclose both. The page's edge is furniture."""
     neighbours, last = [], _Neighbour(False, 0, "")
     for block, label, shared_depth in run:
         if shared_depth < last.shared_depth:
             last = _Neighbour(last.is_content, shared_depth, last.tag)
         neighbours.append(last)
-        if label is not None:
-            last = _Neighbour(label, 1 << 30, block.tag)
+        if label in (Label.CONTENT, Label.FURNITURE):
+            last = _Neighbour(label is Label.CONTENT, 1 << 30, block.tag)
     return neighbours
 
 

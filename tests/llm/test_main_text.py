@@ -1,8 +1,10 @@
 """Main text of made-up pages, with and without markup that says what is what."""
 
+import random
+
 import pytest
 
-from muster.llm.main_text import extract_main_text, main_text
+from muster.llm.main_text import STOP_WORDS, extract_main_text, main_text
 from muster.operators.small import local_rows
 from tests.builders import rows
 from tests.llm.corpus import cluttered, collected
@@ -12,7 +14,9 @@ SECOND = "It was not until the end of the week that the water fell and the peopl
 ASIDE = "This is the kind of long and wordy text that is found in the margins of a page and that is not a part of it."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
 TEASER = '<article><h3><a href="/bridge">Bridge</a></h3><p>Also today: a new bridge.</p></article>'
-STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Nobody slept.</p><h2>After</h2><p>{SECOND}</p><p>The end.</p>"
+BODY = f"<p>{FIRST}</p><p>Nobody slept.</p><h2>After</h2><p>{SECOND}</p><p>The end.</p>"
+STORY = f"<h1>Flood</h1>{BODY}"
+COMMENTS = f'<div id="comments">{f"<p>{ASIDE}</p>" * 9}</div>'
 TEXT = f"Flood\n{FIRST}\nNobody slept.\nAfter\n{SECOND}\nThe end."
 
 LAYOUTS = {
@@ -31,6 +35,17 @@ LAYOUTS = {
         <div><p>We use cookies. {ASIDE}</p>{MENU}</div></main>""",
     "hidden": f"""<title>Site</title><script>"<p>{ASIDE}"</script><!-- {ASIDE} --><![if x]><p hidden>{ASIDE}</p>{STORY}
         <div style="display: none">{ASIDE}</div><form><label>{ASIDE}</label></form><a href="/cut""",
+    "a body that can be shared": f'{MENU}<h1>Flood</h1><div class="entry-content share-enabled">{BODY}</div>{COMMENTS}',
+    "a body without adverts": f'{MENU}<h1>Flood</h1><div class="post-body ad-free">{BODY}</div>{COMMENTS}',
+    "open for comments": f'<h1>Site</h1><article class="post comments-open"><h2>Flood</h2>{BODY}</article>{COMMENTS}',
+    "wrapped with its sidebar": f"""{MENU}<h1>Flood</h1><div class="content-sidebar-wrap"><div>{BODY}</div>
+        <div class="sidebar"><p>{ASIDE}</p></div></div>{COMMENTS}""",
+    "a form with a lesser title": f"<form>{MENU}<div><h2>Flood</h2>{BODY}</div><footer>{ASIDE}</footer></form>",
+    "a widget for each paragraph": "<h1>Flood</h1>"
+    + BODY.replace("<p>", '<div class="widget"><p>').replace("</p>", "</p></div>"),
+    "what readers say": f"<article>{STORY}</article><h3>What readers say</h3><div><p>{ASIDE}</p></div><p>Me too.</p>",
+    "interrupted by furniture": f"""<article><h1>Flood</h1><p>{FIRST}</p><p>Nobody slept.</p><h2>After</h2>
+        <div class="ad">{ASIDE}</div><div class="notice">{ASIDE}</div><p>{SECOND}</p><p>The end.</p></article>""",
 }
 
 
@@ -49,6 +64,57 @@ def test_prose_that_goes_on_after_the_marked_article_is_kept():
     assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
 
 
+def test_neighbours_vouch_for_a_linked_sentence_and_for_a_section_with_a_suspect_name():
+    linked = '<p>See <a href="/report">the full report of the river authority</a>.</p>'
+    section = f'<section id="related-work"><h2>Related work</h2><p>{ASIDE}</p></section>'
+    between = f"See the full report of the river authority.\nRelated work\n{ASIDE}"
+    assert main_text(f"<p>{FIRST}</p>{linked}{section}<p>{SECOND}</p>") == f"{FIRST}\n{between}\n{SECOND}"
+    assert main_text(f"{STORY}{linked}{section}{MENU}") == TEXT
+
+
+def test_prose_in_a_language_without_stop_words_goes_by_its_sentences():
+    russian = "Ночью река поднялась и к утру затопила дорогу от мельницы. Только через неделю жители смогли вернуться."
+    page = f"{MENU}<h1>Потоп</h1><div>{russian}</div><div>{russian}</div>{MENU}<div>{'река город мост ' * 9}</div>"
+    assert main_text(page) == f"Потоп\n{russian}\n{russian}"
+
+
+def by_two_plain_passes(blocks: list[tuple[str, bool]]) -> list[str]:
+    """Of texts with whether they are links, the prose and the short ones that have prose on both sides."""
+
+    def label(text: str, is_link: bool) -> bool | None:
+        if len(text) < 100 and not is_link:
+            return None
+        return not is_link and sum(word in STOP_WORDS for word in text.lower().split()) >= 0.15 * len(text.split())
+
+    labels = [label(*block) for block in blocks]
+
+    def nearest(run: list) -> bool:
+        return next((decided for decided in run if decided is not None), False)
+
+    return [text for at, (text, _) in enumerate(blocks) if nearest(labels[at::-1]) and nearest(labels[at:])]
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_generated_layouts_agree_with_two_plain_passes_whatever_the_story_is_wrapped_in(seed):
+    chance = random.Random(seed)
+    link, keywords = ("More news", True), (" ".join(["flood"] * 30), False)
+
+    def furniture() -> list:
+        return [link, *chance.choices([link, keywords, ("Weather", False)], k=chance.randrange(5)), link]
+
+    def spelled(blocks: list, tag: str) -> str:
+        return "".join(f"<{tag}>{f'<a href=x>{text}</a>' if is_link else text}</{tag}>" for text, is_link in blocks)
+
+    story = [(text, False) for text in [FIRST, *chance.choices([ASIDE, "Nobody slept.", "After"], k=seed % 7), SECOND]]
+    above, below, middle = furniture(), furniture(), spelled(story, chance.choice(["p", "div"]))
+    names = ["page", "social", "widget Blog", "content-sidebar-wrap", "entry share-enabled", "post comments-open"]
+    for _ in range(chance.randrange(4)):
+        tag = chance.choice(["div", "section", "article", "form"])
+        middle = f'<{tag} class="{chance.choice(names)}">{middle}</{tag}>'
+    page = spelled(above, "div") + middle + spelled(below, "div")
+    assert main_text(page).split("\n") == by_two_plain_passes(above + story + below)
+
+
 def test_references_white_space_and_broken_markup():
     page = "<article><p>\n Zo&euml;&nbsp; <b>&amp;lt;<i>b</b>o&#x1F600;<br>c<br> <br>d</span><p>1 < 2 <a href=x>e</a> f"
     assert main_text(page) == "Zoë &lt;bo😀 c\nd\n1 < 2 e f"
