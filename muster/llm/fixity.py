@@ -12,7 +12,7 @@ from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,14 +21,15 @@ from muster.llm.tables import stored
 from muster.llm.warc import Record, records
 from muster.operators.joins import lookup, stack
 from muster.operators.small import broadcast_if_small
-from muster.sources.paths import qualified
+from muster.parallel import concurrently
+from muster.sources.paths import arrow_uri, qualified
 
 # The widths of the ranges at each level. A task hashes one of the widest at a time, so large files are split.
 RANGE_BYTES = (1 << 16, 1 << 20, 1 << 24)
 SHELVES = 4096
 
 _NODES = (
-    "level int, file string, parent_file string, parent_start long, "
+    "split long, entry long, level int, file string, parent_file string, parent_start long, "
     "start long, length long, digest binary, record_id string, target_uri string"
 )
 
@@ -44,19 +45,7 @@ def fixity_tree(spark: SparkSession, folder: str, ranges: tuple[int, ...] = RANG
     """
     if any(wider % narrower for narrower, wider in pairwise(ranges)):
         raise ValueError("each range width must divide the next")
-    schema = to_arrow_schema(StructType.fromDDL(_NODES))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for split in batch.to_pylist():
-                if nodes := list(_range_nodes(**split, ranges=ranges)):
-                    yield pa.record_batch(list(zip(*nodes, strict=True)), schema=schema)
-
-    offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(ranges[-1]))
-    splits = _files(spark, folder).select("uri", "file", F.explode(offsets).alias("start"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lower = stored(splits.repartition(tasks, "file", "start").mapInArrow(hashed, _NODES), "ranges")
-
+    lower = _hashed_ranges(_files(spark, folder), ranges)
     no_file, zero = F.lit(""), F.lit(0).cast("long")
     files = _parents(lower.where(F.col("level") == len(ranges)), no_file, F.pmod(F.xxhash64("file"), F.lit(SHELVES)))
     shelves = _parents(files, no_file, zero)
@@ -68,8 +57,9 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     One row per ``file`` and ``offset``, with the ``record_id`` and ``target_uri`` where known, the length and SHA-256
     on each side, and a ``finding``: the record is ``altered``, ``missing``, or intact but ``moved`` to ``moved_to``,
-    or the replica has an ``unexpected`` one. Damage to the first bytes of a record joins it to the one before, so that
-    one is altered and this one missing. Equal trees, also empty ones, give no rows. Other columns are ignored.
+    or the replica has an ``unexpected`` one. Where damage hides a record's end, it takes in all up to the next verified
+    start, which may then be that of a record in its payload. Equal trees, also empty ones, give no rows. Other columns
+    are ignored.
     """
     leaves = stored(_differing_leaves(original, replica), "differences")
     expected, found = F.col("expected"), F.col("found")
@@ -103,6 +93,11 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
+def audit_folders(spark: SparkSession, original: str, replica: str) -> DataFrame:
+    """The :func:`audit` of the archive files below one folder against those below another."""
+    return audit(*concurrently(spark, lambda folder: fixity_tree(spark, folder), [original, replica]))
+
+
 def _differing_leaves(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Compare the roots, and then at each level only the children of the nodes that differed."""
     place = ["level", "file", "start", "parent_file", "parent_start"]
@@ -126,24 +121,58 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{warc,warc.gz}"}
     listed = spark.read.format("binaryFile").options(**options).load(folder)
     name = F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
-    return listed.select(F.col("_metadata.file_path").alias("uri"), name.alias("file"), "length")
+    return listed.select(arrow_uri("_metadata.file_path").alias("uri"), name.alias("file"), "length")
 
 
-def _range_nodes(uri: str, file: str, start: int, ranges: tuple[int, ...]) -> Iterator[tuple]:
+def _hashed_ranges(files: DataFrame, ranges: tuple[int, ...]) -> DataFrame:
+    """The nodes from the records up to the widest ranges, each of which is a ``split`` that one task hashes.
+
+    In mid-file a task has to guess its ``entry``, the offset of its first record. The guesses are then held against
+    where the splits before them end, and a split that began inside a payload is hashed again from there.
+    """
+    schema, width = to_arrow_schema(StructType.fromDDL(_NODES)), ranges[-1]
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def hash_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split in batch.to_pylist():
+                if nodes := list(_range_nodes(**split, ranges=ranges)):
+                    yield pa.record_batch(list(zip(*nodes, strict=True)), schema=schema)
+
+    def hashed(chosen: DataFrame) -> DataFrame:
+        spread = chosen.select("uri", *key, "entry").repartition(tasks, *key)
+        return spread.mapInArrow(hash_splits, _NODES)
+
+    key, offsets = ["file", "split"], F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(width))
+    splits = files.withColumn("split", F.explode(offsets))
+    nodes = stored(hashed(splits.withColumn("entry", F.when(F.col("split") == 0, F.col("split")))), "ranges")
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        spans = nodes.where(F.col("level") == len(ranges)).selectExpr(*key, "entry AS guess", "entry + length AS end")
+        followed = splits.join(spans, key, "left").withColumn("entry", F.last("end", ignorenulls=True).over(earlier))
+        within = f"if(entry < least(split + {width}, length), entry, NULL)"
+        misled = followed.where(f"entry >= split AND guess IS DISTINCT FROM {within}")
+        if misled.isEmpty():
+            return nodes.drop("split", "entry")
+        nodes = stored(stack(lookup(nodes, misled.select(key), key, "left_anti"), hashed(misled)), "ranges")
+
+
+def _range_nodes(uri: str, file: str, split: int, entry: int | None, ranges: tuple[int, ...]) -> Iterator[tuple]:
     """The records that start in one widest range of a file, and the ranges above them."""
     system, path = FileSystem.from_uri(uri)
     with system.open_input_file(path) as opened:
-        nodes = list(records(opened, start, start + ranges[-1], compressed=file.endswith(".gz")))
+        nodes = list(records(opened, split, split + ranges[-1], file.endswith(".gz"), entry))
 
+    entry = nodes[0].start if nodes else None
     for level, width in enumerate(ranges):
         parents = []
         for parent_start, run in groupby(nodes, lambda node, width=width: node.start - node.start % width):
             children = list(run)
-            yield from ((level, file, file, parent_start, *child) for child in children)
+            yield from ((split, entry, level, file, file, parent_start, *child) for child in children)
             digest = hashlib.sha256(b"".join(child.start.to_bytes(8, "big") + child.digest for child in children))
             parents.append(Record(parent_start, sum(child.length for child in children), digest.digest(), None, None))
         nodes = parents
-    yield from ((len(ranges), file, file, 0, *node) for node in nodes)
+    yield from ((split, entry, len(ranges), file, file, 0, *node) for node in nodes)
 
 
 def _parents(nodes: DataFrame, parent_file: Column, parent_start: Column) -> DataFrame:

@@ -1,28 +1,31 @@
-"""Finding and hashing the records of a WARC file, from any offset and however damaged it is.
+"""Finding and hashing the records of a WARC file, however damaged it is.
 
-A reader that follows each record's declared length is lost after the first bad one, and cannot start in mid-file.
-Here a record starts wherever one is seen to start, and runs up to the next, so every byte is in exactly one record.
-A ``.gz`` file is expected to hold one gzip member per record. Digests are of the bytes as stored.
+A sound record ends where it says: after its ``Content-Length``, or in a ``.gz`` file with its gzip member. So nothing
+in a payload is taken for a record. What is not sound runs up to the next place where a record is verified to start,
+and so every byte is in exactly one record. Digests are of the bytes as stored.
 """
 
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 
-_PIECE_BYTES = 4096
-_READ_AHEAD_BYTES = 1 << 18
+_PIECE_BYTES = 1 << 12
+_INFLATED_BYTES = 1 << 16
+_READ_AHEAD_BYTES = 1 << 20
 # Longer than a start marker or the name of a wanted field, so that neither is lost between two reads.
 _OVERLAP_BYTES = 32
 
-# A gzip member header: magic, deflate, flags, time, compression hint and operating system.
-_MEMBER_START = re.compile(rb"\x1f\x8b\x08(?=[\x00-\x1f].{4}[\x00\x02\x04][\x00-\x0d\x13\xff])", re.DOTALL)
-_PLAIN_START = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
-_FIELD_NAME = re.compile(rb"\r\n(WARC-Record-ID|WARC-Target-URI):", re.IGNORECASE)
+# A gzip member header: magic, deflate and flags.
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
+# A version line and the beginning of a field.
+_PLAIN_START = re.compile(rb"WARC/\d\.\d{1,2}\r\n[A-Za-z][\w:-]{2}")
+_BLANK_LINE = b"\r\n\r\n"
+_FIELD_NAME = re.compile(rb"\r\n(WARC-Record-ID|WARC-Target-URI|Content-Length):", re.IGNORECASE)
 _FIELD = re.compile(_FIELD_NAME.pattern + rb"[ \t]*([^\r\n]*)(?=\r\n)", re.IGNORECASE)
 
 
@@ -36,66 +39,108 @@ class Record(NamedTuple):
     target_uri: str | None
 
 
-def records(file: pa.NativeFile, start: int, stop: int, compressed: bool) -> Iterator[Record]:
-    """The records that start in this range of offsets. Only the range is held in memory, however far the last goes."""
-    marker = _MEMBER_START if compressed else _PLAIN_START
-    content = file.read_at(stop - start + _OVERLAP_BYTES, start)
-    starts = [found.start() for found in marker.finditer(content) if found.start() < stop - start]
-    if start == 0 and starts[:1] != [0]:
-        starts.insert(0, 0)
-
-    for begin, end in pairwise([*starts, stop - start]):
-        stored = content[begin:end]
-        digest, length = hashlib.sha256(stored), len(stored)
-        if end == stop - start < len(content):
-            for piece in _up_to_next(file, stop, marker):
-                digest.update(piece)
-                length += len(piece)
-        pieces = _pieces(file, stored, start + begin, length)
-        fields = _header_fields(_inflated(pieces) if compressed else pieces)
-        yield Record(start + begin, length, digest.digest(), *map(fields.get, [b"warc-record-id", b"warc-target-uri"]))
-
-
-def _up_to_next(file: pa.NativeFile, offset: int, marker: re.Pattern) -> Iterator[bytes]:
-    for at in range(offset, file.size(), _READ_AHEAD_BYTES):
-        piece = file.read_at(_READ_AHEAD_BYTES + _OVERLAP_BYTES, at)
-        found = marker.search(piece)
-        if found and found.start() < _READ_AHEAD_BYTES:
-            yield piece[: found.start()]
+def records(file: pa.NativeFile, start: int, stop: int, compressed: bool, entry: int | None = 0) -> Iterator[Record]:
+    """The records that start in this range of offsets, followed from the one at ``entry``. None is held whole.
+
+    Without an entry they are followed from the first that is seen in the range. That is a guess, since a payload may
+    hold whole records of another archive. It was right if the records before the range end there.
+    """
+    archive = _Archive(file, compressed)
+    at = archive.next_start(start, stop) if entry is None else entry
+    while at < min(stop, archive.size):
+        fields, end = archive.sound_record(at)
+        end = end or archive.next_start(at + 1, archive.size)
+        if at >= start:
+            digest = hashlib.sha256()
+            deque(map(digest.update, archive.pieces(at, end)), maxlen=0)
+            yield Record(at, end - at, digest.digest(), *map(fields.get, [b"warc-record-id", b"warc-target-uri"]))
+        at = end
+
+
+class _Archive:
+    def __init__(self, file: pa.NativeFile, compressed: bool):
+        self.size = file.size()
+        self._file, self._compressed = file, compressed
+        self._held, self._held_from = b"", 0
+
+    def read(self, at: int, length: int) -> bytes:
+        if not self._held_from <= at <= min(at + length, self.size) <= self._held_from + len(self._held):
+            self._held_from = min(at, self.size)
+            self._held = self._file.read_at(max(length, _READ_AHEAD_BYTES), self._held_from)
+        return self._held[at - self._held_from : at - self._held_from + length]
+
+    def pieces(self, start: int, stop: int) -> Iterator[bytes]:
+        return (self.read(at, min(_PIECE_BYTES, stop - at)) for at in range(start, stop, _PIECE_BYTES))
+
+    def sound_record(self, at: int) -> tuple[dict[bytes, str], int | None]:
+        """The header fields of the record at this offset, and where it ends if it is sound."""
+        if self._compressed:
+            member = _Member(self.pieces(at, self.size))
+            fields, _ = _header(content := member.content())
+            deque(content, maxlen=0)
+            return fields, member.length and at + member.length
+
+        fields, header_length = _header(self.pieces(at, self.size))
+        declared = re.fullmatch(r"[0-9]{1,18}", fields.get(b"content-length", "").strip())
+        if not (declared and header_length and _PLAIN_START.match(self.read(at, _OVERLAP_BYTES))):
+            return fields, None
+        trailer = at + header_length + int(declared[0])
+        return fields, trailer + len(_BLANK_LINE) if self.read(trailer, len(_BLANK_LINE)) == _BLANK_LINE else None
+
+    def next_start(self, start: int, stop: int) -> int:
+        """The first offset in the range at which a record is verified to start, or else ``stop``."""
+        marker = _MEMBER_START if self._compressed else _PLAIN_START
+        for at in range(start, min(stop, self.size), _INFLATED_BYTES):
+            for found in marker.finditer(self.read(at, _INFLATED_BYTES + _OVERLAP_BYTES)):
+                if at + found.start() < stop and self._starts_record(at + found.start()):
+                    return at + found.start()
+        return stop
+
+    def _starts_record(self, at: int) -> bool:
+        if not self._compressed:
+            return self.sound_record(at)[1] is not None
+        # Only the beginning is asked for, so that of two damaged members in a row each is a record of its own.
+        opening = b""
+        for plain in _Member(self.pieces(at, self.size)).content(_OVERLAP_BYTES):
+            if len(opening := opening + plain) >= _OVERLAP_BYTES:
+                break
+        return bool(_PLAIN_START.match(opening))
+
+
+class _Member:
+    """A gzip member at the start of some bytes. Its ``length`` is known once all its content has been found intact."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.length: int | None = None
+        self._pieces = pieces
+
+    def content(self, bytes_at_a_time: int = _INFLATED_BYTES) -> Iterator[bytes]:
+        inflater, taken = zlib.decompressobj(zlib.MAX_WBITS | 16), 0
+        try:
+            for piece in self._pieces:
+                taken += len(piece)
+                while not inflater.eof and (plain := inflater.decompress(piece, bytes_at_a_time)):
+                    yield plain
+                    piece = inflater.unconsumed_tail
+                if inflater.eof:
+                    self.length = taken - len(inflater.unused_data)
+                    return
+        except zlib.error:
             return
-        yield piece[:_READ_AHEAD_BYTES]
-
-
-def _pieces(file: pa.NativeFile, held: bytes, start: int, length: int) -> Iterator[bytes]:
-    """A record's bytes, a few at a time: first those that are ``held`` already, then the rest from the file."""
-    for at in range(0, len(held), _PIECE_BYTES):
-        yield held[at : at + _PIECE_BYTES]
-    for at in range(len(held), length, _PIECE_BYTES):
-        yield file.read_at(min(_PIECE_BYTES, length - at), start + at)
-
-
-def _inflated(pieces: Iterator[bytes]) -> Iterator[bytes]:
-    """The content of a gzip member, a few bytes at a time, until it ends or is found to be damaged."""
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
-    try:
-        for piece in pieces:
-            while plain := inflater.decompress(piece, _PIECE_BYTES):
-                yield plain
-                piece = inflater.unconsumed_tail
-            if inflater.eof:
-                return
-    except zlib.error:
-        return
-
-
-def _header_fields(pieces: Iterator[bytes]) -> dict[bytes, str]:
-    """The wanted fields before the first blank line. Other lines are not held, as damage can make them endless."""
-    fields, unfinished = {}, b""
+
+
+def _header(pieces: Iterator[bytes]) -> tuple[dict[bytes, str], int | None]:
+    """The wanted fields before the first blank line, and how many bytes there are up to its end.
+
+    Other lines are not held, as damage can make them endless.
+    """
+    fields, unfinished, taken = {}, b"", 0
     for piece in pieces:
-        header, blank_line, _ = (unfinished + piece).partition(b"\r\n\r\n")
+        taken += len(piece)
+        header, blank_line, rest = (unfinished + piece).partition(_BLANK_LINE)
         fields |= {name.lower(): value.decode(errors="replace") for name, value in _FIELD.findall(header + blank_line)}
         if blank_line:
-            break
+            return fields, taken - len(rest)
         last_line = header[max(header.rfind(b"\r\n"), 0) :]
         unfinished = last_line if _FIELD_NAME.match(last_line) else last_line[-_OVERLAP_BYTES:]
-    return fields
+    return fields, None

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from muster.llm.fixity import audit, fixity_tree
+from muster.llm.fixity import audit, audit_folders, fixity_tree
 from muster.llm.warc import records
 from tests.builders import rows
 from tests.llm.corpus import cluttered
@@ -18,11 +18,12 @@ from tests.llm.corpus import cluttered
 RANGES = (1 << 10, 1 << 13)
 
 
-def record(number: int, size: int = 200, compressed: bool = True) -> bytes:
-    body = random.Random(number).randbytes(size)
-    header = f"WARC/1.1\r\nWARC-Record-ID: <urn:test:{number}>\r\nContent-Length: {size}\r\n\r\n"
+def record(number: int, size: int = 200, compressed: bool = True, holding: bytes = b"") -> bytes:
+    """A record of random bytes. What it is ``holding`` besides is not deflated, and so shows in the file as it is."""
+    body = holding + random.Random(number).randbytes(size)
+    header = f"WARC/1.1\r\nWARC-Record-ID: <urn:test:{number}>\r\nContent-Length: {len(body)}\r\n\r\n"
     plain = header.encode() + body + b"\r\n\r\n"
-    return gzip.compress(plain, mtime=0) if compressed else plain
+    return gzip.compress(plain, 0 if holding else 9, mtime=0) if compressed else plain
 
 
 def flipped(content: bytes, at: int) -> bytes:
@@ -42,6 +43,11 @@ def tree_of(spark, folder: Path, files: dict[str, list[bytes]]):
 
 PACKED = [record(number) for number in range(100)]
 PLAIN = [record(number, size, compressed=False) for number, size in enumerate([0, 50, 600_000, 50, 70])]
+PAYLOADS = [gzip.compress(b"<html>" * 99, mtime=0), b"".join(PACKED), b"WARC/1.0\r\n", b"", PLAIN[1] * 200, b""]
+NESTED = {
+    f"nested.warc{'.gz' * compressed}": [record(n, 9, compressed, payload) for n, payload in enumerate(PAYLOADS * 2)]
+    for compressed in (False, True)
+}
 ARCHIVE = {
     "a.warc.gz": PACKED,
     "crawl 1/100%.warc": PLAIN,
@@ -57,7 +63,11 @@ def original(spark, tmp_path_factory):
     return tree_of(spark, tmp_path_factory.mktemp("original"), ARCHIVE)
 
 
-@pytest.mark.parametrize("parts, compressed", [(PACKED, True), ([b"junk", *PLAIN], False)], ids=["gzip", "plain"])
+@pytest.mark.parametrize(
+    "parts, compressed",
+    [(PACKED, True), ([b"junk", *PLAIN], False), *zip(NESTED.values(), (False, True))],
+    ids=["gzip", "plain", *NESTED],
+)
 @pytest.mark.parametrize("width", [97, 1 << 13, 1 << 24])
 def test_however_a_file_is_split_each_record_is_hashed_once(parts, compressed, width):
     file = pa.BufferReader(b"".join(parts))
@@ -81,8 +91,7 @@ def test_every_kind_of_damage_is_located(spark, original, tmp_path):
     at = offsets(PACKED)
     assert rows(findings, "file", "offset", "finding", "record_id", "moved_to") == [
         ("a.warc.gz", at[7], "altered", "<urn:test:7>", None),
-        ("a.warc.gz", at[59], "altered", "<urn:test:59>", None),
-        ("a.warc.gz", at[60], "missing", "<urn:test:60>", None),
+        ("a.warc.gz", at[60], "altered", "<urn:test:60>", None),
         ("crawl 1/100%.warc", offsets(PLAIN)[2], "altered", "<urn:test:2>", None),
         ("crawl 1/100%.warc", offsets(PLAIN)[5], "unexpected", "<urn:test:0>", None),
         ("cut.warc.gz", at[1], "altered", "<urn:test:1>", None),
@@ -93,6 +102,27 @@ def test_every_kind_of_damage_is_located(spark, original, tmp_path):
     ]
 
 
+def test_a_split_that_begins_in_an_archived_archive_still_has_only_the_outer_records(spark, tmp_path):
+    leaves = tree_of(spark, tmp_path, NESTED).where("level = 0")
+    expected = [(name, at, len(part)) for name, parts in NESTED.items() for at, part in zip(offsets(parts), parts)]
+    assert rows(leaves, "file", "start", "length") == expected
+
+
+def test_the_audit_equals_comparing_record_by_record(spark, tmp_path):
+    chance, expected = random.Random(3), []
+    for name in ("a.warc", "b.warc.gz", "c.warc.gz"):
+        parts = [record(n, 90, name.endswith("gz"), chance.choice(PAYLOADS[:4:2] + [b""])) for n in range(300)]
+        copies = [flipped(part, chance.randrange(len(part))) if n % 3 == 1 else part for n, part in enumerate(parts)]
+        for side, content in [("original", parts), ("replica", copies)]:
+            (tmp_path / side).mkdir(exist_ok=True)
+            (tmp_path / side / name).write_bytes(b"".join(content))
+        for number, (start, part, copy) in enumerate(zip(offsets(parts), parts, copies)):
+            if part != copy:
+                expected.append((name, start, "altered", f"<urn:test:{number}>", hashlib.sha256(copy).hexdigest()))
+    findings = audit_folders(spark, str(tmp_path / "original"), str(tmp_path / "replica"))
+    assert rows(findings, "file", "offset", "finding", "record_id", "found_sha256") == expected
+
+
 def test_nothing_below_equal_digests_is_looked_at(spark, original, tmp_path):
     copy = tree_of(spark, tmp_path, ARCHIVE)
     assert rows(copy) == rows(original)
