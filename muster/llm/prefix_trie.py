@@ -8,6 +8,9 @@ of its figures is a sum or minimum over the rows up to the next start.
 A shard also gets, as *guests*, the last path before it and the first after it. They count for nothing, but show which
 of its nodes reach into other shards. Those nodes' figures are partial, and are added up afterwards. So an opening that
 a third of all conversations share is worked on by a third of all tasks.
+
+Nor is an endless conversation ever gathered. Its path is cut off once it has parted from all others, since from there
+on its nodes form a plain chain.
 """
 
 import hashlib
@@ -25,9 +28,11 @@ from muster.llm.batches import offsets_of
 from muster.llm.tables import stored
 from muster.llm.words import whole_text
 from muster.operators.joins import lookup, stack
+from muster.operators.numbering import number_rows
 from muster.operators.small import broadcast_if_small
 
 SHARD_TURNS = 500_000
+SEGMENT_TURNS = 10_000
 ID_BYTES = 16
 SUMS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 NODE_COLUMNS = ["conv_id", "depth", "parent_conv_id", *SUMS, "ends_sha256"]
@@ -39,34 +44,33 @@ _PARTS = """
     ends string, key binary, parent_key binary, shard int"""
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> DataFrame:
+def prefix_trie(
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    shard_turns: int = SHARD_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
+) -> DataFrame:
     """One row for each distinct sequence of first turns, from the root at ``depth`` 0, which has none.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The ``conv_id`` of ``conversations`` can name more, which
-    have no turns. A node's members are the conversations that begin with it, and its subtree includes itself.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The ``conv_id`` of ``conversations`` can name more,
+    which have no turns. A node's members are the conversations that begin with it, and its subtree includes itself.
 
     - ``conv_id`` is its smallest member, and ``parent_conv_id`` that of its parent, or null for the root.
     - ``n_convs``, ``n_children`` and ``n_leaves`` count its members, children and the childless nodes of its subtree.
     - ``saved_tokens`` is how many code points of text its subtree spares by holding each node's last turn only once.
     - ``ends_sha256`` digests the ids of the members that end here, ascending and joined by commas.
 
-    Turns are compared whole, by 128 bits of a digest, and null roles and texts are empty. A null ``turn`` comes first,
-    and turns with one number follow in the order of their digests, so a repeated row is a repeated turn. Rows without a
-    ``conv_id`` and other columns are ignored. No conversations give no rows, not even a root.
+    Turns are compared whole, by 128 bits of a digest, and null roles and texts are empty. A null ``turn`` comes
+    first, and turns with one number follow in the order of their digests, so a repeated row is a repeated turn. Rows
+    without a ``conv_id`` and other columns are ignored. No conversations give no rows, not even a root. The two sizes
+    only say how the work is cut up.
     """
-    parts = _shards(stored(_paths(turns, conversations), "paths"), shard_turns)
-    parts = stored(parts.groupBy("shard").applyInArrow(shard_nodes, _PARTS), "trie-parts")
-
-    cut = parts.where("key IS NOT NULL")
-    totals = (F.sum(name).alias(name) for name in SUMS)
-    joined = cut.groupBy("key", "parent_key", "depth").agg(F.min("conv_id").alias("conv_id"), *totals)
-    joined = stored(joined.join(_digests_of_ends(cut), "key", "left"), "trie-boundaries")
-
-    whole = parts.where("key IS NULL").withColumn("ends_sha256", F.sha2("ends", 256))
-    nodes = stack(whole, joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()}))
-    parents = broadcast_if_small(joined.selectExpr("key AS parent_key", "conv_id AS parent_conv_id"))
-    adopted = lookup(nodes.where("parent_key IS NOT NULL").drop("parent_conv_id"), parents, ["parent_key"])
-    return stack(nodes.where("parent_key IS NULL"), adopted).select(NODE_COLUMNS)
+    steps, chains = _cut_off_chains(stored(_steps(turns, conversations), "steps"), segment_turns)
+    nodes = _nodes(stored(_paths(steps), "paths"), shard_turns)
+    if chains is None:
+        return nodes
+    cut_ends = broadcast_if_small(chains.groupBy("conv_id").agg(F.min("depth").alias("depth")))
+    return stack(lookup(nodes, cut_ends, cut_ends.columns, "left_anti"), chains)
 
 
 def shard_nodes(paths: pa.Table) -> pa.Table:
@@ -143,6 +147,22 @@ def sort_paths(paths: list[bytes], ties: list[np.ndarray]) -> tuple[np.ndarray,
     return order, shared
 
 
+def _nodes(paths: DataFrame, shard_turns: int) -> DataFrame:
+    """The nodes of all shards, with the parts of those that span several added up."""
+    parts = stored(_shards(paths, shard_turns).groupBy("shard").applyInArrow(shard_nodes, _PARTS), "trie-parts")
+
+    cut = parts.where("key IS NOT NULL")
+    totals = (F.sum(name).alias(name) for name in SUMS)
+    joined = cut.groupBy("key", "parent_key", "depth").agg(F.min("conv_id").alias("conv_id"), *totals)
+    joined = stored(joined.join(_digests_of_ends(cut), "key", "left"), "trie-boundaries")
+
+    whole = parts.where("key IS NULL").withColumn("ends_sha256", F.sha2("ends", 256))
+    nodes = stack(whole, joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()}))
+    parents = broadcast_if_small(joined.selectExpr("key AS parent_key", "conv_id AS parent_conv_id"))
+    adopted = lookup(nodes.where("parent_key IS NOT NULL").drop("parent_conv_id"), parents, ["parent_key"])
+    return stack(nodes.where("parent_key IS NULL"), adopted).select(NODE_COLUMNS)
+
+
 def _prefix_keys(path: bytes) -> Iterator[bytes]:
     digest = hashlib.sha256()
     for start in range(0, len(path) + 1, ID_BYTES):
@@ -150,25 +170,63 @@ def _prefix_keys(path: bytes) -> Iterator[bytes]:
         digest.update(path[start : start + ID_BYTES])
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per ``conv_id``, its ``path`` and the ``chars`` of each turn. Texts are digested where they are read."""
+def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each turn as a narrow ``step`` of its ``conv_id``. Texts are digested where they are read."""
     role, text = whole_text("role"), whole_text()
     digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256))
     step = F.struct("turn", F.substring(digest, 1, ID_BYTES).alias("id"), F.length(text).alias("chars"))
     steps = turns.select(F.col("conv_id").cast("long"), step.alias("step"))
     if conversations is not None:
         steps = stack(steps, conversations.select(F.col("conv_id").cast("long")))
-    ordered = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return steps.dropna(subset="conv_id")
+
+
+def _paths(steps: DataFrame, *more_keys: str) -> DataFrame:
+    """Per ``conv_id``, its ``path`` and the ``chars`` of each turn."""
+    ordered = steps.groupBy("conv_id", *more_keys).agg(F.sort_array(F.collect_list("step")).alias("steps"))
     path = F.unhex(F.array_join(F.transform("steps.id", lambda turn_id: F.hex(turn_id)), ""))
-    return ordered.select("conv_id", path.alias("path"), "steps.chars")
+    return ordered.select("conv_id", *more_keys, path.alias("path"), "steps.chars")
+
+
+def _cut_off_chains(steps: DataFrame, segment_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """The steps without the far ends of very long conversations, and if there are such, their nodes from the cut on.
+
+    These conversations are numbered across tasks and compared by segments. Each is cut one turn after the first
+    segment that no other has in the same place, where not even a node's parent is shared.
+    """
+    lengths = steps.groupBy("conv_id").agg(F.count("step").alias("length"))
+    long = broadcast_if_small(lengths.where(F.col("length") >= segment_turns))
+    if long.isEmpty():
+        return steps, None
+
+    theirs = lookup(steps.dropna(subset="step"), long, ["conv_id"], "inner")
+    numbered = number_rows(theirs, ["step"], ["conv_id"], "depth")
+    segments = _paths(numbered.withColumn("end", F.ceil(F.col("depth") / segment_turns) * segment_turns), "end")
+    sole_owner = F.when(F.count("*") == 1, F.min("conv_id")).alias("conv_id")
+    unshared = segments.groupBy("end", F.xxhash64("path")).agg(sole_owner).dropna(subset="conv_id")
+    cuts = unshared.groupBy("conv_id").agg((F.min("end") + 1).alias("cut"))
+    placed = lookup(numbered, broadcast_if_small(cuts), ["conv_id"])
+    chains = placed.where("depth >= cut").selectExpr(
+        "conv_id",
+        "depth",
+        "conv_id AS parent_conv_id",
+        "1L AS n_convs",
+        "if(depth < length, 1L, 0L) AS n_children",
+        "1L AS n_leaves",
+        "0L AS saved_tokens",
+        "sha2(if(depth < length, '', string(conv_id)), 256) AS ends_sha256",
+    )
+    kept = placed.where("(depth > cut) IS NOT TRUE").select(steps.columns)
+    return stack(lookup(steps, long, ["conv_id"], "left_anti"), kept), chains
 
 
 def _shards(paths: DataFrame, shard_turns: int) -> DataFrame:
-    """The paths with their ``shard``, and again as the guests of the shards beside it. ``side`` tells which they are."""
+    """The paths with their ``shard``, and again as the guests of the shards beside it. ``side`` tells which."""
     cells = paths.agg(F.zeroifnull(F.sum(F.size("chars") + 1))).first()[0]
     count = max(math.ceil(cells / shard_turns), paths.sparkSession.sparkContext.defaultParallelism)
+    ranges = paths.repartitionByRange(count, "path", "conv_id")
     # Stored, because the cuts between ranges come from a sample and would move if they were made again.
-    own = stored(paths.repartitionByRange(count, "path", "conv_id").withColumn("shard", F.spark_partition_id()), "shards")
+    own = stored(ranges.withColumn("shard", F.spark_partition_id()), "shards")
 
     row, in_order = F.struct("path", "conv_id", "chars"), Window.orderBy("shard")
     edges = own.groupBy("shard").agg(F.min(row).alias("first"), F.max(row).alias("last"))

@@ -64,6 +64,14 @@ def test_nodes_are_the_same_however_many_shards_they_span(spark, shard_turns):
     assert trie_of(spark, conversations, shard_turns=shard_turns) == by_brute_force(conversations)
 
 
+@pytest.mark.parametrize("segment_turns", [1, 10])
+def test_endless_conversations_are_cut_off_only_once_they_have_parted_from_all_others(spark, segment_turns):
+    endless = [("user", f"turn {n}") for n in range(95)]
+    conversations = {n: endless[:length] for n, length in enumerate([0, 9, 10, 11, 30, 30, 41, 95])}
+    conversations |= {20 + at: [*endless[:at], ("bot", "no"), *endless[at + 1 : 70]] for at in (0, 9, 10, 55, 69)}
+    assert trie_of(spark, conversations, segment_turns=segment_turns) == by_brute_force(conversations)
+
+
 def test_nulls_repeats_long_texts_and_other_columns(spark):
     long = "x" * 1_000_000
     turns = [(1, 5, "bot", long), (1, None, None, None), (2, 0, "", ""), (2, 1, "bot", long), (2, 1, "bot", long)]
