@@ -30,7 +30,8 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     What would be left of such a mirror is too little for the next stage to know it for a copy.
     """
     cleaned = remove_widespread_lines(docs, keep_first=True)
-    return _with_clean_text(cleaned.where((F.col("n_removed") == 0) | enough_is_left(F.col("text"), F.col("clean_text"))))
+    stays = (F.col("n_removed") == 0) | enough_is_left(F.col("text"), F.col("clean_text"))
+    return _with_clean_text(cleaned.where(stays))
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -81,9 +81,10 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     Positions count code points and ends are exclusive. A span covers the value, not the name it is assigned to.
     ``partner_start`` is where the nearest complementary part starts, and null for a strong part that stands alone.
     A secret complements an identifier or an endpoint, and is in reach with at most ``reach`` characters between.
+    Of two that are equally near, the earlier is the partner.
 
     Each row is scanned whole and by itself, without a shuffle: repeated rows repeat, a null or empty text has no
-    spans, no rows give no rows, and other columns pass through, null or not.
+    spans, no rows give no rows, and other columns pass through, null or not. One named ``credentials`` is replaced.
     """
 
     @F.arrow_udf(SPANS)

@@ -235,7 +235,7 @@ class _Contexts:
                 sides, *columns = (column.fill_null(-1).to_numpy() for column in batch.sort_by("unit").columns)
                 for side in (_BEFORE, _AFTER):
                     units, others, counts, *found = (column[sides == side] for column in columns)
-                    both = (np.where(own < 0, held.take(at, mode="clip"), own) for at, own in zip([units, others], found))
+                    both = np.where(np.less(found, 0), held.take(np.stack([units, others]), mode="clip"), found)
                     yield _Neighbours(side, units, others, counts, *both)
 
         results = self._packed.where(wanted).mapInArrow(lambda batches: work(from_packed(batches)), schema)

@@ -34,7 +34,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 
     Every row comes back, and no rows give no rows. A text that is null or has no word links to nothing. Each row is a
     document by its own text, so repeated rows get equal results. A null id passes links on but is never kept, and a
-    component of such rows alone has a null id.
+    component of such rows alone has a null id. A column with an added one's name is replaced.
     """
     component_id = F.coalesce("least_id", "doc_id")
     return unpacked(

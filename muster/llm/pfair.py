@@ -61,9 +61,8 @@ class Schedule:
         """The ``slot`` of each ``turn`` of each ``weight``."""
         frames = self._lowest_backlogs().where(F.col("start") < self.period).repartition(self._tasks, "start")
         tier, last = F.col("tier"), F.col("released") - 1
-        latest = F.struct(
-            self.deadline(last, tier.weight), "tier", self.release(last, tier.weight).alias("release"), "released", "low"
-        )
+        release = self.release(last, tier.weight).alias("release")
+        latest = F.struct(self.deadline(last, tier.weight), "tier", release, "released", "low")
         return (
             frames.groupBy("start")
             .agg(F.sort_array(F.collect_list(latest), asc=False).alias("latest"))
@@ -122,9 +121,9 @@ class Schedule:
     def _walk(self, start: Column, heads: Column) -> Column:
         """The runs of slots that go to one tier, from a frame's first release up to the next frame's."""
         end = start - start % self._frame_slots + self._frame_slots
-        releases = _total(F.transform(self._tiers, lambda tier: self._released(tier, end) - self._released(tier, start)))
+        releases = F.transform(self._tiers, lambda tier: self._released(tier, end) - self._released(tier, start))
         # A run ends with a tier's block or at a release.
-        steps = F.sequence(F.lit(0), 2 * releases + F.size(self._tiers))
+        steps = F.sequence(F.lit(0), 2 * _total(releases) + F.size(self._tiers))
 
         def up_to(stop: Column) -> Column:
             def step(walk: Column, _: Column) -> Column:

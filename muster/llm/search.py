@@ -7,8 +7,9 @@ scored exactly in falling order of that bound, until it drops below the k-th bes
 
 The queries travel to the documents, a bounded block at a time, so neither texts nor postings are ever shuffled.
 
-Scores are BM25 in whole numbers, with ``k1 = 2`` and ``b = 0.5``. Of ``N`` documents that have ``L`` terms in all, let
-``df`` hold a term, one of them ``tf`` times among its ``n`` terms. Then the term adds ``weight * impact`` to its score::
+Scores are BM25 in whole numbers, with ``k1 = 2`` and ``b = 0.5``. Of ``N`` documents that have ``L`` terms in all,
+let ``df`` hold a term, one of them ``tf`` times among its ``n`` terms. Then the term adds ``weight * impact`` to its
+score::
 
     weight = floor(1000 * ln((2 * N + 2) / (2 * df + 1)))
     impact = (10 ** 9 * tf) div (1000 * tf + 20 * (50 + (50 * n * N) div L))

@@ -96,8 +96,8 @@ def near_pairs(distinct: DataFrame, radius: int = RADIUS, tile_size: int = TILE_
 def compare_revisions(texts: DataFrame, radius: int = RADIUS) -> DataFrame:
     """How far an edit moves each document's fingerprint, beside how far away another document's lies.
 
-    ``texts`` has ``doc_id``, ``text``, its ``edited_text``, and as ``next_text`` the ``text`` of some row. Each row gives
-    one, with ``n_chars``, ``edited_sha256``, both fingerprints in hex, the :func:`likeness` ``near_edited`` and
+    ``texts`` has ``doc_id``, ``text``, its ``edited_text``, and as ``next_text`` the ``text`` of some row. Each row
+    gives one, with ``n_chars``, ``edited_sha256``, both fingerprints in hex, the :func:`likeness` ``near_edited`` and
     ``near_next``, and the columns of :func:`link_fingerprints`. Null texts are empty and other columns are ignored.
     """
     own, edited, following = map(whole_text, ["text", "edited_text", "next_text"])

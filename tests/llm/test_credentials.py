@@ -52,6 +52,26 @@ def test_a_dump_of_many_credentials_links_each_to_its_nearest():
     assert len(spans) == 40_000 and all(abs(span[2] - span[5]) == len("ada pwd=") for span in spans)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_links_equal_measuring_every_pair_of_planted_parts(seed):
+    kinds = [("user=", "ada", "login"), ("host=", "db.example", "endpoint"), ("", ACCESS_ID, "access")]
+    kinds += [("pwd=", "hunter2", "password"), ("", RANDOM_KEY, "key"), ("token=", "abcdefgh", "assign")]
+    chance, text, scope, planted = random.Random(seed), "", 0, []
+    for number in chance.choices(range(len(kinds)), k=60):
+        label, value, kind = kinds[number]
+        start, gap = len(text + label), chance.choice([" ", " " * 6, " " * 40, "\n", "\n\n"])
+        planted.append((scope, number >= 3, kind, start, start + len(value)))
+        text, scope = text + label + value + gap, scope + (gap == "\n\n")
+
+    expected = []
+    for scope, is_secret, kind, start, end in planted:
+        gaps = [(max(its[3] - end, start - its[4]), its[3]) for its in planted if its[:2] == (scope, not is_secret)]
+        _, partner = min((found for found in gaps if found[0] <= 30), default=(None, None))
+        if partner is not None or kind in ("access", "assign"):
+            expected.append((kind, start, end, partner))
+    assert [(kind, start, end, partner) for kind, _, start, end, _, partner in linked_spans(text, 30)] == expected
+
+
 def test_the_scan_equals_brute_force_on_random_and_odd_rows(spark):
     pieces = ["Token", "apiKEY", "api_key", "ſecret", "passwd", "pwd", "user", "=", " : ", '"', "'", " ", "\n", "😀"]
     pieces += ["AKIA", "ABCD1234", "abcdef01" * 2, "a" * 31, "x.y", "ftp://", ":", "@", RANDOM_KEY]
