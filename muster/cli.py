@@ -295,7 +295,8 @@ def _publish(call: Call) -> Result:
 def _attach(call: Call) -> Result:
     """Attach the layer and the named tables that the warehouse has stored, and query them or show the definitions."""
     StoredLayer(call.warehouse).attach(call.args.run_date)
-    return call.spark.sql(call.args.sql or f"SELECT name, kind, description FROM {full_name(call.warehouse, DEFINITIONS)}")
+    described = f"SELECT name, kind, description FROM {full_name(call.warehouse, DEFINITIONS)}"
+    return call.spark.sql(call.args.sql or described)
 
 
 @_command("check-layer", _VIEWS)

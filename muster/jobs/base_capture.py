@@ -109,8 +109,8 @@ class BaseCapture:
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """The typed tables of this capture as they are stored, by name."""
-        names = self._stored_names()
-        return dict(zip(names, concurrently(self._spark, lambda name: typed_table(self._warehouse, name).read(), names)))
+        tables = {name: typed_table(self._warehouse, name) for name in self._stored_names()}
+        return dict(zip(tables, concurrently(self._spark, lambda table: table.read(), tables.values())))
 
     def table_summary(self, session: SparkSession | None = None) -> DataFrame:
         """Per typed table: this run's ``action``, and what a session, by default this one, finds under its name."""
@@ -148,14 +148,15 @@ class BaseCapture:
             "base_id string, base_key string, base_type string, state string, table_name string, table_key string",
         )
         settings = F.xxhash64(F.sort_array(F.collect_list(F.struct(*captured.columns)))).alias("settings")
+        kept = captured.groupBy("base_id").agg(settings, F.collect_set("table_name").alias("kept_tables"))
         runs = records.groupBy("base_id", "as_of_date", "synced_at").agg(
             F.count("*").alias("parts"), F.collect_set("table_name").alias("filled")
         )
         last_runs = (
             top_row(runs.where(F.col("base_id").isin(sorted(base_keys))), ["base_id", "as_of_date"], ["synced_at"])
             .withColumn("stamp", F.unix_micros("synced_at"))
-            .join(captured.groupBy("base_id").agg(settings, F.collect_set("table_name").alias("kept")), "base_id", "left")
-            .withColumn("filled", F.array_intersect("filled", "kept"))
+            .join(kept, "base_id", "left")
+            .withColumn("filled", F.array_intersect("filled", "kept_tables"))
         )
 
         def write(chosen: DataFrame, days: Snapshots) -> None:

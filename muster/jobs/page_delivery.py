@@ -1,4 +1,4 @@
-"""Landing one delivery of portal pages, which may hold any part of a pull or a crawl, and seeing what has come so far."""
+"""Landing one delivery of portal pages, which may hold any part of a pull or a crawl, and taking stock of them."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -58,5 +58,6 @@ def page_inventory(warehouse: Warehouse) -> DataFrame:
 
     pages = labelled(lambda source: source.archive(warehouse).table.read().select(key[1:]))
     rows = labelled(lambda source: source.stored(warehouse).read().select(*key[1:], "email"))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("row_count"), F.count_distinct(norm_email("email")).alias("people"))
+    people = F.count_distinct(norm_email("email"))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("row_count"), people.alias("people"))
     return pages.groupBy(key).agg(F.count("*").alias("pages")).join(sizes, key, "left").fillna(0)

@@ -57,7 +57,8 @@ def store_by_person(
 
     def store(names: Collection[str]) -> None:
         for name in names:
-            PersonTable(warehouse, name).store(getattr(inputs, SOURCES[name].table), SOURCES[name].email, since, buckets)
+            source = SOURCES[name]
+            PersonTable(warehouse, name).store(getattr(inputs, source.table), source.email, since, buckets)
 
     given = [name for name in sources if inputs.has(SOURCES[name].table)]
     concurrently(warehouse.spark, lambda name: report.isolate([name], store), given)
@@ -111,7 +112,7 @@ def portal_standing(warehouse: Warehouse, people: DataFrame, run_date: date = RU
     latest_claims = shifts.rows_of(people, latest_snapshot(shifts.read(), ["state"], index=shifts.days()))
     totals = claims.shift_totals(latest_claims, F.col("person.email").alias("email"), run_date)
     return claims.with_shift_totals(people.join(accounts_seen, PERSON, "left"), totals).selectExpr(
-        *PERSON, "first_seen_date IS NOT NULL AS ever_in_portal", "first_seen_date", "last_seen_date", *claims.SHIFT_TOTALS
+        *PERSON, "first_seen_date IS NOT NULL AS ever_in_portal", *accounts_seen.columns[2:], *claims.SHIFT_TOTALS
     )
 
 

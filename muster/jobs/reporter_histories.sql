@@ -3,7 +3,8 @@ WITH stored AS (
     FROM (
         SELECT 'users' AS source, state, norm_email(email) AS email, as_of_date, id::VARCHAR AS ref FROM user_snapshots
         UNION ALL SELECT 'shifts', state, norm_email(email), as_of_date, shift_id::VARCHAR FROM shift_snapshots
-        UNION ALL SELECT 'trainings', state, norm_email(email), as_of_date, registration_id::VARCHAR FROM training_signups
+        UNION ALL
+        SELECT 'trainings', state, norm_email(email), as_of_date, registration_id::VARCHAR FROM training_signups
         UNION ALL SELECT 'board', state, norm_email(parsed_email), as_of_date, task_gid FROM board_tasks
     )
 )

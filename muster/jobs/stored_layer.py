@@ -1,11 +1,11 @@
-"""The interface layer as stored definitions, from which a later application attaches it and against which it is checked.
+"""The interface layer as stored definitions, by which a later application attaches and checks it.
 
 A definition says what a name is, and for a view which input folder and run date it is built from. The views' logic is
 this library's, and their rows stay in the inputs and the landed tables, so the layer holds nobody's data.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import astuple, dataclass, replace
 from datetime import date
 
@@ -88,34 +88,37 @@ class StoredLayer:
     def check(self, names: Collection[str] = VIEWS) -> Outcome:
         """Fail for every function and named view that is ``missing`` or ``altered``. Nothing is mended.
 
-        Three things have to agree: what this library defines, what is stored, and what this application's sessions find.
+        Three things have to agree: what this library defines, what is stored, and what this application's sessions
+        find.
         """
         report, stored = Report(self._warehouse, "layer_check"), self.definitions()
         for name in [*SQL_FUNCTIONS, *names]:
-            faults = self._faults(stored[name]) if name in stored else iter([("missing", "it has no stored definition")])
-            if fault := next(faults, None):
+            if name not in stored:
+                report.note(FAILURE, "missing", name, "it has no stored definition")
+            elif fault := self._fault(stored[name]):
                 report.note(FAILURE, fault[0], name, fault[1])
         for name in sorted(stored.keys() - {*SQL_FUNCTIONS, *VIEWS}):
             report.note(FAILURE, "missing", name, "the library no longer defines it")
         return report.close()
 
-    def _faults(self, stored: Definition) -> Iterator[tuple[str, str]]:
+    def _fault(self, stored: Definition) -> tuple[str, str] | None:
         consumer, name = self._spark.newSession(), stored.name
         if stored.kind == FUNCTION:
             if not consumer.catalog.functionExists(function_name(name)):
-                yield "missing", "it is not in the catalog"
+                return "missing", "it is not in the catalog"
             if stored != _function_definition(name):
-                yield "altered", "the library now defines it otherwise"
+                return "altered", "the library now defines it otherwise"
             if not acts_as_defined(consumer, name, stored.body):
-                yield "altered", "another function has taken its name"
+                return "altered", "another function has taken its name"
         else:
             if not consumer.catalog.tableExists(f"global_temp.{name}"):
-                yield "missing", "it is not in the catalog"
+                return "missing", "it is not in the catalog"
             found = consumer.table(f"global_temp.{name}")
             if not is_as_published(name, found, stored.inputs, stored.run_date):
-                yield "altered", "another view has taken its name"
+                return "altered", "another view has taken its name"
             if stored != replace(stored, description=DESCRIPTIONS[name], columns=_columns(found)):
-                yield "altered", "the library now gives it other columns or another description"
+                return "altered", "the library now gives it other columns or another description"
+        return None
 
     def _layer(self, folder: str, run_date: date) -> InterfaceLayer:
         return InterfaceLayer(landed_inputs(Inputs(self._spark, folder), self._warehouse), run_date)

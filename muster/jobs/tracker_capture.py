@@ -30,7 +30,8 @@ def read_stamps(warehouse: Warehouse) -> Stamps:
 def indexed_cells(warehouse: Warehouse) -> Indexed:
     """The stored cells, with an index of each workbook's days and phases from the stamps."""
     stamps = read_stamps(warehouse)
-    return Indexed(stamps.standing().select(*stamps.key, F.explode("filled").alias("phase")), cell_table(warehouse).read())
+    index = stamps.standing().select(*stamps.key, F.explode("filled").alias("phase"))
+    return Indexed(index, cell_table(warehouse).read())
 
 
 def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:

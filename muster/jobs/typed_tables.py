@@ -113,7 +113,8 @@ class TypedRefresh:
         staging.overwrite(local_rows(spark, [], records.schema))
 
     def _adopt(self, name: str, version: Version) -> None:
-        self.misfits.update({(name, column): version.origin["misfits"].get(column, 0) for column in version.schema.names})
+        noted = version.origin["misfits"]
+        self.misfits.update({(name, column): noted.get(column, 0) for column in version.schema.names})
         _give_name(self._warehouse, name, version)
 
 

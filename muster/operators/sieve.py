@@ -17,8 +17,9 @@ def may_be_among(key: Sequence[str], wanted: DataFrame) -> Column:
     """A condition that is true wherever the ``key`` columns equal a row of ``wanted``, and seldom elsewhere.
 
     It is a Bloom filter in a scalar subquery, for rows that are costly to prepare for a join. Unlike a semi join, it
-    needs no shuffle of those rows and has a fixed size, ``spark.muster.sieve.bits``. With eight bits for each wanted key
-    it lets one in twenty-five others pass. With far too few it lets all pass, which costs time and changes no result.
+    needs no shuffle of those rows and has a fixed size, ``spark.muster.sieve.bits``. With eight bits for each wanted
+    key it lets one in twenty-five others pass. With far too few it lets all pass, which costs time and changes no
+    result.
     """
     spark = wanted.sparkSession
     n_words = max(1, int(spark.conf.get(BITS_SETTING, str(DEFAULT_BITS))) // 64)

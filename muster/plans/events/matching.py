@@ -22,7 +22,8 @@ SELECT signup_id, event_id, signups.email, phone,
        array_contains(phones, phone) IS TRUE AS phone_agrees,
        zeroifnull(upcoming_shift_count) AS upcoming_shift_count
 FROM signups LEFT JOIN addresses
-    ON signups.email = addresses.email AND xxhash64(coalesce(signups.email, string(signup_id))) = xxhash64(addresses.email)
+    ON signups.email = addresses.email
+    AND xxhash64(coalesce(signups.email, string(signup_id))) = xxhash64(addresses.email)
 """
 
 

@@ -126,13 +126,13 @@ class InterfaceLayer:
 
     @shared_property
     def sync_health(self) -> DataFrame:
-        inputs = self.inputs
+        inputs, record_index = self.inputs, self.inputs.index_of("base_records")
         sizes = {
             "portal_users": lambda: health.snapshot_sizes(self.latest_users),
             "portal_shifts": lambda: health.snapshot_sizes(self.latest_claims),
             "board": lambda: health.board_sizes(open_boards(inputs, inputs.board_sources)),
             "tracker": lambda: health.tracker_sizes(grid.current_cell_counts(inputs)),
-            "base": lambda: health.base_sizes(inputs.base_sources, inputs.base_records, inputs.index_of("base_records")),
+            "base": lambda: health.base_sizes(inputs.base_sources, inputs.base_records, record_index),
         }
         return health.freshness(dict(zip(sizes, self._together(*sizes.values()))), self.run_date)
 

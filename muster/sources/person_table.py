@@ -5,8 +5,8 @@ The landed tables are cut by state, because that is what a pull replaces. This c
 - Each date's rows are bucketed by it. One person lies in one bucket, and a join to any number shuffles only them.
 - Each file is sorted by it, in small row groups with a Bloom filter. Of a bucket, one row group is read, or none.
 
-A key is the normal email, the state and a *lane*, which is 0 for nearly everybody. A placeholder address that stands for
-a crowd is spread over several lanes, and so are the rows without an email, so that no bucket outgrows the others.
+A key is the normal email, the state and a *lane*, which is 0 for nearly everybody. A placeholder address that stands
+for a crowd is spread over several lanes, and so are the rows without an email, so that no bucket outgrows the others.
 """
 
 import hashlib
@@ -75,7 +75,7 @@ class PersonTable:
         return self._days.read()
 
     def read(self) -> DataFrame:
-        """All rows, with their ``person_key``. A date that has lost all its rows keeps its files, and is passed over."""
+        """All rows, with their ``person_key``. The files of a date that has lost all its rows are passed over."""
         dates = [day for day, in self.days().select("as_of_date").distinct().collect()]
         return self._spark.table(self._registered()).where(F.col("as_of_date").isin(dates))
 
@@ -113,7 +113,8 @@ class PersonTable:
                 'parquet.bloom.filter.adaptive.enabled' 'true',
                 'parquet.bloom.filter.candidates.number#person_key' '10'
             )
-            PARTITIONED BY (as_of_date) CLUSTERED BY (person_key) SORTED BY (person_key) INTO {layout["buckets"]} BUCKETS
+            PARTITIONED BY (as_of_date)
+            CLUSTERED BY (person_key) SORTED BY (person_key) INTO {layout["buckets"]} BUCKETS
             LOCATION {quoted_text(qualified(self._spark, self.path))}"""
         table = full_name(self._warehouse, f"{self._name}_{hashlib.sha256(definition.encode()).hexdigest()[:12]}")
         create_database(self._warehouse)

@@ -15,9 +15,10 @@ _OPTIONAL = {"settings": "0L", "filled": "cast(NULL AS array<string>)"}
 class Stamps:
     """A log of what has been landed into one table: an entry for every scope-day that was replaced, even by no rows.
 
-    A capture is described by its ``as_of_date``, its scope, the ``stamp`` at which it was taken, and how many ``parts``
-    (kept pages, or rows) it has. It may add a hash of the ``settings`` by which it is read, and which of its tables or
-    tabs are ``filled``. Rows that a table was seeded with have no entry or one without a stamp, and yield to any capture.
+    A capture is described by its ``as_of_date``, its scope, the ``stamp`` at which it was taken, and how many
+    ``parts`` (kept pages, or rows) it has. It may add a hash of the ``settings`` by which it is read, and which of
+    its tables or tabs are ``filled``. Rows that a table was seeded with have no entry or one without a stamp, and
+    yield to any capture.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, scope: str, scope_type: str = "string"):
@@ -31,7 +32,7 @@ class Stamps:
         return top_row(self.table.read(), self.key, ["version"])
 
     def due(self, captures: DataFrame, regardless: Collection[tuple] = ()) -> DataFrame:
-        """Of one capture per scope-day, those to be stored, each with its ``version`` and the stamp that it ``replaces``.
+        """Of one capture per scope-day, those to be stored, with their ``version`` and the stamp each ``replaces``.
 
         A capture is due if it is newer than the standing one, or is that one with more parts or other settings. It is
         also due if the standing one is in its optional list of ``withdrawn`` stamps. Rows without a stamp pass through,

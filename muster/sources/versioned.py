@@ -11,7 +11,7 @@ from muster.sources.paths import Note
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table: the Parquet folder at ``path``, and whatever its writer noted as its ``origin``."""
+    """One complete state of a table: the Parquet folder at ``path``, and what its writer noted as its ``origin``."""
 
     number: int
     path: str

@@ -127,7 +127,8 @@ def test_a_link_fills_only_the_columns_that_a_table_lacks(spark, linked_base):
 
 def test_a_record_that_nothing_links_to_is_never_parsed(spark, given, monkeypatch):
     def refusing_the_unlinked(field_names: str):
-        return F.when(F.assert_true(~F.contains("fields", F.lit("unlinked"))).isNull(), catalog.field_values(field_names))
+        refusal = F.assert_true(~F.contains("fields", F.lit("unlinked")))
+        return F.when(refusal.isNull(), catalog.field_values(field_names))
 
     inputs = given(
         base_sources=[base("pa", {"Checklist Submissions": ["Volunteer"], PEOPLE: ["Email"]})],

@@ -19,7 +19,7 @@ from muster.sources.inputs import SCHEMAS, Inputs
 from muster.sources.paths import Note
 from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Table, Warehouse
-from tests.builders import account, admin_page, at, data_files, day, listing, pull_page, roster, rows
+from tests.builders import account, admin_page, at, data_files, listing, pull_page, roster, rows
 
 
 def stored_ids(warehouse: Warehouse) -> list[int]:

@@ -51,4 +51,5 @@ def test_the_folders_tell_exactly_the_snapshots_that_have_rows(spark, warehouse)
     table.replace_snapshots(local_rows(spark, [], schema), [(day(20), "PA")])
 
     assert table.snapshots() == set(rows(table.read(), "as_of_date", "state"))
-    assert rows(table.read_snapshots(table.snapshots([day(20)]))) == sorted((day(20), state, 20) for state in states[1:])
+    last_day = table.read_snapshots(table.snapshots([day(20)]))
+    assert rows(last_day) == sorted((day(20), state, 20) for state in states[1:])

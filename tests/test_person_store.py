@@ -29,8 +29,13 @@ def paths_to_scans(frame: DataFrame) -> list[list]:
         kind = node.getClass().getSimpleName()
         if kind == "FileSourceScanExec" and "_by_person" in node.nodeName():
             yield [node]
-        inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if "QueryStage" in kind else []
-        for child in inner or map(node.children().apply, range(node.children().size())):
+        if kind == "AdaptiveSparkPlanExec":
+            children = [node.executedPlan()]
+        elif "QueryStage" in kind:
+            children = [node.plan()]
+        else:
+            children = map(node.children().apply, range(node.children().size()))
+        for child in children:
             yield from ([*path, node] for path in below(child))
 
     frame.collect()

@@ -33,8 +33,9 @@ def portal(given) -> Inputs:
 def test_every_session_has_the_functions_and_views_and_can_read_what_they_are(spark, portal, warehouse):
     consumer = spark.newSession()
     StoredLayer(warehouse).publish(portal.folder, names=SOME)
-    asked = "SELECT norm_phone('(555) 010-2030') FROM global_temp.users_current"
-    assert consumer.sql(f"{asked} WHERE (state, email) = (norm_state('Pennsylvania'), norm_email('ADA@x.example'))").count()
+    asked = """SELECT norm_phone('(555) 010-2030') AS phone FROM global_temp.users_current
+        WHERE state = norm_state('Pennsylvania') AND email = norm_email('ADA@x.example')"""
+    assert rows(consumer.sql(asked), "phone") == ["5550102030"]
 
     descriptions = dict(rows(consumer.table("interface_definitions"), "name", "description"))
     assert descriptions.keys() == {*SOME, *SQL_FUNCTIONS} and all(descriptions.values())
@@ -53,7 +54,7 @@ def test_publishing_again_replaces_only_the_named_definitions(spark, portal, war
         assert rows(spark.table("shift_signups"), "is_upcoming") == [is_upcoming]
 
 
-def test_a_later_application_attaches_from_the_location_alone_and_sees_what_has_landed_since(portal, warehouse, tmp_path):
+def test_a_later_application_attaches_from_the_location_alone_and_sees_new_landings(portal, warehouse, tmp_path):
     StoredLayer(warehouse).publish(portal.folder, names=SOME)
     sync_users(portal, warehouse)
     query = "SELECT upper(email) FROM users_current WHERE state = norm_state('pennsylvania')"
