@@ -4,7 +4,7 @@
 pass first *tags* every scalar: the string ``"abc"`` becomes ``"|abc"`` and the number ``1.50`` becomes
 ``"1.50|"``. A **value** below is a column of such tagged text; its first or last character gives its kind.
 
-    fields = members(parse("payload"))
+    fields = parse_members("payload")
     text(member(fields, F.lit("Zip")))
 
 JSON that is null, unreadable or of another shape than asked for has no members and no items.
@@ -32,7 +32,22 @@ def declared(document: Text, schema: str) -> Column:
 
 def parse(document: Text) -> Column:
     """The value of a JSON document that is an object or a list."""
-    return F.regexp_replace(F.ltrim(_well_formed(document), F.lit(" \t\r\n")), _SCALAR, '"$2|$1"')
+    return _tagged(F.ltrim(_well_formed(document), F.lit(" \t\r\n")))
+
+
+def parse_members(document: Text) -> Column:
+    """The :func:`members` of a JSON document, for which it is read only once.
+
+    It is put in a list before an object with an untagged name, which it cannot have forged. That object is read as the
+    second item only if the document is one JSON value and nothing more.
+    """
+    sealed = F.concat(F.lit('{"listed":['), _tagged(document), F.lit(',{"seal":null}]}'))
+    options = {**STRICT, "columnNameOfCorruptRecord": "fault"}
+
+    def if_sealed(read: Column) -> Column:
+        return F.when(read.fault.isNull() & F.map_contains_key(F.get(read.listed, 1), "seal"), read.listed[0])
+
+    return let(F.from_json(sealed, "listed array<map<string,string>>, fault string", options), if_sealed)
 
 
 def members(value: Text) -> Column:
@@ -120,6 +135,10 @@ def _entry_json(entry: Column) -> Column:
     return F.concat(_quote(entry["name"]), F.lit(":"), F.coalesce(encoded, F.lit("null")))
 
 
+def _tagged(document: Text) -> Column:
+    return F.regexp_replace(document, _SCALAR, '"$2|$1"')
+
+
 def _well_formed(document: Text) -> Column:
     """The document if it is one JSON value and nothing more, else null.
 

@@ -12,7 +12,7 @@ from muster.jobs.typed_tables import Run, TypedRefresh, describe_by_name, typed_
 from muster.operators.joins import lookup
 from muster.operators.small import broadcast_if_small, collect_small, hold_if_small, local_rows, restrict
 from muster.operators.snapshots import top_row
-from muster.parallel import concurrently
+from muster.parallel import concurrently, together
 from muster.plans.bases import typed
 from muster.plans.bases.catalog import Bases, PlannedTable, is_valid_base_key
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
@@ -99,12 +99,12 @@ class BaseCapture:
 
         layer = InterfaceLayer(StoredInputs(self._warehouse.root, self._with_history))
         recorded = [table for table in self._typed_tables if table.base_id not in unwritten]
-        self._refresh.run(layer.bases, recorded, newest_runs(self._warehouse))
+        together(
+            self._spark,
+            lambda: self._refresh.run(layer.bases, recorded, newest_runs(self._warehouse)),
+            lambda: self._publish(layer, CANONICAL_VIEWS if with_views else ()),
+        )
         self._report_columns()
-        try:
-            publish_views(layer, CANONICAL_VIEWS if with_views else ())
-        except Exception as error:
-            self._report.note(FAILURE, "views_not_refreshed", "canonical views", describe(error))
         return self._report.close()
 
     def stored_tables(self) -> dict[str, DataFrame]:
@@ -168,6 +168,12 @@ class BaseCapture:
 
         return land_due(last_runs, history_stamps(self._warehouse), self._report, write)
 
+    def _publish(self, layer: InterfaceLayer, views: Collection[str]) -> None:
+        try:
+            publish_views(layer, views)
+        except Exception as error:
+            self._report.note(FAILURE, "views_not_refreshed", "canonical views", describe(error))
+
     def _report_columns(self) -> None:
         for table in self._typed_tables:
             for column in table.columns:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,13 +150,13 @@ def _values(bases: Bases, routes: Iterable[tuple], wanted: Column | str = "true"
 def _read_alone(bases: Bases, entity: Entity) -> DataFrame:
     """The entity's records. Of the tables that fill them in, the records that none of them links to are not parsed."""
     routes = _routes(bases, entity)
-    links = [link for link in entity.links if _linked_part(entity, link) in routes]
-    own = _values(bases, routes[entity.name])
-    values = {entity.name: fence(own) if links else own}
-    for link in links:
-        part, ids = _linked_part(entity, link), values[entity.name].select("base_id", _linked_id(entity, link))
-        values[part] = _values(bases, routes[part], may_be_among(["base_id", "record_id"], ids))
-    return _records(entity, values)
+    own = _values(bases, routes.pop(entity.name))
+    if not routes:
+        return _records(entity, {entity.name: own})
+    own, ids = fence(own), F.explode(F.array(*(_linked_id(entity, link) for link in entity.links)))
+    is_linked = may_be_among(["base_id", "record_id"], own.select("base_id", ids))
+    targets = fence(_values(bases, chain(*routes.values()), is_linked))
+    return _records(entity, {entity.name: own} | {part: targets.where(F.col("part") == part) for part in routes})
 
 
 def _linked_id(entity: Entity, link: Link) -> Column:

@@ -150,7 +150,7 @@ def is_valid_base_key(key: str) -> bool:
 def field_values(field_names: str) -> Column:
     """The JSON values that a record's payload has for the fields named in an array column."""
     return let(
-        json_text.members(json_text.parse("fields")),
+        json_text.parse_members("fields"),
         lambda payload: F.transform(field_names, lambda name: json_text.member(payload, name)),
     )
 

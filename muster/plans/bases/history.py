@@ -67,7 +67,7 @@ def daily_records(registry: DataFrame, records: DataFrame) -> DataFrame:
 
 def field_answers(latest: DataFrame, field_names: Sequence[str]) -> DataFrame:
     """The named fields of the :func:`latest_records`, one row each. Lists and objects give a null value."""
-    wanted = F.map_filter(json.members(json.parse("fields")), lambda key, _: json.name(key).isin(*field_names))
+    wanted = F.map_filter(json.parse_members("fields"), lambda key, _: json.name(key).isin(*field_names))
     return (
         latest.withColumn("answers", wanted)
         .withColumn("field_name", F.explode(json.names("answers")))
@@ -86,7 +86,7 @@ def field_profile(registry: DataFrame, records: DataFrame) -> DataFrame:
     )
     kinds_seen = F.array(*(F.when(F.bool_or(F.col("kind") == kind), kind) for kind in json.KINDS))
     seen = (
-        payloads.select("*", F.explode(json.members(json.parse("fields"))))
+        payloads.select("*", F.explode(json.parse_members("fields")))
         .dropna(subset="value")
         .withColumns({"field_name": json.name("key"), "kind": json.kind(F.col("value"))})
         .groupBy(field)
@@ -114,7 +114,7 @@ def field_changes(records: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"previous_synced_at": F.lag("synced_at").over(runs), "before": F.lag("fields").over(runs)})
         .where("previous_synced_at IS NOT NULL AND before IS DISTINCT FROM fields")
-        .withColumns({"old": json.members(json.parse("before")), "new": json.members(json.parse("fields"))})
+        .withColumns({"old": json.parse_members("before"), "new": json.parse_members("fields")})
     )
     touched = F.filter(
         F.array_union(json.names("old"), json.names("new")),

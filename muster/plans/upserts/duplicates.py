@@ -67,7 +67,7 @@ def rekeyed(destination: DataFrame) -> DataFrame:
         .otherwise("rekey")
     )
     new_key = F.create_map("key_field", json.from_string(F.col("email")))
-    migrated = json.updated(json.members(json.parse("fields")), new_key)
+    migrated = json.updated(json.parse_members("fields"), new_key)
     return (
         lookup(records, shared, ["base_key", "email"])
         .withColumn("action", action)

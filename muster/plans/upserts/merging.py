@@ -89,7 +89,7 @@ def apply_plan(plan: DataFrame, destination: DataFrame) -> DataFrame:
     changes = F.transform_values("values", lambda _, text: json.from_string(empty_as_null(text)))
     action = F.col("action")
     outcome = F.when(action == "insert", "inserted").when(action == "update", "updated").otherwise("untouched")
-    written = json.updated(json.members(json.parse("fields")), F.col("changes"))
+    written = json.updated(json.parse_members("fields"), F.col("changes"))
     return destination.join(writes.withColumn("changes", changes), ["record_id", "base_key"], "full").select(
         "base_key",
         "record_id",
@@ -101,7 +101,7 @@ def apply_plan(plan: DataFrame, destination: DataFrame) -> DataFrame:
 def field_listing(records: DataFrame) -> DataFrame:
     """Merged destination records with one row per field that has a value."""
     return (
-        records.withColumn("members", json.members(json.parse("fields")))
+        records.withColumn("members", json.parse_members("fields"))
         .select("base_key", F.col("record_id").alias("record_ref"), "outcome", F.inline(json.entries("members")))
         .withColumnRenamed("name", "field_name")
         .withColumn("value", json.text(F.col("value")))

@@ -98,7 +98,7 @@ def destination_records(records: DataFrame, runs: DataFrame) -> DataFrame:
 def with_keys(destination: DataFrame) -> DataFrame:
     """Add each record's parsed ``members``, and its ``key`` as it stands there if that is a string."""
     return (
-        destination.withColumn("members", json.members(json.parse("fields")))
+        destination.withColumn("members", json.parse_members("fields"))
         .withColumn("key", json.member("members", F.col("key_field")))
         .withColumn("key", json.string(F.col("key")))
     )

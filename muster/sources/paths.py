@@ -67,8 +67,8 @@ class Note:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+        self._file_system, location = _locate(spark, path)
+        self._turns = [location.suffix(f".{turn}") for turn in (0, 1)]
 
     def read(self):
         """The value, or None if none was ever written."""
@@ -77,15 +77,13 @@ class Note:
     def write(self, value) -> None:
         number = self._newest()["number"] + 1
         content = json.dumps({"number": number, "value": value}).encode()
-        _write(*_locate(self._spark, f"{self._path}.{number % 2}"), content)
+        _write(self._file_system, self._turns[number % 2], content)
 
     def _newest(self) -> dict:
         versions = [{"number": 0, "value": None}]
-        for turn in (0, 1):
-            file_system, location = _locate(self._spark, f"{self._path}.{turn}")
-            if file_system.exists(location):
-                with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
-                    versions.append(json.loads(stream.readAllBytes()))
+        for location in filter(self._file_system.exists, self._turns):
+            with closing(self._file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+                versions.append(json.loads(stream.readAllBytes()))
         return max(versions, key=lambda version: version["number"])
 
 
@@ -95,5 +93,5 @@ def _write(file_system, location, content: bytes) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from muster.operators.joins import lookup
 from muster.operators.small import collect_small, local_rows, restrict
 from muster.session import checkpoint, scratch_folder, tuned
-from muster.sources.paths import Marker, exists, subfolders
+from muster.sources.paths import Marker, any_match, exists, subfolders
 from muster.sources.versioned import VersionedTable
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -194,6 +194,11 @@ class SnapshotTable(Table):
         super().__init__(spark, path, schema, ["as_of_date", scope])
         self.scope = scope
 
+    def read(self) -> DataFrame:
+        # Given the snapshots' own folders, Spark lists their files in one job rather than in one for each date.
+        folders = f"{self.path}/as_of_date=*/{self.scope}=*"
+        return self._read_folders([folders] if any_match(self.spark, folders) else [])
+
     def snapshots(self, days: Collection[date] | None = None) -> set[tuple[date, str]]:
         """The (date, scope) pairs that have rows, on all dates or on some. They are read off the folders' names."""
         return set(self._snapshot_folders(days))

@@ -27,7 +27,7 @@ json_objects = strategies.lists(
 
 
 def members(document):
-    return json_text.members(json_text.parse(document))
+    return json_text.parse_members(document)
 
 
 def read_member(read):
