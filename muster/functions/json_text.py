@@ -21,7 +21,9 @@ KINDS = ("array", "boolean", "number", "object", "string")
 
 _TAG = "|"
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
-_SCALAR = rf'"({_IN_STRING})"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# A number after a backslash or before a colon is left alone, since its new quotes could mend a broken document.
+_SCALAR = rf'"({_IN_STRING})"|(?<!\\)({_NUMBER})(?!\s*+:)'
 _TAGGED_SCALAR = rf'"([^|"]++)\|"|(")\|({_IN_STRING}")'
 
 

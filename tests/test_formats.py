@@ -4,6 +4,7 @@ import csv
 import html
 import io
 import json
+import random
 
 from hypothesis import given as for_all
 from hypothesis import settings, strategies
@@ -106,6 +107,23 @@ def test_kinds_tell_quoted_values_from_real_ones(spark):
     check(spark, read_member(json_text.kind), cases)
 
 
+def test_a_damaged_document_has_members_exactly_if_python_reads_it_as_an_object(spark):
+    def names(document: str) -> list[str]:
+        try:
+            found = json.loads(document)
+        except json.JSONDecodeError:
+            return []
+        return list(found) if isinstance(found, dict) else []
+
+    def damaged(document: str) -> str:
+        at = chance.randrange(len(document))
+        return document[:at] + chance.choice(["", *'{}[]",:\\ 10.e-']) + document[at + chance.randrange(4) :]
+
+    chance, sound = random.Random(0), '{"a": [1.50, {"seal": null}], "7": "x\\\\", "b": -2e3, "c": "4"}'
+    documents = [damaged(damaged(sound)) for _ in range(20_000)] + ['{"a": "\\1}', '{"a": 1},{"seal":null}]}']
+    check(spark, lambda document: json_text.names(members(document)), {text: names(text) for text in documents})
+
+
 def test_broken_json_has_no_members(spark):
     # These documents are corrupted on purpose.
     broken = ['{"x": 1', "{'x': 1}", '{"x": 01}', '[{"x": 1}]', '"x"', "", None]
