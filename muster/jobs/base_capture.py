@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.landing import Snapshots, land_due
+from muster.jobs.landing import IS_CONTINUED, Snapshots, days_where, land_due
 from muster.jobs.publish import publish_views, refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report, describe
 from muster.jobs.typed_tables import Run, TypedRefresh, describe_by_name, typed_table
@@ -17,7 +17,7 @@ from muster.plans.bases import typed
 from muster.plans.bases.catalog import Bases, PlannedTable, is_valid_base_key
 from muster.plans.roster.layer import CANONICAL_VIEWS, InterfaceLayer
 from muster.sources.inputs import Indexed, Inputs, StoredInputs
-from muster.sources.stamps import Stamps
+from muster.sources.stamps import Stamps, digest_of
 from muster.sources.storage import SnapshotTable, Warehouse
 
 HISTORY_SCHEMA = """
@@ -38,13 +38,15 @@ def history_stamps(warehouse: Warehouse) -> Stamps:
 def records_with_history(inputs: Inputs, warehouse: Warehouse) -> Indexed:
     """Each base-day's given records, or its stored history where that is of a later run or none were given.
 
-    The index has the given records' keys, and for the history each run's tables from the stamps.
+    The history also stands where it has the same run from several deliveries. The index has the given records' keys,
+    and for the history each run's tables from the stamps.
     """
     base_day = ["base_id", "as_of_date"]
     given = inputs.or_empty("base_records")
     delivered = given.groupBy(base_day).agg(F.unix_micros(F.max("synced_at")).alias("delivered"))
     stored = history_stamps(warehouse).standing().join(delivered, base_day, "left")
-    runs = hold_if_small(stored.where("delivered IS NULL OR delivered < stamp").select(*base_day, "stamp", "filled"))
+    is_ahead = "delivered IS NULL OR delivered < stamp OR delivered = stamp AND size(digests) > 1"
+    runs = hold_if_small(stored.where(is_ahead).select(*base_day, "stamp", "filled"))
     if runs.isEmpty():
         return Indexed(given, given)
     outdone = broadcast_if_small(runs.select(base_day))
@@ -56,8 +58,8 @@ def records_with_history(inputs: Inputs, warehouse: Warehouse) -> Indexed:
 
 def newest_runs(warehouse: Warehouse) -> dict[str, Run]:
     """The newest run that the history has of each base, by base id."""
-    newest = top_row(history_stamps(warehouse).table.read(), ["base_id"], ["stamp", "parts"])
-    return {run["base_id"]: (run["stamp"], run["parts"]) for run in collect_small(newest, "bases")}
+    newest = top_row(history_stamps(warehouse).table.read(), ["base_id"], ["stamp", "version"])
+    return {run["base_id"]: (run["stamp"], len(run["digests"])) for run in collect_small(newest, "bases")}
 
 
 class BaseCapture:
@@ -140,6 +142,7 @@ class BaseCapture:
         """Store each base's last run of each day, if it is new, and return the ids of the bases for which that failed.
 
         A base's day is replaced as a whole, so its history covers all its tables even when one is asked for.
+        More records of the run that it holds are added to those that came before.
         """
         records, tables = self._inputs.base_records, [table for table in self._tables if table.base_id in base_keys]
         captured = local_rows(
@@ -150,7 +153,7 @@ class BaseCapture:
         settings = F.xxhash64(F.sort_array(F.collect_list(F.struct(*captured.columns)))).alias("settings")
         kept = captured.groupBy("base_id").agg(settings, F.collect_set("table_name").alias("kept_tables"))
         runs = records.groupBy("base_id", "as_of_date", "synced_at").agg(
-            F.count("*").alias("parts"), F.collect_set("table_name").alias("filled")
+            digest_of("table_name", "record_id"), F.collect_set("table_name").alias("filled")
         )
         last_runs = (
             top_row(runs.where(F.col("base_id").isin(sorted(base_keys))), ["base_id", "as_of_date"], ["synced_at"])
@@ -161,12 +164,17 @@ class BaseCapture:
 
         def write(chosen: DataFrame, days: Snapshots) -> None:
             wanted = chosen.select("base_id", "as_of_date", "synced_at").join(captured, "base_id")
-            history_table(self._warehouse).replace_snapshots(
-                restrict(records, wanted, prune_on="as_of_date").distinct(),
-                [(day, base_keys[base_id]) for day, base_id in days],
-            )
+            rows, continued = records, by_key(days_where(chosen, stamps, IS_CONTINUED))
+            if continued:
+                rows = records.unionByName(history.read_snapshots(continued).select(records.columns))
+            rows = restrict(rows, wanted, prune_on="as_of_date").distinct()
+            history.replace_snapshots(rows, by_key(days), carries_rows=bool(continued))
 
-        return land_due(last_runs, history_stamps(self._warehouse), self._report, write)
+        def by_key(days: Snapshots) -> Snapshots:
+            return [(day, base_keys[base_id]) for day, base_id in days]
+
+        history, stamps = history_table(self._warehouse), history_stamps(self._warehouse)
+        return land_due(last_runs, stamps, self._report, write)
 
     def _publish(self, layer: InterfaceLayer, views: Collection[str]) -> None:
         try:

@@ -3,17 +3,19 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.landing import Snapshots, land_due
+from muster.jobs.landing import IS_CONTINUED, Snapshots, days_where, land_due
 from muster.jobs.publish import refresh_views
 from muster.jobs.report import WARNING, Outcome, Report
+from muster.operators.joins import stack
+from muster.operators.snapshots import top_row
 from muster.plans.boards import reports
-from muster.plans.boards.captures import BOARD_DAY, Boards, CapturedBoards, with_project_names
+from muster.plans.boards.captures import BOARD_DAY, TASK, Boards, CapturedBoards, with_project_names
 from muster.plans.boards.fields import field_catalog
 from muster.sources.inputs import Inputs
-from muster.sources.stamps import Stamps
+from muster.sources.stamps import Stamps, digest_of
 from muster.sources.storage import SnapshotTable, Warehouse
 
 TASK_SCHEMA = """
@@ -50,21 +52,26 @@ def capture_boards(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     """Replace each enabled board's newly captured days in both tables, and warn where a board has drifted.
 
     A board's days are also landed again when its registry row has changed, since that says how to read them.
+    More objects of the capture that a day holds are added to those that came before.
     """
     report = Report(warehouse, "board_capture")
-    tasks, structures = task_table(warehouse), structure_table(warehouse)
-    boards = _enabled_boards(inputs)
+    tasks, structures, stamps = task_table(warehouse), structure_table(warehouse), capture_stamps(warehouse)
+    boards = _enabled_boards(inputs, digest_of("resource_type", "gid"))
     conventions = F.to_json(F.struct(*(name for name in inputs.board_sources.columns if name != "name")))
     captured = boards.kept.withColumns({"stamp": F.unix_micros("captured_at"), "settings": F.xxhash64(conventions)})
     landed_dates: set[date] = set()
 
     def write(chosen: DataFrame, days: Snapshots) -> None:
         due, dates = replace(boards, kept=chosen), {day for day, _ in days}
-        structures.replace_snapshots(due.structures(), days)
-        tasks.replace_snapshots(with_project_names(due.tasks(), structures.read_days(dates)), days)
+        continued = days_where(chosen, stamps, IS_CONTINUED)
+        described = _with_earlier(due.structures(), structures, continued, BOARD_DAY)
+        structures.replace_snapshots(described, days, carries_rows=bool(continued))
+        unnamed = _with_earlier(due.tasks(), tasks, continued, TASK).drop("project_name")
+        named = with_project_names(unnamed, structures.read_days(dates))
+        tasks.replace_snapshots(named, days, carries_rows=bool(continued))
         landed_dates.update(dates)
 
-    land_due(captured, capture_stamps(warehouse), report, write)
+    land_due(captured, stamps, report, write)
     refresh_views(warehouse, report, "board_captures")
 
     landed = tasks.read_days(landed_dates)
@@ -107,5 +114,12 @@ def board_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_field_catalog(warehouse)
 
 
-def _enabled_boards(inputs: Inputs) -> Boards:
-    return CapturedBoards.of(inputs.board_sources.where("enabled"), inputs.board_captures)
+def _with_earlier(rows: DataFrame, table: SnapshotTable, days: Snapshots, key: list[str]) -> DataFrame:
+    """The rows, and those stored for these board-days whose key they lack."""
+    if not days:
+        return rows
+    return top_row(stack(rows.withColumn("is_new", F.lit(True)), table.read_snapshots(days)), key, ["is_new"])
+
+
+def _enabled_boards(inputs: Inputs, *summaries: Column) -> Boards:
+    return CapturedBoards.of(inputs.board_sources.where("enabled"), inputs.board_captures, *summaries)

@@ -107,13 +107,15 @@ def land_delivery(inputs: Inputs, warehouse: Warehouse) -> tuple[Outcome, DataFr
     """Land the dated tables of each source that was delivered, and account for every scope-day with a capture.
 
     Its ``action`` is ``landed``, ``replaced``, ``unchanged`` or ``stale``, as its newest capture compares with the one
-    that was stored. ``stored_at`` and ``row_count`` describe the capture that stands afterwards.
+    that was stored, or ``extended`` if it is that one and brought something new. ``stored_at`` and ``row_count``
+    describe the capture that stands afterwards.
     """
     origins = _delivered(inputs)
     newest = delivered_captures(inputs).groupBy(*SCOPE_DAY, "scope").agg(F.max("taken_at").alias("taken_at"))
     action = """CASE WHEN stored_at IS NULL THEN 'landed' WHEN taken_at > stored_at THEN 'replaced'
         WHEN taken_at = stored_at THEN 'unchanged' ELSE 'stale' END AS action"""
-    actions = checkpoint(newest.join(_standing(warehouse), SCOPE_DAY, "left").selectExpr(*SCOPE_DAY, "scope", action))
+    compared = newest.join(_standing(warehouse), SCOPE_DAY, "left")
+    actions = checkpoint(compared.selectExpr(*SCOPE_DAY, "scope", action, "version AS old_version"))
 
     report, outcomes = Report(warehouse, "delivery"), []
     for name in origins:
@@ -126,6 +128,7 @@ def land_delivery(inputs: Inputs, warehouse: Warehouse) -> tuple[Outcome, DataFr
     account = (
         actions.join(_standing(warehouse), SCOPE_DAY, "left")
         .join(stack(*stored).groupBy(SCOPE_DAY).count(), SCOPE_DAY, "left")
+        .withColumn("action", F.expr("if(action = 'unchanged' AND version > old_version, 'extended', action)"))
         .selectExpr("source", "scope", "as_of_date", "action", "stored_at", "zeroifnull(count) AS row_count")
     )
     return Outcome.of_all("delivery", outcomes), checkpoint(account)
@@ -144,8 +147,8 @@ def _keyed(source: str, warehouse: Warehouse, rows: DataFrame, *more: str) -> Da
 
 
 def _standing(warehouse: Warehouse) -> DataFrame:
-    stored_at = "timestamp_micros(stamp) AS stored_at"
-    return stack(*(_keyed(name, warehouse, ORIGINS[name].stamps(warehouse).standing(), stored_at) for name in ORIGINS))
+    held = ["timestamp_micros(stamp) AS stored_at", "version"]
+    return stack(*(_keyed(name, warehouse, ORIGINS[name].stamps(warehouse).standing(), *held) for name in ORIGINS))
 
 
 def _log_failures(inputs: Inputs, warehouse: Warehouse, outcomes: list[Outcome]) -> None:

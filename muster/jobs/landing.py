@@ -16,6 +16,9 @@ from muster.sources.stamps import Stamps
 Snapshots = list[tuple[date, str]]
 Write = Callable[[DataFrame, Snapshots], None]
 
+IS_CONTINUED = "stamp = replaces"
+"""Whether a due capture is the one that stands already, so that its earlier rows have to be kept."""
+
 
 def in_states(rows: DataFrame, states: Collection[str] | None) -> DataFrame:
     """The rows of the given states, or all rows if no list is given."""
@@ -59,6 +62,11 @@ def land_due(
     return failed
 
 
+def days_where(chosen: DataFrame, stamps: Stamps, condition: str) -> Snapshots:
+    """Those of the scope-days which :func:`land_due` has ``chosen`` for one write that meet a condition."""
+    return [tuple(day) for day in chosen.where(condition).select(stamps.key).collect()]
+
+
 class PagedLanding:
     """Lands a table whose captures consist of pages, which may come in any split and order and any number of times.
 

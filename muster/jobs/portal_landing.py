@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.times import utc_date
-from muster.jobs.landing import PagedLanding, Snapshots
+from muster.jobs.landing import PagedLanding, Snapshots, days_where
 from muster.jobs.publish import refresh_views
 from muster.jobs.report import Outcome, Report
 from muster.operators.joins import stack
@@ -69,7 +69,7 @@ class PullLanding(PagedLanding):
 
     def write(self, chosen: DataFrame, days: Snapshots) -> None:
         rows = pulls.snapshot_rows(self.archive.pages(days), chosen, self._feed)
-        if withdrawn := set(map(tuple, chosen.where("stamp IS NULL").select(STATE_DAY).collect())):
+        if withdrawn := days_where(chosen, self.stamps, "stamp IS NULL"):
             rows = stack(rows, self._displaced.read_snapshots(withdrawn))
         self._table.replace_snapshots(rows, days)
 

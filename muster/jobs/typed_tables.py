@@ -20,7 +20,7 @@ from muster.sources.versioned import Version, VersionedTable
 CREATED, REPLACED, UNCHANGED, FAILED = "created", "replaced", "unchanged", "failed"
 
 Run = Sequence[int]
-"""When a base was captured, in microseconds, and how many rows that gave. Later runs are greater; no run is empty."""
+"""When a base was captured, in microseconds, and in how many deliveries that came. Empty if it never was."""
 
 
 def typed_table(warehouse: Warehouse, name: str) -> VersionedTable:

@@ -76,10 +76,10 @@ class CapturedBoards(Boards):
     objects: DataFrame
 
     @classmethod
-    def of(cls, registry: DataFrame, objects: DataFrame) -> Boards:
-        captures = objects.groupBy(*BOARD_DAY, "captured_at").agg(
-            F.bool_or(F.col("resource_type") == "task").alias("has_tasks"), F.count("*").alias("parts")
-        )
+    def of(cls, registry: DataFrame, objects: DataFrame, *summaries: Column) -> Boards:
+        """The registry's boards. Any ``summaries`` of a capture's objects become further columns of ``kept``."""
+        has_tasks = F.bool_or(F.col("resource_type") == "task").alias("has_tasks")
+        captures = objects.groupBy(*BOARD_DAY, "captured_at").agg(has_tasks, *summaries)
         days = top_row(captures, BOARD_DAY, ["captured_at"])
         return cls(days.join(registry.withColumnRenamed("name", "board_name"), "project_gid"), objects)
 

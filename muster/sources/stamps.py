@@ -2,57 +2,68 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.small import local_rows
 from muster.operators.snapshots import top_row
 from muster.sources.storage import Warehouse
 
-_OPTIONAL = {"settings": "0L", "filled": "cast(NULL AS array<string>)"}
+_OPTIONAL = {"parts": "0L", "digest": "0L", "settings": "0L", "filled": "cast(array() AS array<string>)"}
+_ENTRY = "stamp bigint, parts bigint, digests array<bigint>, settings bigint, filled array<string>, version int"
+
+
+def digest_of(*key: str) -> Column:
+    """An aggregate that tells one delivered set of rows from another by their keys, whatever their order."""
+    return F.xxhash64(F.sum(F.xxhash64(*key).cast("decimal(38, 0)"))).alias("digest")
 
 
 class Stamps:
     """A log of what has been landed into one table: an entry for every scope-day that was replaced, even by no rows.
 
-    A capture is described by its ``as_of_date``, its scope, the ``stamp`` at which it was taken, and how many
-    ``parts`` (kept pages, or rows) it has. It may add a hash of the ``settings`` by which it is read, and which of
-    its tables or tabs are ``filled``. Rows that a table was seeded with have no entry or one without a stamp, and
-    yield to any capture.
+    A capture is described by its ``as_of_date``, its scope and the ``stamp`` at which it was taken, and optionally by
+
+    - ``parts``: how many pages or cells it has in all, where it is always seen whole;
+    - ``digest``: the :func:`digest_of` this delivery's rows, where others may have come before;
+    - ``settings``: a hash of the registry rows by which it is read;
+    - ``filled``: which of its tables or tabs have rows.
+
+    Rows that a table was seeded with have no entry or one without a stamp, and yield to any capture.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, scope: str, scope_type: str = "string"):
         self.key = ["as_of_date", scope]
         self._key_schema = f"as_of_date date, {scope} {scope_type}"
-        entry = "stamp bigint, parts bigint, settings bigint, filled array<string>, version int"
-        self.table = warehouse.table(f"stamps/{name}", f"{self._key_schema}, {entry}")
+        self.table = warehouse.table(f"stamps/{name}", f"{self._key_schema}, {_ENTRY}")
 
     def standing(self) -> DataFrame:
-        """The capture that each scope-day holds now."""
+        """The capture that each scope-day holds now, with the ``digests`` of all its deliveries."""
         return top_row(self.table.read(), self.key, ["version"])
 
     def due(self, captures: DataFrame, regardless: Collection[tuple] = ()) -> DataFrame:
         """Of one capture per scope-day, those to be stored, with their ``version`` and the stamp each ``replaces``.
 
-        A capture is due if it is newer than the standing one, or is that one with more parts or other settings. It is
-        also due if the standing one is in its optional list of ``withdrawn`` stamps. Rows without a stamp pass through,
-        and so do those of the scope-days that are due ``regardless``.
+        A capture is due if it is newer than the standing one, or is that one with more parts, other rows or other
+        settings. It is also due if the standing one is in its optional list of ``withdrawn`` stamps. Rows without a
+        stamp pass through, and so do those of the scope-days that are due ``regardless``.
         """
         absent = {name: F.expr(value) for name, value in _OPTIONAL.items() if name not in captures.columns}
-        captures = captures.withColumns(absent)
+        captures = captures.withColumns(absent).withColumn("digests", F.array("digest"))
         if not self.table.exists():
             return captures.selectExpr("*", "1 AS version", "bigint(NULL) AS replaces")
-        standing = self.standing().select(*self.key, F.struct("stamp", "parts", "settings", "version").alias("old"))
         forced = local_rows(captures.sparkSession, regardless, self._key_schema).withColumn("is_forced", F.lit(True))
+        has_changed = "parts > old.parts OR NOT array_contains(old.digests, digest) OR NOT settings <=> old.settings"
         reasons = [
             "is_forced OR old.stamp IS NULL OR stamp IS NULL OR stamp > old.stamp",
-            "stamp = old.stamp AND (parts > old.parts OR parts = old.parts AND settings IS DISTINCT FROM old.settings)",
+            f"stamp = old.stamp AND ({has_changed})",
             "array_contains(withdrawn, old.stamp)" if "withdrawn" in captures.columns else "false",
         ]
+        so_far = "if(stamp = old.stamp, array_union(old.{0}, {0}), {0})".format
         return (
-            captures.join(standing, self.key, "left")
+            captures.join(self.standing().select(*self.key, F.struct("*").alias("old")), self.key, "left")
             .join(forced, self.key, "left")
             .where(" OR ".join(reasons))
+            .withColumns({name: F.expr(so_far(name)) for name in ("digests", "filled")})
             .selectExpr(*captures.columns, "zeroifnull(old.version) + 1 AS version", "old.stamp AS replaces")
         )
 

@@ -103,9 +103,13 @@ class Table:
 
     def read_settled(self) -> DataFrame:
         """Read the table in order to change it, first finishing a :meth:`rewrite` that was stopped."""
+        self.settle()
+        return self.read()
+
+    def settle(self) -> None:
+        """Finish a :meth:`rewrite` that was stopped, if there is one."""
         if self._marker("REWRITING").is_set():
             self._apply_staged()
-        return self.read()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions with rows that were derived from :meth:`read_settled`.
@@ -116,9 +120,7 @@ class Table:
         if not self.exists():
             self.replace_partitions(rows)
             return
-        self._save(self._laid_out(rows), self._staging, "overwrite", partitionOverwriteMode="static")
-        self._marker("REWRITING").set()
-        self._apply_staged()
+        self._stage_and_apply(self._laid_out(rows))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace the stored rows of ``groups``, which are too many to have a partition each, by ``rows``.
@@ -159,6 +161,11 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         return restrict(self.read_settled(), rows.select(self.partition_by).distinct(), prune_on=self.partition_by[0])
 
+    def _stage_and_apply(self, rows: DataFrame) -> None:
+        self._save(rows, self._staging, "overwrite", partitionOverwriteMode="static")
+        self._marker("REWRITING").set()
+        self._apply_staged()
+
     def _apply_staged(self) -> None:
         staged = self._load(self._staging).select(self.schema.names)
         self._save(staged, self.path, "overwrite", partitionOverwriteMode="dynamic")
@@ -204,21 +211,29 @@ class SnapshotTable(Table):
         return set(self._snapshot_folders(days))
 
     def read_snapshots(self, snapshots: Collection[tuple[date, str]]) -> DataFrame:
-        """The rows of these (date, scope) pairs. No other snapshot's files are listed."""
+        """The rows of these (date, scope) pairs, for a job that writes the table. No other's files are listed."""
+        self.settle()
         folders = self._snapshot_folders({day for day, _ in snapshots})
         literal = (re.sub(r"[\[\]{}]", r"\\\g<0>", folders[found]) for found in folders.keys() & snapshots)
         return self._read_folders([f"{self.path}/{folder}" for folder in literal])
 
-    def replace_snapshots(self, rows: DataFrame, snapshots: Collection[tuple[date, str]]) -> None:
+    def replace_snapshots(
+        self, rows: DataFrame, snapshots: Collection[tuple[date, str]], carries_rows: bool = False
+    ) -> None:
         """Make ``rows`` the content of the given (date, scope) snapshots, emptying those that get none.
 
-        No other snapshot is read or written, so a stop can only affect what the rerun replaces anyway.
+        No other snapshot is read or written, so a stop can only affect what the rerun replaces anyway. A write
+        that ``carries_rows`` over from the snapshots themselves is staged like a :meth:`rewrite`.
         """
         if not snapshots:
             return
+        self.settle()
         seen = Observation()
         rows = self._laid_out(rows).observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("filled"))
-        self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+        if carries_rows:
+            self._stage_and_apply(rows)
+        else:
+            self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
         unfilled = set(snapshots) - {tuple(snapshot) for snapshot in seen.get["filled"]}
         for day in sorted({day for day, _ in unfilled}):
             scopes = [scope for other_day, scope in unfilled if other_day == day]

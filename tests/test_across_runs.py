@@ -24,6 +24,7 @@ from tests.builders import (
     day,
     destination,
     export_target,
+    project,
     pull_page,
     record,
     rows,
@@ -95,6 +96,23 @@ def test_a_pull_stands_when_empty_grows_by_late_pages_and_falls_by_a_failed_one(
     assert after(early, empty, pull_page(at(20, 12), None, error="timeout")) == [1]
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "reversed"])
+def test_the_parts_of_a_bases_run_add_up(given, warehouse, step):
+    for part in [["r1"], ["r2", "r3"], ["r3", "r4"]][::step]:
+        records = [record("pa", "T", record_id, {}) for record_id in part]
+        capture = BaseCapture(given(base_sources=[base("pa", {"T": []})], base_records=records), warehouse)
+        assert not capture.run(with_views=False).failed
+    typed = rows(capture.stored_tables()["pa__t"], "_record_id")
+    assert rows(history_table(warehouse).read(), "record_id") == typed == ["r1", "r2", "r3", "r4"]
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "reversed"])
+def test_the_parts_of_a_boards_capture_add_up(given, warehouse, step):
+    for part in [[task(at(20), "t1")], [task(at(20), "t2"), project(at(20), name="Pipeline")]][::step]:
+        assert not capture_boards(given(board_sources=[board()], board_captures=part), warehouse).failed
+    assert rows(task_table(warehouse).read(), "task_gid", "project_name") == [("t1", "Pipeline"), ("t2", "Pipeline")]
+
+
 def test_a_board_is_landed_again_when_its_conventions_change(given, warehouse):
     for order in (["New"], ["Lead", "New"]):
         captures = [task(at(20), "t1", stage="New")]
@@ -165,6 +183,24 @@ def test_published_views_follow_each_landing_in_every_session(spark, given, ware
     assert after(at(20, 18), "same day") == [["same day"]] * 2
 
 
+@pytest.mark.parametrize(
+    "source, view, column",
+    [
+        ("claims", "shift_signups", "email"),
+        ("boards", "board_current", "task_gid"),
+        ("trackers", "tracker_cells_parsed", "note"),
+        ("bases", "records_latest", "record_id"),
+    ],
+)
+def test_each_sources_view_follows_its_job_in_another_session(spark, given, warehouse, source, view, column):
+    job, captured, _ = SOURCES[source]
+    registries = {table: content for table, content in captured(at(20), "").items() if table.endswith("_sources")}
+    publish(landed_inputs(given(**registries), warehouse), names=[view])
+    for hour, value in [(9, "first"), (15, "rerun")]:
+        job(given(**captured(at(20, hour), value)), warehouse)
+        assert rows(spark.newSession().table(f"global_temp.{view}"), column) == [value]
+
+
 def test_a_delivery_is_accounted_for_and_its_failures_outlast_the_next_one(spark, tmp_path, warehouse):
     def deliver(name: str, *pages: dict) -> list:
         write_table(tmp_path / name / "portal_pulls.parquet", "portal_pulls", list(pages))
@@ -179,4 +215,5 @@ def test_a_delivery_is_accounted_for_and_its_failures_outlast_the_next_one(spark
         ("PA", "replaced", at(20, 12), 0),
         ("WI", "stale", at(20), 2),
     ]
+    assert deliver("three", pull_page(at(20), "id\n5", "OH")) == [("OH", "extended", at(20), 3)]
     assert rows(delivery.log_table(warehouse).read(), "kind", "detail") == [("pull_failed", "timeout")]
