@@ -1,9 +1,10 @@
 """The line rules, and the measures against brute force."""
 
 import random
+import re
 from collections import Counter
 
-from muster.llm.quality import apply_quality_rules
+from muster.llm.quality import QualityRules, apply_quality_rules
 from muster.llm.queries import quality_verdicts
 from muster.llm.tables import read_table
 from tests.builders import final_plan, rows
@@ -53,6 +54,23 @@ def test_failing_lines_go_and_a_document_goes_if_they_were_most_of_it(spark):
     ]
 
 
+def test_the_line_rules_equal_judging_each_line_in_plain_python(spark):
+    def passes(line: str) -> bool:
+        is_notice = len(line) <= 200 and "privacy policy" in line.lower()
+        is_menu = re.findall(r"\w+", line) == ["Home"] or line.count("|") >= max(2, len(line) / 30 - 1)
+        is_noisy = line.count("#") > max(2, 0.08 * len(line))
+        return not line.strip() or (". " in f"{line} " and not (is_notice or is_menu or is_noisy))
+
+    chance = random.Random(1)
+    pieces = {"some words ": 9, ". ": 3, "| ": 2, "##": 2, "Home ": 1, "Privacy Policy ": 1, "x" * 90: 1, "\n": 2}
+    texts = ["".join(chance.choices(list(pieces), list(pieces.values()), k=chance.randrange(60))) for _ in range(300)]
+    judged = apply_quality_rules(documents(spark, list(enumerate(texts))), QualityRules(max_repeat_percent=100))
+    for text, (_, clean_text, kept) in zip(texts, rows(judged, "doc_id", "clean_text", "kept"), strict=True):
+        assert clean_text == "\n".join(filter(passes, text.split("\n")))
+        before, left = (len("".join(words_of(version))) for version in (text, clean_text))
+        assert kept == (len(words_of(text)) >= 10 and 2 * left >= before)
+
+
 def test_a_document_exactly_at_a_limit_is_kept(spark):
     half_lost = "a b c d e f g h i.\n" + "x" * 10
     fifth_repeated = f"a b c d e {prose(1, 40)} a b c d e"
