@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from muster.jobs.report import FAILURE, WARNING, Report
 from muster.operators.joins import stack
-from muster.operators.small import collect_in_batches, local_rows
+from muster.operators.small import collect_in_batches, collect_small, local_rows
 from muster.operators.snapshots import without_copies
-from muster.sources.page_archive import STATE_DAY, STATE_DAY_SCHEMA, PageArchive, StateDays
+from muster.sources.page_archive import STATE_DAY, STATE_DAY_SCHEMA, PageArchive, StateDays, on_days
 from muster.sources.stamps import Stamps
 
 Snapshots = list[tuple[date, str]]
@@ -89,7 +89,7 @@ class PagedLanding:
         raise NotImplementedError
 
     def prepare(self, days: StateDays) -> None:
-        """Called before any more pages of these state-days are kept."""
+        """Called before the first pages of these state-days are kept."""
 
     def land(self, delivered: DataFrame, states: Collection[str] | None = None) -> set[str]:
         """Land the delivered pages of all states or of some, and return the states that could not be written."""
@@ -104,18 +104,32 @@ class PagedLanding:
             failed |= self._land_days(once, {(day["as_of_date"], day["state"]) for day in batch})
         return failed
 
-    def _land_days(self, delivered: DataFrame, days: set[tuple[date, str]]) -> set[str]:
+    def _land_days(self, delivered: DataFrame, touched: set[tuple[date, str]]) -> set[str]:
         def of_states(states: Collection[str]) -> set[tuple[date, str]]:
             return {(day, state) for day, state in days if state in states}
 
         def keep(states: Sequence[str]) -> None:
-            self.prepare(of_states(states))
-            self.archive.table.append(self.archive.unseen(delivered, of_states(states)))
+            self.prepare(of_states(states) - begun)
+            self.archive.keep(delivered, of_states(states))
+
+        begun, expired = self._begun_and_expired(touched)
+        for day, state in sorted(expired):
+            self.report.note(WARNING, "pages_expired", f"{state} {day}", "its kept pages are gone, so its rows stay")
+        days, unfinished = touched - expired, self.archive.unfinished() - expired
+        states = {state for _, state in days}
 
-        unfinished, states = self.archive.unfinished(), {state for _, state in days}
         self.archive.set_unfinished(unfinished | days)
         kept = set(self.report.isolate(sorted(states), keep))
         captures = self.captures(self.archive.pages(of_states(kept)))
         landed = kept - land_due(captures, self.stamps, self.report, self.write, unfinished & days)
         self.archive.set_unfinished((unfinished | days) - of_states(landed))
         return states - landed
+
+    def _begun_and_expired(self, days: StateDays) -> tuple[set, set]:
+        """Which state-days have kept pages, and which were landed from pages that are no longer kept."""
+        if not self.stamps.table.exists() and not self.archive.table.exists():
+            return set(), set()
+        kept = self.archive.manifest(days).select(*STATE_DAY, F.lit(True).alias("is_kept"))
+        known = stack(kept, on_days(self.stamps.table.read(), days).select(STATE_DAY)).distinct()
+        found = [tuple(day.values()) for day in collect_small(known.groupBy(STATE_DAY).agg(F.max("is_kept")), "days")]
+        return {day[:2] for day in found if day[2]}, {day[:2] for day in found if not day[2]}

@@ -15,7 +15,7 @@ from muster.operators.small import collect_small
 from muster.plans.portal import pulls
 from muster.plans.portal.pulls import CLAIMS, USERS, Feed
 from muster.sources.inputs import SCHEMAS, Inputs
-from muster.sources.page_archive import STATE_DAY, PageArchive, StateDays
+from muster.sources.page_archive import PageArchive, StateDays
 from muster.sources.stamps import Stamps
 from muster.sources.storage import SnapshotTable, Warehouse
 
@@ -57,11 +57,7 @@ class PullLanding(PagedLanding):
 
     def prepare(self, days: StateDays) -> None:
         """Set seeded rows aside before their state-day's first page, since the pull that replaces them may yet fail."""
-        seeded = self._table.snapshots({day for day, _ in days}).intersection(days)
-        if seeded and not self.archive.is_blank(seeded):
-            pulled = collect_small(self.archive.manifest(seeded).select(STATE_DAY).distinct(), "state-days")
-            seeded -= {tuple(day.values()) for day in pulled}
-        if seeded:
+        if seeded := self._table.snapshots({day for day, _ in days}).intersection(days):
             self._displaced.replace_partitions(self._table.read_snapshots(seeded))
 
     def captures(self, pages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The pages of the captures that arrive in parts, kept so that a late page can complete its capture."""
 
+import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -28,10 +29,18 @@ class PageArchive:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, identity: Sequence[str]):
-        self.table = warehouse.table(f"pages/{name}", schema, ["as_of_date"], rebalance=False)
+        partitions = ["as_of_date", "delivery"]
+        self.table = warehouse.table(f"pages/{name}", f"{schema}, delivery string", partitions, rebalance=False)
         self.key = [*STATE_DAY, *identity]
         self._journal = Note(warehouse.spark, f"{self.table.path}/_UNFINISHED")
 
+    def keep(self, delivered: DataFrame, days: StateDays) -> None:
+        """Add the :meth:`unseen` pages, which must not repeat among themselves.
+
+        They get partitions of their own. An append would also commit whatever a killed one had left half done.
+        """
+        self.table.replace_partitions(self.unseen(delivered, days).withColumn("delivery", F.lit(uuid.uuid4().hex)))
+
     def pages(self, days: StateDays) -> DataFrame:
         """The kept pages of a batch of state-days. No other date's folder is listed."""
         return on_days(self.table.read_days({day for day, _ in days}), days)
@@ -40,14 +49,10 @@ class PageArchive:
         """Which pages are kept of these state-days."""
         return self.pages(days).select(self.key)
 
-    def is_blank(self, days: StateDays) -> bool:
-        """Whether nothing is kept of any of these dates, for which no file has to be read."""
-        return not self.table.day_folders({day for day, _ in days})
-
     def unseen(self, delivered: DataFrame, days: StateDays) -> DataFrame:
         """The delivered pages of these state-days that are not kept yet."""
         theirs = on_days(delivered, days)
-        if self.is_blank(days):
+        if not self.table.day_folders({day for day, _ in days}):
             return theirs
         return lookup(theirs, broadcast_if_small(self.manifest(days)), self.key, "left_anti")
 

@@ -1,6 +1,7 @@
 """Pulls and crawls whose pages arrive in separate deliveries."""
 
 import random
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -16,9 +17,10 @@ from muster.jobs.shift_sync import ShiftSync
 from muster.jobs.training_sync import signup_table, sync_trainings
 from muster.plans.portal.pulls import CLAIMS, USERS
 from muster.sources.inputs import SCHEMAS, Inputs
+from muster.sources.page_archive import PageArchive
 from muster.sources.paths import Note
 from muster.sources.stamps import Stamps
-from muster.sources.storage import SnapshotTable, Table, Warehouse
+from muster.sources.storage import SnapshotTable, Warehouse
 from tests.builders import account, admin_page, at, data_files, listing, pull_page, roster, rows
 
 
@@ -75,7 +77,7 @@ def test_a_refetched_roster_completes_its_crawl(given, warehouse, step):
     assert rows(signup_table(warehouse).read(), "registration_id") == [101, 102] and not outcomes[-1].warnings
 
 
-@pytest.mark.parametrize("step", [(Table, "append"), (SnapshotTable, "replace_snapshots"), (Stamps, "record")], ids=str)
+@pytest.mark.parametrize("step", [(PageArchive, "keep"), (SnapshotTable, "replace_snapshots"), (Stamps, "record")])
 def test_a_rerun_finishes_a_run_that_was_stopped_at_any_step(given, warehouse, monkeypatch, step):
     delivery = given(user_snapshots=[account(20, "seeded", id=0)], portal_pulls=[pull_page(at(20), "id\n1")])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -102,6 +104,13 @@ def test_another_delivery_also_finishes_what_a_stopped_run_began(given, warehous
     assert stored_ids(warehouse) == [1, 3]
 
 
+def test_a_state_day_whose_pages_have_expired_keeps_its_rows(given, warehouse):
+    sync_users(given(portal_pulls=[pull_page(at(20), "id\n1")]), warehouse)
+    shutil.rmtree(Path(pull_archive(warehouse, USERS).table.path) / "as_of_date=2026-10-20")
+    late = [pull_page(at(20), "id\n2"), pull_page(at(20), "id\n3"), pull_page(at(20), "id\n4", "OH")]
+    assert sync_users(given(portal_pulls=late), warehouse).warnings == 1 and stored_ids(warehouse) == [1, 4]
+
+
 def test_the_shift_sync_judges_a_pull_by_all_of_its_pages(given, warehouse):
     def logged(body: str | None, **columns) -> list:
         sync = ShiftSync(given(portal_pulls=[pull_page(at(20), body, feed=CLAIMS.name, **columns)]), warehouse)
