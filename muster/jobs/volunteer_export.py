@@ -10,7 +10,6 @@ from muster.operators.small import collect_small, hold_if_small, local_rows
 from muster.parallel import together
 from muster.plans.exports import registry, roster
 from muster.plans.exports.roster import TARGET
-from muster.plans.portal.accounts import latest
 from muster.program import RUN_DATE
 from muster.session import checkpoint
 from muster.sources.extracts import Extracts
@@ -43,8 +42,8 @@ def export_volunteers(
     # Codes are checked against all enabled targets, or a run for one target would report all the others.
     rows, uncovered = together(
         warehouse.spark,
-        lambda: checkpoint(roster.roster_rows(inputs.user_snapshots, latest(inputs.shift_snapshots), run_date)),
-        lambda: hold_if_small(registry.uncovered_codes(latest(inputs.user_snapshots), enabled)),
+        lambda: checkpoint(roster.roster_rows(inputs.user_snapshots, inputs.latest("shift_snapshots"), run_date)),
+        lambda: hold_if_small(registry.uncovered_codes(inputs.latest("user_snapshots"), enabled)),
     )
     report.note_each(uncovered, WARNING, "code_without_target", ["code"], ["active_volunteers"])
 
@@ -61,7 +60,7 @@ def register_default_targets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Add the default targets that the stored registry lacks, and return all of them, the new ones marked."""
     table = target_table(warehouse)
     table.seed(inputs.or_empty("export_targets"))
-    defaults = checkpoint(registry.default_targets(latest(inputs.user_snapshots), inputs.code_archive, table.read()))
+    defaults = checkpoint(registry.default_targets(inputs.latest("user_snapshots"), inputs.code_archive, table.read()))
     table.append(registry.registry_entries(defaults.where("is_new")))
     return defaults
 

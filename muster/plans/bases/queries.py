@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.plans.bases import canonical, catalog, entities, history, typed
 from muster.plans.bases.catalog import Bases
 from muster.plans.bases.categories import suggest_categories
-from muster.plans.portal.accounts import latest
 from muster.program import RUN_DATE
 from muster.sources.inputs import Inputs, Source
 
@@ -46,7 +45,7 @@ def polling_places(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def shifted_volunteers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The volunteer records of all bases in one table, flagged if the person is in the portal now."""
-    users = latest(Inputs(spark, data_dir).user_snapshots)
+    users = Inputs(spark, data_dir).latest("user_snapshots")
     return canonical.volunteers_with_portal_flag(_bases(spark, data_dir), users)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.plans.boards import people, reports
 from muster.plans.boards.captures import TASK, Boards, open_boards, volunteer_boards
-from muster.plans.portal.accounts import latest
 from muster.sources.inputs import Inputs, Source
 
 
@@ -53,13 +52,13 @@ def board_portal_overlap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many of each volunteer board's people the portal already knows."""
     inputs = Inputs(spark, data_dir)
     tasks = people.current_tasks(_volunteer(inputs))
-    return people.portal_overlap(tasks, latest(inputs.user_snapshots), latest(inputs.shift_snapshots))
+    return people.portal_overlap(tasks, inputs.latest("user_snapshots"), inputs.latest("shift_snapshots"))
 
 
 def board_email_suggestions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The tasks that the roster cannot see for lack of an email, with a likely address from the portal."""
     inputs = Inputs(spark, data_dir)
-    return people.email_suggestions(people.current_tasks(_volunteer(inputs)), latest(inputs.user_snapshots))
+    return people.email_suggestions(people.current_tasks(_volunteer(inputs)), inputs.latest("user_snapshots"))
 
 
 def _enabled(inputs: Inputs) -> Boards:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.plans.boards.captures import volunteer_boards
 from muster.plans.exports import audits, registry, roster
-from muster.plans.portal.accounts import latest
 from muster.plans.roster.layer import InterfaceLayer
 from muster.plans.upserts.targets import upsert_sources
 from muster.program import RUN_DATE
@@ -16,13 +15,13 @@ from muster.sources.inputs import Inputs, Source
 def export_roster(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Everyone ever in the portal as the extracts show them, numbered in order of registration."""
     inputs = Inputs(spark, data_dir)
-    return roster.numbered(roster.roster_rows(inputs.user_snapshots, latest(inputs.shift_snapshots), run_date))
+    return roster.numbered(roster.roster_rows(inputs.user_snapshots, inputs.latest("shift_snapshots"), run_date))
 
 
 def unregistered_source_codes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Partner-sized source codes that no extract covers, largest first."""
     inputs = Inputs(spark, data_dir)
-    return registry.ranked_codes(registry.uncovered_codes(latest(inputs.user_snapshots), inputs.export_targets))
+    return registry.ranked_codes(registry.uncovered_codes(inputs.latest("user_snapshots"), inputs.export_targets))
 
 
 def state_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -12,17 +12,17 @@ from muster.sources.inputs import Inputs, Source
 
 def users_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One row per person registered in each state's latest snapshot."""
-    return accounts.current_accounts(Inputs(spark, data_dir).latest_by_state("user_snapshots"))
+    return accounts.current_accounts(Inputs(spark, data_dir).latest("user_snapshots"))
 
 
 def shift_volunteers_current(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Current claims rolled up per email spelling, which is what is sent to the record bases."""
-    return claims.volunteers_by_spelling(Inputs(spark, data_dir).latest_by_state("shift_snapshots"), run_date)
+    return claims.volunteers_by_spelling(Inputs(spark, data_dir).latest("shift_snapshots"), run_date)
 
 
 def shift_signups(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Every current shift claim, with normalized contact details and its claim time."""
-    return claims.signups(Inputs(spark, data_dir).latest_by_state("shift_snapshots"), run_date)
+    return claims.signups(Inputs(spark, data_dir).latest("shift_snapshots"), run_date)
 
 
 def pull_status(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -76,15 +76,15 @@ def snapshot_regressions(spark: SparkSession, data_dir: Source) -> DataFrame:
 def identity_key_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """What normalizing emails and phones changes, and how many claimants each way of joining loses."""
     inputs = Inputs(spark, data_dir)
-    return keys.key_report(inputs.latest_by_state("user_snapshots"), inputs.latest_by_state("shift_snapshots"))
+    return keys.key_report(inputs.latest("user_snapshots"), inputs.latest("shift_snapshots"))
 
 
 def unregistered_claimants(spark: SparkSession, data_dir: Source, run_date: date = RUN_DATE) -> DataFrame:
     """People with a shift but no account in its state, whom the extracts therefore miss or show as inactive."""
     inputs = Inputs(spark, data_dir)
-    return keys.claimants_without_account(inputs.latest_by_state("shift_snapshots"), inputs.user_snapshots, run_date)
+    return keys.claimants_without_account(inputs.latest("shift_snapshots"), inputs.user_snapshots, run_date)
 
 
 def approx_claim_lead_time(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Percentiles of how many days ahead volunteers claim their shifts."""
-    return estimates.lead_time_percentiles(Inputs(spark, data_dir).latest_by_state("shift_snapshots"))
+    return estimates.lead_time_percentiles(Inputs(spark, data_dir).latest("shift_snapshots"))

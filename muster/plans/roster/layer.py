@@ -140,11 +140,11 @@ class InterfaceLayer:
 
     @shared_property
     def latest_users(self) -> DataFrame:
-        return self.inputs.latest_by_state("user_snapshots")
+        return self.inputs.latest("user_snapshots")
 
     @shared_property
     def latest_claims(self) -> DataFrame:
-        return self.inputs.latest_by_state("shift_snapshots")
+        return self.inputs.latest("shift_snapshots")
 
     @shared_property
     def bases(self) -> Bases:

@@ -29,7 +29,7 @@ def training_capture_summary(spark: SparkSession, data_dir: Source) -> DataFrame
 
 def training_signups_current(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each state's current training registrations, one row each."""
-    return signups.current_signups(_with_signups(Inputs(spark, data_dir)).latest_by_state("training_signups"))
+    return signups.current_signups(_with_signups(Inputs(spark, data_dir)).latest("training_signups"))
 
 
 def training_date_inference(spark: SparkSession, data_dir: Source) -> DataFrame:

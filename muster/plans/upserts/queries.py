@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.plans.portal.accounts import latest
 from muster.plans.upserts import duplicates, merging
 from muster.plans.upserts.targets import destination_records, load_targets, newest_runs, require_keys
 from muster.sources.inputs import Inputs, Source
@@ -13,7 +12,7 @@ def upsert_plan(spark: SparkSession, data_dir: Source) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     targets = load_targets(inputs.base_sources)
     require_keys(targets)
-    emails = latest(inputs.shift_snapshots).where("email <> ''").select("state", "email").distinct()
+    emails = inputs.latest("shift_snapshots").where("email <> ''").select("state", "email").distinct()
     destination = destination_records(inputs.base_records, newest_runs(inputs.base_records, targets))
     return merging.classify(merging.offered(emails, targets), destination).select(merging.PLAN_COLUMNS)
 

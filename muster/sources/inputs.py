@@ -123,7 +123,7 @@ class Inputs:
         """The cheapest frame in which to look up a table's dates and scopes: its index if it has one, else itself."""
         return self._indexed(table).index
 
-    def latest_by_state(self, table: str) -> DataFrame:
+    def latest(self, table: str) -> DataFrame:
         """Each state's rows at its own latest date. Of a landed table, no file of an older snapshot is opened."""
         return latest_snapshot(getattr(self, table), ["state"], index=self.index_of(table))
 
