@@ -33,10 +33,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the :func:`slices` of their column ``text``."""
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], max_bytes):
             yield batch[part]
 
 

@@ -35,6 +35,8 @@ ENDING_CHARS = 2
 # A longer word goes by its digest and its ending, which bounds the size of the lists that tasks hold.
 MAX_SPELLED_BYTES = 64
 
+# Each slice of text has the listed words hashed anew, and packs a row for every shard. So they are rather large.
+_SLICE_BYTES = 10 << 20
 _FIRST_UNITS = [END, OTHER]
 _FOUND = "array<struct<name: string, value: bigint>>"
 
@@ -188,7 +190,7 @@ def _endings(words: pa.Array) -> pa.Array:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, _SLICE_BYTES):
         tokens = _tokens(batch["text"])
         yield pa.record_batch([tokens.distinct, np.bincount(tokens.ids)], ["word", "count"])
 
@@ -226,7 +228,7 @@ def _with_unlisted_units(texts: DataFrame, listed: pa.Array, unlisted: DataFrame
         return texts.withColumn("found", F.lit(None).cast(_FOUND))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, _SLICE_BYTES):
             tokens, is_open = _tokens(batch["text"]), True
             uses = np.repeat(np.arange(len(batch)), np.diff(tokens.offsets)) * len(tokens.distinct) + tokens.ids
             for names in (tokens.distinct, _endings(tokens.distinct)):
@@ -242,7 +244,7 @@ def _with_unlisted_units(texts: DataFrame, listed: pa.Array, unlisted: DataFrame
 
 def _unit_bigrams(texts: DataFrame, listed: Listing, rest: DataFrame | None, shards: Shards) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, _SLICE_BYTES):
             tokens = _tokens(batch["text"])
             units = listed.of_units(tokens.distinct, batch["found"])[tokens.ids]
             # Each text closes with the boundary, so the token before any text's first is the boundary too.
@@ -257,7 +259,7 @@ def _score_listed_words(docs: DataFrame, model: ClassModel) -> DataFrame:
     log_steps = model.log_transitions() - model.log_class_masses()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, _SLICE_BYTES):
             tokens = _tokens(batch["text"])
             classes = listed_classes.of_units(tokens.distinct, batch["found"])
             counts = listed_counts.of_words(tokens.distinct)

@@ -34,7 +34,11 @@ _BEFORE, _AFTER, _OWN_CLASS = range(3)
 _UNIT_SHIFT, _KIND_SHIFT = 33, 31
 _VALUE_MASK = (1 << _KIND_SHIFT) - 1
 _PIECES_PER_SHARD = 8
+# A prime, so that units share a shard exactly if they are equal modulo the number of shards.
 _SCATTER = 2_654_435_761
+_SHARDS_PER_TASK = 4
+_SHARE_AT_ONCE, _UNITS_AT_ONCE = 1e-3, 256
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -94,69 +98,84 @@ def cluster(
         return pa.table(list(exchanged(merged(profiles), table.astype(np.float64))), ["unit", "class"])
 
     contexts, classes = _Contexts(bigrams, shards, start, n_classes), start
-    table = contexts.class_bigrams(classes)
+    table, tasks = contexts.class_bigrams(classes), math.ceil(shards.count / PARTS / _SHARDS_PER_TASK)
     for turn in range(sweeps * PARTS):
-        by_shard = contexts.profiles(classes, turn % PARTS).repartition(shards.count // PARTS, "group").groupBy("group")
+        by_shard = contexts.profiles(classes, turn % PARTS).repartition(tasks, "group").groupBy("group")
         classes = classes.after(by_shard.applyInArrow(moves_of, "unit long, class long"))
         table = contexts.class_bigrams(classes)
     return classes, table
 
 
-class Profile(NamedTuple):
-    """A unit's other neighbours ``before`` and ``after`` it counted by class, and how often it is ``doubled``."""
+class Profiles(NamedTuple):
+    """For some units: the other neighbours ``before`` and ``after`` each by class, and how often it is ``doubled``."""
 
     before: np.ndarray
     after: np.ndarray
-    doubled: int
+    doubled: np.ndarray
 
-    def add_to(self, table: np.ndarray, word_class: int, sign: int = 1) -> None:
-        table[:, word_class] += sign * self.before
-        table[word_class] += sign * self.after
-        table[word_class, word_class] += sign * self.doubled
-
-    def gains(self, rest: np.ndarray) -> np.ndarray:
-        """The log-likelihood with the unit in each class, up to a constant, given the class bigrams without it."""
+    def gains(self, table: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The log-likelihood with one unit moved to each class, up to a constant, from where the ``table`` has all."""
         before, after, doubled = self
-        (earlier,), (later,) = before.nonzero(), after.nonzero()
-        diagonal, sizes = rest.diagonal(), rest.sum(axis=1) + before
-        # One row for each class that the unit has neighbours in, and four that put the diagonal and the sizes right.
-        counts = np.concatenate([rest[earlier], rest.T[later], [diagonal, diagonal + after, sizes, sizes]])
-        grown = counts.copy()
-        grown[:-4] += np.concatenate([before[earlier], after[later]])[:, None]
-        grown[-4:-2] += before
-        grown[-3:] += doubled
-        grown[-2:] += after.sum()
-        growth = _x_log_x(grown) - _x_log_x(counts)
-        return growth[:-4].sum(axis=0) + (-1, 1, -1, -1) @ growth[-4:]
-
-    def best_class(self, rest: np.ndarray, current: int) -> int:
-        """The class, other than the boundary's, with the greatest gain. A tie leaves the unit where it is."""
-        gains = self.gains(rest)
-        best = gains[1:].argmax() + 1
-        return best if gains[best] > gains[current] else current
+        own, tokens = (np.arange(len(classes)), classes), after.sum(axis=1) + doubled
+        # Without the unit, the table differs only in the row and the column of its class.
+        row, column = table[classes] - after, table.T[classes] - before
+        diagonal, sizes = (np.tile(line, (len(classes), 1)) for line in (table.diagonal(), table.sum(axis=1)))
+        diagonal[own] = column[own] = row[own] = row[own] - before[own] - doubled
+        sizes[own] -= tokens
+
+        gains = _growth(diagonal + after, before + doubled[:, None]) - _growth(diagonal, before)
+        for matrix, counts, own_line, crossing_line in [(table.T, after, row, column), (table, before, column, row)]:
+            elsewhere = _summed_growth(matrix, np.where(classes[:, None] == np.arange(len(table)), 0, counts))
+            side = elsewhere + _growth(crossing_line, counts[own][:, None])
+            side[own] = _growth(own_line, counts).sum(axis=1)
+            gains += side
+        return gains - 2 * _growth(sizes, tokens[:, None])
+
+    def best_classes(self, table: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The classes, other than the boundary's, with the greatest gains. A tie leaves a unit where it is."""
+        gains = self.gains(table, classes)
+        lead = gains[:, 1:].max(axis=1) - gains[np.arange(len(classes)), classes]
+        return np.where((classes > 0) & (lead > _ROUNDING * table.sum()), gains[:, 1:].argmax(axis=1) + 1, classes)
 
 
 def exchanged(profiles: Tally, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The units of one shard that move, the commonest tried first, and their new classes."""
+    """The units of one shard that move, the commonest tried first, and their new classes.
+
+    Units that between them have too few tokens to sway each other are tried at once.
+    """
     n_classes, (keys, counts) = len(table), profiles
-    kinds, values, starts = keys >> _KIND_SHIFT & 3, keys & _VALUE_MASK, run_starts(keys >> _UNIT_SHIFT)
-    units, first_classes = keys[starts] >> _UNIT_SHIFT, values[kinds == _OWN_CLASS]
-    # A neighbour is given by its class, or else is a unit of this shard, whose class may change on the way.
-    class_at = np.append(np.arange(n_classes), first_classes)
-    is_mate = values >= n_classes
-    values[is_mate] = n_classes + np.searchsorted(units, values[is_mate] - n_classes)
-
-    for place, (start, stop) in enumerate(pairwise([*starts, len(keys)]), n_classes):
-        if current := class_at[place]:
-            others, sides, times = (column[start : stop - 1] for column in (values, kinds, counts))
-            is_self = others == place
-            by_class = np.bincount(sides * n_classes + class_at[others], times * ~is_self, 2 * n_classes)
-            profile = Profile(by_class[:n_classes], by_class[n_classes:], times[is_self].sum() // 2)
-            profile.add_to(table, current, -1)
-            class_at[place] = profile.best_class(table, current)
-            profile.add_to(table, class_at[place])
-    moved = class_at[n_classes:] != first_classes
-    return units[moved], class_at[n_classes:][moved]
+    is_own = keys >> _KIND_SHIFT & 3 == _OWN_CLASS
+    units, first_classes = keys[is_own] >> _UNIT_SHIFT, keys[is_own] & _VALUE_MASK
+    keys, counts = keys[~is_own], counts[~is_own]
+    owners, sides, others = np.searchsorted(units, keys >> _UNIT_SHIFT), keys >> _KIND_SHIFT & 3, keys & _VALUE_MASK
+    # A neighbour is a unit of this shard, whose class may change on the way, or else is given by its class.
+    class_at, is_mate = np.append(first_classes, np.arange(n_classes)), others >= n_classes
+    others[is_mate] = np.searchsorted(units, others[is_mate] - n_classes)
+    others[~is_mate] += len(units)
+
+    def try_units(start: int, stop: int) -> None:
+        entries = slice(*np.searchsorted(owners, [start, stop]))
+        owner, side, other, count = (column[entries] for column in (owners, sides, others, counts))
+
+        def share_of_table() -> np.ndarray:
+            first, second = np.where(side == _AFTER, [owner, other], [other, owner])
+            once = count / (1 + ((start <= other) & (other < stop)))
+            return np.bincount(class_at[first] * n_classes + class_at[second], once, table.size).reshape(table.shape)
+
+        shape = (2, stop - start, n_classes)
+        cells = np.ravel_multi_index([side, owner - start, class_at[other]], shape)
+        by_class = np.bincount(cells, count * (other != owner), math.prod(shape)).reshape(shape)
+        tried = Profiles(*by_class, np.bincount(owner - start, count * (other == owner)) / 2)
+        old_share = share_of_table()
+        class_at[start:stop] = tried.best_classes(table, class_at[start:stop])
+        table[:] += share_of_table() - old_share
+
+    tokens_so_far = np.cumsum(np.bincount(owners, counts)) / 2
+    steps = tokens_so_far // (_SHARE_AT_ONCE * table.sum()) + np.arange(len(units)) // _UNITS_AT_ONCE
+    for start, stop in pairwise([*run_starts(steps), len(units)]):
+        try_units(start, stop)
+    moved = class_at[: len(units)] != first_classes
+    return units[moved], class_at[: len(units)][moved]
 
 
 class _Neighbours(NamedTuple):
@@ -250,7 +269,7 @@ class _Contexts:
 def _profile_pieces(own: _Neighbours, shards: Shards, n_classes: int) -> Tally:
     starts = run_starts(own.units)
     units, sizes = own.units[starts], np.diff(starts, append=len(own.units))
-    is_mate = shards.of(own.others) == np.repeat(shards.of(units), sizes)
+    is_mate = (own.units - own.others) % shards.count == 0
     cells = np.repeat(np.arange(len(units)) * n_classes, sizes) + own.other_classes
     by_class = np.bincount(cells, own.counts * ~is_mate).astype(np.int64)
     (filled,) = by_class.nonzero()
@@ -266,5 +285,14 @@ def _key(units: np.ndarray, kind: int, values: np.ndarray) -> np.ndarray:
     return units << _UNIT_SHIFT | kind << _KIND_SHIFT | values
 
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+def _summed_growth(matrix: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row of ``counts``, how each column of the matrix grows by it. Few counts are distinct."""
+    distinct, places = np.unique(counts.astype(np.int64) * len(matrix) + np.arange(len(matrix)), return_inverse=True)
+    added, lines = np.divmod(distinct, len(matrix))
+    return _growth(matrix[lines], added[:, None])[places.reshape(counts.shape)].sum(axis=1)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """By how much ``x log x`` grows."""
+    grown = counts + added
+    return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))

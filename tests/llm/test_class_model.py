@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from muster.llm.class_model import END, ENDING, OTHER, Training, score, train, unit_name
-from muster.llm.exchange import PARTS, Profile
+from muster.llm.exchange import PARTS, Profiles
 from muster.llm.tallies import Tally, unpack
 from tests.builders import rows
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, lowered_words
@@ -45,25 +45,25 @@ def test_the_gains_are_the_differences_in_likelihood():
     chance = np.random.default_rng(0)
     text, classes = chance.integers(0, 12, 500), chance.integers(0, 4, 12)
 
-    def table() -> np.ndarray:
+    def table(classes: np.ndarray) -> np.ndarray:
         return np.bincount(classes[np.roll(text, 1)] * 4 + classes[text], minlength=16).reshape(4, 4).astype(float)
 
-    def likelihood(word_class: int) -> float:
-        classes[5] = word_class
-        return sum(n * math.log(n) for n in table().flat if n) - 2 * sum(n * math.log(n) for n in table().sum(1) if n)
+    def likelihood(unit: int, word_class: int) -> float:
+        counts = table(np.where(np.arange(12) == unit, word_class, classes))
+        return sum(n * math.log(n) for n in counts.flat if n) - 2 * sum(n * math.log(n) for n in counts.sum(1) if n)
 
-    before, after = np.roll(text, 1)[text == 5], np.roll(text, -1)[text == 5]
-    by_class = [np.bincount(classes[side[side != 5]], minlength=4) for side in (before, after)]
-    profile = Profile(*by_class, doubled=sum(after == 5))
-    rest = table()
-    profile.add_to(rest, classes[5], -1)
-    assert np.diff(profile.gains(rest)) == pytest.approx(np.diff([likelihood(c) for c in range(4)]))
+    def profile(unit: int) -> tuple:
+        before, after = np.roll(text, 1)[text == unit], np.roll(text, -1)[text == unit]
+        return *(np.bincount(classes[side[side != unit]], minlength=4) for side in (before, after)), sum(after == unit)
+
+    gains = Profiles(*map(np.array, zip(*map(profile, range(12))))).gains(table(classes), classes)
+    assert np.diff(gains) == pytest.approx(np.diff([[likelihood(unit, c) for c in range(4)] for unit in range(12)]))
 
 
 def test_a_tie_leaves_a_unit_where_it_is():
-    only_at_the_boundary = np.array([2.0, 0, 0, 0])
-    profile = Profile(only_at_the_boundary, only_at_the_boundary, doubled=0)
-    assert [profile.best_class(np.zeros((4, 4)), current) for current in (1, 2, 3)] == [1, 2, 3]
+    at_the_boundary, table = np.array([[3.0, 0, 0, 0]]), np.zeros((4, 4))
+    table[0, 2] = table[2, 0] = 3
+    assert Profiles(at_the_boundary, at_the_boundary, np.zeros(1)).best_classes(table, np.array([2])) == [2]
 
 
 def test_the_sweeps_equal_trying_every_class_on_the_whole_text(spark):
