@@ -36,10 +36,9 @@ def tempered_mixture(docs: DataFrame, exponent: float = 0.5, block_rows: int = B
     """
     sizes = docs.groupBy("source").agg(_divide_up(F.count("*"), F.lit(block_rows)).alias("blocks"))
     pull = F.pow("blocks", exponent)
-    totals = sizes.agg(F.sum("blocks").alias("all_blocks"), F.sum(pull).alias("all_pull"))
-    fair = F.round(F.col("all_blocks") * pull / F.col("all_pull")).cast("long")
+    fair = F.round(pull * sizes.agg(F.sum("blocks") / F.sum(pull)).scalar()).cast("long")
     wanted = F.greatest(F.least("blocks", fair), F.lit(1))
-    return sizes.crossJoin(totals).select("source", wanted.alias("weight"), wanted.alias("quota"))
+    return sizes.select("source", wanted.alias("weight")).withColumn("quota", F.col("weight"))
 
 
 def weighted_mixture(docs: DataFrame, weights: Mapping[str | None, int], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -69,35 +68,47 @@ def interleave(docs: DataFrame, mixture: DataFrame, block_rows: int = BLOCK_ROWS
 
     Every row comes back, and no rows give no rows. A source without weight has nulls and is not in the mix. Repeated
     rows get a position each. Ids and texts, null or not and of any length, only seed the order within their source.
-    A column with an added one's name is replaced, and only the columns that are read afterwards are shuffled.
+    A column with an added one's name is replaced, and the columns that are read afterwards are shuffled once.
     """
-    plan = _plan(mixture)
-    shared_lane = plan.where("source IS NULL").select("lane").scalar()
     own = {f"_{at}": name for at, name in enumerate(docs.columns)}
-    drawn = docs.select("*", "source", F.xxhash64(F.lit(seed), "doc_id", "text")).toDF(*own, "source", "draw")
-    laned = lookup(drawn, plan.select("source", "lane"), ["source"]).select(
-        *own, "draw", F.coalesce("lane", shared_lane, F.lit(-1)).alias("lane")
+    ticket = F.struct("source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    drawn = docs.select("*", ticket).toDF(*own, "ticket")
+
+    # Only rows that agree in source, id and text hold the same ticket, and they take its places in turn.
+    places = _places(drawn.select("ticket"), _plan(mixture), block_rows)
+    by_ticket = places.groupBy("ticket").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    repeat = F.row_number().over(Window.partitionBy("ticket").orderBy("ticket"))
+    placed = drawn.withColumn("repeat", repeat).join(by_ticket.hint("merge"), "ticket")
+    return unpacked(
+        placed.withColumn("row", F.struct(*(F.col(column).alias(name) for column, name in own.items()))),
+        {name: F.element_at("places", F.col("repeat"))[name] for name in places.schema["place"].dataType.names},
     )
-    schedule = Schedule(docs.sparkSession, _tiers(plan.join(laned.groupBy("lane").count(), "lane", "left"), block_rows))
+
+
+def _places(tickets: DataFrame, plan: DataFrame, block_rows: int) -> DataFrame:
+    """Each ``ticket`` with a ``place`` in the mix, which is a struct of all that :func:`interleave` adds."""
+    shared_lane = plan.where("source IS NULL").select("lane").scalar()
+    laned = lookup(tickets.select("ticket", "ticket.source"), plan.select("source", "lane"), ["source"])
+    laned = stored(laned.select("ticket", F.coalesce("lane", shared_lane, F.lit(-1)).alias("lane")), "mix-tickets")
+    tiers = _tiers(plan.join(laned.groupBy("lane").count(), "lane", "left"), block_rows)
+    schedule = Schedule(tickets.sparkSession, tiers)
     slots = stored(schedule.slots().withColumnRenamed("slot", "first_slot"), "mix-slots")
 
     weight = F.nullif(F.col("weight"), F.lit(0))
     block = _divide(F.col("rank"), F.lit(block_rows))
     turn = block % weight * F.col("members") + F.col("member") - 1
-    ranked = lookup(lookup(_rank_in_lanes(laned), plan, ["lane"]).withColumn("turn", turn), slots, ["weight", "turn"])
+    ranked = lookup(_rank_in_lanes(laned.select("*", "ticket.draw")), plan, ["lane"]).withColumn("turn", turn)
     slot = _divide(block, weight) * schedule.period + F.col("first_slot")
-    return unpacked(
-        ranked.withColumn("row", F.struct(*(F.col(place).alias(name) for place, name in own.items()))),
-        {
-            "target_share": weight / schedule.period,
-            "block": block,
-            "release": schedule.release(block, weight),
-            "deadline": schedule.deadline(block, weight),
-            "slot": slot,
-            "position": slot * block_rows + F.col("rank") % block_rows,
-            "in_mix": F.coalesce(block < F.col("quota"), F.lit(False)),
-        },
+    place = F.struct(
+        (weight / schedule.period).alias("target_share"),
+        block.alias("block"),
+        schedule.release(block, weight).alias("release"),
+        schedule.deadline(block, weight).alias("deadline"),
+        slot.alias("slot"),
+        (slot * block_rows + F.col("rank") % block_rows).alias("position"),
+        F.coalesce(block < F.col("quota"), F.lit(False)).alias("in_mix"),
     )
+    return lookup(ranked, slots, ["weight", "turn"]).select("ticket", place.alias("place"))
 
 
 def _plan(mixture: DataFrame) -> DataFrame:
