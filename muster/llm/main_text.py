@@ -168,8 +168,9 @@ def _weigh_marks(
 ) -> tuple[list[Suspicion], int | None]:
     """How suspect each block remains once the story has overruled the marks around it, and where the story begins.
 
-    Any mark falls that holds the title and most of the page. One that is not firm falls on two of three signs: it holds
-    most of the running text, it holds the title or the first paragraph after that, and it also hints at an article.
+    Any mark falls that holds the title and most of the page. One that is not firm falls if it holds the title or the
+    first paragraph after it, and also holds most of the running text or hints at an article. A mere hint falls on those
+    two as well. Under intruding marks a story is looked for only if there is none elsewhere.
     """
 
     def held(amounts: Iterable[tuple[Mark | None, int]]) -> Counter:
@@ -190,21 +191,33 @@ def _weigh_marks(
         return titles[mark] > 0 and 2 * chars[mark] > chars[None]
 
     def holds_story(mark: Mark) -> bool:
-        signs = [2 * story[mark] > story[None], opening[mark] > 0, mark.statement.hints_article]
-        return wraps_page(mark) or (mark.statement.suspicion < Suspicion.FIRM and sum(signs) >= 2)
+        suspicion, _, hints_article = mark.statement
+        has_most = 2 * story[mark] > story[None] or (suspicion == Suspicion.INTRUDING and paragraphs[mark] > 1)
+        if opening[mark]:
+            return has_most or hints_article
+        return suspicion == Suspicion.HINTED and has_most and hints_article
 
-    def is_paragraph(block: Block) -> bool:
-        return block.tag in _RUNNING_TEXT and _is_plain(block, rules) and bool(_SENTENCE_END.search(block.text))
+    def is_running(at: int) -> bool:
+        block = blocks[at]
+        is_paragraph = block.tag in _RUNNING_TEXT and (block.in_article or bool(_SENTENCE_END.search(block.text)))
+        return is_prose[at] or (is_paragraph and _is_plain(block, rules))
 
     comments = set(_under_comments_heading(blocks))
     titles, chars = held((m, m.has_title) for m in marks), held((b.mark, len(b.text)) for b in blocks)
-    eligible = [at for at, suspicion in enumerate(suspicions(wraps_page)) if suspicion < Suspicion.FIRM]
+    unweighed = suspicions(wraps_page)
+    for tolerated in (Suspicion.NAMED, Suspicion.INTRUDING):
+        eligible = [at for at, suspicion in enumerate(unweighed) if suspicion <= tolerated]
+        if running := list(filter(is_running, eligible)):
+            break
     _, title = min(((blocks[at].tag, at) for at in eligible if blocks[at].tag in HEADINGS), default=("", -1))
-    running = [at for at in eligible if is_prose[at] or is_paragraph(blocks[at])]
     lead = next((at for at in running if at > title), running[0] if running else None)
+    # A title in a marked article has its story there, even an empty one.
+    if lead is None or (title >= 0 and blocks[title].in_article and not blocks[lead].in_article):
+        return unweighed, None
     story = held((blocks[at].mark, len(blocks[at].text)) for at in running)
-    opening = held((blocks[at].mark, 1) for at in eligible if at in (title, lead))
-    return suspicions(holds_story), lead
+    paragraphs = held((blocks[at].mark, 1) for at in running)
+    opening = held((blocks[at].mark, 1) for at in (title, lead) if at >= 0)
+    return suspicions(lambda mark: wraps_page(mark) or holds_story(mark)), lead
 
 
 def _under_comments_heading(blocks: list[Block]) -> Iterator[int]:

@@ -33,8 +33,10 @@ class Suspicion(IntEnum):
     HINTED = 1
     # A class such as "sidebar", or a form.
     NAMED = 2
-    # A tag such as nav, or a name for comments, adverts or notices, for which being prose is no excuse.
-    FIRM = 3
+    # A longer name with a word for comments, adverts or notices, for which being prose is no excuse.
+    INTRUDING = 3
+    # Such a word by itself, or a tag such as nav.
+    FIRM = 4
 
 
 class Statement(NamedTuple):
@@ -63,12 +65,10 @@ def statement_of(tag: str, classes: str, element_id: str, role: str, in_article:
     is_article = tag in ("article", "main") or role == "main" or any(map(_ARTICLE_NAME.fullmatch, names))
     names_article = any(words & _ARTICLE_WORDS and not words & said for words in spellings)
 
-    if tag in _FURNITURE_TAGS or tag == page_header:
-        suspicion = Suspicion.FIRM
-    elif said and names_article:
-        suspicion = Suspicion.HINTED
-    elif said & _INTRUDER_WORDS:
+    if tag in _FURNITURE_TAGS or tag == page_header or not _INTRUDER_WORDS.isdisjoint(map(str.lower, names)):
         suspicion = Suspicion.FIRM
+    elif said & _INTRUDER_WORDS and not names_article:
+        suspicion = Suspicion.INTRUDING
     elif tag == "form" or said.intersection(f"{classes} {role}".lower().split()):
         suspicion = Suspicion.NAMED
     else:

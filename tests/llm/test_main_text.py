@@ -37,6 +37,11 @@ LAYOUTS = {
         <div style="display: none">{ASIDE}</div><form><label>{ASIDE}</label></form><a href="/cut""",
     "a body that can be shared": f'{MENU}<h1>Flood</h1><div class="entry-content share-enabled">{BODY}</div>{COMMENTS}',
     "a body without adverts": f'{MENU}<h1>Flood</h1><div class="post-body ad-free">{BODY}</div>{COMMENTS}',
+    "a body that adverts pay for": f'{MENU}<h1>Flood</h1><div class="text ad-supported">{BODY}</div>{COMMENTS}',
+    "wrapped for a sticky footer": f"""<div class="sticky-footer-wrap">{MENU}<div><h2>Flood</h2>{BODY}</div>
+        <div class="comments-area">{f"<p>{ASIDE}</p>" * 9}</div></div>""",
+    "outweighed by posts of others": f"<div>{STORY}</div>"
+    + f'<div class="related post">{ASIDE}</div><div class="comment post">{ASIDE}</div>' * 9,
     "open for comments": f'<h1>Site</h1><article class="post comments-open"><h2>Flood</h2>{BODY}</article>{COMMENTS}',
     "wrapped with its sidebar": f"""{MENU}<h1>Flood</h1><div class="content-sidebar-wrap"><div>{BODY}</div>
         <div class="sidebar"><p>{ASIDE}</p></div></div>{COMMENTS}""",
@@ -72,6 +77,12 @@ def test_neighbours_vouch_for_a_linked_sentence_and_for_a_section_with_a_suspect
     assert main_text(f"{STORY}{linked}{section}{MENU}") == TEXT
 
 
+@pytest.mark.parametrize("body, text", [("", "Flood"), ("<p>Soon</p>", "Flood\nSoon")])
+def test_furniture_does_not_stand_in_for_a_story_that_is_short_or_missing(body, text):
+    furniture = "".join(f'<div class="{name}"><p>{ASIDE}</p><p>{ASIDE}</p></div>' for name in ("sidebar", "promo-box"))
+    assert main_text(f"<article><h1>Flood</h1>{body}</article>{furniture}") == text
+
+
 def test_prose_in_a_language_without_stop_words_goes_by_its_sentences():
     russian = "Ночью река поднялась и к утру затопила дорогу от мельницы. Только через неделю жители смогли вернуться."
     page = f"{MENU}<h1>Потоп</h1><div>{russian}</div><div>{russian}</div>{MENU}<div>{'река город мост ' * 9}</div>"
