@@ -36,7 +36,7 @@ ENDING_CHARS = 2
 MAX_SPELLED_BYTES = 64
 
 # Each slice of text has the listed words hashed anew, and packs a row for every shard. So they are rather large.
-_SLICE_BYTES = 10 << 20
+_SLICE_BYTES = 6 << 20
 _FIRST_UNITS = [END, OTHER]
 _FOUND = "array<struct<name: string, value: bigint>>"
 
@@ -64,16 +64,20 @@ class Listing:
     names: pa.Array
     values: np.ndarray
 
-    def of_words(self, words: pa.Array) -> np.ndarray:
-        """Each word's number, which is 0 if it is not listed."""
-        return np.append(self.values, 0)[pc.index_in(words, self.names).fill_null(len(self.names)).to_numpy()]
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each word is listed, or the end of the list if it is not."""
+        return pc.index_in(words, self.names).fill_null(len(self.names)).to_numpy()
 
-    def of_units(self, words: pa.Array, found: pa.ListArray) -> np.ndarray:
+    def of_units(self, words: pa.Array, places: np.ndarray, found: pa.ListArray) -> np.ndarray:
         """In a listing of units, together with those ``found`` for a batch: the number of each word's unit."""
-        names, values = found.flatten().flatten()
-        places = pc.index_in(pa.concat_arrays([words, _endings(words)]), pa.concat_arrays([self.names, names]))
-        places = pc.coalesce(places[: len(words)], places[len(words) :]).fill_null(_FIRST_UNITS.index(OTHER))
-        return np.append(self.values, values.to_numpy())[places.to_numpy()]
+        is_unlisted, is_ending = places >= len(self.names), pc.starts_with(self.names, ENDING)
+        others, (found_names, found_values) = words.filter(is_unlisted), found.flatten().flatten()
+        names = pa.concat_arrays([found_names, self.names.filter(is_ending)])
+        values = np.concatenate([found_values, self.values[is_ending], [self.values[_FIRST_UNITS.index(OTHER)]]])
+        fallback = pc.coalesce(pc.index_in(others, names), pc.index_in(_endings(others), names)).fill_null(len(names))
+        numbers = self.values.take(places, mode="clip")
+        numbers[is_unlisted] = values[fallback.to_numpy()]
+        return numbers
 
 
 @dataclass(frozen=True)
@@ -246,7 +250,7 @@ def _unit_bigrams(texts: DataFrame, listed: Listing, rest: DataFrame | None, sha
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _SLICE_BYTES):
             tokens = _tokens(batch["text"])
-            units = listed.of_units(tokens.distinct, batch["found"])[tokens.ids]
+            units = listed.of_units(tokens.distinct, listed.places(tokens.distinct), batch["found"])[tokens.ids]
             # Each text closes with the boundary, so the token before any text's first is the boundary too.
             yield from shards.contexts(np.roll(units, 1), units)
 
@@ -255,14 +259,17 @@ def _unit_bigrams(texts: DataFrame, listed: Listing, rest: DataFrame | None, sha
 
 
 def _score_listed_words(docs: DataFrame, model: ClassModel) -> DataFrame:
-    listed_counts, listed_classes = model.counts, model.classes
+    # The units keep their places in this listing, so one search finds both a word's count and its class.
+    names, listed_classes = pc.unique(pa.concat_arrays([model.classes.names, model.counts.names])), model.classes
+    listed_counts = Listing(names, np.append(model.counts.values, 0)[model.counts.places(names)])
     log_steps = model.log_transitions() - model.log_class_masses()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _SLICE_BYTES):
             tokens = _tokens(batch["text"])
-            classes = listed_classes.of_units(tokens.distinct, batch["found"])
-            counts = listed_counts.of_words(tokens.distinct)
+            places = listed_counts.places(tokens.distinct)
+            classes = listed_classes.of_units(tokens.distinct, places, batch["found"])
+            counts = np.append(listed_counts.values, 0)[places]
             path, is_unlisted = classes[tokens.ids], (counts == 0)[tokens.ids]
             unlisted_at, starts = offsets_of(is_unlisted)[tokens.offsets], tokens.offsets[:-1]
             yield pa.record_batch(
