@@ -72,7 +72,9 @@ def interleave(docs: DataFrame, mixture: DataFrame, block_rows: int = BLOCK_ROWS
     """
     own = {f"_{at}": name for at, name in enumerate(docs.columns)}
     ticket = F.struct("source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    drawn = docs.select("*", ticket).toDF(*own, "ticket")
+    # Typed as it will be read back, with nullable fields. A cast within the join would shuffle the rows again.
+    ((_, stored_type),) = docs.select(ticket).dtypes
+    drawn = docs.select("*", ticket.cast(stored_type)).toDF(*own, "ticket")
 
     # Only rows that agree in source, id and text hold the same ticket, and they take its places in turn.
     places = _places(drawn.select("ticket"), _plan(mixture), block_rows)

@@ -125,12 +125,15 @@ def test_frames_give_the_schedule_of_one_walk_through_the_period(spark, seed, fr
     assert rows(Schedule(spark, tiers, frame_slots).slots()) == sorted(expected)
 
 
-def test_texts_that_nobody_reads_are_not_shuffled(spark, tmp_path, capsys):
+def test_texts_are_shuffled_once_and_not_at_all_if_nobody_reads_them(spark, tmp_path, capsys):
+    def shuffles_of_the_texts(*columns: str) -> int:
+        mix.where("in_mix").select(*columns).explain("formatted")
+        return len(re.findall(r"\) Exchange\nInput .*\b(?:_1|text)#", capsys.readouterr().out))
+
     documents(spark, of_sizes(a=9, b=2)).write.parquet(str(tmp_path / "documents"))
     docs = spark.read.parquet(str(tmp_path / "documents"))
-    interleave(docs, tempered_mixture(docs)).select("doc_id", "position").explain("formatted")
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
-    assert any("_0#" in columns for columns in shuffled) and not re.search(r"\b(_1|text)#", " ".join(shuffled))
+    mix = interleave(docs, tempered_mixture(docs))
+    assert (shuffles_of_the_texts("doc_id", "position"), shuffles_of_the_texts("text", "position")) == (0, 1)
 
 
 @pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}])
