@@ -189,6 +189,12 @@ def _page_inventory(call: Call) -> Result:
     return page_delivery.page_inventory(call.warehouse).orderBy("as_of_date", "source", "state", ascending=[0, 1, 1])
 
 
+@_command("capture-inventory")
+def _capture_inventory(call: Call) -> Result:
+    """Show which capture each landed day of each source holds, and its stored rows."""
+    return delivery.capture_inventory(call.warehouse).orderBy(delivery.SCOPE_DAY)
+
+
 @_command("board-fields")
 def _board_fields(call: Call) -> Result:
     """List the landed boards' custom fields with their changes of type and how far they are filled in."""

@@ -111,7 +111,8 @@ def land_delivery(inputs: Inputs, warehouse: Warehouse) -> tuple[Outcome, DataFr
     describe the capture that stands afterwards.
     """
     origins = _delivered(inputs)
-    newest = delivered_captures(inputs).groupBy(*SCOPE_DAY, "scope").agg(F.max("taken_at").alias("taken_at"))
+    captures = delivered_captures(tracker_capture.with_earlier_rows(inputs, warehouse))
+    newest = captures.groupBy(*SCOPE_DAY, "scope").agg(F.max("taken_at").alias("taken_at"))
     action = """CASE WHEN stored_at IS NULL THEN 'landed' WHEN taken_at > stored_at THEN 'replaced'
         WHEN taken_at = stored_at THEN 'unchanged' ELSE 'stale' END AS action"""
     compared = newest.join(_standing(warehouse), SCOPE_DAY, "left")
@@ -134,6 +135,13 @@ def land_delivery(inputs: Inputs, warehouse: Warehouse) -> tuple[Outcome, DataFr
     return Outcome.of_all("delivery", outcomes), checkpoint(account)
 
 
+def capture_inventory(warehouse: Warehouse) -> DataFrame:
+    """For each landed ``source``, ``scope_id`` and date: when its standing capture was taken, and its stored rows."""
+    stored = stack(*(_keyed(name, warehouse, origin.stored(warehouse).read()) for name, origin in ORIGINS.items()))
+    sized = _standing(warehouse).join(stored.groupBy(SCOPE_DAY).count(), SCOPE_DAY, "left")
+    return sized.selectExpr(*SCOPE_DAY, "stored_at", "zeroifnull(count) AS row_count")
+
+
 def _delivered(inputs: Inputs) -> dict[str, Origin]:
     origins = {name: origin for name, origin in ORIGINS.items() if inputs.has(origin.table)}
     if not origins:

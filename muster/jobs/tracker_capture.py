@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.functions.times import office_date
 from muster.jobs.publish import refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report
+from muster.operators.joins import lookup
+from muster.operators.small import broadcast_if_small
 from muster.plans.trackers import grid, reports
 from muster.session import checkpoint
-from muster.sources.inputs import Indexed, Inputs
+from muster.sources.inputs import SCHEMAS, Indexed, Inputs
+from muster.sources.row_archive import RowArchive
 from muster.sources.stamps import Stamps
 from muster.sources.storage import Table, Warehouse
 
@@ -27,6 +31,19 @@ def read_stamps(warehouse: Warehouse) -> Stamps:
     return Stamps(warehouse, "tracker_cells", "workbook_id", "bigint")
 
 
+def read_archive(warehouse: Warehouse) -> RowArchive:
+    """The phase tabs' rows of every read, kept so that a late tab or row can complete its read."""
+    return RowArchive(warehouse, "tracker_cells", SCHEMAS["tracker_rows"], *grid.READ, ["tab", "row_no"])
+
+
+def with_earlier_rows(inputs: Inputs, warehouse: Warehouse) -> Inputs:
+    """The inputs with the phase tabs of the delivered reads as a capture would see them, earlier parts included."""
+    if not inputs.has("tracker_rows"):
+        return inputs
+    completed = read_archive(warehouse).completed(grid.in_phase_tabs(_dated(inputs.tracker_rows)))
+    return inputs.with_frames(tracker_rows=completed.drop("as_of_date"))
+
+
 def indexed_cells(warehouse: Warehouse) -> Indexed:
     """The stored cells, with an index of each workbook's days and phases from the stamps."""
     stamps = read_stamps(warehouse)
@@ -37,11 +54,15 @@ def indexed_cells(warehouse: Warehouse) -> Indexed:
 def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     """Replace each workbook's day, both phases at once, by its newest read with a sound layout, if that is new.
 
-    A rejected read writes nothing: a stale snapshot is better than one with its columns shifted.
+    A read may come in any split and order of its rows, and is judged by all that have come so far. A rejected one
+    changes no cell: a stale snapshot is better than one with its columns shifted. More rows can make a layout sound but
+    never unsound, so a read that has landed is never withdrawn.
     """
     report = Report(warehouse, "tracker_capture")
-    layouts = checkpoint(grid.tab_layouts(inputs.tracker_rows))
-    checks = grid.read_checks(inputs.tracker_rows, layouts)
+    delivered = _without_expired(_dated(inputs.tracker_rows), warehouse, report)
+    rows = read_archive(warehouse).keep(grid.in_phase_tabs(delivered)).drop("as_of_date")
+    layouts = checkpoint(grid.tab_layouts(rows))
+    checks = grid.read_checks(delivered, layouts)
     report.note_each(checks.where("status <> 'ok'"), FAILURE, "read_rejected", grid.READ, ["status"])
     counts = ["general_states", "primary_states"]
     report.note_each(checks.where("count_warning"), WARNING, "unexpected_state_count", grid.READ, counts)
@@ -49,13 +70,13 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     stamps, accepted = read_stamps(warehouse), grid.landed_tabs(layouts)
     reads = accepted.groupBy(stamps.key).agg(
         F.unix_micros(F.max("synced_at")).alias("stamp"),
-        F.sum("cell_count").alias("parts"),
+        F.sum("sheet_rows").alias("parts"),
         F.collect_set(F.when(F.col("cell_count") > 0, F.col("phase"))).alias("filled"),
     )
     due = checkpoint(stamps.due(reads))
     if not due.isEmpty():
         bucket = F.expr(f"pmod(workbook_id div {WORKBOOKS_PER_RUN}, {BUCKETS})").alias("bucket")
-        cells = grid.melt(inputs.tracker_rows, accepted.join(due, stamps.key, "left_semi"))
+        cells = grid.melt(rows, accepted.join(due, stamps.key, "left_semi"))
         cell_table(warehouse).replace_groups(cells.select("*", bucket), due.select(*stamps.key, bucket))
         stamps.record(due)
     refresh_views(warehouse, report, "tracker_rows")
@@ -76,3 +97,21 @@ def tracker_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     capture_trackers(Inputs(spark, data_dir), warehouse)
     return cell_table(warehouse).read().drop("bucket")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("as_of_date", office_date("synced_at"))
+
+
+def _without_expired(delivered: DataFrame, warehouse: Warehouse, report: Report) -> DataFrame:
+    """Leave out and report the standing reads whose kept rows are gone, since a part would replace all their cells."""
+    stamps, archive = read_stamps(warehouse), read_archive(warehouse)
+    if not stamps.table.exists():
+        return delivered
+    standing = stamps.standing().selectExpr(*stamps.key, "timestamp_micros(stamp) AS synced_at")
+    continued = delivered.select(archive.capture).distinct().join(standing, archive.capture)
+    expired = checkpoint(archive.missing(continued))
+    if expired.isEmpty():
+        return delivered
+    report.note_each(expired, WARNING, "pages_expired", grid.READ, ["as_of_date"])
+    return lookup(delivered, broadcast_if_small(expired), archive.capture, "left_anti")

@@ -35,6 +35,11 @@ CELL_SCHEMA = """
 BLOCK_ROWS = 5_000
 
 
+def in_phase_tabs(rows: DataFrame) -> DataFrame:
+    """The rows of the tabs that are captured."""
+    return rows.where(F.col("tab").isin(*PHASE_TABS.values()))
+
+
 def state_rows(rows: DataFrame) -> DataFrame:
     """The rows of the phase tabs that name a state."""
     labels = {"state_name_raw": _cell(NAME_CELL), "state_abbrev_raw": _cell(ABBREVIATION_CELL)}
@@ -63,6 +68,7 @@ def tab_layouts(rows: DataFrame) -> DataFrame:
         .groupBy(TAB)
         .agg(
             F.max("row_no").alias("last_row"),
+            F.count("*").alias("sheet_rows"),
             F.count("state_name").alias("state_rows"),
             F.count_distinct("state_name").alias("states"),
             F.max("groups").alias("groups"),
@@ -161,7 +167,7 @@ def current_cell_counts(inputs: Inputs) -> DataFrame:
 def _phase_rows(rows: DataFrame) -> DataFrame:
     tab = F.col("tab")
     phase = F.coalesce(*(F.when(tab == name, phase) for phase, name in PHASE_TABS.items()))
-    return rows.where(tab.isin(*PHASE_TABS.values())).withColumn("phase", phase)
+    return in_phase_tabs(rows).withColumn("phase", phase)
 
 
 def _cell(index: int | Column) -> Column:
