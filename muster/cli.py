@@ -149,7 +149,7 @@ def _capture_boards(call: Call) -> Result:
 def _capture_trackers(call: Call) -> Result:
     """Validate the trackers and land their cells."""
     if call.args.dry_run:
-        return tracker_capture.preview_trackers(call.inputs)
+        return tracker_capture.preview_trackers(call.inputs, call.warehouse if call.args.warehouse else None)
     return tracker_capture.capture_trackers(call.inputs, call.warehouse)
 
 

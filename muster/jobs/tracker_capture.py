@@ -83,12 +83,16 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     return report.close()
 
 
-def preview_trackers(inputs: Inputs) -> dict[str, DataFrame]:
-    """The dry run: each read's verdict and how full each column is. No cell text is shown, nothing written."""
-    layouts = grid.tab_layouts(inputs.tracker_rows)
+def preview_trackers(inputs: Inputs, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
+    """The dry run: each read's verdict and how full each column is. No cell text is shown, nothing written.
+
+    Given a warehouse, the parts of a read that came earlier count as they would in a capture.
+    """
+    rows = (inputs if warehouse is None else with_earlier_rows(inputs, warehouse)).tracker_rows
+    layouts = grid.tab_layouts(rows)
     return {
         "reads": grid.read_checks(inputs.tracker_rows, layouts),
-        "columns": reports.fill_counts(inputs.tracker_rows, grid.landed_tabs(layouts)),
+        "columns": reports.fill_counts(rows, grid.landed_tabs(layouts)),
     }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from muster.cli import main
 from muster.jobs.delivery import capture_inventory, land_delivery
 from muster.jobs.report import findings_table
-from muster.jobs.tracker_capture import capture_trackers, cell_table, read_archive
+from muster.jobs.tracker_capture import capture_trackers, cell_table, preview_trackers, read_archive
 from muster.operators import small
 from muster.plans.trackers import grid
 from muster.sources.inputs import Inputs
@@ -68,6 +68,15 @@ def test_a_rerun_finishes_a_late_part_that_was_stopped(given, warehouse, monkeyp
     assert not capture_trackers(late, warehouse).failed and cells(warehouse) == ALL_CELLS
 
 
+def test_a_dry_run_judges_a_part_with_the_earlier_ones_and_keeps_none(given, warehouse):
+    capture_trackers(given(tracker_rows=PRIMARY), warehouse)
+    late = given(tracker_rows=[HEADER, OHIO])
+    assert rows(preview_trackers(late)["reads"], "status") == ["missing_tab"]
+    preview = preview_trackers(late, warehouse)
+    assert rows(preview["reads"], "status") == ["ok"] and rows(preview["columns"], "phase") == ["general", "primary"]
+    assert read_archive(warehouse).table.read().count() == len(PRIMARY)
+
+
 def test_a_read_whose_kept_rows_have_expired_keeps_its_cells(given, warehouse):
     capture_trackers(given(tracker_rows=SOUND_PART), warehouse)
     shutil.rmtree(Path(read_archive(warehouse).table.path) / f"as_of_date={day(20)}")
