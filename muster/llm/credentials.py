@@ -37,6 +37,7 @@ class Part(NamedTuple):
     start: int
     rule_no: int
     end: int
+    reported_start: int
 
 
 _IS = r"""["']? *[:=] *["']?"""
@@ -75,10 +76,11 @@ _WORTH_A_LOOK = (
 )
 
 
-def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_credentials(docs: DataFrame, reach: int = REACH, with_names: bool = False) -> DataFrame:
     """Add ``credentials``: the spans of all reported parts, by start and then in the order of :data:`RULES`.
 
     Positions count code points and ends are exclusive. A span covers the value, not the name it is assigned to.
+    ``with_names`` makes that of a strong assignment begin at its name. Reach is measured between values either way.
     ``partner_start`` is where the nearest complementary part starts, and null for a strong part that stands alone.
     A secret complements an identifier or an endpoint, and is in reach with at most ``reach`` characters between.
     Of two that are equally near, the earlier is the partner.
@@ -90,7 +92,10 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     @F.arrow_udf(SPANS)
     def scan(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
-        found = [list(linked_spans(texts[row].as_py(), reach)) if look else [] for row, look in enumerate(suspect)]
+        found = [
+            list(linked_spans(texts[row].as_py(), reach, with_names)) if look else []
+            for row, look in enumerate(suspect)
+        ]
         names = [("kind", pa.string()), ("role", pa.string())]
         places = [("start", pa.int32()), ("end", pa.int32()), ("strong", pa.bool_()), ("partner_start", pa.int32())]
         return pa.array(found, pa.list_(pa.struct(names + places)))
@@ -103,32 +108,34 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def linked_spans(text: str, reach: int = REACH) -> Iterator[tuple]:
+def linked_spans(text: str, reach: int = REACH, with_names: bool = False) -> Iterator[tuple]:
     """Interval-join the secrets of each scope to its other parts, and give those that are strong or joined."""
     breaks = [found.start() for found in _SCOPE_BREAK.finditer(text)]
-    parts = _candidates(text)
+    parts = _candidates(text, with_names)
     sides = [(bisect_right(breaks, part.start), RULES[part.rule_no].role == "secret") for part in parts]
     by_side = defaultdict(list)
     for part, side in zip(parts, sides, strict=True):
         by_side[side].append(part)
     intervals = {side: _Intervals(members) for side, members in by_side.items()}
 
-    for part, (scope, is_secret) in zip(parts, sides, strict=True):
+    in_order = sorted(zip(parts, sides, strict=True), key=lambda pair: (pair[0].reported_start, pair[0].rule_no))
+    for part, (scope, is_secret) in in_order:
         rule = RULES[part.rule_no]
         complements = intervals.get((scope, not is_secret))
         partner = complements.nearest(part, reach) if complements else None
         if rule.strong or partner:
-            yield rule.kind, rule.role, part.start, part.end, rule.strong, partner.start if partner else None
+            partner_start = partner.reported_start if partner else None
+            yield rule.kind, rule.role, part.reported_start, part.end, rule.strong, partner_start
 
 
-def _candidates(text: str) -> list[Part]:
+def _candidates(text: str, with_names: bool) -> list[Part]:
     """Every strong part, and the weak ones that overlap no part found by an earlier rule."""
     parts, taken = [], bytearray(len(text))
     for rule_no, (rule, pattern) in enumerate(zip(RULES, _PATTERNS, strict=True)):
         for found in pattern.finditer(text):
             start, end = found.span(found.lastindex or 0)
             if end - start >= rule.min_length and (rule.strong or 1 not in taken[start:end]):
-                parts.append(Part(start, rule_no, end))
+                parts.append(Part(start, rule_no, end, found.start() if with_names and rule.strong else start))
                 taken[start:end] = b"\x01" * (end - start)
     return sorted(parts)
 

@@ -22,13 +22,16 @@ from muster.llm.tables import read_table
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its strong credential parts counted by kind and digested, and where all reported parts lie."""
+    """Per document, its strong credential parts counted by kind and digested, and where all reported parts lie.
+
+    The span of an assignment is the whole of it, from its name to the end of its value.
+    """
     strong = F.filter("credentials", lambda span: span.strong)
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("credentials", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_credentials(read_table(spark, data_dir, "documents")).select(
+    return find_credentials(read_table(spark, data_dir, "documents"), with_names=True).select(
         "doc_id",
         *map(counted, STRONG_KINDS),
         F.sha2(span_list(strong), 256).alias("base_sha256"),

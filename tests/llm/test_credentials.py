@@ -17,9 +17,10 @@ def reported(text: str, **options) -> list[tuple[str, str]]:
     return [(kind, text[start:end]) for kind, _, start, end, *_ in linked_spans(text, **options)]
 
 
-def strong_by_brute_force(text: str) -> list[tuple]:
+def strong_by_brute_force(text: str, with_names: bool = False) -> list[tuple]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assigned, text, re.I | re.A) if len(m[2]) >= 8]
+    matches = re.finditer(assigned, text, re.I | re.A)
+    spans = [(m.start(0 if with_names else 2), 0, "assign", m.end(2)) for m in matches if len(m[2]) >= 8]
     spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
@@ -92,5 +93,18 @@ def test_spans_that_start_together_are_listed_by_kind(spark):
     assert rows(found.select(span_list(found.credentials).alias("spans")), "spans") == ["", "assign:9:41,hex:9:41"]
 
 
+def test_an_assignment_can_be_reported_from_its_name_on(spark):
+    texts = [(1, "😀 secret=" + "a" * 32), (2, f"{ACCESS_ID}TOKEN' : 'abcdefgh'"), (3, "token=short")]
+    found = find_credentials(documents(spark, texts), with_names=True)
+    listed = rows(found.select("doc_id", span_list(found.credentials).alias("spans")))
+    assert listed == [(1, "assign:2:41,hex:9:41"), (2, "access:0:25,assign:20:38"), (3, "")]
+
+
+def test_names_move_the_reported_starts_but_not_the_reach():
+    text = "user=ada token=abcdefgh"
+    assert [(span[2], span[5]) for span in linked_spans(text, 7, with_names=True)] == [(5, 9), (9, 5)]
+    assert reported(text, reach=6, with_names=True) == [("assign", "token=abcdefgh")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(find_credentials(documents(spark, []))) == []

@@ -25,7 +25,7 @@ def docs(sample_dir) -> list[dict]:
 
 def test_credential_spans_count_and_digest_the_strong_parts(spark, sample_dir, docs):
     def expected(text: str) -> tuple:
-        spans = strong_by_brute_force(text)
+        spans = strong_by_brute_force(text, with_names=True)
         kinds, listed = Counter(kind for kind, *_ in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
         return kinds["assign"], kinds["access"], kinds["hex"], hashlib.sha256(listed.encode()).hexdigest()
 
