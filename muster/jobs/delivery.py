@@ -1,17 +1,20 @@
 """Landing one delivery of captures from any of the sources, and telling what became of each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.times import utc_date
 from muster.jobs import base_capture, board_capture, portal_landing, tracker_capture
+from muster.jobs.publish import side_by_side
 from muster.jobs.report import FAILURE, Outcome, Report, findings_table
 from muster.operators.joins import stack
 from muster.operators.small import collect_small
+from muster.parallel import concurrently, together
 from muster.plans.portal import pulls
 from muster.plans.trackers import grid
 from muster.session import checkpoint
@@ -108,7 +111,7 @@ def land_delivery(inputs: Inputs, warehouse: Warehouse) -> tuple[Outcome, DataFr
 
     Its ``action`` is ``landed``, ``replaced``, ``unchanged`` or ``stale``, as its newest capture compares with the one
     that was stored, or ``extended`` if it is that one and brought something new. ``stored_at`` and ``row_count``
-    describe the capture that stands afterwards.
+    describe the capture that stands afterwards. The sources share no table, so they land side by side.
     """
     origins = _delivered(inputs)
     captures = delivered_captures(tracker_capture.with_earlier_rows(inputs, warehouse))
@@ -119,20 +122,18 @@ def land_delivery(inputs: Inputs, warehouse: Warehouse) -> tuple[Outcome, DataFr
     actions = checkpoint(compared.selectExpr(*SCOPE_DAY, "scope", action, "version AS old_version"))
 
     report, outcomes = Report(warehouse, "delivery"), []
-    for name in origins:
-        report.isolate([name], lambda names: outcomes.append(origins[names[0]].land(inputs, warehouse)))
-    outcomes.append(report.close())
-    _log_failures(inputs, warehouse, outcomes)
 
-    dates = [row["as_of_date"] for row in collect_small(actions.select("as_of_date").distinct(), "dates")]
-    stored = (_keyed(name, warehouse, origin.stored(warehouse).read_days(dates)) for name, origin in origins.items())
-    account = (
-        actions.join(_standing(warehouse), SCOPE_DAY, "left")
-        .join(stack(*stored).groupBy(SCOPE_DAY).count(), SCOPE_DAY, "left")
-        .withColumn("action", F.expr("if(action = 'unchanged' AND version > old_version, 'extended', action)"))
-        .selectExpr("source", "scope", "as_of_date", "action", "stored_at", "zeroifnull(count) AS row_count")
+    def land(names: Sequence[str]) -> None:
+        outcomes.append(origins[names[0]].land(inputs, warehouse))
+
+    side_by_side(warehouse, *(partial(report.isolate, [name], land) for name in origins))
+    outcomes.append(report.close())
+    _, account = together(
+        warehouse.spark,
+        lambda: _log_failures(inputs, warehouse, outcomes),
+        lambda: checkpoint(_read_back(actions, warehouse, origins)),
     )
-    return Outcome.of_all("delivery", outcomes), checkpoint(account)
+    return Outcome.of_all("delivery", outcomes), account
 
 
 def capture_inventory(warehouse: Warehouse) -> DataFrame:
@@ -159,6 +160,20 @@ def _standing(warehouse: Warehouse) -> DataFrame:
     return stack(*(_keyed(name, warehouse, ORIGINS[name].stamps(warehouse).standing(), *held) for name in ORIGINS))
 
 
+def _read_back(actions: DataFrame, warehouse: Warehouse, sources: Collection[str]) -> DataFrame:
+    dates = [row["as_of_date"] for row in collect_small(actions.select("as_of_date").distinct(), "dates")]
+
+    def stored(source: str) -> DataFrame:
+        return _keyed(source, warehouse, ORIGINS[source].stored(warehouse).read_days(dates))
+
+    return (
+        actions.join(_standing(warehouse), SCOPE_DAY, "left")
+        .join(stack(*concurrently(warehouse.spark, stored, sources)).groupBy(SCOPE_DAY).count(), SCOPE_DAY, "left")
+        .withColumn("action", F.expr("if(action = 'unchanged' AND version > old_version, 'extended', action)"))
+        .selectExpr("source", "scope", "as_of_date", "action", "stored_at", "zeroifnull(count) AS row_count")
+    )
+
+
 def _log_failures(inputs: Inputs, warehouse: Warehouse, outcomes: list[Outcome]) -> None:
     findings = stack(*(findings_table(warehouse, outcome.job).read() for outcome in outcomes))
     failures = findings.where(F.col("severity") == FAILURE)

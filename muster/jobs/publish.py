@@ -6,8 +6,10 @@ views over a warehouse are remembered, and each job that lands into it publishes
 """
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextvars import ContextVar
 from datetime import date
+from threading import Condition
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from muster.functions.sql import register_functions
 from muster.jobs.report import FAILURE, Report, describe
 from muster.operators.joins import stack
 from muster.operators.small import local_rows
-from muster.parallel import concurrently
+from muster.parallel import CONCURRENT_JOBS, concurrently
 from muster.plans.roster.layer import READERS, VIEWS, InterfaceLayer
 from muster.program import RUN_DATE
 from muster.session import checkpoint
@@ -26,6 +28,9 @@ from muster.sources.storage import Warehouse
 # The layer behind each view, by the view's name and its session, which is None for the whole application.
 _published: dict[tuple[str, SparkSession | None], InterfaceLayer] = {}
 
+# The refresh that is waiting for this thread's job to finish writing.
+_awaiting: ContextVar["_JointRefresh | None"] = ContextVar("awaiting", default=None)
+
 
 def publish_views(layer: InterfaceLayer, names: Collection[str] = VIEWS) -> None:
     """Create or replace the named views, in dependency order. No rows are copied."""
@@ -36,18 +41,22 @@ def publish_views(layer: InterfaceLayer, names: Collection[str] = VIEWS) -> None
 
 def refresh_views(warehouse: Warehouse, report: Report, *tables: str) -> None:
     """Publish anew the views that read these input tables from the warehouse, each for the run date it had."""
-    spark, root = warehouse.spark, qualified(warehouse.spark, str(warehouse.root))
-    stale = defaultdict(set)
-    for (name, session), layer in _published.copy().items():
-        inputs = layer.inputs
-        if any(name in READERS[table] for table in tables) and isinstance(inputs, StoredInputs):
-            if inputs.spark.sparkContext is spark.sparkContext and qualified(spark, str(inputs.root)) == root:
-                stale[layer].add((name, session))
-    for layer, places in stale.items():
-        try:
-            _replace_views(InterfaceLayer(layer.inputs.reopened(), layer.run_date), places)
-        except Exception as error:
-            report.note(FAILURE, "views_not_refreshed", " ".join(tables), describe(error))
+    joint = _awaiting.get()
+    for error in joint.refresh(tables) if joint and joint.warehouse == warehouse else _refresh(warehouse, tables):
+        report.note(FAILURE, "views_not_refreshed", " ".join(tables), describe(error))
+
+
+def side_by_side(warehouse: Warehouse, *jobs: Callable) -> list:
+    """The results of jobs that write different tables of the warehouse, run at the same time.
+
+    A job's :func:`refresh_views` waits until the others have written too. So no view is built over a table that is
+    being replaced, and one that reads several of the tables is built once.
+    """
+    results = []
+    for first in range(0, len(jobs), CONCURRENT_JOBS):
+        batch = jobs[first : first + CONCURRENT_JOBS]
+        results += concurrently(warehouse.spark, _JointRefresh(warehouse, len(batch)).run, batch)
+    return results
 
 
 def publish(inputs: Inputs, run_date: date = RUN_DATE, names: Collection[str] = VIEWS) -> None:
@@ -91,6 +100,65 @@ def publish_interface_layer(spark: SparkSession, data_dir: str, run_date: date =
     return view_sizes(spark)
 
 
+class _JointRefresh:
+    """The one refresh that some running jobs share, made when the last of them has finished writing."""
+
+    def __init__(self, warehouse: Warehouse, jobs: int):
+        self.warehouse = warehouse
+        self._writing = jobs
+        self._tables: set[str] = set()
+        self._errors: list[Exception] | None = None
+        self._turn = Condition()
+
+    def run(self, job: Callable):
+        _awaiting.set(self)
+        try:
+            return job()
+        finally:
+            self._finish_writing()
+
+    def refresh(self, tables: Collection[str]) -> list[Exception]:
+        with self._turn:
+            self._tables.update(tables)
+            self._finish_writing()
+            if not _readers(self.warehouse, tables):
+                return []
+            self._turn.wait_for(lambda: not self._writing)
+            if self._errors is None:
+                self._errors = _refresh(self.warehouse, self._tables)
+            # A view that cannot be built should fail only the jobs whose tables it reads.
+            return _refresh(self.warehouse, tables) if self._errors else []
+
+    def _finish_writing(self) -> None:
+        with self._turn:
+            if _awaiting.get() is self:
+                _awaiting.set(None)
+                self._writing -= 1
+                self._turn.notify_all()
+
+
+def _readers(warehouse: Warehouse, tables: Collection[str]) -> dict[InterfaceLayer, set]:
+    """Where each layer has published views that read these input tables from the warehouse."""
+    spark, root = warehouse.spark, qualified(warehouse.spark, str(warehouse.root))
+    places = defaultdict(set)
+    for (name, session), layer in _published.copy().items():
+        inputs = layer.inputs
+        if any(name in READERS[table] for table in tables) and isinstance(inputs, StoredInputs):
+            if inputs.spark.sparkContext is spark.sparkContext and qualified(spark, str(inputs.root)) == root:
+                places[layer].add((name, session))
+    return places
+
+
+def _refresh(warehouse: Warehouse, tables: Collection[str]) -> list[Exception]:
+    errors = []
+    for layer, places in _readers(warehouse, tables).items():
+        try:
+            _replace_views(InterfaceLayer(layer.inputs.reopened(), layer.run_date), places)
+        except Exception as error:
+            errors.append(error)
+    return errors
+
+
 def _replace_views(layer: InterfaceLayer, places: Collection[tuple[str, SparkSession | None]]) -> None:
     spark = layer.inputs.spark
     names = [name for name in VIEWS if (name, spark) in places or (name, None) in places]
