@@ -2,7 +2,10 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
+from threading import Lock
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ PROJECT_JSON = """
     owner struct<name: string>, team struct<name: string>, sections array<struct<gid: string, name: string>>,
     custom_field_settings array<struct<custom_field: struct<name: string>>>"""
 
+_building = Lock()
+
 
 def volunteer_boards(registry: DataFrame) -> DataFrame:
     """The enabled boards whose tasks are people, as opposed to goals or chores."""
@@ -131,30 +136,37 @@ def with_project_names(tasks: DataFrame, structures: DataFrame) -> DataFrame:
 
 def _flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
     """Parse task objects, reading stage and contact details by their board's registered conventions."""
+    with _building:
+        steps, columns = _task_expressions(raw_tasks.sparkSession.sparkContext)
+    return reduce(lambda rows, step: rows.withColumns(step), steps, raw_tasks).select(*columns)
+
+
+@lru_cache(maxsize=1)
+def _task_expressions(_: SparkContext) -> tuple[list[dict[str, Column]], list[Column | str]]:
+    """The working columns of a task, step by step, and its flat ones.
+
+    Building them takes thousands of calls to the JVM and several views need them, so an application does it once.
+    """
     # A task can be on several boards, in a different section of each.
     own_memberships = F.filter("task.memberships", lambda member: member["project"]["gid"] == F.col("project_gid"))
     custom_fields = F.when(F.col("task.custom_fields").startswith("["), F.col("task.custom_fields")).otherwise("[]")
     email, notes_without_email = contacts.split_email(F.col("task.notes"))
     phone, leftover_notes = contacts.split_phone("notes_without_email")
-    parsed = (
-        raw_tasks.withColumn("task", declared("payload", TASK_JSON))
-        .withColumns(
-            {
-                "section": F.get(own_memberships, 0)["section"],
-                "custom_fields": F.from_json(F.nullif(custom_fields, F.lit("[]")), CUSTOM_FIELDS_JSON),
-                "notes_without_email": notes_without_email,
-            }
-        )
-        .withColumns(
-            {
-                "field_email": norm_email(_custom_field("email_field_name")),
-                "field_phone": norm_phone(_custom_field("phone_field_name")),
-                "noted_email": F.when(F.col("email_from_notes"), F.lower(email)),
-                "noted_phone": F.when(F.col("phone_from_notes"), norm_phone(phone)),
-            }
-        )
-    )
-    return parsed.select(
+    steps = [
+        {"task": declared("payload", TASK_JSON)},
+        {
+            "section": F.get(own_memberships, 0)["section"],
+            "custom_fields": F.from_json(F.nullif(custom_fields, F.lit("[]")), CUSTOM_FIELDS_JSON),
+            "notes_without_email": notes_without_email,
+        },
+        {
+            "field_email": norm_email(_custom_field("email_field_name")),
+            "field_phone": norm_phone(_custom_field("phone_field_name")),
+            "noted_email": F.when(F.col("email_from_notes"), F.lower(email)),
+            "noted_phone": F.when(F.col("phone_from_notes"), norm_phone(phone)),
+        },
+    ]
+    return steps, [
         *TASK,
         "state",
         "board_name",
@@ -180,7 +192,7 @@ def _flatten_tasks(raw_tasks: DataFrame) -> DataFrame:
         read_timestamp("task.modified_at").alias("task_modified_at"),
         custom_fields.alias("custom_fields_json"),
         "task.permalink_url",
-    )
+    ]
 
 
 def _flatten_projects(raw_projects: DataFrame) -> DataFrame:
