@@ -1,23 +1,30 @@
 """Landing tracker reads as a dated table of cells."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.times import office_date
 from muster.jobs.publish import refresh_views
 from muster.jobs.report import FAILURE, WARNING, Outcome, Report
 from muster.operators.joins import lookup
-from muster.operators.small import broadcast_if_small
+from muster.operators.small import broadcast_if_small, collect_small
 from muster.plans.trackers import grid, reports
 from muster.session import checkpoint
 from muster.sources.inputs import SCHEMAS, Indexed, Inputs
+from muster.sources.paths import Note
 from muster.sources.row_archive import RowArchive
 from muster.sources.stamps import Stamps
 from muster.sources.storage import Table, Warehouse
 
-# Workbooks are too many for a partition each. Runs of consecutive ids are dealt into buckets, so that a small program
-# has few folders, and in a large one a workbook's read rewrites a thousandth of its day.
+# Workbooks are too many for a partition each. Runs of consecutive ids are dealt into buckets, of which a day gets as
+# many as its cells fill. So a small program has few folders however far apart its ids lie, and in a large one a
+# workbook's read rewrites a thousandth of its day.
 WORKBOOKS_PER_RUN = 16
+CELLS_PER_BUCKET = 1_000_000
+FEWEST_BUCKETS = 8
 BUCKETS = 1024
 
 
@@ -71,11 +78,12 @@ def capture_trackers(inputs: Inputs, warehouse: Warehouse) -> Outcome:
     reads = accepted.groupBy(stamps.key).agg(
         F.unix_micros(F.max("synced_at")).alias("stamp"),
         F.sum("sheet_rows").alias("parts"),
+        F.sum("cell_count").alias("cell_count"),
         F.collect_set(F.when(F.col("cell_count") > 0, F.col("phase"))).alias("filled"),
     )
     due = checkpoint(stamps.due(reads))
-    if not due.isEmpty():
-        bucket = F.expr(f"pmod(workbook_id div {WORKBOOKS_PER_RUN}, {BUCKETS})").alias("bucket")
+    if days := collect_small(due.groupBy("as_of_date").agg(F.sum("cell_count").alias("cells")), "dates"):
+        bucket = _bucket(cell_table(warehouse), {day["as_of_date"]: day["cells"] for day in days})
         cells = grid.melt(rows, accepted.join(due, stamps.key, "left_semi"))
         cell_table(warehouse).replace_groups(cells.select("*", bucket), due.select(*stamps.key, bucket))
         stamps.record(due)
@@ -107,6 +115,26 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("as_of_date", office_date("synced_at"))
 
 
+def _bucket(table: Table, cells: Mapping[date, int]) -> Column:
+    """A workbook's ``bucket`` on the dates that are about to get so many ``cells``.
+
+    A date's number of buckets is noted before its first write and never changes, or a later read would miss the cells
+    that it replaces. It is at least that of the date before, since a first delivery may be a small part of its day.
+    A date that is stored without a note has all :data:`BUCKETS`.
+    """
+    table.settle()
+    note = Note(table.spark, f"{table.path}.buckets")
+    counts = note.read() or {}
+    if unnoted := sorted(day for day in cells if str(day) not in counts and not table.day_folders([day])):
+        for day in unnoted:
+            before = max((noted for noted in counts if noted < str(day)), default=None)
+            needed = max(cells[day] // CELLS_PER_BUCKET, counts.get(before, FEWEST_BUCKETS))
+            counts[str(day)] = min(needed, BUCKETS)
+        note.write(counts)
+    by_date = F.create_map(*(F.lit(part) for day in cells for part in (day, counts.get(str(day), BUCKETS))))
+    return F.pmod(F.expr(f"workbook_id div {WORKBOOKS_PER_RUN}"), by_date[F.col("as_of_date")]).alias("bucket")
+
+
 def _without_expired(delivered: DataFrame, warehouse: Warehouse, report: Report) -> DataFrame:
     """Leave out and report the standing reads whose kept rows are gone, since a part would replace all their cells."""
     stamps, archive = read_stamps(warehouse), read_archive(warehouse)
