@@ -3,6 +3,9 @@
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
+from itertools import groupby
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from muster.jobs.base_capture import BaseCapture
 from muster.jobs.board_capture import capture_boards, task_table
 from muster.jobs.landed import landed_inputs, with_landed_users
 from muster.jobs.portal_landing import land_shifts, snapshot_table, sync_users
+from muster.jobs.publish import side_by_side
 from muster.jobs.report import Outcome
 from muster.jobs.tracker_capture import capture_trackers, cell_table
 from muster.jobs.training_sync import signup_table, sync_trainings
@@ -76,6 +80,17 @@ STEPS: dict[str, Step] = {
 # The jobs whose output is out of date once a given job has run again.
 DEPENDENTS = {"shift_landing_job": ["volunteer_export_job"], "user_sync_job": ["volunteer_export_job"]}
 
+# Consecutive jobs of one stage neither read nor write each other's tables. Any other job runs by itself.
+STAGE_OF = {
+    "board_capture_job": "landings",
+    "tracker_capture_job": "landings",
+    "training_sync_job": "landings",
+    "shift_landing_job": "landings",
+    "user_sync_job": "landings",
+    "base_capture_job": "readers of the accounts",
+    "volunteer_export_job": "readers of the accounts",
+}
+
 
 def ledger_table(warehouse: Warehouse) -> Table:
     """Each job of each day, with its status and all its ``failures``.
@@ -100,9 +115,9 @@ def run_day(
 ) -> Outcome:
     """Run the day's jobs that have not finished yet, or exactly the given ``jobs`` whether they have or not.
 
-    A job is entered in the ledger only after it has written its data, so a restart repeats at most the job
-    that was under way, which every job is built to allow. ``stop_after`` ends the run in that very gap, for
-    rehearsing a restart.
+    The jobs of a stage run side by side. Each is entered in the ledger only after it has written its data, so a
+    restart repeats at most the jobs that were under way, which every job is built to allow. ``stop_after`` ends the
+    run in that very gap, with the earlier jobs finished and no later one begun, for rehearsing a restart.
     """
     if unknown := set(jobs or ()) - STEPS.keys():
         raise ValueError(f"not daily jobs: {', '.join(sorted(unknown))}")
@@ -110,23 +125,34 @@ def run_day(
     entries = collect_small(_entries(warehouse, run_date), "daily jobs")
     statuses = {row["job"]: row["status"] for row in entries}
     failures = {row["job"]: row["failures"] for row in entries}
+    entering = Lock()
 
     def enter(job: str, status: str, row_count: int | None = None, outcome: Outcome | None = None) -> None:
         statuses[job], failures[job] = status, outcome and outcome.failures
         counts = (row_count, outcome and outcome.rejections, failures[job])
         entry = (run_date, list(STEPS).index(job) + 1, job, status, *counts)
-        ledger_table(warehouse).replace_partitions(local_rows(warehouse.spark, [entry], LEDGER_SCHEMA))
+        with entering:
+            ledger_table(warehouse).replace_partitions(local_rows(warehouse.spark, [entry], LEDGER_SCHEMA))
 
-    for job in wanted:
-        if jobs is None and statuses.get(job) in ("ok", "partial"):
+    def is_due(job: str) -> bool:
+        if has_run := jobs is None and statuses.get(job) in ("ok", "partial"):
             log.info("%s has already run for %s", job, run_date)
-            continue
-        for dependent in statuses.keys() & DEPENDENTS.get(job, ()):
-            enter(dependent, "outdated")
+        return not has_run
+
+    def run(job: str) -> None:
         result = _attempt(job, inputs, warehouse, run_date)
-        if job == stop_after:
+        if job != stop_after:
+            enter(job, *result)
+
+    for _, stage in groupby(wanted, lambda job: STAGE_OF.get(job, job)):
+        due = list(filter(is_due, stage))
+        if stops := stop_after in due:
+            due = due[: due.index(stop_after) + 1]
+        for dependent in statuses.keys() & {dependent for job in due for dependent in DEPENDENTS.get(job, ())}:
+            enter(dependent, "outdated")
+        side_by_side(warehouse, *(partial(run, job) for job in due))
+        if stops:
             break
-        enter(job, *result)
     return Outcome("daily_run", failures=sum(statuses.get(job) != "ok" or bool(failures[job]) for job in wanted))
 
 
